@@ -1,0 +1 @@
+SELECT climac, window_start, position_text AS position FROM pings
