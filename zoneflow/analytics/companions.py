@@ -64,8 +64,8 @@ def _companions(track: DataFrame, crowd_size: int) -> DataFrame:
         .agg(
             F.count("*").alias("n_meetings"),
             F.count_distinct(*CELL).alias("n_cells"),
-            to_timestamp(F.min("time")).alias("first_met"),
-            to_timestamp(F.max("time")).alias("last_met"),
+            to_timestamp("min(time)").alias("first_met"),
+            to_timestamp("max(time)").alias("last_met"),
         )
         .where((F.col("n_meetings") >= MIN_MEETINGS) & (F.col("n_cells") >= MIN_CELLS))
     )

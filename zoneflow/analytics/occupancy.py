@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.functions.dwell import DWELL_CATEGORIES, PING_SECONDS, dwell_category, dwell_minutes
+from zoneflow.functions.dwell import DWELL_CATEGORIES, PING_SECONDS, dwell_category, dwell_minutes_sql
 from zoneflow.functions.geometry import cells_between
 from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.sessions import VISIT_GAP, sessions
@@ -30,8 +30,8 @@ def dwell_category_mix(sightings: DataFrame) -> DataFrame:
     """Per area and day, how its visitors split into all dwell categories, empty ones included."""
     dwells = (
         sightings.groupBy(*_VISITOR, to_day(F.col("time")).alias("day"))
-        .agg(dwell_minutes(F.count("*")).alias("total"))
-        .withColumn("category", dwell_category(F.col("total")))
+        .agg(F.expr(dwell_minutes_sql("count(*)")).alias("total"))
+        .withColumn("category", dwell_category("total"))
     )
 
     def tally(label: str) -> Column:

@@ -107,7 +107,7 @@ def _row_faults(slots: list[int]) -> dict[str, Column]:
     ends_before_start = out_of_order = wrong_category = F.lit(False)
     for slot in slots:
         ends_before_start |= field(slot, "last_seen") < field(slot, "first_seen")
-        wrong_category |= ~field(slot, "category").eqNullSafe(dwell_category(field(slot, "total")))
+        wrong_category |= ~field(slot, "category").eqNullSafe(dwell_category(f"area{slot}_total"))
     for earlier, later in pairwise(field(slot, "first_seen") for slot in slots):
         out_of_order |= later.isNotNull() & ~strictly_rising([earlier, later])
     return {

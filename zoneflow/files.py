@@ -8,10 +8,10 @@ def _open(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, hadoop_path = _open(spark, path)
-    return file_system.exists(hadoop_path)
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path is on a local or mounted disk."""
+    file_system, _ = _open(spark, path)
+    return file_system.getUri().getScheme() == "file"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

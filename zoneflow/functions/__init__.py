@@ -1 +1,5 @@
-"""Column expressions. All of them run inside the JVM; none is a Python UDF."""
+"""Column expressions. All of them run inside the JVM; none is a Python UDF.
+
+The long expressions that every job uses are put together as SQL text, by the functions named
+``*_sql``. That is one call to the JVM, where the Column API would make thousands.
+"""

@@ -9,28 +9,34 @@ COORDINATE_LIMIT = 1e9
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def number(text: Column) -> Column:
+def text_sql(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def number_sql(text: str) -> str:
     """Decimal text, with optional sign, exponent and surrounding spaces, as a double; else null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return f"IF({text} RLIKE {text_sql(_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
 
 
-def point(x: Column, y: Column) -> Column:
+def point_sql(x: str, y: str) -> str:
     """``struct<x, y>`` if both are coordinates; null if either is null, NaN or out of bounds."""
-    both_valid = (F.abs(x) < COORDINATE_LIMIT) & (F.abs(y) < COORDINATE_LIMIT)
-    return F.when(both_valid, F.struct(x.alias("x"), y.alias("y")))
+    both_valid = f"abs({x}) < {COORDINATE_LIMIT!r}D AND abs({y}) < {COORDINATE_LIMIT!r}D"
+    return f"IF({both_valid}, struct({x} AS x, {y} AS y), NULL)"
 
 
 def with_json(
-    rows: DataFrame, name: str, text: Column, value_type: str, *, single_quotes: bool = False
+    rows: DataFrame, name: str, text: str, value_type: str, *, single_quotes: bool = False
 ) -> DataFrame:
-    """Add column ``name``: ``text`` decoded if it is exactly one JSON value of that type.
+    """Add column ``name``: the SQL expression ``text`` decoded, if it is one JSON value of a type.
 
     ``from_json`` alone ignores whatever follows the first value and takes an object for a list of
     one. Parsing the text as the first item of a two-item list closes both holes.
     """
-    options = {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", options)
-    return rows.withColumn(name, items).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
+    items = f"from_json(concat('[', {text}, ',null]'), 'array<{value_type}>', {options})"
+    first_of_two = F.expr(f"IF(size({name}) = 2, {name}[0], NULL)")
+    return rows.withColumn(name, F.expr(items)).withColumn(name, first_of_two)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import MINUTE, to_micros, to_timestamp
+from zoneflow.functions.times import MINUTE, micros_sql, to_timestamp
 
 # The time that one ping stands for.
 PING_SECONDS = 30
@@ -20,30 +20,31 @@ DWELL_CATEGORIES = {
 }
 
 
-def dwell_minutes(n_pings: Column) -> Column:
+def dwell_minutes_sql(n_pings: str) -> str:
     """The minutes that a number of pings stand for, halves going to the even neighbour."""
-    return F.rint(n_pings * PING_SECONDS / MINUTE).cast("long")
+    return f"bigint(rint(({n_pings}) * {PING_SECONDS} / {MINUTE}))"
 
 
-def span_minutes(first: Column, last: Column) -> Column:
-    """The minutes between two epoch times, halves going to the even neighbour."""
-    return F.rint((to_micros(last) - to_micros(first)) / (MINUTE * 1e6)).cast("long")
+def span_minutes(first: str = "first", last: str = "last") -> Column:
+    """The minutes between two columns of epoch seconds, halves going to the even neighbour."""
+    return F.expr(f"bigint(rint(({micros_sql(last)} - {micros_sql(first)}) / {MINUTE}e6D))")
 
 
-def dwell_category(minutes: Column) -> Column:
-    """The category of a dwell; null for null or negative minutes."""
+def dwell_category(minutes: str) -> Column:
+    """The category of a column or SQL expression of minutes; null if they are null or negative."""
     longest_first = reversed(DWELL_CATEGORIES.items())
-    return F.coalesce(*[F.when(minutes >= least, label) for label, least in longest_first])
+    cases = " ".join(f"WHEN {minutes} >= {least} THEN '{label}'" for label, least in longest_first)
+    return F.expr(f"CASE {cases} END")
 
 
 def stay_columns(
     first: str = "first", last: str = "last", n_pings: str = "n_pings", prefix: str = ""
 ) -> list[Column]:
     """``first_seen``, ``last_seen``, ``total`` and ``category`` from a stay's raw tallies."""
-    total = dwell_minutes(F.col(n_pings))
+    total = dwell_minutes_sql(n_pings)
     return [
         to_timestamp(first).alias(f"{prefix}first_seen"),
         to_timestamp(last).alias(f"{prefix}last_seen"),
-        total.alias(f"{prefix}total"),
+        F.expr(total).alias(f"{prefix}total"),
         dwell_category(total).alias(f"{prefix}category"),
     ]

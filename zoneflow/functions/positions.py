@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType
 
-from zoneflow.functions.decoding import number, point, with_fields, with_json
+from zoneflow.functions.decoding import number_sql, point_sql, text_sql, with_fields, with_json
 
 # Spellings that nearly all positions have, with # for a number. Cutting the numbers out of these
 # is about four times as fast as the JSON parser, which reads every other text.
@@ -26,45 +26,43 @@ def with_point(pings: DataFrame, *, required: Column | None = None) -> DataFrame
     are bare or quoted coordinates. The job fails at a row that lacks a point although the
     condition ``required`` holds for it.
     """
-    position = F.col("position")
     position_type = pings.schema["position"].dataType
     if isinstance(position_type, StringType):
-        pings = pings.withColumn(
-            "_common", F.coalesce(*[_cut_out(position, layout) for layout in COMMON_LAYOUTS])
-        )
-        uncommon = F.when(F.col("_common").isNull(), position)
+        common = ", ".join(_cut_out_sql(layout) for layout in COMMON_LAYOUTS)
+        pings = pings.withColumn("_common", F.expr(f"coalesce({common})"))
+        uncommon = "IF(_common IS NULL, position, NULL)"
         pings = with_json(pings, "_json", uncommon, "struct<X:string,Y:string>", single_quotes=True)
-        pings = pings.withColumns({"_x": number(F.col("_json.X")), "_y": number(F.col("_json.Y"))})
-        found = F.coalesce("_common", point(F.col("_x"), F.col("_y")))
+        pings = pings.selectExpr("*", number_sql("_json.X") + " _x", number_sql("_json.Y") + " _y")
+        found = F.expr(f"coalesce(_common, {point_sql('_x', '_y')})")
     else:
-        found = point(*_decoded_coordinates(position, position_type))
+        found = F.expr(point_sql(*_decoded_coordinates_sql(position_type)))
     if required is not None:
-        message = F.format_string("Malformed position: %s", position.cast("string"))
-        found = F.coalesce(found, F.when(required, F.raise_error(message)))
+        failure = "raise_error(format_string('Malformed position: %s', string(position)))"
+        found = F.coalesce(found, F.when(required, F.expr(failure)))
     return with_fields(pings, found).drop("position", "_common", "_json", "_x", "_y")
 
 
-def _cut_out(text: Column, layout: str) -> Column:
-    """The point of a text spelled exactly as ``layout``; null for any other text."""
+def _cut_out_sql(layout: str) -> str:
+    """The point of a position spelled exactly as ``layout``; null for any other text."""
     before, between, after = layout.split("#")
-    pattern = _PLAIN_NUMBER.join(rf"\Q{part}\E" for part in (before, between, after))
-    x = F.substr(F.substring_index(text, between, 1), F.lit(len(before) + 1))
-    y = F.substring_index(F.substring_index(text, between, -1), after, 1)
-    found = F.struct(x.try_cast("double").alias("x"), y.try_cast("double").alias("y"))
-    return F.when(text.rlike(rf"\A{pattern}\z"), found)
+    pattern = r"\A" + _PLAIN_NUMBER.join(rf"\Q{part}\E" for part in (before, between, after)) + r"\z"
+    x = f"substr(substring_index(position, {text_sql(between)}, 1), {len(before) + 1})"
+    y = f"substring_index(substring_index(position, {text_sql(between)}, -1), {text_sql(after)}, 1)"
+    found = f"struct(try_cast({x} AS DOUBLE) AS x, try_cast({y} AS DOUBLE) AS y)"
+    return f"IF(position RLIKE {text_sql(pattern)}, {found}, NULL)"
 
 
-def _decoded_coordinates(position: Column, position_type: DataType) -> list[Column]:
+def _decoded_coordinates_sql(position_type: DataType) -> list[str]:
     if isinstance(position_type, MapType):
-        parts = [(F.try_element_at(position, F.lit(key)), position_type.valueType) for key in "XY"]
+        parts = [(f"try_element_at(position, '{key}')", position_type.valueType) for key in "XY"]
     elif isinstance(position_type, StructType):
         fields = {field.name.upper(): field for field in position_type}
         if not {"X", "Y"} <= fields.keys():
             raise TypeError(f"A position struct needs X and Y, got {position_type.simpleString()}")
-        parts = [(position[fields[key].name], fields[key].dataType) for key in "XY"]
+        parts = [(f"position.{fields[key].name}", fields[key].dataType) for key in "XY"]
     else:
-        raise TypeError(f"A position is text, a struct or a map, got {position_type.simpleString()}")
+        raise TypeError(f"A position is text, a struct or a map, not {position_type.simpleString()}")
     return [
-        number(value) if isinstance(value_type, StringType) else value.cast("double")
+        number_sql(value) if isinstance(value_type, StringType) else f"double({value})"
         for value, value_type in parts
     ]

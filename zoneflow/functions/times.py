@@ -12,23 +12,23 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _BOUND_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def micros_sql(seconds: str) -> str:
+    """Seconds as the nearest whole number of microseconds."""
+    return f"(floor({seconds}) * 1000000 + bigint(rint((({seconds}) - floor({seconds})) * 1e6D)))"
 
 
-def to_micros(seconds: Column) -> Column:
-    """Seconds as the nearest whole number of microseconds."""
-    whole = F.floor(seconds)
-    return whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("long")
+def to_timestamp(seconds: str) -> Column:
+    """A column or SQL expression of epoch seconds as a UTC timestamp, to the microsecond."""
+    return F.expr(f"timestampadd(MICROSECOND, {micros_sql(seconds)}, {_EPOCH})")
 
 
-def to_timestamp(seconds: Column | str) -> Column:
-    """Whole or fractional epoch seconds as a UTC timestamp, to the nearest microsecond."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_add("MICROSECOND", to_micros(seconds), _epoch())
+def timestamp_at(seconds: float | None) -> Column:
+    """A constant UTC timestamp, given in epoch seconds."""
+    return to_timestamp("double(NULL)" if seconds is None else f"{float(seconds)!r}D")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -38,7 +38,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def to_epoch(timestamp: Column) -> Column:
     """A UTC timestamp as epoch seconds, with its fraction."""
-    return seconds_between(_epoch(), timestamp)
+    return seconds_between(F.expr(_EPOCH), timestamp)
 
 
 def floor_to(seconds: Column, step: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dwell import stay_columns
-from zoneflow.functions.times import DAY, to_day, to_timestamp
+from zoneflow.functions.times import DAY, timestamp_at, to_day
 from zoneflow.operators.presence import area_presence, area_tallies
 from zoneflow.operators.routes import Route
 from zoneflow.parameters import TimeRange, epoch_seconds
@@ -93,4 +93,4 @@ class DailyPresence:
 
 
 def _stored_since(moment: str | datetime) -> Column:
-    return F.col("stored_at") >= to_timestamp(F.lit(epoch_seconds(moment)))
+    return F.col("stored_at") >= timestamp_at(epoch_seconds(moment))

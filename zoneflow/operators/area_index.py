@@ -59,6 +59,10 @@ class AreaIndex:
         """The part of the index that covers the given areas."""
         return replace(self, tiles=self.tiles.where(F.col("_area_id").isin(*area_ids)))
 
+    def area_sizes(self) -> DataFrame:
+        """``(area_id, box_size)`` of the areas that can contain a point."""
+        return self.tiles.selectExpr("_area_id AS area_id", "_box_size AS box_size").distinct()
+
     def join(self, points: DataFrame, how: str = "inner", name: str = "area_id") -> DataFrame:
         """One row, a *sighting*, per row of ``points`` and area that contains its ``x`` and ``y``.
 

@@ -37,7 +37,7 @@ def main_columns() -> list[Column]:
     return [
         to_timestamp("first").alias("main_first_seen"),
         to_timestamp("last").alias("main_last_seen"),
-        span_minutes(F.col("first"), F.col("last")).alias("main_total"),
+        span_minutes().alias("main_total"),
     ]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import to_timestamp, truncate_to_hour
+from zoneflow.functions.times import timestamp_at, truncate_to_hour
 from zoneflow.operators.ordering import number_rows
 from zoneflow.parameters import ALL_TIME, TimeRange
 
@@ -13,8 +13,8 @@ def within_origin_interval(saved: DataFrame, time_range: TimeRange) -> DataFrame
     if not time_range.is_bounded:
         return saved
     return saved.where(
-        (F.col("area1_first_seen") >= to_timestamp(F.lit(time_range.start)))
-        & (F.col("area1_last_seen") <= to_timestamp(F.lit(time_range.end)))
+        (F.col("area1_first_seen") >= timestamp_at(time_range.start))
+        & (F.col("area1_last_seen") <= timestamp_at(time_range.end))
     )
 
 

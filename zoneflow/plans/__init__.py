@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("runs", "routes", "areas", "devices", "cases", "loading", "streams", "steps")
+TOPICS = ("runs", "routes", "areas", "devices", "cases", "loading", "streams", "models", "steps")
 
 
 def all_plans() -> dict[str, Plan]:

@@ -97,9 +97,8 @@ def nearest_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_area_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a visitor sketch per area and day, and estimate wider totals from the stored ones."""
-    store = new_store(spark, "sketches")
-    store.append("visitors", sketches.daily_visitor_sketches(Site(spark, data_dir).sightings()))
-    return sketches.roll_up_visitors(store.read("visitors"))
+    daily = sketches.daily_visitor_sketches(Site(spark, data_dir).sightings())
+    return sketches.roll_up_visitors(new_store(spark, "sketches").save("visitors", daily))
 
 
 def approx_shared_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

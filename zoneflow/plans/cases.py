@@ -23,9 +23,9 @@ def area_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_results_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved results as one row per slot, with the real area of each."""
-    site, store = Site(spark, data_dir), new_store(spark, "results")
-    store.append("by_area", saved.results_by_area(site.table(RESULTS), site.table(REGISTRY), site.areas))
-    return store.read("by_area")
+    site = Site(spark, data_dir)
+    by_area = saved.results_by_area(site.table(RESULTS), site.table(REGISTRY), site.areas)
+    return new_store(spark, "results").save("by_area", by_area)
 
 
 def saved_arrivals_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

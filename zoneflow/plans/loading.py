@@ -53,9 +53,8 @@ def refresh_daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_repeated_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one ping per device and 30-second window, so that repeats do not inflate dwell."""
-    store = new_store(spark, "pings")
-    store.append("pings", upkeep.collapse_repeated_pings(Site(spark, data_dir).points()))
-    return store.read("pings")
+    kept = upkeep.collapse_repeated_pings(Site(spark, data_dir).points())
+    return new_store(spark, "pings").save("pings", kept)
 
 
 def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

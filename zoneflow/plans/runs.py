@@ -115,8 +115,8 @@ def run_transitions_from_documents(spark: SparkSession, data_dir: str) -> DataFr
     """Save the followers from check-in to the lounge, straight from the feed's raw documents."""
     site, store = Site(spark, data_dir), new_store(spark, "transitions")
     points = usable_points(newest_pings(site.table("ping_feed"), store), settings.FEED_DAY)
-    store.append("transitions", area_transitions(points, site.route(settings.CHECK_IN_TO_LOUNGE)))
-    return store.read("transitions")
+    followers = area_transitions(points, site.route(settings.CHECK_IN_TO_LOUNGE))
+    return store.save("transitions", followers)
 
 
 def run_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:

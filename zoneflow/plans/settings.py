@@ -5,7 +5,7 @@ x04 passports, x05 lounge, x06 and x07 piers, x08 baggage, x09 arrivals hall and
 9xx are analysts' overlays.
 """
 
-from zoneflow.parameters import TimeRange
+from zoneflow.parameters import TimeRange, epoch_seconds
 
 CHECK_IN_TO_SECURITY = (102, 103)
 CHECK_IN_TO_LOUNGE = (102, 103, 105)
@@ -26,4 +26,4 @@ SAVED_RANGE = TimeRange.of("2024-01-15 06:00:00", "2024-03-01 18:00:00")
 FEED_DAY = TimeRange.of("2024-03-18 00:00:00", "2024-03-18 23:59:59")
 
 # Models learn from the pings before this moment and are judged on those from then on.
-TRAINING_CUT = "2024-03-14 00:00:00"
+TRAINING_CUT = epoch_seconds("2024-03-14 00:00:00")

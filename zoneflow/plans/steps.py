@@ -124,8 +124,7 @@ def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes from each device's earliest to its latest time."""
-    minutes = dwell.span_minutes(F.col("first"), F.col("last"))
-    return _overall(Site(spark, data_dir)).select("climac", minutes.alias("main_total"))
+    return _overall(Site(spark, data_dir)).select("climac", dwell.span_minutes().alias("main_total"))
 
 
 def area_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:

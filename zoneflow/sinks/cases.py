@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.slots import encode_route
-from zoneflow.functions.times import to_timestamp
+from zoneflow.functions.times import timestamp_at
 from zoneflow.parameters import TimeRange
 from zoneflow.sinks.stores import TableStore
 
@@ -27,10 +27,7 @@ class Case:
 
     def columns(self) -> list[Column]:
         """The case's registry columns, as constants."""
-        start, end = (
-            to_timestamp(F.lit(bound).cast("long"))
-            for bound in (self.time_range.start, self.time_range.end)
-        )
+        start, end = timestamp_at(self.time_range.start), timestamp_at(self.time_range.end)
         route = F.array(*[F.lit(area_id).cast("long") for area_id in self.route])
         return registry_columns(F.lit(self.description).cast("string"), route, start, end)
 

@@ -71,6 +71,13 @@ class TableStore(ABC):
         ]
         self._insert(name, rows.select(conformed))
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that must not exist yet, and return it as stored."""
+        if self.exists(name):
+            raise ValueError(f"The table {name} exists already")
+        self._create(name, lowercase_columns(rows))
+        return self.read(name)
+
     def widen(self, name: str, columns: Iterable[str]) -> StructType:
         """Add the columns that the table lacks, rewriting no rows, and return its schema."""
         schema = self.read(name).schema

@@ -1,10 +1,10 @@
 """Decode the drawn outlines of the area table, ``(id, cordinate)``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from zoneflow.functions.decoding import number, point, with_fields, with_json
+from zoneflow.functions.decoding import number_sql, point_sql, with_fields, with_json
 
 
 def polygons(areas: DataFrame) -> DataFrame:
@@ -13,20 +13,14 @@ def polygons(areas: DataFrame) -> DataFrame:
     ``cordinate`` is a non-empty list of ``{lat, lng}``, as JSON text or already decoded. The plane
     is a floor plan: ``lat`` is x and ``lng`` is y. One bad vertex spoils the whole polygon.
     """
-    text = F.col("cordinate")
-    if not isinstance(areas.select(text).schema[0].dataType, StringType):
-        text = F.to_json(text)
-
-    def vertex(corner: Column) -> Column:
-        return point(number(corner["lat"]), number(corner["lng"]))
-
-    corners = with_json(areas, "corners", text, "array<struct<lat: string, lng: string>>")
-    rings = corners.select(
-        F.col("id").cast("long").alias("area_id"), F.transform("corners", vertex).alias("ring")
+    is_text = isinstance(areas.schema["cordinate"].dataType, StringType)
+    text = "cordinate" if is_text else "to_json(cordinate)"
+    vertex = point_sql(number_sql("corner.lat"), number_sql("corner.lng"))
+    rings = with_json(areas, "corners", text, "array<struct<lat: string, lng: string>>").selectExpr(
+        "bigint(id) AS area_id", f"transform(corners, corner -> {vertex}) AS ring"
     )
-    is_whole = (F.size("ring") > 0) & F.forall("ring", lambda item: item.isNotNull())
-    vertices = F.when(is_whole, F.col("ring")).alias("vertices")
-    return with_fields(rings, F.struct(vertices)).drop("ring")
+    is_whole = "size(ring) > 0 AND forall(ring, vertex -> vertex IS NOT NULL)"
+    return with_fields(rings, F.expr(f"struct(IF({is_whole}, ring, NULL) AS vertices)")).drop("ring")
 
 
 def polygon_vertices(areas: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.functions.decoding import number, with_fields, with_json
+from zoneflow.functions.decoding import number_sql, with_fields, with_json
 from zoneflow.sources import schemas
 from zoneflow.sources.pings import has_sound_time
 
@@ -21,7 +21,7 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     fields = F.struct(
         document.isNotNull().alias("_readable"),
         _device(body, document["CLIMAC"]).alias("climac"),
-        number(document["WINDOW_START"]).alias("time"),
+        F.expr(number_sql("_document.WINDOW_START")).alias("time"),
         document["POSITION"].alias("position"),
     )
     fault = (
@@ -29,7 +29,7 @@ def decode_documents(documents: DataFrame) -> DataFrame:
         .when(F.col("climac").isNull(), "no_device")
         .when(~has_sound_time(), "bad_time")
     )
-    pings = with_fields(with_json(documents, "_document", body, schemas.DOCUMENT), fields)
+    pings = with_fields(with_json(documents, "_document", "body", schemas.DOCUMENT), fields)
     return pings.withColumn("fault", fault).drop("_document", "_readable")
 
 

@@ -36,8 +36,7 @@ def read_collection(
 
 def has_sound_time() -> Column:
     """Whether the ping's time is present and believable."""
-    time = F.col("time")
-    return time.isNotNull() & (time > 0) & (time < TIME_LIMIT)
+    return F.expr(f"time IS NOT NULL AND time > 0 AND time < {TIME_LIMIT}")
 
 
 def is_usable() -> Column:

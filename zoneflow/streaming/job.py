@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from zoneflow import files
+
 # State grows with the devices, so it is kept on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,6 +18,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default checkpoint manager starts several shell processes for every rename.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in one folder.
@@ -56,7 +65,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write)
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        on_local_disk = files.is_local(self.spark, self.checkpoint)
+        with _defaults(self.spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> Counter[str]:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import to_epoch, to_timestamp
+from zoneflow.functions.times import timestamp_at, to_epoch
 from zoneflow.streaming.job import StreamJob
 
 
@@ -35,7 +35,7 @@ class Replay:
         start, end = (seconds or 0 for seconds in extremes.first())
         remaining = self._table
         for number in range(1, self._n_deliveries):
-            cut = to_timestamp(F.lit(start + (end - start) * number / self._n_deliveries))
+            cut = timestamp_at(start + (end - start) * number / self._n_deliveries)
             yield remaining.where(self._time.isNull() | (self._time < cut))
             remaining = self._table.where(self._time >= cut)
         yield remaining

@@ -96,7 +96,8 @@ class LivePings(_UpsertJob):
         )
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        # Spark 4.1 fails to cache the output of a sort-based streaming aggregate as it comes.
+        with cached(batch.sortWithinPartitions("ping_id")) as batch:
             if self._quarantine.has(number):
                 evaluate(batch)
             faulty = batch.where("fault IS NOT NULL")
