@@ -1,0 +1,31 @@
+"""Wi-Fi location analytics on Spark: who was in which area, for how long, and in what order."""
+
+from zoneflow.jobs.runs import PresenceReport, save_presence, save_transition_case
+from zoneflow.operators.area_index import AreaIndex
+from zoneflow.operators.presence import area_presence
+from zoneflow.operators.profiles import hourly_arrivals
+from zoneflow.operators.routes import Route
+from zoneflow.operators.transitions import area_transitions
+from zoneflow.parameters import TimeRange
+from zoneflow.sinks.cases import CaseBook
+from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore
+from zoneflow.sinks.stores import CatalogStore, ParquetStore
+from zoneflow.site import Site
+
+__all__ = [
+    "AreaIndex",
+    "CaseBook",
+    "CatalogStore",
+    "DatabaseCaseBook",
+    "DatabaseStore",
+    "ParquetStore",
+    "PresenceReport",
+    "Route",
+    "Site",
+    "TimeRange",
+    "area_presence",
+    "area_transitions",
+    "hourly_arrivals",
+    "save_presence",
+    "save_transition_case",
+]

@@ -27,19 +27,6 @@ def ring_edges(vertices: Column) -> Column:
     return F.transform(vertices, edge)
 
 
-def crosses(x: Column, y: Column, edge: Column) -> Column:
-    """Whether the ray from a point towards larger x crosses an edge."""
-    x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
-    intersection = F.try_divide((y - y1) * (x2 - x1), y2 - y1) + x1
-    return ((y1 < y) != (y2 < y)) & (x <= F.greatest(x1, x2)) & (x <= intersection)
-
-
-def point_in_polygon(x: Column, y: Column, edges: Column) -> Column:
-    """Whether a point is inside a polygon given as a column of edges; false if either is null."""
-    odd = F.aggregate(edges, F.lit(False), lambda parity, edge: parity != crosses(x, y, edge))
-    return F.coalesce(odd, F.lit(False))
-
-
 def crossable_edges(ring: Ring) -> list[tuple[float, float, float, float]]:
     """The edges ``(x1, y1, x2, y2)`` of a ring that are not horizontal."""
     edges = zip(ring, [*ring[1:], *ring[:1]])

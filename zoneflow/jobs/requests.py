@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from zoneflow.functions.slots import slots_in
 from zoneflow.functions.times import DAY, truncate_to_hour
 from zoneflow.operators.joins import join_lookup
-from zoneflow.operators.ordering import number_rows
 from zoneflow.operators.presence import main_columns, slot_columns
 from zoneflow.operators.requests import check_requests, request_tallies, valid_requests
 from zoneflow.parameters import PRESENCE_MODE, TRANSITION_MODE
@@ -25,8 +24,8 @@ class RequestRun:
 
     A case takes two writes, its record and its rows, and no transaction spans both. So the book
     keeps a ledger: a request's case id is reserved there before anything else is written, and
-    marked as saved after everything is. Each step adds only what is missing, which makes it safe
-    to run again after a stop at any point.
+    marked as saved after everything is. Each step adds only what is missing, so the cases can be
+    saved again after a stop at any point. Presence requests append their rows on every run.
     """
 
     def __init__(
@@ -72,20 +71,21 @@ class RequestRun:
 
     def save_cases(self) -> None:
         """Save a case for each transition request that has followers and is not saved yet."""
-        self.register_cases()
-        self.complete_cases()
+        if not self._transitions.join(_ledger(self._store).where("saved"), "request_id", "anti").isEmpty():
+            self.register_cases()
+            self.complete_cases()
 
     def register_cases(self) -> None:
         """First half of saving: reserve ids in the ledger, then append the registry records."""
         new = self._transitions.select("request_id").join(_ledger(self._store), "request_id", "anti")
         if not new.isEmpty():
-            numbered = number_rows(new.join(self._answered, "request_id", "semi"), ["request_id"], "no")
-            case_id = F.lit(self._book.next_id() - 1).cast("long") + F.col("no")
+            answered = new.join(self._answered, "request_id", "semi").collect()
+            request_ids = sorted(row["request_id"] for row in answered)
+            ids = (request_ids, self._book.reserve_ids(len(request_ids)))
+            reserved = F.map_from_arrays(*[F.lit(values).cast("array<bigint>") for values in ids])
+            entries = new.withColumn("case_id", F.try_element_at(reserved, F.col("request_id")))
             # A request without followers gets no case, and so is finished at once.
-            entries = new.join(numbered, "request_id", "left").select(
-                "request_id", case_id.alias("case_id"), F.col("no").isNull().alias("saved")
-            )
-            self._store.append(LEDGER, entries)
+            self._store.append(LEDGER, entries.withColumn("saved", F.col("case_id").isNull()))
 
         asked = [F.col(name) for name in ("case_description", "route", "start_at", "end_at")]
         records = self._unsaved().select(F.col("case_id").alias("id"), *registry_columns(*asked))
@@ -100,12 +100,12 @@ class RequestRun:
         lowest_id, n_slots = unsaved.agg(F.min("case_id"), F.max("n_slots")).first()
         if lowest_id is None:
             return
-        unsaved = unsaved.drop("n_slots")
+        unsaved, keys = unsaved.drop("n_slots"), ["case_id", "climac"]
         rows = join_lookup(self._tallies, unsaved, ["request_id"])
         if self._store.exists(RESULTS):
-            written = self._book.results().where(F.col("case_id") >= lowest_id)
+            written = self._book.results().where(F.col("case_id") >= lowest_id).select(keys)
             rows = rows.withColumn("climac", F.col("climac").cast(written.schema["climac"].dataType))
-            rows = rows.join(materialize(written.select("case_id", "climac")), ["case_id", "climac"], "anti")
+            rows = rows.join(materialize(written), keys, "anti")
         self._store.append(RESULTS, rows.select("climac", *slot_columns(n_slots), "case_id"))
         self._store.append(LEDGER, unsaved.withColumn("saved", F.lit(True)))
 

@@ -95,7 +95,8 @@ class AreaIndex:
 
     def _match(self, points: DataFrame, how: str, also: str = "true") -> DataFrame:
         cell = {f"_cell_{axis}": F.expr(_cell(axis, self.cell_size)) for axis in "xy"}
-        inside = F.expr(f"{also} AND y > _low AND y <= _high AND {self._odd_crossings()}")
+        in_slab = "y > _low AND y <= _high AND NOT isnan(x)"
+        inside = F.expr(f"{also} AND {in_slab} AND {self._odd_crossings()}")
         keyed = points.withColumns(cell)
         return join_lookup(keyed, self.tiles, [*cell], how, condition=inside, lookup_bytes=self.n_bytes)
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from numbers import Integral
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,7 +56,10 @@ def epoch_seconds(moment: str | datetime, zone: str = "UTC") -> int:
         if moment.isoformat(" ") != text:
             raise ValueError(f"Write times as YYYY-MM-DD HH:MM:SS, not {text!r}")
     if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=UTC if zone == "UTC" else ZoneInfo(zone))
+        try:
+            moment = moment.replace(tzinfo=UTC if zone == "UTC" else ZoneInfo(zone))
+        except ZoneInfoNotFoundError:
+            raise ValueError(f"Unknown time zone {zone!r}") from None
     return math.floor(moment.timestamp())
 
 

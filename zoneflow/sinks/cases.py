@@ -82,6 +82,11 @@ class CaseBook:
         greatest = reduce(DataFrame.union, used).agg(F.max("id")).first()[0] if used else None
         return max(greatest or 0, 0) + 1
 
+    def reserve_ids(self, count: int) -> list[int]:
+        """New ids for cases that the caller notes in the ledger and registers later."""
+        first = self.next_id()
+        return list(range(first, first + count))
+
     def register(self, case: Case) -> int:
         """Append a case to the registry and return its new id."""
         case_id = self.next_id()
@@ -93,8 +98,8 @@ class CaseBook:
         """Append the rows of a registered case, widening the results table if needed."""
         self.store.append(RESULTS, attach_case_id(rows, case_id))
 
-    def rows_with_records(self, case_ids: Sequence[int]) -> DataFrame:
-        """The saved rows of the given cases, each with its registry record."""
+    def rows_with_records(self, case_ids: Sequence[int | None]) -> DataFrame:
+        """The saved rows of the given cases, each with its record. ``None`` matches nothing."""
         wanted = F.col("case_id").isin(*case_ids)
         # At most one record per id asked for.
         records = F.broadcast(self.registry().withColumnRenamed("id", "case_id").where(wanted))
