@@ -94,7 +94,7 @@ def area_moves(points: DataFrame, index: AreaIndex, max_gap: int = VISIT_GAP) ->
         .groupBy("climac", "time")
         .agg(F.min_by("area_id", F.struct("box_size", "area_id")).alias("place"))
     )
-    stays = (
+    stays = materialize(
         with_recent_previous(places, ["climac"], ["place"], max_gap)
         .where("previous IS NULL OR previous.place != place")
         .selectExpr("climac", "time", "previous.place AS from_area", "place AS to_area")

@@ -59,13 +59,22 @@ def hourly_occupancy(sightings: DataFrame, areas: DataFrame, time_range: TimeRan
     if not time_range.is_bounded or time_range.start > time_range.end:
         raise ValueError("An hourly series needs a start and an end, in that order")
     time, keys = F.col("time"), ["area_id", "hour"]
-    # Each sighting counts in its window and in window -1, which stands for the whole hour.
-    windows = F.explode(F.array(F.floor(time % HOUR / PING_SECONDS), F.lit(-1))).alias("window_no")
+    # A device's windows are the bits of two words, one per half hour, which merge on the map side.
+    per_word = HOUR // PING_SECONDS // 2
+    window_no = f"int(time % {HOUR} / {PING_SECONDS})"
+    words = ", ".join(
+        f"bit_or(IF({window_no} DIV {per_word} = {half}, shiftleft(1L, {window_no} % {per_word}), 0))"
+        for half in (0, 1)
+    )
+    # Window -1 stands for the whole hour.
     present = (
         sightings.where(time_range.contains(time))
-        .select("area_id", floor_to(time, HOUR).alias("hour"), windows, "climac")
+        .groupBy("area_id", floor_to(time, HOUR).alias("hour"), "climac")
+        .agg(F.expr(f"array({words}) AS words"))
+        .selectExpr("*", f"explode(sequence(-1, {2 * per_word - 1})) AS window_no")
+        .where(f"window_no < 0 OR getbit(words[window_no DIV {per_word}], window_no % {per_word}) = 1")
         .groupBy(*keys, "window_no")
-        .agg(F.count_distinct("climac").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     hours = cells_between(F.lit(time_range.start), F.lit(time_range.end), HOUR)
     nobody = areas.select("id", F.explode(hours).alias("hour_no")).selectExpr(

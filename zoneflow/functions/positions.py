@@ -11,6 +11,7 @@ from zoneflow.functions.decoding import number_sql, point_sql, text_sql, with_fi
 COMMON_LAYOUTS = (
     "{'X': '#', 'Y': '#'}",
     '{"X": #, "Y": #}',
+    "{'X': #, 'Y': #}",
     '{"X":"#","Y":"#"}',
     '{"X":#,"Y":#}',
 )

@@ -9,7 +9,7 @@ there are.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import join_lookup
@@ -18,13 +18,19 @@ from zoneflow.workspace import materialize
 
 # How many cells span a polygon of typical size. The typical size is a root mean square, so the
 # polygons have at most (_CELLS_ACROSS + 3) ** 2 cells each on average, whatever their units.
-_CELLS_ACROSS = 8
+_CELLS_ACROSS = 6
 
 # Cell numbers must fit into 32 bits.
 _MAX_CELL_NUMBER = 2**30
 
-# If some tile has more edges, a loop over them replaces the written-out tests.
-_MAX_UNROLLED_EDGES = 8
+# If some tile has more edges, a loop over them replaces the written-out tests, which would grow
+# too long for the JVM to compile.
+_MAX_UNROLLED_EDGES = 6
+
+# The fields of an edge, with the values of one that no ray crosses.
+_NO_EDGE = {"x1": "0D", "y1": "0D", "dx": "0D", "dy": "1D", "x_max": "double('-inf')"}
+
+_CELL = ["_cell_x", "_cell_y"]
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class AreaIndex:
 
     tiles: DataFrame
     cell_size: float
-    max_edges: int
+    odd_crossings_sql: str
     n_bytes: int
 
     @classmethod
@@ -50,10 +56,18 @@ class AreaIndex:
         ).first()
         size = max((typical_extent or 1.0) / _CELLS_ACROSS, (reach or 0.0) / _MAX_CELL_NUMBER)
         tiles = materialize(_tiles(shapes, size))
-        max_edges, n_bytes = tiles.selectExpr(
-            "max(size(_edges))", "sum(128 + 64 * size(_edges))"
-        ).first()
-        return cls(tiles, size, max_edges or 0, n_bytes or 0)
+        n_tiles, max_edges = tiles.selectExpr("count(*)", "nvl(max(size(_edges)), 0)").first()
+        n_bytes = n_tiles * (128 + 56 * max_edges)
+        if max_edges > _MAX_UNROLLED_EDGES:
+            loop = f"aggregate(_edges, _odd, (odd, edge) -> odd != {_crosses_sql('edge.')})"
+            return cls(tiles, size, loop, n_bytes)
+
+        fields, parity = [], "_odd"
+        for at in range(max_edges):
+            for name, absent in _NO_EDGE.items():
+                fields.append(f"nvl(get(_edges, {at}).{name}, {absent}) AS _edge{at}_{name}")
+            parity = f"({parity} != {_crosses_sql(f'_edge{at}_')})"
+        return cls(tiles.selectExpr("*", *fields), size, parity, n_bytes)
 
     def only(self, *area_ids: int) -> "AreaIndex":
         """The part of the index that covers the given areas."""
@@ -89,56 +103,49 @@ class AreaIndex:
 
         Unlike a union of the two, this reads and decodes the points once.
         """
-        twice = points.withColumn("outside", F.explode(F.lit([False, True])))
+        twice = points.selectExpr("*", "explode(array(false, true)) AS outside")
         twice = twice.where("NOT outside OR x IS NOT NULL")
         return self._match(twice, "anti", "outside").select(twice.columns)
 
     def _match(self, points: DataFrame, how: str, also: str = "true") -> DataFrame:
-        cell = {f"_cell_{axis}": F.expr(_cell(axis, self.cell_size)) for axis in "xy"}
+        cells = [f"{_cell_sql(axis, self.cell_size)} AS _cell_{axis}" for axis in "xy"]
         in_slab = "y > _low AND y <= _high AND NOT isnan(x)"
-        inside = F.expr(f"{also} AND {in_slab} AND {self._odd_crossings()}")
-        keyed = points.withColumns(cell)
-        return join_lookup(keyed, self.tiles, [*cell], how, condition=inside, lookup_bytes=self.n_bytes)
-
-    def _odd_crossings(self) -> str:
-        if self.max_edges > _MAX_UNROLLED_EDGES:
-            return f"aggregate(_edges, _odd, (odd, edge) -> odd != (x <= {_limit('edge', 'y')}))"
-        parity = "false"
-        for at in reversed(range(self.max_edges)):
-            crossed = f"x <= {_limit(f'_edges[{at}]', 'y')}"
-            parity = f"(size(_edges) > {at} AND ({crossed}) != {parity})"
-        return f"_odd != {parity}"
+        return join_lookup(
+            points.selectExpr("*", *cells),
+            self.tiles,
+            _CELL,
+            how,
+            condition=F.expr(f"{also} AND {in_slab} AND {self.odd_crossings_sql}"),
+            lookup_bytes=self.n_bytes,
+        )
 
 
-def _cell(value: str, size: float) -> str:
+def _cell_sql(value: str, size: float) -> str:
     return f"try_cast(floor(({value}) / {size!r}D) AS INT)"
 
 
-def _limit(edge: str, y: str) -> str:
-    """The greatest x from which a ray at height ``y`` still crosses an edge.
+def _intersection_sql(edge: str, y: str) -> str:
+    """The x of an edge at a height; ``edge`` is the prefix of its fields.
 
-    Even with rounding this is monotonic in ``y``, so its values at a tile's bottom and top bound
+    Even with rounding this is monotonic in ``y``, so its values at a slab's bottom and top bound
     all those between exactly.
     """
-    return f"least({edge}.x_max, ({y} - {edge}.y1) * {edge}.dx / {edge}.dy + {edge}.x1)"
+    return f"({y} - {edge}y1) * {edge}dx / {edge}dy + {edge}x1"
+
+
+def _crosses_sql(edge: str) -> str:
+    return f"(x <= {edge}x_max AND x <= {_intersection_sql(edge, 'y')})"
 
 
 def _shapes(areas: DataFrame) -> DataFrame:
-    return (
-        polygons(areas)
-        .where("vertices IS NOT NULL")
-        .selectExpr(
-            "area_id",
-            "vertices",
-            "array_min(vertices.x) AS x_min",
-            "array_max(vertices.x) AS x_max",
-            "array_min(vertices.y) AS y_min",
-            "array_max(vertices.y) AS y_max",
-        )
-    )
+    box = [f"array_{end}(vertices.{a}) AS {a}_{end}" for a in "xy" for end in ("min", "max")]
+    return polygons(areas).where("vertices IS NOT NULL").selectExpr("*", *box)
 
 
 def _tiles(shapes: DataFrame, size: float) -> DataFrame:
+    def cell_of_edge(y: str) -> str:
+        return _cell_sql(f"least(edge.x_max, {_intersection_sql('edge.', y)})", size)
+
     edges = (
         shapes.selectExpr("*", "sort_array(array_distinct(vertices.y)) AS heights")
         .selectExpr("*", "posexplode(vertices) AS (at, a)")
@@ -147,31 +154,30 @@ def _tiles(shapes: DataFrame, size: float) -> DataFrame:
         .selectExpr(
             "area_id AS _area_id",
             "(x_max - x_min) * (y_max - y_min) AS _box_size",
-            f"{_cell('x_min', size)} - 1 AS leftmost",
+            f"{_cell_sql('x_min', size)} - 1 AS leftmost",
             "heights",
             "struct(a.x AS x1, a.y AS y1, b.x - a.x AS dx, b.y - a.y AS dy,"
             " greatest(a.x, b.x) AS x_max) AS edge",
-            "int(array_position(heights, least(a.y, b.y))) AS first_slab",
-            "int(array_position(heights, greatest(a.y, b.y))) - 1 AS last_slab",
+            "explode(sequence(array_position(heights, least(a.y, b.y)),"
+            " array_position(heights, greatest(a.y, b.y)) - 1)) AS slab",
         )
     )
     in_tiles = (
-        edges.selectExpr("*", "explode(sequence(first_slab, last_slab)) AS slab")
-        .selectExpr("*", "heights[slab - 1] AS _low", "heights[slab] AS _high")
+        edges.selectExpr("*", "heights[slab - 1] AS _low", "heights[slab] AS _high")
         .selectExpr(
             "*",
-            f"{_cell(_limit('edge', '_low'), size)} AS at_low",
-            f"{_cell(_limit('edge', '_high'), size)} AS at_high",
-            f"explode(sequence({_cell('_low', size)}, {_cell('_high', size)})) AS _cell_y",
+            f"{cell_of_edge('_low')} AS at_low",
+            f"{cell_of_edge('_high')} AS at_high",
+            f"explode(sequence({_cell_sql('_low', size)}, {_cell_sql('_high', size)})) AS _cell_y",
         )
         .selectExpr("*", "explode(sequence(leftmost, greatest(at_low, at_high))) AS _cell_x")
     )
-    always_crossed = F.expr("_cell_x < least(at_low, at_high)")
+    always_crossed = "_cell_x < least(at_low, at_high)"
     return (
-        in_tiles.groupBy("_cell_x", "_cell_y", "_low", "_high", "_area_id", "_box_size")
+        in_tiles.groupBy(*_CELL, "_low", "_high", "_area_id", "_box_size")
         .agg(
-            (F.count_if(always_crossed) % 2 == 1).alias("_odd"),
-            F.collect_list(F.when(~always_crossed, F.col("edge"))).alias("_edges"),
+            F.expr(f"count_if({always_crossed}) % 2 = 1 AS _odd"),
+            F.expr(f"collect_list(IF({always_crossed}, NULL, edge)) AS _edges"),
         )
         .where("_odd OR size(_edges) > 0")
     )

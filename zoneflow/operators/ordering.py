@@ -61,6 +61,7 @@ def with_previous(
 
     ``order`` is unique within a key. Blocks are ``block_width`` wide, or else balanced by
     sampling. Only the first and last row of each block meet in a window over the whole key.
+    ``rows`` is read twice, so it should be stored.
     """
     if block_width is None:
         blocks = _in_range_blocks(rows, [*keys, order])

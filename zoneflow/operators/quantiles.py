@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.workspace import materialize
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
@@ -44,7 +46,7 @@ def lower_medians(
 
     A coarse histogram finds the bucket that holds the median, and only that bucket is sorted.
     """
-    histogram = (
+    histogram = materialize(
         rows.groupBy(*keys, value)
         .agg(F.sum(weight).alias("_count"))
         .withColumn("_bucket", F.floor(F.col(value) / bucket_width))

@@ -10,16 +10,19 @@ from zoneflow.functions.times import timestamp_at, to_epoch
 from zoneflow.streaming.job import StreamJob
 
 
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 200_000_000
+
+
 class Replay:
-    """Delivers a table to an inbox folder in consecutive stretches of one timestamp column.
+    """Delivers a table to an inbox folder in equally long stretches of one timestamp column.
 
     ``stream`` reads the inbox. Each delivery becomes one micro-batch, so the batches are in time
-    order whatever the order of the table's files.
+    order whatever the order of the table's files. A larger table takes more deliveries.
     """
 
-    def __init__(self, table: DataFrame, time_column: str, inbox: str, n_deliveries: int = 3):
+    def __init__(self, table: DataFrame, time_column: str, inbox: str):
         self._table, self._time, self._inbox = table, F.col(time_column), str(inbox)
-        self._n_deliveries = n_deliveries
         self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{inbox}/*")
 
     def through(self, job: StreamJob) -> Counter[str]:
@@ -31,11 +34,12 @@ class Replay:
         return observed
 
     def _deliveries(self) -> Iterator[DataFrame]:
-        extremes = self._table.agg(to_epoch(F.min(self._time)), to_epoch(F.max(self._time)))
-        start, end = (seconds or 0 for seconds in extremes.first())
+        extremes = [to_epoch(extreme(self._time)) for extreme in (F.min, F.max)]
+        n_rows, start, end = (n or 0 for n in self._table.agg(F.count("*"), *extremes).first())
+        n_deliveries = max(MIN_DELIVERIES, n_rows // ROWS_PER_DELIVERY)
         remaining = self._table
-        for number in range(1, self._n_deliveries):
-            cut = timestamp_at(start + (end - start) * number / self._n_deliveries)
+        for number in range(1, n_deliveries):
+            cut = timestamp_at(start + (end - start) * number / n_deliveries)
             yield remaining.where(self._time.isNull() | (self._time < cut))
             remaining = self._table.where(self._time >= cut)
         yield remaining
