@@ -33,7 +33,9 @@ def write_site(folder: Path, *, empty: bool = False) -> Path:
         "ping_feed": _feed(chance, len(pings)),
         "odcase": _cases(chance),
         "wifi_main": _saved_rows(chance),
-        "device_labels": [(f"w{n}", chance.choice(["passenger", "staff", None]), n % 3 == 0) for n in range(50)],
+        "device_labels": [
+            (f"w{n}", chance.choice(["passenger", "staff", None]), n % 3 == 0) for n in range(50)
+        ],
     }
     for name, rows in tables.items():
         kept = rows if not empty or name in ("area", "job_requests") else []
@@ -83,9 +85,13 @@ def _pings(chance: random.Random) -> list[tuple]:
     rows = []
     for device, walk in walks.items():
         for time, point in walk:
-            text = chance.choice([position(point)] * 90 + [None, "{'X': '1", position((-9999, 7e8))])
+            text = chance.choice(
+                [position(point)] * 90 + [None, "{'X': '1", position((-9999, 7e8))]
+            )
             epoch = chance.choice([T0 + time] * 200 + [None, 0, (T0 + time) * 1000])
-            rows += [(device, epoch, text, at(time + chance.choice(DELAYS)))] * chance.choice([1] * 20 + [2])
+            rows += [(device, epoch, text, at(time + chance.choice(DELAYS)))] * chance.choice(
+                [1] * 20 + [2]
+            )
     chance.shuffle(rows)
     return [(ping_id, *row) for ping_id, row in enumerate(rows)]
 
@@ -109,12 +115,19 @@ def _feed(chance: random.Random, n_pings: int) -> list[tuple]:
         for time, point in _walk(chance, chance.choice([14 * DAY, 15 * DAY - 300])):
             fields = {
                 "CLIMAC": chance.choice([device, str(device)] * 20 + [None, True, 1.5, "true"]),
-                "WINDOW_START": chance.choice([T0 + time, T0 + time - 0.5, f"{T0 + time}"] * 9 + ["soon"]),
+                "WINDOW_START": chance.choice(
+                    [T0 + time, T0 + time - 0.5, f"{T0 + time}"] * 9 + ["soon"]
+                ),
                 "POSITION": chance.choice([position(point), dict(zip("XY", point))] * 9 + [[1, 2]]),
             }
             bodies.append(json.dumps(fields, indent=chance.choice([None, None, 1])))
     rows = [
-        (message_id, n_pings + chance.randint(-200, 900), at(14 * DAY + chance.randint(0, DAY)), body)
+        (
+            message_id,
+            n_pings + chance.randint(-200, 900),
+            at(14 * DAY + chance.randint(0, DAY)),
+            body,
+        )
         for message_id, body in enumerate(bodies)
     ]
     return rows + chance.sample(rows, 40)
@@ -137,8 +150,12 @@ def _cases(chance: random.Random) -> list[tuple]:
 
 def _saved_rows(chance: random.Random) -> list[tuple]:
     def stay(slot: int) -> tuple:
-        first = -chance.choice([49 * DAY - 6 * 3600, 2 * DAY + 6 * 3600]) + 30 * chance.randint(-1, 3 * slot)
-        total, category = chance.choice([(0, "Just Seen"), (9, "1-9"), (50, "50+")] * 9 + [(-1, "1-9")])
+        first = -chance.choice([49 * DAY - 6 * 3600, 2 * DAY + 6 * 3600]) + 30 * chance.randint(
+            -1, 3 * slot
+        )
+        total, category = chance.choice(
+            [(0, "Just Seen"), (9, "1-9"), (50, "50+")] * 9 + [(-1, "1-9")]
+        )
         visited = (at(first), at(first + chance.choice([0, 30, 30, 60, -30])), total, category)
         return chance.choice([visited] * 5 + [(None,) * 4])
 

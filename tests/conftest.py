@@ -1,11 +1,15 @@
 """The Spark session and the site folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_site import write_site
+from zoneflow.plans import all_plans
+
 pytest.register_assert_rewrite("tests.compare")
 
 
@@ -18,6 +22,11 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_collection_modifyitems(items):
+    """The plans are computed in the background, so their tests come last."""
+    items.sort(key=lambda item: "plan" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -30,7 +39,10 @@ def spark(tmp_path_factory):
         # Its clocks change on 2024-03-10, inside the tables' fortnight. No result may notice.
         .config("spark.sql.session.timeZone", "America/New_York")
         # With little data, optimising compilation and call-site tracking cost more than they give.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        )
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
@@ -46,6 +58,30 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def site_dir(request, spark, tmp_path_factory) -> Path:
+    name = request.config.getoption("--site")
+    if name in ("awkward", "empty"):
+        return write_site(tmp_path_factory.mktemp(name), empty=name == "empty")
+    return request.getfixturevalue("data_root") / name
+
+
+@pytest.fixture(scope="session", autouse=True)
+def plan_results(request, spark, site_dir):
+    """Runs the selected plans in threads from the start, as small tests leave most cores idle."""
+    items, plans = request.session.items, all_plans()
+    selected = [item.callspec.params["plan"] for item in items if "plan" in item.fixturenames]
+
+    def run(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        return plans[name](session, str(site_dir)).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup too large to broadcast, and every key of over 20 rows hot."""

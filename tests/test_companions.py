@@ -25,11 +25,14 @@ def test_holding_back_crowded_fixes_loses_no_pair_and_no_meeting(spark, crowd_si
         met = {
             time: (x // 50, y // 50)
             for time, (x, y) in tracks[a].items()
-            if time in tracks[b] and (x - tracks[b][time][0]) ** 2 + (y - tracks[b][time][1]) ** 2 <= 4
+            if time in tracks[b]
+            and (x - tracks[b][time][0]) ** 2 + (y - tracks[b][time][1]) ** 2 <= 4
         }
         if len(met) >= 5 and len(set(met.values())) >= 3:
             expected.append((a, b, len(met), len(set(met.values())), at(min(met)), at(max(met))))
 
-    walks = {name: [(point, time) for time, point in track.items()] for name, track in tracks.items()}
+    walks = {
+        name: [(point, time) for time, point in track.items()] for name, track in tracks.items()
+    }
     assert 20 < len(expected) < 400
     assert rows_of(companion_pairs(usable_points(ping_frame(spark, walks)), crowd_size)) == expected

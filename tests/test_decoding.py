@@ -37,14 +37,28 @@ def test_position_texts_with_a_point(spark):
 def test_position_texts_without_a_point(spark):
     texts = [None, "", "no fix", "[5, 3]", "[{'X': 5, 'Y': 3}]", "{'x': 5, 'y': 3}", "{'X': 5}"]
     texts += ["{'X': '5.0', 'Y': '3.0'" + end for end in ("", ",}", "}}", "}]", "} x", "},{}")]
-    values = ["None", "null", "true", "1+1", "05.0", "1e9", "'nan'", "'1d'", "'0x1p3'", "'5,5'", "''"]
+    values = [
+        "None",
+        "null",
+        "true",
+        "1+1",
+        "05.0",
+        "1e9",
+        "'nan'",
+        "'1d'",
+        "'0x1p3'",
+        "'5,5'",
+        "''",
+    ]
     texts += ['{"X": ' + value + ', "Y": 3.0}' for value in values]
     assert points_of(spark, texts) == [NO_POINT] * len(texts)
 
 
 def test_common_layouts_give_what_the_json_parser_gives(spark):
     chance = random.Random(1)
-    numbers = ["".join(chance.choices("00123456789..-", k=chance.randint(1, 14))) for _ in range(500)]
+    numbers = [
+        "".join(chance.choices("00123456789..-", k=chance.randint(1, 14))) for _ in range(500)
+    ]
     texts = [layout.replace("#", number) for layout in COMMON_LAYOUTS for number in numbers]
     found = points_of(spark, texts)
     assert found == points_of(spark, [f" {text}" for text in texts])
@@ -66,7 +80,11 @@ def test_decoded_positions(spark, position_type, good, bad):
 def test_documents_with_fields_of_any_type(spark):
     bodies = {
         '{"CLIMAC": "a", "WINDOW_START": 5.25}': ("a", 5.25, None),
-        '{"CLIMAC": 123456789012345678901234, "WINDOW_START": " 5 "}': ("123456789012345678901234", 5, None),
+        '{"CLIMAC": 123456789012345678901234, "WINDOW_START": " 5 "}': (
+            "123456789012345678901234",
+            5,
+            None,
+        ),
         '{"CLIMAC": "1.5", "WINDOW_START": 0, "WINDOW_START": 5e0}': ("1.5", 5, None),
         '{"CLIMAC": 12.0, "WINDOW_START": 5}': (None, 5, "no_device"),
         '{"CLIMAC": ["a"], "WINDOW_START": "soon"}': (None, None, "no_device"),
@@ -76,14 +94,18 @@ def test_documents_with_fields_of_any_type(spark):
         "null": (None, None, "unreadable"),
     }
     decoded = decode_documents(frame(spark, enumerate(bodies), "n INT, body STRING"))
-    assert [row[1:] for row in rows_of(decoded, "n", "climac", "time", "fault")] == list(bodies.values())
+    assert [row[1:] for row in rows_of(decoded, "n", "climac", "time", "fault")] == list(
+        bodies.values()
+    )
 
 
 def test_one_bad_vertex_spoils_a_polygon(spark):
     good = '{"lng": "2", "lat": 1, "alt": 0}'
     texts = [f"[{good}]", good, "[]", f"[{good}, null]", f"[{good}, 5]", f'[{good}, {{"lat": 1}}]']
     areas = frame(spark, enumerate(texts), "id INT, cordinate STRING")
-    assert rows_of(polygon_vertices(areas)) == [(0, 1, 1, 2)] + [(n, 0, None, None) for n in range(1, 6)]
+    assert rows_of(polygon_vertices(areas)) == [(0, 1, 1, 2)] + [
+        (n, 0, None, None) for n in range(1, 6)
+    ]
 
 
 def test_polygons_that_are_decoded_already(spark):
@@ -108,12 +130,16 @@ def test_times_ignore_the_clock_change_of_the_session_zone(spark):
 
 
 def test_a_collection_is_read_through_any_format(spark, tmp_path):
-    (tmp_path / "part.json").write_text('{"_id": 1, "CLIMAC": 7, "WINDOW_START": 5, "POSITION": {"X": 1, "Y": "2"}}')
+    (tmp_path / "part.json").write_text(
+        '{"_id": 1, "CLIMAC": 7, "WINDOW_START": 5, "POSITION": {"X": 1, "Y": "2"}}'
+    )
     assert rows_of(with_point(read_collection(spark, str(tmp_path), "json"))) == [("7", 5, 1, 2)]
 
 
 def test_range_bounds():
-    assert TimeRange.of("2024-03-04 00:00:00", datetime(2024, 3, 4, 0, 0, 1, 999)) == TimeRange(T0, T0 + 1)
+    assert TimeRange.of("2024-03-04 00:00:00", datetime(2024, 3, 4, 0, 0, 1, 999)) == TimeRange(
+        T0, T0 + 1
+    )
     assert TimeRange.of("2024-03-04 03:00:00", None, zone="Europe/Istanbul") == TimeRange(T0, None)
     assert not TimeRange(T0, None).is_bounded
 

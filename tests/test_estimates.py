@@ -27,7 +27,9 @@ def sightings(spark):
 
 
 def test_visitors_roll_up_without_counting_a_device_twice(sightings):
-    estimates = sketches.roll_up_visitors(sketches.daily_visitor_sketches(sightings.union(sightings)))
+    estimates = sketches.roll_up_visitors(
+        sketches.daily_visitor_sketches(sightings.union(sightings))
+    )
     found = {tuple(key): estimate for *key, estimate in estimates.collect()}
     first, second = at(0).date(), at(86_400).date()
     exact = {("area_day", k, day): N / k / 2 for k in (1, 3) for day in (first, second)}
@@ -38,7 +40,9 @@ def test_visitors_roll_up_without_counting_a_device_twice(sightings):
 
 
 def test_shared_visitors_cover_every_pair(spark, sightings):
-    lonely = frame(spark, [("", 4, T0), ("stranger", 5, T0)], "climac STRING, area_id BIGINT, time BIGINT")
+    lonely = frame(
+        spark, [("", 4, T0), ("stranger", 5, T0)], "climac STRING, area_id BIGINT, time BIGINT"
+    )
     visitors = {k: set(range(0, N, k)) for k in (1, 2, 3)} | {4: {0}, 5: {-1}}
     found = rows_of(sketches.shared_visitors(sightings.union(lonely)))
     assert len(found) == 10
@@ -53,7 +57,9 @@ def test_transit_quantiles_are_close_in_rank(sightings):
     for a, b, n_devices, *estimates in found:
         lengths = np.array([(1 + d // 10) * (b - a) for d in range(0, N, a * b)])
         assert n_devices == len(lengths) and set(estimates) <= set(lengths)
-        assert [(lengths <= e).mean() for e in estimates] == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
+        assert [(lengths <= e).mean() for e in estimates] == pytest.approx(
+            [0.5, 0.9, 0.99], abs=0.005
+        )
 
 
 def test_busiest_devices_stand_out_of_a_crowd(spark, sightings):

@@ -60,7 +60,9 @@ def test_an_index_too_large_to_broadcast_gives_the_same(spark, no_broadcast):
     expected = brute_force(rings, points)
     assert rows_of(index.join(table)) == expected
     covered = {hit[:2] for hit in expected}
-    assert rows_of(index.outside(table)) == sorted(point for point in points if point not in covered)
+    assert rows_of(index.outside(table)) == sorted(
+        point for point in points if point not in covered
+    )
 
 
 def test_a_route_mixes_constants_and_the_index(spark):

@@ -6,7 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.build import T0, A, B, area_table, at, document, frame, ping_frame, position, rows_of
-from zoneflow import CaseBook, ParquetStore, PresenceReport, Route, TimeRange, save_presence, save_transition_case
+from zoneflow import (
+    CaseBook,
+    ParquetStore,
+    PresenceReport,
+    Route,
+    TimeRange,
+    save_presence,
+    save_transition_case,
+)
 from zoneflow.jobs.feed import QUARANTINE, DocumentArchive, PingTable, exported_pings
 from zoneflow.jobs.incremental import DailyPresence, PresenceByLoad
 from zoneflow.jobs.requests import PROFILES, RequestRun, requested_cases
@@ -68,7 +76,9 @@ def faulty_pings(spark):
 
 
 def test_a_presence_run_reports_what_it_could_not_use(spark, faulty_pings, tmp_path):
-    report = save_presence(faulty_pings, area_table(spark), ParquetStore(spark, tmp_path), "t", [10])
+    report = save_presence(
+        faulty_pings, area_table(spark), ParquetStore(spark, tmp_path), "t", [10]
+    )
     assert report == PresenceReport(n_rows=1, n_pings=2, n_no_point=1, n_unusable=2)
 
 
@@ -81,7 +91,9 @@ def test_strict_mode_stops_at_a_usable_ping_without_a_point(spark, faulty_pings,
 
 
 def test_nothing_is_written_without_a_ping_in_range(spark, faulty_pings, tmp_path):
-    save_presence(faulty_pings, area_table(spark), ParquetStore(spark, tmp_path), "t", [10], TimeRange(1, 2))
+    save_presence(
+        faulty_pings, area_table(spark), ParquetStore(spark, tmp_path), "t", [10], TimeRange(1, 2)
+    )
     assert not list(tmp_path.iterdir())
 
 
@@ -95,7 +107,9 @@ def test_rows_are_not_written_if_their_case_is_not(spark, tmp_path):
 
 
 def test_requests_write_their_tables_cases_and_profiles(spark, tmp_path):
-    cases, presence = ParquetStore(spark, tmp_path / "cases"), ParquetStore(spark, tmp_path / "presence")
+    cases, presence = ParquetStore(spark, tmp_path / "cases"), ParquetStore(
+        spark, tmp_path / "presence"
+    )
     outcomes = request_run(spark, cases).run_all(presence)
     assert [row[1] for row in rows_of(outcomes)] == [
         *("written", "no_match", "written"),
@@ -138,15 +152,26 @@ def test_loading_a_feed_again_adds_nothing(spark, tmp_path):
     archive = DocumentArchive(spark, tmp_path)
     for _ in range(2):
         archive.load(feed_of(spark, *messages, *messages))
-    assert rows_of(archive.messages(), "message_id", "status") == [(1, "ok"), (2, "no_point"), (3, "unreadable")]
+    assert rows_of(archive.messages(), "message_id", "status") == [
+        (1, "ok"),
+        (2, "no_point"),
+        (3, "unreadable"),
+    ]
     assert rows_of(archive.quarantined(), "body", "fault") == [('{"CLI', "unreadable")]
-    assert sorted(path.name for path in tmp_path.glob("*/day=*")) == ["day=2024-03-04", "day=2024-03-05"]
+    assert sorted(path.name for path in tmp_path.glob("*/day=*")) == [
+        "day=2024-03-04",
+        "day=2024-03-05",
+    ]
 
 
 def test_a_merge_never_goes_back_to_an_older_version(spark, tmp_path):
     table = PingTable(spark, tmp_path).start_from(ping_frame(spark, {"old": [(A, 0), (A, 30)]}))
     feed = feed_of(spark, (5, 1, document("new", 0)), (6, 9, document("new", 0)), (7, 0, None))
-    for delivery in (feed, feed, feed_of(spark, (4, 1, document("stale", 0)), (8, 9, document("newer", 0)))):
+    for delivery in (
+        feed,
+        feed,
+        feed_of(spark, (4, 1, document("stale", 0)), (8, 9, document("newer", 0))),
+    ):
         table.merge(delivery)
     assert rows_of(table.read(), "ping_id", "climac", "change") == [
         (0, "old", "kept"),
@@ -167,11 +192,15 @@ def test_broken_lines_are_quarantined_and_empty_ones_skipped(spark, tmp_path):
 
 def test_loads_count_once_and_may_come_in_any_order(spark, tmp_path):
     def apply(load, time):
-        sightings = frame(spark, [("a", 10, T0 + time)], "climac STRING, area_id BIGINT, time BIGINT")
+        sightings = frame(
+            spark, [("a", 10, T0 + time)], "climac STRING, area_id BIGINT, time BIGINT"
+        )
         return PresenceByLoad(spark, tmp_path).apply(load, sightings)
 
     assert [apply(3, 60), apply(1, 0), apply(3, 60)] == [True, True, False]
-    assert rows_of(PresenceByLoad(spark, tmp_path).read()) == [("a", 10, 2, at(0), at(60), 1, "1-9", 3)]
+    assert rows_of(PresenceByLoad(spark, tmp_path).read()) == [
+        ("a", 10, 2, at(0), at(60), 1, "1-9", 3)
+    ]
 
 
 def test_a_refresh_writes_only_the_touched_days(spark, tmp_path):
@@ -193,6 +222,12 @@ def test_retiring_keeps_unclaimed_rows_and_is_done_after_one_go(spark, tmp_path)
     registry = frame(spark, [(n, "", 10, "[20]", None, None) for n in (1, 2, 3)], TABLES[REGISTRY])
     results = frame(spark, zip([1, 2, 2, 9, 9, None, None]), "case_id BIGINT")
     once, twice = (CaseBook(ParquetStore(spark, tmp_path / name)) for name in ("once", "twice"))
-    assert rows_of(retire_superseded_cases(registry, results, once)) == [(1, 2, 1, 0), (2, 2, 2, 1), (3, 2, 0, 0)]
+    assert rows_of(retire_superseded_cases(registry, results, once)) == [
+        (1, 2, 1, 0),
+        (2, 2, 2, 1),
+        (3, 2, 0, 0),
+    ]
     assert rows_of(once.results()) == [(None,), (None,), (2,), (9,), (9,)]
-    assert rows_of(retire_superseded_cases(once.registry(), once.results(), twice)) == [(2, 2, 1, 1)]
+    assert rows_of(retire_superseded_cases(once.registry(), once.results(), twice)) == [
+        (2, 2, 1, 1)
+    ]

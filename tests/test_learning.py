@@ -55,18 +55,30 @@ def for_each(predict, *inputs):
 def test_held_out_devices_are_classified_without_their_labels(site, features):
     labels = site.table("device_labels")
     blinded = labels.withColumn("device_kind", F.expr("IF(holdout, 'hidden', device_kind)"))
-    found, blind = for_each(lambda rows, store: devices.classify_devices(features, rows, store), labels, blinded)
+    found, blind = for_each(
+        lambda rows, store: devices.classify_devices(features, rows, store), labels, blinded
+    )
     held_out = found[found.role == "test"]
     recall = (held_out.known_kind == held_out.predicted_kind).groupby(held_out.known_kind).mean()
     assert len(held_out) > 1000 and len(recall) == 4 and recall.mean() > 0.85
-    assert dict(zip(found.climac, found.predicted_kind)) == dict(zip(blind.climac, blind.predicted_kind))
+    assert dict(zip(found.climac, found.predicted_kind)) == dict(
+        zip(blind.climac, blind.predicted_kind)
+    )
 
 
 def test_conflicting_labels_count_as_none(spark):
-    rows = [("a", "staff", None), ("a", None, False), ("b", "staff", False), ("b", "visitor", False)]
+    rows = [
+        ("a", "staff", None),
+        ("a", None, False),
+        ("b", "staff", False),
+        ("b", "visitor", False),
+    ]
     rows += [("c", "staff", False), ("c", None, True), ("d", None, True)]
     labels = frame(spark, rows, "climac STRING, device_kind STRING, holdout BOOLEAN")
-    assert rows_of(devices.device_roles(labels)) == [("a", "train", "staff"), ("c", "test", "staff")]
+    assert rows_of(devices.device_roles(labels)) == [
+        ("a", "train", "staff"),
+        ("c", "test", "staff"),
+    ]
 
 
 def test_segments_explain_most_of_the_variance(spark, features, tmp_path):
@@ -76,7 +88,9 @@ def test_segments_explain_most_of_the_variance(spark, features, tmp_path):
     profiles = (logs - logs.mean()) / logs.std(ddof=0)
     residuals = profiles - profiles.groupby(found.segment).transform("mean")
     assert (residuals**2).to_numpy().mean() < 0.15
-    assert rows_of(store.read("segments"), "segment", "n_devices") == list(enumerate(np.bincount(found.segment)))
+    assert rows_of(store.read("segments"), "segment", "n_devices") == list(
+        enumerate(np.bincount(found.segment))
+    )
 
 
 def test_transit_predictions_beat_the_median_and_never_look_ahead(site):
@@ -89,18 +103,26 @@ def test_transit_predictions_beat_the_median_and_never_look_ahead(site):
     best_constant = (found.actual_seconds - found.actual_seconds.median()).abs().median()
     assert (found.actual_seconds - found.predicted_seconds).abs().median() < 0.8 * best_constant
     both = early.merge(found, on="climac")
-    assert len(both) == len(early) > 100 and both.predicted_seconds_x.equals(both.predicted_seconds_y)
+    assert len(both) == len(early) > 100 and both.predicted_seconds_x.equals(
+        both.predicted_seconds_y
+    )
 
 
 def test_the_forecast_beats_a_flat_mean_and_never_looks_ahead(sightings):
     found, blind = for_each(
-        lambda rows, store: arrivals.forecast_hourly_arrivals(rows, CUT, store).orderBy("area_id", "hour"),
+        lambda rows, store: arrivals.forecast_hourly_arrivals(rows, CUT, store).orderBy(
+            "area_id", "hour"
+        ),
         sightings,
         sightings.where(F.col("time") < CUT),
     )
     best_flat = found.groupby("area_id").actual.transform("mean")
-    assert np.linalg.norm(found.forecast - found.actual) < 0.75 * np.linalg.norm(best_flat - found.actual)
-    assert set(found.groupby("area_id").size()) == {96} and found.hour.min() == pd.Timestamp(CUT, unit="s")
+    assert np.linalg.norm(found.forecast - found.actual) < 0.75 * np.linalg.norm(
+        best_flat - found.actual
+    )
+    assert set(found.groupby("area_id").size()) == {96} and found.hour.min() == pd.Timestamp(
+        CUT, unit="s"
+    )
     assert found.forecast.equals(blind.forecast) and blind.actual.sum() == 0
 
 
@@ -110,9 +132,15 @@ def test_next_areas_beat_the_most_frequent_target_and_never_look_ahead(site, sig
         sightings,
         sightings.where(F.col("time") < LATER),
     )
-    favourites = f"SELECT from_area, mode(to_area) AS favourite FROM steps WHERE seconds > 0 AND reached + seconds < {CUT} GROUP BY ALL"
+    favourites = (
+        "SELECT from_area, mode(to_area) AS favourite FROM steps "
+        f"WHERE seconds > 0 AND reached + seconds < {CUT} GROUP BY ALL"
+    )
     found = found.merge(run_sql(complete_sql(favourites), site.folder).to_pandas(), how="left")
-    assert (found.predicted_area == found.actual_area).mean() > (found.favourite == found.actual_area).mean() + 0.03
+    assert (
+        (found.predicted_area == found.actual_area).mean()
+        > (found.favourite == found.actual_area).mean() + 0.03
+    )
     assert (found.predicted_area != found.from_area).all()
     both = early.merge(found, on=["climac", "from_area"])
     assert len(both) == len(early) > 1000 and both.predicted_area_x.equals(both.predicted_area_y)
@@ -125,7 +153,9 @@ def test_a_backward_trip_and_an_endless_stay_rank_first(spark, tmp_path):
     ordinary = [1, 1, 2, 2, 3, 3]
     rows = [row for n in range(40) for row in trip(f"d{n}", ordinary)]
     rows += trip("d0", ordinary[::-1], start=100_000) + trip("sleeper", [1, 1, *[2] * 90, 3, 3])
-    scored = journeys.score_unusual_journeys(frame(spark, rows, SIGHTINGS), ParquetStore(spark, tmp_path))
+    scored = journeys.score_unusual_journeys(
+        frame(spark, rows, SIGHTINGS), ParquetStore(spark, tmp_path)
+    )
     backward, sleeper, third = scored.orderBy("overall_rank").take(3)
     assert (backward.climac, backward.trip_no, backward.device_rank) == ("d0", 2, 1)
     assert (sleeper.climac, sleeper.odd_dwell_area) == ("sleeper", 2)
@@ -139,8 +169,12 @@ def test_viterbi_finds_the_best_of_all_paths():
     moves = chance.normal(size=(4, 4))
     found = most_likely_states(states, fit, np.isin(range(12), bounds), lambda a, b: moves[a, b])
     for rows in (np.arange(start, end) for start, end in pairwise(bounds)):
-        paths = [(states[rows, picks], fit[rows, picks]) for picks in product(range(3), repeat=len(rows))]
-        best, _ = max(paths, key=lambda path: path[1].sum() + moves[path[0][:-1], path[0][1:]].sum())
+        paths = [
+            (states[rows, picks], fit[rows, picks]) for picks in product(range(3), repeat=len(rows))
+        ]
+        best, _ = max(
+            paths, key=lambda path: path[1].sum() + moves[path[0][:-1], path[0][1:]].sum()
+        )
         assert found[rows].tolist() == best.tolist()
 
 
@@ -152,9 +186,15 @@ def test_noisy_tracks_along_a_wall_are_decoded_to_their_two_true_stays(spark, tm
         return (140, 20) if chance.random() < 0.02 else (chance.gauss(x, 1), chance.gauss(20, 1))
 
     # Both stays are an hour and a half long, so the second crosses a block boundary.
-    walks = {f"d{n}": [(noisy(38 if k < 180 else 42), 30 * k) for k in range(360)] for n in range(20)}
+    walks = {
+        f"d{n}": [(noisy(38 if k < 180 else 42), 30 * k) for k in range(360)] for n in range(20)
+    }
     store, index = ParquetStore(spark, tmp_path), AreaIndex.build(area_table(spark, rooms))
-    stays = sequences.infer_area_sequences(usable_points(ping_frame(spark, walks)), index, store).toArrow().to_pandas()
+    stays = (
+        sequences.infer_area_sequences(usable_points(ping_frame(spark, walks)), index, store)
+        .toArrow()
+        .to_pandas()
+    )
 
     noise = store.read("position_noise").first()
     assert (noise.sigma, noise.stray_share) == pytest.approx((1, 0.02), rel=0.2)

@@ -11,7 +11,12 @@ from tests.build import frame, rows_of
 from zoneflow import workspace
 from zoneflow.operators.graphs import chain_heads, connected_components
 from zoneflow.operators.joins import join_lookup
-from zoneflow.operators.ordering import BLOCK_SECONDS, number_rows, with_previous, with_recent_previous
+from zoneflow.operators.ordering import (
+    BLOCK_SECONDS,
+    number_rows,
+    with_previous,
+    with_recent_previous,
+)
 from zoneflow.operators.quantiles import exact_quantiles, lower_medians
 from zoneflow.operators.sessions import sessions
 
@@ -33,7 +38,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, no_broadcast, how):
     lookup = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key INT, value STRING")
-    assert rows_of(join_lookup(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    assert rows_of(join_lookup(skewed, lookup, ["key"], how)) == rows_of(
+        skewed.join(lookup, "key", how)
+    )
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, no_broadcast, many_partitions):
@@ -44,15 +51,21 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, no_broadcast, many_par
 @pytest.mark.parametrize("block_width", [None, 50])
 def test_the_previous_row_is_found_across_blocks(spark, many_partitions, block_width):
     times = sorted(random.Random(1).sample(range(-3000, 3000), 200))
-    rows = frame(spark, [(key, time) for key in ("a", None) for time in times], "key STRING, time INT")
-    found = rows_of(with_previous(rows, ["key"], "time", [], block_width), "key", "time", "previous.time")
+    rows = frame(
+        spark, [(key, time) for key in ("a", None) for time in times], "key STRING, time INT"
+    )
+    found = rows_of(
+        with_previous(rows, ["key"], "time", [], block_width), "key", "time", "previous.time"
+    )
     assert found == [(key, b, a) for key in (None, "a") for a, b in pairwise([None, *times])]
 
 
 def test_a_recent_row_is_found_across_a_seam(spark):
     times = [BLOCK_SECONDS - 300, BLOCK_SECONDS, 2 * BLOCK_SECONDS - 1, 2 * BLOCK_SECONDS + 300]
     linked = with_recent_previous(frame(spark, zip(times), "time BIGINT"), [], [], 300)
-    assert rows_of(linked, "time", "previous.time") == list(zip(times, [None, times[0], None, None]))
+    assert rows_of(linked, "time", "previous.time") == list(
+        zip(times, [None, times[0], None, None])
+    )
 
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions):
@@ -61,7 +74,9 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
 
 
 def test_a_gap_of_exactly_the_limit_splits_no_session(spark):
-    pings = frame(spark, [("a", time) for time in (0, 0, 300, 601, 899, 1200)], "key STRING, time INT")
+    pings = frame(
+        spark, [("a", time) for time in (0, 0, 300, 601, 899, 1200)], "key STRING, time INT"
+    )
     assert rows_of(sessions(pings, ["key"], 300)) == [
         ("a", 1, 0, 300, 3),
         ("a", 2, 601, 899, 2),

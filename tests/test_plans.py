@@ -1,10 +1,7 @@
 """Every plan against its SQL definition, on the site that ``--site`` names."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.awkward_site import write_site
 from tests.compare import assert_same_rows, run_sql
 from zoneflow.plans import all_plans
 from zoneflow.plans.definitions import defined_plans, definition
@@ -12,40 +9,17 @@ from zoneflow.plans.definitions import defined_plans, definition
 PLANS = all_plans()
 
 
-@pytest.fixture(scope="module")
-def site_dir(request, spark, tmp_path_factory):
-    name = request.config.getoption("--site")
-    if name in ("awkward", "empty"):
-        return write_site(tmp_path_factory.mktemp(name), empty=name == "empty")
-    return request.getfixturevalue("data_root") / name
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, site_dir):
-    """The selected plans run ahead in threads, as small data leaves most cores idle."""
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.originalname == test_plan_gives_the_rows_of_its_definition.__name__
-    ]
-
-    def run(name):
-        return PLANS[name](spark.newSession(), str(site_dir)).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_gives_the_rows_of_its_definition(name, results, site_dir):
+@pytest.mark.parametrize("plan", PLANS)
+def test_plan_gives_the_rows_of_its_definition(plan, plan_results, site_dir):
     """Estimates and models have no definition. They must run here, and are judged elsewhere."""
-    rows = results[name].result()
-    if name in defined_plans():
-        assert_same_rows(rows, run_sql(definition(name), site_dir))
+    rows = plan_results[plan].result()
+    if plan in defined_plans():
+        assert_same_rows(rows, run_sql(definition(plan), site_dir))
 
 
-@pytest.mark.parametrize("name", ["run_presence_job", "run_transition_case", "hourly_arrivals", "spatial_join"])
+@pytest.mark.parametrize(
+    "name", ["run_presence_job", "run_transition_case", "hourly_arrivals", "spatial_join"]
+)
 def test_main_plans_on_the_sample_tables(name, spark, data_root):
     data_dir = data_root / "sf0.01"
     rows = PLANS[name](spark, str(data_dir)).toArrow()

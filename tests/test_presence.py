@@ -1,4 +1,4 @@
-"""Presence, transitions and profiles on seven walks worked out by hand, and the shape of the plan."""
+"""Presence, transitions and profiles on seven walks worked out by hand, and their query plans."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,7 +59,12 @@ def test_followers(spark, points, area_ids, followers):
 def test_funnel_and_ping_counts(spark, points):
     along = route(spark, 10, 20, 30)
     assert rows_of(transition_funnel(points, along)) == [(1, 10, 20, 2), (2, 20, 30, 1)]
-    assert rows_of(ping_counts(points, along)) == [(0, None, 22), (1, 10, 12), (2, 20, 7), (3, 30, 1)]
+    assert rows_of(ping_counts(points, along)) == [
+        (0, None, 22),
+        (1, 10, 12),
+        (2, 20, 7),
+        (3, 30, 1),
+    ]
 
 
 def test_a_range_includes_both_ends_and_needs_both(spark):
@@ -91,7 +96,10 @@ def test_the_profile_tests_only_the_stay_in_the_first_slot(spark, points):
         ("area2_first_seen", at(0), 1),
         ("area2_first_seen", at(3600), 1),
     ]
-    assert rows_of(hourly_arrivals(saved, TimeRange(T0, T0 + 60)), "hour") == [(at(0),), (at(3600),)]
+    assert rows_of(hourly_arrivals(saved, TimeRange(T0, T0 + 60)), "hour") == [
+        (at(0),),
+        (at(3600),),
+    ]
     assert hourly_arrivals(saved, case_id=5).isEmpty()
 
 

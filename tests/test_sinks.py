@@ -7,7 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.build import T0, area_table, at, frame, ping_frame, rows_of
-from zoneflow import CaseBook, CatalogStore, DatabaseCaseBook, ParquetStore, TimeRange, save_transition_case
+from zoneflow import (
+    CaseBook,
+    CatalogStore,
+    DatabaseCaseBook,
+    ParquetStore,
+    TimeRange,
+    save_transition_case,
+)
 from zoneflow.sinks.batches import BatchTable, KeyedTable
 from zoneflow.sinks.cases import RESULTS, Case
 from zoneflow.sinks.database import embedded_database
@@ -47,9 +54,15 @@ def test_a_table_is_created_widened_and_filled_with_nulls(spark, book):
 def test_cases_of_different_widths_share_one_results_table(spark, book):
     def save(description, route):
         time_range = TimeRange(T0, T0 + 7200)
-        return save_transition_case(ping_frame(spark), area_table(spark), book, description, route, time_range)
-
-    assert [save("It's 'two'", [99, 10, 20]), save("", [10, 50]), save(None, [10, 20, 30])] == [1, None, 2]
+        return save_transition_case(
+            ping_frame(spark), area_table(spark), book, description, route, time_range
+        )
+
+    assert [save("It's 'two'", [99, 10, 20]), save("", [10, 50]), save(None, [10, 20, 30])] == [
+        1,
+        None,
+        2,
+    ]
     assert rows_of(book.registry()) == [
         (1, "It's 'two'", 10, "[20]", at(0), at(7200)),
         (2, None, 10, "[20, 30]", at(0), at(7200)),

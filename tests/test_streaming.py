@@ -3,7 +3,18 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.build import NOWHERE, RINGS, A, B, area_table, arrow_table, at, document, ping_rows, rows_of
+from tests.build import (
+    NOWHERE,
+    RINGS,
+    A,
+    B,
+    area_table,
+    arrow_table,
+    at,
+    document,
+    ping_rows,
+    rows_of,
+)
 from zoneflow import AreaIndex, Route
 from zoneflow.sources.pings import as_pings
 from zoneflow.sources.schemas import TABLES
@@ -97,12 +108,17 @@ def test_older_versions_and_redeliveries_change_no_document(session, tmp_path):
 def test_a_ping_delayed_to_the_limit_joins_two_visits(inbox, index, tmp_path):
     job = LiveVisits(inbox.pings, index, tmp_path)
     inbox.deliver(job, a=[(A, 0), (A, 600)], clock=[(B, 300 + HOUR)])
-    left_out = inbox.deliver(job, a=[(A, 300, HOUR), (A, 300, HOUR + 1)], clock=[(B, 9 * HOUR, -1), (B, 9 * HOUR)])
+    left_out = inbox.deliver(
+        job, a=[(A, 300, HOUR), (A, 300, HOUR + 1)], clock=[(B, 9 * HOUR, -1), (B, 9 * HOUR)]
+    )
     assert left_out == {"too_late": 1, "too_early": 1}
     finished = [("a", at(0), 3), ("clock", at(300 + HOUR), 1)]
     assert rows_of(job.read(), "climac", "first_seen", "n_pings") == finished
     job.close()
-    assert rows_of(job.read(), "climac", "first_seen", "n_pings") == [*finished, ("clock", at(9 * HOUR), 1)]
+    assert rows_of(job.read(), "climac", "first_seen", "n_pings") == [
+        *finished,
+        ("clock", at(9 * HOUR), 1),
+    ]
     with pytest.raises(RuntimeError, match="closed"):
         job.catch_up()
 

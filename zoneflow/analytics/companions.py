@@ -33,7 +33,7 @@ _COUPLE = ["climac", "other"]
 
 
 def companion_pairs(points: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """All pairs of devices that move through the site together. ``crowd_size`` affects only speed."""
+    """All pairs of devices that move together. ``crowd_size`` affects only the speed."""
     return _companions(materialize(fixes(points)), crowd_size)
 
 
@@ -118,16 +118,12 @@ def link_rotated_addresses(points: DataFrame) -> DataFrame:
     Two addresses are linked only if each is the other's best match: by shorter gap, then shorter
     distance, then lower address.
     """
-    tracks = materialize(
-        fixes(points)
-        .groupBy("climac")
-        .agg(
-            F.count("*").alias("n_fixes"),
-            F.expr("struct(min(time) AS time, min_by(x, time) AS x, min_by(y, time) AS y) AS start"),
-            F.expr("struct(max(time) AS time, max_by(x, time) AS x, max_by(y, time) AS y) AS finish"),
-        )
-        .where(F.col("n_fixes") >= MIN_TRACK_FIXES)
-    )
+    ends = [
+        F.expr(f"struct({f}(time) AS time, {f}_by(x, time) AS x, {f}_by(y, time) AS y) AS {name}")
+        for name, f in (("start", "min"), ("finish", "max"))
+    ]
+    tracks = fixes(points).groupBy("climac").agg(F.count("*").alias("n_fixes"), *ends)
+    tracks = materialize(tracks.where(F.col("n_fixes") >= MIN_TRACK_FIXES))
     heads = chain_heads(_mutual_best_handovers(tracks)).withColumnRenamed("node", "climac")
     chained = tracks.join(heads, "climac", "left").selectExpr(
         "climac", "nvl(head, climac) AS chain_id", "nvl(depth, 0) + 1 AS link_no"
@@ -142,23 +138,25 @@ def _mutual_best_handovers(tracks: DataFrame) -> DataFrame:
         return tracks.groupBy(end).agg(F.min("climac").alias("climac")).select("climac", f"{end}.*")
 
     time, gap = F.col("time"), F.col("other_time") - F.col("time")
-    periods = cells_between(time, time + HANDOVER_SECONDS, HANDOVER_SECONDS)
-    finishes = _in_reach(distinct_spots("finish"), HANDOVER_METRES).withColumn("period", F.explode(periods))
+    periods = F.explode(cells_between(time, time + HANDOVER_SECONDS, HANDOVER_SECONDS))
+    finishes = _in_reach(distinct_spots("finish"), HANDOVER_METRES).withColumn("period", periods)
     starts = _in_own_tile(distinct_spots("start"), HANDOVER_METRES).withColumns(
         {"period": F.floor(time / HANDOVER_SECONDS), "other_time": time}
     )
     keys = ["period", "tile_x", "tile_y"]
-    is_candidate = gap.between(1, HANDOVER_SECONDS) & (_squared_distance() <= HANDOVER_METRES**2)
-    candidates = salted_join(
-        _as_other(starts, [*keys, "other_time"]), finishes, keys, condition=is_candidate, rows_per_salt=CROWD_SIZE
-    )
+    is_near = gap.between(1, HANDOVER_SECONDS) & (_squared_distance() <= HANDOVER_METRES**2)
+    others = _as_other(starts, [*keys, "other_time"])
+    candidates = salted_join(others, finishes, keys, condition=is_near, rows_per_salt=CROWD_SIZE)
     # Every candidate is judged twice: by the finishing device, looking forward, and by the other.
     views = "stack(2, true, climac, other, false, other, climac) AS (forward, judge, choice)"
     return (
         candidates.select(gap.alias("gap"), _squared_distance().alias("distance"), F.expr(views))
         .groupBy("forward", "judge")
         .agg(F.min(F.struct("gap", "distance", "choice"))["choice"].alias("choice"))
-        .groupBy(F.expr("IF(forward, choice, judge) AS node"), F.expr("IF(forward, judge, choice) AS parent"))
+        .groupBy(
+            F.expr("IF(forward, choice, judge) AS node"),
+            F.expr("IF(forward, judge, choice) AS parent"),
+        )
         .count()
         .where(F.col("count") == 2)
     )

@@ -49,11 +49,10 @@ def area_overlaps(points: DataFrame, index: AreaIndex) -> DataFrame:
         .groupBy(*pair)
         .agg(F.sum("count").alias("n_tied"))
     )
-    shares = {
-        f"share_of_{side}": F.col("n_shared") / F.max("n_shared").over(Window.partitionBy(f"area_{side}"))
-        for side in "ab"
-    }
-    shared = by_device.groupBy(*pair).agg(F.sum("n_pings").alias("n_shared")).withColumns(shares)
+    shared = by_device.groupBy(*pair).agg(F.sum("n_pings").alias("n_shared"))
+    for side in "ab":
+        own_pings = F.max("n_shared").over(Window.partitionBy(f"area_{side}"))
+        shared = shared.withColumn(f"share_of_{side}", F.col("n_shared") / own_pings)
     return shared.where("area_a < area_b").join(ties, pair, "left").fillna({"n_tied": 0})
 
 
@@ -75,10 +74,12 @@ def position_heatmap(points: DataFrame, cell_size: float = 5) -> DataFrame:
 
 
 def patches(cells: DataFrame) -> DataFrame:
-    """Each of the stored cells with its ``patch``: the lowest cell joined to it by sides or corners."""
+    """Each stored cell with its ``patch``: the lowest cell joined to it by sides or corners."""
     cell = F.struct(*CELL)
     steps = ((1, -1), (1, 0), (1, 1), (0, 1))
-    around = [F.expr(f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)") for dx, dy in steps]
+    around = [
+        F.expr(f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)") for dx, dy in steps
+    ]
     touching = cells.select(cell.alias("a"), F.explode(F.array(*around)).alias("b")).join(
         cells.select(cell.alias("b")), "b"
     )
@@ -131,7 +132,8 @@ def nearest_area(points: DataFrame, areas: DataFrame, index: AreaIndex) -> DataF
 
     x, y, metres = F.col("x"), F.col("y"), F.col("metres")
     centre_x, centre_y = _centre(size)
-    in_reach = _within_reach(F.col("from_centre"), F.sqrt(squared_length(x - centre_x, y - centre_y)))
+    offset = F.sqrt(squared_length(x - centre_x, y - centre_y))
+    in_reach = _within_reach(F.col("from_centre"), offset)
     return (
         join_lookup(strays, shortlists, CELL, condition=in_reach)
         .groupBy("ping_id", "area_id")
@@ -179,5 +181,5 @@ def _centre(size: float) -> list[Column]:
 
 
 def _within_reach(from_centre: Column, offset: Column) -> Column:
-    """Whether an edge can be nearest to a point ``offset`` from the centre (triangle inequality)."""
+    """By the triangle inequality, whether an edge can be nearest at ``offset`` from the centre."""
     return from_centre <= (F.col("nearest") + 2 * offset) * (1 + 1e-12) + 2 * DISTANCE_TOLERANCE

@@ -44,7 +44,9 @@ def onward_transits(sightings: DataFrame) -> DataFrame:
         .selectExpr("stop", "explode(slice(stops, at + 1, size(stops))) AS later")
         .where("later.first > stop.first OR later.area_id = stop.area_id")
         .selectExpr(
-            "stop.area_id AS from_area", "later.area_id AS to_area", "later.first - stop.first AS seconds"
+            "stop.area_id AS from_area",
+            "later.area_id AS to_area",
+            "later.first - stop.first AS seconds",
         )
     )
 
@@ -106,7 +108,9 @@ def area_moves(points: DataFrame, index: AreaIndex, max_gap: int = VISIT_GAP) ->
     )
     devices = moves.groupBy(*PAIR).agg(F.count_distinct("climac").alias("n_devices"))
     lengths = exact_quantiles(moves, PAIR, "seconds", {"median_seconds": 0.5})
-    return lengths.join(devices, PAIR).selectExpr(*PAIR, "n AS n_moves", "n_devices", "median_seconds")
+    return lengths.join(devices, PAIR).selectExpr(
+        *PAIR, "n AS n_moves", "n_devices", "median_seconds"
+    )
 
 
 def frequent_area_sets(

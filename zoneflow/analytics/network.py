@@ -97,7 +97,10 @@ def _expected_visits(steps: DataFrame) -> DataFrame:
             return walks.drop("chance")
         going = walks.where("chance > 0").repartition(n_tasks, "from_area")
         longer = _extend(going, walks, n_walks).selectExpr(
-            "from_area", "rest.to_area", "chance * rest.chance AS chance", "chance * rest.visits AS visits"
+            "from_area",
+            "rest.to_area",
+            "chance * rest.chance AS chance",
+            "chance * rest.visits AS visits",
         )
         walks = (
             longer.unionByName(walks.withColumn("chance", F.lit(0.0)))

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.functions.dwell import DWELL_CATEGORIES, PING_SECONDS, dwell_category, dwell_minutes_sql
+from zoneflow.functions.dwell import (
+    DWELL_CATEGORIES,
+    PING_SECONDS,
+    dwell_category,
+    dwell_minutes_sql,
+)
 from zoneflow.functions.geometry import cells_between
 from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.sessions import VISIT_GAP, sessions
@@ -62,17 +67,17 @@ def hourly_occupancy(sightings: DataFrame, areas: DataFrame, time_range: TimeRan
     # A device's windows are the bits of two words, one per half hour, which merge on the map side.
     per_word = HOUR // PING_SECONDS // 2
     window_no = f"int(time % {HOUR} / {PING_SECONDS})"
-    words = ", ".join(
-        f"bit_or(IF({window_no} DIV {per_word} = {half}, shiftleft(1L, {window_no} % {per_word}), 0))"
-        for half in (0, 1)
-    )
+    word_no, bit = f"{window_no} DIV {per_word}", f"shiftleft(1L, {window_no} % {per_word})"
+    words = ", ".join(f"bit_or(IF({word_no} = {half}, {bit}, 0))" for half in (0, 1))
     # Window -1 stands for the whole hour.
     present = (
         sightings.where(time_range.contains(time))
         .groupBy("area_id", floor_to(time, HOUR).alias("hour"), "climac")
         .agg(F.expr(f"array({words}) AS words"))
         .selectExpr("*", f"explode(sequence(-1, {2 * per_word - 1})) AS window_no")
-        .where(f"window_no < 0 OR getbit(words[window_no DIV {per_word}], window_no % {per_word}) = 1")
+        .where(
+            f"window_no < 0 OR getbit(words[window_no DIV {per_word}], window_no % {per_word}) = 1"
+        )
         .groupBy(*keys, "window_no")
         .agg(F.count("*").alias("n"))
     )
@@ -144,4 +149,6 @@ def area_flow_balance(
 def _entry_and_exit(entered: Column, exited: Column) -> Column:
     """Generates the rows ``(time, change)`` of a stay: +1 at its start and -1 at its end."""
     ends = ((entered, 1), (exited, -1))
-    return F.inline(F.array(*[F.struct(at.alias("time"), F.lit(by).alias("change")) for at, by in ends]))
+    return F.inline(
+        F.array(*[F.struct(at.alias("time"), F.lit(by).alias("change")) for at, by in ends])
+    )

@@ -34,7 +34,7 @@ def same_route_key() -> Column:
 
 
 def results_by_area(results: DataFrame, registry: DataFrame, areas: DataFrame) -> DataFrame:
-    """Wide saved rows as one row per visited slot. The area is null if the case has no such slot."""
+    """Wide saved rows as one row per visited slot. The area is null if the case lacks the slot."""
     stays = [
         F.struct(
             F.lit(slot).alias("slot"),
@@ -42,7 +42,8 @@ def results_by_area(results: DataFrame, registry: DataFrame, areas: DataFrame) -
         )
         for slot in slots_in(results.columns)
     ]
-    long = results.select("case_id", "climac", F.inline(F.array(*stays))).where("first_seen IS NOT NULL")
+    long = results.select("case_id", "climac", F.inline(F.array(*stays)))
+    long = long.where("first_seen IS NOT NULL")
     named = join_lookup(long, materialize(case_slots(registry, areas)), ["case_id", "slot"], "left")
     return named.select("case_id", "climac", "slot", "area_id", *SLOT_FIELDS)
 
@@ -53,7 +54,10 @@ def arrivals_by_area(results: DataFrame, registry: DataFrame, areas: DataFrame)
         results_by_area(results, registry, areas)
         .where("climac IS NOT NULL AND area_id IS NOT NULL")
         .groupBy("area_id", truncate_to_hour(F.col("first_seen")).alias("hour"))
-        .agg(F.count_distinct("climac").alias("n_devices"), F.count_distinct("case_id").alias("n_cases"))
+        .agg(
+            F.count_distinct("climac").alias("n_devices"),
+            F.count_distinct("case_id").alias("n_cases"),
+        )
     )
 
 
@@ -63,10 +67,12 @@ def case_summary(results: DataFrame, registry: DataFrame) -> DataFrame:
     seconds = seconds_between(first_seen[0], F.coalesce(*reversed(first_seen)))
     rows = results.where("climac IS NOT NULL AND case_id IS NOT NULL")
     transits = rows.distinct().select("case_id", seconds.alias("seconds")).where("seconds > 0")
+    medians = exact_quantiles(transits, ["case_id"], "seconds", {"median_seconds": 0.5})
+    devices = rows.groupBy("case_id").agg(F.count_distinct("climac").alias("n_devices"))
     cases = materialize(
         registry.select(F.col("id").alias("case_id"), same_route_key().alias("route"))
-        .join(rows.groupBy("case_id").agg(F.count_distinct("climac").alias("n_devices")), "case_id", "left")
-        .join(exact_quantiles(transits, ["case_id"], "seconds", {"median_seconds": 0.5}), "case_id", "left")
+        .join(devices, "case_id", "left")
+        .join(medians, "case_id", "left")
     )
     return with_previous(cases, ["route"], "case_id", ["median_seconds"]).selectExpr(
         "case_id",
@@ -82,7 +88,10 @@ def audit(results: DataFrame, registry: DataFrame) -> DataFrame:
     faults = _row_faults(slots_in(results.columns))
     by_case = (
         results.groupBy("case_id", "climac")
-        .agg(F.count("*").alias("n_rows"), *[F.count_if(test).alias(name) for name, test in faults.items()])
+        .agg(
+            F.count("*").alias("n_rows"),
+            *[F.count_if(test).alias(name) for name, test in faults.items()],
+        )
         .groupBy("case_id")
         .agg(
             *[F.sum(name).alias(name) for name in ("n_rows", *faults)],

@@ -1,11 +1,12 @@
 """Estimates from mergeable summaries, whose size does not depend on the number of devices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.analytics.flows import PAIR, onward_transits
 from zoneflow.functions.times import to_day
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, measure_bytes
+from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize
 
 # Sketches keep 2^14 registers or hashes, for a standard error of about 0.8%.
@@ -47,16 +48,18 @@ def shared_visitors(sightings: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(_device_hash(), PRECISION_BITS).alias("sketch"))
         .withColumn("n", F.theta_sketch_estimate("sketch"))
     )
-    higher = Window.orderBy("area_id").rowsBetween(1, Window.unboundedFollowing)
+    numbered, n_areas = number_rows(sketches, ["area_id"], "no"), sketches.count()
     pairs = (
-        sketches.select(F.col("area_id").alias("area_a"), F.collect_list("area_id").over(higher).alias("rest"))
-        .select("area_a", F.explode("rest").alias("area_b"))
-        .repartition(sketches.sparkSession.sparkContext.defaultParallelism, "area_a", "area_b")
+        sketches.sparkSession.range(1, max(n_areas, 1))
+        .selectExpr("id AS no_a", f"explode(sequence(id + 1, {n_areas})) AS no_b")
+        .repartition(sketches.sparkSession.sparkContext.defaultParallelism, "no_a", "no_b")
     )
+    n_bytes = measure_bytes(sketches)
     for side in "ab":
-        named = sketches.toDF(f"area_{side}", f"sketch_{side}", f"n_{side}")
-        pairs = join_lookup(pairs, named, [f"area_{side}"])
-    both = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "n_a", "n_b")
+        named = numbered.toDF(f"area_{side}", f"sketch_{side}", f"n_{side}", f"no_{side}")
+        pairs = join_lookup(pairs, named, [f"no_{side}"], lookup_bytes=n_bytes)
+    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    both = F.least(common, "n_a", "n_b")
     return pairs.withColumn("approx_both", both).selectExpr(
         "area_a", "area_b", "approx_both", "n_a + n_b - approx_both AS approx_either"
     )
@@ -71,7 +74,9 @@ def transit_quantiles(sightings: DataFrame, accuracy: int = 500) -> DataFrame:
         .where("seconds > 0")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_devices"), estimates.alias("estimates"))
-        .select(*PAIR, "n_devices", *[F.col("estimates")[at].alias(q) for at, q in enumerate(quantiles)])
+        .select(
+            *PAIR, "n_devices", *[F.col("estimates")[at].alias(q) for at, q in enumerate(quantiles)]
+        )
     )
 
 

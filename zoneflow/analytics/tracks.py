@@ -69,7 +69,9 @@ def smoothed_presence(points: DataFrame, index: AreaIndex, reach: int = 60) -> D
         index.with_inside(unmoved)
         .groupBy("climac", "area_id")
         .agg(*overall_tallies(), F.count_if(~F.col("inside")).alias("n_changed"))
-        .select("climac", "area_id", F.col("n_pings").alias("n_fixes"), *stay_columns(), "n_changed")
+        .select(
+            "climac", "area_id", F.col("n_pings").alias("n_fixes"), *stay_columns(), "n_changed"
+        )
     )
 
 
@@ -80,7 +82,11 @@ def gap_filled_presence(points: DataFrame, index: AreaIndex) -> DataFrame:
     is_filled, elapsed = F.col("step") > 0, F.col("step") * PING_SECONDS
 
     def along(name: str, advance: Column) -> Column:
-        return F.when(is_filled, F.col(f"previous.{name}") + advance).otherwise(F.col(name)).alias(name)
+        return (
+            F.when(is_filled, F.col(f"previous.{name}") + advance)
+            .otherwise(F.col(name))
+            .alias(name)
+        )
 
     track = (
         legs(points)
@@ -96,5 +102,11 @@ def gap_filled_presence(points: DataFrame, index: AreaIndex) -> DataFrame:
         index.join(track)
         .groupBy("climac", "area_id")
         .agg(*overall_tallies(), F.count_if("filled").alias("n_filled"))
-        .select("climac", "area_id", F.expr("n_pings - n_filled AS n_fixes"), "n_filled", *stay_columns())
+        .select(
+            "climac",
+            "area_id",
+            F.expr("n_pings - n_filled AS n_fixes"),
+            "n_filled",
+            *stay_columns(),
+        )
     )

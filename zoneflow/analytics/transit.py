@@ -34,7 +34,10 @@ def route_transit_times(points: DataFrame, route: Route) -> DataFrame:
         .groupBy("climac", floor_to(F.col("time"), HOUR))
         .agg(
             *[F.expr(f"min(IF(in_{slot}, time, NULL)) AS first_{slot}") for slot in route.slots],
-            *[F.expr(f"collect_set(IF(in_{hop}, time, NULL)) AS times_{hop}") for hop in route.hops],
+            *[
+                F.expr(f"collect_set(IF(in_{hop}, time, NULL)) AS times_{hop}")
+                for hop in route.hops
+            ],
         )
         .withColumns({f"left_{h}": last_before(f"times_{h}", f"first_{h + 1}") for h in route.hops})
     )
@@ -59,7 +62,10 @@ def route_transit_times(points: DataFrame, route: Route) -> DataFrame:
             "hop",
             "from_area",
             "to_area",
-            *[to_timestamp(moment).alias(f"{moment}_at") for moment in ("started", "left", "arrived")],
+            *[
+                to_timestamp(moment).alias(f"{moment}_at")
+                for moment in ("started", "left", "arrived")
+            ],
             F.expr("arrived - started AS transit_seconds"),
             (F.col("arrived") - F.col("left")).alias("between_seconds"),
         )
@@ -155,7 +161,9 @@ def route_dropout_reasons(points: DataFrame, route: Route) -> DataFrame:
             .when(next_reached == reached, "tie")
             .when(next_reached < reached, "seen_earlier")
         )
-        details = F.struct(*route.hop_columns(hop), reason.alias("reason"), reached.alias("reached"))
+        details = F.struct(
+            *route.hop_columns(hop), reason.alias("reason"), reached.alias("reached")
+        )
         return F.when(reason.isNotNull(), details)
 
     return (
@@ -189,7 +197,9 @@ def transitions_per_trip(points: DataFrame, route: Route, trip_gap: int = TRIP_G
 
 def sightings_by_pair(sightings: DataFrame, pairs: Sequence[AreaPair]) -> DataFrame:
     """``(climac, from_area, to_area, time, in_from, in_to)`` per sighting and pair it concerns."""
-    with_pairs = sightings.select("*", F.inline(F.array(*[F.struct(*_pair_columns(*p)) for p in pairs])))
+    with_pairs = sightings.select(
+        "*", F.inline(F.array(*[F.struct(*_pair_columns(*p)) for p in pairs]))
+    )
     return with_pairs.selectExpr(
         "climac",
         "from_area",

@@ -51,7 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _presence(spark: SparkSession, options: argparse.Namespace) -> None:
     store, time_range = _store(spark, options), _time_range(options)
     pings, areas = _inputs(store, options)
-    save_presence(pings, areas, store, options.table, options.areas, time_range, strict=options.strict)
+    save_presence(
+        pings, areas, store, options.table, options.areas, time_range, strict=options.strict
+    )
 
 
 def _transitions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,7 +64,9 @@ def _transitions(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(preview(area_transitions(points, Route.load(areas, options.areas))))
         return
     book = _book(store, options)
-    save_transition_case(pings, areas, book, options.description, options.areas, time_range, strict=options.strict)
+    save_transition_case(
+        pings, areas, book, options.description, options.areas, time_range, strict=options.strict
+    )
     if options.profile and store.exists(RESULTS):
         _show(hourly_arrivals(book.results(), time_range))
 
@@ -171,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("requests", _requests, "run every request of the input", site, pings, output)
     plan = command("run", _run_plan, "run a ready-made plan and save its result", site, output)
-    plan.add_argument("plan", choices=list(all_plans()), metavar="PLAN", help="see the list command")
+    plan.add_argument(
+        "plan", choices=list(all_plans()), metavar="PLAN", help="see the list command"
+    )
     command("list", None, "list the ready-made plans")
     return parser

@@ -19,11 +19,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _open(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Made into one text, "{path,path}", in the JVM, so that a long listing takes no call per entry.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    if not len(paths):
+        return []
+    listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(listing.split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything that Spark would read, unlike the litter of a failed write."""
+    """Whether a folder holds anything that Spark would read, and not just hidden leftovers."""
     file_system, hadoop_path = _open(spark, folder)
     if not file_system.exists(hadoop_path):
         return False
@@ -40,6 +46,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    file_system, source_path = _open(spark, source)
+    _, target_path = _open(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def create_scratch_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends; it must not exist yet."""
     file_system, hadoop_path = _open(spark, path)

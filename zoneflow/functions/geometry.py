@@ -20,9 +20,8 @@ def ring_edges(vertices: Column) -> Column:
 
     def edge(start: Column, index: Column) -> Column:
         end = vertices[(index + 1) % F.size(vertices)]
-        return F.struct(
-            start["x"].alias("x1"), start["y"].alias("y1"), end["x"].alias("x2"), end["y"].alias("y2")
-        )
+        fields = {"x1": start["x"], "y1": start["y"], "x2": end["x"], "y2": end["y"]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     return F.transform(vertices, edge)
 

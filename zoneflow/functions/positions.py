@@ -46,7 +46,9 @@ def with_point(pings: DataFrame, *, required: Column | None = None) -> DataFrame
 def _cut_out_sql(layout: str) -> str:
     """The point of a position spelled exactly as ``layout``; null for any other text."""
     before, between, after = layout.split("#")
-    pattern = r"\A" + _PLAIN_NUMBER.join(rf"\Q{part}\E" for part in (before, between, after)) + r"\z"
+    pattern = (
+        r"\A" + _PLAIN_NUMBER.join(rf"\Q{part}\E" for part in (before, between, after)) + r"\z"
+    )
     x = f"substr(substring_index(position, {text_sql(between)}, 1), {len(before) + 1})"
     y = f"substring_index(substring_index(position, {text_sql(between)}, -1), {text_sql(after)}, 1)"
     found = f"struct(try_cast({x} AS DOUBLE) AS x, try_cast({y} AS DOUBLE) AS y)"
@@ -62,7 +64,9 @@ def _decoded_coordinates_sql(position_type: DataType) -> list[str]:
             raise TypeError(f"A position struct needs X and Y, got {position_type.simpleString()}")
         parts = [(f"position.{fields[key].name}", fields[key].dataType) for key in "XY"]
     else:
-        raise TypeError(f"A position is text, a struct or a map, not {position_type.simpleString()}")
+        raise TypeError(
+            f"A position is text, a struct or a map, not {position_type.simpleString()}"
+        )
     return [
         number_sql(value) if isinstance(value_type, StringType) else f"double({value})"
         for value, value_type in parts

@@ -111,12 +111,13 @@ class PingTable:
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new documents and replace those of which the feed has a newer version."""
-        held = self._table.read().selectExpr("ping_id", "message_id AS held_id", "change AS held_as")
+        newest = materialize(newest_pings(feed, self._store)).withColumn(
+            "change", F.lit("inserted")
+        )
         changed = (
-            newest_pings(feed, self._store)
-            .join(held, "ping_id", "left")
-            .where("held_id IS NULL OR message_id > held_id")
-            .withColumn("change", F.expr("IF(held_as != 'inserted', 'updated', 'inserted')"))
+            self._table.with_held(newest, ["message_id", "change"])
+            .where("held.message_id IS NULL OR message_id > held.message_id")
+            .withColumn("change", F.expr("IF(held.change != 'inserted', 'updated', change)"))
         )
         self._table.upsert(len(self._table.upserts()), self._stored_form(with_point(changed)))
 

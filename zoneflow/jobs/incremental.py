@@ -1,6 +1,8 @@
 """Presence tables that are kept current without computing everything again."""
 
+import heapq
 from datetime import date, datetime
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from zoneflow.functions.dwell import stay_columns
 from zoneflow.functions.times import DAY, timestamp_at, to_day
 from zoneflow.operators.presence import area_presence, area_tallies
 from zoneflow.operators.routes import Route
-from zoneflow.parameters import TimeRange, epoch_seconds
+from zoneflow.parameters import epoch_seconds
 from zoneflow.sinks.batches import KeyedTable
 from zoneflow.sources.pings import usable_pings, usable_points
+from zoneflow.workspace import materialize
 
 
 class PresenceByLoad:
@@ -34,18 +37,16 @@ class PresenceByLoad:
         applied = self.applied_loads()
         if load in applied:
             return False
-        keys = self._table.keys
-        changed = area_tallies(sightings).withColumn("last_load", F.lit(load))
-        if applied:
-            held = self._table.read().select(*keys, F.struct("*").alias("held"))
-            changed = changed.join(held, keys, "left").selectExpr(
-                *keys,
-                "least(first, held.first) AS first",
-                "greatest(last, held.last) AS last",
-                "n_pings + nvl(held.n_pings, 0) AS n_pings",
-                "greatest(last_load, held.last_load) AS last_load",
-            )
-        self._table.upsert(len(applied), changed, label=str(load))
+        tallies = materialize(area_tallies(sightings)).withColumn("last_load", F.lit(load))
+        paired = self._table.with_held(tallies, ["first", "last", "n_pings", "last_load"])
+        merged = paired.selectExpr(
+            *self._table.keys,
+            "least(first, held.first) AS first",
+            "greatest(last, held.last) AS last",
+            "n_pings + nvl(held.n_pings, 0) AS n_pings",
+            "greatest(last_load, held.last_load) AS last_load",
+        )
+        self._table.upsert(len(applied), merged, label=str(load))
         return True
 
     def read(self) -> DataFrame:
@@ -72,15 +73,16 @@ class DailyPresence:
         day_no = F.floor(F.col("time") / DAY)
         days = dict(recent.select(day_no, to_day(F.col("time"))).distinct().collect())
         if days:
-            span = TimeRange(min(days) * DAY, (max(days) + 1) * DAY)
-            touched = self._pings.where(span.contains(F.col("time")) & day_no.isin(*days))
+            # The ranges reach the source, which can skip files by them; the list is exact.
+            touched = self._pings.where(_ranges_covering(sorted(days)) & day_no.isin(*days))
             self._replace_days(self._rows(touched, True))
         return sorted(days.values())
 
     def read(self) -> DataFrame:
         """One row per day and device. ``refreshed`` tells whether a refresh wrote the day."""
         schema = self._rows(self._pings, False).schema
-        return self._pings.sparkSession.read.schema(schema).parquet(self._folder).select(schema.names)
+        reader = self._pings.sparkSession.read.schema(schema)
+        return reader.parquet(self._folder).select(schema.names)
 
     def _rows(self, pings: DataFrame, refreshed: bool) -> DataFrame:
         points = usable_points(pings).withColumn("day", to_day(F.col("time")))
@@ -92,5 +94,16 @@ class DailyPresence:
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._folder)
 
 
+def _ranges_covering(days: list[int], max_ranges: int = 32) -> Column:
+    """A test on raw times that passes all of the sorted days and skips the longest gaps."""
+    gaps = sorted(heapq.nlargest(max_ranges - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
+    bounds = [days[0], *chain.from_iterable(gaps), days[-1]]
+    ranges = [
+        f"(time >= {first * DAY} AND time < {(last + 1) * DAY})"
+        for first, last in zip(bounds[::2], bounds[1::2])
+    ]
+    return F.expr(" OR ".join(ranges))
+
+
 def _stored_since(moment: str | datetime) -> Column:
     return F.col("stored_at") >= timestamp_at(epoch_seconds(moment))

@@ -71,13 +71,15 @@ class RequestRun:
 
     def save_cases(self) -> None:
         """Save a case for each transition request that has followers and is not saved yet."""
-        if not self._transitions.join(_ledger(self._store).where("saved"), "request_id", "anti").isEmpty():
+        finished = _ledger(self._store).where("saved")
+        if not self._transitions.join(finished, "request_id", "anti").isEmpty():
             self.register_cases()
             self.complete_cases()
 
     def register_cases(self) -> None:
         """First half of saving: reserve ids in the ledger, then append the registry records."""
-        new = self._transitions.select("request_id").join(_ledger(self._store), "request_id", "anti")
+        noted = _ledger(self._store)
+        new = self._transitions.select("request_id").join(noted, "request_id", "anti")
         if not new.isEmpty():
             answered = new.join(self._answered, "request_id", "semi").collect()
             request_ids = sorted(row["request_id"] for row in answered)
@@ -104,7 +106,9 @@ class RequestRun:
         rows = join_lookup(self._tallies, unsaved, ["request_id"])
         if self._store.exists(RESULTS):
             written = self._book.results().where(F.col("case_id") >= lowest_id).select(keys)
-            rows = rows.withColumn("climac", F.col("climac").cast(written.schema["climac"].dataType))
+            rows = rows.withColumn(
+                "climac", F.col("climac").cast(written.schema["climac"].dataType)
+            )
             rows = rows.join(materialize(written), keys, "anti")
         self._store.append(RESULTS, rows.select("climac", *slot_columns(n_slots), "case_id"))
         self._store.append(LEDGER, unsaved.withColumn("saved", F.lit(True)))
@@ -135,7 +139,9 @@ class RequestRun:
         if wanted.isEmpty():
             return
         saved = self._book.results()
-        firsts = ", ".join(f"struct({s} AS slot, area{s}_first_seen AS seen)" for s in slots_in(saved.columns))
+        firsts = ", ".join(
+            f"struct({s} AS slot, area{s}_first_seen AS seen)" for s in slots_in(saved.columns)
+        )
         arrivals = saved.selectExpr(
             "case_id", "area1_first_seen", "area1_last_seen", f"inline(array({firsts}))"
         ).where("seen IS NOT NULL")
@@ -147,7 +153,9 @@ class RequestRun:
             join_lookup(arrivals, wanted, ["slot"], condition=counts)
             .groupBy("request_id", "slot", truncate_to_hour(F.col("seen")).alias("hour"))
             .agg(F.count("*").alias("n"))
-            .selectExpr("request_id", "concat('area', slot, '_first_seen') AS column_name", "hour", "n")
+            .selectExpr(
+                "request_id", "concat('area', slot, '_first_seen') AS column_name", "hour", "n"
+            )
         )
         self._store.append(PROFILES, profiles)
 
@@ -176,11 +184,15 @@ class RequestRun:
         block = 32 * DAY
         by_time = usable_pings(self._pings).groupBy("time").count()
         ranges = self._valid.selectExpr(
-            "request_id", "greatest(start_epoch, 0) AS low", f"least(end_epoch, {TIME_LIMIT}) AS high"
+            "request_id",
+            "greatest(start_epoch, 0) AS low",
+            f"least(end_epoch, {TIME_LIMIT}) AS high",
         ).where("low <= high")
         matched = join_lookup(
             by_time.withColumn("block", F.floor(F.col("time") / block)),
-            ranges.selectExpr("*", f"explode(sequence(low DIV {block}, high DIV {block})) AS block"),
+            ranges.selectExpr(
+                "*", f"explode(sequence(low DIV {block}, high DIV {block})) AS block"
+            ),
             ["block"],
             condition=F.col("time").between(F.col("low"), F.col("high")),
         )
@@ -202,5 +214,7 @@ def requested_cases(book: CaseBook) -> DataFrame:
 def _ledger(store: TableStore) -> DataFrame:
     """``(request_id, case_id, saved)``, from the entries that were appended over time."""
     if not store.exists(LEDGER):
-        return store.spark.range(0).selectExpr("id AS request_id", "id AS case_id", "false AS saved")
+        return store.spark.range(0).selectExpr(
+            "id AS request_id", "id AS case_id", "false AS saved"
+        )
     return store.read(LEDGER).groupBy("request_id", "case_id").agg(F.max("saved").alias("saved"))

@@ -46,7 +46,9 @@ def retire_superseded_cases(registry: DataFrame, results: DataFrame, target: Cas
 
     kept_rows = join_lookup(results, kept, ["case_id"], "semi").distinct()
     unclaimed = join_lookup(results, verdicts.select("case_id"), ["case_id"], "anti")
-    target.start_from(registry.join(kept.toDF("id"), "id", "semi"), kept_rows.unionByName(unclaimed))
+    target.start_from(
+        registry.join(kept.toDF("id"), "id", "semi"), kept_rows.unionByName(unclaimed)
+    )
     return (
         verdicts.join(_row_counts(target.results(), "rows_after"), "case_id", "left")
         .select("case_id", "kept_id", "rows_before", "rows_after")

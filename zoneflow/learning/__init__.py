@@ -1 +1 @@
-"""Models learnt from the pings. Each saves its model and its evaluation to the store it is given."""
+"""Models learnt from the pings. They are saved, with their evaluations, to a given store."""

@@ -18,7 +18,11 @@ _WEEKDAY_PRIOR = 500
 
 
 def forecast_hourly_arrivals(
-    sightings: DataFrame, cut: int, store: TableStore, history_days: int = 10, forecast_days: int = 4
+    sightings: DataFrame,
+    cut: int,
+    store: TableStore,
+    history_days: int = 10,
+    forecast_days: int = 4,
 ) -> DataFrame:
     """Actual and forecast arrivals for each hour from ``cut``, from the days before it.
 
@@ -42,7 +46,9 @@ def forecast_hourly_arrivals(
     rhythm, factors = _site_pattern(site.reshape(history_days, 24), forecast_days)
 
     by_hour = [F.expr(f"sum(IF(pmod(hour_no, 24) = {hour}, count, 0))") for hour in range(24)]
-    areas = history.groupBy("area_id").agg(F.sum("count").alias("n"), F.array(*by_hour).alias("by_hour"))
+    areas = history.groupBy("area_id").agg(
+        F.sum("count").alias("n"), F.array(*by_hour).alias("by_hour")
+    )
     n, clock, day = F.col("n"), hour_no % 24, F.expr("int(hour_no DIV 24)")
     share = (F.col("by_hour")[clock] + _RHYTHM_PRIOR * F.lit(rhythm)[clock]) / (n + _RHYTHM_PRIOR)
     series = (
@@ -52,7 +58,9 @@ def forecast_hourly_arrivals(
         .join(counts.withColumnRenamed("count", "actual"), ["area_id", "hour_no"], "left")
         .fillna({"actual": 0})
     )
-    errors = [f"sqrt(avg(pow({name} - actual, 2))) AS {name}_rmse" for name in ("forecast", "baseline")]
+    errors = [
+        f"sqrt(avg(pow({name} - actual, 2))) AS {name}_rmse" for name in ("forecast", "baseline")
+    ]
     report(store, "forecast_errors", series.selectExpr(*errors))
     hour = to_timestamp(f"{cut}L + hour_no * {HOUR}L").alias("hour")
     return series.select("area_id", hour, "actual", "forecast")

@@ -42,9 +42,10 @@ def device_features(pings: DataFrame, sightings: DataFrame) -> DataFrame:
     places = {"n_areas": "count(*)", "top_area_share": "max(n) / sum(n)"}
     for axis in "xy":
         mean = f"sum(n * {axis}) / sum(n)"
+        variance = f"sum(n * {axis} * {axis}) / sum(n) - pow({mean}, 2)"
         places |= {
             f"mean_{axis}": mean,
-            f"spread_{axis}": f"sqrt(greatest(sum(n * {axis} * {axis}) / sum(n) - pow({mean}, 2), 0))",
+            f"spread_{axis}": f"sqrt(greatest({variance}, 0))",
             f"least_{axis}": f"min(IF(n > 1, {axis}, NULL))",
             f"greatest_{axis}": f"max(IF(n > 1, {axis}, NULL))",
         }
@@ -89,7 +90,11 @@ def classify_devices(features: DataFrame, labels: DataFrame, store: ParquetStore
         predicted = PipelineModel.load(path).transform(devices)
     is_right = F.col("predicted_kind").eqNullSafe(F.col("known_kind")).cast("int")
     by_kind = predicted.where("role = 'test'").groupBy("known_kind")
-    report(store, "classifier_recall", by_kind.agg(F.count("*").alias("n"), F.avg(is_right).alias("recall")))
+    report(
+        store,
+        "classifier_recall",
+        by_kind.agg(F.count("*").alias("n"), F.avg(is_right).alias("recall")),
+    )
     return predicted.select("climac", "role", "known_kind", "predicted_kind")
 
 
@@ -145,5 +150,7 @@ def segment_devices(
             best = min(models, key=lambda model: model.summary.trainingCost)
             segmented = best.transform(assembler.transform(devices.withColumns(scores)))
     means = [F.avg(name).alias(f"mean_{name}") for name in (*PROFILE, *scores)]
-    report(store, "segments", segmented.groupBy("segment").agg(F.count("*").alias("n_devices"), *means))
+    report(
+        store, "segments", segmented.groupBy("segment").agg(F.count("*").alias("n_devices"), *means)
+    )
     return segmented.select("climac", *PROFILE, "segment")

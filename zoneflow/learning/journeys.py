@@ -12,7 +12,9 @@ from zoneflow.sinks.stores import TableStore
 from zoneflow.workspace import materialize
 
 
-def score_unusual_journeys(sightings: DataFrame, store: TableStore, trip_gap: int = TRIP_GAP) -> DataFrame:
+def score_unusual_journeys(
+    sightings: DataFrame, store: TableStore, trip_gap: int = TRIP_GAP
+) -> DataFrame:
     """One row per trip with its ``score``, ranked within its device and over all trips.
 
     Two tables are learnt and saved: ``order_model``, which area follows which, and ``dwell_model``,
@@ -23,7 +25,10 @@ def score_unusual_journeys(sightings: DataFrame, store: TableStore, trip_gap: in
     """
     stops = materialize(_trip_stops(sightings, trip_gap))
     scored = stops
-    for name, context, outcome in (("order", "came_from", "area_id"), ("dwell", "area_id", "length")):
+    for name, context, outcome in (
+        ("order", "came_from", "area_id"),
+        ("dwell", "area_id", "length"),
+    ):
         model = store.save(f"{name}_model", _surprises(stops, context, outcome, f"{name}_bits"))
         scored = join_lookup(scored, model, [context, outcome])
 
@@ -42,7 +47,9 @@ def score_unusual_journeys(sightings: DataFrame, store: TableStore, trip_gap: in
         .withColumn("score", F.col("order_score") + F.col("dwell_score"))
     )
     order = [F.desc("score"), "climac", "trip_no"]
-    ranked = trips.withColumn("device_rank", F.row_number().over(Window.partitionBy("climac").orderBy(*order)))
+    ranked = trips.withColumn(
+        "device_rank", F.row_number().over(Window.partitionBy("climac").orderBy(*order))
+    )
     return number_rows(ranked, order, "overall_rank")
 
 
@@ -72,5 +79,7 @@ def _surprises(stops: DataFrame, context: str, outcome: str, name: str) -> DataF
         stops.groupBy(context, outcome)
         .count()
         .withColumn("chance", F.col("count") / F.sum("count").over(same_context))
-        .select(context, outcome, (bits - F.sum(F.col("chance") * bits).over(same_context)).alias(name))
+        .select(
+            context, outcome, (bits - F.sum(F.col("chance") * bits).over(same_context)).alias(name)
+        )
     )

@@ -10,7 +10,7 @@ from zoneflow.operators.joins import join_lookup
 from zoneflow.sinks.stores import TableStore
 from zoneflow.workspace import materialize
 
-# The model's tables, most specific first: the context, and how often a target must have followed it.
+# The model's tables, most specific first: a context, and how often a target must have followed.
 _CONTEXTS = {
     "targets_by_way": (["previous_area", "from_area"], 3),
     "targets_by_area": (["from_area"], 1),
@@ -20,7 +20,9 @@ _CONTEXTS = {
 _N_COMMON_TARGETS = 32
 
 
-def predict_next_area(sightings: DataFrame, areas: DataFrame, cut: int, store: TableStore) -> DataFrame:
+def predict_next_area(
+    sightings: DataFrame, areas: DataFrame, cut: int, store: TableStore
+) -> DataFrame:
     """The actual and predicted target of each hop that starts at ``cut`` or later.
 
     The model is a Markov chain with back-off, learnt from the hops that ended before the cut. It
@@ -50,7 +52,9 @@ def predict_next_area(sightings: DataFrame, areas: DataFrame, cut: int, store: T
     common = F.lit(_common_targets(history, areas)).cast("array<bigint>")
     choices = [F.array_except(targets, "visited") for targets in (*map(F.col, _CONTEXTS), common)]
     choices.append(F.array_except(common, F.array("from_area")))
-    predicted = upcoming.withColumn("predicted_area", F.coalesce(*[F.get(left, 0) for left in choices]))
+    predicted = upcoming.withColumn(
+        "predicted_area", F.coalesce(*[F.get(left, 0) for left in choices])
+    )
     shares = predicted.selectExpr(
         "count(*) AS n",
         "avg(int(actual_area <=> predicted_area)) AS model",

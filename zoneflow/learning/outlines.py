@@ -38,16 +38,15 @@ def suggest_area_polygons(
         .groupBy(*cell_columns(cell_size), "climac")
         .agg(F.expr("count_if(NOT outside) AS n_fixes"), F.count_if("outside").alias("n_outside"))
     )
-    cells = materialize(
-        by_device.groupBy(*CELL).agg(
-            F.count("*").alias("n_devices"), F.expr("4 * sum(n_outside) > 3 * sum(n_fixes) AS uncovered")
-        )
-    )
+    uncovered = F.expr("sum(n_outside) > 0.75 * sum(n_fixes) AS uncovered")
+    cells = materialize(by_device.groupBy(*CELL).agg(F.count("*").alias("n_devices"), uncovered))
     usual = cells.where("NOT uncovered").agg(F.percentile_approx("n_devices", 0.25)).first()[0]
     worthy = cells.where(F.col("uncovered") & (F.col("n_devices") >= max(usual or 0, 2)))
     places = materialize(patches(worthy.select(CELL)))
 
-    outlines = places.groupBy("patch").agg(_outline(cell_size).alias("cordinate"), F.count("*").alias("n_cells"))
+    outlines = places.groupBy("patch").agg(
+        _outline(cell_size).alias("cordinate"), F.count("*").alias("n_cells")
+    )
     evidence = (
         join_lookup(by_device, places, CELL)
         .groupBy("patch")
@@ -79,5 +78,7 @@ def _outline(cell_size: float) -> Column:
         dx, dy = math.cos(angle), math.sin(angle)
         lat = f"(cell_x + {int(dx > 0)}) * {float(cell_size)!r}D"
         lng = f"(cell_y + {int(dy > 0)}) * {float(cell_size)!r}D"
-        corners.append(f"max_by(struct({lat} AS lat, {lng} AS lng), cell_x * {dx!r}D + cell_y * {dy!r}D)")
+        corners.append(
+            f"max_by(struct({lat} AS lat, {lng} AS lng), cell_x * {dx!r}D + cell_y * {dy!r}D)"
+        )
     return F.expr(f"to_json(array_distinct(array({', '.join(corners)})))")

@@ -22,7 +22,12 @@ from zoneflow.learning import viterbi
 from zoneflow.learning.reports import report
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.joins import join_lookup
-from zoneflow.operators.ordering import nearby_in_time, number_rows, with_nearby, with_recent_previous
+from zoneflow.operators.ordering import (
+    nearby_in_time,
+    number_rows,
+    with_nearby,
+    with_recent_previous,
+)
 from zoneflow.sinks.stores import TableStore
 from zoneflow.workspace import materialize
 
@@ -91,15 +96,19 @@ def infer_area_sequences(points: DataFrame, index: AreaIndex, store: TableStore)
     report(store, "position_noise", track.agg(F.count("*").alias("n_fixes")).select("*", *figures))
 
     # Places are numbered from the smallest area up, so the least number is the place; 0 is none.
-    places = materialize(number_rows(index.area_sizes(), ["box_size", "area_id"], "place").drop("box_size"))
+    places = materialize(
+        number_rows(index.area_sizes(), ["box_size", "area_id"], "place").drop("box_size")
+    )
     probed = materialize(_probe(track, index, places, noise.sigma))
     moves = materialize(_moves(probed))
     named = moves
     for end in ("from", "to"):
-        named = join_lookup(named, places.toDF(f"{end}_area", f"{end}_place"), [f"{end}_place"], "left")
+        named = join_lookup(
+            named, places.toDF(f"{end}_area", f"{end}_place"), [f"{end}_place"], "left"
+        )
     store.append("place_moves", named.select("from_area", "to_area", "count", "chance"))
 
-    pieces = _decode(probed, moves, noise.stray_share)
+    pieces = _decode(probed, _decoder(moves, noise))
     # A stay that a block boundary cut in two: the later piece starts right after the earlier ends.
     in_order = Window.partitionBy("climac", "place").orderBy("first")
     opens = F.coalesce(F.lag("last").over(in_order) != F.col("after"), F.lit(True)).cast("int")
@@ -127,8 +136,14 @@ def _probe(track: DataFrame, index: AreaIndex, places: DataFrame, sigma: float)
         for n, (dx, dy, _) in enumerate(_PROBES)
     )
     hits = index.join(track.selectExpr("climac", "time", f"inline(array({probes}))"), "left")
-    smallest = [f"nvl(min(IF(probe = {n}, place, NULL)), 0) AS place_{n}" for n in range(len(_PROBES))]
-    return join_lookup(hits, places, ["area_id"], "left").groupBy("climac", "time").agg(*map(F.expr, smallest))
+    smallest = [
+        f"nvl(min(IF(probe = {n}, place, NULL)), 0) AS place_{n}" for n in range(len(_PROBES))
+    ]
+    return (
+        join_lookup(hits, places, ["area_id"], "left")
+        .groupBy("climac", "time")
+        .agg(*map(F.expr, smallest))
+    )
 
 
 def _moves(probed: DataFrame) -> DataFrame:
@@ -137,9 +152,15 @@ def _moves(probed: DataFrame) -> DataFrame:
     Each device has the same say, so that an address which jumps between many phones sets no trend.
     """
     steps = (
-        with_recent_previous(probed.select("climac", "time", "place_0"), ["climac"], ["place_0"], MAX_LEG_SECONDS)
+        with_recent_previous(
+            probed.select("climac", "time", "place_0"), ["climac"], ["place_0"], MAX_LEG_SECONDS
+        )
         .where("previous IS NOT NULL")
-        .groupBy("climac", F.col("previous.place_0").alias("from_place"), F.col("place_0").alias("to_place"))
+        .groupBy(
+            "climac",
+            F.col("previous.place_0").alias("from_place"),
+            F.col("place_0").alias("to_place"),
+        )
         .count()
         .withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("climac")))
         .groupBy("from_place", "to_place")
@@ -149,59 +170,36 @@ def _moves(probed: DataFrame) -> DataFrame:
     return steps.withColumn("chance", F.greatest(F.round(chance, 9), F.lit(_UNSEEN_MOVE)))
 
 
-def _decode(probed: DataFrame, moves: DataFrame, stray_share: float) -> DataFrame:
-    """The runs of equal decoded places in each block, with ``after``, the time of the fix before."""
-    spark = probed.sparkSession
-    likeliest = moves.selectExpr("shiftleft(bigint(from_place), 32) + to_place AS key", "ln(chance) AS value")
-    table = likeliest.orderBy(F.desc("value"), "key").limit(_MAX_MOVES).toArrow().sort_by("key")
-    # The last entry is greater than any key, so that every search ends inside the table.
-    model = spark.sparkContext.broadcast(
-        (np.append(table["key"].to_numpy(), np.iinfo(np.int64).max), np.append(table["value"].to_numpy(), 0))
+def _decoder(moves: DataFrame, noise: Noise) -> viterbi.TrackDecoder:
+    keyed = moves.selectExpr("shiftleft(from_place, 32) | to_place AS key", "chance")
+    kept = keyed.orderBy(F.desc("chance"), "key").limit(_MAX_MOVES).toArrow().sort_by("key")
+    return viterbi.TrackDecoder(
+        move_keys=np.append(kept["key"].to_numpy(), np.iinfo(np.int64).max),
+        move_logs=np.log(np.append(kept["chance"].to_numpy(), _UNSEEN_MOVE)),
+        probe_weights=np.array([weight for _, _, weight in _PROBES]),
+        stray_share=noise.stray_share,
+        max_gap=MAX_LEG_SECONDS,
     )
-    weights = np.array([weight for _, _, weight in _PROBES])
-    probe_columns = [f"place_{n}" for n in range(len(_PROBES))]
-
-    def move(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        keys, values = model.value
-        wanted = (before << 32) + after
-        at = np.searchsorted(keys, wanted)
-        return np.where(keys[at] == wanted, values[at], math.log(_UNSEEN_MOVE))
-
-    def decode_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
-        rows = bundle.sort_values(["climac", "block", "time"], ignore_index=True)
-        rows["after"] = rows.groupby(["climac", "block"])["time"].shift()
-        opens = ~(rows["time"] - rows["after"] <= MAX_LEG_SECONDS).to_numpy()
-        rows.loc[opens, "after"] = -1
-
-        # A stray says nothing of the true place, so those of the fixes around it are candidates too.
-        probes = rows[probe_columns].to_numpy(np.int64)
-        seen = probes[:, 0]
-        around = np.where(opens, seen, np.roll(seen, 1)), np.where(np.roll(opens, -1), seen, np.roll(seen, -1))
-        states = np.column_stack([probes, *around])
-        fit = np.log((1 - stray_share) * ((states[:, :, None] == probes[:, None, :]) @ weights) + stray_share)
-        place = viterbi.most_likely_states(states, fit, opens, move)
-
-        rows = rows.assign(place=place, corrected=place != seen, run=np.cumsum(opens | (place != np.roll(place, 1))))
-        return rows[rows["time"] // _BLOCK == rows["block"]].groupby("run").agg(
-            climac=("climac", "first"),
-            place=("place", "first"),
-            first=("time", "min"),
-            last=("time", "max"),
-            after=("after", "first"),
-            n_fixes=("time", "size"),
-            n_corrected=("corrected", "sum"),
-        )
 
+
+def _decode(probed: DataFrame, decoder: viterbi.TrackDecoder) -> DataFrame:
+    """Decode the tracks block by block, in bundles of blocks that suit one call of numpy."""
     time = F.col("time")
-    n_bundles = spark.sparkContext.defaultParallelism + probed.count() // _FIXES_PER_BUNDLE
-    device_type = probed.schema["climac"].dataType.simpleString()
+    n_tasks = probed.sparkSession.sparkContext.defaultParallelism
+    n_bundles = n_tasks + probed.count() // _FIXES_PER_BUNDLE
+    runs = (
+        f"climac {probed.schema['climac'].dataType.simpleString()}, place BIGINT, first DOUBLE,"
+        " last DOUBLE, after DOUBLE, n_fixes BIGINT, n_corrected BIGINT"
+    )
+
+    def decode(bundle: pd.DataFrame) -> pd.DataFrame:
+        return decoder.decode(bundle)
+
     return (
-        probed.withColumn("time", time.cast("double"))
-        .withColumn("block", F.explode(cells_between(time - _CONTEXT, time + _CONTEXT, _BLOCK)))
-        .groupBy(F.pmod(F.xxhash64("climac", "block"), F.lit(n_bundles)))
-        .applyInPandas(
-            decode_bundle,
-            f"climac {device_type}, place INT, first DOUBLE, last DOUBLE, after DOUBLE,"
-            " n_fixes BIGINT, n_corrected BIGINT",
+        probed.withColumn(
+            "block", F.explode(cells_between(time - _CONTEXT, time + _CONTEXT, _BLOCK))
         )
+        .withColumns({"own": F.col("block") == F.floor(time / _BLOCK), "time": time.cast("double")})
+        .groupBy(F.pmod(F.xxhash64("climac", "block"), F.lit(n_bundles)))
+        .applyInPandas(decode, runs)
     )

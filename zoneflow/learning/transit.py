@@ -29,7 +29,9 @@ _WAVES = {f"{wave}_{n}": (wave, n) for n in (1, 2, 3, 4) for wave in ("sin", "co
 _FEATURES = [*_WAVES, *[f"load_{window}" for window in _LOAD_WINDOWS]]
 
 
-def predict_transit_time(points: DataFrame, route: Route, cut: int, store: ParquetStore) -> DataFrame:
+def predict_transit_time(
+    points: DataFrame, route: Route, cut: int, store: ParquetStore
+) -> DataFrame:
     """The actual and predicted transit of each follower that starts at ``cut`` or later.
 
     A ridge regression explains the logarithm of the transit by the time of day and by the queue:
@@ -53,9 +55,15 @@ def predict_transit_time(points: DataFrame, route: Route, cut: int, store: Parqu
         log.warning("No transit ended before the cut; predicting %.0f seconds", PRIOR_SECONDS)
         upcoming = upcoming.withColumn("predicted_seconds", F.lit(PRIOR_SECONDS))
 
-    guesses = {"model": F.col("predicted_seconds"), "baseline": F.lit(past["median"] or PRIOR_SECONDS)}
+    guesses = {
+        "model": F.col("predicted_seconds"),
+        "baseline": F.lit(past["median"] or PRIOR_SECONDS),
+    }
     errors = upcoming.select(
-        *[F.rint(F.abs(guess - F.col("transit_seconds"))).alias(name) for name, guess in guesses.items()]
+        *[
+            F.rint(F.abs(guess - F.col("transit_seconds"))).alias(name)
+            for name, guess in guesses.items()
+        ]
     ).unpivot([], list(guesses), "predictor", "error")
     summary = exact_quantiles(errors, ["predictor"], "error", {"median_error": 0.5})
     report(store, "transit_errors", summary.select("predictor", "n", "median_error"))
@@ -69,7 +77,9 @@ def predict_transit_time(points: DataFrame, route: Route, cut: int, store: Parqu
 
 def _trips(tallies: DataFrame, n_slots: int) -> DataFrame:
     """The followers with their features, which use only minutes that ended before they started."""
-    starters = tallies.where("first_1 IS NOT NULL").withColumn("time", floor_to(F.col("first_1"), MINUTE))
+    starters = tallies.where("first_1 IS NOT NULL").withColumn(
+        "time", floor_to(F.col("first_1"), MINUTE)
+    )
     loads = {
         f"load_{window}": F.sqrt(F.sum("count").over(nearby_in_time([]).rangeBetween(-window, -1)))
         for window in _LOAD_WINDOWS

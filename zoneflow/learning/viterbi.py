@@ -1,8 +1,62 @@
-"""Viterbi decoding of many short sequences at once, for use inside tasks."""
+"""Viterbi decoding of a bundle of tracks, for use inside tasks."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+
+
+@dataclass(frozen=True)
+class TrackDecoder:
+    """A hidden Markov model of places.
+
+    ``move_keys`` are the known moves in ascending order, each as ``from << 32 | to``, and
+    ``move_logs`` their log-probabilities. The last entry of both stands for any other move.
+    """
+
+    move_keys: np.ndarray
+    move_logs: np.ndarray
+    probe_weights: np.ndarray
+    stray_share: float
+    max_gap: int
+
+    def decode(self, bundle: pd.DataFrame) -> pd.DataFrame:
+        """The runs of one place among the fixes marked ``own``; the others only give context.
+
+        ``after`` is the time of the fix before a run, or -1 if a gap comes before it.
+        """
+        rows = bundle.sort_values(["climac", "block", "time"], ignore_index=True)
+        after = rows.groupby(["climac", "block"])["time"].shift()
+        opens = ~(rows["time"] - after <= self.max_gap).to_numpy()
+
+        probes = rows.filter(like="place_").to_numpy(np.int64)
+        seen = probes[:, 0]
+        # A stray says nothing of the true place, so its neighbours' places are candidates too.
+        seen_before = np.where(opens, seen, np.roll(seen, 1))
+        seen_next = np.where(np.roll(opens, -1), seen, np.roll(seen, -1))
+        states = np.column_stack([probes, seen_before, seen_next])
+        nearby = (states[:, :, None] == probes[:, None, :]) @ self.probe_weights
+        fit = np.log((1 - self.stray_share) * nearby + self.stray_share)
+        place = most_likely_states(states, fit, opens, self._move)
+
+        run = np.cumsum(opens | (place != np.roll(place, 1)))
+        rows = rows.assign(place=place, wrong=place != seen, after=after.mask(opens, -1), run=run)
+        runs = rows[rows["own"]].groupby("run")
+        return runs.agg(
+            climac=("climac", "first"),
+            place=("place", "first"),
+            first=("time", "min"),
+            last=("time", "max"),
+            after=("after", "first"),
+            n_fixes=("time", "size"),
+            n_corrected=("wrong", "sum"),
+        )
+
+    def _move(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        wanted = before << 32 | after
+        at = np.searchsorted(self.move_keys, wanted)
+        return self.move_logs[np.where(self.move_keys[at] == wanted, at, -1)]
 
 
 def most_likely_states(

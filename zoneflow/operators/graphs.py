@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders, leader_bytes in contractions[1:]:
         labels = _relabel(labels, "label", leaders, leader_bytes)
     labels = materialize(labels)
-    names = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_lookup(labels, names, ["label"], lookup_bytes=contractions[0][1]).drop("label")
 
 

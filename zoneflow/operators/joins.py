@@ -40,6 +40,11 @@ def _value_bytes(field: StructField) -> Column:
     return 8 + F.coalesce(content, F.lit(0))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows, for a join without hot keys."""
+    return F.broadcast(rows) if measure_bytes(rows) <= broadcast_limit(rows) else rows
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -75,8 +80,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` over as many tasks as it needs.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a task that is
-    run again sends every row to the same place.
+    Only the lookup rows of hot keys are copied. The salt is a hash of the row and its partition,
+    so that even equal rows spread, and a task that is run again sends each row to the same place.
     """
     if rows_per_salt is None:
         setting = facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT))
@@ -99,7 +104,7 @@ def salted_join(
     # The hash of a key depends on its type, so both sides need the same one.
     lookup = lookup.withColumns({k: F.col(k).try_cast(facts.schema[k].dataType) for k in keys})
     plain_columns = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
-    spread = salted(facts, F.pmod(F.xxhash64(*plain_columns), n_salts))
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns), n_salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join(spread, copied.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 

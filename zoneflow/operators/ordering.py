@@ -5,6 +5,7 @@ A plain window sorts each key on one executor. These operators cut the order int
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ def nearby_in_time(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_block").orderBy("time")
 
 
-def with_nearby(rows: DataFrame, columns: dict[str, Column], before: int, after: int = 0) -> DataFrame:
+def with_nearby(
+    rows: DataFrame, columns: dict[str, Column], before: int, after: int = 0
+) -> DataFrame:
     """Add window columns that look at most ``before`` seconds back and ``after`` seconds ahead.
 
     Rows near the end of a block of time are copied into the neighbouring block, and the copies
@@ -85,16 +88,12 @@ def with_previous(
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     blocks = _in_range_blocks(rows, order)
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shuffle partition, so it fits into one task and a broadcast.
-    offsets = (
-        blocks.groupBy("_block")
-        .count()
-        .select("_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    place = F.col("_offset") + F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    numbered = blocks.join(F.broadcast(offsets), "_block")
-    return numbered.select(*rows.columns, place.cast("int").alias(name))
+    # One row per shuffle partition.
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    offsets = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(f'{n}L' for n in offsets)})[_block]")
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    return blocks.select(*rows.columns, (offset + in_block).alias(name))
 
 
 def _in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

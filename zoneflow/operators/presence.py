@@ -17,7 +17,11 @@ from zoneflow.operators.routes import Route
 
 def overall_tallies() -> list[Column]:
     """Aggregates ``first``, ``last`` and ``n_pings`` over all pings of a group."""
-    return [F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n_pings")]
+    return [
+        F.min("time").alias("first"),
+        F.max("time").alias("last"),
+        F.count("*").alias("n_pings"),
+    ]
 
 
 def slot_tallies(n_slots: int) -> list[Column]:
@@ -28,7 +32,11 @@ def slot_tallies(n_slots: int) -> list[Column]:
     return [
         F.expr(f"{function}(IF(in_{slot}, {value}, NULL)) AS {name}_{slot}")
         for slot in slot_numbers(n_slots)
-        for name, function, value in (("first", "min", "time"), ("last", "max", "time"), ("n", "sum", 1))
+        for name, function, value in (
+            ("first", "min", "time"),
+            ("last", "max", "time"),
+            ("n", "sum", 1),
+        )
     ]
 
 
@@ -107,7 +115,9 @@ def ping_counts(points: DataFrame, route: Route) -> DataFrame:
     """The number of pings inside each slot's area, and as slot 0 the number of all pings."""
 
     def count(slot: int, area_id: Column, n_pings: Column) -> Column:
-        return F.struct(F.lit(slot).alias("slot"), area_id.alias("area_id"), n_pings.alias("n_pings"))
+        return F.struct(
+            F.lit(slot).alias("slot"), area_id.alias("area_id"), n_pings.alias("n_pings")
+        )
 
     counts = [count(0, F.lit(None).cast("long"), F.count("*"))]
     counts += [count(slot, route.area(slot), F.count_if(f"in_{slot}")) for slot in route.slots]

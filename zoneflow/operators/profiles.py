@@ -62,4 +62,5 @@ def value_distribution(rows: DataFrame, column: str) -> DataFrame:
     if column not in rows.columns:
         raise ValueError(f"Unknown column {column!r}; the table has {rows.columns}")
     values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
-    return number_rows(values.groupBy("value").agg(F.count("*").alias("n")), ["value"], "bar_no")
+    bars = number_rows(values.groupBy("value").agg(F.count("*").alias("n")), ["value"], "bar_no")
+    return bars.withColumn("bar_no", F.col("bar_no").cast("int"))

@@ -10,7 +10,7 @@ from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.presence import slot_tallies
 from zoneflow.operators.routes import resolve_routes
-from zoneflow.parameters import PRESENCE_MODE, TABLE_NAME_PATTERN, TRANSITION_MODE
+from zoneflow.parameters import PRESENCE_MODE, TABLE_NAME_PATTERN, TRANSITION_MODE, TimeRange
 
 
 def check_requests(requests: DataFrame, areas: DataFrame) -> DataFrame:
@@ -71,7 +71,12 @@ def request_tallies(points: DataFrame, requests: DataFrame, areas: DataFrame) ->
     tallies as the longest route has. ``first`` and ``last`` are filled for presence requests.
     ``requests`` is read several times, so it should be stored.
     """
-    width = max(requests.agg(F.max("n_slots")).first()[0] or 0, 1)
+    width, start, end = requests.selectExpr(
+        "greatest(max(n_slots), 1)",
+        "IF(count(start_epoch) = count(*), min(start_epoch), NULL)",
+        "max(end_epoch)",
+    ).first()
+    points = points.where(TimeRange(start, end).contains(F.col("time")))
     wanted = requests.select(F.explode("route").alias("id"))
     index = AreaIndex.build(areas.join(wanted, "id", "semi"))
 
@@ -79,7 +84,9 @@ def request_tallies(points: DataFrame, requests: DataFrame, areas: DataFrame) ->
     terms = ("request_id", "processing_choice", "n_slots", "start_epoch", "end_epoch")
     with_anywhere = F.array_prepend("route", F.lit(None).cast("long"))
     slots = requests.select(*terms, F.posexplode(with_anywhere).alias("slot", "area_id")).where(
-        (F.col("slot") > 0) | (F.col("processing_choice") == PRESENCE_MODE) | (F.col("n_slots") == 1)
+        (F.col("slot") > 0)
+        | (F.col("processing_choice") == PRESENCE_MODE)
+        | (F.col("n_slots") == 1)
     )
     twice = points.selectExpr("climac", "time", "y", "posexplode(array(NULL, x)) AS (located, x)")
     sightings = index.join(twice, "left").where("located = 0 OR area_id IS NOT NULL")

@@ -27,9 +27,8 @@ def sessions(rows: DataFrame, keys: Sequence[str], max_gap: int, n_slots: int =
     )
     tallies = [("first", "last", "n_pings")]
     tallies += [(f"first_{slot}", f"last_{slot}", f"n_{slot}") for slot in slot_numbers(n_slots)]
-    merged = [
-        merge(name).alias(name) for names in tallies for merge, name in zip((F.min, F.max, F.sum), names)
-    ]
+    merges = (F.min, F.max, F.sum)
+    merged = [merge(name).alias(name) for names in tallies for merge, name in zip(merges, names)]
     return with_session_no(periods, keys, max_gap).groupBy(*keys, "session_no").agg(*merged)
 
 

@@ -1,8 +1,8 @@
 """Transitions: the devices that reached the areas of a route in order.
 
 A device *follows* a route if its first sighting in each slot is strictly earlier than that in the
-next. Only first sightings count: for the route A, B the path A, B, A passes, while B, A, B and a tie
-fail. Other areas and any amount of time may lie between. Every device follows a route of one slot.
+next. Only first sightings count: for the route A, B the path A, B, A passes, while B, A, B and a
+tie fail. Other areas and any time may lie between. Every device follows a route of one slot.
 """
 
 from pyspark.sql import Column, DataFrame

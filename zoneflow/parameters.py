@@ -33,7 +33,7 @@ class TimeRange:
     def of(
         cls, start: str | datetime | None, end: str | datetime | None, zone: str = "UTC"
     ) -> "TimeRange":
-        """From ``YYYY-MM-DD HH:MM:SS`` texts or datetimes, read in ``zone`` unless they name one."""
+        """From ``YYYY-MM-DD HH:MM:SS`` texts or datetimes, in ``zone`` unless they name one."""
         return cls(_epoch_seconds(start, zone), _epoch_seconds(end, zone))
 
     @property

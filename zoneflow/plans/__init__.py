@@ -1,7 +1,7 @@
 """Ready-made runs of the jobs and reports, with the routes and periods of ``settings``.
 
-A plan is a function ``(spark, data_dir) -> DataFrame``. Plans that write do so in a new folder below
-``spark.checkpoint.dir`` and return what they read back; ``data_dir`` is never changed.
+A plan is a function ``(spark, data_dir) -> DataFrame``. Plans that write do so in a new folder
+below ``spark.checkpoint.dir`` and return what they read back; ``data_dir`` is never changed.
 """
 
 import inspect

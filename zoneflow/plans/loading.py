@@ -35,7 +35,11 @@ def upsert_presence_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     second, third = (
         F.lit(cut).cast("timestamp_ntz") for cut in ("2024-03-08 07:00:00", "2024-03-13 17:00:00")
     )
-    loads = {1: stored_at < second, 2: (stored_at >= second) & (stored_at < third), 3: stored_at >= third}
+    loads = {
+        1: stored_at < second,
+        2: (stored_at >= second) & (stored_at < third),
+        3: stored_at >= third,
+    }
     for load in (1, 2, 2, 3):
         PresenceByLoad(spark, folder).apply(load, sightings.where(loads[load]))
     return PresenceByLoad(spark, folder).read()

@@ -40,7 +40,9 @@ def predict_next_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the trips by how unusual their order of areas and their dwell times are."""
-    return journeys.score_unusual_journeys(Site(spark, data_dir).sightings(), new_store(spark, "model"))
+    return journeys.score_unusual_journeys(
+        Site(spark, data_dir).sightings(), new_store(spark, "model")
+    )
 
 
 def infer_true_area_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

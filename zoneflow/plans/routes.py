@@ -47,7 +47,9 @@ def transition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the submitted requests and resolve their ranges and routes."""
     site = Site(spark, data_dir)
-    return requests.validation_report(requests.check_requests(site.table("job_requests"), site.areas))
+    return requests.validation_report(
+        requests.check_requests(site.table("job_requests"), site.areas)
+    )
 
 
 def transitions_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:

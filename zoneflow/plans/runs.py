@@ -62,7 +62,9 @@ def run_presence_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save presence from the collection with integer devices, fractional times and typed points."""
     site, store = Site(spark, data_dir), new_store(spark, "presence")
     pings, route = site.pings("decoded_pings"), settings.CHECK_IN_TO_LOUNGE
-    save_presence(pings, site.areas, store, "presence", route, TimeRange.of("2024-03-10 00:00:00", None))
+    save_presence(
+        pings, site.areas, store, "presence", route, TimeRange.of("2024-03-10 00:00:00", None)
+    )
     return presence_table(store, "presence", pings, len(route))
 
 
@@ -105,7 +107,9 @@ def run_case_on_database(
     routes = {"Pier to exit": settings.PIER_TO_EXIT, "Baggage to exit": settings.BAGGAGE_TO_EXIT}
     database.widen_to_slots(RESULTS, max(map(len, routes.values())))
     case_ids = [
-        save_transition_case(site.pings(), database.read("area"), book, name, route, settings.FORTNIGHT)
+        save_transition_case(
+            site.pings(), database.read("area"), book, name, route, settings.FORTNIGHT
+        )
         for name, route in routes.items()
     ]
     return book.rows_with_records(case_ids)
@@ -136,7 +140,9 @@ def resume_transition_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     book = copy_of_cases(site)
 
     def new_run() -> RequestRun:
-        return RequestRun(site.table("job_requests"), site.pings(), site.areas, book, TRANSITION_MODE)
+        return RequestRun(
+            site.table("job_requests"), site.pings(), site.areas, book, TRANSITION_MODE
+        )
 
     new_run().register_cases()
     new_run().save_cases()

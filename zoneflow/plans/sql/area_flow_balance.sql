@@ -9,5 +9,6 @@ periods AS (
         count(*) FILTER (enters) AS n_entries, count(*) FILTER (NOT enters) AS n_exits
     FROM moves GROUP BY ALL
 )
-SELECT *, (sum(n_entries - n_exits) OVER (PARTITION BY area_id ORDER BY period_start))::BIGINT AS n_inside
+SELECT *, (sum(n_entries - n_exits) OVER (PARTITION BY area_id ORDER BY period_start))::BIGINT
+    AS n_inside
 FROM periods

@@ -6,7 +6,8 @@ places AS (
     FROM fixes JOIN ping_hits USING (x, y) JOIN boxes USING (area_id) GROUP BY ALL
 ),
 marked AS (
-    SELECT *, (place = lag(place) OVER track AND time - lag(time) OVER track <= 300) IS NOT TRUE AS opens
+    SELECT *, (place = lag(place) OVER track AND time - lag(time) OVER track <= 300)
+        IS NOT TRUE AS opens
     FROM places WINDOW track AS (PARTITION BY climac ORDER BY time)
 ),
 runs AS (

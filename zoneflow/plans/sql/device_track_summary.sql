@@ -1,6 +1,7 @@
 WITH legs AS (
     SELECT climac, x - lag(x) OVER track AS dx, y - lag(y) OVER track AS dy,
-        time - lag(time) OVER track AS dt, if(dt <= 300, dx * dx + dy * dy > 9 * dt * dt, NULL) AS jump
+        time - lag(time) OVER track AS dt,
+            if(dt <= 300, dx * dx + dy * dy > 9 * dt * dt, NULL) AS jump
     FROM fixes WINDOW track AS (PARTITION BY climac ORDER BY time)
 )
 SELECT climac, count(*) AS n_fixes, count(*) FILTER (jump) AS n_jumps,

@@ -16,7 +16,8 @@ linked AS (
     UNION
     SELECT origin, neighbour FROM linked JOIN touching USING (cell)
 )
-SELECT lowest[1] AS cell_x, lowest[2] AS cell_y, count(DISTINCT cell) AS n_cells, count(*) AS n_pings,
+SELECT lowest[1] AS cell_x, lowest[2] AS cell_y, count(DISTINCT cell) AS n_cells,
+    count(*) AS n_pings,
     count(DISTINCT climac) AS n_devices, count(*) FILTER (uncovered) AS n_uncovered
 FROM located JOIN (SELECT cell, min(origin) AS lowest FROM linked GROUP BY cell) USING (cell)
 GROUP BY ALL

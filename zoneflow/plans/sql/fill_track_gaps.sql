@@ -10,6 +10,7 @@ spots AS (
         x0 + (x1 - x0) * (t - t0) / (t1 - t0), y0 + (y1 - y0) * (t - t0) / (t1 - t0), true
     FROM (SELECT *, unnest(range(t0 + 30, t1, 30)) AS t FROM legs)
 )
-SELECT climac, area_id, count(*) FILTER (NOT filled) AS n_fixes, count(*) FILTER (filled) AS n_filled,
+SELECT climac, area_id, count(*) FILTER (NOT filled) AS n_fixes,
+    count(*) FILTER (filled) AS n_filled,
     {{stay}}
 FROM spots JOIN ({{hits}}) USING (x, y) GROUP BY climac, area_id

@@ -6,7 +6,8 @@ visitors AS (
 area_sets AS (
     SELECT [area_id] AS ids, devices, share AS expected FROM visitors
     UNION ALL
-    SELECT list_append(ids, area_id), list_intersect(s.devices, v.devices) AS common, expected * share
+    SELECT list_append(ids, area_id), list_intersect(s.devices, v.devices) AS common,
+        expected * share
     FROM area_sets s JOIN visitors v ON area_id > ids[-1]
     WHERE len(common) >= 10 AND 100 * len(common) >= n
 )

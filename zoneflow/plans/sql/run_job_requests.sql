@@ -3,7 +3,8 @@ presence AS ({{presence}}),
 counted AS (
     SELECT request_id, len(route)::INT AS n_slots,
         (SELECT count(*) FROM chosen WHERE run = request_id) AS n_pings,
-        (SELECT count(*) FROM presence WHERE run = request_id AND (follows OR processing_choice = 1))
+        (SELECT count(*) FROM presence
+            WHERE run = request_id AND (follows OR processing_choice = 1))
             AS n_rows
     FROM requests WHERE status = 'ok'
 )

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT DISTINCT *, epoch(coalesce(area3_first_seen, area2_first_seen) - area1_first_seen) AS seconds
+    SELECT DISTINCT *,
+        epoch(coalesce(area3_first_seen, area2_first_seen) - area1_first_seen) AS seconds
     FROM wifi_main WHERE climac IS NOT NULL
 ),
 cases AS (

@@ -4,7 +4,8 @@ FROM (
     SELECT *, 1 + sum(opens) OVER (PARTITION BY climac, area_id ORDER BY time) AS visit_no
     FROM (
         SELECT *,
-            coalesce(time - lag(time) OVER (PARTITION BY climac, area_id ORDER BY time) > 300, false)::INT
+            coalesce(time - lag(time) OVER (PARTITION BY climac, area_id ORDER BY time)
+                > 300, false)::INT
                 AS opens
         FROM counted
     )

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, coalesce(time - lag(time) OVER (PARTITION BY climac ORDER BY time), 0) AS gap FROM usable
+    SELECT *, coalesce(time - lag(time) OVER (PARTITION BY climac ORDER BY time), 0) AS gap
+    FROM usable
 ),
 chosen AS (
     SELECT 1 + sum((gap > 14400)::INT) OVER (PARTITION BY climac ORDER BY time) AS run,

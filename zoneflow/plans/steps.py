@@ -33,7 +33,8 @@ def project_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings in the reporting range, both ends included."""
-    return project_positions(spark, data_dir).where(settings.REPORTING_RANGE.contains(F.col("time")))
+    in_range = settings.REPORTING_RANGE.contains(F.col("time"))
+    return project_positions(spark, data_dir).where(in_range)
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,9 @@ def encode_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved case's resolved route, written as the registry writes a new one."""
     site = Site(spark, data_dir)
     resolved = resolve_routes(saved.requested_routes(site.table(REGISTRY)), "case_id", site.areas)
-    return resolved.where(F.size("route") > 0).select("case_id", *slots.encode_route(F.col("route")))
+    return resolved.where(F.size("route") > 0).select(
+        "case_id", *slots.encode_route(F.col("route"))
+    )
 
 
 def datetime_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,9 @@ def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable pings inside the lounge."""
     site = Site(spark, data_dir)
-    return site.route([105]).flag_inside(site.points()).select("ping_id", "climac", "time", "x", "y")
+    return (
+        site.route([105]).flag_inside(site.points()).select("ping_id", "climac", "time", "x", "y")
+    )
 
 
 def label_area_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +124,18 @@ def distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's earliest and latest time, in an area or not."""
-    return _overall(Site(spark, data_dir)).select("climac", *presence.main_columns()).drop("main_total")
+    return (
+        _overall(Site(spark, data_dir))
+        .select("climac", *presence.main_columns())
+        .drop("main_total")
+    )
 
 
 def span_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes from each device's earliest to its latest time."""
-    return _overall(Site(spark, data_dir)).select("climac", dwell.span_minutes().alias("main_total"))
+    return _overall(Site(spark, data_dir)).select(
+        "climac", dwell.span_minutes().alias("main_total")
+    )
 
 
 def area_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +194,8 @@ def append_case_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_or_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named table that the first write of a presence result creates and the second extends."""
-    store, rows = new_catalog_store(spark, "presence"), materialize(routes.area_presence(spark, data_dir))
+    store = new_catalog_store(spark, "presence")
+    rows = materialize(routes.area_presence(spark, data_dir))
     store.append("Presence", rows)
     store.append("Presence", rows)
     return store.read("presence")
@@ -192,14 +204,18 @@ def create_or_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of overall presence that gains slot columns when a route's presence is appended."""
     store = new_store(spark, "presence")
-    store.append("presence", _overall(Site(spark, data_dir)).select("climac", *presence.main_columns()))
+    store.append(
+        "presence", _overall(Site(spark, data_dir)).select("climac", *presence.main_columns())
+    )
     store.append("presence", routes.area_presence(spark, data_dir))
     return store.read("presence")
 
 
 def filter_origin_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved rows whose whole stay in the first slot lies in the profile's range."""
-    return profiles.within_origin_interval(Site(spark, data_dir).table(RESULTS), settings.SAVED_RANGE)
+    return profiles.within_origin_interval(
+        Site(spark, data_dir).table(RESULTS), settings.SAVED_RANGE
+    )
 
 
 def select_first_seen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,4 +250,6 @@ def _overall(site: Site) -> DataFrame:
 
 
 def _stays(site: Site) -> DataFrame:
-    return presence.area_tallies(site.sightings()).select("climac", "area_id", *dwell.stay_columns())
+    return presence.area_tallies(site.sightings()).select(
+        "climac", "area_id", *dwell.stay_columns()
+    )

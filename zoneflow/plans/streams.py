@@ -19,9 +19,9 @@ from zoneflow.workspace import new_folder
 
 
 def _backfill(site: Site, job_type: type[StreamJob], **arguments: object) -> DataFrame:
-    folder = new_folder(site.spark, "stream")
-    replay = Replay(site.table("pings"), "stored_at", f"{folder}/inbox")
-    job = job_type(as_pings(replay.stream, position=COLLECTIONS["pings"]), folder=folder, **arguments)
+    replay = Replay(site.table("pings"), "stored_at")
+    pings = as_pings(replay.stream, position=COLLECTIONS["pings"])
+    job = job_type(pings, folder=new_folder(site.spark, "stream"), **arguments)
     replay.through(job)
     if isinstance(job, TimelyJob):
         job.close()
@@ -30,9 +30,8 @@ def _backfill(site: Site, job_type: type[StreamJob], **arguments: object) -> Dat
 
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the change feed and keep a typed table with the newest version of every ping."""
-    folder = new_folder(spark, "stream")
-    replay = Replay(Site(spark, data_dir).table("ping_feed"), "sent_at", f"{folder}/inbox")
-    job = LivePings(replay.stream, folder)
+    replay = Replay(Site(spark, data_dir).table("ping_feed"), "sent_at")
+    job = LivePings(replay.stream, new_folder(spark, "stream"))
     replay.through(job)
     return job.read()
 

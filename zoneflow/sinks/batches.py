@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow import files
+from zoneflow.operators.joins import broadcast_if_small
 
 DELETED = "_deleted"
 
@@ -102,6 +103,22 @@ class KeyedTable:
         """The table as it is, or as it was before the upsert of that number."""
         return self._current(before).drop(DELETED, "_upsert")
 
+    def with_held(
+        self, rows: DataFrame, columns: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """Add ``held``: the table's values of some of the rows' columns; null for a new key.
+
+        Unless the rows are many, the table is scanned but not shuffled. They are read three times,
+        so they should be stored or cached.
+        """
+        held = F.struct(*columns)
+        if self._changes.last(before) is None:
+            return rows.withColumn("held", F.when(F.lit(False), held))
+        wanted = self.read(before).join(
+            broadcast_if_small(rows.select(self.keys)), self.keys, "semi"
+        )
+        return rows.join(wanted.select(*self.keys, held.alias("held")), self.keys, "left")
+
     def read_upsert(self, number: int) -> DataFrame:
         """The rows that one upsert wrote."""
         batches = [batch for batch in self.upserts() if batch.number == number]

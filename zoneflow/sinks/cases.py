@@ -32,7 +32,9 @@ class Case:
         return registry_columns(F.lit(self.description).cast("string"), route, start, end)
 
 
-def registry_columns(description: Column, route: Column, start: Column, end: Column) -> list[Column]:
+def registry_columns(
+    description: Column, route: Column, start: Column, end: Column
+) -> list[Column]:
     """A registry record without its id. Entrance and exit are the bounds asked for."""
     return [
         description.alias("case_describe"),

@@ -20,7 +20,8 @@ def polygons(areas: DataFrame) -> DataFrame:
         "bigint(id) AS area_id", f"transform(corners, corner -> {vertex}) AS ring"
     )
     is_whole = "size(ring) > 0 AND forall(ring, vertex -> vertex IS NOT NULL)"
-    return with_fields(rings, F.expr(f"struct(IF({is_whole}, ring, NULL) AS vertices)")).drop("ring")
+    checked = F.expr(f"struct(IF({is_whole}, ring, NULL) AS vertices)")
+    return with_fields(rings, checked).drop("ring")
 
 
 def polygon_vertices(areas: DataFrame) -> DataFrame:

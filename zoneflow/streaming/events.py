@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from zoneflow.analytics.transit import AreaPair, pair_moments, sightings_by_pair
 from zoneflow.functions.times import DAY, HOUR, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
+from zoneflow.operators.joins import broadcast_if_small
 from zoneflow.operators.ordering import BLOCK_SECONDS, nearby_in_time, with_nearby, with_previous
 from zoneflow.sinks.batches import DELETED, BatchTable, KeyedTable
 from zoneflow.sources.pings import TIME_LIMIT
@@ -107,8 +108,8 @@ class LiveCrossings(_EventJob):
     def _events(self, moments: DataFrame, start: int, end: int, number: int) -> DataFrame:
         final = moments.where(F.col("time") < end)
         if number > 0:
-            before = self._whereabouts.read(before=number)
-            final = final.unionByName(before.join(final.select("climac").distinct(), "climac", "semi"))
+            heard = broadcast_if_small(final.select("climac").distinct())
+            final = final.unionByName(self._whereabouts.read(number).join(heard, "climac", "semi"))
         changes = (
             "stack(2, 'enter', array_except(area_ids, nvl(previous.area_ids, array())),"
             " 'leave', array_except(previous.area_ids, area_ids)) AS (direction, crossed)"
@@ -127,7 +128,7 @@ class LiveCrossings(_EventJob):
 
 
 class LiveDwellAlerts(_EventJob):
-    """One alert at the ping that takes a device's dwell in an area that day into the top category."""
+    """One alert at the ping that takes a device's daily dwell in an area to the top category."""
 
     _DWELL = ("climac", "area_id", "day")
 
@@ -200,7 +201,7 @@ class LiveTransits(_EventJob):
         }
         return (
             with_nearby(moments.where(F.col("time") < end), history, before=self._lookback)
-            .where(F.expr("in_to AND started IS NOT NULL AND NOT was_there") & (F.col("time") >= start))
+            .where(f"in_to AND started IS NOT NULL AND NOT was_there AND time >= {start}")
             .select(
                 *keys,
                 to_timestamp("started").alias("started_at"),

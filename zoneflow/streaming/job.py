@@ -15,13 +15,20 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A running query uploads only its changes. One that stops after each catch-up does not live long
+# enough to take snapshots in between, and would replay all earlier changes at every start.
+_LONG_RUNNING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On a local disk, the default checkpoint manager starts several shell processes for every rename.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
 }
 
@@ -53,8 +60,8 @@ class StreamJob(ABC):
     def _write(self, batch: DataFrame, number: int) -> None:
         """Write a micro-batch.
 
-        Also for a batch that was written before, this evaluates ``batch`` exactly once: that is
-        when Spark commits its state and counts its observed metrics.
+        If the plan has state or observed metrics, this evaluates ``batch`` exactly once, also when
+        it was written before: that is when Spark commits the state and counts the metrics.
         """
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
@@ -65,12 +72,16 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write)
         )
-        on_local_disk = files.is_local(self.spark, self.checkpoint)
-        with _defaults(self.spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})):
+        settings = dict(_STATE_DEFAULTS)
+        if not trigger.get("availableNow"):
+            settings |= _LONG_RUNNING_DEFAULTS
+        if files.is_local(self.spark, self.checkpoint):
+            settings |= _LOCAL_DISK_DEFAULTS
+        with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> Counter[str]:
-        """Process all that the source holds now and stop. Returns the metrics observed meanwhile."""
+        """Process all that the source holds now and stop. Returns the observed metrics."""
         query = self.start(availableNow=True)
         observed, finished = {}, False
         try:

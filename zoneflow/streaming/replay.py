@@ -1,45 +1,59 @@
 """Feed a stored table to a streaming job, to backfill it with history."""
 
 from collections import Counter
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import timestamp_at, to_epoch
+from zoneflow import files
+from zoneflow.functions.times import to_epoch
 from zoneflow.streaming.job import StreamJob
-
+from zoneflow.workspace import new_scratch_folder
 
 MIN_DELIVERIES = 3
 ROWS_PER_DELIVERY = 200_000_000
 
+_MIN_ROWS_PER_FILE = 50_000
+
 
 class Replay:
     """Delivers a table to an inbox folder in equally long stretches of one timestamp column.
 
     ``stream`` reads the inbox. Each delivery becomes one micro-batch, so the batches are in time
-    order whatever the order of the table's files. A larger table takes more deliveries.
+    order whatever the order of the table's files. A larger table takes more deliveries, but is
+    still copied only once.
     """
 
-    def __init__(self, table: DataFrame, time_column: str, inbox: str):
-        self._table, self._time, self._inbox = table, F.col(time_column), str(inbox)
-        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{inbox}/*")
+    def __init__(self, table: DataFrame, time_column: str):
+        self._spark, self._table, self._time = table.sparkSession, table, F.col(time_column)
+        folder = new_scratch_folder(self._spark)
+        self._staged, self._inbox = f"{folder}/staged", f"{folder}/inbox"
+        self.stream = self._spark.readStream.schema(table.schema).parquet(f"{self._inbox}/*")
 
     def through(self, job: StreamJob) -> Counter[str]:
         """Run the job after each delivery, from its checkpoint. Returns its observed metrics."""
+        self._stage()
+        if not files.has_data(self._spark, self._staged):
+            # An empty table still gives one batch, so that the job makes its tables.
+            self._table.write.parquet(f"{self._staged}/delivery=0")
         observed = Counter()
-        for number, delivery in enumerate(self._deliveries()):
-            delivery.write.parquet(f"{self._inbox}/{number:06d}")
-            observed += job.catch_up()
+        for name in files.list_names(self._spark, self._staged):
+            if number := name.partition("delivery=")[2]:
+                files.move(self._spark, f"{self._staged}/{name}", f"{self._inbox}/{number}")
+                observed += job.catch_up()
         return observed
 
-    def _deliveries(self) -> Iterator[DataFrame]:
+    def _stage(self) -> None:
         extremes = [to_epoch(extreme(self._time)) for extreme in (F.min, F.max)]
         n_rows, start, end = (n or 0 for n in self._table.agg(F.count("*"), *extremes).first())
         n_deliveries = max(MIN_DELIVERIES, n_rows // ROWS_PER_DELIVERY)
-        remaining = self._table
-        for number in range(1, n_deliveries):
-            cut = timestamp_at(start + (end - start) * number / n_deliveries)
-            yield remaining.where(self._time.isNull() | (self._time < cut))
-            remaining = self._table.where(self._time >= cut)
-        yield remaining
+        stretch = F.floor((to_epoch(self._time) - start) * n_deliveries / (end - start + 1))
+        delivery = F.lpad(F.coalesce(stretch, F.lit(0)).cast("string"), 9, "0")
+        # Enough files for every core to have a share of each micro-batch.
+        per_file = n_rows // (n_deliveries * self._spark.sparkContext.defaultParallelism)
+        (
+            self._table.withColumn("delivery", delivery)
+            .write.partitionBy("delivery")
+            .option("maxRecordsPerFile", max(per_file, _MIN_ROWS_PER_FILE))
+            .parquet(self._staged)
+        )

@@ -63,9 +63,8 @@ class LiveTransitions(_UpsertJob):
         if n_slots > 1:
             # A device that lacks a slot has never been listed, so there is nothing to withdraw.
             tallies = tallies.dropna()
-        return tallies.select(
-            "climac", *slot_columns(n_slots), transit_seconds(n_slots), (~follows(n_slots)).alias(DELETED)
-        )
+        withdrawn = (~follows(n_slots)).alias(DELETED)
+        return tallies.select("climac", *slot_columns(n_slots), transit_seconds(n_slots), withdrawn)
 
 
 class LivePings(_UpsertJob):
@@ -103,9 +102,8 @@ class LivePings(_UpsertJob):
             faulty = batch.where("fault IS NOT NULL")
             self._quarantine.write(number, faulty.select("message_id", "ping_id", "body", "fault"))
             pings = batch.where("fault IS NULL").withColumn("seen_at", to_timestamp("time"))
-            self._table.upsert(
-                number, pings.select("ping_id", "message_id", "climac", "seen_at", "x", "y", "n_versions")
-            )
+            columns = ("ping_id", "message_id", "climac", "seen_at", "x", "y", "n_versions")
+            self._table.upsert(number, pings.select(*columns))
 
 
 class LiveArrivals(StreamJob):
@@ -128,31 +126,24 @@ class LiveArrivals(StreamJob):
         return self._index.join(usable_points(self.source)).select("climac", "area_id", "time")
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        if self._arrivals.has(number):
-            evaluate(batch)
-        seen = first_arrivals(batch).select(
-            "climac", "area_id", floor_to(F.col("first"), HOUR).alias("hour")
-        )
-        moved = _with_held(seen, self._arrivals, "hour", number).where("held IS NULL OR hour < held")
-        self._arrivals.upsert(number, moved)
+        hour = floor_to(F.col("first"), HOUR).alias("hour")
+        with cached(first_arrivals(batch).select("climac", "area_id", hour)) as seen:
+            moved = (
+                self._arrivals.with_held(seen, ["hour"], before=number)
+                .where("held IS NULL OR hour < held.hour")
+                .selectExpr("climac", "area_id", "hour", "held.hour AS moved_from")
+            )
+            self._arrivals.upsert(number, moved)
 
         differences = (
             self._arrivals.read_upsert(number)
-            .selectExpr("area_id", "stack(2, hour, 1, held, -1) AS (hour, n)")
+            .selectExpr("area_id", "stack(2, hour, 1, moved_from, -1) AS (hour, n)")
             .where("hour IS NOT NULL")
             .groupBy("area_id", "hour")
             .agg(F.sum("n").alias("n"))
             .withColumn("hour", to_timestamp("hour"))
         )
-        counts = _with_held(differences, self._profile, "n", number).selectExpr(
-            "area_id", "hour", "n + nvl(held, 0) AS n"
-        )
-        self._profile.upsert(number, counts.withColumn(DELETED, F.col("n") == 0))
-
-
-def _with_held(rows: DataFrame, table: KeyedTable, column: str, number: int) -> DataFrame:
-    """Add ``held``: what the table had in ``column`` for the row's key before this micro-batch."""
-    if number == 0:
-        return rows.withColumn("held", F.lit(None).cast("long"))
-    held = table.read(before=number).select(*table.keys, F.col(column).alias("held"))
-    return rows.join(held, table.keys, "left")
+        with cached(differences):
+            paired = self._profile.with_held(differences, ["n"], before=number)
+            counts = paired.selectExpr("area_id", "hour", "n + nvl(held.n, 0) AS n")
+            self._profile.upsert(number, counts.withColumn(DELETED, F.col("n") == 0))

@@ -73,7 +73,9 @@ class LiveVisits(_WindowJob):
         return (
             self._sightings()
             .groupBy(visits, "climac", "area_id")
-            .agg(F.min("time").alias("min"), F.max("time").alias("max"), F.count("*").alias("count"))
+            .agg(
+                F.min("time").alias("min"), F.max("time").alias("max"), F.count("*").alias("count")
+            )
         )
 
     def _results(self, windows: DataFrame) -> DataFrame:

@@ -29,15 +29,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/zoneflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder that lasts until the application ends."""
+    folder = new_folder(spark, "scratch")
+    files.create_scratch_folder(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table in the shared folder, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
-    true size. The table lasts until the application ends.
+    true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    files.create_scratch_folder(spark, folder)
+    folder = new_scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
