@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.build import RINGS, area_table, frame, rows_of
 from zoneflow.operators.area_index import AreaIndex
@@ -53,6 +55,15 @@ def test_the_index_finds_exactly_the_containing_areas(spark, n_vertices, unit, o
     assert rows_of(found) == brute_force(rings, points)
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.floats(-1e8, 1e8)] * 2), min_size=3, max_size=9, unique=True))
+def test_rotating_or_closing_a_ring_changes_nothing(spark, ring):
+    rings = {0: ring, 1: ring[2:] + ring[:2], 2: ring + ring[:1]}
+    points = [((a[0] + b[0]) / 2, y) for a in ring for b in ring for y in (a[1], (a[1] + b[1]) / 2)]
+    found = AreaIndex.build(area_table(spark, rings)).join(frame(spark, points, POINTS))
+    assert rows_of(found) == brute_force(dict.fromkeys(rings, ring), points)
+
+
 def test_an_index_too_large_to_broadcast_gives_the_same(spark, no_broadcast):
     rings, points = tangles(5, 5)
     points += [(0.5, 0.5)] * len(points)

@@ -91,7 +91,7 @@ def test_quantiles_and_medians_are_exact(spark):
     found = rows_of(exact_quantiles(rows, ["key"], "v", {"p50": 0.5, "p90": 0.9}))
     expected = [(k, k, min(v), np.mean(v), *np.quantile(v, [0.5, 0.9])) for k, v in groups.items()]
     np.testing.assert_allclose(found, expected, atol=1e-12)
-    assert rows_of(lower_medians(rows, ["key"], "v", "n", bucket_width=1)) == [
+    assert rows_of(lower_medians(rows, ["key"], "v", "n", bucket_width=1, max_sorted=3)) == [
         (size, sorted(values)[(size - 1) // 2]) for size, values in groups.items()
     ]
 

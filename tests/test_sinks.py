@@ -87,6 +87,16 @@ def test_a_database_never_hands_out_a_reserved_id(spark):
     assert rows_of(book.registry(), "id", "destination_id") == [(3, "[]")]
 
 
+def test_rows_that_a_repeated_task_doubled_never_reach_the_table(spark, monkeypatch):
+    store = embedded_database(spark)
+    staged, doubled = store._staged, iter([1, 0])
+    monkeypatch.setattr(
+        store, "_staged", lambda rows: staged(rows.union(rows.limit(next(doubled))))
+    )
+    store.append("numbers", spark.range(3))
+    assert rows_of(store.read("numbers")) == [(0,), (1,), (2,)]
+
+
 def test_a_batch_is_published_once_and_only_when_it_is_whole(spark, tmp_path):
     table = BatchTable(spark, tmp_path)
     table.write(0, spark.range(1))

@@ -26,7 +26,7 @@ HANDOVER_METRES = 5
 MIN_TRACK_FIXES = 3
 
 # The number of fixes at one time and tile above which they are treated as a crowd.
-CROWD_SIZE = 256
+CROWD_SIZE = 64
 
 _SPOT = ["time", "tile_x", "tile_y"]
 _COUPLE = ["climac", "other"]
@@ -77,41 +77,46 @@ def _meetings_despite_crowds(
     """All meetings of the pairs that can be companions, without pairing up whole crowds.
 
     Companions meet in ``MIN_CELLS`` cells, so they still meet once if each device holds back its
-    crowded fixes in one cell fewer than that; it picks its most crowded ones. The fixes held back
-    are then looked up only for the pairs found elsewhere. Nothing is lost.
+    fixes in one cell fewer than that; it picks the cells where it was in the largest crowds. The
+    fixes held back are then looked up only for the pairs found elsewhere. Nothing is lost.
     """
-    in_crowds = join_lookup(own, crowds, _SPOT)
     by_load = Window.partitionBy("climac").orderBy(F.desc("load"), *CELL)
     worst_cells = materialize(
-        in_crowds.groupBy("climac", *CELL)
+        join_lookup(own, crowds, _SPOT)
+        .groupBy("climac", *CELL)
         .agg(F.sum("count").alias("load"))
         .select("climac", *CELL, F.row_number().over(by_load).alias("rank"))
         .where(F.col("rank") < MIN_CELLS)
     )
-    marked = materialize(
-        join_lookup(join_lookup(own, crowds, _SPOT, "left"), worst_cells, ["climac", *CELL], "left")
-        .select(*own.columns, F.expr("count IS NOT NULL AND rank IS NOT NULL AS held_back"))
-    )
-    searching = _in_reach(marked.where("NOT held_back"), MEETING_METRES)
+    held_back = join_lookup(own, worst_cells, ["climac", *CELL], "semi")
+    searching = _in_reach(join_lookup(own, worst_cells, ["climac", *CELL], "anti"), MEETING_METRES)
     found = salted_join(others, searching, _SPOT, condition=_meets(), rows_per_salt=crowd_size)
     found = materialize(found.select(*_COUPLE, "time", *CELL))
 
-    # A pair is looked up along its shorter track, which spares it that of a shared address.
-    lengths = materialize(own.groupBy("climac").agg(F.count("*").alias("length")))
-    pairs = join_lookup(found.select(_COUPLE).distinct(), lengths, ["climac"])
-    pairs = join_lookup(pairs, lengths.toDF("other", "other_length"), ["other"])
-    pairs = join_lookup(pairs, worst_cells.where("rank = 1"), ["climac"], "semi").select(
-        *_COUPLE, F.expr("IF(length <= other_length, climac, other) AS shorter")
-    )
-    moments = salted_join(own.selectExpr("climac AS shorter", "time"), pairs, ["shorter"])
+    pairs = _incomplete_pairs(found, worst_cells, own)
     looked_up = (
-        moments.join(marked.where("held_back"), ["climac", "time"])
+        salted_join(own.selectExpr("climac AS shorter", "time"), pairs, ["shorter"])
+        .join(held_back, ["climac", "time"])
         .join(_as_other(own, ["time"]), ["other", "time"])
         .where(_meets())
     )
     return found.unionByName(looked_up.select(found.columns))
 
 
+def _incomplete_pairs(found: DataFrame, worst_cells: DataFrame, own: DataFrame) -> DataFrame:
+    """The pairs that have enough cells if the cells held back count too.
+
+    Each is to be looked up along its ``shorter`` track, which spares it that of a shared address.
+    """
+    n_held = worst_cells.groupBy("climac").agg(F.count("*").alias("n_held"))
+    n_found = found.groupBy(*_COUPLE).agg(F.count_distinct(*CELL).alias("n_found"))
+    pairs = join_lookup(n_found, n_held, ["climac"]).where(f"n_found + n_held >= {MIN_CELLS}")
+    lengths = materialize(own.groupBy("climac").count())
+    for side in _COUPLE:
+        pairs = join_lookup(materialize(pairs), lengths.toDF(side, f"{side}_length"), [side])
+    return pairs.selectExpr(*_COUPLE, "IF(climac_length <= other_length, climac, other) AS shorter")
+
+
 def link_rotated_addresses(points: DataFrame) -> DataFrame:
     """Chain the addresses of one phone, where one falls silent and another starts on the spot.
 
@@ -132,6 +137,13 @@ def link_rotated_addresses(points: DataFrame) -> DataFrame:
     return chained.withColumn("chain_length", F.max("link_no").over(Window.partitionBy("chain_id")))
 
 
+def under_first_address(points: DataFrame) -> DataFrame:
+    """The pings with each rotated address replaced by the first address of its chain."""
+    later = link_rotated_addresses(points).where("link_no > 1").select("climac", "chain_id")
+    renamed = join_lookup(points, materialize(later), ["climac"], "left")
+    return renamed.withColumn("climac", F.coalesce("chain_id", "climac")).drop("chain_id")
+
+
 def _mutual_best_handovers(tracks: DataFrame) -> DataFrame:
     def distinct_spots(end: str) -> DataFrame:
         """Of the devices that share a time and point, only the lowest can be a best match."""

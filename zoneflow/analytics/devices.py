@@ -81,3 +81,9 @@ def suspect_devices(points: DataFrame) -> DataFrame:
         )
         .where("stationary OR shared")
     )
+
+
+def without_suspects(points: DataFrame) -> DataFrame:
+    """The pings of all addresses that are neither machines nor shared."""
+    suspects = materialize(suspect_devices(points).select("climac"))
+    return join_lookup(points, suspects, ["climac"], "anti")

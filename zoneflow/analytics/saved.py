@@ -11,7 +11,7 @@ from zoneflow.functions.times import seconds_between, truncate_to_hour
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.ordering import with_previous
 from zoneflow.operators.quantiles import exact_quantiles
-from zoneflow.operators.routes import resolve_routes
+from zoneflow.operators.routes import resolve_routes, route_slots
 from zoneflow.workspace import materialize
 
 
@@ -23,9 +23,7 @@ def requested_routes(registry: DataFrame) -> DataFrame:
 
 def case_slots(registry: DataFrame, areas: DataFrame) -> DataFrame:
     """``(case_id, slot, area_id)`` for every slot of every case."""
-    routes = resolve_routes(requested_routes(registry), "case_id", areas)
-    listed = routes.selectExpr("case_id", "posexplode(route) AS (at, area_id)")
-    return listed.selectExpr("case_id", "at + 1 AS slot", "area_id")
+    return route_slots(resolve_routes(requested_routes(registry), "case_id", areas), "case_id")
 
 
 def same_route_key() -> Column:

@@ -12,6 +12,7 @@ from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import to_day, to_timestamp
 from zoneflow.sinks.batches import KeyedTable
 from zoneflow.sinks.stores import ParquetStore, TableStore
+from zoneflow.sources import schemas
 from zoneflow.sources.documents import decode_documents, read_document_lines
 from zoneflow.workspace import materialize
 
@@ -63,7 +64,10 @@ class DocumentArchive:
 
     def load(self, feed: DataFrame) -> None:
         """Add the messages that the archive lacks. Loading a feed again adds nothing."""
-        new = feed.join(self.accepted(), "message_id", "anti").dropDuplicates(["message_id"])
+        # Ids rise, so the statistics of Parquet let this skip the older part of the archive.
+        lowest_id = feed.agg(F.min("message_id")).first()[0]
+        known = self.accepted().where(F.col("message_id") >= lowest_id)
+        new = feed.join(known, "message_id", "anti").dropDuplicates(["message_id"])
         pings = with_point(screen(decode_documents(new), self._store, key="message_id")).select(
             "message_id",
             "ping_id",
@@ -79,8 +83,9 @@ class DocumentArchive:
 
     def accepted(self) -> DataFrame:
         """The typed pings. A filter on ``day`` reads only that day's files."""
-        paths = [self._path] if files.has_data(self._spark, self._path) else []
-        return self._spark.read.schema(_ACCEPTED).parquet(*paths)
+        if not files.has_data(self._spark, self._path):
+            return schemas.no_rows(self._spark, _ACCEPTED)
+        return self._spark.read.schema(_ACCEPTED).parquet(self._path)
 
     def quarantined(self) -> DataFrame:
         """The messages that gave no usable ping, with their raw body and fault."""

@@ -5,15 +5,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.slots import slots_in
-from zoneflow.functions.times import DAY, truncate_to_hour
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.presence import main_columns, slot_columns
-from zoneflow.operators.requests import check_requests, request_tallies, valid_requests
+from zoneflow.operators.requests import (
+    check_requests,
+    pings_by_request,
+    profiles_by_request,
+    request_tallies,
+    valid_requests,
+)
 from zoneflow.parameters import PRESENCE_MODE, TRANSITION_MODE
 from zoneflow.sinks.cases import LEDGER, REGISTRY, RESULTS, CaseBook, registry_columns
 from zoneflow.sinks.stores import TableStore
-from zoneflow.sources.pings import TIME_LIMIT, usable_pings, usable_points
+from zoneflow.sources.pings import usable_pings, usable_points
 from zoneflow.workspace import materialize
 
 PROFILES = "arrival_profiles"
@@ -71,14 +75,14 @@ class RequestRun:
 
     def save_cases(self) -> None:
         """Save a case for each transition request that has followers and is not saved yet."""
-        finished = _ledger(self._store).where("saved")
+        finished = self._book.ledger().where("saved")
         if not self._transitions.join(finished, "request_id", "anti").isEmpty():
             self.register_cases()
             self.complete_cases()
 
     def register_cases(self) -> None:
         """First half of saving: reserve ids in the ledger, then append the registry records."""
-        noted = _ledger(self._store)
+        noted = self._book.ledger()
         new = self._transitions.select("request_id").join(noted, "request_id", "anti")
         if not new.isEmpty():
             answered = new.join(self._answered, "request_id", "semi").collect()
@@ -106,64 +110,29 @@ class RequestRun:
         rows = join_lookup(self._tallies, unsaved, ["request_id"])
         if self._store.exists(RESULTS):
             written = self._book.results().where(F.col("case_id") >= lowest_id).select(keys)
-            rows = rows.withColumn(
-                "climac", F.col("climac").cast(written.schema["climac"].dataType)
-            )
+            device_type = written.schema["climac"].dataType
+            rows = rows.withColumn("climac", F.col("climac").cast(device_type))
             rows = rows.join(materialize(written), keys, "anti")
         self._store.append(RESULTS, rows.select("climac", *slot_columns(n_slots), "case_id"))
         self._store.append(LEDGER, unsaved.withColumn("saved", F.lit(True)))
 
     def _unsaved(self) -> DataFrame:
-        return self._transitions.join(_ledger(self._store).where("NOT saved"), "request_id")
+        return self._transitions.join(self._book.ledger().where("NOT saved"), "request_id")
 
     def write_profiles(self) -> None:
-        """Write the arrival profile of each saved case whose request asks for one.
-
-        A profile covers the route's slots in the saved rows up to and including its own case, as
-        if the requests had run one after the other.
-        """
-        if not self._store.exists(RESULTS):
-            return
-        wanted = self._transitions.where("wants_profile").join(_ledger(self._store), "request_id")
+        """Write the arrival profile of each saved case whose request asks for one, once."""
+        cases = self._book.ledger().where("saved AND case_id IS NOT NULL")
+        wanted = self._transitions.where("wants_profile").join(cases, "request_id")
         if self._store.exists(PROFILES):
             wanted = wanted.join(self._store.read(PROFILES), "request_id", "anti")
-        wanted = materialize(
-            wanted.where("case_id IS NOT NULL").selectExpr(
-                "request_id",
-                "case_id AS own_case",
-                "start_at",
-                "end_at",
-                "explode(sequence(1, n_slots)) AS slot",
-            )
-        )
-        if wanted.isEmpty():
-            return
-        saved = self._book.results()
-        firsts = ", ".join(
-            f"struct({s} AS slot, area{s}_first_seen AS seen)" for s in slots_in(saved.columns)
-        )
-        arrivals = saved.selectExpr(
-            "case_id", "area1_first_seen", "area1_last_seen", f"inline(array({firsts}))"
-        ).where("seen IS NOT NULL")
-        counts = F.expr(
-            "(case_id IS NULL OR case_id <= own_case) AND (start_at IS NULL OR end_at IS NULL"
-            " OR (area1_first_seen >= start_at AND area1_last_seen <= end_at))"
-        )
-        profiles = (
-            join_lookup(arrivals, wanted, ["slot"], condition=counts)
-            .groupBy("request_id", "slot", truncate_to_hour(F.col("seen")).alias("hour"))
-            .agg(F.count("*").alias("n"))
-            .selectExpr(
-                "request_id", "concat('area', slot, '_first_seen') AS column_name", "hour", "n"
-            )
-        )
-        self._store.append(PROFILES, profiles)
+        if not (wanted := materialize(wanted)).isEmpty():
+            self._store.append(PROFILES, profiles_by_request(self._book.results(), wanted))
 
     def outcomes(self) -> DataFrame:
         """Each request's outcome, slots, usable pings in range and result rows."""
         counted = (
             self._valid.select("request_id", "n_slots")
-            .join(self._pings_in_range(), "request_id", "left")
+            .join(pings_by_request(usable_pings(self._pings), self._valid), "request_id", "left")
             .join(self._answered.select("request_id", "n_rows"), "request_id", "left")
             .fillna(0, ["n_pings", "n_rows"])
         )
@@ -179,42 +148,14 @@ class RequestRun:
             .select("request_id", outcome.alias("outcome"), "n_slots", "n_pings", "n_rows")
         )
 
-    def _pings_in_range(self) -> DataFrame:
-        """A range join on counts per time; it reads no positions."""
-        block = 32 * DAY
-        by_time = usable_pings(self._pings).groupBy("time").count()
-        ranges = self._valid.selectExpr(
-            "request_id",
-            "greatest(start_epoch, 0) AS low",
-            f"least(end_epoch, {TIME_LIMIT}) AS high",
-        ).where("low <= high")
-        matched = join_lookup(
-            by_time.withColumn("block", F.floor(F.col("time") / block)),
-            ranges.selectExpr(
-                "*", f"explode(sequence(low DIV {block}, high DIV {block})) AS block"
-            ),
-            ["block"],
-            condition=F.col("time").between(F.col("low"), F.col("high")),
-        )
-        return matched.groupBy("request_id").agg(F.sum("count").alias("n_pings"))
-
 
 def requested_cases(book: CaseBook) -> DataFrame:
     """The saved case of each request that has one, with its record and its number of rows."""
     counts = book.results().groupBy("case_id").agg(F.count("*").alias("n_rows"))
     records = book.registry().withColumnRenamed("id", "case_id")
     return (
-        _ledger(book.store)
+        book.ledger()
         .join(records, "case_id")
         .join(counts, "case_id", "left")
         .select("request_id", *records.columns, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
     )
-
-
-def _ledger(store: TableStore) -> DataFrame:
-    """``(request_id, case_id, saved)``, from the entries that were appended over time."""
-    if not store.exists(LEDGER):
-        return store.spark.range(0).selectExpr(
-            "id AS request_id", "id AS case_id", "false AS saved"
-        )
-    return store.read(LEDGER).groupBy("request_id", "case_id").agg(F.max("saved").alias("saved"))

@@ -13,6 +13,7 @@ from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize
 
+_MIN_DEVICES_PER_CELL = 2
 _N_DIRECTIONS = 16
 
 
@@ -28,9 +29,9 @@ def suggest_area_polygons(
     """New rows ``(id, cordinate)`` for the area table, busiest first, with the evidence for each.
 
     A device lingers where it moves slower than ``max_speed``. The drawn areas teach how many
-    lingering devices make a cell worth drawing: an uncovered cell qualifies if it has as many as
-    the lower quartile of theirs. Devices are counted, not pings, so a machine makes no place.
-    Touching cells form a place, which is outlined by a convex polygon.
+    lingering devices make a cell worth drawing. A place is a patch of uncovered cells that all
+    reach the lower quartile of that number, and one of which reaches its median. Devices are
+    counted, not pings, so a machine makes no place. Each place is outlined by a convex polygon.
     """
     lingering = legs(points).where(F.hypot("dx", "dy") <= max_speed * F.col("dt"))
     by_device = materialize(
@@ -40,12 +41,18 @@ def suggest_area_polygons(
     )
     uncovered = F.expr("sum(n_outside) > 0.75 * sum(n_fixes) AS uncovered")
     cells = materialize(by_device.groupBy(*CELL).agg(F.count("*").alias("n_devices"), uncovered))
-    usual = cells.where("NOT uncovered").agg(F.percentile_approx("n_devices", 0.25)).first()[0]
-    worthy = cells.where(F.col("uncovered") & (F.col("n_devices") >= max(usual or 0, 2)))
-    places = materialize(patches(worthy.select(CELL)))
+    usual = cells.where("NOT uncovered").agg(F.percentile_approx("n_devices", [0.25, 0.5]))
+    fringe, core = (max(n, _MIN_DEVICES_PER_CELL) for n in usual.first()[0] or (0, 0))
+    places = materialize(patches(cells.where(F.col("uncovered") & (F.col("n_devices") >= fringe))))
 
-    outlines = places.groupBy("patch").agg(
-        _outline(cell_size).alias("cordinate"), F.count("*").alias("n_cells")
+    outlines = (
+        places.groupBy("patch")
+        .agg(
+            _outline(cell_size).alias("cordinate"),
+            F.count("*").alias("n_cells"),
+            F.max("n_devices").alias("peak"),
+        )
+        .where((F.col("n_cells") >= min_cells) & (F.col("peak") >= core))
     )
     evidence = (
         join_lookup(by_device, places, CELL)
@@ -55,11 +62,7 @@ def suggest_area_polygons(
             F.expr(dwell_minutes_sql("sum(n_fixes)")).alias("minutes"),
         )
     )
-    proposals = materialize(
-        outlines.join(evidence, "patch").where(
-            (F.col("n_cells") >= min_cells) & (F.col("n_devices") >= min_devices)
-        )
-    )
+    proposals = outlines.join(evidence, "patch").where(F.col("n_devices") >= min_devices)
     last_id = areas.agg(F.max("id")).first()[0] or 0
     return number_rows(proposals, [F.desc("n_devices"), "patch"], "rank").select(
         (F.lit(last_id).cast("long") + F.col("rank")).alias("id"),

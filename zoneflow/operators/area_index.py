@@ -2,9 +2,8 @@
 
 Each polygon is cut into horizontal slabs at the heights of its vertices, and the slabs into tiles
 at the lines of a grid. Within a tile, most edges are crossed by the ray of every point or of none,
-so a tile stores one parity bit and the two or three edges that pass through it. The test per point
-is then a hash lookup and a few comparisons in generated code, however many areas and vertices
-there are.
+so a tile stores one parity bit and the two or three edges that pass through it. A point then needs
+a hash lookup, a height check for each tile of its cell, and those few edges, all in generated code.
 """
 
 from dataclasses import dataclass, replace

@@ -1,12 +1,16 @@
 """Exact quantiles from histograms, so that no group's values are gathered in memory."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.operators.joins import join_lookup
 from zoneflow.workspace import materialize
 
+_ZOOM = 4096
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
@@ -40,27 +44,38 @@ def exact_quantiles(
 
 
 def lower_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, bucket_width: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    bucket_width: float,
+    max_sorted: int = 1_000_000,
 ) -> DataFrame:
     """Per key, the weighted lower ``median`` of a column with any number of distinct values.
 
-    A coarse histogram finds the bucket that holds the median, and only that bucket is sorted.
+    A coarse histogram finds the bucket that holds the median. Finer ones zoom in on that bucket
+    until it has no more than ``max_sorted`` values, and only those are sorted.
     """
-    histogram = materialize(
-        rows.groupBy(*keys, value)
-        .agg(F.sum(weight).alias("_count"))
-        .withColumn("_bucket", F.floor(F.col(value) / bucket_width))
-    )
-    buckets = histogram.groupBy(*keys, "_bucket").agg(F.sum("_count").alias("_count"))
-    rank_in_bucket = F.expr("(_total + 1) DIV 2 - (_up_to - _count)")
-    middle = (
-        _with_running_counts(buckets, keys, "_bucket")
-        .where(rank_in_bucket.between(1, F.col("_count")))
-        .select(*keys, "_bucket", rank_in_bucket.alias("_rank"))
-    )
-    in_middle = histogram.join(middle, [*keys, "_bucket"])
+    values = materialize(rows.groupBy(*keys, value).agg(F.sum(weight).alias("_count")))
+    # The median's rank among the values that are left; unknown until they have been counted.
+    values = values.withColumn("_rank", F.lit(None).cast("long"))
+    rank_in_bucket = F.expr("nvl(_rank, (_total + 1) DIV 2) - (_up_to - _count)")
+    n_left = math.inf
+    while n_left > max_sorted:
+        values = values.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
+        buckets = values.groupBy(*keys, "_rank", "_bucket").agg(
+            F.sum("_count").alias("_count"), F.count("*").alias("_n_values")
+        )
+        middle = materialize(
+            _with_running_counts(buckets, keys, "_bucket")
+            .where(rank_in_bucket.between(1, F.col("_count")))
+            .select(*keys, "_bucket", rank_in_bucket.alias("_rank"), "_n_values")
+        )
+        values = join_lookup(values.drop("_rank"), middle.drop("_n_values"), [*keys, "_bucket"])
+        n_left = middle.agg(F.max("_n_values")).first()[0] or 0
+        bucket_width /= _ZOOM
     return (
-        _with_running_counts(in_middle, [*keys, "_bucket"], value)
+        _with_running_counts(values, keys, value)
         .where("_up_to >= _rank")
         .groupBy(*keys)
         .agg(F.min(value).alias("median"))

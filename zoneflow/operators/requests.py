@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dwell import stay_columns
-from zoneflow.functions.slots import slot_numbers
-from zoneflow.functions.times import parse_bound, to_epoch
+from zoneflow.functions.geometry import cells_between
+from zoneflow.functions.slots import slot_numbers, slots_in
+from zoneflow.functions.times import DAY, parse_bound, to_epoch, truncate_to_hour
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.presence import slot_tallies
-from zoneflow.operators.routes import resolve_routes
+from zoneflow.operators.routes import resolve_routes, route_slots
 from zoneflow.parameters import PRESENCE_MODE, TABLE_NAME_PATTERN, TRANSITION_MODE, TimeRange
+from zoneflow.sources.pings import TIME_LIMIT
 
 
 def check_requests(requests: DataFrame, areas: DataFrame) -> DataFrame:
@@ -114,21 +116,57 @@ def request_tallies(points: DataFrame, requests: DataFrame, areas: DataFrame) ->
     return tallies.where((F.col("processing_choice") == PRESENCE_MODE) | in_result)
 
 
-def tally_width(tallies: DataFrame) -> int:
-    """The number of slots that :func:`request_tallies` has columns for."""
-    return sum(name.startswith("first_") for name in tallies.columns)
-
-
 def transitions_by_request(points: DataFrame, requests: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per valid transition request, device that follows its route, and slot."""
     tallies = request_tallies(points, requests, areas)
+    width = sum(name.startswith("first_") for name in tallies.columns)
     stays = ", ".join(
         f"struct({slot} AS slot, first_{slot} AS first, last_{slot} AS last, n_{slot} AS n_pings)"
-        for slot in slot_numbers(tally_width(tallies))
+        for slot in slot_numbers(width)
     )
     long = tallies.selectExpr("request_id", "climac", f"inline(array({stays}))")
-    slots = requests.selectExpr("request_id", "posexplode(route) AS (at, area_id)").selectExpr(
-        "request_id", "at + 1 AS slot", "area_id"
-    )
-    named = join_lookup(long, slots, ["request_id", "slot"])
+    named = join_lookup(long, route_slots(requests, "request_id"), ["request_id", "slot"])
     return named.select("request_id", "climac", "slot", "area_id", *stay_columns())
+
+
+def pings_by_request(pings: DataFrame, requests: DataFrame) -> DataFrame:
+    """``n_pings`` in each valid request's range, by a range join on the counts per time."""
+    block, time, low, high = 32 * DAY, F.col("time"), F.col("low"), F.col("high")
+    by_time = pings.groupBy("time").count().withColumn("block", F.floor(time / block))
+    bounds = ("greatest(start_epoch, 0) AS low", f"least(end_epoch, {TIME_LIMIT}) AS high")
+    ranges = (
+        requests.selectExpr("request_id", *bounds)
+        .where(low <= high)
+        .withColumn("block", F.explode(cells_between(low, high, block)))
+    )
+    matched = join_lookup(by_time, ranges, ["block"], condition=time.between(low, high))
+    return matched.groupBy("request_id").agg(F.sum("count").alias("n_pings"))
+
+
+def profiles_by_request(saved: DataFrame, requests: DataFrame) -> DataFrame:
+    """The arrival profiles of requests that have a ``case_id``, from one scan of the saved rows.
+
+    A profile covers the route's slots in the rows up to and including its own case, as if the
+    requests had run one after the other.
+    """
+    firsts = [f"struct({n} AS slot, area{n}_first_seen AS seen)" for n in slots_in(saved.columns)]
+    arrivals = saved.selectExpr("*", f"inline(array({', '.join(firsts)}))").where(
+        "seen IS NOT NULL"
+    )
+    asked = requests.selectExpr(
+        "request_id",
+        "case_id AS own_case",
+        "start_at",
+        "end_at",
+        "explode(sequence(1, n_slots)) AS slot",
+    )
+    is_covered = F.expr(
+        "(case_id IS NULL OR case_id <= own_case) AND (start_at IS NULL OR end_at IS NULL"
+        " OR (area1_first_seen >= start_at AND area1_last_seen <= end_at))"
+    )
+    return (
+        join_lookup(arrivals, asked, ["slot"], condition=is_covered)
+        .groupBy("request_id", "slot", truncate_to_hour(F.col("seen")).alias("hour"))
+        .agg(F.count("*").alias("n"))
+        .selectExpr("request_id", "concat('area', slot, '_first_seen') AS column_name", "hour", "n")
+    )

@@ -137,3 +137,9 @@ def resolve_routes(routes: DataFrame, key: str, areas: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.sort_array(kept)["area_id"].alias("route"))
     )
+
+
+def route_slots(routes: DataFrame, key: str) -> DataFrame:
+    """``(key, slot, area_id)`` for each slot of each resolved route."""
+    listed = routes.selectExpr(key, "posexplode(route) AS (at, area_id)")
+    return listed.selectExpr(key, "at + 1 AS slot", "area_id")

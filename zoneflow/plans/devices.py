@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.analytics import companions, devices, tracks
+from zoneflow.operators.transitions import area_transitions
+from zoneflow.plans import settings
 from zoneflow.site import Site
 from zoneflow.sources.pings import usable_pings
 
@@ -47,3 +49,13 @@ def travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_rotated_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the addresses that one phone used in turn, so that its journey counts once."""
     return companions.link_rotated_addresses(Site(spark, data_dir).points())
+
+
+def passenger_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers from check-in to the lounge, with suspects left out and rotated addresses joined.
+
+    The plain route test loses a passenger whose phone changes its address half-way.
+    """
+    site = Site(spark, data_dir)
+    phones = companions.under_first_address(devices.without_suspects(site.points()))
+    return area_transitions(phones, site.route(settings.CHECK_IN_TO_LOUNGE))

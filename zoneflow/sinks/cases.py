@@ -11,6 +11,7 @@ from zoneflow.functions.slots import encode_route
 from zoneflow.functions.times import timestamp_at
 from zoneflow.parameters import TimeRange
 from zoneflow.sinks.stores import TableStore
+from zoneflow.sources.schemas import no_rows
 
 REGISTRY = "odcase"
 RESULTS = "wifi_main"
@@ -74,6 +75,13 @@ class CaseBook:
         """The rows of all cases."""
         return self.store.read(RESULTS)
 
+    def ledger(self) -> DataFrame:
+        """``(request_id, case_id, saved)``: each request's case, and whether it is complete."""
+        if not self.store.exists(LEDGER):
+            return no_rows(self.store.spark, "request_id BIGINT, case_id BIGINT, saved BOOLEAN")
+        entries = self.store.read(LEDGER).groupBy("request_id", "case_id")
+        return entries.agg(F.max("saved").alias("saved"))
+
     def next_id(self) -> int:
         """An id above all in use, also by rows whose case was deleted and by reservations."""
         used = [

@@ -1,5 +1,7 @@
 """Declared schemas of a site's tables. Nothing is inferred from the data."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 _SAVED_SLOTS = ", ".join(
     f"area{slot}_first_seen TIMESTAMP_NTZ, area{slot}_last_seen TIMESTAMP_NTZ, "
     f"area{slot}_total BIGINT, area{slot}_category STRING"
@@ -32,3 +34,8 @@ DOCUMENT = "struct<CLIMAC: string, WINDOW_START: string, POSITION: string>"
 
 # The same fields in a collection whose connector or file format types them.
 COLLECTION = "CLIMAC STRING, WINDOW_START DOUBLE, POSITION STRING"
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that joins with it vanish."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)

@@ -17,6 +17,7 @@ from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import HOUR, to_epoch
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.sinks.batches import BatchTable
+from zoneflow.sinks.stores import ParquetStore
 from zoneflow.sources.pings import usable_pings
 from zoneflow.streaming.job import StreamJob
 
@@ -31,7 +32,8 @@ class TimelyJob(StreamJob):
     """Appends each result once, when it is final.
 
     The pings left out are counted in the observed metrics ``too_late`` and ``too_early``, which
-    every progress event of the query carries.
+    every progress event of the query carries. Each catch-up adds its sums to the table
+    ``left_out``.
     """
 
     def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
@@ -58,12 +60,11 @@ class TimelyJob(StreamJob):
 
     def catch_up(self) -> Counter[str]:
         left_out = super().catch_up()
-        log.log(
-            logging.WARNING if left_out else logging.INFO,
-            "Left out %d pings as too late and %d as too early",
-            left_out["too_late"],
-            left_out["too_early"],
-        )
+        counts = {reason: left_out[reason] for reason in ("too_late", "too_early")}
+        log.log(logging.WARNING if left_out else logging.INFO, "Pings left out: %s", counts)
+        columns = [F.lit(count).cast("long").alias(reason) for reason, count in counts.items()]
+        run = self.spark.range(0, 1, numPartitions=1).select(F.now().alias("reported_at"), *columns)
+        ParquetStore(self.spark, self.folder).append("left_out", run)
         return left_out
 
     def _timely_points(self) -> DataFrame:
