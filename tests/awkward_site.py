@@ -89,9 +89,8 @@ def _pings(chance: random.Random) -> list[tuple]:
                 [position(point)] * 90 + [None, "{'X': '1", position((-9999, 7e8))]
             )
             epoch = chance.choice([T0 + time] * 200 + [None, 0, (T0 + time) * 1000])
-            rows += [(device, epoch, text, at(time + chance.choice(DELAYS)))] * chance.choice(
-                [1] * 20 + [2]
-            )
+            row = (device, epoch, text, at(time + chance.choice(DELAYS)))
+            rows += [row] * chance.choice([1] * 20 + [2])
     chance.shuffle(rows)
     return [(ping_id, *row) for ping_id, row in enumerate(rows)]
 
@@ -150,9 +149,8 @@ def _cases(chance: random.Random) -> list[tuple]:
 
 def _saved_rows(chance: random.Random) -> list[tuple]:
     def stay(slot: int) -> tuple:
-        first = -chance.choice([49 * DAY - 6 * 3600, 2 * DAY + 6 * 3600]) + 30 * chance.randint(
-            -1, 3 * slot
-        )
+        bound = -chance.choice([49 * DAY - 6 * 3600, 2 * DAY + 6 * 3600])
+        first = bound + 30 * chance.randint(-1, 3 * slot)
         total, category = chance.choice(
             [(0, "Just Seen"), (9, "1-9"), (50, "50+")] * 9 + [(-1, "1-9")]
         )

@@ -9,9 +9,8 @@ from zoneflow.cli import main
 @pytest.fixture
 def run(spark, data_root, tmp_path):
     def command(*arguments):
-        assert main(
-            [*arguments, "--input", str(data_root / "sf0.001"), "--output", str(tmp_path)]
-        ) == 0
+        locations = ["--input", str(data_root / "sf0.001"), "--output", str(tmp_path)]
+        assert main([*arguments, *locations]) == 0
         return ParquetStore(spark, tmp_path)
 
     return command

@@ -37,19 +37,7 @@ def test_position_texts_with_a_point(spark):
 def test_position_texts_without_a_point(spark):
     texts = [None, "", "no fix", "[5, 3]", "[{'X': 5, 'Y': 3}]", "{'x': 5, 'y': 3}", "{'X': 5}"]
     texts += ["{'X': '5.0', 'Y': '3.0'" + end for end in ("", ",}", "}}", "}]", "} x", "},{}")]
-    values = [
-        "None",
-        "null",
-        "true",
-        "1+1",
-        "05.0",
-        "1e9",
-        "'nan'",
-        "'1d'",
-        "'0x1p3'",
-        "'5,5'",
-        "''",
-    ]
+    values = "None null true 1+1 05.0 1e9 'nan' '1d' '0x1p3' '5,5' ''".split()
     texts += ['{"X": ' + value + ', "Y": 3.0}' for value in values]
     assert points_of(spark, texts) == [NO_POINT] * len(texts)
 
@@ -94,18 +82,16 @@ def test_documents_with_fields_of_any_type(spark):
         "null": (None, None, "unreadable"),
     }
     decoded = decode_documents(frame(spark, enumerate(bodies), "n INT, body STRING"))
-    assert [row[1:] for row in rows_of(decoded, "n", "climac", "time", "fault")] == list(
-        bodies.values()
-    )
+    found = [row[1:] for row in rows_of(decoded, "n", "climac", "time", "fault")]
+    assert found == list(bodies.values())
 
 
 def test_one_bad_vertex_spoils_a_polygon(spark):
     good = '{"lng": "2", "lat": 1, "alt": 0}'
     texts = [f"[{good}]", good, "[]", f"[{good}, null]", f"[{good}, 5]", f'[{good}, {{"lat": 1}}]']
     areas = frame(spark, enumerate(texts), "id INT, cordinate STRING")
-    assert rows_of(polygon_vertices(areas)) == [(0, 1, 1, 2)] + [
-        (n, 0, None, None) for n in range(1, 6)
-    ]
+    spoilt = [(area_id, 0, None, None) for area_id in range(1, 6)]
+    assert rows_of(polygon_vertices(areas)) == [(0, 1, 1, 2), *spoilt]
 
 
 def test_polygons_that_are_decoded_already(spark):
@@ -137,9 +123,8 @@ def test_a_collection_is_read_through_any_format(spark, tmp_path):
 
 
 def test_range_bounds():
-    assert TimeRange.of("2024-03-04 00:00:00", datetime(2024, 3, 4, 0, 0, 1, 999)) == TimeRange(
-        T0, T0 + 1
-    )
+    end = datetime(2024, 3, 4, 0, 0, 1, 999)
+    assert TimeRange.of("2024-03-04 00:00:00", end) == TimeRange(T0, T0 + 1)
     assert TimeRange.of("2024-03-04 03:00:00", None, zone="Europe/Istanbul") == TimeRange(T0, None)
     assert not TimeRange(T0, None).is_bounded
 

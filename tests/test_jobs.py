@@ -107,9 +107,7 @@ def test_rows_are_not_written_if_their_case_is_not(spark, tmp_path):
 
 
 def test_requests_write_their_tables_cases_and_profiles(spark, tmp_path):
-    cases, presence = ParquetStore(spark, tmp_path / "cases"), ParquetStore(
-        spark, tmp_path / "presence"
-    )
+    cases, presence = (ParquetStore(spark, tmp_path / name) for name in ("cases", "presence"))
     outcomes = request_run(spark, cases).run_all(presence)
     assert [row[1] for row in rows_of(outcomes)] == [
         *("written", "no_match", "written"),

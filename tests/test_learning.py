@@ -10,15 +10,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.build import area_table, frame, ping_frame, rows_of
+from tests.build import T0, A, B, C, area_table, frame, ping_frame, rows_of
 from tests.compare import run_sql
-from zoneflow import AreaIndex, ParquetStore, Site
+from zoneflow import AreaIndex, ParquetStore, Route, Site
 from zoneflow.learning import arrivals, devices, journeys, next_area, outlines, sequences, transit
 from zoneflow.learning.viterbi import most_likely_states
 from zoneflow.plans.definitions import complete_sql
-from zoneflow.plans.runs import new_store
+from zoneflow.plans.outputs import new_store
 from zoneflow.plans.settings import TRAINING_CUT as CUT
 from zoneflow.sources.pings import usable_pings, usable_points
+from zoneflow.sources.schemas import TABLES
 from zoneflow.workspace import materialize
 
 SIGHTINGS = "climac STRING, area_id BIGINT, time BIGINT"
@@ -61,9 +62,9 @@ def test_held_out_devices_are_classified_without_their_labels(site, features):
     held_out = found[found.role == "test"]
     recall = (held_out.known_kind == held_out.predicted_kind).groupby(held_out.known_kind).mean()
     assert len(held_out) > 1000 and len(recall) == 4 and recall.mean() > 0.85
-    assert dict(zip(found.climac, found.predicted_kind)) == dict(
-        zip(blind.climac, blind.predicted_kind)
-    )
+    both = found.merge(blind, on="climac")
+    assert len(both) == len(found) == len(blind)
+    assert both.predicted_kind_x.equals(both.predicted_kind_y)
 
 
 def test_conflicting_labels_count_as_none(spark):
@@ -74,7 +75,7 @@ def test_conflicting_labels_count_as_none(spark):
         ("b", "visitor", False),
     ]
     rows += [("c", "staff", False), ("c", None, True), ("d", None, True)]
-    labels = frame(spark, rows, "climac STRING, device_kind STRING, holdout BOOLEAN")
+    labels = frame(spark, rows, TABLES["device_labels"])
     assert rows_of(devices.device_roles(labels)) == [
         ("a", "train", "staff"),
         ("c", "test", "staff"),
@@ -88,9 +89,8 @@ def test_segments_explain_most_of_the_variance(spark, features, tmp_path):
     profiles = (logs - logs.mean()) / logs.std(ddof=0)
     residuals = profiles - profiles.groupby(found.segment).transform("mean")
     assert (residuals**2).to_numpy().mean() < 0.15
-    assert rows_of(store.read("segments"), "segment", "n_devices") == list(
-        enumerate(np.bincount(found.segment))
-    )
+    sizes = list(enumerate(np.bincount(found.segment)))
+    assert rows_of(store.read("segments"), "segment", "n_devices") == sizes
 
 
 def test_transit_predictions_beat_the_median_and_never_look_ahead(site):
@@ -103,9 +103,8 @@ def test_transit_predictions_beat_the_median_and_never_look_ahead(site):
     best_constant = (found.actual_seconds - found.actual_seconds.median()).abs().median()
     assert (found.actual_seconds - found.predicted_seconds).abs().median() < 0.8 * best_constant
     both = early.merge(found, on="climac")
-    assert len(both) == len(early) > 100 and both.predicted_seconds_x.equals(
-        both.predicted_seconds_y
-    )
+    assert len(both) == len(early) > 100
+    assert both.predicted_seconds_x.equals(both.predicted_seconds_y)
 
 
 def test_the_forecast_beats_a_flat_mean_and_never_looks_ahead(sightings):
@@ -117,12 +116,10 @@ def test_the_forecast_beats_a_flat_mean_and_never_looks_ahead(sightings):
         sightings.where(F.col("time") < CUT),
     )
     best_flat = found.groupby("area_id").actual.transform("mean")
-    assert np.linalg.norm(found.forecast - found.actual) < 0.75 * np.linalg.norm(
-        best_flat - found.actual
-    )
-    assert set(found.groupby("area_id").size()) == {96} and found.hour.min() == pd.Timestamp(
-        CUT, unit="s"
-    )
+    flat_error = np.linalg.norm(best_flat - found.actual)
+    assert np.linalg.norm(found.forecast - found.actual) < 0.75 * flat_error
+    assert set(found.groupby("area_id").size()) == {96}
+    assert found.hour.min() == pd.Timestamp(CUT, unit="s")
     assert found.forecast.equals(blind.forecast) and blind.actual.sum() == 0
 
 
@@ -146,6 +143,27 @@ def test_next_areas_beat_the_most_frequent_target_and_never_look_ahead(site, sig
     assert len(both) == len(early) > 1000 and both.predicted_area_x.equals(both.predicted_area_y)
 
 
+def test_models_cope_with_a_single_example(spark, tmp_path):
+    walks = {
+        "past": [(A, 0), (B, 600)],
+        "next": [(A, CUT - T0), (C, CUT - T0 + 30), (B, CUT - T0 + 60)],
+    }
+    pings, areas, store = ping_frame(spark, walks), area_table(spark), ParquetStore(spark, tmp_path)
+    points = usable_points(pings)
+    sightings = materialize(AreaIndex.build(areas).join(points))
+    features = devices.device_features(pings, sightings)
+    labels = frame(spark, [("past", "staff", None)], TABLES["device_labels"])
+
+    kinds = devices.classify_devices(features, labels, store)
+    assert rows_of(kinds, "predicted_kind") == [("staff",), ("staff",)]
+    segments = devices.segment_devices(features.where("climac = 'past'"), store)
+    assert rows_of(segments, "segment") == [(0,)]
+    transits = transit.predict_transit_time(points, Route.load(areas, [10, 20]), CUT, store)
+    assert rows_of(transits, "actual_seconds", "predicted_seconds") == [(60, 600)]
+    hops = next_area.predict_next_area(sightings, areas, CUT, store)
+    assert rows_of(hops, "from_area", "predicted_area") == [(30, 20), (40, 20)]
+
+
 def test_a_backward_trip_and_an_endless_stay_rank_first(spark, tmp_path):
     def trip(device, way, start=0):
         return [(device, area_id, start + 30 * step) for step, area_id in enumerate(way)]

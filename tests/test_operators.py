@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -38,9 +39,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, no_broadcast, how):
     lookup = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key INT, value STRING")
-    assert rows_of(join_lookup(skewed, lookup, ["key"], how)) == rows_of(
-        skewed.join(lookup, "key", how)
-    )
+    plain = skewed.join(lookup, "key", how)
+    assert rows_of(join_lookup(skewed, lookup, ["key"], how)) == rows_of(plain)
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, no_broadcast, many_partitions):
@@ -63,9 +63,8 @@ def test_the_previous_row_is_found_across_blocks(spark, many_partitions, block_w
 def test_a_recent_row_is_found_across_a_seam(spark):
     times = [BLOCK_SECONDS - 300, BLOCK_SECONDS, 2 * BLOCK_SECONDS - 1, 2 * BLOCK_SECONDS + 300]
     linked = with_recent_previous(frame(spark, zip(times), "time BIGINT"), [], [], 300)
-    assert rows_of(linked, "time", "previous.time") == list(
-        zip(times, [None, times[0], None, None])
-    )
+    previous = [None, times[0], None, None]
+    assert rows_of(linked, "time", "previous.time") == list(zip(times, previous))
 
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions):
@@ -114,3 +113,11 @@ def test_scratch_tables_go_to_the_session_s_checkpoint_folder(spark, tmp_path):
     stored = workspace.materialize(session.range(3))
     assert stored.count() == 3
     assert all(str(tmp_path) in path for path in stored.inputFiles())
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_folder(cluster)

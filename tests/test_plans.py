@@ -11,7 +11,7 @@ PLANS = all_plans()
 
 @pytest.mark.parametrize("plan", PLANS)
 def test_plan_gives_the_rows_of_its_definition(plan, plan_results, site_dir):
-    """Estimates and models have no definition. They must run here, and are judged elsewhere."""
+    """Estimates and models have no definition. They must run here, and are tested elsewhere."""
     rows = plan_results[plan].result()
     if plan in defined_plans():
         assert_same_rows(rows, run_sql(definition(plan), site_dir))

@@ -58,11 +58,9 @@ def test_cases_of_different_widths_share_one_results_table(spark, book):
             ping_frame(spark), area_table(spark), book, description, route, time_range
         )
 
-    assert [save("It's 'two'", [99, 10, 20]), save("", [10, 50]), save(None, [10, 20, 30])] == [
-        1,
-        None,
-        2,
-    ]
+    assert save("It's 'two'", [99, 10, 20]) == 1
+    assert save("Nobody", [10, 50]) is None
+    assert save(None, [10, 20, 30]) == 2
     assert rows_of(book.registry()) == [
         (1, "It's 'two'", 10, "[20]", at(0), at(7200)),
         (2, None, 10, "[20, 30]", at(0), at(7200)),

@@ -159,15 +159,15 @@ def _mutual_best_handovers(tracks: DataFrame) -> DataFrame:
     is_near = gap.between(1, HANDOVER_SECONDS) & (_squared_distance() <= HANDOVER_METRES**2)
     others = _as_other(starts, [*keys, "other_time"])
     candidates = salted_join(others, finishes, keys, condition=is_near, rows_per_salt=CROWD_SIZE)
-    # Every candidate is judged twice: by the finishing device, looking forward, and by the other.
-    views = "stack(2, true, climac, other, false, other, climac) AS (forward, judge, choice)"
+    # Every candidate is ranked twice: by the finishing device, looking forward, and by the other.
+    views = "stack(2, true, climac, other, false, other, climac) AS (forward, chooser, choice)"
     return (
         candidates.select(gap.alias("gap"), _squared_distance().alias("distance"), F.expr(views))
-        .groupBy("forward", "judge")
+        .groupBy("forward", "chooser")
         .agg(F.min(F.struct("gap", "distance", "choice"))["choice"].alias("choice"))
         .groupBy(
-            F.expr("IF(forward, choice, judge) AS node"),
-            F.expr("IF(forward, judge, choice) AS parent"),
+            F.expr("IF(forward, choice, chooser) AS node"),
+            F.expr("IF(forward, chooser, choice) AS parent"),
         )
         .count()
         .where(F.col("count") == 2)

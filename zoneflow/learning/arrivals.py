@@ -40,6 +40,7 @@ def forecast_hourly_arrivals(
     )
     history = counts.where(hour_no < 0)
 
+    # At most one row per hour of the history.
     site = np.zeros(n_past)
     for past_hour, n in history.groupBy(hour_no).agg(F.sum("count")).collect():
         site[n_past + past_hour] = n

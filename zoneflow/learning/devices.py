@@ -145,7 +145,10 @@ def segment_devices(
         if profiles.isEmpty():
             segmented = devices.withColumns({**scores, "segment": F.lit(0)})
         else:
-            k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=1e-2)
+            # The default solver fails when there are fewer profiles than segments.
+            k_means = KMeans(
+                k=n_segments, weightCol="count", predictionCol="segment", tol=1e-2, solver="row"
+            )
             models = [k_means.setSeed(_SEED + start).fit(profiles) for start in range(n_starts)]
             best = min(models, key=lambda model: model.summary.trainingCost)
             segmented = best.transform(assembler.transform(devices.withColumns(scores)))

@@ -6,7 +6,7 @@ from zoneflow.analytics import floor, flows, network, occupancy, sketches
 from zoneflow.functions.positions import with_point
 from zoneflow.operators.presence import presence_by_area
 from zoneflow.plans import settings
-from zoneflow.plans.runs import new_store
+from zoneflow.plans.outputs import new_store
 from zoneflow.site import Site
 
 

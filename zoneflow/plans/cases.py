@@ -6,7 +6,7 @@ from zoneflow.analytics import saved
 from zoneflow.jobs import upkeep
 from zoneflow.operators import profiles
 from zoneflow.plans import settings
-from zoneflow.plans.runs import new_catalog_store, new_store
+from zoneflow.plans.outputs import new_catalog_store, new_store
 from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
 from zoneflow.site import Site
 

@@ -8,7 +8,7 @@ from zoneflow.jobs import upkeep
 from zoneflow.jobs.feed import DocumentArchive, PingTable
 from zoneflow.jobs.incremental import DailyPresence, PresenceByLoad
 from zoneflow.plans import settings
-from zoneflow.plans.runs import new_store
+from zoneflow.plans.outputs import new_store
 from zoneflow.site import Site
 from zoneflow.workspace import new_folder
 

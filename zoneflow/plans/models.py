@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.learning import arrivals, devices, journeys, next_area, outlines, sequences, transit
-from zoneflow.plans.runs import new_store
+from zoneflow.plans.outputs import new_store
 from zoneflow.plans.settings import TRAINING_CUT
 from zoneflow.site import Site
 from zoneflow.sources.pings import usable_pings

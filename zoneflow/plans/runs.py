@@ -1,7 +1,5 @@
 """Presence and transition runs, from stored pings to saved tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.jobs.feed import newest_pings
@@ -11,28 +9,11 @@ from zoneflow.operators import profiles
 from zoneflow.operators.transitions import area_transitions
 from zoneflow.parameters import TRANSITION_MODE, TimeRange
 from zoneflow.plans import settings
-from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
+from zoneflow.plans.outputs import copy_of_cases, new_catalog_store, new_store
+from zoneflow.sinks.cases import RESULTS
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore, embedded_database
-from zoneflow.sinks.stores import CatalogStore, ParquetStore
 from zoneflow.site import Site
 from zoneflow.sources.pings import usable_points
-from zoneflow.workspace import new_folder
-
-
-def new_store(spark: SparkSession, purpose: str) -> ParquetStore:
-    """An empty store of Parquet tables in the shared folder."""
-    return ParquetStore(spark, new_folder(spark, purpose))
-
-
-def new_catalog_store(spark: SparkSession, purpose: str) -> CatalogStore:
-    """An empty catalog database whose tables lie in the shared folder."""
-    return CatalogStore(spark, f"zoneflow_{uuid.uuid4().hex}", new_folder(spark, purpose))
-
-
-def copy_of_cases(site: Site) -> CaseBook:
-    """A working copy of the site's saved cases, so that the originals stay as they are."""
-    book = CaseBook(new_store(site.spark, "cases"))
-    return book.start_from(site.table(REGISTRY), site.table(RESULTS))
 
 
 def run_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,5 +25,5 @@ REPORTING_RANGE = TimeRange.of("2024-03-04 06:00:00", "2024-03-17 18:00:00")
 SAVED_RANGE = TimeRange.of("2024-01-15 06:00:00", "2024-03-01 18:00:00")
 FEED_DAY = TimeRange.of("2024-03-18 00:00:00", "2024-03-18 23:59:59")
 
-# Models learn from the pings before this moment and are judged on those from then on.
+# Models learn from the pings before this moment and are evaluated on those from then on.
 TRAINING_CUT = epoch_seconds("2024-03-14 00:00:00")

@@ -12,7 +12,7 @@ from zoneflow.functions.positions import with_point
 from zoneflow.operators import presence, profiles, transitions
 from zoneflow.operators.routes import resolve_routes
 from zoneflow.plans import routes, settings
-from zoneflow.plans.runs import copy_of_cases, new_catalog_store, new_store
+from zoneflow.plans.outputs import copy_of_cases, new_catalog_store, new_store
 from zoneflow.sinks import cases, stores
 from zoneflow.sinks.cases import REGISTRY, RESULTS, Case
 from zoneflow.site import Site
@@ -166,12 +166,6 @@ def filter_ordered_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.keep_followers(rows, len(slots.slots_in(rows.columns)))
 
 
-def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings under their document field names, lower-cased as every write does."""
-    documents = project_positions(spark, data_dir).toDF("CLIMAC", "WINDOW_START", "POSITION")
-    return stores.lowercase_columns(documents)
-
-
 def attach_case_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The followers of a route, tagged with the id that the site's next case would get."""
     case_id = cases.CaseBook(stores.ParquetStore(spark, data_dir)).next_id()

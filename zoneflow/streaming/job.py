@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow import files
 
-# State grows with the devices, so it is kept on disk rather than on the executors' heaps.
+# State grows with the devices, so it is kept on disk rather than on the executors' heaps. Sessions
+# are merged before the shuffle, so that a busy address sends few rows into it.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # A running query uploads only its changes. One that stops after each catch-up does not live long
@@ -77,6 +79,9 @@ class StreamJob(ABC):
             settings |= _LONG_RUNNING_DEFAULTS
         if files.is_local(self.spark, self.checkpoint):
             settings |= _LOCAL_DISK_DEFAULTS
+        if (context := self.spark.sparkContext).master.startswith("local"):
+            # Every partition has a state store of its own, and they are never coalesced.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -4,6 +4,10 @@ These jobs take their input in any order and keep a table current by upserts. Th
 watermark, as a first sighting is never final.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +88,8 @@ class LivePings(_UpsertJob):
 
     def _plan(self) -> DataFrame:
         is_faulty = F.col("fault").isNotNull()
-        messages = with_point(decode_documents(self.source.dropDuplicates(["message_id"])))
+        delivered = _thin_out_copies(self.source, "message_id").dropDuplicates(["message_id"])
+        messages = with_point(decode_documents(delivered))
         version = F.struct("message_id", "climac", "time", "x", "y", "fault", "body")
         # Each faulty message is a group of its own, so one query serves both tables.
         return (
@@ -106,6 +111,21 @@ class LivePings(_UpsertJob):
             self._table.upsert(number, pings.select(*columns))
 
 
+def _thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so a flood of redeliveries of one message
+    would all land in one task.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 class LiveArrivals(StreamJob):
     """First arrivals per area and hour. A late, earlier ping moves its device to the earlier hour.
 
