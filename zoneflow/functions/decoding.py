@@ -35,6 +35,8 @@ def with_json(
     """
     options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
     items = f"from_json(concat('[', {text}, ',null]'), 'array<{value_type}>', {options})"
+    # This call is interpreted, not compiled, so rows without text should not even reach it.
+    items = f"IF({text} IS NULL, NULL, {items})"
     first_of_two = F.expr(f"IF(size({name}) = 2, {name}[0], NULL)")
     return rows.withColumn(name, F.expr(items)).withColumn(name, first_of_two)
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, MapType, StringType, StructType
 from zoneflow.functions.decoding import number_sql, point_sql, text_sql, with_fields, with_json
 
 # Spellings that nearly all positions have, with # for a number. Cutting the numbers out of these
-# is about four times as fast as the JSON parser, which reads every other text.
+# is about three times as fast as the JSON parser, which reads every other text.
 COMMON_LAYOUTS = (
     "{'X': '#', 'Y': '#'}",
     '{"X": #, "Y": #}',

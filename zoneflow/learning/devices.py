@@ -12,7 +12,7 @@ from zoneflow.functions.times import hour_of_day, to_day
 from zoneflow.learning.reports import report
 from zoneflow.operators.presence import overall_tallies
 from zoneflow.sinks.stores import ParquetStore, TableStore
-from zoneflow.workspace import cached, materialize
+from zoneflow.workspace import materialize
 
 PROFILE = ("n_pings", "main_total", "n_days", "n_areas")
 
@@ -140,18 +140,18 @@ def segment_devices(
     }
     assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
 
-    profiles = assembler.transform(devices.groupBy(*PROFILE).count().withColumns(scores))
-    with cached(profiles):
-        if profiles.isEmpty():
-            segmented = devices.withColumns({**scores, "segment": F.lit(0)})
-        else:
-            # The default solver fails when there are fewer profiles than segments.
-            k_means = KMeans(
-                k=n_segments, weightCol="count", predictionCol="segment", tol=1e-2, solver="row"
-            )
-            models = [k_means.setSeed(_SEED + start).fit(profiles) for start in range(n_starts)]
-            best = min(models, key=lambda model: model.summary.trainingCost)
-            segmented = best.transform(assembler.transform(devices.withColumns(scores)))
+    profiles = materialize(devices.groupBy(*PROFILE).count())
+    scored, examples = (
+        assembler.transform(rows.withColumns(scores)) for rows in (devices, profiles)
+    )
+    if profiles.isEmpty():
+        segmented = scored.withColumn("segment", F.lit(0))
+    else:
+        # The default solver fails when there are fewer profiles than segments.
+        k_means = KMeans(k=n_segments, weightCol="count", tol=1e-2, solver="row")
+        models = [k_means.setSeed(_SEED + start).fit(examples) for start in range(n_starts)]
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        segmented = best.transform(scored).withColumnRenamed("prediction", "segment")
     means = [F.avg(name).alias(f"mean_{name}") for name in (*PROFILE, *scores)]
     report(
         store, "segments", segmented.groupBy("segment").agg(F.count("*").alias("n_devices"), *means)
