@@ -2,8 +2,11 @@
 
 import pytest
 
+from tests.build import WALKS, area_table, frame, ping_rows, rows_of
 from zoneflow import ParquetStore
 from zoneflow.cli import main
+from zoneflow.sinks.batches import KeyedTable
+from zoneflow.sources.schemas import TABLES
 
 
 @pytest.fixture
@@ -35,6 +38,17 @@ def test_a_plan_is_saved_under_its_name(run):
     assert run("run", "hourly_arrivals").read("hourly_arrivals").count() > 0
 
 
+def test_a_stream_catches_up_with_its_inbox_once(spark, tmp_path):
+    site = ParquetStore(spark, tmp_path)
+    site.append("area", area_table(spark))
+    site.append("pings", frame(spark, ping_rows(WALKS), TABLES["pings"]))
+    locations = ["--input", site.folder, "--inbox", site.path("pings"), "--output", site.folder]
+    for _ in range(2):
+        main(["stream", "transitions", "--areas", "10", "20", *locations])
+    followers = KeyedTable(spark, tmp_path / "result", ["climac"]).read()
+    assert rows_of(followers, "climac", "area1_total") == [("a", 2), ("g", 2)]
+
+
 def test_invalid_parameters_end_with_a_usage_error(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("presence", "--areas", "102", "--table", "no such; name")

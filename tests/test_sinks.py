@@ -116,3 +116,7 @@ def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
     assert (tmp_path / "snapshots").exists()
     for before in (1, 3, 4, 6):
         assert dict(table.read(before).collect()) == states[before]
+
+    unneeded = table.superseded()
+    in_use = " ".join(table.read().inputFiles() + table.read(before=5).inputFiles())
+    assert len(unneeded) == 4 and not any(path in in_use for path in unneeded)

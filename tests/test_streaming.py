@@ -20,7 +20,7 @@ from zoneflow.sources.pings import as_pings
 from zoneflow.sources.schemas import TABLES
 from zoneflow.streaming.events import LiveCrossings, LiveDwellAlerts, LiveTransits
 from zoneflow.streaming.running import LiveArrivals, LivePings, LiveTransitions
-from zoneflow.streaming.windows import LiveVisits
+from zoneflow.streaming.windows import LiveOccupancy, LiveVisits
 
 HOUR = 3600
 
@@ -123,6 +123,22 @@ def test_a_ping_delayed_to_the_limit_joins_two_visits(inbox, index, tmp_path):
         job.catch_up()
 
 
+def test_a_running_query_and_a_catch_up_share_their_state(inbox, index, tmp_path):
+    job = LiveOccupancy(inbox.pings, index, tmp_path)
+    inbox.put(ping_rows({"a": [(A, 0), (A, 299)]}))
+    query = job.start(processingTime="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert job.read().isEmpty() and job.pending().count() == 3
+    inbox.deliver(job, a=[(A, 300)], b=[(A, 300)], clock=[(B, 9 * HOUR)])
+    assert rows_of(job.read(), "period_start", "n_devices", "n_pings") == [
+        (at(-600), 1, 2),
+        (at(-300), 2, 4),
+        (at(0), 2, 4),
+        (at(300), 2, 2),
+    ]
+
+
 def test_crossings_come_in_true_time_order_and_outlast_silence(inbox, index, tmp_path):
     job = LiveCrossings(inbox.pings, index, tmp_path)
     inbox.deliver(job, a=[(A, 0), (A, 60)], clock=[(NOWHERE, 30 + HOUR)])

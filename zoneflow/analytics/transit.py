@@ -197,9 +197,10 @@ def transitions_per_trip(points: DataFrame, route: Route, trip_gap: int = TRIP_G
 
 def sightings_by_pair(sightings: DataFrame, pairs: Sequence[AreaPair]) -> DataFrame:
     """``(climac, from_area, to_area, time, in_from, in_to)`` per sighting and pair it concerns."""
-    with_pairs = sightings.select(
-        "*", F.inline(F.array(*[F.struct(*_pair_columns(*p)) for p in pairs]))
-    )
+    if not pairs:
+        raise ValueError("At least one pair of areas is needed")
+    listed = F.array(*[F.struct(*_pair_columns(*pair)) for pair in pairs])
+    with_pairs = sightings.select("*", F.inline(listed))
     return with_pairs.selectExpr(
         "climac",
         "from_area",

@@ -5,6 +5,7 @@ import json
 import logging
 import time
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,29 @@ from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore
 from zoneflow.sinks.stores import CatalogStore, ParquetStore, TableStore
 from zoneflow.site import COLLECTIONS, Site
-from zoneflow.sources.pings import read_collection, usable_points
+from zoneflow.sources.pings import as_pings, read_collection, usable_points
+from zoneflow.sources.schemas import TABLES
+from zoneflow.streaming.events import LiveCrossings, LiveDwellAlerts, LiveTransits
+from zoneflow.streaming.job import StreamJob
+from zoneflow.streaming.running import LiveArrivals, LivePings, LivePresence, LiveTransitions
+from zoneflow.streaming.windows import LiveOccupancy, LiveVisits
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 200
 
+_STREAMS = {
+    "documents": LivePings,
+    "presence": LivePresence,
+    "transitions": LiveTransitions,
+    "arrivals": LiveArrivals,
+    "occupancy": LiveOccupancy,
+    "visits": LiveVisits,
+    "crossings": LiveCrossings,
+    "alerts": LiveDwellAlerts,
+    "transits": LiveTransits,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Invalid parameters end it with status 2, and a failed job raises."""
@@ -87,6 +105,29 @@ def _requests(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(store.read("request_outcomes").orderBy("request_id"))
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = _stream_job(Site(spark, options.input), options)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _stream_job(site: Site, options: argparse.Namespace) -> StreamJob:
+    job_type = _STREAMS[options.job]
+    table = "ping_feed" if job_type is LivePings else "pings"
+    source = site.spark.readStream.schema(TABLES[table]).parquet(options.inbox)
+    if job_type is LivePings:
+        return LivePings(source, options.output)
+    pings = as_pings(source, position=COLLECTIONS["pings"])
+    if job_type in (LivePresence, LiveTransitions):
+        return job_type(pings, site.route(options.areas), options.output)
+    if job_type is LiveTransits:
+        pairs = list(pairwise(options.areas))
+        return LiveTransits(pings, site.index_along(pairs), options.output, pairs)
+    return job_type(pings, site.index, options.output)
+
+
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
     _store(spark, options).append(options.plan, all_plans()[options.plan](spark, options.input))
 
@@ -174,6 +215,16 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--case", type=int, help="count only this case")
 
     command("requests", _requests, "run every request of the input", site, pings, output)
+
+    stream = command("stream", _stream, "follow a folder of new Parquet files", site)
+    stream.add_argument("job", choices=list(_STREAMS))
+    stream.add_argument("--inbox", required=True, help="folder where new pings or messages land")
+    stream.add_argument("--output", required=True, help="folder for the checkpoint and the tables")
+    stream.add_argument(
+        "--areas", type=int, nargs="*", default=[], help="the route, if one is used"
+    )
+    stream.add_argument("--every", help="such as '5 minutes'; without it, catch up once and stop")
+
     plan = command("run", _run_plan, "run a ready-made plan and save its result", site, output)
     plan.add_argument(
         "plan", choices=list(all_plans()), metavar="PLAN", help="see the list command"

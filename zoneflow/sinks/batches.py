@@ -124,6 +124,14 @@ class KeyedTable:
         batches = [batch for batch in self.upserts() if batch.number == number]
         return self._changes.read(batches).drop("_upsert")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last upsert needs any more."""
+        last = self._changes.last()
+        if last is None or (base := self._snapshots.last(before=last.number)) is None:
+            return []
+        stored = self._snapshots.batches() + self.upserts()
+        return [batch.path for batch in stored if batch.number <= base.number and batch != base]
+
     def _parts(self, before: int | None = None) -> tuple[list[Batch], list[Batch]]:
         changes = [batch for batch in self.upserts() if before is None or batch.number < before]
         if snapshot := self._snapshots.last(before):

@@ -53,6 +53,9 @@ class _EventJob(TimelyJob):
         number = self._table.last().number + 1
         return self._events(self._moments_before(number), self._horizon(number), TIME_LIMIT, number)
 
+    def superseded(self) -> list[str]:
+        return [batch.path for batch in self._moments.batches()[:-2]]
+
     def _write(self, batch: DataFrame, number: int) -> None:
         start = self._horizon(number)
         if self._moments.has(number):
@@ -86,6 +89,9 @@ class LiveCrossings(_EventJob):
         super().__init__(pings, index, folder)
         self._whereabouts = KeyedTable(self.spark, f"{self.folder}/whereabouts", ["climac"])
 
+    def superseded(self) -> list[str]:
+        return super().superseded() + self._whereabouts.superseded()
+
     def _plan(self) -> DataFrame:
         located = self._index.join(self._timely_points().where("x IS NOT NULL"), "left")
         return located.select("climac", "time", "area_id")

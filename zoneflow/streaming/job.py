@@ -66,6 +66,10 @@ class StreamJob(ABC):
         it was written before: that is when Spark commits the state and counts the metrics.
         """
 
+    def superseded(self) -> list[str]:
+        """The job's folders that are no longer needed. It never deletes them itself."""
+        return []
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = (

@@ -36,6 +36,9 @@ class _UpsertJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def superseded(self) -> list[str]:
+        return self._table.superseded()
+
     def _write(self, batch: DataFrame, number: int) -> None:
         if self._table.has(number):
             evaluate(batch)
@@ -142,6 +145,9 @@ class LiveArrivals(StreamJob):
     def read(self) -> DataFrame:
         return self._profile.read()
 
+    def superseded(self) -> list[str]:
+        return self._arrivals.superseded() + self._profile.superseded()
+
     def _plan(self) -> DataFrame:
         return self._index.join(usable_points(self.source)).select("climac", "area_id", "time")
 
