@@ -64,6 +64,15 @@ def test_rotating_or_closing_a_ring_changes_nothing(spark, ring):
     assert rows_of(found) == brute_force(dict.fromkeys(rings, ring), points)
 
 
+def test_a_giant_area_leaves_the_cells_small(spark):
+    rings, points = tangles(8, 4)
+    rings[99] = [(-9e8, -9e8), (9e8, 9e8), (-9e8, 9e8)]
+    points += [(x * 7e7, y * 7e7) for x, y in points]
+    index = AreaIndex.build(area_table(spark, rings))
+    assert index.grid.cell_size < 5
+    assert rows_of(index.join(frame(spark, points, POINTS))) == brute_force(rings, points)
+
+
 def test_an_index_too_large_to_broadcast_gives_the_same(spark, no_broadcast):
     rings, points = tangles(5, 5)
     points += [(0.5, 0.5)] * len(points)

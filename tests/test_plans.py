@@ -1,5 +1,7 @@
 """Every plan against its SQL definition, on the site that ``--site`` names."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -30,3 +32,5 @@ def test_main_plans_on_the_sample_tables(name, spark, data_root):
 def test_every_definition_belongs_to_a_documented_plan():
     assert set(defined_plans()) <= PLANS.keys()
     assert all(plan.__doc__ for plan in PLANS.values())
+    catalogue = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in catalogue] == []

@@ -121,7 +121,7 @@ def nearest_area(points: DataFrame, areas: DataFrame, index: AreaIndex) -> DataF
 
     Among equally near areas the lowest id wins.
     """
-    size = index.cell_size
+    size = index.grid.cell_size
     strays = materialize(index.outside(points).select("ping_id", "x", "y", *cell_columns(size)))
     edges = (
         polygons(areas)

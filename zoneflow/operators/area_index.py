@@ -11,17 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.operators.grid import Grid
 from zoneflow.operators.joins import join_lookup
 from zoneflow.sources.areas import polygons
 from zoneflow.workspace import materialize
 
-# How many cells span a polygon of typical size. The typical size is a root mean square, so the
-# polygons have at most (_CELLS_ACROSS + 3) ** 2 cells each on average, whatever their units.
-_CELLS_ACROSS = 6
-
-# Cell numbers must fit into 32 bits.
-_MAX_CELL_NUMBER = 2**30
-
 # If some tile has more edges, a loop over them replaces the written-out tests, which would grow
 # too long for the JVM to compile.
 _MAX_UNROLLED_EDGES = 6
@@ -41,7 +35,7 @@ class AreaIndex:
     """
 
     tiles: DataFrame
-    cell_size: float
+    grid: Grid
     odd_crossings_sql: str
     n_bytes: int
 
@@ -49,24 +43,20 @@ class AreaIndex:
     def build(cls, areas: DataFrame) -> "AreaIndex":
         """Index the polygons of an area table."""
         shapes = _shapes(areas)
-        typical_extent, reach = shapes.selectExpr(
-            "sqrt(avg(pow(greatest(x_max - x_min, y_max - y_min), 2)))",
-            "max(greatest(-x_min, x_max, -y_min, y_max))",
-        ).first()
-        size = max((typical_extent or 1.0) / _CELLS_ACROSS, (reach or 0.0) / _MAX_CELL_NUMBER)
-        tiles = materialize(_tiles(shapes, size))
+        grid = Grid.fitting(shapes)
+        tiles = materialize(_tiles(shapes, grid))
         n_tiles, max_edges = tiles.selectExpr("count(*)", "nvl(max(size(_edges)), 0)").first()
         n_bytes = n_tiles * (128 + 56 * max_edges)
         if max_edges > _MAX_UNROLLED_EDGES:
             loop = f"aggregate(_edges, _odd, (odd, edge) -> odd != {_crosses_sql('edge.')})"
-            return cls(tiles, size, loop, n_bytes)
+            return cls(tiles, grid, loop, n_bytes)
 
         fields, parity = [], "_odd"
         for at in range(max_edges):
             for name, absent in _NO_EDGE.items():
                 fields.append(f"nvl(get(_edges, {at}).{name}, {absent}) AS _edge{at}_{name}")
             parity = f"({parity} != {_crosses_sql(f'_edge{at}_')})"
-        return cls(tiles.selectExpr("*", *fields), size, parity, n_bytes)
+        return cls(tiles.selectExpr("*", *fields), grid, parity, n_bytes)
 
     def only(self, *area_ids: int) -> "AreaIndex":
         """The part of the index that covers the given areas."""
@@ -107,7 +97,7 @@ class AreaIndex:
         return self._match(twice, "anti", "outside").select(twice.columns)
 
     def _match(self, points: DataFrame, how: str, also: str = "true") -> DataFrame:
-        cells = [f"{_cell_sql(axis, self.cell_size)} AS _cell_{axis}" for axis in "xy"]
+        cells = [f"{self.grid.cell_sql(axis, axis)} AS _cell_{axis}" for axis in "xy"]
         in_slab = "y > _low AND y <= _high AND NOT isnan(x)"
         return join_lookup(
             points.selectExpr("*", *cells),
@@ -119,10 +109,6 @@ class AreaIndex:
         )
 
 
-def _cell_sql(value: str, size: float) -> str:
-    return f"try_cast(floor(({value}) / {size!r}D) AS INT)"
-
-
 def _intersection_sql(edge: str, y: str) -> str:
     """The x of an edge at a height; ``edge`` is the prefix of its fields.
 
@@ -141,9 +127,9 @@ def _shapes(areas: DataFrame) -> DataFrame:
     return polygons(areas).where("vertices IS NOT NULL").selectExpr("*", *box)
 
 
-def _tiles(shapes: DataFrame, size: float) -> DataFrame:
+def _tiles(shapes: DataFrame, grid: Grid) -> DataFrame:
     def cell_of_edge(y: str) -> str:
-        return _cell_sql(f"least(edge.x_max, {_intersection_sql('edge.', y)})", size)
+        return grid.cell_sql("x", f"least(edge.x_max, {_intersection_sql('edge.', y)})")
 
     edges = (
         shapes.selectExpr("*", "sort_array(array_distinct(vertices.y)) AS heights")
@@ -153,7 +139,7 @@ def _tiles(shapes: DataFrame, size: float) -> DataFrame:
         .selectExpr(
             "area_id AS _area_id",
             "(x_max - x_min) * (y_max - y_min) AS _box_size",
-            f"{_cell_sql('x_min', size)} - 1 AS leftmost",
+            f"{grid.cell_sql('x', 'x_min')} - 1 AS leftmost",
             "heights",
             "struct(a.x AS x1, a.y AS y1, b.x - a.x AS dx, b.y - a.y AS dy,"
             " greatest(a.x, b.x) AS x_max) AS edge",
@@ -161,13 +147,14 @@ def _tiles(shapes: DataFrame, size: float) -> DataFrame:
             " array_position(heights, greatest(a.y, b.y)) - 1)) AS slab",
         )
     )
+    bottom_row, top_row = grid.cell_sql("y", "_low"), grid.cell_sql("y", "_high")
     in_tiles = (
         edges.selectExpr("*", "heights[slab - 1] AS _low", "heights[slab] AS _high")
         .selectExpr(
             "*",
             f"{cell_of_edge('_low')} AS at_low",
             f"{cell_of_edge('_high')} AS at_high",
-            f"explode(sequence({_cell_sql('_low', size)}, {_cell_sql('_high', size)})) AS _cell_y",
+            f"explode(sequence({bottom_row}, {top_row})) AS _cell_y",
         )
         .selectExpr("*", "explode(sequence(leftmost, greatest(at_low, at_high))) AS _cell_x")
     )
