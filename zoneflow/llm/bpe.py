@@ -71,7 +71,7 @@ class BytePairCodec:
         return with_computed(docs, self.encode_batch, whole_text(), fields)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded``, the bytes of ``token_ids``; null if they are null or hold no valid id."""
+        """Add ``decoded``, the bytes of ``token_ids``; null if they are or if an id is unknown."""
         tokens = self._tokens
 
         def decode_batch(token_ids: pa.ListArray) -> list:
@@ -89,8 +89,8 @@ class BytePairCodec:
         distinct = pieces.flatten().dictionary_encode()
         packed = self._packed_ids(distinct.dictionary.to_pylist())
         sizes = np.fromiter(map(len, packed), np.int64) // ID_TYPE.itemsize
-        known = pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(b"".join(packed), ID_TYPE))
-        per_piece = known.take(distinct.indices)
+        unpacked = np.frombuffer(b"".join(packed), ID_TYPE)
+        per_piece = pa.ListArray.from_arrays(offsets_of(sizes), unpacked).take(distinct.indices)
 
         ids = per_piece.values.to_numpy()
         first_ids = per_piece.offsets.to_numpy()[pieces.offsets.to_numpy()]

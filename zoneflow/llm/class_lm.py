@@ -130,10 +130,9 @@ class ClassLanguageModel:
         Common words are looked up inside the tasks. Only the others, once per text, are joined
         to the vocabulary, so the frequent words never become keys of a shuffle.
         """
-        partial = with_computed(
-            docs.select("doc_id", "text"), self._tables.partial_scores, whole_text(), _PARTIAL_SCORES
-        )
-        partial = materialize(partial.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        texts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+        partial = with_computed(texts, self._tables.partial_scores, whole_text(), _PARTIAL_SCORES)
+        partial = materialize(partial.drop("text"))
         gain = F.col("repeats") * F.log10(1 + F.col("count") / SMOOTHING)
         rare = (
             partial.select("row", F.inline("rare"))
@@ -169,7 +168,8 @@ def _unit_bigrams(texts: DataFrame, units: WordUnits) -> np.ndarray:
 
 def _words_per_unit(vocabulary: DataFrame, units: WordUnits) -> np.ndarray:
     words = vocabulary.select("word")
-    return _dense(count_keys(words, lambda batch: [units.of(batch["word"])], "cell int"), len(units))
+    counts = count_keys(words, lambda batch: [units.of(batch["word"])], "cell int")
+    return _dense(counts, len(units))
 
 
 def _dense(counts: DataFrame, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ the front. Spark sorts each order, cuts it into pages and compares the pages' ro
 into the pairs of pages that remain. No link is lost, however crowded a band value is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -45,6 +45,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int) ->
 
 def gray_rank(code: Column) -> Column:
     """The position of a 64-bit code in the reflected Gray sequence, less 2^63 so that it sorts."""
+
     def fold(rank: Column, shift: Column) -> Column:
         return rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, shift))
 
@@ -59,7 +60,7 @@ def _pages(fingerprints: DataFrame, n_bands: int, band_bits: int, page_size: int
     ranked = codes.withColumn("rank", gray_rank(F.col("code")))
     ordered = ranked.repartitionByRange("turn", "rank").sortWithinPartitions("turn", "rank")
     # Stored, because the ranges are sampled and could differ if they were computed again.
-    numbered = materialize(ordered.select("turn", "code", F.monotonically_increasing_id().alias("at")))
+    numbered = materialize(ordered.withColumn("at", F.monotonically_increasing_id()).drop("rank"))
     band = F.shiftrightunsigned("code", 64 - band_bits)
     pages = numbered.groupBy("turn", F.expr(f"at div {page_size}").alias("page")).agg(
         F.sort_array(F.collect_list(F.struct("at", "code")))["code"].alias("members"),
@@ -85,7 +86,8 @@ def _search_pages(
     batches: Iterable[pa.RecordBatch], band_bits: int, max_distance: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for turn, *lists in zip(batch["turn"].to_pylist(), batch["members"], batch["other_members"]):
+        turns = batch["turn"].to_pylist()
+        for turn, *lists in zip(turns, batch["members"], batch["other_members"]):
             pages = [page.values.to_numpy().view(np.uint64) for page in lists if page.is_valid]
             roots = connect(pages, band_bits, max_distance)
             codes = np.concatenate(pages)
@@ -103,8 +105,8 @@ def connect(pages: list[np.ndarray], band_bits: int, max_distance: int) -> np.nd
     """
     depth = (max(map(len, pages)) - 1).bit_length()
     # The pages become complete subtrees of one tree, by repeating their last members.
-    starts = [0, len(pages[0])]
-    leaves = [at + np.minimum(np.arange(1 << depth), len(page) - 1) for at, page in zip(starts, pages)]
+    starts, slots = [0, len(pages[0])], np.arange(1 << depth)
+    leaves = [at + np.minimum(slots, len(page) - 1) for at, page in zip(starts, pages)]
     leaves, codes = np.concatenate(leaves), np.concatenate(pages)
     ones = _levels(codes[leaves], np.bitwise_and, depth)
     zeros = _levels(~codes[leaves], np.bitwise_and, depth)
@@ -122,14 +124,15 @@ def connect(pages: list[np.ndarray], band_bits: int, max_distance: int) -> np.nd
         if level:
             a, b = (2 * a[:, None] + [0, 0, 1, 1]).ravel(), (2 * b[:, None] + [0, 1, 0, 1]).ravel()
             for at in range(0, len(a), _PAIRS_AT_ONCE):
-                pending.append((level - 1, a[at : at + _PAIRS_AT_ONCE], b[at : at + _PAIRS_AT_ONCE]))
+                some = slice(at, at + _PAIRS_AT_ONCE)
+                pending.append((level - 1, a[some], b[some]))
         elif len(a):
             roots = _unite(roots, leaves[a], leaves[b])
             settled = _levels(roots[leaves], _same_or_none, depth)
     return roots
 
 
-def _levels(leaves: np.ndarray, combine, depth: int) -> list[np.ndarray]:
+def _levels(leaves: np.ndarray, combine: Callable, depth: int) -> list[np.ndarray]:
     levels = [leaves]
     for _ in range(depth):
         levels.append(combine(levels[-1][::2], levels[-1][1::2]))

@@ -29,7 +29,7 @@ _WINDOW_BYTES = 2_000_000
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes of one depth. A gram is a context and the next byte, read as a big-endian number."""
+    """The nodes of one depth. A gram is a context and the next byte, as a big-endian number."""
 
     grams: np.ndarray
     gram_bits: np.ndarray

@@ -56,9 +56,9 @@ class Mix:
         if block_words < 1 or volume < 0 or max_epochs <= 0:
             raise ValueError("block_words and max_epochs must be positive, and volume not negative")
         items = materialize(docs.groupBy(_item()).agg(F.count("*").alias("copies")))
-        items = items.withColumns({"words": F.col("copies") * F.col("item.size"), "origin": _origin()})
-        sources = items.groupBy("origin").agg(F.sum("words").alias("source_size"))
-        targets = materialize(_targets(_weighted(sources, weights), volume, max_epochs, block_words))
+        items = items.withColumns({"words": F.expr("copies * item.size"), "origin": _origin()})
+        sizes = items.groupBy("origin").agg(F.sum("words").alias("source_size"))
+        targets = materialize(_targets(_weighted(sizes, weights), volume, max_epochs, block_words))
 
         blocks = _blocks(items, targets, math.ceil(max_epochs), block_words, seed)
         pieces = blocks.join(_slots(targets), ["source_no", "block"])
@@ -69,7 +69,7 @@ class Mix:
         """``(doc_id, source, size, source_size, target, taken)`` for each row that was planned."""
         taken = self.pieces.groupBy("item").agg(F.sum("n_words").alias("taken"))
         items = join_lookup(self.items, self.targets, ["origin"]).join(taken, "item", "left")
-        return items.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).select(
+        return items.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).select(
             "item.*", "source_size", "target", F.expr("(nvl(taken, 0) + copy) div copies AS taken")
         )
 
@@ -135,21 +135,25 @@ def _targets(sources: DataFrame, volume: float, max_epochs: float, block_words:
     )
 
 
-def _blocks(items: DataFrame, targets: DataFrame, epochs: int, block_words: int, seed: int) -> DataFrame:
+def _blocks(
+    items: DataFrame, targets: DataFrame, epochs: int, block_words: int, seed: int
+) -> DataFrame:
     """The parts of items that make up each ``block`` of each source, counted from 0."""
     passes = join_lookup(items.where("words > 0"), targets, ["origin"])
     passes = passes.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     passes = passes.where("epoch * source_size < quota")
     passes = passes.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "item"))
     stretch = F.shiftright("draw", 64 - _stretch_bits(items.count()))
-    laid = _with_sum_before(passes, ["source_no", "epoch"], stretch, ["draw", "item"], F.col("words"))
+    stream, shuffled = ["source_no", "epoch"], ["draw", "item"]
+    laid = _with_sum_before(passes, stream, stretch, shuffled, F.col("words"))
 
     start, end, block_start = F.col("start"), F.col("end"), F.col("block") * block_words
+    touched = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
     return (
         laid.withColumn("start", F.expr("epoch * source_size + before"))
         .withColumn("end", F.expr("least(start + words, quota)"))
         .where(start < end)
-        .withColumn("block", F.expr(f"explode(sequence(start div {block_words}, (end - 1) div {block_words}))"))
+        .withColumn("block", F.explode(touched))
         .withColumns(
             {
                 "position": F.greatest(start - block_start, F.lit(0)),

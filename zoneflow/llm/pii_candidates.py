@@ -6,7 +6,7 @@ be personal, and are left to a learnt classifier. All searches take time linear
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -53,8 +53,8 @@ def candidates(text: str) -> list[Span]:
     return sorted(base + loose, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def replace_spans(text: str, spans: list[Span], filler) -> str:
-    """Put ``filler(kind, length)`` in the place of each span, or of what earlier ones left of it."""
+def replace_spans(text: str, spans: list[Span], filler: Callable[[str, int], str]) -> str:
+    """Put ``filler(kind, length)`` in place of each span, or of what earlier ones left of it."""
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.end > done:

@@ -20,7 +20,7 @@ _USUAL_SHAPES = {
     "email": re.compile(r".+[^A-Za-z][A-Za-z]{2,6}"),
     "ip": re.compile(r"(\d{1,3}\.){3}\d{1,3}|(\w+:){7}\w+|.*\d.*::.+"),
     "card": re.compile(r"\d{4}([ .-]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -]?)\d{6}\2\d{5}"),
-    "phone": re.compile(r"\+.{9,}|\(\d{2,5}\) ?\d.{5,}|\d{3}([ .-])\d{3}\1\d{4}|0\d+([ .-]\d{2,})+"),
+    "phone": re.compile(r"\+.{9,}|\(\d+\) ?\d.{5,}|\d{3}([ .-])\d{3}\1\d{4}|0\d+([ .-]\d\d+)+"),
     "national_id": re.compile(r"(?!000|666|9).+"),
 }
 # Dates, spans of years, decimals, grouped amounts and times of day.
@@ -34,9 +34,11 @@ _HARMLESS_SHAPES = re.compile(
 _PERSON_NAMES = frozenset(
     """
     ahmed alice ana andreas anna antonio barbara carlos carmen daniel david elizabeth emma fatima
-    francisco hans isabel james jane javier jean jennifer john jose josé juan julia jürgen klaus laura
-    linda lucia manuel maria marie maría mary michael michel mohammed nathalie olga patricia paul peter
-    philippe pierre priya robert sabine sarah sophie stefan susan thomas ursula wei william wolfgang
+    francisco hans isabel james jane javier jean jennifer john jose josé juan julia jürgen klaus
+    laura linda lucia manuel maria marie maría mary michael michel mohammed nathalie olga patricia
+    paul peter philippe pierre priya robert sabine sarah sophie stefan susan thomas ursula wei
+    william wolfgang
+
     bernard brown chen davis dubois dupont fernández fischer garcia garcía gonzález johnson jones
     kumar lópez martin martínez meyer miller moreau müller nguyen pérez rodríguez schmidt schneider
     singh smith taylor wang weber williams wilson
@@ -62,9 +64,9 @@ _CUES = {
     "card": "amex card carte credit debit kreditkarte mastercard tarjeta visa".split(),
     "phone": "call cell fax mobile phone tel telefon telephone teléfono téléphone".split(),
     "national_id": "insurance security social ssn taxpayer".split(),
-    "name": "dear dr frau herr madame mme monsieur mr mrs ms name prof señor señora signed".split(),
+    "name": "dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed".split(),
 }
-_OTHER_CUES = "build doi invoice isbn item order price ref serial sku total tracking version".split()
+_OTHER_CUES = "build invoice isbn item order price ref serial sku total tracking version".split()
 
 
 @dataclass(frozen=True)

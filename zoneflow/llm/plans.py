@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators, ``(spark, data_dir) -> DataFrame``, over whole tables."""
+"""Ready-made runs of the corpus operators over whole tables: ``(spark, data_dir) -> rows``."""
 
 import hashlib
 import os
@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The multilingual vocabulary, from the given folder or else that named by TOKENIZER_DIR."""
-    return BytePairCodec.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairCodec.from_rank_file(Path(folder, RANK_FILE))
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

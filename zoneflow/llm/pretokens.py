@@ -10,18 +10,21 @@ position of a batch in a logarithmic number of array operations.
 """
 
 import sys
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from zoneflow.llm.texts import offsets_of
 
 # The endings that make a piece with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# Unicode white space is the separator categories and these controls.
-_BLANK_CONTROLS = "\t\n\v\f\r\x85"
+# The code points with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Classes. A "last" blank stands right before a non-blank, and a quote before a contraction.
 LETTER, NUMBER, OTHER, BLANK, LAST_SPACE, LAST_BLANK, SHORT_QUOTE, LONG_QUOTE, TEXT_END = range(9)
@@ -48,10 +51,12 @@ class Splitter:
     """The class of every code point, and the table that composes transition functions."""
 
     def __init__(self):
-        by_category = {"L": LETTER, "N": NUMBER, "Z": BLANK}
-        categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-        self._classes = np.fromiter((by_category.get(c[0], OTHER) for c in categories), np.uint8)
-        self._classes[list(map(ord, _BLANK_CONTROLS))] = BLANK
+        points = np.arange(sys.maxunicode + 1, dtype="<u4")
+        characters = pa.array(list(points.tobytes().decode("utf-32-le", "replace")))
+        self._classes = np.full(len(points), OTHER, np.uint8)
+        self._classes[np.array(pc.utf8_is_alpha(characters))] = LETTER
+        self._classes[np.array(pc.utf8_is_numeric(characters))] = NUMBER
+        self._classes[list(map(ord, WHITE_SPACE))] = BLANK
 
         states, kinds = range(TWO_DUE + 1), range(TEXT_END + 1)
         # Functions are numbered: first that of each class, then all that sequences of them make.

@@ -47,16 +47,20 @@ def near_duplicate_groups(
     rows with that id and, should it have several, its least fingerprint. Texts without words link
     like any others. ``page_size`` bounds a task's share of the search and does not affect results.
     """
-    prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    prints = materialize(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"))
     ordered = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "fingerprint")
-    distinct = prints.groupBy("fingerprint").agg(F.min(ordered).alias("leader"), F.count("*").alias("n"))
-    distinct = materialize(distinct)
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min(ordered).alias("leader"), F.count("*").alias("n"))
+    )
 
     components = connected_components(hamming_links(distinct, max_distance, page_size))
     components = components.select(F.col("node").alias("fingerprint"), "component")
     # Only fingerprints with company need a look-up; any other row leads itself.
-    shared = distinct.join(components, "fingerprint", "left").where("n > 1 OR component IS NOT NULL")
-    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
+    shared = materialize(
+        distinct.join(components, "fingerprint", "left")
+        .where("n > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
     leaders = materialize(shared.groupBy("component").agg(F.min("leader").alias("leader")))
     led = join_lookup(shared.select("fingerprint", "component"), leaders, ["component"])
 
@@ -69,7 +73,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Exactly one unchanged row of each group of near duplicates: that with the smallest id.
 
     This also holds if rows are repeated, or ids are null or given to several texts.
@@ -88,8 +94,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         winners = groups.where("leads").select(key, "fingerprint").distinct().join(contested, "key")
         rivals = with_fingerprints(rivals, shingle_words)
         rivals = join_lookup(rivals, materialize(winners), ["key", "fingerprint"], "semi")
-        place = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.hash(F.to_json("row"))))
-        kept = kept.union(rivals.withColumn("place", place).where("place = 1").select("row"))
+        fixed_order = Window.partitionBy("fingerprint").orderBy(F.xxhash64(F.to_json("row")))
+        rivals = rivals.withColumn("place", F.row_number().over(fixed_order))
+        kept = kept.union(rivals.where("place = 1").select("row"))
     return kept.select("row.*")
 
 

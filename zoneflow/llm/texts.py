@@ -63,6 +63,14 @@ def count_keys(
 
     Keys are combined within each task first, so a frequent key costs no more than a rare one.
     """
+    partial = partial_counts(rows, keys_of, fields)
+    return partial.groupBy(partial.columns[:-1]).agg(F.sum("count").alias("count"))
+
+
+def partial_counts(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Sequence], fields: str
+) -> DataFrame:
+    """As :func:`count_keys`, but before the shuffle: a key's count may be spread over rows."""
     _limit_batches(rows.sparkSession)
     schema = pa.schema(list(to_arrow_type(StructType.fromDDL(fields))))
 
@@ -83,8 +91,7 @@ def count_keys(
         if pending:
             yield from combined(pending)
 
-    partial = rows.mapInArrow(count_task, f"{fields}, count long")
-    return partial.groupBy(*schema.names).agg(F.sum("count").alias("count"))
+    return rows.mapInArrow(count_task, f"{fields}, count long")
 
 
 def tokenize(texts: pa.Array) -> pa.ListArray:

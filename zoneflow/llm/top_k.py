@@ -77,7 +77,7 @@ def _narrowed(state: DataFrame, histograms: DataFrame) -> DataFrame:
     buckets = buckets.join(state.select("query_id", "wanted"), "query_id")
     still_wanted = F.col("wanted") - (F.sum("n").over(from_top) - F.col("n"))
     reached = buckets.withColumn("wanted", still_wanted).where("wanted > 0")
-    last = reached.groupBy("query_id").agg(F.min("low").alias("low"), F.min("wanted").alias("wanted"))
+    last = reached.groupBy("query_id").agg(*(F.min(name).alias(name) for name in ("low", "wanted")))
     return state.drop("low", "wanted").join(last, "query_id")
 
 

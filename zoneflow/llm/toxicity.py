@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.texts import (
-    count_keys,
+    END,
+    partial_counts,
     positions_in,
     sum_per_text,
     tokenize,
@@ -34,8 +35,10 @@ FOLDS = 5
 
 # Expressions seen less often get no entry of their own; their counts go to the shared backoff.
 _MIN_COUNT = 3
+# Topics and languages tilt the odds of harmless words too, so only a greater factor is evidence.
+_TOLERATED_TILT = 2.0
 # The log-likelihood ratio at which an expression's own split and the backoff's weigh the same.
-_EVEN_EVIDENCE = 8.0
+_EVEN_EVIDENCE = 6.0
 # Added to a text's length, so that one word of a very short text does not make an extreme margin.
 _LENGTH_PRIOR = 20
 
@@ -62,7 +65,7 @@ class KneserNeyPair:
     """Interpolated Kneser-Ney models of both classes, from the counts of some folds."""
 
     def __init__(self, counts: _Counts, folds: np.ndarray):
-        self._words, size = counts.words, len(counts.words) + 1
+        self.words, size = counts.words, len(counts.words) + 1
         continuations, bigrams = folds @ counts.continuations, folds @ counts.bigrams
         totals = continuations.sum(axis=0) + 1
         prior = totals / totals.sum()
@@ -91,7 +94,7 @@ class KneserNeyPair:
     def margins(self, texts: pa.Array) -> np.ndarray:
         """By how many nats per token the toxic model explains each text better."""
         tokens = _plain_tokens(texts)
-        words = positions_in(tokens.flatten(), self._words)
+        words = positions_in(tokens.flatten(), self.words)
         ordinary, toxic = self.probabilities(np.roll(words, 1), words).T
         lengths = tokens.value_lengths().to_numpy() + _LENGTH_PRIOR
         return sum_per_text(np.log(toxic / ordinary), tokens) / lengths
@@ -136,7 +139,8 @@ class ToxicityModel:
             scores = sigmoid(slope * margins + intercept)
             return [margins, scores, (scores >= threshold).astype(np.int32)]
 
-        return with_computed(docs, judge, whole_text(), "margin double, score double, predicted int")
+        fields = "margin double, score double, predicted int"
+        return with_computed(docs, judge, whole_text(), fields)
 
 
 def _plain_tokens(texts: pa.Array) -> pa.ListArray:
@@ -146,26 +150,35 @@ def _plain_tokens(texts: pa.Array) -> pa.ListArray:
     return tokenize(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " "))
 
 
-def _count(sample: DataFrame) -> _Counts:
-    def labelled_bigrams(batch: pa.RecordBatch) -> list:
+def _bigram_counts(sample: DataFrame) -> DataFrame:
+    """``(previous, word, counts, total)``, with a count for each fold and class.
+
+    These too are continuation counts, of the distinct words before a bigram. A passage that is
+    repeated, or shared by near copies, thus teaches no more than it does once.
+    """
+
+    def labelled_trigrams(batch: pa.RecordBatch) -> list:
         tokens = _plain_tokens(batch["text"])
-        words = tokens.flatten()
-        cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+        words, lengths = tokens.flatten(), tokens.value_lengths().to_numpy()
         previous = pa.concat_arrays([words[-1:], words[:-1]])
-        return [previous, words, np.repeat(cell, tokens.value_lengths().to_numpy())]
-
-    cells = range(2 * FOLDS)
-    in_cells = [F.sum(F.when(F.col("cell") == cell, F.col("count")).otherwise(0)) for cell in cells]
-    bigrams = count_keys(sample, labelled_bigrams, "previous string, word string, cell int")
-    bigrams = materialize(
-        bigrams.groupBy("previous", "word").agg(
-            F.array(in_cells).cast("array<float>").alias("counts"), F.sum("count").alias("total")
-        )
-    )
-    parts = [F.col("counts")[cell] for cell in cells]
+        earlier = pa.concat_arrays([words[-1:], previous[:-1]])
+        cells = np.repeat(2 * batch["fold"].to_numpy() + batch["label"].to_numpy(), lengths)
+        return [pc.if_else(pc.equal(previous, END), previous, earlier), previous, words, cells]
+
+    fields = "earlier string, previous string, word string, cell int"
+    trigrams = partial_counts(sample, labelled_trigrams, fields).repartition("previous", "word")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("previous", "word", "earlier"))
+    in_cells = [F.sum(F.expr(f"IF(cell = {cell}, share, 0)")) for cell in range(2 * FOLDS)]
+    bigrams = trigrams.withColumn("share", share).groupBy("previous", "word")
+    return bigrams.agg(_floats(in_cells).alias("counts"), F.round(F.sum("share")).alias("total"))
+
+
+def _count(sample: DataFrame) -> _Counts:
+    bigrams = materialize(_bigram_counts(sample))
+    parts = [F.col("counts")[cell] for cell in range(2 * FOLDS)]
     sums = [
-        F.array([F.sum(part) for part in parts]).cast("array<float>").alias("counts"),
-        F.array([F.sum(part / F.col("total")) for part in parts]).cast("array<float>").alias("types"),
+        _floats([F.sum(part) for part in parts]).alias("counts"),
+        _floats([F.sum(part / F.col("total")) for part in parts]).alias("types"),
         F.sum("total").alias("total"),
     ]
     frequent = F.col("total") >= _MIN_COUNT
@@ -188,6 +201,10 @@ def _count(sample: DataFrame) -> _Counts:
     )
 
 
+def _floats(values: list[Column]) -> Column:
+    return F.array(values).cast("array<float>")
+
+
 def _by_fold(cells: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(cells).fill_null(0).to_numpy().reshape(-1, FOLDS, 2)
 
@@ -195,7 +212,10 @@ def _by_fold(cells: pa.ChunkedArray) -> np.ndarray:
 def _split(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
     """Each class's share of each expression: its own if that differs clearly, else ``backoff``."""
     own = (counts + backoff) / (counts.sum(axis=1, keepdims=True) + 1)
-    evidence = (counts * np.log(own / backoff)).sum(axis=1, keepdims=True)
+    tilt = own / backoff
+    tolerated = backoff * np.clip(tilt / tilt[:, :1], 1 / _TOLERATED_TILT, _TOLERATED_TILT)
+    tolerated /= tolerated.sum(axis=1, keepdims=True)
+    evidence = (counts * np.log(own / tolerated)).sum(axis=1, keepdims=True)
     trust = sigmoid(evidence - _EVEN_EVIDENCE)
     return trust * own + (1 - trust) * backoff
 

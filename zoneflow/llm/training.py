@@ -17,7 +17,9 @@ _ROW_BYTES = 64
 _STEPS_PER_DOUBLING = 16
 
 
-def sample_texts(docs: DataFrame, bytes_per_label: int, labels: DataFrame | None = None) -> DataFrame:
+def sample_texts(
+    docs: DataFrame, bytes_per_label: int, labels: DataFrame | None = None
+) -> DataFrame:
     """``(label, text)``: distinct texts in hash order, until each label has ``bytes_per_label``.
 
     ``label`` is a column of ``docs``, or of ``labels`` beside ``doc_id``; rows without one are not

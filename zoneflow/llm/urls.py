@@ -20,8 +20,8 @@ ALLOW, BLOCK = "allow", "block"
 
 # Words in host names that are typical of advertising, gambling, adult and counterfeit sites.
 SPAM_WORDS = (
-    "ads adult bet bets betting casino escort jackpot lottery payday pills poker porn replica slots "
-    "spam viagra warez xxx"
+    "ads adult bet bets betting casino escort jackpot lottery payday pills poker porn replica "
+    "slots spam viagra warez xxx"
 ).split()
 
 # A suffix's block rate is drawn to the overall rate as if by this many more URLs.
@@ -123,7 +123,8 @@ def character_entropy(text: Column) -> Column:
     def advance(state: Column, character: Column) -> Column:
         run = F.when(character == state["last"], state["run"] + 1).otherwise(1.0)
         gain = run * F.log2(run) - (run - 1) * F.log2(F.greatest(run - 1, F.lit(1.0)))
-        return F.struct(character.alias("last"), run.alias("run"), (state["sum"] + gain).alias("sum"))
+        total = state["sum"] + gain
+        return F.struct(character.alias("last"), run.alias("run"), total.alias("sum"))
 
     length = F.greatest(F.length(text), F.lit(1))
     start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("run"), F.lit(0.0).alias("sum"))

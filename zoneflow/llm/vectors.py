@@ -75,14 +75,16 @@ class Tiling:
         schema = pa.schema(list(to_arrow_type(StructType.fromDDL(fields))))
 
         def run(row_block: pa.Table, query_block: pa.Table) -> pa.Table:
-            found = [pa.table(kernel(tile), schema=schema) for tile in _tiles(row_block, query_block)]
+            tiles = _tiles(row_block, query_block)
+            found = [pa.table(kernel(tile), schema=schema) for tile in tiles]
             return pa.concat_tables([schema.empty_table(), *found])
 
         def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
             return side.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
 
         # One row per part, and the number of parts is a parameter of the index.
-        grid = blocks(rows, self.rows, "n_down").join(blocks(queries, self.queries, "n_across"), "part")
+        grid = blocks(rows, self.rows, "n_down")
+        grid = grid.join(blocks(queries, self.queries, "n_across"), "part")
 
         def dealt(side: DataFrame, down: Column, across: Column):
             columns = [F.col(name).alias(name) for name in side.columns]

@@ -71,12 +71,13 @@ def _add_unit(
     moves[target, target] += loops
 
 
-def _gains(moves: np.ndarray, outgoing: np.ndarray, incoming: np.ndarray, loops: float) -> np.ndarray:
+def _gains(
+    moves: np.ndarray, outgoing: np.ndarray, incoming: np.ndarray, loops: float
+) -> np.ndarray:
     """The change in log-likelihood from adding a unit with these neighbours to each class."""
-    present, own, sizes = _n_log_n(moves), moves.diagonal(), moves.sum(axis=1)
-    in_row = _n_log_n(moves + outgoing) - present
-    in_column = _n_log_n(moves + incoming[:, None]) - present
-    off_diagonal = in_row.sum(axis=1) - in_row.diagonal() + in_column.sum(axis=0) - in_column.diagonal()
+    present, own, sizes = _n_log_n(moves), moves.diagonal(), moves.sum(axis=1) + incoming
+    changes = _n_log_n(moves + outgoing) - present + _n_log_n(moves.T + incoming) - present.T
+    off_diagonal = changes.sum(axis=1) - changes.diagonal()
     on_diagonal = _n_log_n(own + outgoing + incoming + loops) - present.diagonal()
     growth = _n_log_n(sizes + outgoing.sum() + loops) - _n_log_n(sizes)
     return off_diagonal + on_diagonal - 2 * growth
