@@ -51,8 +51,7 @@ def tokenize_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text has no tokens.
     """
-    codec = plans.load_codec()
-    return codec.decode(codec.encode(docs)).select(
+    return plans.load_codec().round_trip(docs).select(
         "doc_id",
         "lang",
         "source",

@@ -22,6 +22,7 @@ from zoneflow.llm.texts import offsets_of, whole_text, with_computed
 
 ID_TYPE = np.dtype("<i4")
 
+_TOKENS = "token_ids array<int>, token_offsets array<int>"
 _NO_MERGE = np.iinfo(ID_TYPE).max
 # Merging side by side takes a round per merge, so longer pieces are merged alone with a heap.
 _LONG_PIECE = 64
@@ -67,21 +68,20 @@ class BytePairCodec:
         kept; a null or empty text has no tokens. The names of special tokens are ordinary text.
         Of equal pairs, the leftmost merges first.
         """
-        fields = "token_ids array<int>, token_offsets array<int>"
-        return with_computed(docs, self.encode_batch, whole_text(), fields)
+        return with_computed(docs, self.encode_batch, whole_text(), _TOKENS)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids``; null if they are or if an id is unknown."""
-        tokens = self._tokens
+        return with_computed(rows, self._decode_batch, F.col("token_ids"), "decoded binary")
 
-        def decode_batch(token_ids: pa.ListArray) -> list:
-            ids = token_ids.flatten().fill_null(-1).to_numpy()
-            parts = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-            offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-            per_row = pa.ListArray.from_arrays(offsets, parts, mask=token_ids.is_null())
-            return [pc.binary_join(per_row, b"")]
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, with one visit to Python instead of two."""
 
-        return with_computed(rows, decode_batch, F.col("token_ids"), "decoded binary")
+        def there_and_back(texts: pa.Array) -> list:
+            token_ids, token_offsets = self.encode_batch(texts)
+            return [token_ids, token_offsets, *self._decode_batch(token_ids)]
+
+        return with_computed(docs, there_and_back, whole_text(), f"{_TOKENS}, decoded binary")
 
     def encode_batch(self, texts: pa.Array) -> list[pa.ListArray]:
         """The ids and byte offsets of the tokens of each text."""
@@ -98,6 +98,13 @@ class BytePairCodec:
         starts = starts[:-1] - np.repeat(starts[first_ids[:-1]], np.diff(first_ids))
         return [pa.ListArray.from_arrays(first_ids, values) for values in (ids, starts)]
 
+    def _decode_batch(self, token_ids: pa.ListArray) -> list[pa.Array]:
+        ids, unknown = token_ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+        per_row = pa.ListArray.from_arrays(offsets, tokens, mask=token_ids.is_null())
+        return [pc.binary_join(per_row, b"")]
+
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each of some distinct pieces, as little-endian bytes."""
         if len(self._cache) > self._cache_size:

@@ -72,10 +72,8 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
         return [[hashlib.sha256(ids).hexdigest() for ids in packed]]
 
-    codec = load_codec()
-    encoded = codec.encode(read_table(spark, data_dir, "documents")).select("doc_id", "token_ids")
-    digested = with_computed(encoded, digest_ids, F.col("token_ids"), "ids_sha256 string")
-    return codec.decode(digested).select(
+    coded = load_codec().round_trip(read_table(spark, data_dir, "documents"))
+    return with_computed(coded, digest_ids, F.col("token_ids"), "ids_sha256 string").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",
