@@ -94,6 +94,15 @@ def test_one_bad_vertex_spoils_a_polygon(spark):
     assert rows_of(polygon_vertices(areas)) == [(0, 1, 1, 2), *spoilt]
 
 
+def test_text_cannot_pass_by_closing_the_list_that_it_is_parsed_in(spark):
+    endings = [",{}] junk", ",null]", ',{"X":"0"}]', "]", ',{"Z":[1']
+    assert points_of(spark, ["{'X': 1, 'Y': 2}" + end for end in endings]) == [NO_POINT] * 5
+    areas = frame(spark, [(1, '[{"lat":1,"lng":2}],[]] junk')], "id INT, cordinate STRING")
+    assert rows_of(polygon_vertices(areas)) == [(1, 0, None, None)]
+    bodies = frame(spark, [('{"CLIMAC":"a","WINDOW_START":5},{"CLIMAC":"b"}]',)], "body STRING")
+    assert rows_of(decode_documents(bodies), "fault") == [("unreadable",)]
+
+
 def test_polygons_that_are_decoded_already(spark):
     schema = "id INT, cordinate ARRAY<STRUCT<lat: DOUBLE, lng: DOUBLE>>"
     areas = frame(spark, [(7, [{"lat": 0.1, "lng": 1e-7}])], schema)

@@ -1,10 +1,16 @@
 """Strict decoding of numbers and JSON held in text. Stored text is parsed, never evaluated."""
 
+import json
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COORDINATE_LIMIT = 1e9
 
+_SEAL = secrets.token_hex(8)
+
 # Spark's own cast is more lenient: it also takes 'NaN', 'inf', '1d' and hexadecimal.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -31,14 +37,19 @@ def with_json(
     """Add column ``name``: the SQL expression ``text`` decoded, if it is one JSON value of a type.
 
     ``from_json`` alone ignores whatever follows the first value and takes an object for a list of
-    one. Parsing the text as the first item of a two-item list closes both holes.
+    one. So the text is parsed as the first item of a list whose second holds a seal that no stored
+    text can know. Only a parser that has read exactly one value finds the seal in that place.
     """
+    field = re.search(r"struct<\s*(\w+)", value_type)[1]
+    closing, found = json.dumps({field: _SEAL}), f"get({name}, 1)"
+    if value_type.startswith("array"):
+        closing, found = f"[{closing}]", f"get({found}, 0)"
     options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
-    items = f"from_json(concat('[', {text}, ',null]'), 'array<{value_type}>', {options})"
+    items = f"from_json(concat('[', {text}, ',{closing}]'), 'array<{value_type}>', {options})"
     # This call is interpreted, not compiled, so rows without text should not even reach it.
     items = f"IF({text} IS NULL, NULL, {items})"
-    first_of_two = F.expr(f"IF(size({name}) = 2, {name}[0], NULL)")
-    return rows.withColumn(name, F.expr(items)).withColumn(name, first_of_two)
+    sealed = F.expr(f"IF({found}.{field} = '{_SEAL}', {name}[0], NULL)")
+    return rows.withColumn(name, F.expr(items)).withColumn(name, sealed)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
