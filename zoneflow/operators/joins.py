@@ -14,10 +14,6 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROWS_PER_SALT_SETTING = "spark.zoneflow.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 250_000
 
-# Any key beyond the largest 10,000 holds less than a ten-thousandth of the rows, and is joined
-# without salt.
-_MAX_SALTED_KEYS = 10_000
-
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that this library broadcasts in the frame's session."""
@@ -91,10 +87,9 @@ def salted_join(
         facts.groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(_MAX_SALTED_KEYS)
     )
-    hot_keys = F.broadcast(materialize(hot_keys))
+    # If they are too many to broadcast, tagging is a one-to-one join that Spark can split by skew.
+    hot_keys = broadcast_if_small(materialize(hot_keys))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
