@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tests.build import T0, A, B, C, area_table, frame, ping_frame, rows_of
 from tests.compare import run_sql
 from zoneflow import AreaIndex, ParquetStore, Route, Site
+from zoneflow.analytics.devices import shared_addresses
 from zoneflow.learning import arrivals, devices, journeys, next_area, outlines, sequences, transit
+from zoneflow.learning.boundary import trace
 from zoneflow.learning.viterbi import most_likely_states
 from zoneflow.plans.definitions import complete_sql
 from zoneflow.plans.outputs import new_store
@@ -203,7 +205,6 @@ def test_noisy_tracks_along_a_wall_are_decoded_to_their_two_true_stays(spark, tm
     def noisy(x):
         return (140, 20) if chance.random() < 0.02 else (chance.gauss(x, 1), chance.gauss(20, 1))
 
-    # Both stays are an hour and a half long, so the second crosses a block boundary.
     walks = {
         f"d{n}": [(noisy(38 if k < 180 else 42), 30 * k) for k in range(360)] for n in range(20)
     }
@@ -234,3 +235,67 @@ def test_an_undrawn_cafe_is_proposed_but_no_machine_and_no_corridor(spark):
     assert (cafe.id, cafe.n_devices, cafe.square_metres) == (51, 60, 150)
     ring = [(corner["lat"], corner["lng"]) for corner in json.loads(cafe.cordinate)]
     assert ring == [(115, 60), (100, 60), (100, 50), (115, 50)]
+
+
+def test_a_place_around_a_drawn_room_leaves_the_room_out(spark):
+    areas = area_table(spark, {1: [(5, 5), (35, 5), (35, 35), (5, 35)]})
+    spots = [(5 * x + 2.5, 5 * y + 2.5) for x, y in product(range(-1, 9), repeat=2)]
+    around = [spot for spot in spots if max(abs(value - 20) for value in spot) == 17.5]
+    walks = {f"{spot} {n}": [(spot, 0), (spot, 30)] for spot in around for n in range(2)}
+    points = usable_points(ping_frame(spark, walks))
+    proposed = materialize(outlines.suggest_area_polygons(points, areas, AreaIndex.build(areas)))
+
+    assert rows_of(proposed, "square_metres") == [(700,)]
+    inside = AreaIndex.build(proposed).join(frame(spark, spots, "x DOUBLE, y DOUBLE"))
+    assert rows_of(inside, "x", "y") == around
+
+
+def test_a_traced_ring_holds_exactly_its_cells():
+    chance, grid = random.Random(9), list(product(range(7), repeat=2))
+    for n_cells in range(1, 50):
+        cells = set(chance.sample(grid, n_cells))
+        ring = trace(cells)
+        edges = list(pairwise([*ring, ring[0]]))
+        for x, y in grid:
+            crossed = sum(a[0] > x and min(a[1], b[1]) <= y < max(a[1], b[1]) for a, b in edges)
+            assert crossed % 2 == ((x, y) in cells)
+
+
+def test_an_ambiguous_track_is_decoded_whole_at_any_time_of_day(spark, tmp_path):
+    # The flickering alone favours the second area, but not by enough to pay for a move.
+    track = [A] * 20 + [B, A] * 20 + [B]
+    walks = {str(n): [(spot, 0), (spot, 30), (spot, 60)] for n, spot in enumerate([A, B] * 200)}
+    for device, start in (("early", 0), ("across", 2 * 3600 - 30 * 40)):
+        walks[device] = [(point, start + 30 * step) for step, point in enumerate(track)]
+    index = AreaIndex.build(area_table(spark).where("id < 30"))
+    points = usable_points(ping_frame(spark, walks))
+    stays = sequences.infer_area_sequences(points, index, ParquetStore(spark, tmp_path))
+    found = rows_of(stays.where("climac IN ('early', 'across')"), "climac", "area_id", "n_fixes")
+    assert found == [("across", 10, 61), ("early", 10, 61)]
+
+
+def test_a_device_that_has_been_nearly_everywhere_is_sent_somewhere_new(spark, tmp_path):
+    areas = frame(spark, [(area_id, None) for area_id in range(40)], TABLES["area"])
+    sightings = frame(spark, [("a", area_id, CUT + area_id) for area_id in range(40)], SIGHTINGS)
+    hops = next_area.predict_next_area(sightings, areas, CUT, ParquetStore(spark, tmp_path))
+    assert rows_of(hops, "from_area", "predicted_area") == list(pairwise(range(40)))
+
+
+def test_shared_and_busy_addresses_do_not_hide_an_odd_trip(spark, tmp_path):
+    split = [(point, time) for point in ((0, 0), (99, 0)) for time in range(3)]
+    points = usable_points(ping_frame(spark, {"shared": split, "odd": split[1:]}))
+    ways = {f"d{n}": [[1, 2, 3]] for n in range(30)}
+    ways |= {"odd": [[1, 4, 5]], "busy": [[1, 4, 3]] * 200, "shared": [[5, 4, 3, 2, 1]] * 3}
+    rows = [
+        (device, area_id, 100_000 * trip + 30 * step)
+        for device, trips in ways.items()
+        for trip, way in enumerate(trips)
+        for step, area_id in enumerate(way)
+    ]
+    store = ParquetStore(spark, tmp_path)
+    scored = journeys.score_unusual_journeys(
+        frame(spark, rows, SIGHTINGS), store, shared=shared_addresses(points)
+    )
+    assert scored.orderBy("overall_rank").first().climac == "odd"
+    assert rows_of(scored.where("shared_address"), "climac") == [("shared",)] * 3
+    assert store.read("order_model").where("came_from.area_id = 5").first().order_bits > 1

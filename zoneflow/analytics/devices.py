@@ -37,20 +37,9 @@ def suspect_devices(points: DataFrame) -> DataFrame:
     median position, their home, and the share of pings near it worked out.
     """
     located = points.where("x IS NOT NULL")
-    spread = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
     is_shared = F.col("n_split_times") >= SHARED_TIMES
     is_regular = F.col("n_days") >= STATIONARY_DAYS
-    candidates = materialize(
-        located.groupBy("climac", "time")
-        .agg(F.count("*").alias("n"), (spread > SPLIT_METRES).alias("split"))
-        .groupBy("climac")
-        .agg(
-            F.sum("n").alias("n_pings"),
-            F.count_distinct(to_day(F.col("time"))).alias("n_days"),
-            F.count_if("split").alias("n_split_times"),
-        )
-        .where(is_shared | is_regular)
-    )
+    candidates = materialize(_habits(located).where(is_shared | is_regular))
     theirs = join_lookup(located, candidates.select("climac"), ["climac"], "semi")
     spots = materialize(theirs.groupBy("climac", "x", "y").agg(F.count("*").alias("n")))
 
@@ -87,3 +76,23 @@ def without_suspects(points: DataFrame) -> DataFrame:
     """The pings of all addresses that are neither machines nor shared."""
     suspects = materialize(suspect_devices(points).select("climac"))
     return join_lookup(points, suspects, ["climac"], "anti")
+
+
+def shared_addresses(points: DataFrame) -> DataFrame:
+    """The ``climac`` of each address that several phones use at once."""
+    habits = _habits(points.where("x IS NOT NULL"))
+    return habits.where(F.col("n_split_times") >= SHARED_TIMES).select("climac")
+
+
+def _habits(located: DataFrame) -> DataFrame:
+    spread = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
+    return (
+        located.groupBy("climac", "time")
+        .agg(F.count("*").alias("n"), (spread > SPLIT_METRES).alias("split"))
+        .groupBy("climac")
+        .agg(
+            F.sum("n").alias("n_pings"),
+            F.count_distinct(to_day(F.col("time"))).alias("n_days"),
+            F.count_if("split").alias("n_split_times"),
+        )
+    )

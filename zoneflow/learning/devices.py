@@ -19,10 +19,6 @@ PROFILE = ("n_pings", "main_total", "n_days", "n_areas")
 _SEED = 7
 _TRAINING_ROWS_PER_TASK = 20_000
 
-# Segments are learnt from profiles rounded to this many standard deviations, in about so many rows.
-_PROFILE_STEP = 0.05
-_N_STAND_INS = 100_000
-
 
 def device_features(pings: DataFrame, sightings: DataFrame) -> DataFrame:
     """One row per device of the usable ``pings``: when it is heard, and where in the areas.
@@ -145,13 +141,12 @@ def segment_devices(
     assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
 
     scored = assembler.transform(devices.withColumns(scores))
-    examples = assembler.transform(_stand_ins(scored.select(*scores)))
-    if examples.isEmpty():
+    if devices.isEmpty():
         segmented = scored.withColumn("segment", F.lit(0))
     else:
         # The default solver fails when there are fewer profiles than segments.
-        k_means = KMeans(k=n_segments, weightCol="weight", tol=1e-2, solver="row")
-        models = [k_means.setSeed(_SEED + start).fit(examples) for start in range(n_starts)]
+        k_means = KMeans(k=n_segments, tol=1e-2, solver="row")
+        models = [k_means.setSeed(_SEED + start).fit(scored) for start in range(n_starts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         segmented = best.transform(scored).withColumnRenamed("prediction", "segment")
     means = [F.avg(name).alias(f"mean_{name}") for name in (*PROFILE, *scores)]
@@ -159,19 +154,3 @@ def segment_devices(
         store, "segments", segmented.groupBy("segment").agg(F.count("*").alias("n_devices"), *means)
     )
     return segmented.select("climac", *PROFILE, "segment")
-
-
-def _stand_ins(profiles: DataFrame) -> DataFrame:
-    """A bounded number of rows whose ``weight`` together stands for every device.
-
-    Spark ignores weights when it picks the first centres. So a common profile is split into many
-    rows of about equal weight, or the rare profiles would get most of the segments.
-    """
-    per_row = max(profiles.count() / _N_STAND_INS, 1)
-    rounded = [
-        (F.rint(F.col(name) / _PROFILE_STEP) * _PROFILE_STEP).alias(name)
-        for name in profiles.columns
-    ]
-    n_rows = F.ceil(F.col("count") / per_row).cast("int")
-    weights = F.explode(F.array_repeat(F.col("count") / n_rows, n_rows))
-    return materialize(profiles.groupBy(*rounded).count().withColumn("weight", weights))

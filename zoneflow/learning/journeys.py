@@ -11,9 +11,15 @@ from zoneflow.operators.sessions import TRIP_GAP, with_session_no
 from zoneflow.sinks.stores import TableStore
 from zoneflow.workspace import materialize
 
+# What is learnt about a context is drawn to the overall figures as if by this many more devices.
+_PRIOR_DEVICES = 5
+
 
 def score_unusual_journeys(
-    sightings: DataFrame, store: TableStore, trip_gap: int = TRIP_GAP
+    sightings: DataFrame,
+    store: TableStore,
+    trip_gap: int = TRIP_GAP,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """One row per trip with its ``score``, ranked within its device and over all trips.
 
@@ -22,8 +28,19 @@ def score_unusual_journeys(
     than an average stop in its place. A trip's ``order_score`` and ``dwell_score`` sum these and
     divide by the root of its number of stops, so ordinary trips score about 0 whatever their
     length. ``odd_from``, ``odd_to`` and ``odd_dwell_area`` name the most surprising step and stay.
+
+    Every device has the same say in what is ordinary, however many trips it makes. The addresses
+    in ``shared`` are no one's journey: they have no say, are flagged, and rank after all others.
     """
-    stops = materialize(_trip_stops(sightings, trip_gap))
+    stops = _trip_stops(sightings, trip_gap)
+    shared = stops.limit(0) if shared is None else shared
+    flags = materialize(shared.select("climac", F.lit(True).alias("shared_address")).distinct())
+    n_trips = F.max("trip_no").over(Window.partitionBy("climac"))
+    stops = materialize(
+        join_lookup(stops, flags, ["climac"], "left")
+        .fillna(False, "shared_address")
+        .withColumn("weight", F.when(F.col("shared_address"), 0).otherwise(1 / n_trips))
+    )
     scored = stops
     for name, context, outcome in (
         ("order", "came_from", "area_id"),
@@ -33,7 +50,7 @@ def score_unusual_journeys(
         scored = join_lookup(scored, model, [context, outcome])
 
     trips = materialize(
-        scored.groupBy("climac", "trip_no")
+        scored.groupBy("climac", "trip_no", "shared_address")
         .agg(
             to_timestamp("min(first)").alias("trip_start"),
             to_timestamp("max(last)").alias("trip_end"),
@@ -46,7 +63,7 @@ def score_unusual_journeys(
         )
         .withColumn("score", F.col("order_score") + F.col("dwell_score"))
     )
-    order = [F.desc("score"), "climac", "trip_no"]
+    order = ["shared_address", F.desc("score"), "climac", "trip_no"]
     ranked = trips.withColumn(
         "device_rank", F.row_number().over(Window.partitionBy("climac").orderBy(*order))
     )
@@ -72,14 +89,17 @@ def _trip_stops(sightings: DataFrame, trip_gap: int) -> DataFrame:
 
 
 def _surprises(stops: DataFrame, context: str, outcome: str, name: str) -> DataFrame:
-    """Per context and outcome: its information in bits, less the mean of that in the context."""
-    same_context = Window.partitionBy(context)
-    bits = -F.log2("chance")
-    return (
-        stops.groupBy(context, outcome)
-        .count()
-        .withColumn("chance", F.col("count") / F.sum("count").over(same_context))
-        .select(
-            context, outcome, (bits - F.sum(F.col("chance") * bits).over(same_context)).alias(name)
-        )
-    )
+    """Per context and outcome: its information in bits, less the mean of that in the context.
+
+    Both are smoothed, so that the only step ever seen out of an area is not taken for ordinary.
+    """
+    weight, bits, same_context = F.col("weight"), F.col("bits"), Window.partitionBy(context)
+    cells = materialize(stops.groupBy(context, outcome).agg(F.sum(weight).alias("weight")))
+    total, n_outcomes = cells.agg(F.zeroifnull(F.sum(weight)), F.count_distinct(outcome)).first()
+    overall = (F.sum(weight).over(Window.partitionBy(outcome)) + 1) / (total + n_outcomes)
+    evidence = F.sum(weight).over(same_context) + _PRIOR_DEVICES
+    cells = cells.withColumn("bits", -F.log2((weight + _PRIOR_DEVICES * overall) / evidence))
+
+    mean_bits = cells.agg(F.try_divide(F.sum(weight * bits), F.sum(weight))).first()[0] or 0.0
+    usual = (F.sum(weight * bits).over(same_context) + _PRIOR_DEVICES * mean_bits) / evidence
+    return cells.select(context, outcome, (bits - usual).alias(name))

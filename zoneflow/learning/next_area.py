@@ -16,9 +16,6 @@ _CONTEXTS = {
     "targets_by_area": (["from_area"], 1),
 }
 
-# How many of the site's most common targets serve for areas that nobody has left before.
-_N_COMMON_TARGETS = 32
-
 
 def predict_next_area(
     sightings: DataFrame, areas: DataFrame, cut: int, store: TableStore
@@ -51,7 +48,6 @@ def predict_next_area(
 
     common = F.lit(_common_targets(history, areas)).cast("array<bigint>")
     choices = [F.array_except(targets, "visited") for targets in (*map(F.col, _CONTEXTS), common)]
-    choices.append(F.array_except(common, F.array("from_area")))
     predicted = upcoming.withColumn(
         "predicted_area", F.coalesce(*[F.get(left, 0) for left in choices])
     )
@@ -72,5 +68,6 @@ def _ranked_targets(history: DataFrame, context: list[str], min_count: int, name
 
 
 def _common_targets(history: DataFrame, areas: DataFrame) -> list[int]:
+    """All areas, the most frequent target first. The floor plan bounds them, not the pings."""
     mentions = areas.select("id").union(history.select("actual_area")).groupBy("id").count()
-    return [row["id"] for row in mentions.orderBy(F.desc("count"), "id").take(_N_COMMON_TARGETS)]
+    return [row["id"] for row in mentions.orderBy(F.desc("count"), "id").collect()]

@@ -1,20 +1,25 @@
 """Propose outlines for places where devices linger but no area is drawn."""
 
-import math
+import json
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.analytics.floor import CELL, cell_columns, patches
 from zoneflow.analytics.tracks import legs
 from zoneflow.functions.dwell import dwell_minutes_sql
+from zoneflow.learning import boundary
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize
 
+# Send the tracer along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(boundary)
+
 _MIN_DEVICES_PER_CELL = 2
-_N_DIRECTIONS = 16
 
 
 def suggest_area_polygons(
@@ -31,7 +36,7 @@ def suggest_area_polygons(
     A device lingers where it moves slower than ``max_speed``. The drawn areas teach how many
     lingering devices make a cell worth drawing. A place is a patch of uncovered cells that all
     reach the lower quartile of that number, and one of which reaches its median. Devices are
-    counted, not pings, so a machine makes no place. Each place is outlined by a convex polygon.
+    counted, not pings, so a machine makes no place. An outline holds exactly its place's cells.
     """
     lingering = legs(points).where(F.hypot("dx", "dy") <= max_speed * F.col("dt"))
     by_device = materialize(
@@ -48,7 +53,7 @@ def suggest_area_polygons(
     outlines = (
         places.groupBy("patch")
         .agg(
-            _outline(cell_size).alias("cordinate"),
+            F.collect_list(F.struct(*CELL)).alias("cells"),
             F.count("*").alias("n_cells"),
             F.max("n_devices").alias("peak"),
         )
@@ -66,22 +71,22 @@ def suggest_area_polygons(
     last_id = areas.agg(F.max("id")).first()[0] or 0
     return number_rows(proposals, [F.desc("n_devices"), "patch"], "rank").select(
         (F.lit(last_id).cast("long") + F.col("rank")).alias("id"),
-        "cordinate",
+        _outline(F.col("cells"), cell_size).alias("cordinate"),
         "n_devices",
         "minutes",
         (F.col("n_cells") * float(cell_size) ** 2).alias("square_metres"),
     )
 
 
-def _outline(cell_size: float) -> Column:
-    """Aggregates cells to a ring of their outermost corner in each of several directions."""
-    corners = []
-    for step in range(_N_DIRECTIONS):
-        angle = 2 * math.pi * (step + 0.5) / _N_DIRECTIONS
-        dx, dy = math.cos(angle), math.sin(angle)
-        lat = f"(cell_x + {int(dx > 0)}) * {float(cell_size)!r}D"
-        lng = f"(cell_y + {int(dy > 0)}) * {float(cell_size)!r}D"
-        corners.append(
-            f"max_by(struct({lat} AS lat, {lng} AS lng), cell_x * {dx!r}D + cell_y * {dy!r}D)"
-        )
-    return F.expr(f"to_json(array_distinct(array({', '.join(corners)})))")
+def _outline(cells: Column, cell_size: float) -> Column:
+    """The boundary of a list of cells, in the area table's format. The floor bounds the list."""
+
+    def outline(patch: list[dict]) -> str:
+        ring = boundary.trace((cell["cell_x"], cell["cell_y"]) for cell in patch)
+        return json.dumps([{"lat": x * cell_size, "lng": y * cell_size} for x, y in ring])
+
+    @F.arrow_udf("string")
+    def outlines(lists: pa.Array) -> pa.Array:
+        return pa.array(map(outline, lists.to_pylist()), pa.string())
+
+    return outlines(cells)

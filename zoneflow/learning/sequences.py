@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.analytics.tracks import MAX_LEG_SECONDS, fixes
 from zoneflow.functions.dwell import PING_SECONDS
-from zoneflow.functions.geometry import cells_between
-from zoneflow.functions.times import HOUR, MINUTE, to_timestamp
+from zoneflow.functions.times import to_timestamp
 from zoneflow.learning import viterbi
 from zoneflow.learning.reports import report
 from zoneflow.operators.area_index import AreaIndex
@@ -28,6 +27,8 @@ from zoneflow.operators.ordering import (
     with_nearby,
     with_recent_previous,
 )
+from zoneflow.operators.presence import overall_tallies
+from zoneflow.operators.sessions import with_session_no
 from zoneflow.sinks.stores import TableStore
 from zoneflow.workspace import materialize
 
@@ -42,13 +43,9 @@ _STRAY_METRES = 15
 _PROBES = ((0, 0, 1 / 3), (1, 0, 1 / 6), (-1, 0, 1 / 6), (0, 1, 1 / 6), (0, -1, 1 / 6))
 _PROBE_REACH = math.sqrt(3)
 
-# Tracks are decoded in blocks of time, each with some of its neighbours as context.
-_BLOCK = 2 * HOUR
-_CONTEXT = 10 * MINUTE
 _FIXES_PER_BUNDLE = 50_000
 
-# The model keeps this many moves, at 16 bytes each; rarer ones get the chance of an unseen move.
-_MAX_MOVES = 1_000_000
+# The chance of a move that nobody was seen to make.
 _UNSEEN_MOVE = 1e-5
 
 
@@ -108,20 +105,8 @@ def infer_area_sequences(points: DataFrame, index: AreaIndex, store: TableStore)
         )
     store.append("place_moves", named.select("from_area", "to_area", "count", "chance"))
 
-    pieces = _decode(probed, _decoder(moves, noise))
-    # A stay that a block boundary cut in two: the later piece starts right after the earlier ends.
-    in_order = Window.partitionBy("climac", "place").orderBy("first")
-    opens = F.coalesce(F.lag("last").over(in_order) != F.col("after"), F.lit(True)).cast("int")
-    stays = (
-        pieces.withColumn("opens", opens)
-        .withColumn("stay_no", F.sum("opens").over(in_order))
-        .groupBy("climac", "place", "stay_no")
-        .agg(
-            to_timestamp("min(first)").alias("first_seen"),
-            to_timestamp("max(last)").alias("last_seen"),
-            F.sum("n_fixes").alias("n_fixes"),
-            F.sum("n_corrected").alias("n_corrected"),
-        )
+    stays = _decode(probed, moves, noise).withColumns(
+        {"first_seen": to_timestamp("first"), "last_seen": to_timestamp("last")}
     )
     return join_lookup(stays, places, ["place"], "left").select(
         "climac", "area_id", "first_seen", "last_seen", "n_fixes", "n_corrected"
@@ -170,36 +155,36 @@ def _moves(probed: DataFrame) -> DataFrame:
     return steps.withColumn("chance", F.greatest(F.round(chance, 9), F.lit(_UNSEEN_MOVE)))
 
 
-def _decoder(moves: DataFrame, noise: Noise) -> viterbi.TrackDecoder:
-    keyed = moves.selectExpr("shiftleft(from_place, 32) | to_place AS key", "chance")
-    kept = keyed.orderBy(F.desc("chance"), "key").limit(_MAX_MOVES).toArrow().sort_by("key")
-    return viterbi.TrackDecoder(
-        move_keys=np.append(kept["key"].to_numpy(), np.iinfo(np.int64).max),
-        move_logs=np.log(np.append(kept["chance"].to_numpy(), _UNSEEN_MOVE)),
-        probe_weights=np.array([weight for _, _, weight in _PROBES]),
-        stray_share=noise.stray_share,
-        max_gap=MAX_LEG_SECONDS,
-    )
+def _in_bundles(probed: DataFrame) -> DataFrame:
+    """Deal the tracks into bundles that suit one call of numpy, cutting them only at silences.
 
-
-def _decode(probed: DataFrame, decoder: viterbi.TrackDecoder) -> DataFrame:
-    """Decode the tracks block by block, in bundles of blocks that suit one call of numpy."""
-    time = F.col("time")
+    The model links no fixes across a silence, so the most likely path is the same as without the
+    cuts. A device has at most one fix per second, which bounds even a track that is never silent.
+    """
     n_tasks = probed.sparkSession.sparkContext.defaultParallelism
     n_bundles = n_tasks + probed.count() // _FIXES_PER_BUNDLE
-    runs = (
+    dated = probed.withColumn("period", F.floor(F.col("time") / MAX_LEG_SECONDS))
+    periods = dated.groupBy("climac", "period").agg(*overall_tallies())
+    bundle = F.pmod(F.xxhash64("climac", "session_no"), F.lit(n_bundles)).alias("bundle")
+    dealt = with_session_no(periods, ["climac"], MAX_LEG_SECONDS).select("climac", "period", bundle)
+    return dated.join(dealt, ["climac", "period"]).drop("period")
+
+
+def _decode(probed: DataFrame, moves: DataFrame, noise: Noise) -> DataFrame:
+    """Decode each bundle of tracks with all learnt moves out of the places that it touches."""
+    bundles = materialize(_in_bundles(probed).withColumn("time", F.col("time").cast("double")))
+    places = F.explode(F.array(*[f"place_{n}" for n in range(len(_PROBES))]))
+    touched = bundles.select(F.col("bundle").alias("for_bundle"), places.alias("from_place"))
+    needed = join_lookup(touched.distinct(), moves, ["from_place"])
+    probe_weights = np.array([weight for _, _, weight in _PROBES])
+    decoder = viterbi.TrackDecoder(probe_weights, noise.stray_share, MAX_LEG_SECONDS, _UNSEEN_MOVE)
+    stays = (
         f"climac {probed.schema['climac'].dataType.simpleString()}, place BIGINT, first DOUBLE,"
-        " last DOUBLE, after DOUBLE, n_fixes BIGINT, n_corrected BIGINT"
+        " last DOUBLE, n_fixes BIGINT, n_corrected BIGINT"
     )
 
-    def decode(bundle: pd.DataFrame) -> pd.DataFrame:
-        return decoder.decode(bundle)
+    def decode(bundle: pd.DataFrame, known_moves: pd.DataFrame) -> pd.DataFrame:
+        return decoder.decode(bundle, known_moves)
 
-    return (
-        probed.withColumn(
-            "block", F.explode(cells_between(time - _CONTEXT, time + _CONTEXT, _BLOCK))
-        )
-        .withColumns({"own": F.col("block") == F.floor(time / _BLOCK), "time": time.cast("double")})
-        .groupBy(F.pmod(F.xxhash64("climac", "block"), F.lit(n_bundles)))
-        .applyInPandas(decode, runs)
-    )
+    with_moves = bundles.groupBy("bundle").cogroup(needed.groupBy("for_bundle"))
+    return with_moves.applyInPandas(decode, stays)

@@ -9,26 +9,17 @@ import pandas as pd
 
 @dataclass(frozen=True)
 class TrackDecoder:
-    """A hidden Markov model of places.
+    """A hidden Markov model of places. ``unseen_chance`` is that of a move that is not listed."""
 
-    ``move_keys`` are the known moves in ascending order, each as ``from << 32 | to``, and
-    ``move_logs`` their log-probabilities. The last entry of both stands for any other move.
-    """
-
-    move_keys: np.ndarray
-    move_logs: np.ndarray
     probe_weights: np.ndarray
     stray_share: float
     max_gap: int
+    unseen_chance: float
 
-    def decode(self, bundle: pd.DataFrame) -> pd.DataFrame:
-        """The runs of one place among the fixes marked ``own``; the others only give context.
-
-        ``after`` is the time of the fix before a run, or -1 if a gap comes before it.
-        """
-        rows = bundle.sort_values(["climac", "block", "time"], ignore_index=True)
-        after = rows.groupby(["climac", "block"])["time"].shift()
-        opens = ~(rows["time"] - after <= self.max_gap).to_numpy()
+    def decode(self, bundle: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        """The stays on the most likely paths, given ``(from_place, to_place, chance)``."""
+        rows = bundle.sort_values(["climac", "time"], ignore_index=True)
+        opens = ~(rows.groupby("climac")["time"].diff() <= self.max_gap).to_numpy()
 
         probes = rows.filter(like="place_").to_numpy(np.int64)
         seen = probes[:, 0]
@@ -38,25 +29,31 @@ class TrackDecoder:
         states = np.column_stack([probes, seen_before, seen_next])
         nearby = (states[:, :, None] == probes[:, None, :]) @ self.probe_weights
         fit = np.log((1 - self.stray_share) * nearby + self.stray_share)
-        place = most_likely_states(states, fit, opens, self._move)
+        place = most_likely_states(states, fit, opens, self._log_chances(moves))
 
         run = np.cumsum(opens | (place != np.roll(place, 1)))
-        rows = rows.assign(place=place, wrong=place != seen, after=after.mask(opens, -1), run=run)
-        runs = rows[rows["own"]].groupby("run")
+        runs = rows.assign(place=place, wrong=place != seen).groupby(run)
         return runs.agg(
             climac=("climac", "first"),
             place=("place", "first"),
             first=("time", "min"),
             last=("time", "max"),
-            after=("after", "first"),
             n_fixes=("time", "size"),
             n_corrected=("wrong", "sum"),
         )
 
-    def _move(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        wanted = before << 32 | after
-        at = np.searchsorted(self.move_keys, wanted)
-        return self.move_logs[np.where(self.move_keys[at] == wanted, at, -1)]
+    def _log_chances(self, moves: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        moves = moves.sort_values(["from_place", "to_place"])
+        origins, targets = moves[["from_place", "to_place"]].to_numpy(np.int64).T
+        keys = np.append(origins << 32 | targets, np.iinfo(np.int64).max)
+        logs = np.log(np.append(moves["chance"], self.unseen_chance))
+
+        def log_chance(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+            wanted = before << 32 | after
+            at = np.searchsorted(keys, wanted)
+            return logs[np.where(keys[at] == wanted, at, -1)]
+
+        return log_chance
 
 
 def most_likely_states(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.analytics.devices import shared_addresses
 from zoneflow.learning import arrivals, devices, journeys, next_area, outlines, sequences, transit
 from zoneflow.plans.outputs import new_store
 from zoneflow.plans.settings import TRAINING_CUT
@@ -40,9 +41,9 @@ def predict_next_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the trips by how unusual their order of areas and their dwell times are."""
-    return journeys.score_unusual_journeys(
-        Site(spark, data_dir).sightings(), new_store(spark, "model")
-    )
+    site, store = Site(spark, data_dir), new_store(spark, "model")
+    shared = shared_addresses(site.points())
+    return journeys.score_unusual_journeys(site.sightings(), store, shared=shared)
 
 
 def infer_true_area_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
