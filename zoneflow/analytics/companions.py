@@ -1,6 +1,8 @@
 """Addresses that belong together: companions, travel parties and rotated addresses."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ HANDOVER_SECONDS = 180
 HANDOVER_METRES = 5
 MIN_TRACK_FIXES = 3
 
+# Handovers are looked for in rounds, each up to a longer gap than the last.
+_GAP_LIMITS = (0, 30, 90, HANDOVER_SECONDS)
+
 # The number of fixes at one time and tile above which they are treated as a crowd.
 CROWD_SIZE = 64
 
@@ -52,7 +57,7 @@ def travel_groups(points: DataFrame) -> DataFrame:
 
 def _companions(track: DataFrame, crowd_size: int) -> DataFrame:
     """Find meetings by a join on time and tile, so that only neighbours are ever compared."""
-    own = _in_own_tile(track, MEETING_METRES).select("*", *cell_columns(CELL_METRES))
+    own = _in_own_tile(_of_walkers(track), MEETING_METRES).select("*", *cell_columns(CELL_METRES))
     others = _as_other(own, _SPOT)
     crowds = materialize(own.groupBy(*_SPOT).count().where(F.col("count") > crowd_size))
     if crowds.isEmpty():
@@ -71,6 +76,20 @@ def _companions(track: DataFrame, crowd_size: int) -> DataFrame:
     )
 
 
+def _of_walkers(track: DataFrame) -> DataFrame:
+    """The fixes of the devices that have enough of them, within reach of enough cells."""
+    reached = _in_reach(track, MEETING_METRES, CELL_METRES).select("*", *cell_columns(CELL_METRES))
+    walkers = (
+        reached.groupBy("climac", "tile_x", "tile_y")
+        .agg(F.expr("count_if(tile_x = cell_x AND tile_y = cell_y) AS n_fixes"))
+        .groupBy("climac")
+        .agg(F.sum("n_fixes").alias("n_fixes"), F.count("*").alias("n_cells"))
+        .where((F.col("n_fixes") >= MIN_MEETINGS) & (F.col("n_cells") >= MIN_CELLS))
+    )
+    walkers = materialize(walkers.select("climac"))
+    return materialize(join_lookup(track, walkers, ["climac"], "semi"))
+
+
 def _meetings_despite_crowds(
     own: DataFrame, others: DataFrame, crowds: DataFrame, crowd_size: int
 ) -> DataFrame:
@@ -145,48 +164,58 @@ def under_first_address(points: DataFrame) -> DataFrame:
 
 
 def _mutual_best_handovers(tracks: DataFrame) -> DataFrame:
-    def distinct_spots(end: str) -> DataFrame:
-        """Of the devices that share a time and point, only the lowest can be a best match."""
-        return tracks.groupBy(end).agg(F.min("climac").alias("climac")).select("climac", f"{end}.*")
-
-    time, gap = F.col("time"), F.col("other_time") - F.col("time")
-    periods = F.explode(cells_between(time, time + HANDOVER_SECONDS, HANDOVER_SECONDS))
-    finishes = _in_reach(distinct_spots("finish"), HANDOVER_METRES).withColumn("period", periods)
-    starts = _in_own_tile(distinct_spots("start"), HANDOVER_METRES).withColumns(
-        {"period": F.floor(time / HANDOVER_SECONDS), "other_time": time}
+    """A shorter gap always wins, so an end that has found a match sits out the later rounds."""
+    # Starts look back for finishes as finishes look forward for starts, with time reversed.
+    both_ends = (
+        "stack(2, true, finish.time, finish.x, finish.y, false, -start.time, start.x, start.y)"
+        " AS (forward, time, x, y)"
     )
-    keys = ["period", "tile_x", "tile_y"]
-    is_near = gap.between(1, HANDOVER_SECONDS) & (_squared_distance() <= HANDOVER_METRES**2)
-    others = _as_other(starts, [*keys, "other_time"])
-    candidates = salted_join(others, finishes, keys, condition=is_near, rows_per_salt=CROWD_SIZE)
-    # Every candidate is ranked twice: by the finishing device, looking forward, and by the other.
-    views = "stack(2, true, climac, other, false, other, climac) AS (forward, chooser, choice)"
+    # Of the devices that share a time and point, only the lowest can be a best match.
+    spots = tracks.selectExpr("climac", both_ends).groupBy("forward", "time", "x", "y")
+    seeking = materialize(spots.agg(F.min("climac").alias("climac")))
+    offered = seeking.withColumns({"forward": ~F.col("forward"), "other_time": -F.col("time")})
+    choices = []
+    for searched, limit in pairwise(_GAP_LIMITS):
+        choices.append(materialize(_best_matches(seeking, offered, searched, limit)))
+        seeking = seeking.join(choices[-1], ["forward", "climac"], "anti")
     return (
-        candidates.select(gap.alias("gap"), _squared_distance().alias("distance"), F.expr(views))
-        .groupBy("forward", "chooser")
-        .agg(F.min(F.struct("gap", "distance", "choice"))["choice"].alias("choice"))
+        reduce(DataFrame.union, choices)
         .groupBy(
-            F.expr("IF(forward, choice, chooser) AS node"),
-            F.expr("IF(forward, chooser, choice) AS parent"),
+            F.expr("IF(forward, choice, climac) AS node"),
+            F.expr("IF(forward, climac, choice) AS parent"),
         )
         .count()
         .where(F.col("count") == 2)
     )
 
 
+def _best_matches(seeking: DataFrame, offered: DataFrame, searched: int, limit: int) -> DataFrame:
+    """Each end's ``choice`` among those over ``searched`` and up to ``limit`` seconds away."""
+    time, width = F.col("time"), limit - searched
+    periods = F.explode(cells_between(time + searched, time + limit, width))
+    seeking = _in_reach(seeking, HANDOVER_METRES).withColumn("period", periods)
+    offered = offered.withColumn("period", F.floor(F.col("other_time") / width))
+    keys, gap = ["forward", "period", "tile_x", "tile_y"], F.col("other_time") - time
+    others = _as_other(_in_own_tile(offered, HANDOVER_METRES), [*keys, "other_time"])
+    is_near = (gap > searched) & gap.between(1, limit) & (_squared_distance() <= HANDOVER_METRES**2)
+    candidates = salted_join(others, seeking, keys, condition=is_near, rows_per_salt=CROWD_SIZE)
+    best = F.min(F.struct(gap, _squared_distance(), "other"))["other"]
+    return candidates.groupBy("forward", "climac").agg(best.alias("choice"))
+
+
 def _tile_size(reach: float) -> float:
-    return 4.0 * reach
+    return 2.0 * reach
 
 
 def _in_own_tile(rows: DataFrame, reach: float) -> DataFrame:
     return rows.withColumns({f"tile_{a}": F.floor(F.col(a) / _tile_size(reach)) for a in "xy"})
 
 
-def _in_reach(rows: DataFrame, reach: float) -> DataFrame:
-    """Each row once for every tile, one to four, that has points within ``reach`` of it."""
-    margin = reach * 1.001
+def _in_reach(rows: DataFrame, reach: float, tile_size: float | None = None) -> DataFrame:
+    """Each row once for every tile that has points within ``reach`` of it."""
+    margin, tile_size = reach * 1.001, tile_size or _tile_size(reach)
     for axis in "xy":
-        tiles = cells_between(F.col(axis) - margin, F.col(axis) + margin, _tile_size(reach))
+        tiles = cells_between(F.col(axis) - margin, F.col(axis) + margin, tile_size)
         rows = rows.withColumn(f"tile_{axis}", F.explode(tiles))
     return rows
 

@@ -7,6 +7,7 @@ from zoneflow.operators.transitions import area_transitions
 from zoneflow.plans import settings
 from zoneflow.site import Site
 from zoneflow.sources.pings import usable_pings
+from zoneflow.workspace import materialize
 
 
 def returning_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +58,6 @@ def passenger_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     The plain route test loses a passenger whose phone changes its address half-way.
     """
     site = Site(spark, data_dir)
-    phones = companions.under_first_address(devices.without_suspects(site.points()))
+    points = materialize(site.points().select("ping_id", "climac", "time", "x", "y"))
+    phones = companions.under_first_address(devices.without_suspects(points))
     return area_transitions(phones, site.route(settings.CHECK_IN_TO_LOUNGE))
