@@ -173,3 +173,26 @@ def test_a_transit_starts_at_a_sighting_from_an_earlier_batch(inbox, index, tmp_
     inbox.deliver(job, a=[(B, HOUR + 1, HOUR), (B, 2 * HOUR + 1)])
     job.close()
     assert rows_of(job.read()) == [("a", 10, 20, at(1), at(HOUR + 1), HOUR)]
+
+
+def test_dwell_is_counted_anew_from_midnight(inbox, index, tmp_path):
+    job, midnight = LiveDwellAlerts(inbox.pings, index, tmp_path), 24 * HOUR
+    inbox.deliver(job, a=[(A, midnight - 1)] * 98, b=[(A, midnight - 1)] * 99)
+    inbox.deliver(job, a=[(A, midnight)] * 98, b=[(A, midnight)] * 98 + [(A, midnight + 30)])
+    job.close()
+    assert rows_of(job.read(), "climac", "first_seen", "alert_at") == [
+        ("b", at(midnight - 1), at(midnight - 1)),
+        ("b", at(midnight), at(midnight + 30)),
+    ]
+
+
+@pytest.mark.parametrize("job_type", [LiveOccupancy, LiveDwellAlerts])
+def test_left_out_pings_count_once_through_a_run_and_a_crash(inbox, index, tmp_path, job_type):
+    job = job_type(inbox.pings, index, tmp_path)
+    inbox.put(ping_rows({"a": [(A, 0, HOUR + 1), (A, 0, -1)]}))
+    query = job.start(processingTime="1 second")
+    query.processAllAvailable()
+    query.stop()
+    inbox.put(ping_rows({"a": [(A, 0, 2 * HOUR), (None, 30, 2 * HOUR), (A, 2 * HOUR)]}))
+    catch_up_after_crash(job)
+    assert job.left_out().groupBy().sum("too_late", "too_early").first() == (3, 1)

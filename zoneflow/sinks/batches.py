@@ -6,10 +6,11 @@ the table as it was before the batch or as it is after it.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow import files
@@ -17,6 +18,8 @@ from zoneflow.operators.joins import broadcast_if_small
 
 DELETED = "_deleted"
 
+_NUMBER_LIMIT = 10**9
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -28,35 +31,60 @@ class Batch:
 
 
 class BatchTable:
-    """A table that grows by numbered batches, each of which is written at most once."""
+    """A table that grows by numbered batches, each of which is written at most once.
+
+    Markers are filed under the millions and the thousands of their numbers, so finding a batch or
+    the newest ones takes a few short listings however long the table has been growing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._markers = f"{self.folder}/_published"
+
+    def newest_first(self, before: int | None = None) -> Iterator[Batch]:
+        """The published batches, or those with numbers below ``before``, listed only as needed."""
+        highest = _NUMBER_LIMIT - 1 if before is None else before - 1
+        for million in self._names(""):
+            for thousand in self._names(million) if int(million) <= highest // 10**6 else ():
+                if int(million + thousand) <= highest // 1000:
+                    shelved = self._shelved(f"{million}/{thousand}")
+                    yield from (batch for batch in shelved.values() if batch.number <= highest)
 
     def batches(self) -> list[Batch]:
-        """The published batches in order."""
-        published = {}
-        for name in files.list_names(self.spark, f"{self.folder}/_published"):
-            number, _, label = name.split("-", 2)
-            published.setdefault(int(number), Batch(int(number), label, f"{self.folder}/{name}"))
-        return [published[number] for number in sorted(published)]
+        """All published batches in order."""
+        return list(self.newest_first())[::-1]
+
+    def get(self, number: int) -> Batch | None:
+        """The published batch of that number."""
+        return self._shelved(_shelf(number)).get(number)
 
     def has(self, number: int) -> bool:
         """Whether a batch is published."""
-        return any(batch.number == number for batch in self.batches())
+        return self.get(number) is not None
 
     def last(self, before: int | None = None) -> Batch | None:
         """The newest batch, or the newest with a number below ``before``."""
-        earlier = [batch for batch in self.batches() if before is None or batch.number < before]
-        return earlier[-1] if earlier else None
+        return next(self.newest_first(before), None)
 
-    def write(self, number: int, rows: DataFrame, label: str = "") -> None:
+    def write(
+        self, number: int, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()
+    ) -> None:
         """Write and publish a batch, unless that number is published already."""
         if not self.has(number):
             name = f"{number:09d}-{uuid.uuid4().hex}-{label}"
-            rows.write.parquet(f"{self.folder}/{name}")
-            files.create_marker(self.spark, f"{self.folder}/_published/{name}")
+            rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+            files.create_marker(self.spark, f"{self._markers}/{_shelf(number)}/{name}")
+
+    def _names(self, shelf: str) -> list[str]:
+        return files.list_names(self.spark, f"{self._markers}/{shelf}")[::-1]
+
+    def _shelved(self, shelf: str) -> dict[int, Batch]:
+        published = {}
+        for name in self._names(shelf):
+            number, _, label = name.split("-", 2)
+            published[int(number)] = Batch(int(number), label, f"{self.folder}/{name}")
+        return published
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -66,17 +94,32 @@ class BatchTable:
         return self.spark.read.parquet(*[batch.path for batch in batches])
 
 
+def _shelf(number: int) -> str:
+    if not 0 <= number < _NUMBER_LIMIT:
+        raise ValueError(f"A batch number is from 0 to below {_NUMBER_LIMIT}, got {number}")
+    return f"{number // 10**6:03d}/{number // 1000 % 1000:03d}"
+
+
 class KeyedTable:
     """A table with one row per key, changed by numbered upserts.
 
     An upsert writes only the rows that change; a row whose ``_deleted`` column is true removes its
     key. Readers lay the changes over the last snapshot, and every ``snapshot_every`` upserts that
     result becomes the new snapshot. Keys are never null.
+
+    Snapshots are laid out in ``n_buckets`` partitions by a hash of the key, and a look-up reads
+    only those that its keys touch. That number must stay the same for the life of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+        n_buckets: int = 1,
     ):
+        self._n_buckets = n_buckets
         self.keys = list(keys)
         self._snapshots = BatchTable(spark, f"{folder}/snapshots")
         self._changes = BatchTable(spark, f"{folder}/changes")
@@ -94,14 +137,27 @@ class KeyedTable:
         """Apply rows with distinct keys, unless that number is applied. Numbers must rise."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         marked = rows.withColumns({DELETED: deleted, "_upsert": F.lit(number).cast("long")})
-        self._changes.write(number, marked, label)
+        self._changes.write(number, marked.select("*", self._bucket()), label)
         _, changes = self._parts()
         if len(changes) >= self._snapshot_every:
-            self._snapshots.write(changes[-1].number, self._current())
+            current = self._current()
+            # An empty table has no partitions, and would leave no file to tell its schema.
+            layout = ["_bucket"] if self._n_buckets > 1 and not current.isEmpty() else []
+            current = current.hint("rebalance", *layout) if layout else current
+            self._snapshots.write(changes[-1].number, current, partition_by=layout)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the upsert of that number."""
-        return self._current(before).drop(DELETED, "_upsert")
+        return self._current(before).drop(DELETED, "_upsert", "_bucket")
+
+    def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of :meth:`read` that has the keys of ``rows``, which are read several times."""
+        keys, table = rows.select(self.keys), self._current(before)
+        if self._n_buckets > 1 and self._snapshots.last(before):
+            touched = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
+            table = table.where(f"_bucket IN ({', '.join(touched) or 'NULL'})")
+        found = table.join(broadcast_if_small(keys), self.keys, "semi")
+        return found.drop(DELETED, "_upsert", "_bucket")
 
     def with_held(
         self, rows: DataFrame, columns: Sequence[str], before: int | None = None
@@ -114,16 +170,9 @@ class KeyedTable:
         held = F.struct(*columns)
         if self._changes.last(before) is None:
             return rows.withColumn("held", F.when(F.lit(False), held))
-        wanted = self.read(before).join(
-            broadcast_if_small(rows.select(self.keys)), self.keys, "semi"
-        )
+        wanted = self.look_up(rows, before)
         return rows.join(wanted.select(*self.keys, held.alias("held")), self.keys, "left")
 
-    def read_upsert(self, number: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        batches = [batch for batch in self.upserts() if batch.number == number]
-        return self._changes.read(batches).drop("_upsert")
-
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last upsert needs any more."""
         last = self._changes.last()
@@ -132,11 +181,15 @@ class KeyedTable:
         stored = self._snapshots.batches() + self.upserts()
         return [batch.path for batch in stored if batch.number <= base.number and batch != base]
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self._n_buckets)).alias("_bucket")
+
     def _parts(self, before: int | None = None) -> tuple[list[Batch], list[Batch]]:
-        changes = [batch for batch in self.upserts() if before is None or batch.number < before]
-        if snapshot := self._snapshots.last(before):
-            return [snapshot], [batch for batch in changes if batch.number > snapshot.number]
-        return changes[:1], changes[1:]
+        snapshot = self._snapshots.last(before)
+        since = snapshot.number if snapshot else -1
+        recent = takewhile(lambda batch: batch.number > since, self._changes.newest_first(before))
+        changes = list(recent)[::-1]
+        return ([snapshot], changes) if snapshot else (changes[:1], changes[1:])
 
     def _current(self, before: int | None = None) -> DataFrame:
         base, changes = self._parts(before)

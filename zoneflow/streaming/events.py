@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from zoneflow.analytics.transit import AreaPair, pair_moments, sightings_by_pair
 from zoneflow.functions.times import DAY, HOUR, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
-from zoneflow.operators.joins import broadcast_if_small
 from zoneflow.operators.ordering import BLOCK_SECONDS, nearby_in_time, with_nearby, with_previous
 from zoneflow.sinks.batches import DELETED, BatchTable, KeyedTable
 from zoneflow.sources.pings import TIME_LIMIT
@@ -82,12 +81,15 @@ class _EventJob(TimelyJob):
 class LiveCrossings(_EventJob):
     """An event whenever the set of areas that a device is in differs from that at its last time.
 
-    Silence is no leaving, so the last areas of each device are kept in a table of their own.
+    Silence is no leaving, so the last areas of each device are kept in a table of their own. A
+    micro-batch reads its recent changes, and those of its ``n_buckets`` that hold its devices.
     """
 
-    def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
+    def __init__(self, pings: DataFrame, index: AreaIndex, folder: str, n_buckets: int = 4096):
         super().__init__(pings, index, folder)
-        self._whereabouts = KeyedTable(self.spark, f"{self.folder}/whereabouts", ["climac"])
+        self._whereabouts = KeyedTable(
+            self.spark, f"{self.folder}/whereabouts", ["climac"], n_buckets=n_buckets
+        )
 
     def superseded(self) -> list[str]:
         return super().superseded() + self._whereabouts.superseded()
@@ -114,8 +116,8 @@ class LiveCrossings(_EventJob):
     def _events(self, moments: DataFrame, start: int, end: int, number: int) -> DataFrame:
         final = moments.where(F.col("time") < end)
         if number > 0:
-            heard = broadcast_if_small(final.select("climac").distinct())
-            final = final.unionByName(self._whereabouts.read(number).join(heard, "climac", "semi"))
+            heard = final.select("climac").distinct()
+            final = final.unionByName(self._whereabouts.look_up(heard, before=number))
         changes = (
             "stack(2, 'enter', array_except(area_ids, nvl(previous.area_ids, array())),"
             " 'leave', array_except(previous.area_ids, area_ids)) AS (direction, crossed)"

@@ -66,6 +66,14 @@ class StreamJob(ABC):
         it was written before: that is when Spark commits the state and counts the metrics.
         """
 
+    def _stream(self) -> DataFrame:
+        """The whole query. A kind of job may add rows of its own to the plan's."""
+        return self._plan()
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        """Handle a micro-batch of :meth:`_stream`."""
+        self._write(batch, number)
+
     def superseded(self) -> list[str]:
         """The job's folders that are no longer needed. It never deletes them itself."""
         return []
@@ -73,10 +81,10 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = (
-            self._plan()
+            self._stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._write)
+            .foreachBatch(self._process)
         )
         settings = dict(_STATE_DEFAULTS)
         if not trigger.get("availableNow"):

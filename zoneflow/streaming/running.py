@@ -4,17 +4,13 @@ These jobs take their input in any order and keep a table current by upserts. Th
 watermark, as a first sighting is never final.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import HOUR, floor_to, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
-from zoneflow.operators.presence import device_tallies, first_arrivals, main_columns, slot_columns
+from zoneflow.operators.presence import device_tallies, main_columns, slot_columns
 from zoneflow.operators.routes import Route
 from zoneflow.operators.transitions import follows, route_tallies, transit_seconds
 from zoneflow.sinks.batches import DELETED, BatchTable, KeyedTable
@@ -77,8 +73,8 @@ class LiveTransitions(_UpsertJob):
 class LivePings(_UpsertJob):
     """The newest usable version of every document in a change feed, and a quarantine.
 
-    State is the ids of the messages seen, since a redelivery may come at any time, and one row per
-    document.
+    State is one row per document, with the ids of its versions, since a redelivery may come at any
+    time. A flood of redeliveries is combined on the map side.
     """
 
     def __init__(self, feed: DataFrame, folder: str):
@@ -91,15 +87,20 @@ class LivePings(_UpsertJob):
 
     def _plan(self) -> DataFrame:
         is_faulty = F.col("fault").isNotNull()
-        delivered = _thin_out_copies(self.source, "message_id").dropDuplicates(["message_id"])
-        messages = with_point(decode_documents(delivered))
+        messages = with_point(decode_documents(self.source))
         version = F.struct("message_id", "climac", "time", "x", "y", "fault", "body")
         # Each faulty message is a group of its own, so one query serves both tables.
         return (
             messages.withColumn("body", F.when(is_faulty, F.col("body")))
+            .withColumn("batch", _this_batch())
             .groupBy("ping_id", F.when(is_faulty, F.col("message_id")))
-            .agg(F.max(version).alias("newest"), F.count("*").alias("n_versions"))
-            .select("ping_id", "newest.*", "n_versions")
+            .agg(
+                F.max(version).alias("newest"),
+                F.size(F.collect_set("message_id")).cast("long").alias("n_versions"),
+                F.min("batch").alias("first_batch"),
+            )
+            .withColumn("is_new", F.col("first_batch") == _this_batch())
+            .select("ping_id", "newest.*", "n_versions", "is_new")
         )
 
     def _write(self, batch: DataFrame, number: int) -> None:
@@ -107,63 +108,63 @@ class LivePings(_UpsertJob):
         with cached(batch.sortWithinPartitions("ping_id")) as batch:
             if self._quarantine.has(number):
                 evaluate(batch)
-            faulty = batch.where("fault IS NOT NULL")
+            faulty = batch.where("fault IS NOT NULL AND is_new")
             self._quarantine.write(number, faulty.select("message_id", "ping_id", "body", "fault"))
             pings = batch.where("fault IS NULL").withColumn("seen_at", to_timestamp("time"))
             columns = ("ping_id", "message_id", "climac", "seen_at", "x", "y", "n_versions")
             self._table.upsert(number, pings.select(*columns))
 
 
-def _thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so a flood of redeliveries of one message
-    would all land in one task.
-    """
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    return rows.mapInArrow(firsts, rows.schema)
+def _this_batch() -> Column:
+    """Tells micro-batches apart: Spark fixes the time per batch, and restores it for a repeat."""
+    return F.current_timestamp()
 
 
 class LiveArrivals(StreamJob):
     """First arrivals per area and hour. A late, earlier ping moves its device to the earlier hour.
 
-    Spark's aggregate state would tell only the new hour of a device, not the one to take it from.
-    So the arrivals are kept in a table of their own, and the profile changes by the differences.
+    State is the hours in which each device was in each area, and which micro-batch brought each.
+    That tells a device's old hour as well as its new one, and the profile changes by the
+    differences. A micro-batch touches only the state of its own devices.
     """
 
+    output_mode = "update"
+
     def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
         super().__init__(pings, folder)
         self._index = index
-        self._arrivals = KeyedTable(self.spark, f"{self.folder}/arrivals", ["climac", "area_id"])
         self._profile = KeyedTable(self.spark, f"{self.folder}/result", ["area_id", "hour"])
 
     def read(self) -> DataFrame:
         return self._profile.read()
 
     def superseded(self) -> list[str]:
-        return self._arrivals.superseded() + self._profile.superseded()
+        return self._profile.superseded()
 
     def _plan(self) -> DataFrame:
-        return self._index.join(usable_points(self.source)).select("climac", "area_id", "time")
-
-    def _write(self, batch: DataFrame, number: int) -> None:
-        hour = floor_to(F.col("first"), HOUR).alias("hour")
-        with cached(first_arrivals(batch).select("climac", "area_id", hour)) as seen:
-            moved = (
-                self._arrivals.with_held(seen, ["hour"], before=number)
-                .where("held IS NULL OR hour < held.hour")
-                .selectExpr("climac", "area_id", "hour", "held.hour AS moved_from")
+        known = F.filter("hours", lambda entry: entry["batch"] != F.col("batch"))
+        return (
+            self._index.join(usable_points(self.source))
+            .select("climac", "area_id", floor_to(F.col("time"), HOUR).alias("hour"))
+            .dropDuplicates()
+            .withColumn("batch", _this_batch())
+            .groupBy("climac", "area_id")
+            .agg(F.collect_list(F.struct("hour", "batch")).alias("hours"))
+            .withColumn("batch", _this_batch())
+            .select(
+                "area_id",
+                F.array_min("hours.hour").alias("moved_to"),
+                F.array_min(known["hour"]).alias("moved_from"),
             )
-            self._arrivals.upsert(number, moved)
+        )
 
+    def _write(self, batch: DataFrame, number: int) -> None:
+        if self._profile.has(number):
+            evaluate(batch)
+            return
         differences = (
-            self._arrivals.read_upsert(number)
-            .selectExpr("area_id", "stack(2, hour, 1, moved_from, -1) AS (hour, n)")
+            batch.where("NOT moved_to <=> moved_from")
+            .selectExpr("area_id", "stack(2, moved_to, 1, moved_from, -1) AS (hour, n)")
             .where("hour IS NOT NULL")
             .groupBy("area_id", "hour")
             .agg(F.sum("n").alias("n"))

@@ -9,7 +9,7 @@ import logging
 from abc import abstractmethod
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +17,9 @@ from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import HOUR, to_epoch
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.sinks.batches import BatchTable
-from zoneflow.sinks.stores import ParquetStore
 from zoneflow.sources.pings import usable_pings
 from zoneflow.streaming.job import StreamJob
+from zoneflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,15 @@ class TimelyJob(StreamJob):
     """Appends each result once, when it is final.
 
     The pings left out are counted in the observed metrics ``too_late`` and ``too_early``, which
-    every progress event of the query carries. Each catch-up adds its sums to the table
-    ``left_out``.
+    every progress event of the query carries. Each micro-batch also saves its counts, exactly
+    once, before it is committed.
     """
 
     def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
         super().__init__(pings, folder)
         self._index = index
         self._table = BatchTable(self.spark, f"{self.folder}/result")
+        self._left_out = BatchTable(self.spark, f"{self.folder}/left_out")
 
     @abstractmethod
     def pending(self) -> DataFrame:
@@ -58,25 +59,35 @@ class TimelyJob(StreamJob):
             raise RuntimeError(f"The stream in {self.folder} has been closed")
         return super().start(**trigger)
 
+    def left_out(self) -> DataFrame:
+        """``(batch, too_late, too_early)``: the pings that each micro-batch did not count."""
+        return self._left_out.read()
+
     def catch_up(self) -> Counter[str]:
         left_out = super().catch_up()
-        counts = {reason: left_out[reason] for reason in ("too_late", "too_early")}
-        log.log(logging.WARNING if left_out else logging.INFO, "Pings left out: %s", counts)
-        columns = [F.lit(count).cast("long").alias(reason) for reason, count in counts.items()]
-        run = self.spark.range(0, 1, numPartitions=1).select(F.now().alias("reported_at"), *columns)
-        ParquetStore(self.spark, self.folder).append("left_out", run)
+        log.log(logging.WARNING if left_out else logging.INFO, "Pings left out: %s", dict(left_out))
         return left_out
 
+    def _stream(self) -> DataFrame:
+        untimely = self._delayed_pings().where(~F.col("delay").between(0, MAX_DELAY))
+        return self._plan().unionByName(untimely.select("delay"), allowMissingColumns=True)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            self._write(batch.where("delay IS NULL").drop("delay"), number)
+            counts = batch.agg(F.lit(number).cast("long").alias("batch"), *_untimely_counts())
+            self._left_out.write(number, counts)
+
+    def _delayed_pings(self) -> DataFrame:
+        delay = to_epoch(F.col("stored_at")) - F.col("time")
+        return usable_pings(self.source).withColumn("delay", delay)
+
     def _timely_points(self) -> DataFrame:
-        delay = F.col("delay")
-        timely = (
-            usable_pings(self.source)
-            .withColumn("delay", to_epoch(F.col("stored_at")) - F.col("time"))
-            .observe(
-                "left_out",
-                F.count_if(delay > MAX_DELAY).alias("too_late"),
-                F.count_if(delay < 0).alias("too_early"),
-            )
-            .where(delay.between(0, MAX_DELAY))
-        )
+        observed = self._delayed_pings().observe("left_out", *_untimely_counts())
+        timely = observed.where(F.col("delay").between(0, MAX_DELAY))
         return with_point(timely.select("climac", "time", "position"))
+
+
+def _untimely_counts() -> list[Column]:
+    too_late, too_early = F.col("delay") > MAX_DELAY, F.col("delay") < 0
+    return [F.count_if(too_late).alias("too_late"), F.count_if(too_early).alias("too_early")]
