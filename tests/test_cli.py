@@ -1,11 +1,14 @@
 """The command line, from the sample tables to an output folder."""
 
+import json
+
 import pytest
 
 from tests.build import WALKS, area_table, frame, ping_rows, rows_of
-from zoneflow import ParquetStore
+from zoneflow import ParquetStore, Site, hourly_arrivals
 from zoneflow.cli import main
 from zoneflow.sinks.batches import KeyedTable
+from zoneflow.sinks.database import embedded_database
 from zoneflow.sources.schemas import TABLES
 
 
@@ -19,11 +22,43 @@ def run(spark, data_root, tmp_path):
     return command
 
 
-def test_presence_and_its_profile(run, tmp_path, capsys):
+def test_presence_and_its_whole_profile(run, tmp_path):
     store = run("presence", "--areas", "102", "103", "--table", "March", "--pings", "decoded_pings")
     assert store.read("march").dtypes[0] == ("climac", "bigint")
     main(["profile", "--output", str(tmp_path), "--table", "march"])
-    assert "area2_first_seen" in capsys.readouterr().out
+    saved = rows_of(store.read("arrival_profile"), "column_name", "hour", "n")
+    assert saved == rows_of(hourly_arrivals(store.read("march")))
+    assert {row[0] for row in saved} == {"main_first_seen", "area1_first_seen", "area2_first_seen"}
+
+
+def test_every_bar_of_any_column_is_saved(spark, data_root, tmp_path, capsys):
+    store = ParquetStore(spark, tmp_path)
+    saved = store.save("wifi_main", Site(spark, data_root / "sf0.01").table("wifi_main"))
+    main(["profile", "--output", store.folder])
+    assert store.read("arrival_profile").count() == hourly_arrivals(saved).count() > 2000
+
+    main(["chart", "--output", store.folder, "--columns", "climac", "--into", "bars"])
+    devices = rows_of(saved.dropna(subset="climac").groupBy("climac").count())
+    expected = [(bar_no, *device) for bar_no, device in enumerate(devices, start=1)]
+    assert rows_of(store.read("bars"), "bar_no", "category", "n") == expected
+    with pytest.raises(SystemExit, match="2"):
+        main(["chart", "--output", store.folder, "--columns", "colour", "--into", "more"])
+    assert "Unknown column" in capsys.readouterr().err
+
+
+def test_a_run_from_separate_stores_reports_each_slot(spark, tmp_path, capsys, caplog):
+    site, database = ParquetStore(spark, tmp_path / "site"), embedded_database(spark)
+    site.append("pings", frame(spark, ping_rows(WALKS), TABLES["pings"]))
+    site.append("ping_feed", frame(spark, [], TABLES["ping_feed"]))
+    database.append("area", area_table(spark))
+    main(["archive", "--input", site.folder, "--output", f"{tmp_path}/archive"])
+
+    stores = ["--pings", f"archive:{tmp_path}/archive", "--area-store", database.url]
+    main(["transitions", "--areas", "10", "20", "50", "--output", f"{tmp_path}/out", *stores])
+    report = json.loads(capsys.readouterr().out)
+    counts = [(slot["n_pings"], slot["n_devices"], slot["n_remaining"]) for slot in report["slots"]]
+    assert counts == [(12, 6, 7), (7, 5, 2), (0, 0, 0)] and report["case_id"] is None
+    assert "No ping is inside area 50" in caplog.text and "No device follows" in caplog.text
 
 
 def test_a_case_is_added_to_a_copy_of_the_saved_ones(run, tmp_path):
@@ -41,12 +76,14 @@ def test_a_plan_is_saved_under_its_name(run):
 def test_a_stream_catches_up_with_its_inbox_once(spark, tmp_path):
     site = ParquetStore(spark, tmp_path)
     site.append("area", area_table(spark))
-    site.append("pings", frame(spark, ping_rows(WALKS), TABLES["pings"]))
+    for half in (0, 1):
+        site.append("pings", frame(spark, ping_rows(WALKS)[half::2], TABLES["pings"]).coalesce(1))
     locations = ["--input", site.folder, "--inbox", site.path("pings"), "--output", site.folder]
     for _ in range(2):
-        main(["stream", "transitions", "--areas", "10", "20", *locations])
-    followers = KeyedTable(spark, tmp_path / "result", ["climac"]).read()
-    assert rows_of(followers, "climac", "area1_total") == [("a", 2), ("g", 2)]
+        main(["stream", "transitions", "--areas", "10", "20", "--batch-bytes", "1", *locations])
+    followers = KeyedTable(spark, tmp_path / "result", ["climac"])
+    assert rows_of(followers.read(), "climac", "area1_total") == [("a", 2), ("g", 2)]
+    assert len(followers.upserts()) == 2
 
 
 def test_invalid_parameters_end_with_a_usage_error(run, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """Round trips through Parquet folders, the catalog and an embedded database."""
 
 import uuid
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,11 +14,15 @@ from zoneflow import (
     DatabaseCaseBook,
     ParquetStore,
     TimeRange,
+    files,
+    save_presence,
     save_transition_case,
 )
+from zoneflow.jobs.requests import RequestRun
 from zoneflow.sinks.batches import BatchTable, KeyedTable
-from zoneflow.sinks.cases import RESULTS, Case
+from zoneflow.sinks.cases import LEDGER, REGISTRY, RESULTS, Case
 from zoneflow.sinks.database import embedded_database
+from zoneflow.sources.schemas import TABLES
 
 
 @pytest.fixture(params=["parquet", "catalog", "database"])
@@ -72,6 +77,36 @@ def test_cases_of_different_widths_share_one_results_table(spark, book):
     ]
 
 
+def test_an_append_that_would_merge_devices_changes_nothing(spark, book):
+    def devices(*names):
+        return frame(spark, [(name, "x") for name in names], "climac STRING, note STRING")
+
+    book.store.append("visits", spark.range(1).toDF("climac"))
+    for name in ("007", " 7", "seven"):
+        with pytest.raises(ValueError, match=name):
+            book.store.append("visits", devices("7", name))
+    assert rows_of(book.store.read("visits")) == [(0,)]
+    book.store.append("visits", devices("7", None))
+    assert rows_of(book.store.read("visits")) == [(None, "x"), (0, None), (7, "x")]
+
+
+def test_no_presence_run_can_write_into_the_tables_of_the_cases(spark, book):
+    pings, areas, names = ping_frame(spark), area_table(spark), [REGISTRY, RESULTS, LEDGER]
+    book.register(Case("Earlier", [10], TimeRange()))
+
+    def stored():
+        return [book.store.exists(name) and rows_of(book.store.read(name)) for name in names]
+
+    before = stored()
+    rows = [(n, 1, None, None, [10], name.upper(), None, "N") for n, name in enumerate(names)]
+    RequestRun(frame(spark, rows, TABLES["job_requests"]), pings, areas, book).write_presence()
+    for name in names:
+        assert book.store.section("presence").read(name).count() == 7
+        with pytest.raises(ValueError, match="reserved"):
+            save_presence(pings, areas, book.store, name.upper(), [10])
+    assert stored() == before
+
+
 def test_a_new_id_avoids_the_rows_of_deleted_cases(spark, tmp_path):
     book = CaseBook(ParquetStore(spark, tmp_path))
     book.store.append(RESULTS, frame(spark, [(41,), (None,)], "case_id BIGINT"))
@@ -120,3 +155,31 @@ def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
     unneeded = table.superseded()
     in_use = " ".join(table.read().inputFiles() + table.read(before=5).inputFiles())
     assert len(unneeded) == 4 and not any(path in in_use for path in unneeded)
+
+
+def test_recent_batches_are_found_without_listing_old_ones(spark, tmp_path, monkeypatch):
+    table, numbers = BatchTable(spark, tmp_path), [0, 999, 1000, 2_000_005]
+    for number in numbers:
+        table.write(number, spark.range(1))
+    assert [batch.number for batch in table.batches()] == numbers
+    assert [table.last(before).number for before in (*numbers[1:], None)] == numbers
+    assert table.last(before=0) is None
+
+    monkeypatch.setattr(files, "list_names", Mock(wraps=files.list_names))
+    assert table.has(2_000_005) and table.last().number == 2_000_005
+    assert not any("_published/000" in call.args[1] for call in files.list_names.call_args_list)
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], snapshot_every=1, n_buckets=8)
+    for number in range(2):
+        table.upsert(number, spark.range(number, 40).withColumn("version", F.lit(number)))
+    assert rows_of(table.read()) == [(key, min(key, 1)) for key in range(40)]
+
+    wanted = spark.range(5, 6)
+    bucket = wanted.select(F.pmod(F.hash("id"), F.lit(8))).first()[0]
+    others = list(tmp_path.glob(f"snapshots/*/_bucket=[!{bucket}]/*.parquet"))
+    # The other buckets are corrupted on purpose, so that reading them would fail.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    assert len(others) == 7 and rows_of(table.look_up(wanted)) == [(5, 1)]

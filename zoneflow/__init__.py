@@ -1,6 +1,12 @@
 """Wi-Fi location analytics on Spark: who was in which area, for how long, and in what order."""
 
-from zoneflow.jobs.runs import PresenceReport, save_presence, save_transition_case
+from zoneflow.jobs.runs import (
+    PresenceReport,
+    TransitionReport,
+    run_transitions,
+    save_presence,
+    save_transition_case,
+)
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.presence import area_presence
 from zoneflow.operators.profiles import hourly_arrivals
@@ -23,9 +29,11 @@ __all__ = [
     "Route",
     "Site",
     "TimeRange",
+    "TransitionReport",
     "area_presence",
     "area_transitions",
     "hourly_arrivals",
+    "run_transitions",
     "save_presence",
     "save_transition_case",
 ]

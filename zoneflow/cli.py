@@ -5,20 +5,22 @@ import json
 import logging
 import time
 from collections.abc import Sequence
+from dataclasses import asdict
 from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.jobs.feed import exported_pings
+from zoneflow.functions.times import timestamp_at
+from zoneflow.jobs.feed import DocumentArchive, PingArchive, exported_pings
 from zoneflow.jobs.requests import RequestRun
-from zoneflow.jobs.runs import save_presence, save_transition_case
-from zoneflow.operators.profiles import hourly_arrivals
+from zoneflow.jobs.runs import run_transitions, save_presence
+from zoneflow.operators.profiles import chart_data, hourly_arrivals
 from zoneflow.operators.routes import Route
 from zoneflow.operators.transitions import area_transitions, preview
 from zoneflow.parameters import TimeRange
 from zoneflow.plans import all_plans
-from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
+from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook, unreserved_table_name
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore
 from zoneflow.sinks.stores import CatalogStore, ParquetStore, TableStore
 from zoneflow.site import COLLECTIONS, Site
@@ -31,7 +33,9 @@ from zoneflow.streaming.windows import LiveOccupancy, LiveVisits
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 200
+_PROFILE_TABLE = "arrival_profile"
+
+_ARCHIVES = {"archive": PingArchive, "documents": DocumentArchive}
 
 _STREAMS = {
     "documents": LivePings,
@@ -82,31 +86,49 @@ def _transitions(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(preview(area_transitions(points, Route.load(areas, options.areas))))
         return
     book = _book(store, options)
-    save_transition_case(
+    report = run_transitions(
         pings, areas, book, options.description, options.areas, time_range, strict=options.strict
     )
+    print(json.dumps(asdict(report)))
     if options.profile and store.exists(RESULTS):
-        _show(hourly_arrivals(book.results(), time_range))
+        _save_profile(store, _PROFILE_TABLE, hourly_arrivals(book.results(), time_range))
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
-    saved = _store(spark, options).read(options.table)
-    _show(hourly_arrivals(saved, _time_range(options), options.case))
+    store = _store(spark, options)
+    arrivals = hourly_arrivals(store.read(options.table), _time_range(options), options.case)
+    _save_profile(store, options.into, arrivals)
+
+
+def _save_profile(store: TableStore, name: str, arrivals: DataFrame) -> None:
+    """Append a whole profile; ``profiled_at`` tells it from earlier ones."""
+    dated = arrivals.withColumn("profiled_at", timestamp_at(time.time()))
+    store.append(unreserved_table_name(name), dated)
+    log.info("The arrival profile is in the table %s", name)
+    _show(arrivals)
+
+
+def _chart(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = _store(spark, options)
+    bars = chart_data(store.read(options.table), options.columns, _time_range(options))
+    _show(store.save(unreserved_table_name(options.into), bars).orderBy("column_name", "bar_no"))
 
 
 def _requests(spark: SparkSession, options: argparse.Namespace) -> None:
     store = _store(spark, options)
-    requests = Site(spark, options.input).table("job_requests")
+    requests = _site(spark, options, "requests").table("job_requests")
     run = RequestRun(requests, *_inputs(store, options), _book(store, options))
-    # In a folder of their own, no requested table name can collide with the registry's tables.
-    is_folder = isinstance(store, ParquetStore)
-    presence_store = ParquetStore(spark, f"{store.folder}/presence") if is_folder else store
-    store.append("request_outcomes", run.run_all(presence_store))
+    store.append("request_outcomes", run.run_all())
     _show(store.read("request_outcomes").orderBy("request_id"))
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    site = _site(spark, options, "pings")
+    PingArchive(spark, options.output).write(site.pings(), site.table("ping_feed"))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = _stream_job(Site(spark, options.input), options)
+    job = _stream_job(_site(spark, options, "areas"), options)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -116,7 +138,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_job(site: Site, options: argparse.Namespace) -> StreamJob:
     job_type = _STREAMS[options.job]
     table = "ping_feed" if job_type is LivePings else "pings"
-    source = site.spark.readStream.schema(TABLES[table]).parquet(options.inbox)
+    reader = site.spark.readStream.schema(TABLES[table])
+    source = reader.option("maxBytesPerTrigger", options.batch_bytes).parquet(options.inbox)
     if job_type is LivePings:
         return LivePings(source, options.output)
     pings = as_pings(source, position=COLLECTIONS["pings"])
@@ -129,36 +152,61 @@ def _stream_job(site: Site, options: argparse.Namespace) -> StreamJob:
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
-    _store(spark, options).append(options.plan, all_plans()[options.plan](spark, options.input))
+    rows = all_plans()[options.plan](spark, _site(spark, options, "tables").folder)
+    _store(spark, options).append(options.plan, rows)
+
+
+def _site(spark: SparkSession, options: argparse.Namespace, wanted: str) -> Site:
+    if options.input is None:
+        raise ValueError(f"--input is needed to read the {wanted}")
+    return Site(spark, options.input)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
-    if options.output.startswith("jdbc:"):
-        return DatabaseStore(spark, options.output, options.jdbc_options)
-    if options.output.startswith("catalog:"):
-        return CatalogStore(spark, options.output.removeprefix("catalog:"))
-    return ParquetStore(spark, options.output)
+    return _open_store(spark, options.output, options.jdbc_options)
+
+
+def _open_store(spark: SparkSession, location: str, jdbc_options: dict[str, str]) -> TableStore:
+    if location.startswith("jdbc:"):
+        return DatabaseStore(spark, location, jdbc_options)
+    if location.startswith("catalog:"):
+        return CatalogStore(spark, location.removeprefix("catalog:"))
+    return ParquetStore(spark, location)
 
 
 def _inputs(store: TableStore, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    """The pings and the areas. An output that has an area table, as a database may, provides it."""
-    site = Site(store.spark, options.input)
-    if options.pings in COLLECTIONS:
-        pings = site.pings(options.pings)
-    elif options.pings.startswith("lines:"):
-        pings = exported_pings(options.pings.removeprefix("lines:"), store)
-    else:
-        pings = read_collection(store.spark, source_format=options.pings, **options.ping_options)
-    return pings, store.read("area") if store.exists("area") else site.areas
+    areas = _areas(store, options)
+    return _pings(store, options), areas
+
+
+def _pings(store: TableStore, options: argparse.Namespace) -> DataFrame:
+    kind, _, folder = options.pings.partition(":")
+    if kind in COLLECTIONS:
+        return _site(store.spark, options, "pings").pings(kind)
+    if kind in _ARCHIVES:
+        return _ARCHIVES[kind](store.spark, folder).pings()
+    if kind == "lines":
+        return exported_pings(folder, store)
+    return read_collection(store.spark, source_format=options.pings, **options.ping_options)
+
+
+def _areas(store: TableStore, options: argparse.Namespace) -> DataFrame:
+    """From their own store, else from the output if it has them, else from the input."""
+    if options.area_store:
+        return _open_store(store.spark, options.area_store, options.area_options).read("area")
+    if store.exists("area"):
+        return store.read("area")
+    return _site(store.spark, options, "areas").areas
 
 
 def _book(store: TableStore, options: argparse.Namespace) -> CaseBook:
     """The output's cases. Outside a database they start as a copy of the input's, if it has any."""
     if isinstance(store, DatabaseStore):
         return DatabaseCaseBook(store).create_tables()
-    earlier = ParquetStore(store.spark, options.input)
-    if earlier.exists(REGISTRY) and earlier.exists(RESULTS):
-        return CaseBook(store).start_from(earlier.read(REGISTRY), earlier.read(RESULTS))
+    if options.input is not None:
+        earlier = ParquetStore(store.spark, options.input)
+        if earlier.exists(REGISTRY) and earlier.exists(RESULTS):
+            return CaseBook(store).start_from(earlier.read(REGISTRY), earlier.read(RESULTS))
     return CaseBook(store)
 
 
@@ -167,7 +215,8 @@ def _time_range(options: argparse.Namespace) -> TimeRange:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """A first look at rows. Whatever may be longer than this is also saved in full."""
+    rows.show(truncate=False)
 
 
 def _options_file(path: str) -> dict[str, str]:
@@ -177,14 +226,16 @@ def _options_file(path: str) -> dict[str, str]:
 def _parser() -> argparse.ArgumentParser:
     from_file = {"type": _options_file, "default": {}, "metavar": "FILE"}
     site, pings, output, period, route = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    site.add_argument("--input", required=True, help="folder with the site's Parquet tables")
+    site.add_argument("--input", help="folder with the site's Parquet tables")
     pings.add_argument(
         "--pings",
         default="pings",
-        help="a collection of the input (pings, decoded_pings), lines:FOLDER for JSON-lines files, "
-        "or the name of a Spark data source",
+        help="a collection of the input (pings, decoded_pings), archive:FOLDER or documents:FOLDER "
+        "for pings laid out by day, lines:FOLDER for JSON lines, or a Spark data source",
     )
     pings.add_argument("--ping-options", help="JSON file with that source's options", **from_file)
+    pings.add_argument("--area-store", help="folder, catalog:DATABASE or JDBC URL with the areas")
+    pings.add_argument("--area-options", help="JSON file with its JDBC options", **from_file)
     output.add_argument("--output", required=True, help="a folder, catalog:DATABASE or a JDBC URL")
     output.add_argument("--jdbc-options", help="JSON file with user, password etc.", **from_file)
     period.add_argument("--start", help="YYYY-MM-DD HH:MM:SS; filters only together with --end")
@@ -208,11 +259,20 @@ def _parser() -> argparse.ArgumentParser:
     transitions = command("transitions", _transitions, "save a route's followers as a case", *job)
     transitions.add_argument("--description", default="", help="free text for the registry")
     transitions.add_argument("--preview", action="store_true", help="show five rows, save nothing")
-    transitions.add_argument("--profile", action="store_true", help="show hourly arrivals after")
+    transitions.add_argument("--profile", action="store_true", help="save hourly arrivals after")
 
-    profile = command("profile", _profile, "show hourly arrivals of saved results", output, period)
+    profile = command("profile", _profile, "save hourly arrivals of saved results", output, period)
     profile.add_argument("--table", default=RESULTS, help="a results or presence table")
     profile.add_argument("--case", type=int, help="count only this case")
+    profile.add_argument("--into", default=_PROFILE_TABLE, help="table to append the profile to")
+
+    chart = command("chart", _chart, "save every bar of columns of saved results", output, period)
+    chart.add_argument("--table", default=RESULTS, help="a results or presence table")
+    chart.add_argument("--columns", nargs="*", default=[], help="by default, those of all slots")
+    chart.add_argument("--into", required=True, help="new table for the bars")
+
+    archive = command("archive", _archive, "lay out the input's pings and feed by day", site)
+    archive.add_argument("--output", required=True, help="new folder for the archive")
 
     command("requests", _requests, "run every request of the input", site, pings, output)
 
@@ -224,6 +284,12 @@ def _parser() -> argparse.ArgumentParser:
         "--areas", type=int, nargs="*", default=[], help="the route, if one is used"
     )
     stream.add_argument("--every", help="such as '5 minutes'; without it, catch up once and stop")
+    stream.add_argument(
+        "--batch-bytes",
+        type=int,
+        default=2**30,
+        help="most input per micro-batch; the newer files wait for the next one",
+    )
 
     plan = command("run", _run_plan, "run a ready-made plan and save its result", site, output)
     plan.add_argument(

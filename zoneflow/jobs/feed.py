@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from zoneflow import files
 from zoneflow.functions.positions import with_point
-from zoneflow.functions.times import to_day, to_timestamp
+from zoneflow.functions.times import to_day, to_epoch, to_timestamp
 from zoneflow.sinks.batches import KeyedTable
 from zoneflow.sinks.stores import ParquetStore, TableStore
 from zoneflow.sources import schemas
 from zoneflow.sources.documents import decode_documents, read_document_lines
+from zoneflow.sources.pings import usable_points
 from zoneflow.workspace import materialize
 
 QUARANTINE = "quarantine"
@@ -22,6 +23,9 @@ _ACCEPTED = (
     "message_id BIGINT, ping_id BIGINT, status STRING, climac STRING, seen_at TIMESTAMP_NTZ, "
     "x DOUBLE, y DOUBLE, day DATE"
 )
+_ARCHIVED = (
+    "ping_id BIGINT, climac STRING, time DOUBLE, position STRUCT<x: DOUBLE, y: DOUBLE>, day DATE"
+)
 
 
 def screen(decoded: DataFrame, store: TableStore, key: str | None = None) -> DataFrame:
@@ -87,6 +91,17 @@ class DocumentArchive:
             return schemas.no_rows(self._spark, _ACCEPTED)
         return self._spark.read.schema(_ACCEPTED).parquet(self._path)
 
+    def pings(self) -> DataFrame:
+        """A ping frame with each document's newest version.
+
+        A range reads the pings of its own days. Of the other days it reads only the two id
+        columns, as a newer version may have moved a ping there.
+        """
+        newest = self.accepted().groupBy("ping_id").agg(F.max("message_id").alias("message_id"))
+        current = self.accepted().join(newest.select("message_id"), "message_id", "semi")
+        time, position = to_epoch(F.col("seen_at")), F.struct("x", "y").alias("position")
+        return current.select("ping_id", "climac", time.alias("time"), position, "day")
+
     def quarantined(self) -> DataFrame:
         """The messages that gave no usable ping, with their raw body and fault."""
         return self._store.read(QUARANTINE)
@@ -97,6 +112,32 @@ class DocumentArchive:
         return self.accepted().drop("day").unionByName(rejected, allowMissingColumns=True)
 
 
+class PingArchive:
+    """One usable ping per document in daily partitions, of which a range reads only its own."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._store = ParquetStore(spark, folder)
+        self._path = self._store.path("pings_by_day")
+
+    def write(self, stored: DataFrame, feed: DataFrame) -> None:
+        """Create the archive from each document's newest usable message, else its stored ping."""
+        newest = materialize(with_point(newest_pings(feed, self._store)))
+        kept = usable_points(stored).join(newest, "ping_id", "anti")
+        pings = kept.unionByName(newest, allowMissingColumns=True).select(
+            "ping_id",
+            "climac",
+            F.col("time").cast("double"),
+            F.struct("x", "y").alias("position"),
+            to_day(F.col("time")).alias("day"),
+        )
+        pings.hint("rebalance", "day").write.partitionBy("day").parquet(self._path)
+
+    def pings(self) -> DataFrame:
+        """The archive as a ping frame."""
+        return self._spark.read.schema(_ARCHIVED).parquet(self._path)
+
+
 class PingTable:
     """The stored pings with the feed merged in: one row per document, in its newest version.
 

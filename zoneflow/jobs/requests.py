@@ -1,10 +1,13 @@
 """Run a whole table of requests, and save requested cases so that a stopped run can be resumed."""
 
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.positions import with_point
+from zoneflow.jobs.runs import SlotReport, log_slots
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.presence import main_columns, slot_columns
 from zoneflow.operators.requests import (
@@ -12,16 +15,15 @@ from zoneflow.operators.requests import (
     pings_by_request,
     profiles_by_request,
     request_tallies,
+    slot_counts_by_request,
     valid_requests,
 )
 from zoneflow.parameters import PRESENCE_MODE, TRANSITION_MODE
-from zoneflow.sinks.cases import LEDGER, REGISTRY, RESULTS, CaseBook, registry_columns
-from zoneflow.sinks.stores import TableStore
+from zoneflow.sinks.cases import LEDGER, PROFILES, REGISTRY, RESULTS, CaseBook, registry_columns
+from zoneflow.sinks.stores import TableStore, cast_exactly
 from zoneflow.sources.pings import usable_pings, usable_points
 from zoneflow.workspace import materialize
 
-PROFILES = "arrival_profiles"
-
 
 class RequestRun:
     """One run over a table of requests. However many there are, the pings are decoded once.
@@ -55,15 +57,21 @@ class RequestRun:
         counts = self._tallies.groupBy("request_id").agg(F.count("*").alias("n_rows"))
         return materialize(self._valid.join(counts, "request_id"))
 
-    def run_all(self, presence_store: TableStore) -> DataFrame:
+    def run_all(self, presence_store: TableStore | None = None) -> DataFrame:
         """Write the results of every request and return their outcomes."""
         self.write_presence(presence_store)
         self.save_cases()
         self.write_profiles()
         return self.outcomes()
 
-    def write_presence(self, store: TableStore) -> None:
-        """Append the rows of the presence requests, in one write per target table."""
+    def write_presence(self, store: TableStore | None = None) -> None:
+        """Append the rows of the presence requests, in one write per target table.
+
+        Unless another store is given, the tables go to the section ``presence`` of the book's,
+        where no requested name can collide with the tables of the cases.
+        """
+        if store is None or store is self._store:
+            store = self._store.section("presence")
         targets = (
             valid_requests(self._answered, PRESENCE_MODE)
             .groupBy(F.lower("table_name"))
@@ -110,9 +118,7 @@ class RequestRun:
         rows = join_lookup(self._tallies, unsaved, ["request_id"])
         if self._store.exists(RESULTS):
             written = self._book.results().where(F.col("case_id") >= lowest_id).select(keys)
-            device_type = written.schema["climac"].dataType
-            rows = rows.withColumn("climac", F.col("climac").cast(device_type))
-            rows = rows.join(materialize(written), keys, "anti")
+            rows = cast_exactly(rows, written.schema).join(materialize(written), keys, "anti")
         self._store.append(RESULTS, rows.select("climac", *slot_columns(n_slots), "case_id"))
         self._store.append(LEDGER, unsaved.withColumn("saved", F.lit(True)))
 
@@ -149,6 +155,18 @@ class RequestRun:
         )
 
 
+def report_transition_requests(
+    requests: DataFrame, pings: DataFrame, areas: DataFrame
+) -> DataFrame:
+    """The slot counts of every valid transition request, logged as a single run logs its own."""
+    asked = materialize(valid_requests(check_requests(requests, areas), TRANSITION_MODE))
+    report = materialize(slot_counts_by_request(with_point(pings), asked, areas))
+    rows = report.orderBy("request_id", "slot").toLocalIterator()
+    for request_id, slots in groupby(rows, key=lambda row: row.request_id):
+        log_slots([SlotReport(*row[1:]) for row in slots], f"Request {request_id}")
+    return report
+
+
 def requested_cases(book: CaseBook) -> DataFrame:
     """The saved case of each request that has one, with its record and its number of rows."""
     counts = book.results().groupBy("case_id").agg(F.count("*").alias("n_rows"))

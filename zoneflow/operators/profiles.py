@@ -1,8 +1,12 @@
 """Chart data over saved results: arrivals per hour and counts per value."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, TimestampNTZType
 
+from zoneflow.functions.slots import slot_column_names, slots_in
 from zoneflow.functions.times import timestamp_at, truncate_to_hour
 from zoneflow.operators.ordering import number_rows
 from zoneflow.parameters import ALL_TIME, TimeRange
@@ -64,3 +68,38 @@ def value_distribution(rows: DataFrame, column: str) -> DataFrame:
     values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
     bars = number_rows(values.groupBy("value").agg(F.count("*").alias("n")), ["value"], "bar_no")
     return bars.withColumn("bar_no", F.col("bar_no").cast("int"))
+
+
+def chart_data(
+    saved: DataFrame, columns: Sequence[str] = (), time_range: TimeRange = ALL_TIME
+) -> DataFrame:
+    """Every bar of the chosen columns, by default of all slot columns, from one scan.
+
+    A bar's value is in ``hour`` for times, in ``total`` for integers and else in ``category``.
+    ``bar_no`` numbers each column's bars in the order of their values, and ``n`` is their height.
+    """
+    of_slots = slot_column_names(max(slots_in(saved.columns), default=0))
+    columns = list(dict.fromkeys(columns)) or [name for name in of_slots if name in saved.columns]
+    if not columns or not set(columns) <= set(saved.columns):
+        raise ValueError(f"Unknown column among {columns}; the table has {saved.columns}")
+    values = F.inline(F.array(*[_bar_value(saved.schema[name]) for name in columns]))
+    bar = ["column_name", "hour", "total", "category"]
+    present = within_origin_interval(saved, time_range).select(values).dropna("all", subset=bar[1:])
+    bars = number_rows(present.groupBy(*bar).agg(F.count("*").alias("n")), bar, "number")
+    # One row per chosen column.
+    firsts = F.broadcast(bars.groupBy("column_name").agg(F.min("number").alias("first")))
+    return bars.join(firsts, "column_name").selectExpr(
+        "column_name", "int(number - first + 1) AS bar_no", *bar[1:], "n"
+    )
+
+
+def _bar_value(field: StructField) -> Column:
+    value, nothing = F.col(field.name), F.lit(None)
+    is_time = isinstance(field.dataType, TimestampNTZType)
+    is_integer = isinstance(field.dataType, IntegralType)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        (truncate_to_hour(value) if is_time else nothing).cast("timestamp_ntz").alias("hour"),
+        (value if is_integer else nothing).cast("long").alias("total"),
+        (nothing if is_time or is_integer else value).cast("string").alias("category"),
+    )

@@ -1,6 +1,6 @@
 """Check a table of run requests, and answer all of them in one pass over the pings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dwell import stay_columns
@@ -9,10 +9,14 @@ from zoneflow.functions.slots import slot_numbers, slots_in
 from zoneflow.functions.times import DAY, parse_bound, to_epoch, truncate_to_hour
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.joins import join_lookup
-from zoneflow.operators.presence import slot_tallies
+from zoneflow.operators.presence import overall_tallies
 from zoneflow.operators.routes import resolve_routes, route_slots
+from zoneflow.operators.transitions import slot_counts
 from zoneflow.parameters import PRESENCE_MODE, TABLE_NAME_PATTERN, TRANSITION_MODE, TimeRange
-from zoneflow.sources.pings import TIME_LIMIT
+from zoneflow.sources.pings import TIME_LIMIT, in_range
+from zoneflow.workspace import materialize
+
+_TICKS_PER_DAY = 2 * DAY
 
 
 def check_requests(requests: DataFrame, areas: DataFrame) -> DataFrame:
@@ -67,62 +71,111 @@ def valid_requests(checked: DataFrame, mode: int | None = None) -> DataFrame:
 
 
 def request_tallies(points: DataFrame, requests: DataFrame, areas: DataFrame) -> DataFrame:
-    """The result tallies of many valid requests, from one scan and one shuffle of the pings.
+    """The result tallies of many valid requests, from one scan of the pings.
 
     One row per request and device of its result, with the request's ``n_slots`` and as many slot
     tallies as the longest route has. ``first`` and ``last`` are filled for presence requests.
     ``requests`` is read several times, so it should be stored.
     """
+    is_presence = F.col("processing_choice") == PRESENCE_MODE
+    tallies = _device_tallies(points, requests, areas, is_presence | (F.col("n_slots") == 1))
+    in_result = F.lit(True)
+    for hop in range(1, tally_width(tallies)):
+        in_result &= F.expr(f"n_slots <= {hop} OR first_{hop} < first_{hop + 1}")
+    return tallies.where(is_presence | in_result)
+
+
+def tally_width(tallies: DataFrame) -> int:
+    """The number of slots that a frame of tallies has columns for."""
+    return sum(name.startswith("first_") for name in tallies.columns)
+
+
+def slot_counts_by_request(points: DataFrame, requests: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per valid request and slot: the pings and devices inside, and the devices still following."""
+    tallies = _device_tallies(points, requests, areas, needs_everyone=F.lit(True))
+    counts = tallies.groupBy("request_id").agg(slot_counts(tally_width(tallies)).alias("counts"))
+    counts = counts.select("request_id", F.inline("counts"))
+    slots = route_slots(requests, "request_id")
+    return slots.join(counts, ["request_id", "slot"], "left").fillna(0)
+
+
+def _device_tallies(
+    points: DataFrame, requests: DataFrame, areas: DataFrame, needs_everyone: Column
+) -> DataFrame:
+    """Tallies per request and device in its areas or, with ``needs_everyone``, in its range.
+
+    The pings are reduced per device, area and stretch of time before they meet any request.
+    """
     width, start, end = requests.selectExpr(
         "greatest(max(n_slots), 1)",
         "IF(count(start_epoch) = count(*), min(start_epoch), NULL)",
         "max(end_epoch)",
     ).first()
-    points = points.where(TimeRange(start, end).contains(F.col("time")))
     wanted = requests.select(F.explode("route").alias("id"))
     index = AreaIndex.build(areas.join(wanted, "id", "semi"))
-
-    # A null area stands for "anywhere": slot 0, for requests that need every device in range.
-    terms = ("request_id", "processing_choice", "n_slots", "start_epoch", "end_epoch")
-    with_anywhere = F.array_prepend("route", F.lit(None).cast("long"))
-    slots = requests.select(*terms, F.posexplode(with_anywhere).alias("slot", "area_id")).where(
-        (F.col("slot") > 0)
-        | (F.col("processing_choice") == PRESENCE_MODE)
-        | (F.col("n_slots") == 1)
+    sightings = index.join(in_range(points, TimeRange(start, end)), "left")
+    stays = (
+        _with_stretch(sightings, F.col("time"), _stretches(requests), "stretch")
+        .groupBy("climac", "area_id", "stretch")
+        .agg(*overall_tallies())
     )
-    twice = points.selectExpr("climac", "time", "y", "posexplode(array(NULL, x)) AS (located, x)")
-    sightings = index.join(twice, "left").where("located = 0 OR area_id IS NOT NULL")
 
-    def by_place(rows: DataFrame) -> DataFrame:
-        keyed = rows.selectExpr("*", "area_id IS NULL AS anywhere", "nvl(area_id, 0) AS place")
-        return keyed.drop("area_id")
+    # A place is an area's id in a list, or the empty list for "anywhere", which is slot 0.
+    places = "IF(area_id IS NULL, array(array()), array(array(), array(area_id)))"
+    stays = stays.withColumn("place", F.explode(F.expr(places)))
+    terms = ("request_id", "processing_choice", "n_slots")
+    along_route = "array_prepend(transform(route, area_id -> array(area_id)), array())"
+    slots = requests.selectExpr(
+        *terms, "start_epoch", "end_epoch", f"posexplode({along_route}) AS (slot, place)"
+    ).where((F.col("slot") > 0) | needs_everyone)
+
+    def merged(slot: int, *names: str) -> list[Column]:
+        merges = ((F.min, "first"), (F.max, "last"), (F.sum, "n_pings"))
+        return [
+            merge(F.when(F.col("slot") == slot, F.col(tally))).alias(name)
+            for name, (merge, tally) in zip(names, merges)
+        ]
+
+    tallies = merged(0, "first", "last")
+    for slot in slot_numbers(width):
+        tallies += merged(slot, f"first_{slot}", f"last_{slot}", f"n_{slot}")
+    matched = join_lookup(stays, slots, ["place"], condition=_covers("stretch", "stretch"))
+    return matched.groupBy(*terms, "climac").agg(*tallies)
+
+
+def _stretches(requests: DataFrame) -> DataFrame:
+    """The ticks at which some range begins or has ended, each with the next such tick of its day.
+
+    Second s is tick 2s, and all fractions up to the next second are tick 2s + 1.
+    """
+    cuts = requests.selectExpr("explode(array(2 * start_epoch, 2 * end_epoch + 1)) AS _cut")
+    cuts = cuts.dropna().distinct().withColumn("_day", F.floor(F.col("_cut") / _TICKS_PER_DAY))
+    following = F.lead("_cut").over(Window.partitionBy("_day").orderBy("_cut"))
+    return materialize(cuts.withColumn("_next_cut", following))
+
+
+def _with_stretch(rows: DataFrame, seconds: Column, stretches: DataFrame, name: str) -> DataFrame:
+    """Add the first tick of the stretch around ``seconds`` that no range and no midnight cuts."""
+    ticked = rows.withColumn("_tick", F.floor(seconds) + F.ceil(seconds))
+    ticked = ticked.withColumn("_day", F.floor(F.col("_tick") / _TICKS_PER_DAY))
+    holds = F.expr("_tick >= _cut AND (_next_cut IS NULL OR _tick < _next_cut)")
+    stretch = F.coalesce("_cut", F.col("_day") * _TICKS_PER_DAY).alias(name)
+    placed = join_lookup(ticked, stretches, ["_day"], "left", condition=holds)
+    return placed.select(*rows.columns, stretch)
 
-    in_range = F.expr("start_epoch IS NULL OR (time >= start_epoch AND time <= end_epoch)")
-    matched = join_lookup(
-        by_place(sightings), by_place(slots), ["anywhere", "place"], condition=in_range
-    )
-    tallies = (
-        matched.withColumns({f"in_{slot}": F.col("slot") == slot for slot in slot_numbers(width)})
-        .groupBy("request_id", "processing_choice", "n_slots", "climac")
-        .agg(
-            F.expr("min(IF(slot = 0, time, NULL)) AS first"),
-            F.expr("max(IF(slot = 0, time, NULL)) AS last"),
-            *slot_tallies(width),
-        )
-    )
-    in_result = F.lit(True)
-    for hop in range(1, width):
-        in_result &= F.expr(f"n_slots <= {hop} OR first_{hop} < first_{hop + 1}")
-    return tallies.where((F.col("processing_choice") == PRESENCE_MODE) | in_result)
+
+def _covers(first: str, last: str) -> Column:
+    """Whether a request's range starts by the stretch ``first`` and lasts through ``last``."""
+    inside = f"{first} >= 2 * start_epoch AND {last} <= 2 * end_epoch"
+    return F.expr(f"start_epoch IS NULL OR ({inside})")
 
 
 def transitions_by_request(points: DataFrame, requests: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per valid transition request, device that follows its route, and slot."""
     tallies = request_tallies(points, requests, areas)
-    width = sum(name.startswith("first_") for name in tallies.columns)
     stays = ", ".join(
         f"struct({slot} AS slot, first_{slot} AS first, last_{slot} AS last, n_{slot} AS n_pings)"
-        for slot in slot_numbers(width)
+        for slot in slot_numbers(tally_width(tallies))
     )
     long = tallies.selectExpr("request_id", "climac", f"inline(array({stays}))")
     named = join_lookup(long, route_slots(requests, "request_id"), ["request_id", "slot"])
@@ -147,26 +200,27 @@ def profiles_by_request(saved: DataFrame, requests: DataFrame) -> DataFrame:
     """The arrival profiles of requests that have a ``case_id``, from one scan of the saved rows.
 
     A profile covers the route's slots in the rows up to and including its own case, as if the
-    requests had run one after the other.
+    requests had run one after the other. Rows that no request tells apart are counted together
+    before they meet any.
     """
+    stretches, first_case = _stretches(requests), requests.agg(F.min("case_id")).first()[0]
+    for name, column in (("came", "area1_first_seen"), ("left", "area1_last_seen")):
+        saved = _with_stretch(saved, to_epoch(F.col(column)), stretches, name)
     firsts = [f"struct({n} AS slot, area{n}_first_seen AS seen)" for n in slots_in(saved.columns)]
-    arrivals = saved.selectExpr("*", f"inline(array({', '.join(firsts)}))").where(
-        "seen IS NOT NULL"
+    since_case = F.greatest("case_id", F.lit(first_case)).alias("since_case")
+    arrivals = (
+        saved.selectExpr("*", f"inline(array({', '.join(firsts)}))")
+        .where("seen IS NOT NULL")
+        .groupBy("slot", truncate_to_hour(F.col("seen")).alias("hour"), "came", "left", since_case)
+        .count()
     )
     asked = requests.selectExpr(
-        "request_id",
-        "case_id AS own_case",
-        "start_at",
-        "end_at",
-        "explode(sequence(1, n_slots)) AS slot",
-    )
-    is_covered = F.expr(
-        "(case_id IS NULL OR case_id <= own_case) AND (start_at IS NULL OR end_at IS NULL"
-        " OR (area1_first_seen >= start_at AND area1_last_seen <= end_at))"
+        "request_id", "case_id", "start_epoch", "end_epoch", "explode(sequence(1, n_slots)) AS slot"
     )
+    is_covered = F.expr("since_case <= case_id") & _covers("came", "left")
     return (
         join_lookup(arrivals, asked, ["slot"], condition=is_covered)
-        .groupBy("request_id", "slot", truncate_to_hour(F.col("seen")).alias("hour"))
-        .agg(F.count("*").alias("n"))
+        .groupBy("request_id", "slot", "hour")
+        .agg(F.sum("count").alias("n"))
         .selectExpr("request_id", "concat('area', slot, '_first_seen') AS column_name", "hour", "n")
     )

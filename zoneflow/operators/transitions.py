@@ -23,6 +23,24 @@ def transit_seconds(n_slots: int) -> Column:
     return (F.col(f"first_{n_slots}") - F.col("first_1")).alias("transit_seconds")
 
 
+def slot_counts(n_slots: int) -> Column:
+    """Aggregates the devices' tallies to a list of ``(slot, n_pings, n_devices, n_remaining)``.
+
+    Pings without a device count as pings only.
+    """
+    is_device = F.col("climac").isNotNull()
+    counts = [
+        F.struct(
+            F.lit(slot).alias("slot"),
+            F.zeroifnull(F.sum(f"n_{slot}")).alias("n_pings"),
+            F.count_if(is_device & F.col(f"n_{slot}").isNotNull()).alias("n_devices"),
+            F.count_if(is_device & follows(slot)).alias("n_remaining"),
+        )
+        for slot in slot_numbers(n_slots)
+    ]
+    return F.array(*counts)
+
+
 def route_tallies(points: DataFrame, route: Route) -> DataFrame:
     """The slot tallies of every device that could follow the route.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow.analytics import saved
 from zoneflow.jobs import upkeep
 from zoneflow.operators import profiles
+from zoneflow.parameters import TimeRange
 from zoneflow.plans import settings
 from zoneflow.plans.outputs import new_catalog_store, new_store
 from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
@@ -21,6 +22,13 @@ def area_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.value_distribution(Site(spark, data_dir).table(RESULTS), "area2_category")
 
 
+def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every bar of every slot column of the saved results to a table."""
+    period = TimeRange.of("2024-01-08 00:00:00", "2024-03-03 23:59:59")
+    bars = profiles.chart_data(Site(spark, data_dir).table(RESULTS), time_range=period)
+    return new_store(spark, "charts").save("bars", bars)
+
+
 def saved_results_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved results as one row per slot, with the real area of each."""
     site = Site(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.analytics import transit
+from zoneflow.analytics import curves, transit
 from zoneflow.functions.positions import with_point
 from zoneflow.operators import presence, requests, transitions
 from zoneflow.parameters import TRANSITION_MODE
@@ -94,3 +94,15 @@ def timed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage from check-in to the lounge within an hour, in each terminal."""
     pairs = settings.CHECK_IN_AND_LOUNGE
     return transit.timed_passages(Site(spark, data_dir).sightings_along(pairs), pairs)
+
+
+def transit_completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of devices in the lounge by each time after check-in, allowing for lost ones."""
+    site, pairs = Site(spark, data_dir), settings.CHECK_IN_AND_LOUNGE
+    return curves.completion_curve(site.points(), site.index_along(pairs), pairs)
+
+
+def congestion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the time to pass security depends on the crowd that a device meets there."""
+    pairs = settings.SECURITY_TO_LOUNGE
+    return curves.congestion_curve(Site(spark, data_dir).sightings_along(pairs), pairs)

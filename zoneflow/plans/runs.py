@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.jobs.feed import newest_pings
-from zoneflow.jobs.requests import RequestRun, requested_cases
+from zoneflow.jobs.feed import PingArchive, newest_pings
+from zoneflow.jobs.redraw import RedrawableResults
+from zoneflow.jobs.requests import RequestRun, report_transition_requests, requested_cases
 from zoneflow.jobs.runs import presence_table, save_presence, save_transition_case
 from zoneflow.operators import profiles
 from zoneflow.operators.transitions import area_transitions
 from zoneflow.parameters import TRANSITION_MODE, TimeRange
 from zoneflow.plans import settings
 from zoneflow.plans.outputs import copy_of_cases, new_catalog_store, new_store
-from zoneflow.sinks.cases import RESULTS
+from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore, embedded_database
 from zoneflow.site import Site
 from zoneflow.sources.pings import usable_points
+from zoneflow.sources.schemas import TABLES, no_rows
+from zoneflow.workspace import new_folder
 
 
 def run_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +132,29 @@ def resume_transition_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     new_run().save_cases()
     new_run().save_cases()
     return requested_cases(book)
+
+
+def run_case_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a weekend's case from separate stores, reading only its days of a ping archive."""
+    site, area_store = Site(spark, data_dir), new_store(spark, "areas")
+    archive = PingArchive(spark, new_folder(spark, "archive"))
+    archive.write(site.pings(), site.table("ping_feed"))
+    areas, book = area_store.save("area", site.areas), CaseBook(new_store(spark, "cases"))
+    weekend = TimeRange.of("2024-03-15 06:00:00", "2024-03-18 18:00:00")
+    route = settings.CHECK_IN_TO_LOUNGE
+    book.start_from(*(no_rows(spark, TABLES[name]) for name in (REGISTRY, RESULTS)))
+    case_id = save_transition_case(archive.pings(), areas, book, "Long weekend", route, weekend)
+    return book.rows_with_records([case_id])
+
+
+def report_transition_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transition request: the pings in each area, and the devices left after each hop."""
+    site = Site(spark, data_dir)
+    return report_transition_requests(site.table("job_requests"), site.pings(), site.areas)
+
+
+def redraw_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redraw the security area, update the saved followers, and tell who was gained or lost."""
+    site, folder = Site(spark, data_dir), new_folder(spark, "followers")
+    results = RedrawableResults(site.table("job_requests"), site.pings(), folder)
+    return results.start_from(site.areas).redraw(*settings.REDRAWN_SECURITY)

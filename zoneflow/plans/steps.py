@@ -11,6 +11,7 @@ from zoneflow.functions import dwell, slots, times
 from zoneflow.functions.positions import with_point
 from zoneflow.operators import presence, profiles, transitions
 from zoneflow.operators.routes import resolve_routes
+from zoneflow.parameters import ALL_TIME
 from zoneflow.plans import routes, settings
 from zoneflow.plans.outputs import copy_of_cases, new_catalog_store, new_store
 from zoneflow.sinks import cases, stores
@@ -182,7 +183,8 @@ def register_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_case_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the results table after the rows of one more case are appended."""
     book = copy_of_cases(Site(spark, data_dir))
-    book.append_rows(book.next_id(), routes.area_transitions(spark, data_dir))
+    case_id = book.register(Case("Check-in to lounge", settings.CHECK_IN_TO_LOUNGE, ALL_TIME))
+    book.append_rows(case_id, routes.area_transitions(spark, data_dir))
     return book.results()
 
 

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.slots import encode_route
 from zoneflow.functions.times import timestamp_at
-from zoneflow.parameters import TimeRange
+from zoneflow.parameters import TimeRange, checked_table_name
 from zoneflow.sinks.stores import TableStore
 from zoneflow.sources.schemas import no_rows
 
 REGISTRY = "odcase"
 RESULTS = "wifi_main"
 LEDGER = "case_requests"
+PROFILES = "arrival_profiles"
+
+
+def unreserved_table_name(name: str) -> str:
+    """A valid name for a caller's own table: not that of the areas or of a table of the cases."""
+    name = checked_table_name(name)
+    if name in ("area", REGISTRY, RESULTS, LEDGER, PROFILES):
+        raise ValueError(f"The table name {name} is reserved")
+    return name
 
 
 @dataclass(frozen=True)

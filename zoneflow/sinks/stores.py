@@ -31,6 +31,30 @@ def type_for_column(name: str) -> DataType:
     return LongType() if "total" in name else StringType()
 
 
+def cast_exactly(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """Give columns the types of the fields of their names; ValueError if a value would change.
+
+    Otherwise the devices ``'007'`` and ``'7'`` would become one in a table of integer devices.
+    """
+    given = dict(rows.dtypes)
+    casts = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in fields
+        if field.name in given and given[field.name] != field.dataType.simpleString()
+    }
+    for name, cast in casts.items():
+        if given[name] != "void":
+            lossy = rows.where(~cast.try_cast(given[name]).eqNullSafe(F.col(name)))
+            if example := lossy.select(name).first():
+                raise ValueError(f"The stored type of {name} cannot hold {example[0]!r} exactly")
+    return rows.withColumns(casts)
+
+
+def _missing_fields(schema: StructType, columns: Iterable[str]) -> StructType:
+    missing = [column for column in columns if column not in schema.names]
+    return StructType([StructField(column, type_for_column(column)) for column in missing])
+
+
 class TableStore(ABC):
     """A place that holds named tables. Schemas only grow, and a failed write always raises."""
 
@@ -58,18 +82,26 @@ class TableStore(ABC):
         """Append rows that have exactly the table's columns."""
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows, first creating or widening the table. Columns they lack are left null."""
+        """Append rows, first creating or widening the table. Columns they lack are left null.
+
+        If a stored type cannot hold a value exactly, this raises ValueError and changes nothing.
+        """
         rows = lowercase_columns(rows)
         if not self.exists(name):
             self._create(name, rows)
             return
-        conformed = [
-            (F.col(field.name) if field.name in rows.columns else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in self.widen(name, rows.columns)
-        ]
-        self._insert(name, rows.select(conformed))
+        schema = self.read(name).schema
+        added = _missing_fields(schema, rows.columns)
+        rows = cast_exactly(rows, [*schema, *added])
+        if added:
+            self._add_columns(name, schema, added)
+        lacking = [field for field in schema if field.name not in rows.columns]
+        rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+        self._insert(name, rows.select(*schema.names, *added.names))
+
+    def section(self, name: str) -> "TableStore":
+        """A part of the store with names of its own, for tables that someone else names."""
+        return _Section(self, checked_table_name(name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that must not exist yet, and return it as stored."""
@@ -81,9 +113,7 @@ class TableStore(ABC):
     def widen(self, name: str, columns: Iterable[str]) -> StructType:
         """Add the columns that the table lacks, rewriting no rows, and return its schema."""
         schema = self.read(name).schema
-        missing = [column for column in columns if column not in schema.names]
-        added = StructType([StructField(column, type_for_column(column)) for column in missing])
-        if missing:
+        if added := _missing_fields(schema, columns):
             self._add_columns(name, schema, added)
         return StructType([*schema, *added])
 
@@ -92,6 +122,29 @@ class TableStore(ABC):
         self.widen(name, slot_column_names(n_slots))
 
 
+class _Section(TableStore):
+    """The tables of a store that are called ``<prefix>__<name>``."""
+
+    def __init__(self, store: TableStore, prefix: str):
+        super().__init__(store.spark)
+        self._store, self._prefix = store, f"{prefix}__"
+
+    def exists(self, name: str) -> bool:
+        return self._store.exists(self._prefix + name)
+
+    def read(self, name: str) -> DataFrame:
+        return self._store.read(self._prefix + name)
+
+    def _create(self, name: str, rows: DataFrame) -> None:
+        self._store._create(self._prefix + name, rows)
+
+    def _add_columns(self, name: str, schema: StructType, added: StructType) -> None:
+        self._store._add_columns(self._prefix + name, schema, added)
+
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        self._store._insert(self._prefix + name, rows)
+
+
 class ParquetStore(TableStore):
     """Tables as Parquet folders, ``<folder>/<name>.parquet``, on any Hadoop file system."""
 
@@ -103,6 +156,9 @@ class ParquetStore(TableStore):
         """Where a table's files are."""
         return f"{self.folder}/{checked_table_name(name)}.parquet"
 
+    def section(self, name: str) -> "ParquetStore":
+        return ParquetStore(self.spark, f"{self.folder}/{checked_table_name(name)}")
+
     def exists(self, name: str) -> bool:
         return files.has_data(self.spark, self.path(name))
 

@@ -1,13 +1,15 @@
 """Bring pings from any collection into the form that all jobs take.
 
 A ping frame has ``climac`` (the device, text or integer), ``time`` (epoch seconds, whole or
-fractional) and ``position`` (text, struct or map). Other columns are carried along.
+fractional) and ``position`` (text, struct or map). Other columns are carried along. A source that
+is laid out by day also has ``day``, the UTC date of the time, which lets a range skip partitions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.positions import with_point
+from zoneflow.functions.times import to_day
 from zoneflow.parameters import ALL_TIME, TimeRange
 from zoneflow.sources import schemas
 
@@ -44,9 +46,23 @@ def is_usable() -> Column:
     return F.col("climac").isNotNull() & has_sound_time()
 
 
+def on_days_of(pings: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Leave unread the days that a range does not touch, if the pings are laid out by day."""
+    if ("day", "date") not in pings.dtypes or not time_range.is_bounded:
+        return pings
+    first, last = (to_day(F.lit(bound)) for bound in (time_range.start, time_range.end))
+    return pings.where(F.col("day").between(first, last) | F.col("day").isNull())
+
+
+def in_range(pings: DataFrame, time_range: TimeRange) -> DataFrame:
+    """The pings with a sound time in a range, with or without a device."""
+    is_wanted = has_sound_time() & time_range.contains(F.col("time"))
+    return on_days_of(pings, time_range).where(is_wanted)
+
+
 def usable_pings(pings: DataFrame, time_range: TimeRange = ALL_TIME) -> DataFrame:
     """The usable pings in a range, with their positions left undecoded."""
-    return pings.where(is_usable() & time_range.contains(F.col("time")))
+    return in_range(pings, time_range).where(F.col("climac").isNotNull())
 
 
 def usable_points(
