@@ -79,16 +79,14 @@ class UrlFilter:
                 smoothed.alias("suffix_block_rate"),
             )
         )
-        sample = sample_rows(examples, F.struct("url", "label"), max_examples)
-        sample = _with_features(sample, suffixes, block_rate)
-        sample = materialize(sample.select("url", "label", "features"))
+        featured = _with_features(examples, suffixes, block_rate)
+        sample = sample_rows(featured, F.struct("url", "label"), max_examples)
+        sample = materialize(sample.select("label", "features"))
         if sample.select("label").distinct().count() < 2:
             return cls(None, suffixes, block_rate)
-        # The trees choose their split points from a sample of each task, so the layout is fixed.
         n_tasks = 1 + min(n_examples, max_examples) // _TRAINING_ROWS_PER_TASK
-        sample = sample.repartition(n_tasks, "url").sortWithinPartitions("url", "label")
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-        return cls(learner.fit(sample.coalesce(n_tasks)), suffixes, block_rate)
+        return cls(learner.fit(sample.repartition(n_tasks)), suffixes, block_rate)
 
     def judge(
         self, pages: DataFrame, rules: Iterable[UrlRule] = (), threshold: float = 0.5
