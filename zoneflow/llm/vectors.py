@@ -1,11 +1,13 @@
 """Compare queries with vectors in tiles: one bounded block of each at a time."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -79,21 +81,14 @@ class Tiling:
             found = [pa.table(kernel(tile), schema=schema) for tile in tiles]
             return pa.concat_tables([schema.empty_table(), *found])
 
-        def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
-            return side.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
-
-        # One row per part, and the number of parts is a parameter of the index.
-        grid = blocks(rows, self.rows, "n_down")
-        grid = grid.join(blocks(queries, self.queries, "n_across"), "part")
-
-        def dealt(side: DataFrame, down: Column, across: Column):
+        def dealt(side: DataFrame, down: Column, across: Column) -> GroupedData:
             columns = [F.col(name).alias(name) for name in side.columns]
-            placed = side.join(F.broadcast(grid), "part")
-            placed = placed.select(*columns, down.alias("down"), across.alias("across"))
+            placed = side.select(*columns, down.alias("down"), across.alias("across"))
             return placed.groupBy("part", "down", "across")
 
-        row_blocks = dealt(rows, _one_of("n_down", "vec_id"), _each_of("n_across"))
-        query_blocks = dealt(queries, _each_of("n_down"), _one_of("n_across", "query_id"))
+        n_down, n_across = _n_blocks(rows, self.rows), _n_blocks(queries, self.queries)
+        row_blocks = dealt(rows, _one_of(n_down, "vec_id"), _each_of(n_across))
+        query_blocks = dealt(queries, _each_of(n_down), _one_of(n_across, "query_id"))
         return row_blocks.cogroup(query_blocks).applyInArrow(run, fields)
 
 
@@ -104,12 +99,21 @@ def best_per_query(found: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def _one_of(n_blocks: str, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.col(n_blocks))
+def _n_blocks(side: DataFrame, block_size: int) -> Column:
+    """How many blocks a row's part needs. The number of parts is a parameter of the index."""
+    sizes = side.groupBy("part").count().collect()
+    crowded = [(part, math.ceil(size / block_size)) for part, size in sizes if size > block_size]
+    if not crowded:
+        return F.lit(1)
+    return F.nvl(F.create_map(*map(F.lit, chain.from_iterable(crowded)))[F.col("part")], F.lit(1))
+
+
+def _one_of(n_blocks: Column, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), n_blocks).cast("int")
 
 
-def _each_of(n_blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+def _each_of(n_blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
 
 def _tiles(rows: pa.Table, queries: pa.Table) -> Iterator[Tile]:
