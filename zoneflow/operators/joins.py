@@ -97,7 +97,8 @@ def salted_join(
         return tagged.select(*rows.columns, salt.alias("_salt"))
 
     # The hash of a key depends on its type, so both sides need the same one.
-    lookup = lookup.withColumns({k: F.col(k).try_cast(facts.schema[k].dataType) for k in keys})
+    fields = facts.schema.toNullable()
+    lookup = lookup.withColumns({k: F.col(k).try_cast(fields[k].dataType) for k in keys})
     plain_columns = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
     spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns), n_salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
