@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.build import frame, rows_of
 from zoneflow import workspace
 from zoneflow.operators.graphs import chain_heads, connected_components
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, salted_join
 from zoneflow.operators.ordering import (
     BLOCK_SECONDS,
     number_rows,
@@ -48,6 +48,20 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, no_broadcast, many_par
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
+def test_every_one_of_very_many_hot_keys_is_spread(spark, many_partitions):
+    n_keys = 12_000
+    facts = spark.range(16 * n_keys).selectExpr(f"id % {n_keys} AS key", "id AS n")
+    joined = salted_join(facts, spark.range(n_keys).toDF("key"), ["key"], rows_per_salt=1)
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert (tasks.groupby("key").task.nunique() > 1).sum() == n_keys
+
+
+def test_a_salted_join_takes_struct_keys_whose_fields_cannot_be_null(spark):
+    facts = spark.range(5).select(F.struct("id").alias("key"))
+    lookup = workspace.materialize(facts.where("key.id < 2"))
+    assert rows_of(salted_join(facts, lookup, ["key"]), "key.id") == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("block_width", [None, 50])
 def test_the_previous_row_is_found_across_blocks(spark, many_partitions, block_width):
     times = sorted(random.Random(1).sample(range(-3000, 3000), 200))
@@ -77,9 +91,9 @@ def test_a_gap_of_exactly_the_limit_splits_no_session(spark):
         spark, [("a", time) for time in (0, 0, 300, 601, 899, 1200)], "key STRING, time INT"
     )
     assert rows_of(sessions(pings, ["key"], 300)) == [
-        ("a", 1, 0, 300, 3),
-        ("a", 2, 601, 899, 2),
-        ("a", 3, 1200, 1200, 1),
+        ("a", 1, 0, 300, 3, None),
+        ("a", 2, 601, 899, 2, 301),
+        ("a", 3, 1200, 1200, 1, 301),
     ]
 
 

@@ -19,7 +19,6 @@ _VISITOR = ["climac", "area_id"]
 
 def area_visits(sightings: DataFrame, max_gap: int = VISIT_GAP) -> DataFrame:
     """Each device's separate visits to each area, with the time it was away before each."""
-    left_before = F.lag("last").over(Window.partitionBy(*_VISITOR).orderBy("session_no"))
     return sessions(sightings, _VISITOR, max_gap).select(
         *_VISITOR,
         F.col("session_no").alias("visit_no"),
@@ -27,7 +26,7 @@ def area_visits(sightings: DataFrame, max_gap: int = VISIT_GAP) -> DataFrame:
         to_timestamp("last").alias("last_seen"),
         "n_pings",
         (F.col("last") - F.col("first") + PING_SECONDS).alias("seconds"),
-        (F.col("first") - left_before).alias("away_seconds"),
+        F.col("silence").alias("away_seconds"),
     )
 
 

@@ -16,6 +16,8 @@ TRIP_GAP = 14_400
 def sessions(rows: DataFrame, keys: Sequence[str], max_gap: int, n_slots: int = 0) -> DataFrame:
     """One row per session: ``session_no`` from 1, ``first``, ``last`` and ``n_pings``.
 
+    ``silence`` is the time in seconds since the session before, and null for a key's first.
+
     A session ends where two consecutive times lie more than ``max_gap`` seconds apart. That cannot
     happen inside a period of ``max_gap`` seconds, so the pings are first reduced to one row per
     period. What the window then sorts for a key is bounded by the calendar, not by its pings.
@@ -29,16 +31,19 @@ def sessions(rows: DataFrame, keys: Sequence[str], max_gap: int, n_slots: int =
     tallies += [(f"first_{slot}", f"last_{slot}", f"n_{slot}") for slot in slot_numbers(n_slots)]
     merges = (F.min, F.max, F.sum)
     merged = [merge(name).alias(name) for names in tallies for merge, name in zip(merges, names)]
-    return with_session_no(periods, keys, max_gap).groupBy(*keys, "session_no").agg(*merged)
+    numbered = with_session_no(periods, keys, max_gap)
+    return numbered.groupBy(*keys, "session_no").agg(*merged, F.max("silence").alias("silence"))
 
 
 def with_session_no(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Number spans ``(first, last)``, which have no long silence inside and may overlap."""
+    """Number spans ``(first, last)``, which have no long silence inside and may overlap.
+
+    A span that ends a long silence also gets its length, ``silence``; for the others that is null.
+    """
     in_order = Window.partitionBy(*keys).orderBy("first", "last")
     heard_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("first") - heard_until > max_gap, F.lit(True))
     return (
-        spans.withColumn("_opens", opens.cast("int"))
-        .withColumn("session_no", F.sum("_opens").over(in_order).cast("int"))
-        .drop("_opens")
+        spans.withColumn("silence", F.col("first") - heard_until)
+        .withColumn("silence", F.when(F.col("silence") > max_gap, F.col("silence")))
+        .withColumn("session_no", (1 + F.count("silence").over(in_order)).cast("int"))
     )
