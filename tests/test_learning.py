@@ -95,6 +95,14 @@ def test_segments_explain_most_of_the_variance(spark, features, tmp_path):
     assert rows_of(store.read("segments"), "segment", "n_devices") == sizes
 
 
+def test_segments_are_fitted_on_the_exact_profiles_of_all_devices(spark, tmp_path):
+    n_pings = "CASE WHEN id < 3 THEN 100001 WHEN id % 2 = 0 THEN 100000 ELSE 1 END AS n_pings"
+    alike = ["1 AS main_total", "1 AS n_days", "1 AS n_areas"]
+    profiles = spark.range(120_003).selectExpr("string(id) AS climac", n_pings, *alike)
+    found = devices.segment_devices(profiles, ParquetStore(spark, tmp_path), 3, n_starts=1)
+    assert rows_of(found.groupBy("segment").count(), "count") == [(3,), (60_000,), (60_000,)]
+
+
 def test_transit_predictions_beat_the_median_and_never_look_ahead(site):
     route, points = site.route([102, 105]), site.points()
     found, early = for_each(

@@ -19,6 +19,7 @@ from zoneflow import (
     save_transition_case,
 )
 from zoneflow.jobs.requests import RequestRun
+from zoneflow.plans import steps
 from zoneflow.sinks.batches import BatchTable, KeyedTable
 from zoneflow.sinks.cases import LEDGER, REGISTRY, RESULTS, Case
 from zoneflow.sinks.database import embedded_database
@@ -34,6 +35,13 @@ def book(request, spark, tmp_path):
     return DatabaseCaseBook(embedded_database(spark)).create_tables()
 
 
+def test_appended_case_rows_belong_to_a_registered_case(spark, data_root, tmp_path, monkeypatch):
+    cases = CaseBook(ParquetStore(spark, tmp_path))
+    monkeypatch.setattr(steps, "copy_of_cases", lambda site: cases)
+    results = steps.append_case_results(spark, str(data_root / "sf0.001"))
+    assert rows_of(results.select("case_id").distinct()) == rows_of(cases.registry(), "id") != []
+
+
 def test_a_table_is_created_widened_and_filled_with_nulls(spark, book):
     store, wide = book.store, "climac STRING, a_last_seen TIMESTAMP_NTZ, a_total INT, Note INT"
     assert not store.exists("Visits")
