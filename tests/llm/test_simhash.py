@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes, words_of
-from zoneflow.llm.gray_index import connect, gray_rank, hamming_links
+from zoneflow.llm.gray_index import Banding, connect, gray_rank, hamming_links
 from zoneflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
@@ -57,8 +57,11 @@ def test_groups_equal_those_of_all_pairs(session):
     assert 20 < len(set(expected.values())) < len(set(prints.values()))
 
 
-@pytest.mark.parametrize(("max_distance", "page_size"), [(0, 50), (1, 50), (4, 25), (4, 10_000), (7, 90)])
-def test_no_link_is_lost_in_crowded_bands(session, max_distance, page_size):
+@pytest.mark.parametrize(
+    ("n_bands", "max_distance", "page_size"),
+    [(1, 0, 50), (2, 1, 50), (5, 4, 25), (5, 4, 10_000), (8, 7, 90), (6, 4, 25), (7, 4, 200)],
+)
+def test_no_link_is_lost_in_crowded_bands(session, n_bands, max_distance, page_size):
     chance = random.Random(1)
     codes = [0, 2**64 - 1, *(chance.getrandbits(bits) for bits in [64, 24] * 100)]
     for _ in range(400):
@@ -66,13 +69,22 @@ def test_no_link_is_lost_in_crowded_bands(session, max_distance, page_size):
         codes.append(chance.choice(codes) ^ sum(1 << bit for bit in flips))
     prints = {signed(code): code for code in codes}
     rows = frame(session, [(code,) for code in prints], "fingerprint long")
-    links = hamming_links(rows, max_distance, page_size).collect()
+    links = hamming_links(rows, Banding(n_bands, max_distance), page_size).collect()
     assert smallest_reachable(prints, links) == smallest_reachable(prints, near_pairs(prints, max_distance))
 
 
+def test_keys_grow_with_the_corpus():
+    bandings = [Banding.suiting(n, max_distance=4) for n in (0, 10**7, 10**9, 10**11)]
+    assert [banding.key_bits for banding in bandings] == [12, 12, 20, 27]
+    assert [len(banding.layouts()) for banding in bandings] == [5, 5, 15, 35]
+    assert Banding.suiting(10**11, max_distance=63).n_bands == 64
+    with pytest.raises(ValueError, match="distance"):
+        Banding.suiting(1, max_distance=64)
+
+
 def test_a_dense_crowd_is_connected_without_meeting_all_its_pairs():
     ranks = np.arange(1 << 17, dtype=np.uint64)
-    assert not connect([ranks ^ ranks >> 1], band_bits=12, max_distance=4).any()
+    assert not connect([ranks ^ ranks >> 1], key_bits=12, max_distance=4).any()
 
 
 def test_neighbours_in_gray_order_differ_in_one_bit(session):

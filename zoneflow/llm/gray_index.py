@@ -5,14 +5,18 @@ that order keeps the bits that everything below it shares, and two nodes whose s
 differ too much are dropped with all their pairs (Tang et al., "Efficient processing of
 Hamming-distance-based similarity-search queries over MapReduce", 2015).
 
-To keep the search local, the bits are cut into one more band than the distance allows to differ,
-so linked fingerprints agree in some band. There is one order per band, with that band rotated to
-the front. Spark sorts each order, cuts it into pages and compares the pages' roots. Tasks descend
-into the pairs of pages that remain. No link is lost, however crowded a band value is.
+To keep the search local, the bits are cut into more bands than the distance allows to differ, so
+linked fingerprints agree in all the others (Manku, Jain and Das Sarma, 2007). There is one order
+for each choice of those bands, which are moved to the front as its *key*. Spark sorts each order,
+cuts it into pages and compares the pages' roots. Tasks descend into the pairs of pages that remain.
+No link is lost, however crowded a key is.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +27,81 @@ from zoneflow.workspace import materialize
 
 _PAIRS_AT_ONCE = 1 << 15
 
+# With more unrelated fingerprints under one key, further orders cost less than the descent does.
+_CODES_PER_KEY = 4096
+_MAX_ORDERS = 128
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly what the pairs within ``max_distance`` bits connect.
+
+@dataclass(frozen=True)
+class Banding:
+    """The 64 bits cut into equal bands, of which at most ``max_distance`` differ within a link.
+
+    More bands give longer keys and so less work under each, but more orders to sort. Every banding
+    finds the same groups.
+    """
+
+    n_bands: int
+    max_distance: int
+
+    def __post_init__(self):
+        if not 0 <= self.max_distance < self.n_bands <= 64:
+            raise ValueError("The distance must be from 0 to 63 bits and below the number of bands")
+
+    @classmethod
+    def suiting(cls, n_fingerprints: int, max_distance: int) -> "Banding":
+        """The fewest bands whose keys are long enough to keep the search about linear."""
+        banding = cls(max_distance + 1, max_distance)
+        for n_bands in range(max_distance + 2, 65):
+            is_sparse = n_fingerprints >> banding.key_bits <= _CODES_PER_KEY
+            if is_sparse or math.comb(n_bands, max_distance) > _MAX_ORDERS:
+                break
+            banding = cls(n_bands, max_distance)
+        return banding
+
+    @property
+    def key_bits(self) -> int:
+        """The leading bits in which two linked fingerprints agree under some layout."""
+        return (self.n_bands - self.max_distance) * (64 // self.n_bands)
+
+    def layouts(self) -> list[list[int]]:
+        """For each order, the bands from the front: those of its key, and then the others."""
+        bands = range(self.n_bands)
+        keys = combinations(bands, self.n_bands - self.max_distance)
+        return [[*key, *(band for band in bands if band not in key)] for key in keys]
+
+    def arranged(self, fingerprint: Column, bands: Column) -> Column:
+        """A fingerprint's code under a layout. The bits that fill no band stay at the end."""
+        width, spare = divmod(64, self.n_bands)
+        code = fingerprint.bitwiseAND((1 << spare) - 1)
+        for place in range(self.n_bands):
+            in_front = F.call_function("shiftleft", fingerprint, bands[place] * width)
+            value = F.shiftrightunsigned(in_front, 64 - width)
+            code = code.bitwiseOR(F.shiftleft(value, 64 - (place + 1) * width))
+        return code
+
+    def restored(self, codes: np.ndarray, bands: list[int]) -> np.ndarray:
+        """The fingerprints that have these codes under a layout."""
+        width, spare = divmod(64, self.n_bands)
+        fingerprints = codes & ((1 << spare) - 1)
+        for place, band in enumerate(bands):
+            value = (codes << place * width) >> (64 - width)
+            fingerprints |= value << (64 - (band + 1) * width)
+        return fingerprints
+
+
+def hamming_links(fingerprints: DataFrame, banding: Banding, page_size: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly what the pairs within the banding's distance connect.
 
     ``fingerprints`` holds distinct longs in ``fingerprint``. A task sees two pages of at most
     ``page_size`` at a time and emits fewer edges than they hold, even if all of them are close.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("The distance must be from 0 to 63 bits")
-    band_bits = 64 // (max_distance + 1)
-    pages = _pages(fingerprints, max_distance + 1, band_bits, page_size)
-    contents = pages.select("turn", "page", "members")
-    others = contents.toDF("turn", "other_page", "other_members")
-    crossing = _meeting_pages(pages, max_distance).join(contents, ["turn", "page"])
-    crossing = crossing.join(others, ["turn", "other_page"])
+    pages = _pages(fingerprints, banding, page_size)
+    contents = pages.select("layout", "page", "members")
+    others = contents.toDF("layout", "other_page", "other_members")
+    crossing = _meeting_pages(pages, banding.max_distance).join(contents, ["layout", "page"])
+    crossing = crossing.join(others, ["layout", "other_page"])
     work = contents.unionByName(crossing, allowMissingColumns=True)
-    search = partial(_search_pages, band_bits=band_bits, max_distance=max_distance)
-    return work.mapInArrow(search, "a long, b long").distinct()
+    return work.mapInArrow(partial(_search_pages, banding=banding), "a long, b long").distinct()
 
 
 def gray_rank(code: Column) -> Column:
@@ -52,56 +113,54 @@ def gray_rank(code: Column) -> Column:
     return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), code, fold).bitwiseXOR(F.lit(-(2**63)))
 
 
-def _pages(fingerprints: DataFrame, n_bands: int, band_bits: int, page_size: int) -> DataFrame:
-    """Runs of rotated fingerprints in Gray order, with their shared bits and outer band values."""
-    turns = F.explode(F.lit([band * band_bits for band in range(n_bands)])).alias("turn")
-    code = F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)")
-    codes = fingerprints.select("fingerprint", turns).select("turn", code.alias("code"))
+def _pages(fingerprints: DataFrame, banding: Banding, page_size: int) -> DataFrame:
+    """Runs of each layout's codes in Gray order, with their shared bits and their outer keys."""
+    layouts = F.posexplode(F.lit(banding.layouts())).alias("layout", "bands")
+    code = banding.arranged(F.col("fingerprint"), F.col("bands"))
+    codes = fingerprints.select("fingerprint", layouts).select("layout", code.alias("code"))
     ranked = codes.withColumn("rank", gray_rank(F.col("code")))
-    ordered = ranked.repartitionByRange("turn", "rank").sortWithinPartitions("turn", "rank")
+    ordered = ranked.repartitionByRange("layout", "rank").sortWithinPartitions("layout", "rank")
     # Stored, because the ranges are sampled and could differ if they were computed again.
     numbered = materialize(ordered.withColumn("at", F.monotonically_increasing_id()).drop("rank"))
-    band = F.shiftrightunsigned("code", 64 - band_bits)
-    pages = numbered.groupBy("turn", F.expr(f"at div {page_size}").alias("page")).agg(
+    key = F.shiftrightunsigned("code", 64 - banding.key_bits)
+    pages = numbered.groupBy("layout", F.expr(f"at div {page_size}").alias("page")).agg(
         F.sort_array(F.collect_list(F.struct("at", "code")))["code"].alias("members"),
         F.bit_and("code").alias("ones"),
         F.bitwise_not(F.bit_or("code")).alias("zeros"),
-        F.min_by(band, "at").alias("first_band"),
-        F.max_by(band, "at").alias("last_band"),
+        F.min_by(key, "at").alias("first_key"),
+        F.max_by(key, "at").alias("last_key"),
     )
     return materialize(pages)
 
 
 def _meeting_pages(pages: DataFrame, max_distance: int) -> DataFrame:
-    """The pages that one band value runs across, unless their shared bits keep them apart."""
-    earlier = pages.selectExpr("turn", "last_band AS band", "struct(page, ones, zeros) AS a")
-    later = pages.selectExpr("turn", "first_band AS band", "struct(page, ones, zeros) AS b")
+    """The pages that one key runs across, unless their shared bits keep them apart."""
+    earlier = pages.selectExpr("layout", "last_key AS key", "struct(page, ones, zeros) AS a")
+    later = pages.selectExpr("layout", "first_key AS key", "struct(page, ones, zeros) AS b")
     differences = F.expr("bit_count((a.ones & b.zeros) | (a.zeros & b.ones))")
-    pairs = earlier.join(later, ["turn", "band"]).where("a.page < b.page")
+    pairs = earlier.join(later, ["layout", "key"]).where("a.page < b.page")
     near = pairs.where(differences <= max_distance)
-    return near.selectExpr("turn", "a.page AS page", "b.page AS other_page")
+    return near.selectExpr("layout", "a.page AS page", "b.page AS other_page")
 
 
-def _search_pages(
-    batches: Iterable[pa.RecordBatch], band_bits: int, max_distance: int
-) -> Iterator[pa.RecordBatch]:
+def _search_pages(batches: Iterable[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
+    bands_of = banding.layouts()
     for batch in batches:
-        turns = batch["turn"].to_pylist()
-        for turn, *lists in zip(turns, batch["members"], batch["other_members"]):
+        layouts = batch["layout"].to_pylist()
+        for layout, *lists in zip(layouts, batch["members"], batch["other_members"]):
             pages = [page.values.to_numpy().view(np.uint64) for page in lists if page.is_valid]
-            roots = connect(pages, band_bits, max_distance)
-            codes = np.concatenate(pages)
-            fingerprints = (codes >> turn | codes << (64 - turn) % 64).view(np.int64)
+            roots = connect(pages, banding.key_bits, banding.max_distance)
+            fingerprints = banding.restored(np.concatenate(pages), bands_of[layout]).view(np.int64)
             linked = roots != np.arange(len(roots))
             yield pa.record_batch({"a": fingerprints[roots[linked]], "b": fingerprints[linked]})
 
 
-def connect(pages: list[np.ndarray], band_bits: int, max_distance: int) -> np.ndarray:
+def connect(pages: list[np.ndarray], key_bits: int, max_distance: int) -> np.ndarray:
     """For each code of one page, or of two, the position of the first code it is connected to.
 
-    Codes link within the one page, or across the two, if they agree in the leading band and
-    differ in at most ``max_distance`` bits. The descent is depth first, which bounds its memory,
-    and it also skips nodes whose members have all been connected already.
+    Codes link within the one page, or across the two, if they agree in the leading ``key_bits``
+    and differ in at most ``max_distance`` bits. The descent is depth first, which bounds its
+    memory, and it also skips nodes whose members have all been connected already.
     """
     depth = (max(map(len, pages)) - 1).bit_length()
     # The pages become complete subtrees of one tree, by repeating their last members.
@@ -117,7 +176,7 @@ def connect(pages: list[np.ndarray], band_bits: int, max_distance: int) -> np.nd
     while pending:
         level, a, b = pending.pop()
         differing = ones[level][a] & zeros[level][b] | zeros[level][a] & ones[level][b]
-        near = (differing >> 64 - band_bits == 0) & (np.bitwise_count(differing) <= max_distance)
+        near = (differing >> 64 - key_bits == 0) & (np.bitwise_count(differing) <= max_distance)
         a, b = a[near], b[near]
         open_pairs = (a <= b) & (_same_or_none(settled[level][a], settled[level][b]) < 0)
         a, b = a[open_pairs], b[open_pairs]

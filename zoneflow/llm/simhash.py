@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.llm.gray_index import hamming_links
+from zoneflow.llm.gray_index import Banding, hamming_links
 from zoneflow.llm.texts import offsets_of, tokenize, whole_text, with_computed
 from zoneflow.operators.graphs import connected_components
 from zoneflow.operators.joins import join_lookup
@@ -53,7 +53,8 @@ def near_duplicate_groups(
         prints.groupBy("fingerprint").agg(F.min(ordered).alias("leader"), F.count("*").alias("n"))
     )
 
-    components = connected_components(hamming_links(distinct, max_distance, page_size))
+    banding = Banding.suiting(distinct.count(), max_distance)
+    components = connected_components(hamming_links(distinct, banding, page_size))
     components = components.select(F.col("node").alias("fingerprint"), "component")
     # Only fingerprints with company need a look-up; any other row leads itself.
     shared = materialize(
