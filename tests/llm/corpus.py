@@ -33,7 +33,7 @@ CLASHING = """
     a b band block component component_id copies count digest epoch features fingerprint first_word
     fit fold host item key label lang_pred leader leads n n_tokens origin part path place places
     position predicted prediction probability query_id rank rare row rule score size slot spans step
-    suffix taken target token_ids vector verdict word words decoded
+    suffix taken target token_ids vector verdict word words decoded layout n_slots split
 """.split()
 
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, with_clashes, words_of
 from zoneflow.llm.mixing import Mix
@@ -76,6 +77,22 @@ def test_documents_are_repeated_or_left_out_and_interleaved(session):
     assert [row.source for row in mixed] == ["x", "y"] * 20
 
 
+def test_texts_without_ids_are_taken_one_by_one(session):
+    docs = frame(session, [(None, f"text number {n}", "x") for n in range(40)], SOURCED)
+    mixed = Mix.plan(docs, {"x": 1}, volume=0.25, block_words=3).documents(docs).collect()
+    assert len(mixed) == len(set(mixed)) == 10
+
+
+def test_a_crowd_of_repeats_is_spread_over_the_partitions(session):
+    numbers = session.range(3000, numPartitions=30)
+    ids = numbers.selectExpr("IF(id % 10 = 0, id, -1) AS doc_id")
+    docs = ids.selectExpr("doc_id", "'a b c' AS text", "'x' AS source")
+    mixed = Mix.plan(docs, {"x": 1}, block_words=30).documents(docs)
+    rows = mixed.select("doc_id", F.spark_partition_id().alias("part")).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in docs.collect())
+    assert max(Counter(row.part for row in rows).values()) < 1800
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_mix(session, texts):
     docs = frame(session, [(n, text, None) for n, text in enumerate(texts)], SOURCED)

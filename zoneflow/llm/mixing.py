@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, salted_join
 from zoneflow.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_TEXTS_PER_SALT = 20_000
+_WORDS_PER_PARTITION = 50_000_000
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -26,7 +29,7 @@ class Mix:
     """A planned mix. Planning counts words once and shuffles no text; reruns agree.
 
     A null source is a source of its own. A null or empty text has size 0 and is never taken. Rows
-    that agree in ``doc_id`` (null or not), source and size form one *item* and are taken together.
+    that agree in ``doc_id`` (null or not), source and text form one *item* and are taken together.
     An empty table gives an empty mix.
 
     ``targets`` has one row per source. ``pieces`` is the schedule: block ``slot`` holds, from
@@ -69,27 +72,57 @@ class Mix:
         """``(doc_id, source, size, source_size, target, taken)`` for each row that was planned."""
         taken = self.pieces.groupBy("item").agg(F.sum("n_words").alias("taken"))
         items = join_lookup(self.items, self.targets, ["origin"]).join(taken, "item", "left")
-        return items.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).select(
-            "item.*", "source_size", "target", F.expr("(nvl(taken, 0) + copy) div copies AS taken")
-        )
+        rows = items.withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+        share = F.expr("(nvl(taken, 0) + copy) div copies").alias("taken")
+        return rows.select("item.*", "source_size", "target", share).drop("digest")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The planned rows, unchanged, once per epoch that takes them, in the order of their slots.
 
         Texts stay whole: the one in which a source's target ends counts if half of it is taken.
+        A crowd of repeats of one row is dealt over the run of slots that it fills. As slots are
+        equally full, equal runs of them make even partitions, and no text is read to sample bounds.
         """
+        totals = self.targets.selectExpr("nvl(sum(n_blocks), 0)", "nvl(sum(quota), 0)")
+        n_slots, n_words = totals.first()
+        usual_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = max(usual_parts, n_words // _WORDS_PER_PARTITION)
+        part = F.expr(f"int(least(slot * {n_parts} div {max(n_slots, 1)}, {n_parts - 1}))")
+
+        key = F.struct("doc_id", "source", _digest()).alias("key")
+        rows = docs.select(key, F.struct("*").alias("row"), F.spark_partition_id().alias("split"))
+        return (
+            salted_join(rows, self._places(), ["key"], rows_per_salt=_TEXTS_PER_SALT)
+            .select("row", "split", F.inline("places"))
+            .withColumn("slot", F.expr("slot + pmod(xxhash64(split), n_slots)"))
+            .repartitionById(n_parts, part)
+            .sortWithinPartitions("slot", "position")
+            .select("row.*")
+        )
+
+    def _places(self) -> DataFrame:
+        """For each item's ``key``: where its epochs start, and how many slots its repeats span."""
         takes = self.pieces.groupBy("item", "epoch").agg(
-            F.min(F.struct("slot", "position")).alias("place"), F.sum("n_words").alias("taken")
+            F.min("slot").alias("slot"),
+            F.min_by("position", "slot").alias("position"),
+            F.max("slot").alias("last_slot"),
+            F.sum("n_words").alias("taken"),
         )
         takes = takes.join(self.items, "item").where("2 * taken >= words")
-        places = materialize(takes.groupBy("item").agg(F.collect_list("place").alias("places")))
-        placed = docs.select(_item(), F.struct("*").alias("row")).join(places, "item")
-        return placed.select("row", F.inline("places")).orderBy("slot", "position").select("row.*")
+        n_slots = F.expr("IF(copies > 1, last_slot - slot + 1, 1)").alias("n_slots")
+        places = F.collect_list(F.struct("slot", "position", n_slots)).alias("places")
+        key = F.col("item").dropFields("size").alias("key")
+        return materialize(takes.groupBy("item").agg(places).select(key, "places"))
 
 
 def _item() -> Column:
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    return F.struct("doc_id", "source", size.alias("size")).alias("item")
+    return F.struct("doc_id", "source", _digest(), size.alias("size")).alias("item")
+
+
+def _digest() -> Column:
+    """Tells texts under one id apart, and finds a text again without counting its words."""
+    return F.xxhash64("text").alias("digest")
 
 
 def _origin() -> Column:
