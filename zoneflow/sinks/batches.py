@@ -193,7 +193,12 @@ class KeyedTable:
 
     def _current(self, before: int | None = None) -> DataFrame:
         base, changes = self._parts(before)
-        rows = self._changes.read(base)
+        if self._n_buckets > 1 and base:
+            # Inferring a snapshot's schema would open a file in a bucket that no key may touch.
+            schema = self._changes.read([self._changes.last()]).schema
+            rows = self._changes.spark.read.schema(schema).parquet(base[0].path)
+        else:
+            rows = self._changes.read(base)
         if changes:
             changed = self._changes.read(changes)
             untouched = rows.join(changed.select(self.keys), self.keys, "anti").select(rows.columns)
