@@ -27,7 +27,8 @@ def mix(session, rows):
 
 def reshared(sizes: dict, weights: dict, total: float) -> dict:
     """Share by weight, stop at twice the size, and share the excess again."""
-    targets = {source: total * weights[source] / sum(map(weights.get, sizes)) for source in sizes}
+    level = total / sum(map(weights.get, sizes))
+    targets = {source: level * weights[source] for source in sizes}
     full = {source: 2 * size for source, size in sizes.items() if targets[source] > 2 * size}
     rest = {source: size for source, size in sizes.items() if source not in full}
     return full | reshared(rest, weights, total - sum(full.values())) if full else targets
@@ -47,6 +48,18 @@ def test_every_source_gives_its_target(rows, mix):
     assert sizes["a"] < targets["a"] < 2 * sizes["a"]
 
 
+def test_targets_of_very_many_sources(session):
+    names = [f"{number:05d}" for number in range(30_000)]
+    docs = session.range(len(names)).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id % 11)) AS text", "lpad(id, 5, '0') AS source"
+    )
+    sizes = {name: int(name) % 11 for name in names}
+    weights = {name: (5, 2, 1)[int(name) % 3] for name in names}
+    targets = Mix.plan(docs, (5, 2, 1), 1.5, 2).targets.select("origin.source", "target")
+    expected = reshared(sizes, weights, 1.5 * sum(sizes.values()))
+    assert dict(targets.collect()) == pytest.approx(expected)
+
+
 def test_blocks_are_equal_and_every_prefix_keeps_the_proportions(mix):
     blocks = defaultdict(list)
     for piece in mix.pieces.orderBy("slot", "position").collect():

@@ -154,9 +154,11 @@ def _targets(sources: DataFrame, volume: float, max_epochs: float, block_words:
     """
     size, weight = F.col("source_size"), F.col("weight")
     limit = size * float(max_epochs)
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_no")
+    room = F.try_divide(limit, weight)
+    filling = Window.orderBy(room.asc_nulls_last(), "source_no")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A running sum from the far end; Spark would add up a frame of following rows anew for each.
+    from_here = Window.orderBy(room.desc_nulls_first(), F.desc("source_no"))
     left_over = volume * F.sum(size).over(everything) - (F.sum(limit).over(filling) - limit)
     level = F.zeroifnull(F.max("level").over(everything))
     return (
