@@ -94,6 +94,14 @@ def test_empty_tables(session, identifier):
     assert [row.text for row in ignorant.keep_identified(docs).collect()] == ["a"]
 
 
+def test_many_languages_share_the_bound_on_the_sample(session):
+    rows = [(letter * 500, f"l{number}") for number in range(20) for letter in "abcdefghij"]
+    trees = LanguageIdentifier.fit(frame(session, rows, LABELLED), 0, bytes_in_all=20_000).trees
+    letters = np.frombuffer(b"abcdefghij", np.uint8).astype(np.int64)
+    n_learnt = [(tree.code_lengths(letters) < 8).sum() for tree in trees.values()]
+    assert len(trees) == 20 and all(2 <= n <= 3 for n in n_learnt)
+
+
 def test_the_training_sample_is_bounded_per_label_and_ignores_copies(session):
     rows = [("big", f"{number:936}") for number in range(2000)] + [("small", "copy")] * 1000
     labelled = frame(session, rows, "label string, text string")

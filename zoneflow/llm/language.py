@@ -5,6 +5,7 @@ after an escape from each longer one. Escapes follow method C with exclusion (Mo
 the counts stay frozen while coding. The language with the shortest code wins.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -78,12 +79,17 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 3, bytes_per_language: int = 4_000_000
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        bytes_per_language: int = 4_000_000,
+        bytes_in_all: int = 64_000_000,
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``, on at most about ``bytes_per_language`` of each.
 
-        That sample of whole, distinct texts bounds the trees, which go to every task. Rows with
-        a null language or without text teach nothing.
+        If that would come to more than ``bytes_in_all``, the languages share those equally, with
+        one text each at least. This sample of whole, distinct texts bounds the trees, which go to
+        every task. Rows with a null language or without text teach nothing.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
@@ -95,7 +101,9 @@ class LanguageIdentifier:
             return [batch["label"].take(np.repeat(np.arange(len(batch)), ends - starts)), own]
 
         labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-        sample = sample_texts(labelled, bytes_per_language)
+        n_languages = labelled.agg(F.count_distinct("label")).first()[0] or 1
+        share = min(bytes_per_language, math.ceil(bytes_in_all / n_languages))
+        sample = sample_texts(labelled.where("text != ''"), share)
         counts = count_keys(sample, labelled_grams, "label string, gram long").toArrow()
         trees = {}
         for language in sorted(counts["label"].unique().to_pylist()):
