@@ -3,6 +3,8 @@
 import uuid
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -121,6 +123,39 @@ def test_a_new_id_avoids_the_rows_of_deleted_cases(spark, tmp_path):
     assert book.register(Case("", [10], TimeRange())) == 42
 
 
+def test_a_new_id_reads_no_rows_of_registered_cases(spark, tmp_path):
+    book = CaseBook(ParquetStore(spark, tmp_path))
+    book.append_rows(book.register(Case("", [10], TimeRange())), spark.range(1).toDF("climac"))
+    # A file whose pages are corrupted on purpose: only its footer can be read.
+    path = tmp_path / f"{RESULTS}.parquet" / "damaged.parquet"
+    pq.write_table(pa.table({"case_id": [1] * 100}), path)
+    path.write_bytes(b"PAR1" + b"\xff" * 20 + path.read_bytes()[24:])
+    assert book.next_id() == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        book.results().collect()
+
+
+def test_appends_open_no_earlier_file(spark, tmp_path):
+    store = ParquetStore(spark, tmp_path)
+    store.append("visits", spark.range(1))
+    # Corrupted on purpose, so that opening it would fail.
+    (tmp_path / "visits.parquet" / "damaged.parquet").write_bytes(b"not Parquet")
+    store.append("visits", spark.range(1).toDF("a_total"))
+    assert store.read("visits").columns == ["id", "a_total"]
+
+
+def test_a_table_without_a_whole_schema_note_has_the_columns_of_its_files(spark, tmp_path):
+    store = ParquetStore(spark, tmp_path)
+    spark.range(1).write.parquet(store.path("visits"))
+    store.append("visits", spark.range(1, 2).toDF("a_total"))
+    # Cut off on purpose, as by a stop in the middle of a write.
+    files.create_file(spark, f"{store.path('visits')}/_schemas/000001.json", b'{"fields": [')
+    assert rows_of(store.read("visits")) == [(None, 1), (0, None)]
+    store.append("visits", spark.range(2, 3))
+    assert rows_of(store.read("visits")) == [(None, 1), (0, None), (2, None)]
+    assert len(files.list_names(spark, f"{store.path('visits')}/_schemas")) == 3
+
+
 def test_a_database_never_hands_out_a_reserved_id(spark):
     book = DatabaseCaseBook(embedded_database(spark)).create_tables()
     assert book.reserve_ids(2) == [1, 2]

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,14 +91,17 @@ class CaseBook:
         return entries.agg(F.max("saved").alias("saved"))
 
     def next_id(self) -> int:
-        """An id above all in use, also by rows whose case was deleted and by reservations."""
-        used = [
-            self.store.read(name).select(F.col(column).alias("id"))
-            for name, column in ((REGISTRY, "id"), (RESULTS, "case_id"), (LEDGER, "case_id"))
-            if self.store.exists(name)
-        ]
-        greatest = reduce(DataFrame.union, used).agg(F.max("id")).first()[0] if used else None
-        return max(greatest or 0, 0) + 1
+        """An id above all in use, also by rows whose case was deleted and by reservations.
+
+        The results are searched last, and only above the ids known by then, so the statistics of
+        their files let the scan skip the rows of all registered cases.
+        """
+        greatest = 0
+        for name, column in ((REGISTRY, "id"), (LEDGER, "case_id"), (RESULTS, "case_id")):
+            if self.store.exists(name):
+                above = self.store.read(name).where(F.col(column) > greatest)
+                greatest = above.agg(F.max(column)).first()[0] or greatest
+        return greatest + 1
 
     def reserve_ids(self, count: int) -> list[int]:
         """New ids for cases that the caller notes in the ledger and registers later."""

@@ -1,5 +1,6 @@
 """Named result tables that are created on first use and gain columns as routes grow."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -146,7 +147,12 @@ class _Section(TableStore):
 
 
 class ParquetStore(TableStore):
-    """Tables as Parquet folders, ``<folder>/<name>.parquet``, on any Hadoop file system."""
+    """Tables as Parquet folders, ``<folder>/<name>.parquet``, on any Hadoop file system.
+
+    A table's schema is noted in its hidden folder ``_schemas``, so that reading or appending need
+    not open every file. Columns must therefore be added through the store. A table without a
+    readable note, such as one written by other means, has the columns of all its files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
@@ -163,18 +169,42 @@ class ParquetStore(TableStore):
         return files.has_data(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        if noted := self._noted_schema(name):
+            return self.spark.read.schema(noted).parquet(self.path(name))
         return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
 
     def _create(self, name: str, rows: DataFrame) -> None:
-        self._insert(name, rows)
+        rows.write.mode("append").parquet(self.path(name))
+        self._note_schema(name, rows.schema)
 
     def _add_columns(self, name: str, schema: StructType, added: StructType) -> None:
-        # The schema of a folder is the union of its files' schemas, so an empty file changes it.
+        # An empty file shows the new columns also to readers that merge the schemas of the files.
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in [*schema, *added]]
         self._insert(name, self.spark.range(0).select(nulls))
 
     def _insert(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
+        noted = self._noted_schema(name)
+        if added := [field for field in rows.schema if field.name not in noted.names]:
+            self._note_schema(name, StructType([*noted, *added]))
+
+    def _noted_schema(self, name: str) -> StructType:
+        """The schema in the latest note; empty if there is none or a stop cut it short."""
+        notes = self._notes_folder(name)
+        versions = files.list_names(self.spark, notes)
+        content = files.read_file(self.spark, f"{notes}/{versions[-1]}") if versions else b""
+        try:
+            return StructType.fromJson(json.loads(content))
+        except json.JSONDecodeError:
+            return StructType()
+
+    def _note_schema(self, name: str, schema: StructType) -> None:
+        notes = self._notes_folder(name)
+        version = len(files.list_names(self.spark, notes))
+        files.create_file(self.spark, f"{notes}/{version:06d}.json", schema.json().encode())
+
+    def _notes_folder(self, name: str) -> str:
+        return f"{self.path(name)}/_schemas"
 
 
 class CatalogStore(TableStore):
