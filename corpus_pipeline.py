@@ -13,7 +13,6 @@ from zoneflow.llm.language import LanguageIdentifier
 from zoneflow.llm.mixing import Mix
 from zoneflow.llm.pii import PiiDetector
 from zoneflow.llm.simhash import drop_near_duplicates
-from zoneflow.llm.texts import whole_text
 from zoneflow.workspace import materialize
 
 
@@ -51,14 +50,9 @@ def tokenize_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text has no tokens.
     """
-    return plans.load_codec().round_trip(docs).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == whole_text().cast("binary")).alias("round_trip"),
-    )
+    encoded = plans.load_codec().encode_checked(docs)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trip")
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 from zoneflow.llm.bpe import BytePairCodec
 from zoneflow.llm.plans import RANK_FILE
-from zoneflow.llm.pretokens import Splitter
+from zoneflow.llm.pretokens import Splitter, stretches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY_TEXTS = st.lists(st.text("''  \n\t\x1c\x85\u00a0\u2028\0strevmldS1²!é中😀\u0301"), max_size=5)
@@ -38,6 +38,11 @@ def codec(ranks):
     return BytePairCodec(ranks, cache_size=50)
 
 
+@pytest.fixture(scope="module")
+def codec_of_short_runs(ranks):
+    return BytePairCodec(ranks, run_length=2)
+
+
 @pytest.fixture(scope="module")
 def splitter():
     return Splitter()
@@ -57,6 +62,18 @@ def test_ids_are_those_of_the_library(codec, library, texts):
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=TRICKY_TEXTS)
+def test_working_in_short_runs_changes_no_id_or_offset(codec, codec_of_short_runs, texts):
+    texts = pa.array(texts, pa.string())
+    assert codec_of_short_runs.encode_batch(texts) == codec.encode_batch(texts)
+
+
+def test_texts_are_cut_only_where_a_blank_follows_a_non_blank():
+    assert stretches("ab   cd it's\nef", 3) == ["ab   cd", " it's", "\nef"]
+    assert stretches("unbroken", 3) == ["unbroken"] and stretches("", 3) == []
+
+
 def test_every_code_point_is_classed_as_the_library_does(codec, library):
     points = [*range(0xD800), *range(0xE000, 0x34000)]
     text = "".join(f"{chr(point)}'s" for point in points)
@@ -77,6 +94,17 @@ def test_odd_long_and_repeated_texts_make_the_round_trip(session, codec, library
         assert row.token_offsets == list(accumulate(lengths, initial=0))[:-1]
 
 
+def test_checked_encoding_notices_ids_that_decode_to_another_text(session, codec, library):
+    rows = codec.encode_checked(documents(session, ODD_TEXTS)).orderBy("doc_id").collect()
+    assert [row.token_ids for row in rows] == [library.encode_ordinary(t or "") for t in ODD_TEXTS]
+    assert all(row.round_trip for row in rows)
+
+    # A faulty vocabulary, made up for the test, in which "a" has the id of "b".
+    faulty = BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"a": ord("b")})
+    rows = faulty.encode_checked(documents(session, ["cab", "cob"])).orderBy("doc_id").collect()
+    assert [row.round_trip for row in rows] == [False, True]
+
+
 def test_invalid_ids_and_empty_tables(session, codec):
     rows = frame(session, [(None,), ([1, None],), ([-1],), ([10**6],)], "token_ids array<int>")
     assert [row.decoded for row in codec.decode(rows).collect()] == [None] * 4

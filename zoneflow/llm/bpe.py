@@ -1,7 +1,7 @@
 """Byte-level BPE: encode texts to token ids and decode them again, without a shuffle.
 
-A batch of texts is split into pieces at once. Each distinct piece is merged only if the task has
-not met it before, and the new pieces of a batch are merged side by side in arrays.
+A run of short texts, or a stretch of a long one, is split into pieces at once. Each distinct piece
+is merged only if the task has not met it before, and new ones are merged side by side in arrays.
 """
 
 import base64
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.pretokens import Splitter
+from zoneflow.llm.pretokens import Splitter, stretches
 from zoneflow.llm.texts import offsets_of, whole_text, with_computed
 
 ID_TYPE = np.dtype("<i4")
@@ -32,9 +32,15 @@ class BytePairCodec:
     """A vocabulary of byte strings whose ranks are both their ids and their order of merging.
 
     A task remembers the ids of about ``cache_size`` pieces, and starts afresh when it has more.
+    It works on about ``run_length`` code points at a time, however long a text is. Neither affects
+    the tokens.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], cache_size: int = 300_000):
+    def __init__(
+        self, ranks: Mapping[bytes, int], cache_size: int = 100_000, run_length: int = 1_000_000
+    ):
+        if run_length < 1:
+            raise ValueError("run_length must be at least 1")
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
@@ -52,7 +58,7 @@ class BytePairCodec:
         self._pairs = pd.Index(list(merges), dtype=np.int64)
         self._merged = np.array([*merges.values(), _NO_MERGE])
         self._splitter = Splitter()
-        self._cache_size = cache_size
+        self._cache_size, self._run_length = cache_size, run_length
         self._cache: dict[bytes, bytes] = {}
 
     @classmethod
@@ -83,20 +89,45 @@ class BytePairCodec:
 
         return with_computed(docs, there_and_back, whole_text(), f"{_TOKENS}, decoded binary")
 
+    def encode_checked(self, docs: DataFrame) -> DataFrame:
+        """Add ``token_ids`` as :meth:`encode` does, and ``round_trip``: do they decode to the text?
+
+        The comparison is made where the ids are, so no second copy of the text is sent back.
+        """
+
+        def checked(texts: pa.Array) -> list:
+            token_ids = self._ids_of_texts(texts)
+            return [token_ids, pc.equal(*self._decode_batch(token_ids), texts.cast(pa.binary()))]
+
+        fields = "token_ids array<int>, round_trip boolean"
+        return with_computed(docs, checked, whole_text(), fields)
+
     def encode_batch(self, texts: pa.Array) -> list[pa.ListArray]:
         """The ids and byte offsets of the tokens of each text."""
-        pieces = self._splitter.split(texts.to_pylist())
+        token_ids = self._ids_of_texts(texts)
+        first_ids = token_ids.offsets.to_numpy()
+        starts = offsets_of(self._lengths[token_ids.values.to_numpy()])
+        starts = starts[:-1] - np.repeat(starts[first_ids[:-1]], np.diff(first_ids))
+        return [token_ids, pa.ListArray.from_arrays(first_ids, starts)]
+
+    def _ids_of_texts(self, texts: pa.Array) -> pa.ListArray:
+        # Workers are reused, and Arrow's pool would keep all that earlier batches and jobs freed.
+        pa.default_memory_pool().release_unused()
+        per_text = [stretches(text, self._run_length) for text in texts.to_pylist()]
+        parts = [part for own in per_text for part in own]
+        run_of = offsets_of(list(map(len, parts)))[:-1] // self._run_length
+        bounds = [0, *(np.flatnonzero(np.diff(run_of)) + 1), len(parts)]
+        encoded = pa.concat_arrays([self._ids_of_run(parts[a:b]) for a, b in pairwise(bounds)])
+        return _regrouped(encoded, offsets_of(list(map(len, per_text))))
+
+    def _ids_of_run(self, texts: list[str]) -> pa.ListArray:
+        pieces = self._splitter.split(texts)
         distinct = pieces.flatten().dictionary_encode()
         packed = self._packed_ids(distinct.dictionary.to_pylist())
         sizes = np.fromiter(map(len, packed), np.int64) // ID_TYPE.itemsize
         unpacked = np.frombuffer(b"".join(packed), ID_TYPE)
         per_piece = pa.ListArray.from_arrays(offsets_of(sizes), unpacked).take(distinct.indices)
-
-        ids = per_piece.values.to_numpy()
-        first_ids = per_piece.offsets.to_numpy()[pieces.offsets.to_numpy()]
-        starts = offsets_of(self._lengths[ids])
-        starts = starts[:-1] - np.repeat(starts[first_ids[:-1]], np.diff(first_ids))
-        return [pa.ListArray.from_arrays(first_ids, values) for values in (ids, starts)]
+        return _regrouped(per_piece, pieces.offsets.to_numpy())
 
     def _decode_batch(self, token_ids: pa.ListArray) -> list[pa.Array]:
         ids, unknown = token_ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
@@ -168,3 +199,8 @@ class BytePairCodec:
                 offer(start, end)
         ids = [self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
         return np.array(ids, ID_TYPE).tobytes()
+
+
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Join the lists from each bound up to the next into one."""
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy()[bounds], lists.values)

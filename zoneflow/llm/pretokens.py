@@ -10,6 +10,7 @@ position of a batch in a logarithmic number of array operations.
 """
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,19 @@ def _step(state: int, kind: int) -> tuple[int, bool]:
     return (AFTER_SPACE if kind == LAST_SPACE else CLOSED), True
 
 
+def stretches(text: str, length: int) -> list[str]:
+    """Cut a text about every ``length`` code points, so that the parts split as the whole does.
+
+    No piece runs from a non-blank on to a blank, and neither side looks across such a place.
+    """
+    cuts = [0]
+    while cuts[-1] < len(text):
+        places = range(cuts[-1] + length, len(text))
+        safe = (at for at in places if text[at] in WHITE_SPACE and text[at - 1] not in WHITE_SPACE)
+        cuts.append(next(safe, len(text)))
+    return [text[start:end] for start, end in pairwise(cuts)]
+
+
 class Splitter:
     """The class of every code point, and the table that composes transition functions."""
 
