@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.training import sample_rows
 from zoneflow.operators.joins import join_lookup
-from zoneflow.workspace import materialize
+from zoneflow.workspace import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -79,14 +79,14 @@ class UrlFilter:
                 smoothed.alias("suffix_block_rate"),
             )
         )
-        featured = _with_features(examples, suffixes, block_rate)
-        sample = sample_rows(featured, F.struct("url", "label"), max_examples)
-        sample = materialize(sample.select("label", "features"))
+        sample = materialize(sample_rows(examples, F.struct("url", "label"), max_examples))
         if sample.select("label").distinct().count() < 2:
             return cls(None, suffixes, block_rate)
         n_tasks = 1 + min(n_examples, max_examples) // _TRAINING_ROWS_PER_TASK
+        featured = _with_features(sample.repartition(n_tasks), suffixes, block_rate)
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-        return cls(learner.fit(sample.repartition(n_tasks)), suffixes, block_rate)
+        with cached(featured.select("label", "features")) as training:
+            return cls(learner.fit(training), suffixes, block_rate)
 
     def judge(
         self, pages: DataFrame, rules: Iterable[UrlRule] = (), threshold: float = 0.5
