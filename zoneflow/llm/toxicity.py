@@ -223,14 +223,17 @@ def _split(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
 def _held_out_margins(sample: DataFrame, counts: _Counts) -> pa.Table:
     """``(label, margin)`` for each sampled text, under the models of the other folds."""
 
-    def score_fold(fold: pa.Table) -> pa.Table:
-        models = KneserNeyPair(counts, 1.0 - np.eye(FOLDS)[fold["fold"][0].as_py()])
-        batches = fold.to_batches(max_chunksize=500)
-        margins = np.concatenate([models.margins(batch["text"]) for batch in batches])
-        return pa.table({"label": fold["label"], "margin": margins})
-
-    margins = sample.groupBy("fold").applyInArrow(score_fold, "label int, margin double")
-    return margins.toArrow().sort_by([("label", "ascending"), ("margin", "ascending")])
+    def score_by_fold(batch: pa.StructArray) -> list:
+        folds, margins = batch.field("fold").to_numpy(), np.zeros(len(batch))
+        for fold in np.unique(folds):
+            models, own = KneserNeyPair(counts, 1.0 - np.eye(FOLDS)[fold]), folds == fold
+            margins[own] = models.margins(batch.field("text").filter(own))
+        return [margins]
+
+    # In this order, most batches need the models of one fold only.
+    by_fold, texts = sample.sortWithinPartitions("fold"), F.struct("fold", "text")
+    scored = with_computed(by_fold, score_by_fold, texts, "margin double").select("label", "margin")
+    return scored.toArrow().sort_by([("label", "ascending"), ("margin", "ascending")])
 
 
 def _calibrate(held_out: pa.Table) -> tuple[float, float]:
