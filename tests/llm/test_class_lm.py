@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, words_of
 from zoneflow.llm.class_lm import ClassLanguageModel
-from zoneflow.llm.word_classes import exchange_clustering
+from zoneflow.llm.word_classes import exchange_clustering, move_gains
 
 PARTS_OF_SPEECH = [["the", "a", "some"], ["cat", "dog", "bird", "fox"], ["sees", "likes", "hears"]]
 
@@ -87,6 +87,36 @@ def test_clustering_ends_where_no_single_move_helps():
             assert likelihood(moved) <= likelihood(classes) + 1e-5
 
 
+def test_rare_words_that_end_alike_are_classed_by_their_own_contexts(session):
+    # Made up for the test: 2,000 words with one ending, each seen once.
+    nouns, verbs = ([f"{n}{stem}ing" for n in range(1000)] for stem in ("noun", "verb"))
+    texts = [f"the {noun} fell" for noun in nouns] + [f"we are {verb} it" for verb in verbs]
+    model = ClassLanguageModel.fit(documents(session, texts), 7)
+    class_of = {row.word: row.word_class for row in model.word_classes().collect()}
+    assert not set(map(class_of.get, nouns)) & set(map(class_of.get, verbs))
+
+
+def test_gains_of_moves_equal_those_of_recounting():
+    sequence = np.random.default_rng(1).zipf(1.3, 600) % 40
+    sequence = np.unique(sequence, return_inverse=True)[1]
+    words = np.arange(sequence.max() + 1)
+    bigrams = np.zeros((len(words), len(words)))
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+
+    def likelihood(classes):
+        moves = np.eye(5)[classes].T @ bigrams @ np.eye(5)[classes]
+        cells, sizes = (n[n > 0] for n in (moves, moves.sum(axis=0)))
+        return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
+
+    homes, loops = words % 4, bigrams.diagonal()
+    members, others = np.eye(5)[homes], bigrams - np.diag(loops)
+    moves = members.T @ bigrams @ members
+    gains = move_gains(moves, homes, others @ members, others.T @ members, loops)
+    for (word, target), gain in np.ndenumerate(gains):
+        moved = np.where(words == word, target, homes)
+        assert gain == pytest.approx(likelihood(moved) - likelihood(homes), abs=1e-8)
+
+
 def test_empty_tables(session):
     model = ClassLanguageModel.fit(documents(session, []))
     assert model.score(documents(session, [])).collect() == []

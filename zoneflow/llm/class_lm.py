@@ -1,7 +1,7 @@
 """A class-based bigram language model (Brown et al., 1992).
 
 A token's probability is P(its class | the previous class) x P(the token | its class). Every count
-is taken over all training texts, and every word keeps its own emission count, however rare it is.
+is taken over all training texts, and every word, however rare, has its own count and class.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,8 @@ from zoneflow.llm.texts import (
     whole_text,
     with_computed,
 )
-from zoneflow.llm.word_classes import WordUnits, exchange_clustering
+from zoneflow.llm.word_classes import WordUnits, exchange_clustering, exchange_words
+from zoneflow.llm.word_graph import word_graph
 from zoneflow.workspace import materialize
 
 # Added to every count, including that of the unknown word.
@@ -29,7 +30,7 @@ SMOOTHING = 0.5
 
 _PARTIAL_SCORES = (
     "n_tokens long, n_known long, log_counts double, log_classes double, "
-    "rare array<struct<word string, repeats long>>"
+    "rare array<struct<word string, repeats long>>, guesses array<int>, open_steps array<int>"
 )
 
 
@@ -38,39 +39,74 @@ class _TaskTables:
     """The part of a model that goes to every task. The parameters of the fit bound its size."""
 
     units: WordUnits
-    class_of_unit: np.ndarray
     # log10 of P(class | previous class), less that of the class's emission denominator.
+    # The classes are followed by a mix of them for each group of endings.
     log_steps: np.ndarray
     common_words: pa.Array
     common_counts: np.ndarray
+    common_classes: np.ndarray
 
     def partial_scores(self, texts: pa.Array) -> list:
-        """Score texts as if only the common words were known, and list their other words."""
+        """Score the common words of texts and the steps between them, and list the rest.
+
+        ``guesses`` has the mix that each ``rare`` word takes if it is unknown. ``open_steps`` has
+        both ends of each step beside a rare word: a class, or -1 less the word's place in ``rare``.
+        """
         tokens = tokenize(texts)
         encoded = tokens.flatten().dictionary_encode()
         words, word_at = encoded.dictionary, encoded.indices.to_numpy()
-        classes = self.class_of_unit[self.units.of(words)][word_at]
-        counts = np.append(self.common_counts, 0)[positions_in(words, self.common_words)]
+        common_at = positions_in(words, self.common_words)
+        classes = np.append(self.common_classes, 0)[common_at][word_at]
+        counts = np.append(self.common_counts, 0)[common_at]
         is_rare = (counts == 0)[word_at]
 
         n_tokens = tokens.value_lengths().to_numpy()
         text_at = np.repeat(np.arange(len(texts)), n_tokens)
         pairs = text_at[is_rare] * len(words) + word_at[is_rare]
-        pairs, repeats = np.unique(pairs, return_counts=True)
+        pairs, pair_at, repeats = np.unique(pairs, return_inverse=True, return_counts=True)
         text_of, word_of = np.divmod(pairs, len(words))
         rare = pa.StructArray.from_arrays([words.take(word_of), repeats], ["word", "repeats"])
+        units = self.units.of(words)[word_of]
+        mixes = units - len(self.units) + len(self.log_steps)
+        guesses = np.where(units < self.units.n_singles, 0, mixes)
+        offsets = offsets_of(np.bincount(text_of, minlength=len(texts)))
+
+        classes[is_rare] = -1 - (pair_at - offsets[text_at[is_rare]])
+        previous = np.roll(classes, 1)
+        previous[offsets_of(n_tokens)[:-1]] = 0
+        is_open = is_rare | (previous < 0)
+        log_steps = np.where(is_open, 0, self.log_steps[previous.clip(0), classes.clip(0)])
+        ends = np.column_stack([previous[is_open], classes[is_open]]).ravel()
         return [
             n_tokens,
             sum_per_text(~is_rare, tokens),
             sum_per_text(np.log10(counts + SMOOTHING)[word_at], tokens),
-            sum_per_text(self.log_steps[np.roll(classes, 1), classes], tokens),
-            pa.ListArray.from_arrays(offsets_of(np.bincount(text_of, minlength=len(texts))), rare),
+            sum_per_text(log_steps, tokens),
+            pa.ListArray.from_arrays(offsets, rare),
+            pa.ListArray.from_arrays(offsets, guesses),
+            pa.ListArray.from_arrays(2 * offsets_of(sum_per_text(is_open, tokens)), ends),
         ]
 
+    def open_scores(self, texts: pa.StructArray) -> list:
+        """Score the ``open_steps``, given the classes ``learnt`` for the known rare words."""
+        guesses, steps, learnt = texts.flatten()
+        classes = guesses.flatten().to_numpy().copy()
+        starts = offsets_of(guesses.value_lengths().to_numpy())[:-1]
+        slots, known = (field.to_numpy() for field in learnt.flatten().flatten())
+        classes[np.repeat(starts, learnt.value_lengths().fill_null(0).to_numpy()) + slots] = known
+
+        ends, n_ends = steps.flatten().to_numpy().copy(), steps.value_lengths().to_numpy()
+        text_at, is_rare = np.repeat(np.arange(len(texts)), n_ends), ends < 0
+        ends[is_rare] = classes[starts[text_at[is_rare]] - 1 - ends[is_rare]]
+        # Unlike bincount, reduceat adds pairwise, which keeps the sums of long texts precise.
+        scores, firsts = np.zeros(len(texts)), offsets_of(n_ends[n_ends > 0] // 2)[:-1]
+        scores[n_ends > 0] = np.add.reduceat(self.log_steps[ends[::2], ends[1::2]], firsts)
+        return [scores]
+
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """A fitted model. ``vocabulary``, the ``(word, count)`` of all tokens, stays distributed."""
+    """A fitted model. ``vocabulary``, all ``(word, count, word_class)``, stays distributed."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -82,42 +118,38 @@ class ClassLanguageModel:
         cls,
         docs: DataFrame,
         n_classes: int = 64,
-        free_words: int = 1536,
+        seed_words: int = 1536,
         endings: int = 512,
         common_words: int = 250_000,
     ) -> "ClassLanguageModel":
         """Learn from the ``text`` of all rows. Null is the empty text; repeated rows count again.
 
-        The ``free_words`` most frequent words change class one by one. The others move in
-        ``endings`` groups of words that end alike, which also gives unknown words a class. So the
-        matrix that clustering works on has a fixed size, although it counts every bigram.
-        At most ``common_words`` counts are sent to every task; this does not affect the scores.
+        Every word changes class on its own, by its own bigrams. The search starts from a coarse
+        clustering of the ``seed_words`` most frequent words and of ``endings`` groups of the
+        others, by a hash of their last letters. An unknown word is a mix of the classes of the
+        known words in its group.
+        At most ``common_words`` words are sent to every task; this does not affect the scores.
         """
         texts = docs.select(whole_text())
-        vocabulary = materialize(
-            count_keys(texts, lambda batch: [tokenize(batch["text"]).flatten()], "word string")
-        )
-        free = vocabulary.where(F.col("word") != END).orderBy(F.desc("count"), "word")
-        units = WordUnits([row.word for row in free.take(free_words)], endings)
-        bigrams = _unit_bigrams(texts, units)
-        class_of_unit = exchange_clustering(bigrams, n_classes)
-
-        members = np.eye(n_classes + 1)[class_of_unit]
-        moves = members.T @ bigrams @ members
-        class_tokens, class_words = moves.sum(axis=0), _words_per_unit(vocabulary, units) @ members
+        with word_graph(texts) as graph:
+            seeds = graph.word_counts().where(F.col("word") != END).orderBy(F.desc("count"), "word")
+            units = WordUnits([row.word for row in seeds.take(seed_words)], endings)
+            start = exchange_clustering(_unit_bigrams(texts, units), n_classes)
+            vocabulary, moves = exchange_words(graph, units, start, n_classes)
+            vocabulary = materialize(vocabulary)
+
+        members = _words_per_unit(vocabulary, units, n_classes + 1)
+        class_tokens, class_words = moves.sum(axis=0), members.sum(axis=0)
         transitions = (moves + SMOOTHING) / (moves + SMOOTHING).sum(axis=1, keepdims=True)
-        log_steps = np.log10(transitions / (class_tokens + SMOOTHING * (class_words + 1)))
-        tables = _TaskTables(units, class_of_unit, log_steps, *_commonest(vocabulary, common_words))
+        steps = transitions / (class_tokens + SMOOTHING * (class_words + 1))
+        mixes = np.vstack([np.eye(n_classes + 1), _class_shares(members[units.n_singles :])])
+        log_steps = np.log10(mixes @ steps @ mixes.T)
+        tables = _TaskTables(units, log_steps, *_commonest(vocabulary, common_words))
         return cls(vocabulary, int(class_tokens.sum()), int(class_words.sum()), tables)
 
     def word_classes(self) -> DataFrame:
         """``(word, count, word_class)`` for the whole vocabulary; class 0 is the end of a text."""
-        units, class_of_unit = self._tables.units, self._tables.class_of_unit
-
-        def classify(words: pa.Array) -> list:
-            return [class_of_unit[units.of(words)]]
-
-        return with_computed(self.vocabulary, classify, F.col("word"), "word_class int")
+        return self.vocabulary
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, also if its ``doc_id`` is null or repeated.
@@ -135,16 +167,24 @@ class ClassLanguageModel:
         partial = materialize(partial.drop("text"))
         gain = F.col("repeats") * F.log10(1 + F.col("count") / SMOOTHING)
         rare = (
-            partial.select("row", F.inline("rare"))
+            partial.select("row", F.posexplode("rare").alias("slot", "entry"))
+            .select("row", "slot", "entry.*")
             .join(self.vocabulary, "word")
             .groupBy("row")
             # Decimal sums do not depend on the order of their terms, so equal texts tie exactly.
-            .agg(F.sum("repeats").alias("found"), F.sum(gain.cast("decimal(24,12)")).alias("gain"))
+            .agg(
+                F.sum("repeats").alias("found"),
+                F.sum(gain.cast("decimal(24,12)")).alias("gain"),
+                F.collect_list(F.struct("slot", "word_class")).alias("learnt"),
+            )
         )
+        steps = F.struct("guesses", "open_steps", "learnt")
+        joined = partial.drop("rare").join(rare, "row", "left")
+        joined = with_computed(joined, self._tables.open_scores, steps, "log_open double")
         log_counts = F.col("log_counts") + F.zeroifnull("gain").cast("double")
         log_total = float(np.log10(self.n_tokens + SMOOTHING * (self.n_words + 1)))
-        score = log_counts + F.col("log_classes")
-        return partial.join(rare, "row", "left").select(
+        score = log_counts + F.col("log_classes") + F.col("log_open")
+        return joined.select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("found")).alias("n_known"),
@@ -166,10 +206,21 @@ def _unit_bigrams(texts: DataFrame, units: WordUnits) -> np.ndarray:
     return _dense(counts, len(units) ** 2).reshape(len(units), len(units))
 
 
-def _words_per_unit(vocabulary: DataFrame, units: WordUnits) -> np.ndarray:
-    words = vocabulary.select("word")
-    counts = count_keys(words, lambda batch: [units.of(batch["word"])], "cell int")
-    return _dense(counts, len(units))
+def _words_per_unit(vocabulary: DataFrame, units: WordUnits, size: int) -> np.ndarray:
+    """How many words of each unit are in each of ``size`` classes."""
+
+    def cells(batch: pa.RecordBatch) -> list:
+        return [units.of(batch["word"]) * size + batch["word_class"].to_numpy()]
+
+    counts = count_keys(vocabulary.select("word", "word_class"), cells, "cell int")
+    return _dense(counts, len(units) * size).reshape(len(units), size)
+
+
+def _class_shares(members: np.ndarray) -> np.ndarray:
+    """Each group's words by class, as shares. One more word is spread evenly, but for class 0."""
+    smoothed = members + 1 / (members.shape[1] - 1)
+    smoothed[:, 0] = 0
+    return smoothed / smoothed.sum(axis=1, keepdims=True)
 
 
 def _dense(counts: DataFrame, size: int) -> np.ndarray:
@@ -179,10 +230,11 @@ def _dense(counts: DataFrame, size: int) -> np.ndarray:
     return dense
 
 
-def _commonest(vocabulary: DataFrame, max_words: int) -> tuple[pa.Array, np.ndarray]:
-    """The words above the lowest count that leaves at most ``max_words``, and their counts."""
+def _commonest(vocabulary: DataFrame, max_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words, counts and classes above the lowest count that leaves at most ``max_words``."""
     levels = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
     levels = levels.orderBy(F.desc("count")).limit(max_words + 1).toArrow()
     too_low = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) > max_words]
     common = vocabulary.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
-    return common["word"].combine_chunks(), common["count"].to_numpy()
+    counts, classes = common["count"].to_numpy(), common["word_class"].to_numpy()
+    return common["word"].combine_chunks(), counts, classes

@@ -42,7 +42,7 @@ def with_computed(
     ``fields`` declares the arrays that it returns. Columns of those names are replaced. Only
     ``argument`` is sent to Python, and it is sent once however the results are used.
     """
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -71,7 +71,7 @@ def partial_counts(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Sequence], fields: str
 ) -> DataFrame:
     """As :func:`count_keys`, but before the shuffle: a key's count may be spread over rows."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     schema = pa.schema(list(to_arrow_type(StructType.fromDDL(fields))))
 
     def combined(tables: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _typed(values: pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
     """Kernels need some tens of bytes per byte of text. A limit set by the caller is left alone."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))

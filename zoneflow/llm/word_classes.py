@@ -2,26 +2,35 @@
 
 import zlib
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zoneflow.llm.texts import END, positions_in
+from zoneflow.llm.word_graph import Block, WordGraph
 
 _ENDING_LENGTH = 3
 
 
 class WordUnits:
-    """What clustering moves: unit 0 is the end of a text, then single words, then word endings."""
+    """What shares a starting class: the end of a text (0), single words, then hashed endings."""
 
-    def __init__(self, free_words: Sequence[str], endings: int):
-        self._singles = pa.array([END, *free_words])
+    def __init__(self, single_words: Sequence[str], endings: int):
+        self._singles = pa.array([END, *single_words])
         self._endings = endings
 
     def __len__(self) -> int:
         return len(self._singles) + self._endings
 
+    @property
+    def n_singles(self) -> int:
+        """How many units, the first ones, stand for one token each."""
+        return len(self._singles)
+
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each word, known or not."""
         endings = pc.utf8_slice_codeunits(words, -_ENDING_LENGTH).dictionary_encode()
@@ -41,12 +50,16 @@ def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_passes: int = 8
     order = 1 + np.argsort(-totals[1:], kind="stable")
     classes = np.zeros(len(bigrams), np.int64)
     classes[order] = 1 + np.arange(len(order)) % n_classes
-    members = np.eye(n_classes + 1)[classes]
-    moves = members.T @ bigrams @ members
+    return _exchange_in_turn(bigrams, classes, order[totals[order] > 0], n_classes, max_passes)
+
 
+def _exchange_in_turn(
+    bigrams: np.ndarray, start: np.ndarray, units: np.ndarray, n_classes: int, max_passes: int
+) -> np.ndarray:
+    classes, moves = start.copy(), _class_bigrams(bigrams, start, n_classes)
     for _ in range(max_passes):
         before = classes.copy()
-        for unit in order[totals[order] > 0]:
+        for unit in units:
             home, loops = classes[unit], bigrams[unit, unit]
             outgoing = np.bincount(classes, bigrams[unit], n_classes + 1)
             incoming = np.bincount(classes, bigrams[:, unit], n_classes + 1)
@@ -63,6 +76,116 @@ def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_passes: int = 8
     return classes
 
 
+def exchange_words(
+    graph: WordGraph, units: WordUnits, start: np.ndarray, n_classes: int, max_passes: int = 8
+) -> tuple[DataFrame, np.ndarray]:
+    """``(word, count, word_class)`` and the class bigrams, from a ``start`` class for each unit.
+
+    In each pass, every word may move to the class that suits its own bigrams best. Words that move
+    at once can spoil each other's gain, frequent ones above all. So these, the single units, take
+    turns, and a batch of the others is kept only if the recounted likelihood rises. Otherwise its
+    halves are tried one after the other. A pass without a move ends the search.
+    """
+    # A word's label is its class, but each of those that take turns has a higher one to itself.
+    unit = np.arange(len(units))
+    in_turn = (0 < unit) & (unit < units.n_singles)
+    label_of_unit = np.where(in_turn, n_classes + unit, start)
+    classes = np.append(np.arange(n_classes + 1), start[in_turn])
+    assignment = graph.assign(lambda block: label_of_unit[units.of(block.words())])
+    bigrams = graph.label_bigrams(assignment, len(classes))
+    moves = _class_bigrams(bigrams, classes, n_classes)
+
+    for seed in range(max_passes):
+        before, batches = moves, [(0.0, 1.0)]
+        while batches:
+            low, high = batches.pop()
+            exchange = partial(_exchange_batch, moves, classes, seed, low, high)
+            proposal = graph.assign(exchange, assignment)
+            recounted = graph.label_bigrams(proposal, len(classes))
+            proposed = _class_bigrams(recounted, classes, n_classes)
+            if _likelihood(proposed) > _likelihood(moves) + 1e-6:
+                assignment, bigrams, moves = proposal, recounted, proposed
+            elif (proposal.agg(F.sum("moved")).first()[0] or 0) > 1:
+                batches += [(low, (low + high) / 2), ((low + high) / 2, high)]
+        classes = _exchange_in_turn(bigrams, classes, label_of_unit[in_turn], n_classes, 1)
+        moves = _class_bigrams(bigrams, classes, n_classes)
+        if np.array_equal(moves, before):
+            break
+    return graph.vocabulary(assignment, classes), moves
+
+
+def move_gains(
+    moves: np.ndarray,
+    homes: np.ndarray,
+    outgoing: np.ndarray,
+    incoming: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
+    """For each word and class, the change in log-likelihood if that word alone moved there."""
+    size, each = len(moves), np.arange(len(homes))
+    # A move shifts counts between two rows, two columns and two sizes of classes.
+    amounts = np.column_stack([outgoing, incoming, outgoing.sum(axis=1) + loops])
+    lines = np.vstack([moves.T, moves, moves.sum(axis=1)])
+    weights, present = np.append(np.ones(2 * size), -2), _n_log_n(lines)
+    word, line = np.divmod(np.flatnonzero(amounts > 0), len(lines))
+    amount, home = amounts[word, line], homes[word]
+    leaving = weights[line] * (_n_log_n(lines[line, home] - amount) - present[line, home])
+
+    # Most words are rare and have the same few terms, so each distinct one is worked out once.
+    terms, term_at = np.unique(amount.astype(np.int64) * len(lines) + line, return_inverse=True)
+    added, to = np.divmod(terms, len(lines))
+    joining = weights[to, None] * (_n_log_n(lines[to] + added[:, None]) - present[to])
+    gains, starts, lengths = np.empty(outgoing.shape), word.searchsorted(each), np.bincount(word)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] = joining[term_at[np.arange(length)[:, None] + starts[alike]]].sum(axis=0)
+
+    # The four cells where those rows and columns cross change twice.
+    to_home, from_home = outgoing[each, homes], incoming[each, homes]
+    left = np.bincount(word, leaving) + _overlap(moves[homes, homes], -to_home, -from_home, -loops)
+    gains += left[:, None]
+    touched = (outgoing > 0) | (incoming > 0) | (loops > 0)[:, None]
+    word, target = np.divmod(np.flatnonzero(touched), size)
+    home, to_target, from_target = homes[word], outgoing[word, target], incoming[word, target]
+    gains[word, target] += (
+        _overlap(moves[target, target], to_target, from_target, loops[word])
+        + _overlap(moves[target, home], to_home[word], -from_target)
+        + _overlap(moves[home, target], -to_target, from_home[word])
+    )
+    gains[each, homes] = 0
+    return gains
+
+
+def _exchange_batch(
+    moves: np.ndarray, classes: np.ndarray, seed: int, low: float, high: float, block: Block
+) -> np.ndarray:
+    """A block's labels once the words that draw a lot from ``low`` to ``high`` have moved."""
+    labels, best = block.labels(), []
+    for homes, *around in block.contexts(classes, len(moves)):
+        gains = move_gains(moves, homes, *around)[:, 1:]
+        best.append(np.where(gains.max(axis=1) > 1e-6, 1 + gains.argmax(axis=1), homes))
+    lots = block.lots(seed) if high - low < 1 else low
+    in_batch = (0 < labels) & (labels < len(moves)) & (low <= lots) & (lots < high)
+    return np.where(in_batch, np.concatenate(best), labels)
+
+
+def _overlap(
+    cell: np.ndarray, first: np.ndarray, second: np.ndarray, loops: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """What two changes and ``loops`` do to a cell together, beyond what the two do apart."""
+    apart = _n_log_n(cell + first) + _n_log_n(cell + second) - _n_log_n(cell)
+    return _n_log_n(cell + first + second + loops) - apart
+
+
+def _class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    members = np.eye(n_classes + 1)[classes]
+    return members.T @ bigrams @ members
+
+
+def _likelihood(moves: np.ndarray) -> float:
+    return _n_log_n(moves).sum() - 2 * _n_log_n(moves.sum(axis=1)).sum()
+
+
 def _add_unit(
     moves: np.ndarray, target: int, outgoing: np.ndarray, incoming: np.ndarray, loops: float
 ) -> None:

@@ -1,0 +1,290 @@
+"""All word bigrams of a corpus, in packed blocks that stay on the executors.
+
+A hash assigns each word to a block, which holds its neighbours on both sides. When labels change,
+the bigrams stay where they are: blocks only send each other the labels of the words they need.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import pairwise, repeat
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zoneflow.llm.texts import limit_batches, offsets_of, positions_in, tokenize
+from zoneflow.workspace import materialize
+
+# A corpus gets a block for so many bytes of text.
+_BLOCK_BYTES = 6_000_000
+# A task hands on its bigram counts once it holds this many tokens.
+_PENDING_TOKENS = 600_000
+# The class counts of so many words are laid out densely at a time.
+_WORDS_AT_ONCE = 2048
+
+# A parcel is a packed table for one block. ``moved`` counts words that have just changed label.
+_PARCELS = "block long, source long, kind string, data binary, moved long"
+
+
+class Block:
+    """One block's parcels. Its words are numbered in alphabetical order."""
+
+    def __init__(self, parcels: pa.Table):
+        self.number = parcels["block"][0].as_py()
+        self._parcels = parcels
+
+    def received(self, kind: str) -> Iterator[tuple[int, pa.Table]]:
+        """The tables of one kind, in the order of the blocks that sent them."""
+        own = np.flatnonzero(pc.equal(self._parcels["kind"], kind))
+        for source, at in sorted(zip(self._parcels["source"].to_numpy()[own].tolist(), own)):
+            yield source, pa.ipc.open_stream(self._parcels["data"][at].as_buffer()).read_all()
+
+    def table(self, kind: str) -> pa.Table:
+        """The tables of one kind, joined end to end."""
+        return pa.concat_tables(table for _, table in self.received(kind))
+
+    def words(self) -> pa.Array:
+        """The block's own words."""
+        return self.table("words")["word"].combine_chunks()
+
+    def lots(self, seed: int) -> np.ndarray:
+        """A number from 0 to below 1 for each word, the same however many blocks there are."""
+        return _hashes(self.words(), seed) / 2.0**53
+
+    def labels(self) -> np.ndarray:
+        """The label of each of its words."""
+        return self.table("labels")["label"].to_numpy().astype(np.int64)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(side, neighbour's label, count)`` in order. Side 2w is after word w, 2w + 1 before."""
+        sides, neighbours, counts = (column.to_numpy() for column in self.table("links").columns)
+        return sides, self.table("neighbour_labels")["label"].to_numpy()[neighbours], counts
+
+    def contexts(self, class_of_label: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For runs of words: class, counts of the classes after and before, and self-bigrams.
+
+        A word's bigrams with itself move with it, so they are not among the class counts.
+        """
+        sides, labels, counts = self.links()
+        classes, all_homes = class_of_label[labels], class_of_label[self.labels()]
+        all_loops = self.table("loops")["count"].to_numpy()
+        starts = np.arange(0, len(all_homes) + _WORDS_AT_ONCE, _WORDS_AT_ONCE)
+        for start, (low, high) in zip(starts, pairwise(np.searchsorted(sides, 2 * starts))):
+            run = slice(start, start + _WORDS_AT_ONCE)
+            homes, loops = all_homes[run], all_loops[run]
+            cells = (sides[low:high] - 2 * start) * size + classes[low:high]
+            around = np.bincount(cells, counts[low:high], len(homes) * 2 * size)
+            around = around.reshape(-1, 2, size)
+            around[np.arange(len(homes)), :, homes] -= loops[:, None]
+            yield homes, around[:, 0], around[:, 1], loops
+
+
+class WordGraph:
+    """The blocks of a corpus. An *assignment* is a stored table of parcels that label each word."""
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks = blocks
+        asked = blocks.where("kind IN ('words', 'wanted')").groupBy("block")
+        self._routes = materialize(asked.applyInArrow(_routes, _PARCELS))
+
+    def word_counts(self) -> DataFrame:
+        """``(word, count)`` of all tokens."""
+        listed = self._blocks.where("kind = 'words'").groupBy("block")
+        return listed.applyInArrow(
+            lambda parcels: Block(parcels).table("words"), "word string, count long"
+        )
+
+    def vocabulary(self, assignment: DataFrame, class_of_label: np.ndarray) -> DataFrame:
+        """``(word, count, word_class)`` of all tokens."""
+
+        def listed(block: Block) -> pa.Table:
+            classes = pa.array(class_of_label[block.labels()], pa.int32())
+            return block.table("words").append_column("word_class", classes)
+
+        own = assignment.where("kind = 'labels'")
+        return self._apply(listed, own, "word string, count long, word_class int")
+
+    def assign(
+        self, label: Callable[[Block], np.ndarray], previous: DataFrame | None = None
+    ) -> DataFrame:
+        """The assignment that ``label`` makes, seeing each block under the previous one."""
+
+        def announce(block: Block) -> pa.Table:
+            labels = label(block)
+            moved = int((labels != block.labels()).sum()) if has_previous else 0
+            table = pa.table({"label": pa.array(labels, pa.uint16())})
+            parcels = [_parcel(block.number, block.number, "labels", table, moved)]
+            for target, route in block.received("route"):
+                wanted = table.take(np.cumsum(route["step"].to_numpy()))
+                parcels.append(_parcel(target, block.number, "neighbour_labels", wanted))
+            return pa.Table.from_pylist(parcels)
+
+        has_previous = previous is not None
+        known = self._routes.union(previous) if has_previous else self._routes
+        return materialize(self._apply(announce, known, _PARCELS))
+
+    def label_bigrams(self, assignment: DataFrame, size: int) -> np.ndarray:
+        """How often each of ``size`` labels follows each other."""
+
+        def count(block: Block) -> pa.Table:
+            sides, others, counts = block.links()
+            own, is_before = block.labels()[sides >> 1], sides & 1
+            # Both its words hold a bigram. The one with the higher label counts it, or the first.
+            counts = counts * (own - is_before >= others)
+            present, own_at = np.unique(block.labels(), return_inverse=True)
+            sums = np.bincount((2 * own_at[sides >> 1] + is_before) * size + others, counts)
+            side, other = np.divmod(np.flatnonzero(sums), size)
+            label = present[side >> 1]
+            cells = np.where(side & 1, other * size + label, label * size + other)
+            return pa.table({"cell": cells, "count": sums[sums > 0]})
+
+        counted = self._apply(count, assignment, "cell long, count double")
+        cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+        bigrams = np.zeros(size * size)
+        bigrams[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+        return bigrams.reshape(size, size)
+
+    def _apply(
+        self, kernel: Callable[[Block], pa.Table], parcels: DataFrame, fields: str
+    ) -> DataFrame:
+        both = self._blocks.groupBy("block").cogroup(parcels.groupBy("block"))
+        return both.applyInArrow(
+            lambda own, sent: kernel(Block(pa.concat_tables([own, sent]))), fields
+        )
+
+
+@contextmanager
+def word_graph(texts: DataFrame) -> Iterator[WordGraph]:
+    """The bigrams of ``text``, kept while in use. A text starts from the token that ends one."""
+    spark = texts.sparkSession
+    limit_batches(spark)
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    n_blocks = max(spark.sparkContext.defaultParallelism, n_bytes // _BLOCK_BYTES)
+    counted = texts.mapInArrow(partial(_count_pairs, n_blocks), _PARCELS).groupBy("block")
+    blocks = counted.applyInArrow(lambda parcels: _merge(Block(parcels), n_blocks), _PARCELS)
+    blocks = blocks.repartition(n_blocks, "block").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Only a filled cache tells the planner that its blocks need no further shuffle.
+        blocks.count()
+        yield WordGraph(blocks)
+    finally:
+        blocks.unpersist()
+
+
+def _count_pairs(n_blocks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the count of each bigram to the blocks of both its words."""
+    for encoded in _token_runs(batches):
+        words, sequence = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        blocks = _blocks_of(words, n_blocks)
+        order = np.argsort(blocks, kind="stable")
+        words, sequence = words.take(order), np.argsort(order)[sequence]
+        bounds = offsets_of(np.bincount(blocks)) * 2 * len(words)
+        after = 2 * sequence * len(words) + np.roll(sequence, -1)
+        before = (2 * sequence + 1) * len(words) + np.roll(sequence, 1)
+        keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+        for block, (low, high) in enumerate(pairwise(np.searchsorted(keys, bounds))):
+            if low < high:
+                sides, neighbours = np.divmod(keys[low:high], len(words))
+                pairs = {
+                    "word": words.take(sides >> 1),
+                    "before": sides & 1 == 1,
+                    "neighbour": words.take(neighbours),
+                    "count": counts[low:high].astype(np.int32),
+                }
+                yield pa.RecordBatch.from_pylist([_parcel(block, 0, "pairs", _squeezed(pairs))])
+
+
+def _token_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.DictionaryArray]:
+    pending = []
+    for batch in batches:
+        pending.append(tokenize(batch["text"]).flatten())
+        if sum(map(len, pending)) >= _PENDING_TOKENS:
+            encoded, pending = pa.concat_arrays(pending).dictionary_encode(), []
+            yield encoded
+    if pending:
+        yield pa.concat_arrays(pending).dictionary_encode()
+
+
+def _squeezed(columns: dict) -> pa.Table:
+    """One row of lists. Words are joined by spaces, which compress far better than offsets."""
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()}
+    for name in ("word", "neighbour"):
+        lists[name] = pc.binary_join(lists[name].cast(pa.list_(pa.string())), " ")
+    return pa.table(lists)
+
+
+def _merge(block: Block, n_blocks: int) -> pa.Table:
+    """Add up a block's counts, and tell the other blocks which of their words it needs."""
+    pairs, number = block.table("pairs"), block.number
+    words, _, word_at = _numbered(pairs["word"], n_blocks)
+    neighbours, owners, neighbour_at = _numbered(pairs["neighbour"], n_blocks)
+    before, counts = (pc.list_flatten(pairs[name]).to_numpy() for name in ("before", "count"))
+    keys = (2 * word_at + before) * len(neighbours) + neighbour_at
+    del pairs, word_at, neighbour_at
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    sides, others = (part.astype(np.int32) for part in np.divmod(keys[starts], len(neighbours)))
+    del keys, order, starts
+
+    def per_word(chosen: np.ndarray | slice) -> np.ndarray:
+        both_sides = np.bincount(sides[chosen] >> 1, counts[chosen], len(words))
+        return both_sides.astype(np.int64) // 2
+
+    own = {
+        "words": {"word": words, "count": per_word(slice(None))},
+        "loops": {"count": per_word(positions_in(neighbours, words)[others] == sides >> 1)},
+        "links": {"side": sides, "neighbour": others, "count": counts},
+    }
+    parcels = [_parcel(number, number, kind, pa.table(table)) for kind, table in own.items()]
+    for owner, (low, high) in enumerate(pairwise(offsets_of(np.bincount(owners)))):
+        if low < high:
+            wanted = pa.table({"word": neighbours.take(np.arange(low, high))})
+            parcels.append(_parcel(owner, number, "wanted", wanted))
+    return pa.Table.from_pylist(parcels)
+
+
+def _numbered(joined: pa.ChunkedArray, n_blocks: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words by block and alphabet, their blocks, and the number of each occurrence."""
+    encoded = pc.list_flatten(pc.split_pattern(joined, " ")).dictionary_encode().combine_chunks()
+    words, blocks = encoded.dictionary, _blocks_of(encoded.dictionary, n_blocks)
+    order = pc.sort_indices(words).to_numpy()
+    order = order[np.argsort(blocks[order], kind="stable")]
+    return words.take(order), blocks[order], np.argsort(order)[encoded.indices.to_numpy()]
+
+
+def _routes(parcels: pa.Table) -> pa.Table:
+    """For each block that needs words of this one, the steps between their numbers."""
+    block, routes = Block(parcels), []
+    sources, tables = zip(*block.received("wanted"))
+    positions = positions_in(pa.concat_tables(tables)["word"], block.words()).astype(np.int32)
+    for source, (low, high) in zip(sources, pairwise(offsets_of([*map(len, tables)]))):
+        steps = np.diff(positions[low:high], prepend=np.int32(0))
+        routes.append(_parcel(block.number, source, "route", pa.table({"step": steps})))
+    return pa.Table.from_pylist(routes)
+
+
+def _blocks_of(words: pa.Array, n_blocks: int) -> np.ndarray:
+    return _hashes(words, 0) % n_blocks
+
+
+def _hashes(words: pa.Array, seed: int) -> np.ndarray:
+    """53 bits for each word."""
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = map(xxhash.xxh64_intdigest, encoded, repeat(seed))
+    return (np.fromiter(digests, np.uint64, len(words)) >> 11).astype(np.int64)
+
+
+def _parcel(block: int, source: int, kind: str, table: pa.Table, moved: int = 0) -> dict:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    data = sink.getvalue().to_pybytes()
+    return {"block": block, "source": source, "kind": kind, "data": data, "moved": moved}
