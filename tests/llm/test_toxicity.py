@@ -36,6 +36,20 @@ def test_held_out_texts_are_told_apart(session, model):
     assert [row.predicted for row in rows] == [toxic for _, toxic in texts]
 
 
+def test_a_bounded_sample_keeps_the_odds_of_all_labelled_texts(session):
+    # Every tenth text is toxic. The word is in those and in twice as many ordinary ones.
+    chance = random.Random(3)
+    texts = [
+        (" blork " if n % 10 < 3 else " fine ").join(prose(chance, 10) for _ in range(4))
+        for n in range(3000)
+    ]
+    labels = frame(session, [(n, int(n % 10 == 0)) for n in range(3000)], LABELS)
+    docs, toxic_bytes = documents(session, texts), sum(len(text) + 64 for text in texts[::10])
+    rows = ToxicityModel.fit(docs, labels, toxic_bytes).score(docs).collect()
+    assert np.mean([row.score for row in rows]) == pytest.approx(0.1, abs=0.03)
+    assert np.mean([row.predicted for row in rows if row.doc_id % 10]) < 0.02
+
+
 def test_both_models_are_distributions_in_every_context(model):
     words = np.arange(len(model.models.words) + 1)
     for previous in words[::-20]:

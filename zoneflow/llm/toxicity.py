@@ -116,14 +116,15 @@ class ToxicityModel:
 
         At most about ``bytes_per_class`` of whole, distinct texts are used per class, which bounds
         the model that goes to every task. Other and null labels are ignored. The logistic curve
-        is fitted to cross-validated margins. With one class or none, all texts score alike.
+        is fitted to cross-validated margins, and each class weighs as much as all its distinct
+        texts, sampled or not. With one class or none, all texts score alike.
         """
         label = F.col("toxic").cast("int")
         marks = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
         sample = sample_texts(docs, bytes_per_class, marks)
         sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))))
         counts = _count(sample)
-        slope, intercept = _calibrate(_held_out_margins(sample, counts))
+        slope, intercept = _calibrate(_held_out_margins(sample, counts), _class_sizes(docs, marks))
         return cls(KneserNeyPair(counts, np.ones(FOLDS)), slope, intercept)
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -236,16 +237,28 @@ def _held_out_margins(sample: DataFrame, counts: _Counts) -> pa.Table:
     return scored.toArrow().sort_by([("label", "ascending"), ("margin", "ascending")])
 
 
-def _calibrate(held_out: pa.Table) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose softened labels keep them finite."""
+def _class_sizes(docs: DataFrame, marks: DataFrame) -> np.ndarray:
+    """How many distinct texts are marked as ordinary and as toxic."""
+    digests = docs.select("doc_id", F.xxhash64(whole_text()).alias("digest")).distinct()
+    texts = digests.join(marks.distinct(), "doc_id").select("label", "digest").distinct()
+    sizes = dict(texts.groupBy("label").count().collect())
+    return np.array([sizes.get(0, 0), sizes.get(1, 0)])
+
+
+def _calibrate(held_out: pa.Table, class_sizes: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept by Platt scaling, whose softened labels keep them finite.
+
+    The classes are sampled at different rates, so a text weighs as many as it stands for.
+    """
     labels, margins = held_out["label"].to_numpy(), held_out["margin"].to_numpy()
-    n_ordinary, n_toxic = np.bincount(labels, minlength=2)
+    n_ordinary, n_toxic = class_sizes
     flat = 0.0, float(np.log((n_toxic + 1) / (n_ordinary + 1)))
     if not (n_ordinary and n_toxic and margins.std()):
         return flat
     targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     inputs = np.column_stack([margins / margins.std(), np.ones(len(margins))])
+    weighted = inputs.T * (class_sizes[labels] / np.bincount(labels)[labels])
     slope, intercept = minimize(
-        lambda line: inputs.T @ (sigmoid(inputs @ line) - targets), np.zeros(2), steps=600, rate=0.3
+        lambda line: weighted @ (sigmoid(inputs @ line) - targets), np.zeros(2), steps=600, rate=0.3
     )
     return (float(slope / margins.std()), float(intercept)) if slope > 0 else flat
