@@ -34,6 +34,7 @@ CLASHING = """
     fit fold host item key label lang_pred leader leads n n_tokens origin part path place places
     position predicted prediction probability query_id rank rare row rule score size slot spans step
     suffix taken target token_ids vector verdict word words decoded layout n_slots split
+    bucket clique count_sum depth groups kept n_best n_links node pair pairs parent
 """.split()
 
 

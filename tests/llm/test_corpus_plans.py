@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import words_of
+from tests.llm.test_alignment import expected_rows
+from tests.llm.test_embedding_dedup import all_pairs
 from tests.llm.test_pii import base_spans
 from tests.llm.test_simhash import simhash
 from zoneflow.llm import plans
@@ -125,3 +127,18 @@ def test_the_mix_takes_one_and_a_half_corpora(run):
     sources = rows.groupby("source").agg({"target": "first", "taken": "sum"})
     assert sources.target.sum() == pytest.approx(1.5 * sum(len(words_of(text)) for text in rows.text))
     assert (sources.taken - sources.target).abs().max() <= 0.5
+
+
+def test_embedding_duplicates_are_those_of_all_pairs(run):
+    columns = "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
+    rows = run(plans.embedding_duplicates, columns, "embeddings").sort_values("vec_id")
+    expected = all_pairs(np.stack(rows.embedding), rows.label.to_numpy())
+    assert list(zip(rows.vec_id, rows.n_links, rows.component_id, rows.kept)) == expected
+
+
+def test_alignment_digests(run):
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    columns = ", ".join(f"{name} bigint" for name in ["doc_id", *counts])
+    rows = run(plans.token_alignments, f"{columns}, groups_sha256 string")
+    expected = [(*row[:-1], row[-1] and sha256(row[-1].encode())) for row in expected_rows(rows.text)]
+    assert list(rows[[*counts, "groups_sha256"]].itertuples(index=False)) == expected

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.llm.alignment import TokenAligner
 from zoneflow.llm.bpe import BytePairCodec
 from zoneflow.llm.class_lm import ClassLanguageModel
+from zoneflow.llm.embedding_dedup import near_duplicate_vectors
 from zoneflow.llm.language import LanguageIdentifier
 from zoneflow.llm.mixing import Mix
 from zoneflow.llm.neighbours import PartitionIndex
@@ -20,6 +22,7 @@ from zoneflow.llm.texts import with_computed
 from zoneflow.llm.top_k import top_k_inner_products
 from zoneflow.llm.toxicity import ToxicityModel
 from zoneflow.llm.urls import ALLOW, BLOCK, UrlFilter, UrlRule, label_by_host_words
+from zoneflow.llm.vocabularies import Tokenizer
 
 N_NEIGHBOURS = 5
 QUERY_EVERY = 50
@@ -34,6 +37,8 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS = (5, 2, 1), 1.5, 2
+DUPLICATE_COSINE = 0.93
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +52,13 @@ def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.from_rank_file(Path(folder, RANK_FILE))
 
 
+def load_aligner(tokenizer_dir: str | None = None) -> TokenAligner:
+    """A byte-level BPE against a SentencePiece model, from the same folder as the codec."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a, b = (Path(folder, name) for name in ALIGNED_FILES)
+    return TokenAligner(Tokenizer.from_byte_level_json(a), Tokenizer.from_sentence_piece_model(b))
+
+
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a class bigram model of four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
@@ -142,6 +154,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates under its label: their number, and which of them is kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), DUPLICATE_COSINE)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    aligner = load_aligner()
+    aligned = aligner.align(read_table(spark, data_dir, "documents"))
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    digest = F.expr("IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    links = aligner.count_links(aligned.select(*counts, "pairs", "pair_links", digest))
+    return links.support().select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % of).eqNullSafe(remainder).alias("held_out")
