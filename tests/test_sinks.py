@@ -15,6 +15,7 @@ from zoneflow import (
     CatalogStore,
     DatabaseCaseBook,
     ParquetStore,
+    ShelvedCaseBook,
     TimeRange,
     files,
     save_presence,
@@ -28,10 +29,12 @@ from zoneflow.sinks.database import embedded_database
 from zoneflow.sources.schemas import TABLES
 
 
-@pytest.fixture(params=["parquet", "catalog", "database"])
+@pytest.fixture(params=["parquet", "shelves", "catalog", "database"])
 def book(request, spark, tmp_path):
     if request.param == "parquet":
         return CaseBook(ParquetStore(spark, tmp_path))
+    if request.param == "shelves":
+        return ShelvedCaseBook(ParquetStore(spark, tmp_path))
     if request.param == "catalog":
         return CaseBook(CatalogStore(spark, f"test_{uuid.uuid4().hex}", tmp_path))
     return DatabaseCaseBook(embedded_database(spark)).create_tables()
@@ -144,15 +147,15 @@ def test_appends_open_no_earlier_file(spark, tmp_path):
     assert store.read("visits").columns == ["id", "a_total"]
 
 
-def test_a_table_without_a_whole_schema_note_has_the_columns_of_its_files(spark, tmp_path):
+def test_a_missing_or_cut_off_schema_note_loses_no_column(spark, tmp_path):
     store = ParquetStore(spark, tmp_path)
     spark.range(1).write.parquet(store.path("visits"))
     store.append("visits", spark.range(1, 2).toDF("a_total"))
     # Cut off on purpose, as by a stop in the middle of a write.
-    files.create_file(spark, f"{store.path('visits')}/_schemas/000001.json", b'{"fields": [')
+    files.create_new(spark, f"{store.path('visits')}/_schemas/000001.json", b'{"fields": [')
     assert rows_of(store.read("visits")) == [(None, 1), (0, None)]
-    store.append("visits", spark.range(2, 3))
-    assert rows_of(store.read("visits")) == [(None, 1), (0, None), (2, None)]
+    store.append("visits", spark.range(2, 3).selectExpr("id", "7L AS b_total"))
+    assert rows_of(store.read("visits")) == [(None, 1, None), (0, None, None), (2, None, 7)]
     assert len(files.list_names(spark, f"{store.path('visits')}/_schemas")) == 3
 
 

@@ -1,9 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from contextlib import closing
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Asks an object store to refuse the write itself if the file exists. Other stores ignore it.
+_CONDITIONAL_WRITE = "fs.option.create.conditional.overwrite"
+
 
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,29 +38,77 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(listing.split(f",{paths[0].getParent().toString()}/")[1:])
 
 
-def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything that Spark would read, and not just hidden leftovers."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def first_visible(spark: SparkSession, folder: str) -> str | None:
+    """The name of something in a folder that Spark would read, without listing all of it."""
     file_system, hadoop_path = _open(spark, folder)
     if not file_system.exists(hadoop_path):
-        return False
+        return None
     entries = file_system.listStatusIterator(hadoop_path)
     while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return name
+    return None
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It appears in one step, also on object stores."""
-    file_system, hadoop_path = _open(spark, path)
-    file_system.create(hadoop_path, False).close()
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything that Spark would read, and not just hidden leftovers."""
+    return first_visible(spark, folder) is not None
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, which must not exist yet."""
+def create_new(spark: SparkSession, path: str, content: bytes = b"") -> bool:
+    """Write a small file unless it exists. Of several applications that try at once, one succeeds."""
     file_system, hadoop_path = _open(spark, path)
-    with closing(file_system.create(hadoop_path, False)) as stream:
-        stream.write(content)
+    if is_local(spark, path):
+        # Hadoop's local file system looks first and creates afterwards, which two can both pass.
+        local_path = Path(file_system.makeQualified(hadoop_path).toUri().getPath())
+        local_path.parent.mkdir(parents=True, exist_ok=True)
+        try:
+            with local_path.open("xb") as stream:
+                stream.write(content)
+        except FileExistsError:
+            return False
+        return True
+    builder = file_system.createFile(hadoop_path).recursive().overwrite(False)
+    try:
+        with closing(builder.opt(_CONDITIONAL_WRITE, "true").build()) as stream:
+            stream.write(content)
+    except Py4JJavaError:
+        if file_system.exists(hadoop_path):
+            return False
+        raise
+    return True
+
+
+@contextmanager
+def locked(spark: SparkSession, path: str, patience: float = 3600) -> Iterator[None]:
+    """Hold a lock file, after waiting up to ``patience`` seconds for another holder to let go."""
+    deadline = time.monotonic() + patience
+    while not create_new(spark, path):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"{path} is still held; remove it if its writer was killed")
+        time.sleep(0.2)
+    file_system, own_lock = _open(spark, path)
+    try:
+        yield
+    finally:
+        file_system.delete(own_lock, False)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder that no other writer knows of. It lasts until the block ends."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, own_folder = _open(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

@@ -19,8 +19,8 @@ from zoneflow.operators.requests import (
     valid_requests,
 )
 from zoneflow.parameters import PRESENCE_MODE, TRANSITION_MODE
-from zoneflow.sinks.cases import LEDGER, PROFILES, REGISTRY, RESULTS, CaseBook, registry_columns
-from zoneflow.sinks.stores import TableStore, cast_exactly
+from zoneflow.sinks.cases import LEDGER, PROFILES, REGISTRY, CaseBook, registry_columns
+from zoneflow.sinks.stores import TableStore
 from zoneflow.sources.pings import usable_pings, usable_points
 from zoneflow.workspace import materialize
 
@@ -114,12 +114,9 @@ class RequestRun:
         lowest_id, n_slots = unsaved.agg(F.min("case_id"), F.max("n_slots")).first()
         if lowest_id is None:
             return
-        unsaved, keys = unsaved.drop("n_slots"), ["case_id", "climac"]
+        unsaved = unsaved.drop("n_slots")
         rows = join_lookup(self._tallies, unsaved, ["request_id"])
-        if self._store.exists(RESULTS):
-            written = self._book.results().where(F.col("case_id") >= lowest_id).select(keys)
-            rows = cast_exactly(rows, written.schema).join(materialize(written), keys, "anti")
-        self._store.append(RESULTS, rows.select("climac", *slot_columns(n_slots), "case_id"))
+        self._book.complete_rows(rows.select("climac", *slot_columns(n_slots), "case_id"), lowest_id)
         self._store.append(LEDGER, unsaved.withColumn("saved", F.lit(True)))
 
     def _unsaved(self) -> DataFrame:

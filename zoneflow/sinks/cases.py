@@ -1,6 +1,7 @@
 """Saved origin-destination cases: a registry of questions and a shared table of their rows."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,8 +62,9 @@ def attach_case_id(rows: DataFrame, case_id: int) -> DataFrame:
 class CaseBook:
     """The registry and results tables in a store.
 
-    Ids continue from the greatest in use, which is safe for one writer at a time. For several,
-    use a :class:`~zoneflow.sinks.database.DatabaseCaseBook`.
+    Ids continue from the greatest in use. In a folder, each is claimed by creating a file that
+    only one writer can create, so several applications may save at once. The catalog takes one
+    writer at a time, and a :class:`~zoneflow.sinks.database.DatabaseCaseBook` asks the database.
     """
 
     def __init__(self, store: TableStore):
@@ -97,20 +99,22 @@ class CaseBook:
         their files let the scan skip the rows of all registered cases.
         """
         greatest = 0
-        for name, column in ((REGISTRY, "id"), (LEDGER, "case_id"), (RESULTS, "case_id")):
+        for name, column in ((REGISTRY, "id"), (LEDGER, "case_id")):
             if self.store.exists(name):
                 above = self.store.read(name).where(F.col(column) > greatest)
                 greatest = above.agg(F.max(column)).first()[0] or greatest
+        if self.store.exists(RESULTS):
+            greatest = self._results_above(greatest).agg(F.max("case_id")).first()[0] or greatest
         return greatest + 1
 
     def reserve_ids(self, count: int) -> list[int]:
-        """New ids for cases that the caller notes in the ledger and registers later."""
-        first = self.next_id()
-        return list(range(first, first + count))
+        """New ids that no other writer gets. One that is never registered stays a gap."""
+        claimed = (n for n in itertools.count(self.next_id()) if self.store.claim(REGISTRY, n))
+        return list(itertools.islice(claimed, count))
 
     def register(self, case: Case) -> int:
         """Append a case to the registry and return its new id."""
-        case_id = self.next_id()
+        (case_id,) = self.reserve_ids(1)
         one_row = self.store.spark.range(case_id, case_id + 1, numPartitions=1)
         self.store.append(REGISTRY, one_row.select("id", *case.columns()))
         return case_id
@@ -119,10 +123,26 @@ class CaseBook:
         """Append the rows of a registered case, widening the results table if needed."""
         self.store.append(RESULTS, attach_case_id(rows, case_id))
 
+    def complete_rows(self, rows: DataFrame, lowest_id: int) -> None:
+        """Save all rows of some new cases, from ``lowest_id`` up, of which a part may be saved."""
+        if self.store.exists(RESULTS):
+            keys = ["case_id", "climac"]
+            written = materialize(self._results_above(lowest_id - 1).select(keys))
+            missing = cast_exactly(rows, written.schema).join(written, keys, "anti")
+            rows = missing.select(rows.columns)
+        self.store.append(RESULTS, rows)
+
+    def rows_of(self, case_ids: Iterable[int | None]) -> DataFrame:
+        """The saved rows of the given cases. ``None`` matches nothing."""
+        return self.results().where(F.col("case_id").isin(*case_ids))
+
     def rows_with_records(self, case_ids: Sequence[int | None]) -> DataFrame:
         """The saved rows of the given cases, each with its record. ``None`` matches nothing."""
         wanted = F.col("case_id").isin(*case_ids)
         # At most one record per id asked for.
         records = F.broadcast(self.registry().withColumnRenamed("id", "case_id").where(wanted))
-        rows = self.results().where(wanted)
+        rows = self.rows_of(case_ids)
         return rows.join(records, "case_id").select(*rows.drop("case_id").columns, *records.columns)
+
+    def _results_above(self, case_id: int) -> DataFrame:
+        return self.results().where(F.col("case_id") > case_id)

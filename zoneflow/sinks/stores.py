@@ -3,6 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,16 @@ class TableStore(ABC):
 
         If a stored type cannot hold a value exactly, this raises ValueError and changes nothing.
         """
+        if self.exists(name):
+            self._insert(name, self.conform(name, rows))
+        else:
+            self._create(name, lowercase_columns(rows))
+
+    def conform(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the columns of the table, which is widened if it lacks some."""
         rows = lowercase_columns(rows)
         if not self.exists(name):
-            self._create(name, rows)
-            return
+            return rows
         schema = self.read(name).schema
         added = _missing_fields(schema, rows.columns)
         rows = cast_exactly(rows, [*schema, *added])
@@ -98,7 +105,14 @@ class TableStore(ABC):
             self._add_columns(name, schema, added)
         lacking = [field for field in schema if field.name not in rows.columns]
         rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
-        self._insert(name, rows.select(*schema.names, *added.names))
+        return rows.select(*schema.names, *added.names)
+
+    def claim(self, name: str, number: int) -> bool:
+        """Take a number of a table for this writer alone; false if another writer has it.
+
+        A store that cannot tell grants every claim, and so takes one writer at a time.
+        """
+        return True
 
     def section(self, name: str) -> "TableStore":
         """A part of the store with names of its own, for tables that someone else names."""
@@ -152,6 +166,9 @@ class ParquetStore(TableStore):
     A table's schema is noted in its hidden folder ``_schemas``, so that reading or appending need
     not open every file. Columns must therefore be added through the store. A table without a
     readable note, such as one written by other means, has the columns of all its files.
+
+    Several applications may append at the same time. Each writes to a hidden folder of its own and
+    then moves its files in, and the table has the columns of all notes together.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -166,42 +183,61 @@ class ParquetStore(TableStore):
         return ParquetStore(self.spark, f"{self.folder}/{checked_table_name(name)}")
 
     def exists(self, name: str) -> bool:
-        return files.has_data(self.spark, self.path(name))
+        return files.has_data(self.spark, self.path(name)) or bool(self._noted_schema(name))
+
+    def is_partitioned(self, name: str) -> bool:
+        """Whether a table's files lie in partition folders."""
+        return "=" in (files.first_visible(self.spark, self.path(name)) or "")
+
+    def claim(self, name: str, number: int) -> bool:
+        return files.create_new(self.spark, f"{self.folder}/_claims/{name}/{number}")
 
     def read(self, name: str) -> DataFrame:
         if noted := self._noted_schema(name):
-            return self.spark.read.schema(noted).parquet(self.path(name))
+            return self.spark.read.schema(noted).parquet(self.path(name)).to(noted)
         return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
 
+    def note_columns(self, name: str, schema: StructType) -> None:
+        """Make columns known to readers; ValueError if another writer gave one another type."""
+        schema, notes = schema.toNullable(), self._notes_folder(name)
+        while not set(schema.names) <= set((noted := self._noted_schema(name)).names):
+            number = len(files.list_names(self.spark, notes))
+            files.create_new(self.spark, f"{notes}/{number:06d}.json", schema.json().encode())
+        for field in schema:
+            if noted[field.name].dataType != field.dataType:
+                raise ValueError(f"The column {field.name} of {name} has another type by now")
+
     def _create(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
-        self._note_schema(name, rows.schema)
+        self._insert(name, rows)
 
     def _add_columns(self, name: str, schema: StructType, added: StructType) -> None:
+        if self.is_partitioned(name) or not files.has_data(self.spark, self.path(name)):
+            self.note_columns(name, StructType([*schema, *added]))
+            return
         # An empty file shows the new columns also to readers that merge the schemas of the files.
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in [*schema, *added]]
         self._insert(name, self.spark.range(0).select(nulls))
 
     def _insert(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
-        noted = self._noted_schema(name)
-        if added := [field for field in rows.schema if field.name not in noted.names]:
-            self._note_schema(name, StructType([*noted, *added]))
+        if self.is_partitioned(name):
+            raise ValueError(f"The table {name} is partitioned, and takes no plain appends")
+        # Spark's own appends to one folder share a work folder, which the first to finish removes.
+        with files.staging_folder(self.spark, self.path(name)) as staging:
+            rows.write.parquet(staging)
+            self.note_columns(name, rows.schema)
+            for file in files.list_names(self.spark, staging):
+                if not file.startswith(("_", ".")):
+                    files.move(self.spark, f"{staging}/{file}", f"{self.path(name)}/{file}")
 
     def _noted_schema(self, name: str) -> StructType:
-        """The schema in the latest note; empty if there is none or a stop cut it short."""
-        notes = self._notes_folder(name)
-        versions = files.list_names(self.spark, notes)
-        content = files.read_file(self.spark, f"{notes}/{versions[-1]}") if versions else b""
-        try:
-            return StructType.fromJson(json.loads(content))
-        except json.JSONDecodeError:
-            return StructType()
-
-    def _note_schema(self, name: str, schema: StructType) -> None:
-        notes = self._notes_folder(name)
-        version = len(files.list_names(self.spark, notes))
-        files.create_file(self.spark, f"{notes}/{version:06d}.json", schema.json().encode())
+        """The columns of all whole notes. One that is cut short has no rows behind it yet."""
+        notes, fields = self._notes_folder(name), {}
+        for note in files.list_names(self.spark, notes):
+            with suppress(json.JSONDecodeError):
+                content = json.loads(files.read_file(self.spark, f"{notes}/{note}"))
+                for field in StructType.fromJson(content).toNullable():
+                    fields.setdefault(field.name, field)
+        return StructType(list(fields.values()))
 
     def _notes_folder(self, name: str) -> str:
         return f"{self.path(name)}/_schemas"
@@ -219,20 +255,21 @@ class CatalogStore(TableStore):
         else:
             spark.sql(f"{create} LOCATION :location", {"location": str(location)})
 
-    def _table(self, name: str) -> str:
+    def qualified(self, name: str) -> str:
+        """How SQL names a table or function of the database."""
         return f"`{self.database}`.`{checked_table_name(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._table(name))
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._table(name))
+        return self.spark.table(self.qualified(name))
 
     def _create(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._table(name))
+        rows.write.saveAsTable(self.qualified(name))
 
     def _add_columns(self, name: str, schema: StructType, added: StructType) -> None:
-        self.spark.sql(f"ALTER TABLE {self._table(name)} ADD COLUMNS ({added.toDDL()})")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added.toDDL()})")
 
     def _insert(self, name: str, rows: DataFrame) -> None:
-        rows.write.insertInto(self._table(name))
+        rows.write.insertInto(self.qualified(name))
