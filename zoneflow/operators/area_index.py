@@ -8,7 +8,7 @@ a hash lookup, a height check for each tile of its cell, and those few edges, al
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zoneflow.operators.grid import Grid
@@ -44,8 +44,10 @@ class AreaIndex:
         """Index the polygons of an area table."""
         shapes = _shapes(areas)
         grid = Grid.fitting(shapes)
-        tiles = materialize(_tiles(shapes, grid))
-        n_tiles, max_edges = tiles.selectExpr("count(*)", "nvl(max(size(_edges)), 0)").first()
+        counted = Observation()
+        counts = F.expr("struct(count(*), nvl(max(size(_edges)), 0)) AS counts")
+        tiles = materialize(_tiles(shapes, grid).observe(counted, counts))
+        n_tiles, max_edges = counted.get["counts"]
         n_bytes = n_tiles * (128 + 56 * max_edges)
         if max_edges > _MAX_UNROLLED_EDGES:
             loop = f"aggregate(_edges, _odd, (odd, edge) -> odd != {_crosses_sql('edge.')})"
