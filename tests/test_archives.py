@@ -6,7 +6,8 @@ import pytest
 
 from tests.build import RINGS, T0, A, B, area_table, at, document, frame, ping_frame, rows_of
 from zoneflow import ParquetStore, Route, TimeRange, area_presence, save_presence
-from zoneflow.jobs.feed import DocumentArchive, PingArchive
+from zoneflow.jobs.archive import PingArchive
+from zoneflow.jobs.feed import DocumentArchive
 from zoneflow.jobs.redraw import RedrawableResults
 from zoneflow.operators.requests import check_requests, request_tallies
 from zoneflow.sources.pings import usable_points

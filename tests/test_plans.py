@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -11,10 +12,21 @@ from zoneflow.plans.definitions import defined_plans, definition
 PLANS = all_plans()
 
 
+def with_ids_in_order_of_description(rows: pa.Table) -> pa.Table:
+    """Deal out again the ids that concurrent writers took in whatever order they came."""
+    names, case_ids = rows["case_describe"].to_pylist(), rows["case_id"].to_pylist()
+    dealt = dict(zip(sorted(set(names)), sorted(set(case_ids)), strict=True))
+    assert len(set(zip(names, case_ids))) == len(dealt)
+    ordered = pa.array(map(dealt.get, names), pa.int64())
+    return rows.set_column(rows.column_names.index("case_id"), "case_id", ordered)
+
+
 @pytest.mark.parametrize("plan", PLANS)
 def test_plan_gives_the_rows_of_its_definition(plan, plan_results, site_dir):
     """Estimates and models have no definition. They must run here, and are tested elsewhere."""
     rows = plan_results[plan].result()
+    if plan == "save_cases_concurrently":
+        rows = with_ids_in_order_of_description(rows)
     if plan in defined_plans():
         assert_same_rows(rows, run_sql(definition(plan), site_dir))
 

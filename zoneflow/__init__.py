@@ -1,9 +1,12 @@
 """Wi-Fi location analytics on Spark: who was in which area, for how long, and in what order."""
 
+from zoneflow.jobs.archive import PingArchive
+from zoneflow.jobs.publish import SqlTables
 from zoneflow.jobs.runs import (
     PresenceReport,
     TransitionReport,
     run_transitions,
+    save_cases_at_once,
     save_presence,
     save_transition_case,
 )
@@ -13,27 +16,34 @@ from zoneflow.operators.profiles import hourly_arrivals
 from zoneflow.operators.routes import Route
 from zoneflow.operators.transitions import area_transitions
 from zoneflow.parameters import TimeRange
-from zoneflow.sinks.cases import CaseBook
+from zoneflow.sinks.cases import Case, CaseBook
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore
+from zoneflow.sinks.shelves import ShelvedCaseBook, asked_about
 from zoneflow.sinks.stores import CatalogStore, ParquetStore
 from zoneflow.site import Site
 
 __all__ = [
     "AreaIndex",
+    "Case",
     "CaseBook",
     "CatalogStore",
     "DatabaseCaseBook",
     "DatabaseStore",
     "ParquetStore",
+    "PingArchive",
     "PresenceReport",
     "Route",
+    "ShelvedCaseBook",
     "Site",
+    "SqlTables",
     "TimeRange",
     "TransitionReport",
     "area_presence",
     "area_transitions",
+    "asked_about",
     "hourly_arrivals",
     "run_transitions",
+    "save_cases_at_once",
     "save_presence",
     "save_transition_case",
 ]

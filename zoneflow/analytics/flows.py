@@ -7,7 +7,7 @@ for it is bounded by the area table, however many pings it sends.
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.analytics.tracks import fixes
@@ -70,6 +70,55 @@ def origin_destination_matrix(sightings: DataFrame) -> DataFrame:
     ).where("from_area != to_area")
 
 
+def compare_transits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Did transits between two areas get slower from one period's sightings to another's?
+
+    For each pair with transits in both, this gives the exact medians and the Mann-Whitney test.
+    ``slower_share`` is the chance that a later transit is longer than an earlier one, ties counting
+    half. ``z_score`` is its distance from one half in standard deviations, corrected for ties, and
+    null if all transits are equal. No transit meets another: it all follows from running sums over
+    a histogram, whose length the calendar bounds.
+    """
+    sides = {"before": before, "after": after}
+    early, late = (onward_transits(rows).withColumn("side", F.lit(s)) for s, rows in sides.items())
+    histogram = (
+        early.union(late)
+        .where("from_area != to_area")
+        .groupBy(*PAIR, "seconds")
+        .agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+    )
+    in_order = Window.partitionBy(*PAIR).orderBy("seconds")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        f"{side}_{name}": F.sum(side).over(frame)
+        for side in sides
+        for name, frame in (("up_to", in_order), ("total", whole))
+    }
+
+    def median(side: str) -> Column:
+        middle = [f"min(IF(2 * {side}_up_to {op} {side}_total, seconds, NULL))" for op in (">=", ">")]
+        return F.expr(f"({' + '.join(middle)}) / 2 AS median_{side}")
+
+    # Counts become doubles before they are multiplied, as their cubes outgrow 64 bits.
+    n_pairs, n = F.expr("double(n_before) * n_after"), F.expr("double(n_before + n_after)")
+    variance = n_pairs / 12 * (n + 1 - F.col("ties") / (n * (n - 1)))
+    z_score = F.when(F.col("n_values") > 1, (F.col("u") - n_pairs / 2) / F.sqrt(variance))
+    return (
+        histogram.withColumns(sums)
+        .groupBy(*PAIR)
+        .agg(
+            *[F.sum(side).alias(f"n_{side}") for side in sides],
+            *map(median, sides),
+            F.expr("sum(after * (before_up_to - before / 2)) AS u"),
+            F.expr("sum(pow(before + after, 3) - (before + after)) AS ties"),
+            F.count("*").alias("n_values"),
+        )
+        .where("n_before > 0 AND n_after > 0")
+        .withColumns({"slower_share": F.col("u") / n_pairs, "z_score": z_score})
+        .drop("u", "ties", "n_values")
+    )
+
+
 def top_routes(sightings: DataFrame, n_routes: int = 100) -> DataFrame:
     """The most travelled sequences of three consecutive stops, as candidates for cases."""
     areas = ["first_area", "second_area", "third_area"]

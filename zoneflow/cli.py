@@ -12,7 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.functions.times import timestamp_at
-from zoneflow.jobs.feed import DocumentArchive, PingArchive, exported_pings
+from zoneflow.jobs.archive import PingArchive
+from zoneflow.jobs.documents import ParsedDocuments
+from zoneflow.jobs.erasure import TABLES_WITH_DEVICES, erase_devices
+from zoneflow.jobs.feed import DocumentArchive, exported_pings, newest_versions
+from zoneflow.jobs.publish import SqlTables
 from zoneflow.jobs.requests import RequestRun
 from zoneflow.jobs.runs import run_transitions, save_presence
 from zoneflow.operators.profiles import chart_data, hourly_arrivals
@@ -22,6 +26,7 @@ from zoneflow.parameters import TimeRange
 from zoneflow.plans import all_plans
 from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook, unreserved_table_name
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore
+from zoneflow.sinks.shelves import ShelvedCaseBook, asked_about, folder_book
 from zoneflow.sinks.stores import CatalogStore, ParquetStore, TableStore
 from zoneflow.site import COLLECTIONS, Site
 from zoneflow.sources.pings import as_pings, read_collection, usable_points
@@ -127,6 +132,45 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     PingArchive(spark, options.output).write(site.pings(), site.table("ping_feed"))
 
 
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive, time_range = PingArchive(spark, options.archive), _time_range(options)
+    if options.area is not None:
+        found = archive.search_area(_site(spark, options, "areas").areas, options.area, time_range)
+    elif options.polygon is not None:
+        found = archive.search_polygon(options.polygon, time_range)
+    else:
+        found = archive.search(time_range)
+    _show(_store(spark, options).save(unreserved_table_name(options.into), found))
+
+
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    book = folder_book(ParquetStore(spark, options.cases))
+    if not (isinstance(book, ShelvedCaseBook) and book.store.exists(RESULTS)):
+        raise ValueError(f"{options.cases} holds no results that are laid out by case")
+    rows = book.fetch(asked_about(options.origins, _time_range(options)))
+    _show(_store(spark, options).save(unreserved_table_name(options.into), rows))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    site, tables = _site(spark, options, "pings"), SqlTables(CatalogStore(spark, options.database))
+    _show(tables.publish(site.points(), site.areas, options.buckets).first_and_last_areas())
+
+
+def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = ParquetStore(spark, options.output)
+    documents = ParsedDocuments(store).load(_site(spark, options, "feed").table("ping_feed"))
+    if options.profile_into:
+        _show(store.save(unreserved_table_name(options.profile_into), documents.profile()))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    source = ParquetStore(spark, _site(spark, options, "tables").folder)
+    tables = {name: source.read(name) for name in TABLES_WITH_DEVICES}
+    target = _store(spark, options)
+    report = erase_devices(tables, spark.read.text(options.addresses).toDF("climac"), target)
+    _show(target.save("erasure_receipts", report.receipts))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = _stream_job(_site(spark, options, "areas"), options)
     if options.every:
@@ -185,6 +229,9 @@ def _pings(store: TableStore, options: argparse.Namespace) -> DataFrame:
         return _site(store.spark, options, "pings").pings(kind)
     if kind in _ARCHIVES:
         return _ARCHIVES[kind](store.spark, folder).pings()
+    if kind == "parsed":
+        messages = ParsedDocuments(ParquetStore(store.spark, folder)).pings()
+        return newest_versions(messages.where("fault IS NULL"))
     if kind == "lines":
         return exported_pings(folder, store)
     return read_collection(store.spark, source_format=options.pings, **options.ping_options)
@@ -203,11 +250,12 @@ def _book(store: TableStore, options: argparse.Namespace) -> CaseBook:
     """The output's cases. Outside a database they start as a copy of the input's, if it has any."""
     if isinstance(store, DatabaseStore):
         return DatabaseCaseBook(store).create_tables()
+    book = folder_book(store) if isinstance(store, ParquetStore) else CaseBook(store)
     if options.input is not None:
         earlier = ParquetStore(store.spark, options.input)
         if earlier.exists(REGISTRY) and earlier.exists(RESULTS):
-            return CaseBook(store).start_from(earlier.read(REGISTRY), earlier.read(RESULTS))
-    return CaseBook(store)
+            book.start_from(earlier.read(REGISTRY), earlier.read(RESULTS))
+    return book
 
 
 def _time_range(options: argparse.Namespace) -> TimeRange:
@@ -231,7 +279,8 @@ def _parser() -> argparse.ArgumentParser:
         "--pings",
         default="pings",
         help="a collection of the input (pings, decoded_pings), archive:FOLDER or documents:FOLDER "
-        "for pings laid out by day, lines:FOLDER for JSON lines, or a Spark data source",
+        "for pings laid out by day, parsed:FOLDER for parsed documents, lines:FOLDER for JSON "
+        "lines, or a Spark data source",
     )
     pings.add_argument("--ping-options", help="JSON file with that source's options", **from_file)
     pings.add_argument("--area-store", help="folder, catalog:DATABASE or JDBC URL with the areas")
@@ -271,9 +320,32 @@ def _parser() -> argparse.ArgumentParser:
     chart.add_argument("--columns", nargs="*", default=[], help="by default, those of all slots")
     chart.add_argument("--into", required=True, help="new table for the bars")
 
-    archive = command("archive", _archive, "lay out the input's pings and feed by day", site)
+    archive = command("archive", _archive, "lay out pings and feed by place and time", site)
     archive.add_argument("--output", required=True, help="new folder for the archive")
 
+    search = command("search", _search, "look up pings in an archive", site, output, period)
+    search.add_argument("--archive", required=True, help="folder of the archive")
+    place = search.add_mutually_exclusive_group()
+    place.add_argument("--area", type=int, help="only pings inside this area of the input")
+    place.add_argument("--polygon", type=json.loads, help="only pings inside [[x, y], ...]")
+    search.add_argument("--into", required=True, help="new table for the pings")
+
+    fetch = command("fetch", _fetch, "look up saved cases by origin and period", output, period)
+    fetch.add_argument("--cases", required=True, help="folder that the cases were saved to")
+    fetch.add_argument("--origins", type=int, nargs="+", required=True, help="first area ids")
+    fetch.add_argument("--into", required=True, help="new table for their rows")
+
+    publish = command("publish", _publish, "publish pings, areas and tallies for SQL", site)
+    publish.add_argument("--database", required=True, help="catalog database for the new tables")
+    publish.add_argument("--buckets", type=int, help="of the tallies; by default, by the pings")
+
+    parse = command("parse", _parse, "add the feed to a table of parsed documents", site)
+    parse.add_argument("--output", required=True, help="folder of that table")
+    parse.add_argument("--profile-into", help="new table for the hourly fields and types")
+
+    erase = command("erase", _erase, "copy the tables without opted-out devices", site, output)
+    erase.add_argument("--addresses", required=True, help="text files with one address per line")
+
     command("requests", _requests, "run every request of the input", site, pings, output)
 
     stream = command("stream", _stream, "follow a folder of new Parquet files", site)

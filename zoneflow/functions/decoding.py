@@ -52,6 +52,17 @@ def with_json(
     return rows.withColumn(name, F.expr(items)).withColumn(name, sealed)
 
 
+def with_variant(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column ``name``: ``text`` as a ``VARIANT`` if it is exactly one JSON value, else null.
+
+    This parser too ignores what follows the first value, so it is sealed as in :func:`with_json`.
+    """
+    items = F.expr(f"""struct(try_parse_json(concat('[', {text}, ',"{_SEAL}"]')) AS {name})""")
+    is_sealed = f"try_variant_get({name}, '$[1]', 'string') = '{_SEAL}'"
+    value = F.expr(f"IF({is_sealed}, variant_get({name}, '$[0]'), NULL)")
+    return with_fields(rows, items).withColumn(name, value)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, evaluating it once per row.
 

@@ -51,6 +51,20 @@ def point_in_ring(x: str, y: str, ring: Ring) -> Column:
     return F.expr(f"coalesce({within_reach} AND {parity}, false)")
 
 
+def in_polygon_sql(x: str, y: str, vertices: str) -> str:
+    """Whether a point is inside a polygon that is held in a column of vertices; never null.
+
+    This walks all edges for every row. To match many points with many areas, use the area index.
+    """
+    crosses = (
+        f"{y} > least(a.y, b.y) AND {y} <= greatest(a.y, b.y) AND {x} <= greatest(a.x, b.x) "
+        f"AND (a.x = b.x OR {x} <= try_divide(({y} - a.y) * (b.x - a.x), b.y - a.y) + a.x)"
+    )
+    following = f"concat(slice({vertices}, 2, array_size({vertices})), slice({vertices}, 1, 1))"
+    crossings = f"zip_with({vertices}, {following}, (a, b) -> {crosses})"
+    return f"nvl(aggregate({crossings}, false, (odd, crossed) -> odd != crossed), false)"
+
+
 def squared_length(dx: Column, dy: Column) -> Column:
     """The squared length of a displacement."""
     return dx * dx + dy * dy

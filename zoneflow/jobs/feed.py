@@ -14,7 +14,6 @@ from zoneflow.sinks.batches import KeyedTable
 from zoneflow.sinks.stores import ParquetStore, TableStore
 from zoneflow.sources import schemas
 from zoneflow.sources.documents import decode_documents, read_document_lines
-from zoneflow.sources.pings import usable_points
 from zoneflow.workspace import materialize
 
 QUARANTINE = "quarantine"
@@ -23,9 +22,6 @@ _ACCEPTED = (
     "message_id BIGINT, ping_id BIGINT, status STRING, climac STRING, seen_at TIMESTAMP_NTZ, "
     "x DOUBLE, y DOUBLE, day DATE"
 )
-_ARCHIVED = (
-    "ping_id BIGINT, climac STRING, time DOUBLE, position STRUCT<x: DOUBLE, y: DOUBLE>, day DATE"
-)
 
 
 def screen(decoded: DataFrame, store: TableStore, key: str | None = None) -> DataFrame:
@@ -52,7 +48,11 @@ def exported_pings(folder: str, store: TableStore) -> DataFrame:
 
 def newest_pings(feed: DataFrame, store: TableStore) -> DataFrame:
     """A ping frame with the newest usable version of each document; the rest is quarantined."""
-    usable = screen(decode_documents(feed), store, key="message_id")
+    return newest_versions(screen(decode_documents(feed), store, key="message_id"))
+
+
+def newest_versions(usable: DataFrame) -> DataFrame:
+    """Of decoded messages, the newest for each document."""
     # Spark keeps only the top row per key on the map side, so a much-edited document is no burden.
     age = F.row_number().over(Window.partitionBy("ping_id").orderBy(F.desc("message_id")))
     return usable.withColumn("age", age).where("age = 1").drop("age")
@@ -112,32 +112,6 @@ class DocumentArchive:
         return self.accepted().drop("day").unionByName(rejected, allowMissingColumns=True)
 
 
-class PingArchive:
-    """One usable ping per document in daily partitions, of which a range reads only its own."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._store = ParquetStore(spark, folder)
-        self._path = self._store.path("pings_by_day")
-
-    def write(self, stored: DataFrame, feed: DataFrame) -> None:
-        """Create the archive from each document's newest usable message, else its stored ping."""
-        newest = materialize(with_point(newest_pings(feed, self._store)))
-        kept = usable_points(stored).join(newest, "ping_id", "anti")
-        pings = kept.unionByName(newest, allowMissingColumns=True).select(
-            "ping_id",
-            "climac",
-            F.col("time").cast("double"),
-            F.struct("x", "y").alias("position"),
-            to_day(F.col("time")).alias("day"),
-        )
-        pings.hint("rebalance", "day").write.partitionBy("day").parquet(self._path)
-
-    def pings(self) -> DataFrame:
-        """The archive as a ping frame."""
-        return self._spark.read.schema(_ARCHIVED).parquet(self._path)
-
-
 class PingTable:
     """The stored pings with the feed merged in: one row per document, in its newest version.
 

@@ -46,6 +46,13 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.origin_destination_matrix(Site(spark, data_dir).sightings())
 
 
+def compare_transit_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test for every pair of areas whether transit times shifted from one week to the next."""
+    site = Site(spark, data_dir)
+    weeks = (settings.FIRST_WEEK, settings.SECOND_WEEK)
+    return flows.compare_transits(*map(site.sightings, weeks))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most travelled routes of three areas."""
     return flows.top_routes(Site(spark, data_dir).sightings())

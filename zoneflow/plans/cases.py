@@ -1,14 +1,16 @@
 """Reports on the saved cases, and their upkeep."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zoneflow.analytics import saved
 from zoneflow.jobs import upkeep
 from zoneflow.operators import profiles
 from zoneflow.parameters import TimeRange
 from zoneflow.plans import settings
-from zoneflow.plans.outputs import new_catalog_store, new_store
+from zoneflow.plans.outputs import copy_of_cases, new_catalog_store, new_store
 from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
+from zoneflow.sinks.shelves import asked_about
 from zoneflow.site import Site
 
 
@@ -29,6 +31,20 @@ def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_store(spark, "charts").save("bars", bars)
 
 
+def fetch_saved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch a week's cases from check-in out of a store that is laid out by case.
+
+    The newest of them is first saved once more, as a retry would, which changes no row.
+    """
+    site = Site(spark, data_dir)
+    book = copy_of_cases(site)
+    week = TimeRange.of("2024-02-26 00:00:00", "2024-03-03 23:59:59")
+    chosen = asked_about([route[0] for route in settings.DEPARTURE_ROUTES], week)
+    if (newest := book.fetch(chosen).agg(F.max("case_id")).first()[0]) is not None:
+        book.append_rows(newest, site.table(RESULTS).where(F.col("case_id") == newest))
+    return book.fetch(chosen)
+
+
 def saved_results_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved results as one row per slot, with the real area of each."""
     site = Site(spark, data_dir)

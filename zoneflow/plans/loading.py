@@ -1,14 +1,21 @@
 """Loading the feed, keeping tables current, and checking and cleaning what is stored."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.analytics import quality
 from zoneflow.jobs import upkeep
+from zoneflow.jobs.archive import PingArchive
+from zoneflow.jobs.documents import ParsedDocuments
+from zoneflow.jobs.erasure import TABLES_WITH_DEVICES, erase_devices
 from zoneflow.jobs.feed import DocumentArchive, PingTable
 from zoneflow.jobs.incremental import DailyPresence, PresenceByLoad
+from zoneflow.jobs.publish import SqlTables
+from zoneflow.parameters import TimeRange
 from zoneflow.plans import settings
-from zoneflow.plans.outputs import new_store
+from zoneflow.plans.outputs import new_catalog_store, new_store
 from zoneflow.site import Site
 from zoneflow.workspace import new_folder
 
@@ -65,3 +72,37 @@ def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's faulty, late, repeated and unplaced pings."""
     site = Site(spark, data_dir)
     return quality.ping_quality_report(site.pings(), site.index)
+
+
+def profile_ping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the feed's documents in parsed form, and report hourly which fields and types occur."""
+    documents = ParsedDocuments(new_store(spark, "documents"))
+    return documents.load(Site(spark, data_dir).table("ping_feed")).profile()
+
+
+def search_ping_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the pings out by place and time, then look up an area, an hour and an undrawn spot."""
+    site = Site(spark, data_dir)
+    archive = PingArchive(spark, new_folder(spark, "archive")).write(site.pings())
+    spot = [(190, 150), (240, 150), (230, 180), (190, 180)]
+    searches = [
+        archive.search_area(site.areas, settings.PASSPORTS),
+        archive.search(TimeRange.of("2024-03-15 07:00:00", "2024-03-15 08:00:00")),
+        archive.search_polygon(spot, TimeRange.of("2024-03-04 06:00:00", "2024-03-15 18:00:00")),
+    ]
+    numbered = [found.selectExpr(f"{n} AS search_no", "*") for n, found in enumerate(searches, 1)]
+    return reduce(DataFrame.union, numbered)
+
+
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish pings, polygons and tallies for SQL, and report where devices appear and vanish."""
+    site, tables = Site(spark, data_dir), SqlTables(new_catalog_store(spark, "published"))
+    return tables.publish(site.points(), site.areas).first_and_last_areas()
+
+
+def erase_opted_out_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables that name devices without the staff's, with a receipt for each address."""
+    site = Site(spark, data_dir)
+    staff = site.table("device_labels").where("device_kind = 'staff'")
+    tables = {name: site.table(name) for name in TABLES_WITH_DEVICES}
+    return erase_devices(tables, staff, new_store(spark, "erased")).receipts

@@ -4,7 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
+from zoneflow.sinks.cases import REGISTRY, RESULTS
+from zoneflow.sinks.shelves import ShelvedCaseBook
 from zoneflow.sinks.stores import CatalogStore, ParquetStore
 from zoneflow.site import Site
 from zoneflow.workspace import new_folder
@@ -20,7 +21,7 @@ def new_catalog_store(spark: SparkSession, purpose: str) -> CatalogStore:
     return CatalogStore(spark, f"zoneflow_{uuid.uuid4().hex}", new_folder(spark, purpose))
 
 
-def copy_of_cases(site: Site) -> CaseBook:
+def copy_of_cases(site: Site) -> ShelvedCaseBook:
     """A working copy of the site's saved cases, so that the originals stay as they are."""
-    book = CaseBook(new_store(site.spark, "cases"))
+    book = ShelvedCaseBook(new_store(site.spark, "cases"))
     return book.start_from(site.table(REGISTRY), site.table(RESULTS))

@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.jobs.feed import PingArchive, newest_pings
+from zoneflow.jobs.archive import PingArchive
+from zoneflow.jobs.feed import newest_pings
 from zoneflow.jobs.redraw import RedrawableResults
 from zoneflow.jobs.requests import RequestRun, report_transition_requests, requested_cases
-from zoneflow.jobs.runs import presence_table, save_presence, save_transition_case
+from zoneflow.jobs.runs import (
+    presence_table,
+    save_cases_at_once,
+    save_presence,
+    save_transition_case,
+)
 from zoneflow.operators import profiles
 from zoneflow.operators.transitions import area_transitions
 from zoneflow.parameters import TRANSITION_MODE, TimeRange
 from zoneflow.plans import settings
 from zoneflow.plans.outputs import copy_of_cases, new_catalog_store, new_store
-from zoneflow.sinks.cases import REGISTRY, RESULTS, CaseBook
+from zoneflow.sinks.cases import REGISTRY, RESULTS, Case, CaseBook
 from zoneflow.sinks.database import DatabaseCaseBook, DatabaseStore, embedded_database
 from zoneflow.site import Site
 from zoneflow.sources.pings import usable_points
@@ -76,6 +82,23 @@ def run_transition_case_with_profile(spark: SparkSession, data_dir: str) -> Data
     return profiles.hourly_arrivals(book.results(), time_range)
 
 
+def save_cases_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save four cases of different widths into one folder at the same time, each with its own id."""
+    site = Site(spark, data_dir)
+    routes = {
+        "Terminal 1": settings.CHECK_IN_TO_PIER,
+        "Terminal 2": (202, 203, 205, 206),
+        "Terminal 3": (302, 303, 305),
+        "Arrivals": settings.BAGGAGE_TO_EXIT,
+    }
+    book = copy_of_cases(site)
+    cases = [Case(name, route, settings.FORTNIGHT) for name, route in routes.items()]
+    case_ids = save_cases_at_once(site.pings(), site.areas, book, cases)
+    # The report has all four slots even if nobody followed the longer routes.
+    book.store.widen_to_slots(RESULTS, max(map(len, routes.values())))
+    return book.rows_with_records(case_ids)
+
+
 def run_case_on_database(
     spark: SparkSession, data_dir: str, database: DatabaseStore | None = None
 ) -> DataFrame:

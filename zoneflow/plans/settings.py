@@ -20,10 +20,14 @@ SECURITY_TO_LOUNGE = ((103, 105), (203, 205), (303, 305))
 CHECK_IN_AND_LOUNGE = ((102, 105), (202, 205), (302, 305))
 LOUNGES = (105, 205, 305)
 
+PASSPORTS = 104
+
 # An area and the vertices that it is to get.
 REDRAWN_SECURITY = (103, [(100, 110), (200, 110), (200, 150), (100, 150)])
 
 FORTNIGHT = TimeRange.of("2024-03-04 00:00:00", "2024-03-17 23:59:59")
+FIRST_WEEK = TimeRange.of("2024-03-04 00:00:00", "2024-03-10 23:59:59")
+SECOND_WEEK = TimeRange.of("2024-03-11 00:00:00", "2024-03-17 23:59:59")
 REPORTING_RANGE = TimeRange.of("2024-03-04 06:00:00", "2024-03-17 18:00:00")
 SAVED_RANGE = TimeRange.of("2024-01-15 06:00:00", "2024-03-01 18:00:00")
 FEED_DAY = TimeRange.of("2024-03-18 00:00:00", "2024-03-18 23:59:59")

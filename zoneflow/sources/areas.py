@@ -1,10 +1,18 @@
 """Decode the drawn outlines of the area table, ``(id, cordinate)``."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from zoneflow.functions.decoding import number_sql, point_sql, with_fields, with_json
+from zoneflow.functions.geometry import Ring
+
+
+def outline_text(ring: Ring) -> str:
+    """``(x, y)`` vertices as the area table stores them."""
+    return json.dumps([{"lat": x, "lng": y} for x, y in ring], allow_nan=False)
 
 
 def polygons(areas: DataFrame) -> DataFrame:

@@ -24,13 +24,17 @@ def decode_documents(documents: DataFrame) -> DataFrame:
         F.expr(number_sql("_document.WINDOW_START")).alias("time"),
         document["POSITION"].alias("position"),
     )
-    fault = (
-        F.when(~F.col("_readable"), "unreadable")
+    pings = with_fields(with_json(documents, "_document", "body", schemas.DOCUMENT), fields)
+    return pings.withColumn("fault", first_fault(F.col("_readable"))).drop("_document", "_readable")
+
+
+def first_fault(is_readable: Column) -> Column:
+    """Why a decoded document gives no usable ping; null if it gives one."""
+    return (
+        F.when(~is_readable, "unreadable")
         .when(F.col("climac").isNull(), "no_device")
         .when(~has_sound_time(), "bad_time")
     )
-    pings = with_fields(with_json(documents, "_document", "body", schemas.DOCUMENT), fields)
-    return pings.withColumn("fault", fault).drop("_document", "_readable")
 
 
 def _device(body: Column, text: Column) -> Column:
