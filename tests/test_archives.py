@@ -74,11 +74,13 @@ def test_a_redraw_changes_only_its_requests_and_only_once(spark, tmp_path):
     before = rows_of(results.start_from(area_table(spark)).followers.read())
     assert [row[:2] for row in before] == [(1, "a"), (2, "b"), (2, "f")]
 
+    untouched = sorted(tmp_path.glob("followers/rows/part=2/*"))
     changes = rows_of(results.redraw(30, RINGS[20]), "climac", "change")
     assert changes == [("a", "changed"), ("g", "gained")]
     after = rows_of(results.followers.read())
     assert [row[:2] for row in after[:2]] == [(1, "a"), (1, "g")] and after[2:] == before[1:]
     assert rows_of(results.redraw(30, RINGS[20]), "change") == [("same",)] * 2
-    assert len(results.followers.upserts()) == 2
+    assert len(results.followers.applied()) == 2
+    assert sorted(tmp_path.glob("followers/rows/part=2/*")) == untouched != []
     with pytest.raises(ValueError, match="known area"):
         results.redraw(999, RINGS[20])

@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from tests.build import WALKS, area_table, frame, ping_rows, rows_of
+from tests.build import WALKS, area_table, at, document, frame, ping_rows, rows_of
 from zoneflow import ParquetStore, Site, hourly_arrivals
 from zoneflow.cli import main
-from zoneflow.sinks.batches import KeyedTable
 from zoneflow.sinks.database import embedded_database
 from zoneflow.sources.schemas import TABLES
 
@@ -81,9 +80,9 @@ def test_a_stream_catches_up_with_its_inbox_once(spark, tmp_path):
     locations = ["--input", site.folder, "--inbox", site.path("pings"), "--output", site.folder]
     for _ in range(2):
         main(["stream", "transitions", "--areas", "10", "20", "--batch-bytes", "1", *locations])
-    followers = KeyedTable(spark, tmp_path / "result", ["climac"])
-    assert rows_of(followers.read(), "climac", "area1_total") == [("a", 2), ("g", 2)]
-    assert len(followers.upserts()) == 2
+    followers = spark.read.parquet(str(tmp_path / "result" / "rows"))
+    assert rows_of(followers, "climac", "area1_total") == [("a", 2), ("g", 2)]
+    assert sorted(path.name for path in tmp_path.glob("result/applied/*")) == ["0", "1"]
 
 
 def test_invalid_parameters_end_with_a_usage_error(run, tmp_path, capsys):
@@ -96,3 +95,32 @@ def test_invalid_parameters_end_with_a_usage_error(run, tmp_path, capsys):
 def test_plans_are_listed_without_a_session(capsys):
     main(["list"])
     assert "area_transitions: The devices" in capsys.readouterr().out
+
+
+def test_archives_cases_documents_and_erasure_of_a_small_site(spark, tmp_path):
+    site, out = ParquetStore(spark, tmp_path / "site"), ParquetStore(spark, tmp_path / "out")
+    site.save("area", area_table(spark).coalesce(1))
+    feed = [(1, 90, at(0), document("old", 0)), (2, 90, at(0), document("z", 0))]
+    tables = {"pings": ping_rows(WALKS), "ping_feed": feed, "wifi_main": [], "device_labels": []}
+    for name, rows in tables.items():
+        site.save(name, frame(spark, rows, TABLES[name]).coalesce(1))
+    (addresses := tmp_path / "addresses.txt").write_text("A\nZ\n")
+    output = ["--output", out.folder]
+    both = ["--input", site.folder, *output]
+
+    main(["archive", *both])
+    main(["search", *both, "--archive", out.folder, "--area", "30", "--into", "found"])
+    assert rows_of(out.read("found"), "climac", "seen_at") == [("a", at(7200))]
+
+    main(["transitions", *both, "--areas", "10", "20"])
+    main(["fetch", *output, "--cases", out.folder, "--origins", "10", "--into", "fetched"])
+    assert rows_of(out.read("fetched"), "climac", "destination_id") == [("a", "[20]"), ("g", "[20]")]
+
+    main(["parse", *both])
+    main(["presence", *both, "--pings", f"parsed:{out.folder}", "--areas", "10", "--table", "seen"])
+    assert rows_of(out.read("seen"), "climac") == [("z",)]
+
+    main(["erase", "--input", site.folder, "--output", f"{tmp_path}", "--addresses", f"{addresses}"])
+    receipts = ParquetStore(spark, tmp_path).read("erasure_receipts")
+    erased = rows_of(receipts.where("rows_before > rows_after"))
+    assert erased == [("ping_feed", "z", 1, 0), ("pings", "a", 6, 0)]

@@ -1,7 +1,6 @@
 """Round trips through Parquet folders, the catalog and an embedded database."""
 
 import uuid
-from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,9 +22,11 @@ from zoneflow import (
 )
 from zoneflow.jobs.requests import RequestRun
 from zoneflow.plans import steps
-from zoneflow.sinks.batches import BatchTable, KeyedTable
+from zoneflow.sinks import batches
+from zoneflow.sinks.batches import BatchTable, MergedTable, by_id_range
 from zoneflow.sinks.cases import LEDGER, REGISTRY, RESULTS, Case
 from zoneflow.sinks.database import embedded_database
+from zoneflow.sinks.partitions import overwrite_partitions
 from zoneflow.sources.schemas import TABLES
 
 
@@ -176,56 +177,55 @@ def test_rows_that_a_repeated_task_doubled_never_reach_the_table(spark, monkeypa
     assert rows_of(store.read("numbers")) == [(0,), (1,), (2,)]
 
 
-def test_a_batch_is_published_once_and_only_when_it_is_whole(spark, tmp_path):
+def test_a_batch_counts_once_and_only_when_it_is_whole(spark, tmp_path):
     table = BatchTable(spark, tmp_path)
     table.write(0, spark.range(1))
     with pytest.raises(PySparkException):
         table.write(1, spark.range(50).where(F.assert_true(F.col("id") < 49).isNull()))
-    assert rows_of(table.read()) == [(0,)]
-    table.write(1, spark.range(1, 2))
-    table.write(1, spark.range(7, 8))
-    assert rows_of(table.read()) == [(0,), (1,)]
-
-
-def test_upserts_and_deletes_survive_snapshots(spark, tmp_path):
-    table, states = KeyedTable(spark, tmp_path, ["key"], snapshot_every=3), [{}]
-    for number in range(6):
-        changes = [(key, number, key == number + 1) for key in range(number, number + 3)]
-        table.upsert(number, frame(spark, changes, "key INT, value INT, _deleted BOOLEAN"))
-        merged = states[-1] | {key: None if deleted else value for key, value, deleted in changes}
-        states.append({key: value for key, value in merged.items() if value is not None})
-    assert (tmp_path / "snapshots").exists()
-    for before in (1, 3, 4, 6):
-        assert dict(table.read(before).collect()) == states[before]
-
-    unneeded = table.superseded()
-    in_use = " ".join(table.read().inputFiles() + table.read(before=5).inputFiles())
-    assert len(unneeded) == 4 and not any(path in in_use for path in unneeded)
-
-
-def test_recent_batches_are_found_without_listing_old_ones(spark, tmp_path, monkeypatch):
-    table, numbers = BatchTable(spark, tmp_path), [0, 999, 1000, 2_000_005]
-    for number in numbers:
-        table.write(number, spark.range(1))
-    assert [batch.number for batch in table.batches()] == numbers
-    assert [table.last(before).number for before in (*numbers[1:], None)] == numbers
-    assert table.last(before=0) is None
-
-    monkeypatch.setattr(files, "list_names", Mock(wraps=files.list_names))
-    assert table.has(2_000_005) and table.last().number == 2_000_005
-    assert not any("_published/000" in call.args[1] for call in files.list_names.call_args_list)
-
-
-def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"], snapshot_every=1, n_buckets=8)
-    for number in range(2):
-        table.upsert(number, spark.range(number, 40).withColumn("version", F.lit(number)))
-    assert rows_of(table.read()) == [(key, min(key, 1)) for key in range(40)]
-
-    wanted = spark.range(5, 6)
-    bucket = wanted.select(F.pmod(F.hash("id"), F.lit(8))).first()[0]
-    others = list(tmp_path.glob(f"snapshots/*/_bucket=[!{bucket}]/*.parquet"))
-    # The other buckets are corrupted on purpose, so that reading them would fail.
-    for path in others:
-        path.write_bytes(b"not Parquet")
-    assert len(others) == 7 and rows_of(table.look_up(wanted)) == [(5, 1)]
+    assert rows_of(table.read()) == [(0, 0)]
+    for _ in range(2):
+        table.write(1, spark.range(1, 2))
+    assert rows_of(table.read()) == [(0, 0), (1, 1)]
+
+
+def test_an_upsert_reads_and_writes_only_the_partitions_of_its_keys(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, ["id"], by_id_range("id", 10))
+    table.upsert(frame(spark, [(1, "old"), (2, "old"), (11, "old"), (25, "old")], "id INT, v STRING"))
+    # Corrupted on purpose for the time of the upsert, so that reading it would fail.
+    (untouched,) = tmp_path.glob("rows/part=2/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"not Parquet")
+
+    changes = [(2, "new", False), (11, None, True), (31, "new", False), (32, None, True)]
+    reopened = MergedTable(spark, tmp_path, ["id"], by_id_range("id", 7))
+    reopened.upsert(frame(spark, changes, "id INT, v STRING, gone BOOLEAN"), removed="gone")
+    reopened.upsert(frame(spark, [], "id INT, v STRING"))
+    untouched.write_bytes(content)
+    expected = [(1, "old"), (2, "new"), (25, "old"), (31, "new")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows")), "id", "v") == expected
+    assert rows_of(table.read()) == expected
+
+
+def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch):
+    def added_up(held, changes):
+        return changes.union(held).groupBy("id").agg(F.sum("n").alias("n"))
+
+    def failing(held, changes):
+        return added_up(held, changes).where(F.assert_true(F.col("n") < 0).isNull())
+
+    def copy_half(rows, *where):
+        overwrite_partitions(rows.where("part = 0"), *where)
+        raise OSError("made-up outage")
+
+    table, ones = MergedTable(spark, tmp_path, ["id"], "id"), spark.range(2).selectExpr("id", "1L n")
+    table.merge(ones, added_up, 1)
+    with pytest.raises(PySparkException):
+        table.merge(ones, failing, 2)
+    assert rows_of(table.read()) == [(0, 1), (1, 1)]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(batches, "overwrite_partitions", copy_half)
+        table.merge(ones, added_up, 2)
+    assert rows_of(table.read()) == [(0, 2), (1, 2)]
+    assert [table.merge(ones, added_up, batch) for batch in (2, 1, 3)] == [False, False, True]
+    assert rows_of(table.read()) == [(0, 3), (1, 3)]

@@ -196,3 +196,16 @@ def test_left_out_pings_count_once_through_a_run_and_a_crash(inbox, index, tmp_p
     inbox.put(ping_rows({"a": [(A, 0, 2 * HOUR), (None, 30, 2 * HOUR), (A, 2 * HOUR)]}))
     catch_up_after_crash(job)
     assert job.left_out().groupBy().sum("too_late", "too_early").first() == (3, 1)
+
+
+def test_the_state_of_a_shared_address_stays_small_and_expires(session, inbox, index, tmp_path):
+    def remembered():
+        state = session.read.format("statestore").load(job.checkpoint)
+        return rows_of(state.selectExpr("key.climac", "size(value.groupState.times)"))
+
+    job = LiveDwellAlerts(inbox.pings, index, tmp_path)
+    inbox.deliver(job, shared=[(A, second // 2) for second in reversed(range(5000))])
+    assert remembered() == [("shared", 99)]
+    inbox.deliver(job, clock=[(B, 30 * HOUR)])
+    assert remembered() == [("clock", 1)]
+    assert rows_of(job.read(), "climac", "first_seen", "alert_at") == [("shared", at(0), at(49))]

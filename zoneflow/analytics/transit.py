@@ -195,8 +195,8 @@ def transitions_per_trip(points: DataFrame, route: Route, trip_gap: int = TRIP_G
     )
 
 
-def sightings_by_pair(sightings: DataFrame, pairs: Sequence[AreaPair]) -> DataFrame:
-    """``(climac, from_area, to_area, time, in_from, in_to)`` per sighting and pair it concerns."""
+def sightings_by_pair(sightings: DataFrame, pairs: Sequence[AreaPair], *kept: str) -> DataFrame:
+    """``(climac, from_area, to_area, time, in_from, in_to, *kept)`` per sighting and its pairs."""
     if not pairs:
         raise ValueError("At least one pair of areas is needed")
     listed = F.array(*[F.struct(*_pair_columns(*pair)) for pair in pairs])
@@ -208,6 +208,7 @@ def sightings_by_pair(sightings: DataFrame, pairs: Sequence[AreaPair]) -> DataFr
         "time",
         "area_id = from_area AS in_from",
         "area_id = to_area AS in_to",
+        *kept,
     ).where("in_from OR in_to")
 
 

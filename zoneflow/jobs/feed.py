@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zoneflow import files
 from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import to_day, to_epoch, to_timestamp
-from zoneflow.sinks.batches import KeyedTable
+from zoneflow.sinks.batches import MergedTable, by_id_range
 from zoneflow.sinks.stores import ParquetStore, TableStore
 from zoneflow.sources import schemas
 from zoneflow.sources.documents import decode_documents, read_document_lines
@@ -18,6 +18,9 @@ from zoneflow.workspace import materialize
 
 QUARANTINE = "quarantine"
 
+# The stored pings are cut into about so many ranges of ids, unless these would be too short.
+_ID_RANGES, _MIN_IDS_PER_RANGE = 4096, 100_000
+
 _ACCEPTED = (
     "message_id BIGINT, ping_id BIGINT, status STRING, climac STRING, seen_at TIMESTAMP_NTZ, "
     "x DOUBLE, y DOUBLE, day DATE"
@@ -115,31 +118,39 @@ class DocumentArchive:
 class PingTable:
     """The stored pings with the feed merged in: one row per document, in its newest version.
 
-    A merge writes only the changed documents and publishes them in one step, so the table is
-    readable, old or new, whenever the merge stops.
+    The table lies in ranges of ids, and a merge reads and rewrites only those that the feed
+    touches. It is readable, old or new, whenever the merge stops.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = ParquetStore(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/pings", ["ping_id"])
+        layout = by_id_range("ping_id", _MIN_IDS_PER_RANGE)
+        self._table = MergedTable(spark, f"{folder}/pings", ["ping_id"], layout)
 
     def start_from(self, pings: DataFrame) -> "PingTable":
         """Copy the stored pings, usable or not, unless the table has been started before."""
-        copied = with_point(pings).selectExpr("*", "bigint(NULL) AS message_id", "'kept' AS change")
-        self._table.upsert(0, self._stored_form(copied))
+        if not self._table.applied():
+            width = max(_MIN_IDS_PER_RANGE, pings.count() // _ID_RANGES)
+            self._table.layout = by_id_range("ping_id", width)
+            copied = with_point(pings).selectExpr("*", "bigint(NULL) message_id", "'kept' change")
+            self._table.upsert(self._stored_form(copied))
         return self
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new documents and replace those of which the feed has a newer version."""
-        newest = materialize(newest_pings(feed, self._store)).withColumn(
-            "change", F.lit("inserted")
-        )
-        changed = (
-            self._table.with_held(newest, ["message_id", "change"])
-            .where("held.message_id IS NULL OR message_id > held.message_id")
-            .withColumn("change", F.expr("IF(held.change != 'inserted', 'updated', change)"))
-        )
-        self._table.upsert(len(self._table.upserts()), self._stored_form(with_point(changed)))
+
+        def newer_versions(held: DataFrame, sent: DataFrame) -> DataFrame:
+            versions = held.selectExpr("ping_id", "struct(message_id, change) AS held")
+            changed = (
+                sent.join(versions, "ping_id", "left")
+                .where("held.message_id IS NULL OR message_id > held.message_id")
+                .withColumn("change", F.expr("IF(held.change != 'inserted', 'updated', change)"))
+                .drop("held")
+            )
+            return changed.unionByName(held.join(changed, "ping_id", "anti"))
+
+        newest = with_point(newest_pings(feed, self._store)).withColumn("change", F.lit("inserted"))
+        self._table.merge(self._stored_form(newest), newer_versions)
 
     def read(self) -> DataFrame:
         """The merged pings. ``change`` tells whether a feed kept, updated or inserted each."""

@@ -12,42 +12,36 @@ from zoneflow.functions.times import DAY, timestamp_at, to_day
 from zoneflow.operators.presence import area_presence, area_tallies
 from zoneflow.operators.routes import Route
 from zoneflow.parameters import epoch_seconds
-from zoneflow.sinks.batches import KeyedTable
+from zoneflow.sinks.batches import DEVICE_BUCKETS, MergedTable, by_hash
 from zoneflow.sources.pings import usable_pings, usable_points
-from zoneflow.workspace import materialize
 
 
 class PresenceByLoad:
     """Presence of every device in every area, merged from successive loads of pings.
 
-    The table keeps raw counts, which add up exactly, and derives minutes on reading. A load's
-    changes and the record that it was applied are published together, so a load that is delivered
+    The table keeps raw counts, which add up exactly, and derives minutes on reading. It lies in
+    buckets by device, and a load rewrites those of its own devices. A load that is delivered
     twice, or retried after a stop, counts once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["climac", "area_id"])
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEVICE_BUCKETS):
+        layout = by_hash("climac", n_buckets)
+        self._table = MergedTable(spark, folder, ["climac", "area_id"], layout)
 
     def applied_loads(self) -> list[int]:
-        """The loads merged so far, in the order they came."""
-        return [int(upsert.label) for upsert in self._table.upserts()]
+        """The loads merged so far."""
+        return sorted(map(int, self._table.applied()))
 
     def apply(self, load: int, sightings: DataFrame) -> bool:
         """Merge a load's sightings; false, and no change, if that load was merged before."""
-        applied = self.applied_loads()
-        if load in applied:
-            return False
-        tallies = materialize(area_tallies(sightings)).withColumn("last_load", F.lit(load))
-        paired = self._table.with_held(tallies, ["first", "last", "n_pings", "last_load"])
-        merged = paired.selectExpr(
-            *self._table.keys,
-            "least(first, held.first) AS first",
-            "greatest(last, held.last) AS last",
-            "n_pings + nvl(held.n_pings, 0) AS n_pings",
-            "greatest(last_load, held.last_load) AS last_load",
-        )
-        self._table.upsert(len(applied), merged, label=str(load))
-        return True
+
+        def added_up(held: DataFrame, loaded: DataFrame) -> DataFrame:
+            totals = {"first": F.min, "last": F.max, "n_pings": F.sum, "last_load": F.max}
+            both = loaded.unionByName(held).groupBy(self._table.keys)
+            return both.agg(*[total(name).alias(name) for name, total in totals.items()])
+
+        tallies = area_tallies(sightings).withColumn("last_load", F.lit(load))
+        return self._table.merge(tallies, added_up, load)
 
     def read(self) -> DataFrame:
         """One row per device and area."""

@@ -1,7 +1,5 @@
 """Keep the saved followers of transition requests right when an area is drawn anew."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +9,33 @@ from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.presence import slot_columns
 from zoneflow.operators.requests import check_requests, request_tallies, tally_width, valid_requests
 from zoneflow.parameters import TRANSITION_MODE
-from zoneflow.sinks.batches import DELETED, KeyedTable
+from zoneflow.sinks.batches import MergedTable
+from zoneflow.sources.areas import outline_text
 from zoneflow.sources.pings import usable_points
 from zoneflow.workspace import materialize
 
 _KEYS = ["request_id", "climac"]
+_FIRST_RUN = "first_run"
 
 
 class RedrawableResults:
     """A copy of the area table and the followers of every valid transition request, in a folder.
 
-    A redraw publishes the polygon and then the rows that change, each in one step. Repeating it
-    finishes one that was stopped in between, and otherwise changes no row.
+    Each request has a partition of its own. A redraw writes the polygon and then the partitions
+    in which a row changes. Repeating it finishes one that was stopped, and otherwise changes no row.
     """
 
     def __init__(self, requests: DataFrame, pings: DataFrame, folder: str):
         self._requests, self._points = requests, usable_points(pings)
-        self.areas = KeyedTable(pings.sparkSession, f"{folder}/area", ["id"])
-        self.followers = KeyedTable(pings.sparkSession, f"{folder}/followers", _KEYS)
+        spark = pings.sparkSession
+        self.areas = MergedTable(spark, f"{folder}/area", ["id"], layout="0")
+        self.followers = MergedTable(spark, f"{folder}/followers", _KEYS, layout="request_id")
 
     def start_from(self, areas: DataFrame) -> "RedrawableResults":
         """Copy the areas and save all followers, unless that was done before."""
-        self.areas.upsert(0, areas)
-        if not self.followers.has(0):
-            self.followers.upsert(0, self._answer(materialize(self._valid())))
+        self.areas.upsert(areas, _FIRST_RUN)
+        if not self.followers.has(_FIRST_RUN):
+            self.followers.upsert(self._answer(materialize(self._valid())), _FIRST_RUN)
         return self
 
     def redraw(self, area_id: int, ring: Ring) -> DataFrame:
@@ -46,16 +47,15 @@ class RedrawableResults:
         area = self.areas.read().where(F.col("id") == area_id)
         if not ring or area.isEmpty():
             raise ValueError(f"A redraw needs a known area and vertices, got {area_id}: {ring}")
-        outline = F.lit(json.dumps([{"lat": x, "lng": y} for x, y in ring], allow_nan=False))
-        self.areas.upsert(len(self.areas.upserts()), area.withColumn("cordinate", outline))
+        self.areas.upsert(area.withColumn("cordinate", F.lit(outline_text(ring))))
 
         slot = F.array_position("route", area_id).cast("int")
         affected = materialize(self._valid().withColumn("slot", slot).where("slot > 0"))
         compared = materialize(self._compare(affected))
         changes = compared.where("change != 'same'")
         if not changes.isEmpty():
-            rows = changes.select(*_KEYS, "new.*", F.isnull("new").alias(DELETED))
-            self.followers.upsert(len(self.followers.upserts()), rows)
+            rows = changes.select(*_KEYS, "new.*", F.isnull("new").alias("is_lost"))
+            self.followers.upsert(rows, removed="is_lost")
 
         def in_area(side: str, field: str) -> Column:
             slots = slots_in(compared.schema[side].dataType.names)

@@ -1,209 +1,159 @@
-"""Exactly-once writes of numbered batches to plain Parquet.
-
-Every attempt writes a folder of its own and then publishes it with one empty marker file. Nothing
-is renamed, overwritten or deleted. So a job may stop at any moment, on any file system: readers see
-the table as it was before the batch or as it is after it.
-"""
+"""Partitioned Parquet tables that take each batch of rows once, however often it is delivered."""
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zoneflow import files
-from zoneflow.operators.joins import broadcast_if_small
+from zoneflow.sinks.partitions import empty_partition, overwrite_partitions
+from zoneflow.workspace import cached
 
-DELETED = "_deleted"
+# A large bucket is written by many tasks, so this limits only how finely a batch can skip devices.
+DEVICE_BUCKETS = 16
 
-_NUMBER_LIMIT = 10**9
+_PART = "part"
+_MAX_ID_RANGES = 16_384
 
 
-@dataclass(frozen=True)
-class Batch:
-    """A published batch. The label is the writer's own note, such as the id of a load."""
+class BatchTable:
+    """A table with one partition per numbered batch. Writing a batch again replaces it."""
 
-    number: int
-    label: str
-    path: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, str(folder).rstrip("/")
 
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Write a batch, evaluating its rows exactly once."""
+        rows.write.mode("overwrite").parquet(f"{self._folder}/batch={number}")
 
-class BatchTable:
-    """A table that grows by numbered batches, each of which is written at most once.
+    def read(self) -> DataFrame:
+        """All rows, with the number of their ``batch``."""
+        return self._spark.read.parquet(self._folder)
 
-    Markers are filed under the millions and the thousands of their numbers, so finding a batch or
-    the newest ones takes a few short listings however long the table has been growing.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._markers = f"{self.folder}/_published"
-
-    def newest_first(self, before: int | None = None) -> Iterator[Batch]:
-        """The published batches, or those with numbers below ``before``, listed only as needed."""
-        highest = _NUMBER_LIMIT - 1 if before is None else before - 1
-        for million in self._names(""):
-            for thousand in self._names(million) if int(million) <= highest // 10**6 else ():
-                if int(million + thousand) <= highest // 1000:
-                    shelved = self._shelved(f"{million}/{thousand}")
-                    yield from (batch for batch in shelved.values() if batch.number <= highest)
-
-    def batches(self) -> list[Batch]:
-        """All published batches in order."""
-        return list(self.newest_first())[::-1]
-
-    def get(self, number: int) -> Batch | None:
-        """The published batch of that number."""
-        return self._shelved(_shelf(number)).get(number)
-
-    def has(self, number: int) -> bool:
-        """Whether a batch is published."""
-        return self.get(number) is not None
-
-    def last(self, before: int | None = None) -> Batch | None:
-        """The newest batch, or the newest with a number below ``before``."""
-        return next(self.newest_first(before), None)
-
-    def write(
-        self, number: int, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()
-    ) -> None:
-        """Write and publish a batch, unless that number is published already."""
-        if not self.has(number):
-            name = f"{number:09d}-{uuid.uuid4().hex}-{label}"
-            rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
-            files.create_marker(self.spark, f"{self._markers}/{_shelf(number)}/{name}")
-
-    def _names(self, shelf: str) -> list[str]:
-        return files.list_names(self.spark, f"{self._markers}/{shelf}")[::-1]
-
-    def _shelved(self, shelf: str) -> dict[int, Batch]:
-        published = {}
-        for name in self._names(shelf):
-            number, _, label = name.split("-", 2)
-            published[int(number)] = Batch(int(number), label, f"{self.folder}/{name}")
-        return published
-
-    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
-        return self.spark.read.parquet(*[batch.path for batch in batches])
-
-
-def _shelf(number: int) -> str:
-    if not 0 <= number < _NUMBER_LIMIT:
-        raise ValueError(f"A batch number is from 0 to below {_NUMBER_LIMIT}, got {number}")
-    return f"{number // 10**6:03d}/{number // 1000 % 1000:03d}"
-
-
-class KeyedTable:
-    """A table with one row per key, changed by numbered upserts.
-
-    An upsert writes only the rows that change; a row whose ``_deleted`` column is true removes its
-    key. Readers lay the changes over the last snapshot, and every ``snapshot_every`` upserts that
-    result becomes the new snapshot. Keys are never null.
-
-    Snapshots are laid out in ``n_buckets`` partitions by a hash of the key, and a look-up reads
-    only those that its keys touch. That number must stay the same for the life of the table.
+def by_hash(column: str, n_buckets: int) -> str:
+    """A layout for keys without an order, such as devices."""
+    return f"pmod(xxhash64({column}), {n_buckets})"
+
+
+def by_id_range(column: str, width: int) -> str:
+    """A layout that keeps consecutive ids together. It wraps around, which bounds the folders."""
+    return f"pmod({column} DIV {width}, {_MAX_ID_RANGES})"
+
+
+class MergedTable:
+    """A table in ``<folder>/rows`` that is changed by rewriting the partitions a batch touches.
+
+    ``layout`` is an integer SQL expression of the keys that names a row's partition; the table
+    keeps the one it was created with. Keys are never null, and there is one writer at a time.
+
+    The new partitions are first written to ``<folder>/staged``, then copied over the old ones, and
+    then the batch is marked as applied. A job that stops before the staging is whole leaves the old
+    table. One that stops later leaves the new one, and the next merge finishes the copying.
     """
 
-    def __init__(
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], layout: str):
+        self._spark, self._folder = spark, str(folder).rstrip("/")
+        self.keys, self.layout = list(keys), layout
+
+    def has(self, batch: int | str) -> bool:
+        """Whether a batch is applied."""
+        return files.exists(self._spark, f"{self._folder}/applied/{batch}")
+
+    def applied(self) -> list[str]:
+        """The names of the applied batches."""
+        return files.list_names(self._spark, f"{self._folder}/applied")
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Like any read of plain Parquet, it lasts until the next write."""
+        rows = self._stored("rows")
+        if unfinished := self._unfinished():
+            rows = rows.where(~F.col(_PART).isin(unfinished["touched"]))
+            rows = rows.union(self._stored("staged"))
+        return rows.drop(_PART)
+
+    def upsert(
+        self, rows: DataFrame, batch: int | str | None = None, removed: str | None = None
+    ) -> bool:
+        """Insert or replace rows with distinct keys, or delete those whose ``removed`` is true."""
+
+        def replaced(held: DataFrame, changes: DataFrame) -> DataFrame:
+            kept = changes if removed is None else changes.where(~F.col(removed)).drop(removed)
+            return kept.union(held.join(changes, self.keys, "anti").select(kept.columns))
+
+        return self.merge(rows, replaced, batch)
+
+    def merge(
         self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        snapshot_every: int = 32,
-        n_buckets: int = 1,
-    ):
-        self._n_buckets = n_buckets
-        self.keys = list(keys)
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots")
-        self._changes = BatchTable(spark, f"{folder}/changes")
-        self._snapshot_every = snapshot_every
-
-    def upserts(self) -> list[Batch]:
-        """The upserts applied so far."""
-        return self._changes.batches()
-
-    def has(self, number: int) -> bool:
-        """Whether an upsert is applied."""
-        return self._changes.has(number)
-
-    def upsert(self, number: int, rows: DataFrame, label: str = "") -> None:
-        """Apply rows with distinct keys, unless that number is applied. Numbers must rise."""
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        marked = rows.withColumns({DELETED: deleted, "_upsert": F.lit(number).cast("long")})
-        self._changes.write(number, marked.select("*", self._bucket()), label)
-        _, changes = self._parts()
-        if len(changes) >= self._snapshot_every:
-            current = self._current()
-            # An empty table has no partitions, and would leave no file to tell its schema.
-            layout = ["_bucket"] if self._n_buckets > 1 and not current.isEmpty() else []
-            current = current.hint("rebalance", *layout) if layout else current
-            self._snapshots.write(changes[-1].number, current, partition_by=layout)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the upsert of that number."""
-        return self._current(before).drop(DELETED, "_upsert", "_bucket")
-
-    def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The part of :meth:`read` that has the keys of ``rows``, which are read several times."""
-        keys, table = rows.select(self.keys), self._current(before)
-        if self._n_buckets > 1 and self._snapshots.last(before):
-            touched = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
-            table = table.where(f"_bucket IN ({', '.join(touched) or 'NULL'})")
-        found = table.join(broadcast_if_small(keys), self.keys, "semi")
-        return found.drop(DELETED, "_upsert", "_bucket")
-
-    def with_held(
-        self, rows: DataFrame, columns: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """Add ``held``: the table's values of some of the rows' columns; null for a new key.
-
-        Unless the rows are many, the table is scanned but not shuffled. They are read three times,
-        so they should be stored or cached.
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: int | str | None = None,
+    ) -> bool:
+        """Replace the partitions that the changes touch by ``combine(their rows, changes)``.
+
+        The changes have the table's columns and are evaluated once. Returns false, and evaluates
+        nothing, if a batch of that name is applied already.
         """
-        held = F.struct(*columns)
-        if self._changes.last(before) is None:
-            return rows.withColumn("held", F.when(F.lit(False), held))
-        wanted = self.look_up(rows, before)
-        return rows.join(wanted.select(*self.keys, held.alias("held")), self.keys, "left")
-
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the last upsert needs any more."""
-        last = self._changes.last()
-        if last is None or (base := self._snapshots.last(before=last.number)) is None:
-            return []
-        stored = self._snapshots.batches() + self.upserts()
-        return [batch.path for batch in stored if batch.number <= base.number and batch != base]
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.keys), F.lit(self._n_buckets)).alias("_bucket")
-
-    def _parts(self, before: int | None = None) -> tuple[list[Batch], list[Batch]]:
-        snapshot = self._snapshots.last(before)
-        since = snapshot.number if snapshot else -1
-        recent = takewhile(lambda batch: batch.number > since, self._changes.newest_first(before))
-        changes = list(recent)[::-1]
-        return ([snapshot], changes) if snapshot else (changes[:1], changes[1:])
-
-    def _current(self, before: int | None = None) -> DataFrame:
-        base, changes = self._parts(before)
-        if self._n_buckets > 1 and base:
-            # Inferring a snapshot's schema would open a file in a bucket that no key may touch.
-            schema = self._changes.read([self._changes.last()]).schema
-            rows = self._changes.spark.read.schema(schema).parquet(base[0].path)
+        self._finish()
+        batch = uuid.uuid4().hex if batch is None else batch
+        if self.has(batch):
+            return False
+        if files.has_data(self._spark, f"{self._folder}/applied"):
+            self._stage(changes, combine, batch)
+            self._finish()
         else:
-            rows = self._changes.read(base)
-        if changes:
-            changed = self._changes.read(changes)
-            untouched = rows.join(changed.select(self.keys), self.keys, "anti").select(rows.columns)
-            if len(changes) > 1:
-                age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_upsert")))
-                changed = changed.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = untouched.unionByName(changed)
-        return rows.where(~F.col(DELETED))
+            self._create(combine(changes.limit(0), changes), batch)
+        return True
+
+    def _create(self, rows: DataFrame, batch: int | str) -> None:
+        rows = _laid_out(rows, self.layout)
+        writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
+        writer.partitionBy(_PART).parquet(f"{self._folder}/rows")
+        self._write_note("rows/_table.json", layout=self.layout, schema=rows.schema.jsonValue())
+        files.create_new(self._spark, f"{self._folder}/applied/{batch}")
+
+    def _stage(self, changes: DataFrame, combine: Callable, batch: int | str) -> None:
+        layout, written = self._read_note("rows/_table.json")["layout"], Observation()
+        with cached(changes):
+            # At most one value for each partition of the table.
+            touched = [part for (part,) in changes.selectExpr(layout).distinct().collect()]
+            held = self._stored("rows").where(F.col(_PART).isin(touched)).drop(_PART)
+            rows = _laid_out(combine(held, changes).to(held.schema), layout)
+            rows = rows.observe(written, F.collect_set(_PART).alias("filled"))
+            rows.write.mode("overwrite").parquet(f"{self._folder}/staged")
+        self._write_note("staged/_batch.json", batch=batch, touched=touched, **written.get)
+
+    def _finish(self) -> None:
+        if unfinished := self._unfinished():
+            staged, target = self._stored("staged"), f"{self._folder}/rows"
+            overwrite_partitions(staged, target, _PART)
+            for part in set(unfinished["touched"]) - set(unfinished["filled"]):
+                empty_partition(staged, target, _PART, part)
+            files.create_new(self._spark, f"{self._folder}/applied/{unfinished['batch']}")
+
+    def _unfinished(self) -> dict | None:
+        """The note of a batch that is wholly staged, but not yet applied."""
+        if files.exists(self._spark, f"{self._folder}/staged/_batch.json"):
+            with suppress(json.JSONDecodeError):
+                note = self._read_note("staged/_batch.json")
+                return None if self.has(note["batch"]) else note
+        return None
+
+    def _stored(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(self._read_note("rows/_table.json")["schema"])
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
+
+    def _read_note(self, name: str) -> dict:
+        return json.loads(files.read_file(self._spark, f"{self._folder}/{name}"))
+
+    def _write_note(self, name: str, **content: object) -> None:
+        files.create_new(self._spark, f"{self._folder}/{name}", json.dumps(content).encode())
+
+
+def _laid_out(rows: DataFrame, layout: str) -> DataFrame:
+    """Rebalancing gathers small partitions in few tasks, and splits a large one over many."""
+    return rows.withColumn(_PART, F.expr(layout).cast("long")).hint("rebalance", _PART)

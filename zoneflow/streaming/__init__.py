@@ -1 +1,8 @@
 """Structured Streaming jobs that keep results current while pings arrive."""
+
+from pyspark import cloudpickle
+
+from zoneflow.streaming import states
+
+# The state functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(states)

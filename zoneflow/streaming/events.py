@@ -1,183 +1,124 @@
 """Events that depend on the true time order of a device's pings: crossings, alerts and transits.
 
-No window aggregate expresses these, and a stateful function per device would send all pings of a
-shared address through one Python task. So the recent *moments* of all devices are kept as a table.
-Each micro-batch merges its pings into them, and ordinary, evenly spread DataFrame operations find
-the events in the stretch of time that has become final.
+Pings wait in Spark's state store until the watermark has passed them. Rows are reduced before they
+reach the state of a device, so an address that many phones share is no burden to its task.
 """
 
-import math
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from zoneflow.analytics.transit import AreaPair, pair_moments, sightings_by_pair
-from zoneflow.functions.times import DAY, HOUR, to_day, to_timestamp
+from zoneflow.analytics.transit import AreaPair, sightings_by_pair
+from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
-from zoneflow.operators.ordering import BLOCK_SECONDS, nearby_in_time, with_nearby, with_previous
-from zoneflow.sinks.batches import DELETED, BatchTable, KeyedTable
-from zoneflow.sources.pings import TIME_LIMIT
-from zoneflow.streaming.job import evaluate
-from zoneflow.streaming.timely import MAX_DELAY, TimelyJob
+from zoneflow.streaming.states import (
+    LONG_DWELL_PINGS,
+    DailyDwell,
+    Memory,
+    Whereabouts,
+    advance,
+    earliest_rows,
+    flush,
+)
+from zoneflow.streaming.timely import TimelyJob, with_watermark
 
-# 99 pings are 49.5 minutes, the shortest dwell that is counted as 50.
-LONG_DWELL_PINGS = 99
 
+class _KeyedJob(TimelyJob):
+    """Keeps a ``_memory`` for each value of ``_keys``, which timers wake when events are due."""
 
-class _EventJob(TimelyJob):
-    """Appends the events before a horizon, which is kept as the label of each result batch."""
-
-    def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
-        super().__init__(pings, index, folder)
-        self._moments = BatchTable(self.spark, f"{self.folder}/moments")
-
-    @abstractmethod
-    def _merge(self, moments: DataFrame) -> DataFrame:
-        """Reduce rows of :meth:`_plan`, and earlier results of this, to one per key and time."""
+    _memory: Memory
+    _keys: tuple[str, ...]
 
     @abstractmethod
-    def _still_needed(self, moments: DataFrame, horizon: int) -> DataFrame:
-        """What must be remembered to find the events from ``horizon`` on."""
-
-    @abstractmethod
-    def _events(self, moments: DataFrame, start: int, end: int, number: int) -> DataFrame:
-        """The events from ``start`` up to, but not including, ``end``, for a micro-batch."""
-
-    def _settle(self, moments: DataFrame, end: int, number: int) -> None:
-        """Store whatever must outlive the moments before ``end``."""
-
-    def pending(self) -> DataFrame:
-        number = self._table.last().number + 1
-        return self._events(self._moments_before(number), self._horizon(number), TIME_LIMIT, number)
+    def _reduced(self) -> DataFrame:
+        """The watermarked rows that the memories take."""
 
-    def superseded(self) -> list[str]:
-        return [batch.path for batch in self._moments.batches()[:-2]]
+    def _plan(self) -> DataFrame:
+        memory, rows = self._memory, self._reduced()
+        schema = self._event_schema(rows.select(*self._keys).schema)
+        return rows.groupBy(*self._keys).applyInPandasWithState(
+            lambda key, batches, state: advance(memory, schema.names, key, batches, state),
+            schema,
+            memory.STATE,
+            self.output_mode,
+            GroupStateTimeout.EventTimeTimeout,
+        )
 
-    def _write(self, batch: DataFrame, number: int) -> None:
-        start = self._horizon(number)
-        if self._moments.has(number):
-            evaluate(batch)
-        elif number > 0:
-            batch = batch.unionByName(self._still_needed(self._moments_before(number), start))
-        self._moments.write(number, self._merge(batch))
+    def _open_rows(self, state: DataFrame) -> DataFrame:
+        memory, schema = self._memory, self._event_schema(state.schema["key"].dataType)
+        event_type = pa.struct(to_arrow_schema(schema))
 
-        moments = self._moments_before(number + 1)
-        latest = moments.agg(F.max("time")).first()[0] or 0
-        end = max(start, math.floor(latest) - MAX_DELAY)
-        self._settle(moments, end, number)
-        self._table.write(number, self._events(moments, start, end, number), label=str(end))
+        def events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = pa.array(flush(memory, batch.to_pylist()), event_type)
+                yield pa.RecordBatch.from_struct_array(rows)
 
-    def _horizon(self, number: int) -> int:
-        """The time up to which the micro-batches before this one have written the events."""
-        last = self._table.last(before=number)
-        return int(last.label) if last else 0
+        return state.select("key", "value.groupState").mapInArrow(events, schema)
 
-    def _moments_before(self, number: int) -> DataFrame:
-        return self._moments.read([self._moments.last(before=number)])
+    def _event_schema(self, keys: StructType) -> StructType:
+        return StructType([*keys, *StructType.fromDDL(self._memory.EVENT)]).toNullable()
 
 
-class LiveCrossings(_EventJob):
+class LiveCrossings(_KeyedJob):
     """An event whenever the set of areas that a device is in differs from that at its last time.
 
-    Silence is no leaving, so the last areas of each device are kept in a table of their own. A
-    micro-batch reads its recent changes, and those of its ``n_buckets`` that hold its devices.
+    Equal sightings are dropped first, in a step that is spread by time as well. So a device's own
+    task gets at most one row per area and moment.
     """
 
-    def __init__(self, pings: DataFrame, index: AreaIndex, folder: str, n_buckets: int = 4096):
-        super().__init__(pings, index, folder)
-        self._whereabouts = KeyedTable(
-            self.spark, f"{self.folder}/whereabouts", ["climac"], n_buckets=n_buckets
-        )
-
-    def superseded(self) -> list[str]:
-        return super().superseded() + self._whereabouts.superseded()
+    _memory, _keys = Whereabouts, ("climac",)
 
-    def _plan(self) -> DataFrame:
+    def _reduced(self) -> DataFrame:
         located = self._index.join(self._timely_points().where("x IS NOT NULL"), "left")
-        return located.select("climac", "time", "area_id")
-
-    def _merge(self, moments: DataFrame) -> DataFrame:
-        return moments.groupBy("climac", "time").agg(F.collect_set("area_id").alias("area_ids"))
-
-    def _still_needed(self, moments: DataFrame, horizon: int) -> DataFrame:
-        recent = moments.where(F.col("time") >= horizon)
-        return recent.select("climac", "time", F.explode_outer("area_ids").alias("area_id"))
+        # A null would turn the ids into floats on their way to Python.
+        area = ("nvl(area_id, 0) AS area_id", "area_id IS NOT NULL AS is_inside")
+        return with_watermark(located.selectExpr("climac", "double(time)", *area)).dropDuplicates()
 
-    def _settle(self, moments: DataFrame, end: int, number: int) -> None:
-        latest = (
-            moments.where(F.col("time") < end)
-            .groupBy("climac")
-            .agg(F.max("time").alias("time"), F.max_by("area_ids", "time").alias("area_ids"))
-        )
-        self._whereabouts.upsert(number, latest.withColumn(DELETED, F.size("area_ids") == 0))
-
-    def _events(self, moments: DataFrame, start: int, end: int, number: int) -> DataFrame:
-        final = moments.where(F.col("time") < end)
-        if number > 0:
-            heard = final.select("climac").distinct()
-            final = final.unionByName(self._whereabouts.look_up(heard, before=number))
-        changes = (
-            "stack(2, 'enter', array_except(area_ids, nvl(previous.area_ids, array())),"
-            " 'leave', array_except(previous.area_ids, area_ids)) AS (direction, crossed)"
-        )
-        return (
-            with_previous(final, ["climac"], "time", ["area_ids"], BLOCK_SECONDS)
-            .where(F.col("time") >= start)
-            .selectExpr("climac", "time", changes)
-            .select(
-                "climac",
-                F.explode("crossed").alias("area_id"),
-                to_timestamp("time").alias("crossed_at"),
-                "direction",
-            )
-        )
+    def _results(self, rows: DataFrame) -> DataFrame:
+        crossed_at = to_timestamp("time").alias("crossed_at")
+        return rows.select("climac", "area_id", crossed_at, "direction")
 
 
-class LiveDwellAlerts(_EventJob):
-    """One alert at the ping that takes a device's daily dwell in an area to the top category."""
+class LiveDwellAlerts(_KeyedJob):
+    """One alert at the ping that takes a device's daily dwell in an area to the top category.
 
-    _DWELL = ("climac", "area_id", "day")
-
-    def _plan(self) -> DataFrame:
-        return self._index.join(self._timely_points()).select(
-            "climac", "area_id", to_day(F.col("time")).alias("day"), "time", F.lit(1).alias("n")
-        )
+    Only that many earliest pings can matter, so no task sends on more, and no state holds more.
+    """
 
-    def _merge(self, moments: DataFrame) -> DataFrame:
-        return moments.groupBy(*self._DWELL, "time").agg(F.sum("n").alias("n"))
+    _memory, _keys = DailyDwell, ("climac", "day_end")
 
-    def _still_needed(self, moments: DataFrame, horizon: int) -> DataFrame:
-        """Past days are dropped, and the final pings of this day shrink to one counter."""
-        time = F.col("time")
-        return (
-            moments.where(time >= horizon - horizon % DAY)
-            .groupBy(*self._DWELL, F.when(time >= horizon, time).alias("open_time"))
-            .agg(F.min("time").alias("time"), F.sum("n").alias("n"))
-            .drop("open_time")
+    def _reduced(self) -> DataFrame:
+        time = F.col("time").cast("double")
+        sightings = self._index.join(self._timely_points()).select(
+            "climac", (floor_to(time, DAY) + DAY).alias("day_end"), "area_id", time
         )
-
-    def _events(self, moments: DataFrame, start: int, end: int, number: int) -> DataFrame:
-        in_order = Window.partitionBy(*self._DWELL).orderBy("time")
-        so_far, time = F.col("so_far"), F.col("time")
-        return (
-            moments.where(time < end)
-            .withColumns({"so_far": F.sum("n").over(in_order), "first": F.min(time).over(in_order)})
-            .where((so_far >= LONG_DWELL_PINGS) & (so_far - F.col("n") < LONG_DWELL_PINGS))
-            .where(time >= start)
-            .select(
-                *self._DWELL,
-                to_timestamp("first").alias("first_seen"),
-                to_timestamp("time").alias("alert_at"),
-            )
+        earliest = sightings.mapInPandas(partial(earliest_rows, LONG_DWELL_PINGS), sightings.schema)
+        return with_watermark(earliest)
+
+    def _results(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "climac",
+            "area_id",
+            to_day(F.col("time")).alias("day"),
+            to_timestamp("first").alias("first_seen"),
+            to_timestamp("time").alias("alert_at"),
         )
 
 
-class LiveTransits(_EventJob):
+class LiveTransits(TimelyJob):
     """Each arrival in a pair's second area, timed from the earliest recent sighting in its first.
 
     An arrival is a sighting that no other in the same area precedes within ``lookback`` seconds.
+    A sliding window gathers each ``step`` seconds together with the time before them, and reports
+    their arrivals when it closes. Unlike a join of the stream with itself, this pairs up no
+    sightings, and its state is spread by time as well as by device.
     """
 
     def __init__(
@@ -187,29 +128,32 @@ class LiveTransits(_EventJob):
         folder: str,
         pairs: Sequence[AreaPair],
         lookback: int = HOUR,
+        step: int = 20 * MINUTE,
     ):
         super().__init__(pings, index, folder)
-        self._pairs, self._lookback = pairs, lookback
+        self._pairs, self._lookback, self._step = pairs, lookback, step
 
     def _plan(self) -> DataFrame:
-        return sightings_by_pair(self._index.join(self._timely_points()), self._pairs)
-
-    def _merge(self, moments: DataFrame) -> DataFrame:
-        return pair_moments(moments)
+        length, slide = f"{self._lookback + self._step} seconds", f"{self._step} seconds"
+        stretches = F.window("event_time", length, slide)
+        return self._sightings().groupBy(stretches, "climac", "area_id", "time").count()
 
-    def _still_needed(self, moments: DataFrame, horizon: int) -> DataFrame:
-        return moments.where(F.col("time") >= horizon - self._lookback)
+    def _open_rows(self, state: DataFrame) -> DataFrame:
+        return state.select("key.*")
 
-    def _events(self, moments: DataFrame, start: int, end: int, number: int) -> DataFrame:
+    def _results(self, rows: DataFrame) -> DataFrame:
         keys = ["climac", "from_area", "to_area"]
-        before = nearby_in_time(keys).rangeBetween(-self._lookback, -1)
+        before = Window.partitionBy("window", *keys).orderBy("time")
+        before = before.rangeBetween(-self._lookback, -1)
         history = {
             "started": F.min(F.when(F.col("in_from"), F.col("time"))).over(before),
             "was_there": F.max("in_to").over(before),
         }
         return (
-            with_nearby(moments.where(F.col("time") < end), history, before=self._lookback)
-            .where(f"in_to AND started IS NOT NULL AND NOT was_there AND time >= {start}")
+            sightings_by_pair(rows, self._pairs, "window")
+            .withColumns(history)
+            .where(F.col("time") >= F.unix_seconds("window.start") + self._lookback)
+            .where("in_to AND started IS NOT NULL AND NOT was_there")
             .select(
                 *keys,
                 to_timestamp("started").alias("started_at"),

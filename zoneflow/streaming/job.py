@@ -2,13 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow import files
+from zoneflow.workspace import cached, session_settings
 
 # State grows with the devices, so it is kept on disk rather than on the executors' heaps. Sessions
 # are merged before the shuffle, so that a busy address sends few rows into it.
@@ -60,23 +59,18 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _write(self, batch: DataFrame, number: int) -> None:
-        """Write a micro-batch.
-
-        If the plan has state or observed metrics, this evaluates ``batch`` exactly once, also when
-        it was written before: that is when Spark commits the state and counts the metrics.
-        """
+        """Write a micro-batch, which is cached. Writing it a second time must change nothing."""
 
     def _stream(self) -> DataFrame:
         """The whole query. A kind of job may add rows of its own to the plan's."""
         return self._plan()
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        """Handle a micro-batch of :meth:`_stream`."""
-        self._write(batch, number)
-
-    def superseded(self) -> list[str]:
-        """The job's folders that are no longer needed. It never deletes them itself."""
-        return []
+        with cached(batch):
+            # Spark commits the state and counts the metrics when the batch is computed. So that
+            # happens exactly once, also for a batch that the tables have taken before.
+            batch.count()
+            self._write(batch, number)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
@@ -94,7 +88,9 @@ class StreamJob(ABC):
         if (context := self.spark.sparkContext).master.startswith("local"):
             # Every partition has a state store of its own, and they are never coalesced.
             settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _defaults(self.spark, settings):
+        # A query copies the settings when it starts. The session's own come first.
+        settings = {name: self.spark.conf.get(name, value) for name, value in settings.items()}
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> Counter[str]:
@@ -110,21 +106,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return sum(observed.values(), Counter())
-
-
-def evaluate(batch: DataFrame) -> None:
-    """Compute a micro-batch without writing it."""
-    batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session lacks; a query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

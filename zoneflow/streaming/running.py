@@ -1,11 +1,14 @@
 """Running results that any ping, however late, may still correct.
 
-These jobs take their input in any order and keep a table current by upserts. They set no
-watermark, as a first sighting is never final.
+These jobs take their input in any order and merge each micro-batch's changes into a table. They
+set no watermark, as a first sighting is never final.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import HOUR, floor_to, to_timestamp
@@ -13,52 +16,49 @@ from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.presence import device_tallies, main_columns, slot_columns
 from zoneflow.operators.routes import Route
 from zoneflow.operators.transitions import follows, route_tallies, transit_seconds
-from zoneflow.sinks.batches import DELETED, BatchTable, KeyedTable
+from zoneflow.sinks.batches import DEVICE_BUCKETS, BatchTable, MergedTable, by_hash, by_id_range
 from zoneflow.sources.documents import decode_documents
 from zoneflow.sources.pings import usable_points
-from zoneflow.streaming.job import StreamJob, evaluate
-from zoneflow.workspace import cached
+from zoneflow.streaming.job import StreamJob
+from zoneflow.streaming.states import earliest_rows, move_arrivals
 
 
-class _UpsertJob(StreamJob):
-    """Upserts the rows that each micro-batch changes."""
+class _MergingJob(StreamJob):
+    """Merges what each micro-batch changes into a table, under the number of that batch."""
 
     output_mode = "update"
 
-    def __init__(self, source: DataFrame, folder: str, keys: list[str]):
+    def __init__(self, source: DataFrame, folder: str, keys: list[str], layout: str):
         super().__init__(source, folder)
-        self._table = KeyedTable(self.spark, f"{self.folder}/result", keys)
+        self._table = MergedTable(self.spark, f"{self.folder}/result", keys, layout)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def superseded(self) -> list[str]:
-        return self._table.superseded()
 
-    def _write(self, batch: DataFrame, number: int) -> None:
-        if self._table.has(number):
-            evaluate(batch)
-        self._table.upsert(number, batch)
+class _RouteJob(_MergingJob):
+    """State is one row of tallies per device. The table lies in buckets by device."""
 
+    def __init__(
+        self, pings: DataFrame, route: Route, folder: str, n_buckets: int = DEVICE_BUCKETS
+    ):
+        super().__init__(pings, folder, ["climac"], by_hash("climac", n_buckets))
+        self._route = route
 
-class LivePresence(_UpsertJob):
-    """The presence table of a route. State is one row of tallies per device."""
 
-    def __init__(self, pings: DataFrame, route: Route, folder: str):
-        super().__init__(pings, folder, ["climac"])
-        self._route = route
+class LivePresence(_RouteJob):
+    """The presence table of a route."""
 
     def _plan(self) -> DataFrame:
         tallies = device_tallies(usable_points(self.source), self._route)
         return tallies.select("climac", *main_columns(), *slot_columns(len(self._route)))
 
+    def _write(self, batch: DataFrame, number: int) -> None:
+        self._table.upsert(batch, number)
 
-class LiveTransitions(_UpsertJob):
-    """The followers of a route. A late ping can add a device, or withdraw one that was listed."""
 
-    def __init__(self, pings: DataFrame, route: Route, folder: str):
-        super().__init__(pings, folder, ["climac"])
-        self._route = route
+class LiveTransitions(_RouteJob):
+    """The followers of a route. A late ping can add a device, or withdraw one that was listed."""
 
     def _plan(self) -> DataFrame:
         n_slots = len(self._route)
@@ -66,111 +66,79 @@ class LiveTransitions(_UpsertJob):
         if n_slots > 1:
             # A device that lacks a slot has never been listed, so there is nothing to withdraw.
             tallies = tallies.dropna()
-        withdrawn = (~follows(n_slots)).alias(DELETED)
+        withdrawn = (~follows(n_slots)).alias("withdrawn")
         return tallies.select("climac", *slot_columns(n_slots), transit_seconds(n_slots), withdrawn)
 
+    def _write(self, batch: DataFrame, number: int) -> None:
+        self._table.upsert(batch, number, removed="withdrawn")
+
 
-class LivePings(_UpsertJob):
+class LivePings(_MergingJob):
     """The newest usable version of every document in a change feed, and a quarantine.
 
-    State is one row per document, with the ids of its versions, since a redelivery may come at any
-    time. A flood of redeliveries is combined on the map side.
+    State is just the ids of the messages, since a redelivery may come at any time. The table lies
+    in ranges of ``ids_per_partition`` documents, so new ones leave the older ranges alone.
     """
 
-    def __init__(self, feed: DataFrame, folder: str):
-        super().__init__(feed, folder, ["ping_id"])
+    def __init__(self, feed: DataFrame, folder: str, ids_per_partition: int = 4_000_000):
+        super().__init__(feed, folder, ["ping_id"], by_id_range("ping_id", ids_per_partition))
         self._quarantine = BatchTable(self.spark, f"{self.folder}/quarantine")
 
     def quarantined(self) -> DataFrame:
         """The messages that gave no usable ping, once each, with their raw body and fault."""
-        return self._quarantine.read()
+        return self._quarantine.read().drop("batch")
 
     def _plan(self) -> DataFrame:
-        is_faulty = F.col("fault").isNotNull()
-        messages = with_point(decode_documents(self.source))
-        version = F.struct("message_id", "climac", "time", "x", "y", "fault", "body")
-        # Each faulty message is a group of its own, so one query serves both tables.
-        return (
-            messages.withColumn("body", F.when(is_faulty, F.col("body")))
-            .withColumn("batch", _this_batch())
-            .groupBy("ping_id", F.when(is_faulty, F.col("message_id")))
-            .agg(
-                F.max(version).alias("newest"),
-                F.size(F.collect_set("message_id")).cast("long").alias("n_versions"),
-                F.min("batch").alias("first_batch"),
-            )
-            .withColumn("is_new", F.col("first_batch") == _this_batch())
-            .select("ping_id", "newest.*", "n_versions", "is_new")
-        )
+        messages = with_point(decode_documents(self.source.dropDuplicates(["message_id"])))
+        return messages.withColumn("body", F.when(F.isnotnull("fault"), F.col("body")))
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        # Spark 4.1 fails to cache the output of a sort-based streaming aggregate as it comes.
-        with cached(batch.sortWithinPartitions("ping_id")) as batch:
-            if self._quarantine.has(number):
-                evaluate(batch)
-            faulty = batch.where("fault IS NOT NULL AND is_new")
-            self._quarantine.write(number, faulty.select("message_id", "ping_id", "body", "fault"))
-            pings = batch.where("fault IS NULL").withColumn("seen_at", to_timestamp("time"))
-            columns = ("ping_id", "message_id", "climac", "seen_at", "x", "y", "n_versions")
-            self._table.upsert(number, pings.select(*columns))
-
+        def newest(held: DataFrame, versions: DataFrame) -> DataFrame:
+            changed = (
+                versions.unionByName(held.join(versions, "ping_id", "semi"))
+                .groupBy("ping_id")
+                .agg(F.max(F.struct(*fields)).alias("newest"), F.sum("n_versions").alias("n"))
+                .selectExpr("ping_id", "newest.*", "n AS n_versions")
+            )
+            return changed.unionByName(held.join(versions, "ping_id", "anti"))
 
-def _this_batch() -> Column:
-    """Tells micro-batches apart: Spark fixes the time per batch, and restores it for a repeat."""
-    return F.current_timestamp()
+        faulty = batch.where("fault IS NOT NULL").select("message_id", "ping_id", "body", "fault")
+        self._quarantine.write(number, faulty)
+        fields = ("message_id", "climac", "seen_at", "x", "y")
+        usable = batch.where("fault IS NULL").withColumn("seen_at", to_timestamp("time"))
+        versions = usable.selectExpr("ping_id", *fields, "1L AS n_versions")
+        # Reduced to one row per document first, so that a much-edited one is no hot key.
+        self._table.merge(newest(versions.limit(0), versions), newest, number)
 
 
-class LiveArrivals(StreamJob):
+class LiveArrivals(_MergingJob):
     """First arrivals per area and hour. A late, earlier ping moves its device to the earlier hour.
 
-    State is the hours in which each device was in each area, and which micro-batch brought each.
-    That tells a device's old hour as well as its new one, and the profile changes by the
-    differences. A micro-batch touches only the state of its own devices.
+    State is each device's earliest hour in each area. That tells its old hour as well as its new
+    one, and the months of the profile that they lie in change by the differences.
     """
 
-    output_mode = "update"
-
     def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
-        super().__init__(pings, folder)
+        super().__init__(pings, folder, ["area_id", "hour"], "100 * year(hour) + month(hour)")
         self._index = index
-        self._profile = KeyedTable(self.spark, f"{self.folder}/result", ["area_id", "hour"])
-
-    def read(self) -> DataFrame:
-        return self._profile.read()
-
-    def superseded(self) -> list[str]:
-        return self._profile.superseded()
 
     def _plan(self) -> DataFrame:
-        known = F.filter("hours", lambda entry: entry["batch"] != F.col("batch"))
-        return (
-            self._index.join(usable_points(self.source))
-            .select("climac", "area_id", floor_to(F.col("time"), HOUR).alias("hour"))
-            .dropDuplicates()
-            .withColumn("batch", _this_batch())
-            .groupBy("climac", "area_id")
-            .agg(F.collect_list(F.struct("hour", "batch")).alias("hours"))
-            .withColumn("batch", _this_batch())
-            .select(
-                "area_id",
-                F.array_min("hours.hour").alias("moved_to"),
-                F.array_min(known["hour"]).alias("moved_from"),
-            )
+        hours = self._index.join(usable_points(self.source)).select(
+            "climac", "area_id", floor_to(F.col("time"), HOUR).alias("time")
+        )
+        earliest = hours.mapInPandas(partial(earliest_rows, 1), hours.schema)
+        return earliest.groupBy("climac").applyInPandasWithState(
+            move_arrivals,
+            "area_id BIGINT, time BIGINT, n BIGINT",
+            "area_ids ARRAY<BIGINT>, hours ARRAY<BIGINT>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
         )
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        if self._profile.has(number):
-            evaluate(batch)
-            return
-        differences = (
-            batch.where("NOT moved_to <=> moved_from")
-            .selectExpr("area_id", "stack(2, moved_to, 1, moved_from, -1) AS (hour, n)")
-            .where("hour IS NOT NULL")
-            .groupBy("area_id", "hour")
-            .agg(F.sum("n").alias("n"))
-            .withColumn("hour", to_timestamp("hour"))
-        )
-        with cached(differences):
-            paired = self._profile.with_held(differences, ["n"], before=number)
-            counts = paired.selectExpr("area_id", "hour", "n + nvl(held.n, 0) AS n")
-            self._profile.upsert(number, counts.withColumn(DELETED, F.col("n") == 0))
+        def added_up(held: DataFrame, differences: DataFrame) -> DataFrame:
+            both = differences.unionByName(held)
+            return both.groupBy("area_id", "hour").agg(F.sum("n").alias("n")).where("n > 0")
+
+        differences = batch.select("area_id", to_timestamp("time").alias("hour"), "n")
+        self._table.merge(differences, added_up, number)

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zoneflow import files
 from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import HOUR, to_epoch
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.sinks.batches import BatchTable
 from zoneflow.sources.pings import usable_pings
 from zoneflow.streaming.job import StreamJob
-from zoneflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -43,24 +43,33 @@ class TimelyJob(StreamJob):
         self._left_out = BatchTable(self.spark, f"{self.folder}/left_out")
 
     @abstractmethod
+    def _results(self, rows: DataFrame) -> DataFrame:
+        """Result rows from rows of :meth:`_plan`."""
+
+    @abstractmethod
+    def _open_rows(self, state: DataFrame) -> DataFrame:
+        """The rows that the plan has yet to emit, from the state of its last stateful step."""
+
     def pending(self) -> DataFrame:
         """The results that are not final yet, as they would be if no further ping came."""
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        return self._results(self._open_rows(state))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("batch")
 
     def close(self) -> None:
         """Declare the stream ended and append the pending results. The job cannot run again."""
-        if not self._table.has(_CLOSING_BATCH):
-            self._table.write(_CLOSING_BATCH, self.pending())
+        files.create_new(self.spark, f"{self.folder}/closed")
+        self._table.write(_CLOSING_BATCH, self.pending())
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        if self._table.has(_CLOSING_BATCH):
+        if files.exists(self.spark, f"{self.folder}/closed"):
             raise RuntimeError(f"The stream in {self.folder} has been closed")
         return super().start(**trigger)
 
     def left_out(self) -> DataFrame:
-        """``(batch, too_late, too_early)``: the pings that each micro-batch did not count."""
+        """``(too_late, too_early, batch)``: the pings that each micro-batch did not count."""
         return self._left_out.read()
 
     def catch_up(self) -> Counter[str]:
@@ -72,11 +81,9 @@ class TimelyJob(StreamJob):
         untimely = self._delayed_pings().where(~F.col("delay").between(0, MAX_DELAY))
         return self._plan().unionByName(untimely.select("delay"), allowMissingColumns=True)
 
-    def _process(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self._write(batch.where("delay IS NULL").drop("delay"), number)
-            counts = batch.agg(F.lit(number).cast("long").alias("batch"), *_untimely_counts())
-            self._left_out.write(number, counts)
+    def _write(self, batch: DataFrame, number: int) -> None:
+        self._table.write(number, self._results(batch.where("delay IS NULL")))
+        self._left_out.write(number, batch.agg(*_untimely_counts()))
 
     def _delayed_pings(self) -> DataFrame:
         delay = to_epoch(F.col("stored_at")) - F.col("time")
@@ -87,6 +94,15 @@ class TimelyJob(StreamJob):
         timely = observed.where(F.col("delay").between(0, MAX_DELAY))
         return with_point(timely.select("climac", "time", "position"))
 
+    def _sightings(self) -> DataFrame:
+        return with_watermark(self._index.join(self._timely_points()))
+
+
+def with_watermark(rows: DataFrame) -> DataFrame:
+    """Add ``event_time``. Spark drops rows at the watermark, so it lags a second more than pings."""
+    timed = rows.withColumn("event_time", F.timestamp_seconds("time"))
+    return timed.withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
+
 
 def _untimely_counts() -> list[Column]:
     too_late, too_early = F.col("delay") > MAX_DELAY, F.col("delay") < 0

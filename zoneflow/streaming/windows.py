@@ -1,6 +1,8 @@
-"""Occupancy and visits, as event-time windows that the watermark closes."""
+"""Occupancy and visits, as event-time windows that the watermark closes.
 
-from abc import abstractmethod
+Aggregates are named as the state store names them (``min``, ``max``, ``count``), so that closed and
+open windows become result rows in the same way.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,47 +10,18 @@ from pyspark.sql import functions as F
 from zoneflow.functions.dwell import stay_columns
 from zoneflow.functions.times import to_timestamp
 from zoneflow.operators.sessions import VISIT_GAP
-from zoneflow.streaming.job import evaluate
-from zoneflow.streaming.timely import MAX_DELAY, TimelyJob
+from zoneflow.streaming.timely import TimelyJob
 
 
-class _WindowJob(TimelyJob):
-    """Appends closed windows, and reads the open ones from Spark's state store.
-
-    Aggregates are named as the state store names them (``min``, ``max``, ``count``), so that both
-    kinds of window become result rows in the same way.
-    """
-
-    @abstractmethod
-    def _results(self, windows: DataFrame) -> DataFrame:
-        """Result rows from aggregated windows."""
-
-    def _sightings(self) -> DataFrame:
-        # Spark drops rows at the watermark itself, so it lags one second more than a ping may.
-        return (
-            self._index.join(self._timely_points())
-            .withColumn("event_time", F.timestamp_seconds("time"))
-            .withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
-        )
-
-    def _state(self) -> DataFrame:
-        return self.spark.read.format("statestore").load(self.checkpoint)
-
-    def _write(self, batch: DataFrame, number: int) -> None:
-        if self._table.has(number):
-            evaluate(batch)
-        self._table.write(number, self._results(batch))
-
-
-class LiveOccupancy(_WindowJob):
+class LiveOccupancy(TimelyJob):
     """Exact distinct devices and pings per area over fifteen minutes, every five minutes.
 
     State is one counter per area, open period and device, so a crowded area is spread over all
     tasks rather than held as one set.
     """
 
-    def pending(self) -> DataFrame:
-        return self._results(self._state().select("key.*", "value.count"))
+    def _open_rows(self, state: DataFrame) -> DataFrame:
+        return state.select("key.*", "value.count")
 
     def _plan(self) -> DataFrame:
         periods = F.window("event_time", "15 minutes", "5 minutes")
@@ -62,11 +35,11 @@ class LiveOccupancy(_WindowJob):
         )
 
 
-class LiveVisits(_WindowJob):
+class LiveVisits(TimelyJob):
     """Visits to areas as session windows. A delayed ping that closes a gap joins two visits."""
 
-    def pending(self) -> DataFrame:
-        return self._results(self._state().select("value.*"))
+    def _open_rows(self, state: DataFrame) -> DataFrame:
+        return state.select("value.*")
 
     def _plan(self) -> DataFrame:
         visits = F.session_window("event_time", f"{VISIT_GAP} seconds")
