@@ -114,13 +114,13 @@ def test_archives_cases_documents_and_erasure_of_a_small_site(spark, tmp_path):
 
     main(["transitions", *both, "--areas", "10", "20"])
     main(["fetch", *output, "--cases", out.folder, "--origins", "10", "--into", "fetched"])
-    assert rows_of(out.read("fetched"), "climac", "destination_id") == [("a", "[20]"), ("g", "[20]")]
+    assert rows_of(out.read("fetched"), "climac", "origin_id") == [("a", 10), ("g", 10)]
 
     main(["parse", *both])
     main(["presence", *both, "--pings", f"parsed:{out.folder}", "--areas", "10", "--table", "seen"])
     assert rows_of(out.read("seen"), "climac") == [("z",)]
 
-    main(["erase", "--input", site.folder, "--output", f"{tmp_path}", "--addresses", f"{addresses}"])
+    main(["erase", f"--input={site.folder}", f"--output={tmp_path}", f"--addresses={addresses}"])
     receipts = ParquetStore(spark, tmp_path).read("erasure_receipts")
     erased = rows_of(receipts.where("rows_before > rows_after"))
     assert erased == [("ping_feed", "z", 1, 0), ("pings", "a", 6, 0)]

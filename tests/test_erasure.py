@@ -9,7 +9,7 @@ from zoneflow.sources.schemas import TABLES
 
 
 @pytest.mark.parametrize("list_is_large", [False, True])
-def test_every_spelling_of_an_address_goes_and_nothing_else(spark, tmp_path, request, list_is_large):
+def test_only_the_spellings_of_listed_addresses_go(spark, tmp_path, request, list_is_large):
     if list_is_large:
         request.getfixturevalue("no_broadcast")
     kept = [(None, 1), ("", 2), ("\taa", 3), *[("shared", 4)] * 50, ("É", 5)]

@@ -190,7 +190,7 @@ def test_a_batch_counts_once_and_only_when_it_is_whole(spark, tmp_path):
 
 def test_an_upsert_reads_and_writes_only_the_partitions_of_its_keys(spark, tmp_path):
     table = MergedTable(spark, tmp_path, ["id"], by_id_range("id", 10))
-    table.upsert(frame(spark, [(1, "old"), (2, "old"), (11, "old"), (25, "old")], "id INT, v STRING"))
+    table.upsert(frame(spark, [(key, "old") for key in (1, 2, 11, 25)], "id INT, v STRING"))
     # Corrupted on purpose for the time of the upsert, so that reading it would fail.
     (untouched,) = tmp_path.glob("rows/part=2/*.parquet")
     content = untouched.read_bytes()
@@ -217,7 +217,8 @@ def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, tmp_path, monkey
         overwrite_partitions(rows.where("part = 0"), *where)
         raise OSError("made-up outage")
 
-    table, ones = MergedTable(spark, tmp_path, ["id"], "id"), spark.range(2).selectExpr("id", "1L n")
+    table = MergedTable(spark, tmp_path, ["id"], layout="id")
+    ones = spark.range(2).selectExpr("id", "1L AS n")
     table.merge(ones, added_up, 1)
     with pytest.raises(PySparkException):
         table.merge(ones, failing, 2)

@@ -96,8 +96,9 @@ def compare_transits(before: DataFrame, after: DataFrame) -> DataFrame:
     }
 
     def median(side: str) -> Column:
-        middle = [f"min(IF(2 * {side}_up_to {op} {side}_total, seconds, NULL))" for op in (">=", ">")]
-        return F.expr(f"({' + '.join(middle)}) / 2 AS median_{side}")
+        lower = f"min(IF(2 * {side}_up_to >= {side}_total, seconds, NULL))"
+        upper = f"min(IF(2 * {side}_up_to > {side}_total, seconds, NULL))"
+        return F.expr(f"({lower} + {upper}) / 2 AS median_{side}")
 
     # Counts become doubles before they are multiplied, as their cubes outgrow 64 bits.
     n_pairs, n = F.expr("double(n_before) * n_after"), F.expr("double(n_before + n_after)")

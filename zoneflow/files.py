@@ -62,7 +62,7 @@ def has_data(spark: SparkSession, folder: str) -> bool:
 
 
 def create_new(spark: SparkSession, path: str, content: bytes = b"") -> bool:
-    """Write a small file unless it exists. Of several applications that try at once, one succeeds."""
+    """Write a small file unless it exists. Of several writers that try at once, one succeeds."""
     file_system, hadoop_path = _open(spark, path)
     if is_local(spark, path):
         # Hadoop's local file system looks first and creates afterwards, which two can both pass.

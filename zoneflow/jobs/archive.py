@@ -76,7 +76,7 @@ class PingArchive:
     def search_area(
         self, areas: DataFrame, area_id: int, time_range: TimeRange = ALL_TIME
     ) -> DataFrame:
-        """As :meth:`search`, inside an area. One that is unknown or has no polygon holds nothing."""
+        """As :meth:`search`, inside an area. One that is unknown or has no polygon is empty."""
         route = Route.load(areas, [area_id])
         nearby = self.pings().where(_in_bounding_box(select_areas(areas, [area_id])))
         return _as_found(route.flag_inside(usable_points(nearby, time_range)))

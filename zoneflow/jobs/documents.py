@@ -47,7 +47,7 @@ class ParsedDocuments:
             is_number = _json_type(F.expr(_field_sql("CLIMAC", "variant"))) == "number"
             spelled = F.from_json("body", "CLIMAC STRING")["CLIMAC"]
             digits = F.when(is_number, F.regexp_substr(spelled, F.lit(r"\A-?[0-9]+\z")))
-            kept = {"raw_body": F.when(F.isnull("document"), F.col("body")), "climac_digits": digits}
+            kept = {"raw_body": F.expr("IF(document IS NULL, body, NULL)"), "climac_digits": digits}
             self._store.append(TABLE, parsed.withColumns(kept).drop("body"))
         return self
 
@@ -61,7 +61,7 @@ class ParsedDocuments:
         fields = F.struct(
             F.coalesce(_if_string(device), "climac_digits").alias("climac"),
             F.expr(number_sql(_field_sql("WINDOW_START"))).alias("time"),
-            *[F.expr(number_sql(_field_sql(f"POSITION.{key}"))).alias(f"own_{key}") for key in "XY"],
+            *[F.expr(number_sql(_field_sql(f"POSITION.{a}"))).alias(f"own_{a}") for a in "XY"],
             # Only a position that was sent as text is still text.
             _if_string(position).alias("position"),
         )

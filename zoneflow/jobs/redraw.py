@@ -22,7 +22,7 @@ class RedrawableResults:
     """A copy of the area table and the followers of every valid transition request, in a folder.
 
     Each request has a partition of its own. A redraw writes the polygon and then the partitions
-    in which a row changes. Repeating it finishes one that was stopped, and otherwise changes no row.
+    in which a row changes. A repeat finishes one that was stopped, and otherwise changes no row.
     """
 
     def __init__(self, requests: DataFrame, pings: DataFrame, folder: str):

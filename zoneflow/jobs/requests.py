@@ -116,7 +116,8 @@ class RequestRun:
             return
         unsaved = unsaved.drop("n_slots")
         rows = join_lookup(self._tallies, unsaved, ["request_id"])
-        self._book.complete_rows(rows.select("climac", *slot_columns(n_slots), "case_id"), lowest_id)
+        rows = rows.select("climac", *slot_columns(n_slots), "case_id")
+        self._book.complete_rows(rows, lowest_id)
         self._store.append(LEDGER, unsaved.withColumn("saved", F.lit(True)))
 
     def _unsaved(self) -> DataFrame:

@@ -83,7 +83,7 @@ def run_transition_case_with_profile(spark: SparkSession, data_dir: str) -> Data
 
 
 def save_cases_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save four cases of different widths into one folder at the same time, each with its own id."""
+    """Save four cases of different widths into one folder at once, each with its own id."""
     site = Site(spark, data_dir)
     routes = {
         "Terminal 1": settings.CHECK_IN_TO_PIER,

@@ -99,7 +99,7 @@ class TimelyJob(StreamJob):
 
 
 def with_watermark(rows: DataFrame) -> DataFrame:
-    """Add ``event_time``. Spark drops rows at the watermark, so it lags a second more than pings."""
+    """Add ``event_time``. Spark drops rows right at the watermark, so it lags one more second."""
     timed = rows.withColumn("event_time", F.timestamp_seconds("time"))
     return timed.withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
 
