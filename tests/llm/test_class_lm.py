@@ -2,15 +2,18 @@
 
 import math
 import random
+import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, words_of
 from zoneflow.llm.class_lm import ClassLanguageModel
-from zoneflow.llm.word_classes import exchange_clustering, move_gains
+from zoneflow.llm.coded_corpus import CodedCorpus
+from zoneflow.llm.texts import whole_text
+from zoneflow.llm.word_classes import Search, exchange_clustering, gain_bounds, move_gains
 
 PARTS_OF_SPEECH = [["the", "a", "some"], ["cat", "dog", "bird", "fox"], ["sees", "likes", "hears"]]
 
@@ -24,6 +27,10 @@ def tokens_of(text):
     return [*words_of(text), ""]
 
 
+def ending_group(word):
+    return zlib.crc32(word[-3:].encode()) % 5
+
+
 @pytest.mark.parametrize("common_words", [0, 4, 1000])
 def test_scores_equal_those_of_direct_counting(session, common_words):
     training = [*sentences(0, 60), *ODD_TEXTS, "the cat " * 50_000]
@@ -40,20 +47,29 @@ def test_scores_equal_those_of_direct_counting(session, common_words):
     total = counts.total()
     assert (model.n_tokens, model.n_words) == (total, len(counts))
 
+    def classes_of(token):
+        """A known word has one class; another is a mix of those of the words that end alike."""
+        if token in class_of:
+            return {class_of[token]: 1}
+        alike = [class_of[word] for word in grouped if ending_group(word) == ending_group(token)]
+        return {one: (alike.count(one) + 1 / 4) / (len(alike) + 1) for one in (1, 2, 3, 4)}
+
     def probability(previous, token):
-        before, now = class_of[previous], class_of[token]
-        move = (moves[before, now] + 0.5) / (class_tokens[before] + 0.5 * 5)
-        return move * (counts[token] + 0.5) / (class_tokens[now] + 0.5 * (class_words[now] + 1))
+        return sum(
+            (share * other_share * (moves[before, now] + 0.5) / (class_tokens[before] + 0.5 * 5))
+            * ((counts[token] + 0.5) / (class_tokens[now] + 0.5 * (class_words[now] + 1)))
+            for (before, share), (now, other_share) in product(*(classes_of(t).items() for t in (previous, token)))
+        )
 
+    grouped = sorted(counts.keys() - {""}, key=lambda word: (-counts[word], word))[8:]
     for doc_id, text in enumerate(texts):
         row, tokens = scored[doc_id], tokens_of(text)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
         base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens)
         assert row.base_score == pytest.approx(base, rel=1e-9)
         assert row.perplexity == pytest.approx(10 ** (-row.score / len(tokens)))
-        if doc_id < len(training):
-            expected = sum(math.log10(probability(*pair)) for pair in pairwise(["", *tokens]))
-            assert row.score == pytest.approx(expected, rel=1e-9)
+        expected = sum(math.log10(probability(*pair)) for pair in pairwise(["", *tokens]))
+        assert row.score == pytest.approx(expected, rel=1e-9)
 
 
 def test_classes_are_parts_of_speech_and_word_order_matters(session):
@@ -115,6 +131,36 @@ def test_gains_of_moves_equal_those_of_recounting():
     for (word, target), gain in np.ndenumerate(gains):
         moved = np.where(words == word, target, homes)
         assert gain == pytest.approx(likelihood(moved) - likelihood(homes), abs=1e-8)
+    assert (gains <= gain_bounds(moves, homes, others @ members, others.T @ members, loops) + 1e-9).all()
+
+
+def test_labels_that_are_joined_are_counted_like_those_that_are_broadcast(spark):
+    session, chance = spark.newSession(), np.random.default_rng(2)
+    session.conf.set("spark.zoneflow.broadcastLimitBytes", "2000")
+    texts = [" ".join(map(str, chance.zipf(1.1, 300) % 5000)) for _ in range(40)]
+    corpus = CodedCorpus(documents(session, texts).select(whole_text()))
+    labels = corpus.label_words(lambda words: np.array([len(word) for word in words.to_pylist()]))
+    pairs = Counter(pair for text in texts for pair in pairwise(["", *tokens_of(text)]))
+    expected, signatures = np.zeros((5, 5)), Counter()
+    for (first, second), count in pairs.items():
+        expected[len(first), len(second)] += count
+        signatures[first] += count * (1 if first == second else 10 + len(second))
+        signatures[second] += count * (0 if first == second else 100 * len(first))
+    assert np.array_equal(corpus.label_bigrams(labels, 5, 5), expected)
+
+    def sign(word_ids, homes, outgoing, incoming, loops):
+        return loops + outgoing @ (10 + np.arange(5)) + incoming @ (100 * np.arange(5))
+
+    signed = corpus.words.join(corpus.per_word(corpus.relabel(labels, np.arange(5), 5, sign)), "word_id")
+    assert dict(signed.select("word", "label").collect()) == signatures
+
+
+def test_the_search_ends_at_its_pass_limit_or_tolerance(session, monkeypatch):
+    relabel, calls = CodedCorpus.relabel, []
+    monkeypatch.setattr(CodedCorpus, "relabel", lambda *given: calls.append(1) or relabel(*given))
+    for search, n_passes in ((Search(max_passes=0), 0), (Search(tolerance=99.0, min_gain=1e9), 1)):
+        ClassLanguageModel.fit(documents(session, sentences(3, 20)), 3, 2, 2, search=search)
+        assert len(calls) == n_passes
 
 
 def test_empty_tables(session):

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.llm.coded_corpus import CodedCorpus
 from zoneflow.llm.texts import (
-    END,
     count_keys,
     offsets_of,
     positions_in,
@@ -21,13 +21,15 @@ from zoneflow.llm.texts import (
     whole_text,
     with_computed,
 )
-from zoneflow.llm.word_classes import WordUnits, exchange_clustering, exchange_words
-from zoneflow.llm.word_graph import word_graph
-from zoneflow.workspace import materialize
+from zoneflow.llm.word_classes import Search, WordUnits, exchange_words
+from zoneflow.workspace import materialize, session_settings
 
 # Added to every count, including that of the unknown word.
 SMOOTHING = 0.5
 
+# Each step of the fit is stored, so its shuffle files need not wait for the garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PARTIAL_SCORES = (
     "n_tokens long, n_known long, log_counts double, log_classes double, "
     "rare array<struct<word string, repeats long>>, guesses array<int>, open_steps array<int>"
@@ -121,22 +123,24 @@ class ClassLanguageModel:
         seed_words: int = 1536,
         endings: int = 512,
         common_words: int = 250_000,
+        search: Search = Search(),
     ) -> "ClassLanguageModel":
         """Learn from the ``text`` of all rows. Null is the empty text; repeated rows count again.
 
-        Every word changes class on its own, by its own bigrams. The search starts from a coarse
+        Every word changes class on its own, by its own bigrams. The ``search`` starts from a
         clustering of the ``seed_words`` most frequent words and of ``endings`` groups of the
         others, by a hash of their last letters. An unknown word is a mix of the classes of the
         known words in its group.
         At most ``common_words`` words are sent to every task; this does not affect the scores.
         """
-        texts = docs.select(whole_text())
-        with word_graph(texts) as graph:
-            seeds = graph.word_counts().where(F.col("word") != END).orderBy(F.desc("count"), "word")
-            units = WordUnits([row.word for row in seeds.take(seed_words)], endings)
-            start = exchange_clustering(_unit_bigrams(texts, units), n_classes)
-            vocabulary, moves = exchange_words(graph, units, start, n_classes)
-            vocabulary = materialize(vocabulary)
+        with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+            corpus = CodedCorpus(docs.select(whole_text()))
+            seeds = corpus.words.where(F.col("word_id").between(1, seed_words)).toArrow()
+            units = WordUnits(seeds.sort_by("word_id")["word"].to_pylist(), endings)
+            labels, classes, moves = exchange_words(corpus, units, n_classes, search)
+            word_class = f"array({', '.join(map(str, classes))})[label] AS word_class"
+            classed = corpus.words.join(corpus.per_word(labels), "word_id")
+            vocabulary = materialize(classed.selectExpr("word", "count", word_class))
 
         members = _words_per_unit(vocabulary, units, n_classes + 1)
         class_tokens, class_words = moves.sum(axis=0), members.sum(axis=0)
@@ -157,7 +161,8 @@ class ClassLanguageModel:
         ``n_tokens`` counts the words and the end, so a null or empty text has one. ``n_known``
         counts those seen in training. ``score`` is the text's log10 probability, ``perplexity``
         the same per token, and ``base_score`` the log10 probability under plain word frequencies.
-        A model fitted on nothing knows no token and still gives finite scores.
+        A model fitted on nothing knows no token and still gives finite scores. A very long text is
+        scored whole. Other columns are neither read nor returned, and an empty table gives no rows.
 
         Common words are looked up inside the tasks. Only the others, once per text, are joined
         to the vocabulary, so the frequent words never become keys of a shuffle.
@@ -194,18 +199,6 @@ class ClassLanguageModel:
         )
 
 
-def _unit_bigrams(texts: DataFrame, units: WordUnits) -> np.ndarray:
-    """How often each unit follows each other. A text starts from the unit that ends one."""
-
-    def cells(batch: pa.RecordBatch) -> list:
-        encoded = tokenize(batch["text"]).flatten().dictionary_encode()
-        sequence = units.of(encoded.dictionary)[encoded.indices.to_numpy()]
-        return [np.roll(sequence, 1) * len(units) + sequence]
-
-    counts = count_keys(texts, cells, "cell int")
-    return _dense(counts, len(units) ** 2).reshape(len(units), len(units))
-
-
 def _words_per_unit(vocabulary: DataFrame, units: WordUnits, size: int) -> np.ndarray:
     """How many words of each unit are in each of ``size`` classes."""
 

@@ -2,18 +2,33 @@
 
 import zlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from zoneflow.llm.coded_corpus import CodedCorpus, Labels
 from zoneflow.llm.texts import END, positions_in
-from zoneflow.llm.word_graph import Block, WordGraph
 
 _ENDING_LENGTH = 3
+# Multiples of the golden ratio spread evenly over the unit interval.
+_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class Search:
+    """When the exchange of words ends, and what a move must be worth.
+
+    It ends after ``max_passes``, or at a pass that gains at most ``tolerance`` nats per token. A
+    word outside the most frequent moves only for more than ``min_gain`` nats: most are rare, and
+    a free choice gains about half a nat by chance alone.
+    """
+
+    max_passes: int = 8
+    tolerance: float = 0.0
+    min_gain: float = 0.5
 
 
 class WordUnits:
@@ -77,41 +92,70 @@ def _exchange_in_turn(
 
 
 def exchange_words(
-    graph: WordGraph, units: WordUnits, start: np.ndarray, n_classes: int, max_passes: int = 8
-) -> tuple[DataFrame, np.ndarray]:
-    """``(word, count, word_class)`` and the class bigrams, from a ``start`` class for each unit.
-
-    In each pass, every word may move to the class that suits its own bigrams best. Words that move
-    at once can spoil each other's gain, frequent ones above all. So these, the single units, take
-    turns, and a batch of the others is kept only if the recounted likelihood rises. Otherwise its
-    halves are tried one after the other. A pass without a move ends the search.
+    corpus: CodedCorpus, units: WordUnits, n_classes: int, search: Search
+) -> tuple[Labels, np.ndarray, np.ndarray]:
+    """The words' labels, the class of each label, and the class bigrams.
+
+    The search starts from a clustering of the units. In each pass, every word may move to the class
+    that suits its own bigrams best. Words that move at once can spoil each other's gain, frequent
+    ones above all. So these, the single units, take turns, and a batch of the others is kept only
+    if the recounted likelihood rises. Otherwise its halves are tried one after the other.
     """
+    unit_bigrams = corpus.label_bigrams(corpus.label_words(units.of), len(units), len(units))
+    start = exchange_clustering(unit_bigrams, n_classes)
+
     # A word's label is its class, but each of those that take turns has a higher one to itself.
-    unit = np.arange(len(units))
+    unit, size = np.arange(len(units)), n_classes + 1
     in_turn = (0 < unit) & (unit < units.n_singles)
     label_of_unit = np.where(in_turn, n_classes + unit, start)
-    classes = np.append(np.arange(n_classes + 1), start[in_turn])
-    assignment = graph.assign(lambda block: label_of_unit[units.of(block.words())])
-    bigrams = graph.label_bigrams(assignment, len(classes))
-    moves = _class_bigrams(bigrams, classes, n_classes)
+    classes = np.append(np.arange(size), start[in_turn])
+
+    def recount(labels: Labels) -> np.ndarray:
+        counted = corpus.label_bigrams(labels, len(classes), size)
+        counted[size:, size:] = unit_bigrams[np.ix_(in_turn, in_turn)]
+        return counted
 
-    for seed in range(max_passes):
-        before, batches = moves, [(0.0, 1.0)]
+    labels = corpus.label_words(lambda words: label_of_unit[units.of(words)])
+    bigrams = _class_bigrams(unit_bigrams, label_of_unit, len(classes) - 1)
+    moves = _class_bigrams(bigrams, classes, n_classes)
+    for seed in range(search.max_passes):
+        before, batches = _likelihood(moves), [(0.0, 1.0)]
         while batches:
             low, high = batches.pop()
-            exchange = partial(_exchange_batch, moves, classes, seed, low, high)
-            proposal = graph.assign(exchange, assignment)
-            recounted = graph.label_bigrams(proposal, len(classes))
+            exchange = partial(_exchange_batch, moves, search.min_gain, seed, low, high)
+            proposal = corpus.relabel(labels, classes, size, exchange)
+            recounted = recount(proposal) if proposal.n_moved else bigrams
             proposed = _class_bigrams(recounted, classes, n_classes)
             if _likelihood(proposed) > _likelihood(moves) + 1e-6:
-                assignment, bigrams, moves = proposal, recounted, proposed
-            elif (proposal.agg(F.sum("moved")).first()[0] or 0) > 1:
+                labels, bigrams, moves = proposal, recounted, proposed
+            elif proposal.n_moved > 1:
                 batches += [(low, (low + high) / 2), ((low + high) / 2, high)]
         classes = _exchange_in_turn(bigrams, classes, label_of_unit[in_turn], n_classes, 1)
         moves = _class_bigrams(bigrams, classes, n_classes)
-        if np.array_equal(moves, before):
+        if _likelihood(moves) - before <= search.tolerance * moves.sum():
             break
-    return graph.vocabulary(assignment, classes), moves
+    return labels, classes, moves
+
+
+def gain_bounds(
+    moves: np.ndarray,
+    homes: np.ndarray,
+    outgoing: np.ndarray,
+    incoming: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
+    """Upper bounds on :func:`move_gains` that take only two matrix products.
+
+    When a count n changes by d, n log n rises by at most d log n + d + d^2 / n. The changes sum to
+    zero, and each cell's has at most three parts, whose squares bound its own when tripled.
+    """
+    amounts, each = np.column_stack([outgoing, incoming, loops]), np.arange(len(homes))
+    lines = np.maximum(np.vstack([moves.T, moves, moves.diagonal()]), 1)
+    sizes = np.outer(outgoing.sum(axis=1) + loops, np.log(np.maximum(moves.sum(axis=1), 1)))
+    slopes, bends = amounts @ np.log(lines) - 2 * sizes, (amounts * amounts) @ (3 / lines)
+    bounds = slopes + bends + (bends[each, homes] - slopes[each, homes])[:, None]
+    bounds[each, homes] = 0
+    return bounds
 
 
 def move_gains(
@@ -157,16 +201,23 @@ def move_gains(
 
 
 def _exchange_batch(
-    moves: np.ndarray, classes: np.ndarray, seed: int, low: float, high: float, block: Block
+    moves: np.ndarray,
+    min_gain: float,
+    seed: int,
+    low: float,
+    high: float,
+    word_ids: np.ndarray,
+    homes: np.ndarray,
+    *contexts: np.ndarray,
 ) -> np.ndarray:
-    """A block's labels once the words that draw a lot from ``low`` to ``high`` have moved."""
-    labels, best = block.labels(), []
-    for homes, *around in block.contexts(classes, len(moves)):
-        gains = move_gains(moves, homes, *around)[:, 1:]
-        best.append(np.where(gains.max(axis=1) > 1e-6, 1 + gains.argmax(axis=1), homes))
-    lots = block.lots(seed) if high - low < 1 else low
-    in_batch = (0 < labels) & (labels < len(moves)) & (low <= lots) & (lots < high)
-    return np.where(in_batch, np.concatenate(best), labels)
+    """The classes of some words, once those that draw a lot from ``low`` to ``high`` have moved."""
+    lots = (word_ids.astype(np.uint64) * np.uint64(2 * seed + 1) * _GOLDEN_STEP >> 11) / 2.0**53
+    least, chosen = min_gain + 1e-6, homes.copy()
+    may_gain = gain_bounds(moves, homes, *contexts)[:, 1:].max(axis=1) > least
+    if len(tried := np.flatnonzero(may_gain & (homes > 0) & (low <= lots) & (lots < high))):
+        gains = move_gains(moves, homes[tried], *[part[tried] for part in contexts])[:, 1:]
+        chosen[tried] = np.where(gains.max(axis=1) > least, 1 + gains.argmax(axis=1), homes[tried])
+    return chosen
 
 
 def _overlap(
