@@ -68,6 +68,12 @@ def test_top_k_of_few_rows_no_rows_and_huge_components(session):
         top_k_inner_products(huge, huge, 1)
 
 
+def test_an_outlier_that_meets_no_large_component_is_scored(session):
+    rows = embeddings(session, [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1e15]), (3, [-1.0, 1e300])])
+    found = top_k_inner_products(rows, rows.where("vec_id = 0"), 5)
+    assert sorted(found.collect()) == [(0, 1, 1, 32_768), (0, 2, 2, 0), (0, 3, 3, -65_536)]
+
+
 def test_probing_every_part_is_exact_through_ties_and_odd_rows(session):
     vectors = awkward_vectors()
     rows = embeddings(session, [*vectors.items(), *UNUSABLE, (20, vectors[20])])

@@ -34,7 +34,8 @@ def top_k_inner_products(
     A query meets every row but the one with its own id, and gets all of them if they are fewer
     than ``k``. Ties go to the smaller id. Null ids and vectors with null or non-finite components
     take no part, a repeated id counts once, and short or empty vectors are padded with zeros.
-    Empty tables give no rows. Components so large that scores might overflow raise ValueError.
+    Other columns are not read, and empty tables give no rows. Large components do no harm, unless
+    the terms of an actual score add up to 2^61 or more; that raises ValueError.
     """
     if k < 1 or buckets < 2:
         raise ValueError("k must be at least 1 and buckets at least 2")
@@ -42,9 +43,13 @@ def top_k_inner_products(
     asked = _quantized(queries, scale).withColumnRenamed("vec_id", "query_id")
     # By the Cauchy-Schwarz inequality, with room for rounding.
     bound = math.ceil(_longest(rows) * _longest(asked) * (1 + 1e-9))
+    number_type = np.float64 if bound < _EXACT_IN_DOUBLES else np.int64
+    if bound >= _MAX_SCORE:
+        # An outlier need not meet a large component of any query, so one more pass finds out.
+        reaches = tiling.apply(rows, asked, _reach, "reach double")
+        bound = math.ceil((reaches.agg(F.max("reach")).first()[0] or 0) * (1 + 1e-9))
     if bound >= _MAX_SCORE:
         raise ValueError("The inner products may not fit in 64 bits; use a smaller scale")
-    number_type = np.float64 if bound < _EXACT_IN_DOUBLES else np.int64
 
     # Each query still lacks `wanted` results, all with scores in [low, low + span).
     state = asked.withColumns({"low": F.lit(-bound).cast("long"), "wanted": F.lit(k).cast("long")})
@@ -70,6 +75,12 @@ def _longest(rows: DataFrame) -> float:
     return rows.agg(F.sqrt(F.max(squares))).first()[0] or 0.0
 
 
+def _reach(tile: Tile) -> list:
+    """The greatest sum of the magnitudes of a score's terms."""
+    queries, rows = (np.abs(side.astype(float)) for side in (tile.query_vectors, tile.vectors))
+    return [[np.where(tile.is_own(), 0, queries @ rows.T).max()]]
+
+
 def _narrowed(state: DataFrame, histograms: DataFrame) -> DataFrame:
     """Move each query's range to the bucket in which its last result lies."""
     from_top = Window.partitionBy("query_id").orderBy(F.desc("low"))
