@@ -100,6 +100,22 @@ def test_a_few_probes_find_the_neighbours_in_clustered_data(session):
     assert len(truth.intersection(found.collect())) >= 0.9 * len(truth)
 
 
+def test_further_levels_keep_the_rows_scanned_from_growing_with_the_table(session):
+    scanned = []
+    for n_rows in (1000, 8000):
+        chance = np.random.default_rng(3)
+        points = chance.normal(size=(n_rows // 20, 8)).repeat(20, axis=0)
+        points = directions(points + 0.1 * chance.normal(size=points.shape))
+        rows = embeddings(session, list(enumerate(points.tolist())))
+        index = PartitionIndex.build(rows, sample_size=256, part_size=150)
+        probes, queries = index.probes_for(5, recall=0.95), rows.where("vec_id % 10 = 0")
+        found = set(index.search(queries, 5, probes).select("query_id", "vec_id").collect())
+        truth = [(n, key) for n in range(0, n_rows, 10) for key in np.argsort(-points @ points[n])[1:6]]
+        assert len(found.intersection(truth)) >= 0.9 * len(truth) and index.rows.count() == n_rows
+        scanned.append(index.rows_scanned(queries, probes))
+    assert index.levels and scanned[1] < 2 * scanned[0]
+
+
 def test_parts_are_balanced_and_cut_few_edges():
     points = directions(np.random.default_rng(2).normal(size=(1000, 4)))
     neighbours = neighbour_graph(points, 8)

@@ -3,10 +3,14 @@
 Every row is stored in the part that a classifier finds most probable. A query visits its several
 most probable parts, whose rows are ranked by their exact cosine. How many parts it takes to reach
 a given recall depends on the data, so the index measures that against brute force.
+
+Parts that are still large are cut again in the same way, each by a classifier of its own that a
+task learns from a sample of that part. A query descends these levels with a beam of its most
+probable parts. So a part's size is bounded, and the levels grow with the logarithm of the rows.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,11 +22,14 @@ from zoneflow.llm.routing import Router, rescaled
 from zoneflow.llm.texts import with_computed
 from zoneflow.llm.training import sample_rows
 from zoneflow.llm.vectors import Tile, Tiling, as_matrix, best_per_query, finite_vectors
+from zoneflow.operators.joins import join_lookup
 from zoneflow.workspace import materialize
 
 # More than a matrix product's cosines can be off by rounding.
 _ROUNDING = 1e-12
 _PAIRS_AT_ONCE = 16_384
+_SAMPLED_PER_PART = 32
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -31,12 +38,16 @@ class PartitionIndex:
 
     In indexed rows and in queries alike, null ids and vectors that are null, empty, zero or hold
     a null or non-finite component take no part. A repeated id counts once, and short vectors are
-    padded with zeros. An empty index finds nothing.
+    padded with zeros. Other columns are not read, and an empty index finds nothing.
+
+    ``router`` knows the first level of parts. Each of ``levels`` has a row for each smaller part
+    ``vec_id`` within a ``part``, whose ``vector`` holds the bias and the weights of its class.
     """
 
     rows: DataFrame
     router: Router
     tiling: Tiling
+    levels: tuple[DataFrame, ...] = ()
 
     @classmethod
     def build(
@@ -46,17 +57,30 @@ class PartitionIndex:
         sample_size: int = 8192,
         degree: int = 10,
         tiling: Tiling = Tiling(),
+        part_size: int = 4096,
     ) -> "PartitionIndex":
-        """Learn the parts from at most ``sample_size`` vectors, and index all of them.
+        """Index all vectors. No classifier learns from more than about ``sample_size`` of them.
 
-        By default there are sqrt(rows) / 4 parts, or as many as leave 32 sampled vectors to each.
+        By default the first level has sqrt(rows) / 4 parts, or as many as leave 32 sampled vectors
+        to each. Further levels follow until the parts average at most ``part_size`` rows.
         """
         vectors = materialize(_with_direction(embeddings))
+        n_rows, fan_out = vectors.count(), max(2, sample_size // _SAMPLED_PER_PART)
         if n_parts is None:
-            n_parts = min(math.isqrt(vectors.count()) // 4, sample_size // 32)
+            n_parts = min(math.isqrt(n_rows) // 4, fan_out)
         sample = sample_rows(vectors, F.col("vec_id"), sample_size).toArrow()
         router = Router.fit(as_matrix(sample["vector"]), n_parts, degree)
-        return cls(materialize(_routed(vectors, router, 1).drop("probe")), router, tiling)
+        rows = materialize(_routed(vectors, router, 1).drop("probe", "log_p"))
+        index, n_parts, n_before = cls(rows, router, tiling), router.n_parts, 0
+        # Copies of one vector cannot be cut apart, so a level may add no part.
+        while n_rows > n_parts * part_size and n_parts > n_before:
+            index = index._deepened(part_size, fan_out, sample_size, degree)
+            n_parts, n_before = index.n_parts(), n_parts
+        return index
+
+    def n_parts(self) -> int:
+        """The number of parts on the last level."""
+        return self.levels[-1].count() if self.levels else self.router.n_parts
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` largest cosines in ``probes`` parts.
@@ -65,11 +89,18 @@ class PartitionIndex:
         and ties go to the smaller id. If the smallest parts together hold too few rows, more are
         visited, so a query gets fewer than ``k`` results only from an index that small.
         """
-        sizes = dict(self.rows.groupBy("part").count().collect())
-        smallest_first = sorted(sizes.get(part, 0) for part in range(self.router.n_parts))
-        probes = max(probes, 1 + int(np.searchsorted(np.cumsum(smallest_first), k + 1)))
-        asked = _with_direction(queries).withColumnRenamed("vec_id", "query_id")
-        return self._nearest(self.rows, _routed(asked, self.router, probes), k)
+        sizes = self.rows.groupBy("part").count()
+        smallest = [size for _, size in sizes.orderBy("count").take(k + 1)]
+        filled = self.levels[0] if self.levels else sizes
+        n_empty = self.router.n_parts - filled.select("part").distinct().count()
+        probes = max(probes, n_empty + 1 + int(np.searchsorted(np.cumsum(smallest), k + 1)))
+        return self._nearest(self.rows, self._probed(_as_queries(queries), probes), k)
+
+    def rows_scanned(self, queries: DataFrame, probes: int) -> float:
+        """How many rows a query is compared with, on average."""
+        visited = self._probed(_as_queries(queries), probes).select("query_id", "part")
+        sized = join_lookup(visited, self.rows.groupBy("part").count(), ["part"])
+        return sized.selectExpr("nvl(sum(count) / count(DISTINCT query_id), 0)").first()[0]
 
     def recall_by_probes(self, k: int, n_queries: int = 512) -> np.ndarray:
         """The share of true ``k`` nearest neighbours that 1, 2, ... probes find.
@@ -82,9 +113,9 @@ class PartitionIndex:
         truth = self._nearest(self.rows.withColumns(anywhere), trial.withColumns(anywhere), k)
         # At most n_queries * k rows.
         homes = self.rows.select("vec_id", "part").join(F.broadcast(truth), "vec_id")
-        found = homes.join(_routed(trial, self.router, self.router.n_parts), ["query_id", "part"])
+        found = homes.join(self._probed(trial, self.n_parts()), ["query_id", "part"])
         per_probe = dict(found.groupBy("probe").count().collect())
-        hits = np.cumsum([per_probe.get(probe, 0) for probe in range(self.router.n_parts)])
+        hits = np.bincount([0, *per_probe], [0, *per_probe.values()]).cumsum()
         return hits / hits[-1] if per_probe else np.ones(len(hits))
 
     def probes_for(self, k: int, recall: float) -> int:
@@ -92,8 +123,59 @@ class PartitionIndex:
         return 1 + int(np.searchsorted(self.recall_by_probes(k), recall))
 
     def _nearest(self, rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-        fields = "query_id long, vec_id long, score double"
-        return best_per_query(self.tiling.apply(rows, queries, partial(_rerank, k=k), fields), k)
+        return best_per_query(self.tiling.apply(rows, queries, partial(_rerank, k=k), _FOUND), k)
+
+    def _probed(self, queries: DataFrame, probes: int) -> DataFrame:
+        beam = _routed(queries, self.router, probes)
+        for level in self.levels:
+            beam = _descended(beam, level, probes).join(queries, "query_id")
+        return beam
+
+    def _deepened(
+        self, part_size: int, fan_out: int, sample_size: int, degree: int
+    ) -> "PartitionIndex":
+        """The index with one more level, which aims at parts of half of ``part_size``."""
+
+        def learn(sample: pa.Table) -> pa.Table:
+            part, n_smaller = sample["part"][0].as_py(), sample["n_smaller"][0].as_py()
+            weights = Router.fit(as_matrix(sample["vector"]), n_smaller, degree).weights
+            smaller = part * fan_out + np.arange(weights.shape[1])
+            classes = np.roll(weights, 1, axis=0).T.tolist()
+            return pa.table({"part": [part] * len(smaller), "vec_id": smaller, "vector": classes})
+
+        n_smaller = F.least(F.lit(fan_out), F.ceil(2 * F.col("count") / part_size))
+        sizes = self.rows.groupBy("part").count().withColumn("n_smaller", n_smaller)
+        draw = F.shiftrightunsigned(F.xxhash64("vec_id", "part"), 11) / 2.0**53
+        level = materialize(
+            join_lookup(self.rows, materialize(sizes), ["part"])
+            .where(draw * F.col("count") < sample_size)
+            .groupBy("part")
+            .applyInArrow(learn, "part long, vec_id long, vector array<double>")
+        )
+        asking = self.rows.selectExpr("vec_id AS query_id", "vector", "part", "0D AS log_p")
+        homes = _descended(asking, level, 1).selectExpr("query_id AS vec_id", "part")
+        rows = materialize(self.rows.drop("part").join(homes, "vec_id"))
+        level = level.join(homes.selectExpr("part AS vec_id").distinct(), "vec_id")
+        return replace(self, rows=rows, levels=(*self.levels, materialize(level)))
+
+
+def _descended(beam: DataFrame, level: DataFrame, probes: int) -> DataFrame:
+    """``(query_id, probe, part, log_p)``: the most probable smaller parts of a query's parts."""
+
+    def route(tile: Tile) -> list:
+        router = Router(np.roll(tile.vectors.T, -1, axis=0))
+        best, log_p = router.likeliest(tile.query_vectors, probes)
+        log_p += tile.per_query("log_p")[:, None]
+        askers = np.repeat(tile.per_query("query_id"), best.shape[1])
+        return [askers, tile.ids[best].ravel(), log_p.ravel()]
+
+    beam = beam.withColumn("part", F.col("part").cast("long"))
+    best = best_per_query(Tiling().apply(level, beam, route, _FOUND), probes)
+    return materialize(best.selectExpr("query_id", "rank - 1 probe", "vec_id part", "score log_p"))
+
+
+def _as_queries(embeddings: DataFrame) -> DataFrame:
+    return _with_direction(embeddings).withColumnRenamed("vec_id", "query_id")
 
 
 def _with_direction(embeddings: DataFrame) -> DataFrame:
@@ -104,11 +186,12 @@ def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
     """One row per vector and each of its most probable parts, with ``probe`` counting from 0."""
 
     def route(batch: pa.Array) -> list:
-        parts = router.ranked_parts(as_matrix(batch))[:, :probes]
-        return [pa.FixedSizeListArray.from_arrays(parts.ravel(), parts.shape[1])]
+        ranked = router.likeliest(as_matrix(batch), probes)
+        return [pa.FixedSizeListArray.from_arrays(own.ravel(), own.shape[1]) for own in ranked]
 
-    routed = with_computed(vectors, route, F.col("vector"), "parts array<int>")
-    return routed.select(*vectors.columns, F.posexplode("parts").alias("probe", "part"))
+    routed = with_computed(vectors, route, F.col("vector"), "parts array<int>, odds array<double>")
+    listed = routed.select("*", F.posexplode("parts").alias("probe", "part"))
+    return listed.selectExpr(*vectors.columns, "probe", "part", "odds[probe] AS log_p")
 
 
 def _rerank(tile: Tile, k: int) -> list:

@@ -57,11 +57,14 @@ class Router:
         """The number of parts."""
         return self.weights.shape[1]
 
-    def ranked_parts(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all parts from the most to the least probable."""
+    def likeliest(self, vectors: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, its most probable parts in order, and their log probabilities."""
         width = min(vectors.shape[1], len(self.weights) - 1)
         logits = directions(vectors)[:, :width] @ self.weights[:width] + self.weights[-1]
-        return np.argsort(-logits, axis=1, kind="stable")
+        logits -= logits.max(axis=1, keepdims=True)
+        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        parts = np.argsort(-logits, axis=1, kind="stable")[:, :n_parts]
+        return parts, np.take_along_axis(logits, parts, axis=1)
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -100,9 +100,9 @@ def best_per_query(found: DataFrame, k: int) -> DataFrame:
 
 
 def _n_blocks(side: DataFrame, block_size: int) -> Column:
-    """How many blocks a row's part needs. The number of parts is a parameter of the index."""
-    sizes = side.groupBy("part").count().collect()
-    crowded = [(part, math.ceil(size / block_size)) for part, size in sizes if size > block_size]
+    """How many blocks a row's part needs. An index keeps all but crowds of copies in one block."""
+    sizes = side.groupBy("part").count().where(F.col("count") > block_size).collect()
+    crowded = [(part, math.ceil(size / block_size)) for part, size in sizes]
     if not crowded:
         return F.lit(1)
     return F.nvl(F.create_map(*map(F.lit, chain.from_iterable(crowded)))[F.col("part")], F.lit(1))
