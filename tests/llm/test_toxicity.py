@@ -1,6 +1,10 @@
 """The toxicity model on held-out texts. The insults are made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -50,6 +54,57 @@ def test_a_bounded_sample_keeps_the_odds_of_all_labelled_texts(session):
     assert np.mean([row.predicted for row in rows if row.doc_id % 10]) < 0.02
 
 
+def test_margins_equal_those_of_a_plain_kneser_ney_model(session):
+    def tokens_of(text):
+        return ["", "", *re.findall(r"[^\W_]+", text.lower()), ""]
+
+    def split(counts, backoff):
+        own = (counts + backoff) / (counts.sum() + 1)
+        tilt = min(max(own[1] / own[0] * backoff[0] / backoff[1], 1 / limit), limit)
+        tolerated = backoff * [1, tilt] / (backoff @ [1, tilt])
+        trust = 1 / (1 + math.exp(even_evidence - counts @ np.log(own / tolerated)))
+        return trust * own + (1 - trust) * backoff
+
+    texts = labelled_texts(4, 150)
+    labels = frame(session, [(n, toxic) for n, (_, toxic) in enumerate(texts)], LABELS)
+    fitted = ToxicityModel.fit(documents(session, [text for text, _ in texts]), labels)
+    limit, even_evidence = fitted.gate
+
+    trigrams, bigrams, types = (defaultdict(lambda: np.zeros(2)) for _ in range(3))
+    for text, toxic in texts:
+        words = tokens_of(text)
+        for trigram in zip(words, words[1:], words[2:]):
+            trigrams[trigram][toxic] += 1
+    seen, totals = Counter(word for *_, word in trigrams), Counter(t[1:] for t in trigrams)
+
+    def entry(word):
+        return word if seen[word] >= 3 else None
+
+    contexts = Counter(map(entry, seen.elements()))
+    for trigram, counts in trigrams.items():
+        bigrams[trigram[1:]] += counts / counts.sum()
+    for (_, word), counts in bigrams.items():
+        types[entry(word)] += counts / counts.sum()
+    prior = (sum(types.values()) + 1) / (len(bigrams) + 2)
+    splits = {word: split(counts, prior) for word, counts in types.items()} | {None: prior}
+    lower = {word: (types[word].sum() + 0.75) * splits[word] for word in splits}
+    all_lower, upper = sum(lower.values()), defaultdict(dict)
+    for (previous, word), n in totals.items():
+        if n >= 3:
+            upper[entry(previous)][word] = (n - 0.75) * split(bigrams[previous, word], splits[word]) / prior
+
+    def probabilities(previous, word):
+        freed = max(contexts[previous] - sum(part @ prior for part in upper[previous].values()), 0.75)
+        mass = upper[previous].get(word, 0) + freed * lower[word] / all_lower
+        return mass / (sum(upper[previous].values()) + freed)
+
+    unseen = [text for text, _ in labelled_texts(5, 10)] + ["", "never seen blork"]
+    for row in fitted.score(documents(session, unseen)).collect():
+        steps = [probabilities(*pair) for pair in pairwise(map(entry, tokens_of(row.text)[1:]))]
+        margin = sum(math.log(toxic / ordinary) for ordinary, toxic in steps) / (len(steps) + 20)
+        assert row.margin == pytest.approx(margin, abs=1e-5)
+
+
 def test_both_models_are_distributions_in_every_context(model):
     words = np.arange(len(model.models.words) + 1)
     for previous in words[::-20]:

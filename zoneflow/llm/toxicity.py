@@ -6,10 +6,12 @@ the margin into a probability.
 Separately counted models would disagree by chance on most rare expressions, and that noise would
 drown the few words that matter. So the classes share their counts, and an expression's count is
 split unevenly only as far as the evidence goes: a bigram backs off to the split of its last word,
-and a word to the split of the whole sample.
+and a word to the split of the whole sample. How much evidence it takes is chosen by
+cross-validation on the training texts.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,16 +37,26 @@ FOLDS = 5
 
 # Expressions seen less often get no entry of their own; their counts go to the shared backoff.
 _MIN_COUNT = 3
-# Topics and languages tilt the odds of harmless words too, so only a greater factor is evidence.
-_TOLERATED_TILT = 2.0
-# The log-likelihood ratio at which an expression's own split and the backoff's weigh the same.
-_EVEN_EVIDENCE = 6.0
 # Added to a text's length, so that one word of a very short text does not make an extreme margin.
 _LENGTH_PRIOR = 20
 
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
+class Gate(NamedTuple):
+    """When an expression's count is split by its own occurrences rather than as its backoff's.
+
+    Topics and languages tilt the odds of harmless words too, so only a factor above
+    ``tolerated_tilt`` is evidence. At ``even_evidence`` nats of it, both splits weigh the same.
+    """
+
+    tolerated_tilt: float
+    even_evidence: float
+
+
+GATES = tuple(Gate(tilt, evidence) for tilt in (1, 2, 4) for evidence in (2, 4, 8, 16))
+
+
 @dataclass(frozen=True)
 class _Counts:
     """Counts of the sample, each indexed by expression, fold and class (ordinary, toxic).
@@ -64,19 +76,19 @@ class _Counts:
 class KneserNeyPair:
     """Interpolated Kneser-Ney models of both classes, from the counts of some folds."""
 
-    def __init__(self, counts: _Counts, folds: np.ndarray):
+    def __init__(self, counts: _Counts, folds: np.ndarray, gate: Gate):
         self.words, size = counts.words, len(counts.words) + 1
         continuations, bigrams = folds @ counts.continuations, folds @ counts.bigrams
         totals = continuations.sum(axis=0) + 1
         prior = totals / totals.sum()
-        word_split = _split(continuations, prior)
+        word_split = _split(continuations, prior, gate)
         word_split[-1] = prior
         lower = (continuations.sum(axis=1, keepdims=True) + DISCOUNT) * word_split
         self._lower = lower / lower.sum(axis=0)
 
         # Dividing by the prior scales each class's part of a count up to the size of the sample.
         discounted = np.maximum(bigrams.sum(axis=1) - DISCOUNT, 0)
-        upper = discounted[:, None] * _split(bigrams, word_split[counts.seconds]) / prior
+        upper = discounted[:, None] * _split(bigrams, word_split[counts.seconds], gate) / prior
         context_counts = (folds @ counts.occurrences).sum(axis=1)
         freed = np.maximum(context_counts - np.bincount(counts.firsts, discounted, size), DISCOUNT)
         kept = np.column_stack([np.bincount(counts.firsts, column, size) for column in upper.T])
@@ -94,7 +106,10 @@ class KneserNeyPair:
     def margins(self, texts: pa.Array) -> np.ndarray:
         """By how many nats per token the toxic model explains each text better."""
         tokens = _plain_tokens(texts)
-        words = positions_in(tokens.flatten(), self.words)
+        return self.margins_of_words(positions_in(tokens.flatten(), self.words), tokens)
+
+    def margins_of_words(self, words: np.ndarray, tokens: pa.ListArray) -> np.ndarray:
+        """:meth:`margins` for texts whose tokens are numbered already."""
         ordinary, toxic = self.probabilities(np.roll(words, 1), words).T
         lengths = tokens.value_lengths().to_numpy() + _LENGTH_PRIOR
         return sum_per_text(np.log(toxic / ordinary), tokens) / lengths
@@ -102,9 +117,10 @@ class KneserNeyPair:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the line that turns their margin into log odds."""
+    """The two language models, their gate, and the line that turns their margin into log odds."""
 
     models: KneserNeyPair
+    gate: Gate
     slope: float
     intercept: float
 
@@ -117,21 +133,26 @@ class ToxicityModel:
         At most about ``bytes_per_class`` of whole, distinct texts are used per class, which bounds
         the model that goes to every task. Other and null labels are ignored. The logistic curve
         is fitted to cross-validated margins, and each class weighs as much as all its distinct
-        texts, sampled or not. With one class or none, all texts score alike.
+        texts, sampled or not. Of :data:`GATES`, the one with the least cross-validated log loss is
+        taken. With one class or none, all texts score alike.
         """
         label = F.col("toxic").cast("int")
         marks = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
         sample = sample_texts(docs, bytes_per_class, marks)
         sample = materialize(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))))
         counts = _count(sample)
-        slope, intercept = _calibrate(_held_out_margins(sample, counts), _class_sizes(docs, marks))
-        return cls(KneserNeyPair(counts, np.ones(FOLDS)), slope, intercept)
+        known, margins = _cross_validated_margins(sample, counts)
+        class_sizes = _class_sizes(docs, marks)
+        curves = [_calibrate(known, under_gate, class_sizes) for under_gate in margins.T]
+        (_, slope, intercept), gate = min(zip(curves, GATES))
+        return cls(KneserNeyPair(counts, np.ones(FOLDS), gate), gate, slope, intercept)
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add ``margin``, the probability ``score``, and ``predicted``: 1 from ``threshold`` on.
 
         Every row is kept, only ``text`` is looked at, and equal texts score alike. A null text is
-        empty, and an empty text is scored by its end token.
+        empty, and an empty text is scored by its end token. A very long text is scored whole.
+        Columns with the names of the results are replaced, so rename an earlier ``score`` first.
         """
         models, slope, intercept = self.models, self.slope, self.intercept
 
@@ -210,31 +231,38 @@ def _by_fold(cells: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(cells).fill_null(0).to_numpy().reshape(-1, FOLDS, 2)
 
 
-def _split(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+def _split(counts: np.ndarray, backoff: np.ndarray, gate: Gate) -> np.ndarray:
     """Each class's share of each expression: its own if that differs clearly, else ``backoff``."""
     own = (counts + backoff) / (counts.sum(axis=1, keepdims=True) + 1)
     tilt = own / backoff
-    tolerated = backoff * np.clip(tilt / tilt[:, :1], 1 / _TOLERATED_TILT, _TOLERATED_TILT)
+    tolerated = backoff * np.clip(tilt / tilt[:, :1], 1 / gate.tolerated_tilt, gate.tolerated_tilt)
     tolerated /= tolerated.sum(axis=1, keepdims=True)
     evidence = (counts * np.log(own / tolerated)).sum(axis=1, keepdims=True)
-    trust = sigmoid(evidence - _EVEN_EVIDENCE)
+    trust = sigmoid(evidence - gate.even_evidence)
     return trust * own + (1 - trust) * backoff
 
 
-def _held_out_margins(sample: DataFrame, counts: _Counts) -> pa.Table:
-    """``(label, margin)`` for each sampled text, under the models of the other folds."""
+def _cross_validated_margins(sample: DataFrame, counts: _Counts) -> tuple[np.ndarray, np.ndarray]:
+    """Each sampled text's label, and its margin for each gate under the models of other folds."""
 
     def score_by_fold(batch: pa.StructArray) -> list:
-        folds, margins = batch.field("fold").to_numpy(), np.zeros(len(batch))
+        folds, margins = batch.field("fold").to_numpy(), np.zeros((len(batch), len(GATES)))
         for fold in np.unique(folds):
-            models, own = KneserNeyPair(counts, 1.0 - np.eye(FOLDS)[fold]), folds == fold
-            margins[own] = models.margins(batch.field("text").filter(own))
-        return [margins]
+            tokens = _plain_tokens(batch.field("text").filter(folds == fold))
+            words = positions_in(tokens.flatten(), counts.words)
+            for at, gate in enumerate(GATES):
+                models = KneserNeyPair(counts, 1.0 - np.eye(FOLDS)[fold], gate)
+                margins[folds == fold, at] = models.margins_of_words(words, tokens)
+        return [pa.FixedSizeListArray.from_arrays(margins.ravel(), len(GATES))]
 
     # In this order, most batches need the models of one fold only.
     by_fold, texts = sample.sortWithinPartitions("fold"), F.struct("fold", "text")
-    scored = with_computed(by_fold, score_by_fold, texts, "margin double").select("label", "margin")
-    return scored.toArrow().sort_by([("label", "ascending"), ("margin", "ascending")])
+    scored = with_computed(by_fold, score_by_fold, texts, "margins array<double>")
+    scored = scored.select("label", "margins").toArrow()
+    labels = scored["label"].to_numpy()
+    margins = pc.list_flatten(scored["margins"]).to_numpy().reshape(-1, len(GATES))
+    order = np.lexsort([*margins.T, labels])
+    return labels[order], margins[order]
 
 
 def _class_sizes(docs: DataFrame, marks: DataFrame) -> np.ndarray:
@@ -245,14 +273,15 @@ def _class_sizes(docs: DataFrame, marks: DataFrame) -> np.ndarray:
     return np.array([sizes.get(0, 0), sizes.get(1, 0)])
 
 
-def _calibrate(held_out: pa.Table, class_sizes: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose softened labels keep them finite.
+def _calibrate(
+    labels: np.ndarray, margins: np.ndarray, class_sizes: np.ndarray
+) -> tuple[float, float, float]:
+    """Log loss, slope and intercept by Platt scaling, whose softened labels keep them finite.
 
     The classes are sampled at different rates, so a text weighs as many as it stands for.
     """
-    labels, margins = held_out["label"].to_numpy(), held_out["margin"].to_numpy()
     n_ordinary, n_toxic = class_sizes
-    flat = 0.0, float(np.log((n_toxic + 1) / (n_ordinary + 1)))
+    flat = np.inf, 0.0, float(np.log((n_toxic + 1) / (n_ordinary + 1)))
     if not (n_ordinary and n_toxic and margins.std()):
         return flat
     targets = np.where(labels, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
@@ -261,4 +290,6 @@ def _calibrate(held_out: pa.Table, class_sizes: np.ndarray) -> tuple[float, floa
     slope, intercept = minimize(
         lambda line: weighted @ (sigmoid(inputs @ line) - targets), np.zeros(2), steps=600, rate=0.3
     )
-    return (float(slope / margins.std()), float(intercept)) if slope > 0 else flat
+    log_odds = inputs @ [slope, intercept]
+    loss = weighted[1] @ (np.logaddexp(0, log_odds) - targets * log_odds)
+    return (float(loss), float(slope / margins.std()), float(intercept)) if slope > 0 else flat
