@@ -108,3 +108,11 @@ def test_overlapping_spans_count_code_points_and_always_stay(session):
     assert [[span[:3] for span in row.spans] for row in found] == [[("email", 2, 22), ("ip", 2, 10)]] * 2
     assert untrained.redact(docs).first().text == "😀 [EMAIL] é"
     assert untrained.find(documents(session, [])).collect() == []
+
+
+def test_votes_count_on_a_corpus_without_names_and_look_alikes_stay(session, data_root):
+    fitted = PiiDetector.fit(session.read.parquet(str(data_root / "sf0.1" / "documents.parquet")))
+    look_alikes = ["it is 4111111111111112 now", "it is 4111 1111 1111 1112 now"]
+    texts = ["Dear Maria Schmidt, hello", *look_alikes, "word " * 400_000 + "me@example.org"]
+    redacted = [row.text for row in fitted.redact(documents(session, texts)).orderBy("doc_id").collect()]
+    assert redacted == ["[NAME], hello", *look_alikes, "word " * 400_000 + "[EMAIL]"]

@@ -1,8 +1,9 @@
 """Find and redact personal data by weak supervision (Ratner et al., "Data programming", 2016).
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. From the counts
-of their voting patterns, expectation-maximisation estimates how reliable each is. The resulting
-soft labels train a logistic span classifier, so no text has to be labelled by hand.
+of their voting patterns, expectation-maximisation estimates how reliable each is on each kind of
+span. The resulting soft labels train a logistic span classifier, so no text has to be labelled by
+hand. The classifier starts from the weighted vote, so a vote that training never saw still counts.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.pii_candidates import Span, candidates, replace_spans
-from zoneflow.llm.pii_labelers import LABELERS, N_FEATURES, Mention
+from zoneflow.llm.pii_candidates import KINDS, Span, candidates, replace_spans
+from zoneflow.llm.pii_labelers import LABELERS, N_FEATURES, Mention, vote_feature
 from zoneflow.llm.texts import unused_name, whole_text, with_computed
 from zoneflow.llm.training import minimize, sample_rows, sigmoid
 from zoneflow.workspace import materialize
@@ -31,9 +32,9 @@ _SPANS = "spans array<struct<kind string, start int, end int, is_base boolean, s
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """The estimated reliability of each labeler, and the weights of the span classifier."""
+    """The estimated reliability of each labeler by kind, and the weights of the classifier."""
 
-    reliabilities: dict[str, float]
+    reliabilities: dict[str, dict[str, float]]
     weights: np.ndarray
 
     @classmethod
@@ -42,24 +43,30 @@ class PiiDetector:
 
         Mentions that are alike in votes and features count once, so that copies do not outvote
         the rest. All of them inform the reliabilities, and at most ``max_examples`` train the
-        classifier. A corpus without candidates gives a detector of base spans only.
+        classifier. Without any candidate, all labelers are trusted alike.
         """
-        fields = "mentions array<struct<votes array<tinyint>, features array<int>>>"
+        fields = "mentions array<struct<kind string, votes array<tinyint>, features array<int>>>"
         mentions = with_computed(docs.select("text"), _describe, whole_text(), fields)
         mentions = materialize(mentions.select(F.inline("mentions")).distinct())
-        # At most 3 ** len(LABELERS) rows.
-        patterns = mentions.groupBy("votes").count().toArrow()
-        reliabilities = estimate_reliabilities(_votes(patterns), patterns["count"].to_numpy())
+        # At most 3 ** len(LABELERS) rows for each kind.
+        patterns = mentions.groupBy("kind", "votes").count().toArrow()
         sample = sample_rows(mentions, F.struct("votes", "features"), max_examples).toArrow()
-        weights = _fit_classifier(sample["features"], posteriors(_votes(sample), reliabilities))
-        names = [labeler.__name__ for labeler in LABELERS]
-        return cls(dict(zip(names, reliabilities.tolist())), weights)
+        reliabilities, voted, soft_labels = {}, np.zeros(N_FEATURES), np.zeros(len(sample))
+        for kind in KINDS:
+            own, is_own = patterns.filter(pc.field("kind") == kind), pc.equal(sample["kind"], kind)
+            trust = estimate_reliabilities(_votes(own), own["count"].to_numpy())
+            soft_labels[is_own.to_numpy()] = posteriors(_votes(sample.filter(is_own)), trust)
+            for at, log_odds in enumerate(_log_odds(trust)):
+                voted[[vote_feature(kind, at, vote) for vote in (1, -1)]] = log_odds, -log_odds
+            reliabilities[kind] = {f.__name__: float(share) for f, share in zip(LABELERS, trust)}
+        return cls(reliabilities, _fit_classifier(sample["features"], soft_labels, voted))
 
     def find(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``spans``: all base spans, and the others whose ``score`` reaches ``threshold``.
 
         Positions count code points from 0, the end excluded. Spans are ordered by start and then
-        by kind, and may overlap. Every row is kept; a null or empty text has no spans.
+        by kind, and may overlap. Every row is kept; a null or empty text has no spans, and a very
+        long one is searched whole. An earlier column ``spans`` is replaced.
         """
         kernel = partial(_find, weights=self.weights, threshold=threshold)
         return with_computed(docs, kernel, whole_text(), _SPANS)
@@ -99,7 +106,7 @@ def _log_odds(probability):
 
 def _describe(texts: pa.Array) -> list:
     mentions = ([Mention.of(text, span) for span in candidates(text)] for text in texts.to_pylist())
-    return [[[(mention.votes(), mention.features()) for mention in own] for own in mentions]]
+    return [[[(one.span.kind, one.votes, one.features()) for one in own] for own in mentions]]
 
 
 def _accepted(text: str, weights: np.ndarray, threshold: float) -> dict[Span, float]:
@@ -130,16 +137,19 @@ def _votes(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["votes"]).to_numpy().reshape(-1, len(LABELERS))
 
 
-def _fit_classifier(features: pa.ChunkedArray, soft_labels: np.ndarray) -> np.ndarray:
-    """Logistic regression on sparse features, as a departure from the prior."""
+def _fit_classifier(
+    features: pa.ChunkedArray, soft_labels: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Logistic regression on sparse features, regularised towards the weights ``start``."""
     example = pc.list_parent_indices(features.combine_chunks()).to_numpy()
     used, feature = np.unique(pc.list_flatten(features).to_numpy(), return_inverse=True)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         sums = np.bincount(example, weights[feature], len(soft_labels))
         errors = sigmoid(_log_odds(PRIOR) + sums) - soft_labels
-        return np.bincount(feature, errors[example], len(used)) + _WEIGHT_DECAY * weights
+        pull = _WEIGHT_DECAY * (weights - start[used])
+        return np.bincount(feature, errors[example], len(used)) + pull
 
-    weights = np.zeros(N_FEATURES)
-    weights[used] = minimize(gradient, np.zeros(len(used)), steps=200, rate=0.1)
+    weights = start.copy()
+    weights[used] = minimize(gradient, start[used], steps=200, rate=0.1)
     return weights

@@ -7,10 +7,11 @@ all the time: how far each is trusted is estimated from how they agree.
 import re
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
-from zoneflow.llm.pii_candidates import Span, digits_of, passes_luhn
+from zoneflow.llm.pii_candidates import KINDS, Span, digits_of, passes_luhn
 
-N_FEATURES = 1 << 16
+_N_HASHED = 1 << 16
 
 _CONTEXT_CHARACTERS = 40
 _CUE_WORDS = 3
@@ -85,24 +86,30 @@ class Mention:
         after = text[span.end : span.end + _CONTEXT_CHARACTERS]
         return cls(span, text[span.start : span.end], before, after)
 
+    @cached_property
     def votes(self) -> list[int]:
         """The vote of each of :data:`LABELERS`."""
         return [int(labeler(self)) for labeler in LABELERS]
 
     def features(self) -> list[int]:
-        """Hashed features. Beside the votes they hold shape and context, which reach further."""
+        """The votes, and hashed features of shape and context, which reach further."""
         kind = self.span.kind
         shape = re.sub(r"[^\W\d]+", "a", re.sub(r"\d", "9", self.value))
         names = [
             "bias",
             f"kind {kind}",
             f"shape {shape}",
-            *(f"vote {number} {vote}" for number, vote in enumerate(self.votes()) if vote),
             *(f"holds {kind} {word}" for word in _words(self.value)),
             *(f"follows {kind} {word}" for word in _words(self.before)[-2:]),
             *(f"precedes {kind} {word}" for word in _words(self.after)[:1]),
         ]
-        return [zlib.crc32(name.encode()) % N_FEATURES for name in names]
+        votes = (vote_feature(kind, at, vote) for at, vote in enumerate(self.votes) if vote)
+        return [*votes, *(zlib.crc32(name.encode()) % _N_HASHED for name in names)]
+
+
+def vote_feature(kind: str, labeler: int, vote: int) -> int:
+    """The feature that stands for one labeler's vote on one kind. No hashed feature shares it."""
+    return _N_HASHED + 2 * (KINDS.index(kind) * len(LABELERS) + labeler) + (vote > 0)
 
 
 def strict_format(mention: Mention) -> int:
@@ -120,7 +127,10 @@ def usual_shape(mention: Mention) -> int:
         return -1
     if (shape := _USUAL_SHAPES.get(mention.span.kind)) is None:
         return 0
-    return 1 if shape.fullmatch(mention.value) else -(mention.span.kind != "phone")
+    if not shape.fullmatch(mention.value):
+        return -(mention.span.kind != "phone")
+    # Look-alikes have the usual shape too, so it says nothing once the check has failed.
+    return strict_format(mention) >= 0
 
 
 def inside_a_code(mention: Mention) -> int:
@@ -170,6 +180,7 @@ LABELERS = (
     announcing_word,
     beside_a_unit,
 )
+N_FEATURES = _N_HASHED + 2 * len(KINDS) * len(LABELERS)
 
 
 def _words(text: str) -> list[str]:
