@@ -131,7 +131,8 @@ def test_gains_of_moves_equal_those_of_recounting():
     for (word, target), gain in np.ndenumerate(gains):
         moved = np.where(words == word, target, homes)
         assert gain == pytest.approx(likelihood(moved) - likelihood(homes), abs=1e-8)
-    assert (gains <= gain_bounds(moves, homes, others @ members, others.T @ members, loops) + 1e-9).all()
+    contexts = np.column_stack([others @ members, others.T @ members, loops])
+    assert (gains <= gain_bounds(moves, homes, contexts)).all()
 
 
 def test_labels_that_are_joined_are_counted_like_those_that_are_broadcast(spark):
@@ -148,8 +149,8 @@ def test_labels_that_are_joined_are_counted_like_those_that_are_broadcast(spark)
         signatures[second] += count * (0 if first == second else 100 * len(first))
     assert np.array_equal(corpus.label_bigrams(labels, 5, 5), expected)
 
-    def sign(word_ids, homes, outgoing, incoming, loops):
-        return loops + outgoing @ (10 + np.arange(5)) + incoming @ (100 * np.arange(5))
+    def sign(word_ids, homes, contexts):
+        return contexts @ [*(10 + np.arange(5)), *(100 * np.arange(5)), 1]
 
     signed = corpus.words.join(corpus.per_word(corpus.relabel(labels, np.arange(5), 5, sign)), "word_id")
     assert dict(signed.select("word", "label").collect()) == signatures

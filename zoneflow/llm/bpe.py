@@ -72,7 +72,8 @@ class BytePairCodec:
 
         With the offsets, any run of tokens decodes to a known stretch of ``text``. Every row is
         kept; a null or empty text has no tokens. The names of special tokens are ordinary text.
-        Of equal pairs, the leftmost merges first.
+        Of equal pairs, the leftmost merges first. A very long text is encoded whole, an empty table
+        stays empty, and columns with the names of the results are replaced.
         """
         return with_computed(docs, self.encode_batch, whole_text(), _TOKENS)
 

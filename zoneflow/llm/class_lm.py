@@ -27,8 +27,15 @@ from zoneflow.workspace import materialize, session_settings
 # Added to every count, including that of the unknown word.
 SMOOTHING = 0.5
 
-# Each step of the fit is stored, so its shuffle files need not wait for the garbage collector.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Each step is stored, so its shuffle files need not wait for the garbage collector. And a join on
+# words need not sort them, if Spark finds every partition of the vocabulary small enough to hash.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Whole multiples of this add up alike in any order, so equal texts tie exactly.
+_GAIN_UNIT = 2.0**-34
 
 _PARTIAL_SCORES = (
     "n_tokens long, n_known long, log_counts double, log_classes double, "
@@ -94,7 +101,7 @@ class _TaskTables:
         guesses, steps, learnt = texts.flatten()
         classes = guesses.flatten().to_numpy().copy()
         starts = offsets_of(guesses.value_lengths().to_numpy())[:-1]
-        slots, known = (field.to_numpy() for field in learnt.flatten().flatten())
+        slots, known = np.divmod(learnt.flatten().to_numpy(), 1 << 32)
         classes[np.repeat(starts, learnt.value_lengths().fill_null(0).to_numpy()) + slots] = known
 
         ends, n_ends = steps.flatten().to_numpy().copy(), steps.value_lengths().to_numpy()
@@ -133,7 +140,7 @@ class ClassLanguageModel:
         known words in its group.
         At most ``common_words`` words are sent to every task; this does not affect the scores.
         """
-        with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        with session_settings(docs.sparkSession, _STEP_SETTINGS):
             corpus = CodedCorpus(docs.select(whole_text()))
             seeds = corpus.words.where(F.col("word_id").between(1, seed_words)).toArrow()
             units = WordUnits(seeds.sort_by("word_id")["word"].to_pylist(), endings)
@@ -176,17 +183,18 @@ class ClassLanguageModel:
             .select("row", "slot", "entry.*")
             .join(self.vocabulary, "word")
             .groupBy("row")
-            # Decimal sums do not depend on the order of their terms, so equal texts tie exactly.
             .agg(
                 F.sum("repeats").alias("found"),
-                F.sum(gain.cast("decimal(24,12)")).alias("gain"),
-                F.collect_list(F.struct("slot", "word_class")).alias("learnt"),
+                F.sum(F.rint(gain / _GAIN_UNIT).cast("long")).alias("gain"),
+                F.expr("collect_list(shiftleft(bigint(slot), 32) + word_class) AS learnt"),
             )
         )
+        with session_settings(docs.sparkSession, _STEP_SETTINGS):
+            rare = materialize(rare)
         steps = F.struct("guesses", "open_steps", "learnt")
         joined = partial.drop("rare").join(rare, "row", "left")
         joined = with_computed(joined, self._tables.open_scores, steps, "log_open double")
-        log_counts = F.col("log_counts") + F.zeroifnull("gain").cast("double")
+        log_counts = F.col("log_counts") + F.zeroifnull("gain") * _GAIN_UNIT
         log_total = float(np.log10(self.n_tokens + SMOOTHING * (self.n_words + 1)))
         score = log_counts + F.col("log_classes") + F.col("log_open")
         return joined.select(

@@ -22,7 +22,7 @@ from zoneflow.operators.joins import broadcast_limit
 from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize, stored_for_now
 
-_TOKENS_PER_RUN = 4_000_000
+_TOKENS_PER_RUN, _TOKENS_AT_ONCE = 4_000_000, 50_000
 # The class counts of so many words are laid out densely at a time.
 _WORDS_AT_ONCE = 1024
 # There are more pages only if the cluster has more cores, or if a page would have more words.
@@ -58,7 +58,10 @@ class CodedCorpus:
         with stored_for_now(coded) as parts:
             listed = parts.where("word IS NOT NULL")
             counts = listed.groupBy("word").agg(F.sum("count").alias("count"))
-            ranked = number_rows(counts, [F.col("word") != END, F.desc("count"), "word"], "rank")
+            # One number settles nearly all comparisons, which is far faster than sorting by words.
+            rarity = F.pmod(F.xxhash64("word"), F.lit(1 << 16)) - F.shiftleft("count", 16)
+            counts = materialize(counts.withColumn("rarity", F.when(F.col("word") != END, rarity)))
+            ranked = number_rows(counts, ["rarity", "word"], "rank")
             self.words = materialize(ranked.selectExpr("word", "count", "rank - 1 AS word_id"))
 
             n_words, n_cores = self.words.count(), self._spark.sparkContext.defaultParallelism
@@ -81,6 +84,11 @@ class CodedCorpus:
         pages = labelled.groupBy((F.col("word_id") % self._n_pages).alias("page"))
         return self._stored(pages.agg(in_order.alias("labels"), F.expr("0L AS moved")))
 
+    def translated(self, labels: Labels, new_label: np.ndarray) -> Labels:
+        """Replace each label by its entry in ``new_label``."""
+        entries = F.expr(f"transform(labels, old -> array({', '.join(map(str, new_label))})[old])")
+        return self._stored(labels.pages.withColumn("labels", entries))
+
     def per_word(self, labels: Labels) -> DataFrame:
         """``(word_id, label)``."""
         listed = labels.pages.selectExpr("page", "posexplode(labels) AS (slot, label)")
@@ -89,11 +97,11 @@ class CodedCorpus:
     def label_bigrams(self, labels: Labels, size: int, below: int) -> np.ndarray:
         """How often each of ``size`` labels follows each other, where one is under ``below``."""
         n_pages = min(self._n_pages, size)
+        firsts = _cell(np.arange(size), size, n_pages)
 
         def cells(_: np.ndarray, found: np.ndarray) -> np.ndarray:
-            following = np.roll(found, -1)
-            wanted = np.minimum(found, following) < below
-            return _cell(np.arange(size), size, n_pages)[found[wanted]] + following[wanted]
+            own, following = found[1:-1], found[2:]
+            return (firsts[own] + following)[np.minimum(own, following) < below]
 
         def total(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page, _, summed, counts = _add_up(rows)
@@ -107,16 +115,16 @@ class CodedCorpus:
         return bigrams
 
     def relabel(self, labels: Labels, classes: np.ndarray, size: int, choose: Callable) -> Labels:
-        """Give words the labels ``choose(word ids, labels, outgoing, incoming, loops)``.
+        """Give words the labels ``choose(word ids, labels, contexts)``.
 
-        These count the ``classes`` of the labels after and before each word, and apart from them
-        its bigrams with itself. Words with a label from ``size`` up keep it, uncounted.
+        A word's context counts the ``classes`` of the labels after it, those before it, and apart
+        from them its bigrams with itself. Labels from ``size`` up stay, and are not counted.
         """
         n_pages, width = self._n_pages, 2 * size + 1
 
         def cells(tokens: np.ndarray, found: np.ndarray) -> np.ndarray:
-            at = np.flatnonzero(found < size)
-            words, after = tokens[at], (at + 1) % len(tokens)
+            at = 1 + np.flatnonzero(found[1:-1] < size)
+            words, after = tokens[at], at + 1
             first = _cell(words, width, n_pages)
             outgoing = np.where(tokens[after] == words, 2 * size, classes[found[after]])
             incoming = first + size + classes[found[at - 1]]
@@ -130,9 +138,8 @@ class CodedCorpus:
                 around = np.zeros((_WORDS_AT_ONCE, width))
                 around.ravel()[summed[low:high] - width * start] = counts[low:high]
                 free = np.flatnonzero(before[start : start + _WORDS_AT_ONCE] < size)
-                slots, around = start + free, around[free]
-                contexts = around[:, :size], around[:, size:-1], around[:, -1]
-                chosen[slots] = choose(slots * n_pages + page, before[slots], *contexts)
+                slots = start + free
+                chosen[slots] = choose(slots * n_pages + page, before[slots], around[free])
             moved = int((chosen != before).sum())
             yield pa.record_batch({"page": [page], "labels": [chosen], "moved": [moved]})
 
@@ -150,22 +157,31 @@ class CodedCorpus:
         return Labels(pages, self._spark.sparkContext.broadcast(head), n_moved)
 
     def _partial_sums(self, labels: Labels, cells_of: Callable) -> DataFrame:
-        """For each run and page, the counts of the cells ``cells_of(tokens, their labels)``."""
+        """For each run and page, the counts of the cells ``cells_of(tokens, their labels)``.
+
+        That is given a stretch of tokens at a time, with one more on either side as context.
+        """
         head = labels.head
 
-        def summed(runs: pa.Table | pa.RecordBatch, tail: pa.Table | None = None) -> pa.Table:
-            rows = []
-            for packed in runs["tokens"]:
-                tokens = _unpacked(packed.as_py())
-                found = head.value.take(tokens, mode="clip").astype(np.int32)
+        def stretches(tokens: np.ndarray, tail: pa.Table | None) -> Iterator[np.ndarray]:
+            for start in range(0, len(tokens) - 2, _TOKENS_AT_ONCE):
+                some = tokens[start : start + _TOKENS_AT_ONCE + 2]
+                found = head.value.take(some, mode="clip").astype(np.int64)
                 if tail is not None:
-                    tail, in_tail = tail.sort_by("word_id"), tokens >= len(head.value)
-                    places = np.searchsorted(tail["word_id"].to_numpy(), tokens[in_tail])
+                    in_tail = some >= len(head.value)
+                    places = np.searchsorted(tail["word_id"].to_numpy(), some[in_tail])
                     found[in_tail] = tail["label"].to_numpy()[places]
-                cells, counts = np.unique(cells_of(tokens, found), return_counts=True)
-                pages, cells = cells >> _CELL_BITS, cells & (1 << _CELL_BITS) - 1
-                for low, high in pairwise(np.flatnonzero(np.diff(pages, prepend=-1, append=-1))):
-                    rows.append(_sums_row(pages[low], cells[low:high], counts[low:high]))
+                yield cells_of(some, found)
+
+        def summed(runs: pa.Table | pa.RecordBatch, tail: pa.Table | None = None) -> pa.Table:
+            rows, tail = [], None if tail is None else tail.sort_by("word_id").combine_chunks()
+            for packed in runs["tokens"]:
+                cells = stretches(np.pad(_unpacked(packed.as_py()), 1, "wrap"), tail)
+                cells, counts = np.unique(np.concatenate(list(cells)), return_counts=True)
+                bounds = np.flatnonzero(np.diff(cells >> _CELL_BITS, prepend=-1, append=-1))
+                for low, high in pairwise(bounds):
+                    page, own = cells[low] >> _CELL_BITS, slice(low, high)
+                    rows.append(_sums_row(page, cells[own] - (page << _CELL_BITS), counts[own]))
             return pa.Table.from_pylist(rows)
 
         def summed_in_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +211,9 @@ def _code_runs(batches: Iterable[pa.RecordBatch], tokens_per_run: int) -> Iterat
         )
         yield from words.to_batches(max_chunksize=65_536)
         yield pa.RecordBatch.from_pylist([{"run": run, "tokens": _packed(slots)}], words.schema)
+    # Workers are reused, and Arrow's pool would keep the memory that the words took.
+    encoded = words = None
+    pa.default_memory_pool().release_unused()
 
 
 def _token_runs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.DictionaryArray]:

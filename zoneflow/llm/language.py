@@ -116,7 +116,8 @@ class LanguageIdentifier:
 
         Every row is kept, and only ``text`` is looked at. Ties go to the language that sorts
         first. A text that is null or has no letter is ``und`` with score 0 and null bits, and so
-        is any text if no language was learnt.
+        is any text if no language was learnt. A very long text is scored whole. Columns with the
+        names of the results are replaced, so rename an earlier ``score`` first.
         """
         kernel = partial(_identify, trees=self.trees, order=self.order)
         fields = "lang_pred string, score double, bits_per_byte double"

@@ -55,6 +55,8 @@ class Mix:
         ``weights`` maps sources to weights (others get 0), or is a cycle that is dealt to the
         sources in code point order, null last. No target exceeds ``max_epochs`` times its source's
         size; the excess is shared again by weight. A source gives its target to the nearest word.
+
+        A very long text counts with all its words. No other column is read, whatever its name.
         """
         if block_words < 1 or volume < 0 or max_epochs <= 0:
             raise ValueError("block_words and max_epochs must be positive, and volume not negative")

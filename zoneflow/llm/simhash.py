@@ -46,6 +46,8 @@ def near_duplicate_groups(
     smallest ``doc_id`` that links reach; it is null only if all those ids are. ``leads`` marks the
     rows with that id and, should it have several, its least fingerprint. Texts without words link
     like any others. ``page_size`` bounds a task's share of the search and does not affect results.
+
+    A very long text is hashed whole. Other columns are not read, and an empty table gives no rows.
     """
     prints = materialize(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"))
     ordered = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "fingerprint")

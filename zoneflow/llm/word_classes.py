@@ -101,7 +101,8 @@ def exchange_words(
     ones above all. So these, the single units, take turns, and a batch of the others is kept only
     if the recounted likelihood rises. Otherwise its halves are tried one after the other.
     """
-    unit_bigrams = corpus.label_bigrams(corpus.label_words(units.of), len(units), len(units))
+    labels = corpus.label_words(units.of)
+    unit_bigrams = corpus.label_bigrams(labels, len(units), len(units))
     start = exchange_clustering(unit_bigrams, n_classes)
 
     # A word's label is its class, but each of those that take turns has a higher one to itself.
@@ -115,7 +116,7 @@ def exchange_words(
         counted[size:, size:] = unit_bigrams[np.ix_(in_turn, in_turn)]
         return counted
 
-    labels = corpus.label_words(lambda words: label_of_unit[units.of(words)])
+    labels = corpus.translated(labels, label_of_unit)
     bigrams = _class_bigrams(unit_bigrams, label_of_unit, len(classes) - 1)
     moves = _class_bigrams(bigrams, classes, n_classes)
     for seed in range(search.max_passes):
@@ -137,23 +138,21 @@ def exchange_words(
     return labels, classes, moves
 
 
-def gain_bounds(
-    moves: np.ndarray,
-    homes: np.ndarray,
-    outgoing: np.ndarray,
-    incoming: np.ndarray,
-    loops: np.ndarray,
-) -> np.ndarray:
+def gain_bounds(moves: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """Upper bounds on :func:`move_gains` that take only two matrix products.
 
     When a count n changes by d, n log n rises by at most d log n + d + d^2 / n. The changes sum to
     zero, and each cell's has at most three parts, whose squares bound its own when tripled.
     """
-    amounts, each = np.column_stack([outgoing, incoming, loops]), np.arange(len(homes))
+    amounts, each = contexts.astype(np.float32), np.arange(len(homes))
     lines = np.maximum(np.vstack([moves.T, moves, moves.diagonal()]), 1)
-    sizes = np.outer(outgoing.sum(axis=1) + loops, np.log(np.maximum(moves.sum(axis=1), 1)))
-    slopes, bends = amounts @ np.log(lines) - 2 * sizes, (amounts * amounts) @ (3 / lines)
-    bounds = slopes + bends + (bends[each, homes] - slopes[each, homes])[:, None]
+    # Each occurrence is counted once on either side, or both at once in a bigram with itself.
+    sides = np.append(np.ones(2 * len(moves)), 2).astype(np.float32)
+    slopes = np.log(lines) - np.outer(sides, np.log(np.maximum(moves.sum(axis=1), 1)))
+    bounds = amounts @ slopes.astype(np.float32)
+    bends = (amounts * amounts) @ (3.01 / lines).astype(np.float32)
+    rounding = 1e-3 * (amounts @ sides)
+    bounds += bends + (bends[each, homes] - bounds[each, homes] + rounding)[:, None]
     bounds[each, homes] = 0
     return bounds
 
@@ -208,14 +207,15 @@ def _exchange_batch(
     high: float,
     word_ids: np.ndarray,
     homes: np.ndarray,
-    *contexts: np.ndarray,
+    contexts: np.ndarray,
 ) -> np.ndarray:
     """The classes of some words, once those that draw a lot from ``low`` to ``high`` have moved."""
     lots = (word_ids.astype(np.uint64) * np.uint64(2 * seed + 1) * _GOLDEN_STEP >> 11) / 2.0**53
     least, chosen = min_gain + 1e-6, homes.copy()
-    may_gain = gain_bounds(moves, homes, *contexts)[:, 1:].max(axis=1) > least
+    may_gain = gain_bounds(moves, homes, contexts)[:, 1:].max(axis=1) > least
     if len(tried := np.flatnonzero(may_gain & (homes > 0) & (low <= lots) & (lots < high))):
-        gains = move_gains(moves, homes[tried], *[part[tried] for part in contexts])[:, 1:]
+        outgoing, incoming = np.hsplit(contexts[tried, :-1], 2)
+        gains = move_gains(moves, homes[tried], outgoing, incoming, contexts[tried, -1])[:, 1:]
         chosen[tried] = np.where(gains.max(axis=1) > least, 1 + gains.argmax(axis=1), homes[tried])
     return chosen
 
