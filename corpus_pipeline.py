@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, learns what it needs from ``docs`` alone, and is stored
 before the next one reads it. All but the last return the columns they were given, whatever those
-are called. An empty table passes through as an empty table.
+are called. Very long texts are processed whole, and an empty table passes through as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
