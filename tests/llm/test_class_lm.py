@@ -149,11 +149,14 @@ def test_labels_that_are_joined_are_counted_like_those_that_are_broadcast(spark)
         signatures[second] += count * (0 if first == second else 100 * len(first))
     assert np.array_equal(corpus.label_bigrams(labels, 5, 5), expected)
 
-    def sign(word_ids, homes, contexts):
+    def sign(homes, contexts):
         return contexts @ [*(10 + np.arange(5)), *(100 * np.arange(5)), 1]
 
-    signed = corpus.words.join(corpus.per_word(corpus.relabel(labels, np.arange(5), 5, sign)), "word_id")
-    assert dict(signed.select("word", "label").collect()) == signatures
+    signed = corpus.relabel(labels, np.arange(5), 5, lambda word_ids: word_ids % 3 != 2, sign)
+    rows = corpus.words.join(corpus.per_word(signed), "word_id").collect()
+    assert len(rows) == len(signatures)
+    assert all(r.label == (len(r.word) if r.word_id % 3 == 2 else signatures[r.word]) for r in rows)
+    assert corpus.relabel(labels, np.arange(5), 5, lambda word_ids: word_ids < 0, sign).n_moved == 0
 
 
 def test_the_search_ends_at_its_pass_limit_or_tolerance(session, monkeypatch):

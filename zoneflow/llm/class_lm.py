@@ -75,7 +75,7 @@ class _TaskTables:
         pairs, pair_at, repeats = np.unique(pairs, return_inverse=True, return_counts=True)
         text_of, word_of = np.divmod(pairs, len(words))
         rare = pa.StructArray.from_arrays([words.take(word_of), repeats], ["word", "repeats"])
-        units = self.units.of(words)[word_of]
+        units = self.units.of(rare.field("word"))
         mixes = units - len(self.units) + len(self.log_steps)
         guesses = np.where(units < self.units.n_singles, 0, mixes)
         offsets = offsets_of(np.bincount(text_of, minlength=len(texts)))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from zoneflow.llm.texts import END, limit_batches, tokenize, with_computed
 from zoneflow.operators.joins import broadcast_limit
@@ -114,8 +116,10 @@ class CodedCorpus:
             bigrams[slots * n_pages + page, following] = _unpacked(counts)
         return bigrams
 
-    def relabel(self, labels: Labels, classes: np.ndarray, size: int, choose: Callable) -> Labels:
-        """Give words the labels ``choose(word ids, labels, contexts)``.
+    def relabel(
+        self, labels: Labels, classes: np.ndarray, size: int, is_due: Callable, choose: Callable
+    ) -> Labels:
+        """Give the words for whose ids ``is_due`` holds the labels ``choose(labels, contexts)``.
 
         A word's context counts the ``classes`` of the labels after it, those before it, and apart
         from them its bigrams with itself. Labels from ``size`` up stay, and are not counted.
@@ -124,6 +128,7 @@ class CodedCorpus:
 
         def cells(tokens: np.ndarray, found: np.ndarray) -> np.ndarray:
             at = 1 + np.flatnonzero(found[1:-1] < size)
+            at = at[is_due(tokens[at])]
             words, after = tokens[at], at + 1
             first = _cell(words, width, n_pages)
             outgoing = np.where(tokens[after] == words, 2 * size, classes[found[after]])
@@ -132,14 +137,15 @@ class CodedCorpus:
 
         def exchange(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page, before, summed, counts = _add_up(rows)
-            chosen = before.copy()
-            for start in range(0, len(before), _WORDS_AT_ONCE):
-                low, high = summed.searchsorted([width * start, width * (start + _WORDS_AT_ONCE)])
-                around = np.zeros((_WORDS_AT_ONCE, width))
-                around.ravel()[summed[low:high] - width * start] = counts[low:high]
-                free = np.flatnonzero(before[start : start + _WORDS_AT_ONCE] < size)
-                slots = start + free
-                chosen[slots] = choose(slots * n_pages + page, before[slots], around[free])
+            chosen, (owners, columns) = before.copy(), np.divmod(summed, width)
+            # Only words that are due have cells.
+            firsts = _run_bounds(owners)
+            for start in range(0, len(firsts) - 1, _WORDS_AT_ONCE):
+                bounds = firsts[start : start + _WORDS_AT_ONCE + 1]
+                slots, own = owners[bounds[:-1]], slice(bounds[0], bounds[-1])
+                contexts = np.zeros((len(slots), width))
+                contexts[np.arange(len(slots)).repeat(np.diff(bounds)), columns[own]] = counts[own]
+                chosen[slots] = choose(before[slots], contexts)
             moved = int((chosen != before).sum())
             yield pa.record_batch({"page": [page], "labels": [chosen], "moved": [moved]})
 
@@ -161,11 +167,12 @@ class CodedCorpus:
 
         That is given a stretch of tokens at a time, with one more on either side as context.
         """
-        head = labels.head
+        head, page_starts = labels.head, np.arange(self._n_pages + 1) << _CELL_BITS
+        schema = to_arrow_schema(StructType.fromDDL(_SUMS))
 
         def stretches(tokens: np.ndarray, tail: pa.Table | None) -> Iterator[np.ndarray]:
-            for start in range(0, len(tokens) - 2, _TOKENS_AT_ONCE):
-                some = tokens[start : start + _TOKENS_AT_ONCE + 2]
+            for start, end in pairwise([*range(0, len(tokens), _TOKENS_AT_ONCE), len(tokens)]):
+                some = np.r_[tokens[start - 1], tokens[start:end], tokens[end % len(tokens)]]
                 found = head.value.take(some, mode="clip").astype(np.int64)
                 if tail is not None:
                     in_tail = some >= len(head.value)
@@ -176,13 +183,13 @@ class CodedCorpus:
         def summed(runs: pa.Table | pa.RecordBatch, tail: pa.Table | None = None) -> pa.Table:
             rows, tail = [], None if tail is None else tail.sort_by("word_id").combine_chunks()
             for packed in runs["tokens"]:
-                cells = stretches(np.pad(_unpacked(packed.as_py()), 1, "wrap"), tail)
-                cells, counts = np.unique(np.concatenate(list(cells)), return_counts=True)
-                bounds = np.flatnonzero(np.diff(cells >> _CELL_BITS, prepend=-1, append=-1))
-                for low, high in pairwise(bounds):
-                    page, own = cells[low] >> _CELL_BITS, slice(low, high)
-                    rows.append(_sums_row(page, cells[own] - (page << _CELL_BITS), counts[own]))
-            return pa.Table.from_pylist(rows)
+                cells = np.concatenate(list(stretches(_unpacked(packed.as_py()), tail)))
+                cells.sort()
+                for page, (low, high) in enumerate(pairwise(cells.searchsorted(page_starts))):
+                    if len(own := cells[low:high] - page_starts[page]):
+                        firsts = _run_bounds(own)
+                        rows.append(_sums_row(page, own[firsts[:-1]], np.diff(firsts)))
+            return pa.Table.from_pylist(rows, schema)
 
         def summed_in_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for runs in batches:
@@ -264,10 +271,15 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     cells, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(cells, kind="stable")
     cells = cells[order]
-    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    firsts = _run_bounds(cells)[:-1]
     return cells[firsts], np.add.reduceat(counts[order], firsts)
 
 
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values starts, and where the last one ends."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-1) != 0)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Non-negative integers, compressed one byte plane after another."""
     n_planes = 1 + int(values.max()).bit_length() // 8

@@ -14,7 +14,7 @@ from zoneflow.llm.texts import END, positions_in
 
 _ENDING_LENGTH = 3
 # Multiples of the golden ratio spread evenly over the unit interval.
-_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN_STEP = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -99,11 +99,12 @@ def exchange_words(
     The search starts from a clustering of the units. In each pass, every word may move to the class
     that suits its own bigrams best. Words that move at once can spoil each other's gain, frequent
     ones above all. So these, the single units, take turns, and a batch of the others is kept only
-    if the recounted likelihood rises. Otherwise its halves are tried one after the other.
+    if the recounted likelihood rises. Otherwise its halves are tried one after the other, and later
+    passes start from batches of that size.
     """
     labels = corpus.label_words(units.of)
-    unit_bigrams = corpus.label_bigrams(labels, len(units), len(units))
-    start = exchange_clustering(unit_bigrams, n_classes)
+    bigrams = corpus.label_bigrams(labels, len(units), len(units))
+    start = exchange_clustering(bigrams, n_classes)
 
     # A word's label is its class, but each of those that take turns has a higher one to itself.
     unit, size = np.arange(len(units)), n_classes + 1
@@ -113,24 +114,28 @@ def exchange_words(
 
     def recount(labels: Labels) -> np.ndarray:
         counted = corpus.label_bigrams(labels, len(classes), size)
-        counted[size:, size:] = unit_bigrams[np.ix_(in_turn, in_turn)]
+        counted[size:, size:] = bigrams[size:, size:]
         return counted
 
     labels = corpus.translated(labels, label_of_unit)
-    bigrams = _class_bigrams(unit_bigrams, label_of_unit, len(classes) - 1)
+    bigrams = _class_bigrams(bigrams, label_of_unit, len(classes) - 1)
     moves = _class_bigrams(bigrams, classes, n_classes)
+    done = [(0.0, 1.0)]
     for seed in range(search.max_passes):
-        before, batches = _likelihood(moves), [(0.0, 1.0)]
+        before, batches, done = _likelihood(moves), done, []
         while batches:
             low, high = batches.pop()
-            exchange = partial(_exchange_batch, moves, search.min_gain, seed, low, high)
-            proposal = corpus.relabel(labels, classes, size, exchange)
+            is_due = partial(_draws_lot, seed, low, high)
+            choose = partial(_best_classes, moves, search.min_gain)
+            proposal = corpus.relabel(labels, classes, size, is_due, choose)
             recounted = recount(proposal) if proposal.n_moved else bigrams
             proposed = _class_bigrams(recounted, classes, n_classes)
             if _likelihood(proposed) > _likelihood(moves) + 1e-6:
                 labels, bigrams, moves = proposal, recounted, proposed
             elif proposal.n_moved > 1:
                 batches += [(low, (low + high) / 2), ((low + high) / 2, high)]
+                continue
+            done.append((low, high))
         classes = _exchange_in_turn(bigrams, classes, label_of_unit[in_turn], n_classes, 1)
         moves = _class_bigrams(bigrams, classes, n_classes)
         if _likelihood(moves) - before <= search.tolerance * moves.sum():
@@ -199,21 +204,19 @@ def move_gains(
     return gains
 
 
-def _exchange_batch(
-    moves: np.ndarray,
-    min_gain: float,
-    seed: int,
-    low: float,
-    high: float,
-    word_ids: np.ndarray,
-    homes: np.ndarray,
-    contexts: np.ndarray,
+def _draws_lot(seed: int, low: float, high: float, word_ids: np.ndarray) -> np.ndarray:
+    """Whether each word's lot in a pass lies from ``low`` to below ``high``."""
+    lots = word_ids.view(np.uint64) * np.uint64((2 * seed + 1) * _GOLDEN_STEP % 2**64)
+    return (int(low * 2**64) <= lots) & (lots <= int(high * 2**64) - 1)
+
+
+def _best_classes(
+    moves: np.ndarray, min_gain: float, homes: np.ndarray, contexts: np.ndarray
 ) -> np.ndarray:
-    """The classes of some words, once those that draw a lot from ``low`` to ``high`` have moved."""
-    lots = (word_ids.astype(np.uint64) * np.uint64(2 * seed + 1) * _GOLDEN_STEP >> 11) / 2.0**53
+    """Where each word would gain most. Exact gains are worked out only where the bounds allow."""
     least, chosen = min_gain + 1e-6, homes.copy()
     may_gain = gain_bounds(moves, homes, contexts)[:, 1:].max(axis=1) > least
-    if len(tried := np.flatnonzero(may_gain & (homes > 0) & (low <= lots) & (lots < high))):
+    if len(tried := np.flatnonzero(may_gain & (homes > 0))):
         outgoing, incoming = np.hsplit(contexts[tried, :-1], 2)
         gains = move_gains(moves, homes[tried], outgoing, incoming, contexts[tried, -1])[:, 1:]
         chosen[tried] = np.where(gains.max(axis=1) > least, 1 + gains.argmax(axis=1), homes[tried])
@@ -229,8 +232,10 @@ def _overlap(
 
 
 def _class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    members = np.eye(n_classes + 1)[classes]
-    return members.T @ bigrams @ members
+    summed = np.zeros((n_classes + 1, n_classes + 1))
+    for own, following in zip(classes, bigrams):
+        summed[own] += np.bincount(classes, following, n_classes + 1)
+    return summed
 
 
 def _likelihood(moves: np.ndarray) -> float:
