@@ -308,6 +308,70 @@ EXAMPLES = {
         ],
         where="column_name > 'area2'",
     ),
+    "add_area_columns": Example(
+        {}, "climac area2_total area5_total", [("a", 0, None)], where="case_id = 1"
+    ),
+    "area_distribution": Example({}, "value n bar_no", [("Just Seen", 5, 1)]),
+    "join_device_area_stats": Example(
+        {"a": [(CHECK, 0), (CHECK, 30), (CHECK, 60), (LOUNGE, 600)], "b": [(OUT, 0)]},
+        "climac main_total area1_total area2_total area3_first_seen",
+        [("a", 10, 2, None, at(600)), ("b", 0, None, None, None)],
+    ),
+    "filter_ordered_sequence": Example(
+        {
+            "returns": [(CHECK, 0), (SECURITY, 30), (CHECK, 60), (LOUNGE, 90)],
+            "ties": [(CHECK, 0), (SECURITY, 30), (LOUNGE, 30)],
+            "was ahead": [(SECURITY, 0), (CHECK, 30), (SECURITY, 60), (LOUNGE, 90)],
+        },
+        "climac",
+        [("returns",)],
+    ),
+    "fastest_area_paths": Example(
+        {
+            **passing_security(0, 90, 3),
+            **{f"near {n}": [(CHECK, 0), (SECURITY, 60)] for n in range(3)},
+            **{f"slow {n}": [(CHECK, 0), (LOUNGE, 600)] for n in range(3)},
+        },
+        "from_area to_area seconds n_links next_area",
+        [(102, 103, 60, 1, 103), (102, 105, 150, 2, 103), (103, 105, 90, 1, 105)],
+    ),
+    "travel_groups": Example(
+        {name: [((60 * n, y), 30 * n) for n in range(5)] for name, y in zip("abcd", (0, 2, 4, 9))},
+        "climac group_id group_size",
+        [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)],
+    ),
+    "collapse_repeated_pings": Example(
+        {"a": [(CHECK, 0, 15), (SECURITY, 10), (None, 20), (LOUNGE, 30)]},
+        "window_start ping_id n_pings",
+        [(T0, 0, 3), (T0 + 30, 3, 1)],
+    ),
+    "presence_all_areas": Example(
+        {"a": [(DESK, 0), (CHECK, 30), (SECURITY, 60)]},
+        "area_id n_pings arrival_no",
+        [(102, 2, 1), (103, 1, 3), (900, 1, 1)],
+    ),
+    "transitions_all_requests": Example(
+        {name: [(CHECK, 0), (SECURITY, 30), (PIER, end)] for name, end in (("a", 60), ("b", 61))},
+        "request_id climac area_id first_seen",
+        [(1, "a", 103, at(30)), (2, "a", 103, at(30)), (2, "b", 103, at(30))],
+        where="slot = 2",
+    ),
+    "validate_requests": Example(
+        {},
+        "request_id status start_epoch end_epoch route",
+        [(1, "ok", T0, T0 + 60, [102, 103, 106]), (2, "ok", None, None, [102, 103])],
+    ),
+    "compare_transit_periods": Example(
+        {
+            **passing_security(0, 60, 1),
+            **passing_security(DAY, 90, 1),
+            **passing_security(7 * DAY - 10, 500, 1),
+            **passing_security(7 * DAY, 90, 1),
+            **passing_security(8 * DAY, 120, 1),
+        },
+        "n_before n_after median_before median_after slower_share z_score",
+        [(2, 2, 75, 105, 0.875, round(1.5**0.5, 9))],
+    ),
 }
 
 
