@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENT, frame, prose, with_clashes
 from zoneflow.workspace import materialize
@@ -37,6 +39,22 @@ def test_each_stage_takes_effect_on_odd_rows(session):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("simhash_near_dedup", [1, 4]),
+        ("pii_redaction", [1, 2, 2, 3, 4]),
+        ("source_mixing", [4, 4]),
+        ("byte_level_bpe", [1, 2, 2, 3, 4]),
+    ],
+)
+def test_a_stage_alone_takes_null_and_empty_texts(session, name, kept):
+    texts = [(1, None), (2, ""), (2, ""), (3, " \n"), (4, prose(random.Random(1), 40))]
+    docs = with_clashes(frame(session, [(*row, None, None, None) for row in texts], DOCUMENT))
+    rows = dict(corpus_pipeline.STAGES)[name](session, docs, "unused").collect()
+    assert sorted(row.doc_id for row in rows) == kept
+
+
 def test_an_empty_table_passes_through(session, tmp_path):
     frame(session, [], DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(session, str(tmp_path)).collect() == []
