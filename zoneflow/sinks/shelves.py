@@ -7,6 +7,7 @@ not become millions of small files.
 """
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ class ShelvedCaseBook(CaseBook):
         self.store.note_columns(RESULTS, rows.schema)
         held = self._partitions_of([case_id]).where(F.col("case_id") == case_id).first()
         part = held[_PART] if held else str(case_id)
-        with self._locked(part):
+        # Only a shelf is shared with other cases, and so with other writers.
+        with nullcontext() if part == str(case_id) else self._locked(part):
             others = self._partitioned().where(f"{_PART} = '{part}' AND case_id != {case_id}")
             rows = others.unionByName(rows.withColumn(_PART, F.lit(part)), allowMissingColumns=True)
             if held and rows.isEmpty():
@@ -104,7 +106,7 @@ class ShelvedCaseBook(CaseBook):
         laid_out = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, "case_id")
         overwrite_partitions(laid_out, self.store.path(RESULTS), _PART)
 
-    def _locked(self, name: str):
+    def _locked(self, name: str) -> AbstractContextManager:
         return files.locked(self.store.spark, f"{self.store.folder}/_locks/{name}")
 
 
