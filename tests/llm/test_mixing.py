@@ -1,7 +1,9 @@
 """Source mixing: targets by hand, and the promises of the schedule."""
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,9 +57,44 @@ def test_targets_of_very_many_sources(session):
     )
     sizes = {name: int(name) % 11 for name in names}
     weights = {name: (5, 2, 1)[int(name) % 3] for name in names}
-    targets = Mix.plan(docs, (5, 2, 1), 1.5, 2).targets.select("origin.source", "target")
+    planned = Mix.plan(docs, (5, 2, 1), 1.5, 2)
+    targets = planned.targets.select("origin.source", "target")
     expected = reshared(sizes, weights, 1.5 * sum(sizes.values()))
     assert dict(targets.collect()) == pytest.approx(expected)
+    assert dict(planned.usage().select("source", "taken").collect()) == pytest.approx(expected, abs=0.5)
+
+
+def test_sources_stop_at_their_limit_when_more_is_asked_than_they_hold(session):
+    docs = frame(session, [(1, "a b c", "x"), (2, "d", "y"), (3, "e f", "unweighted")], SOURCED)
+    usage = Mix.plan(docs, {"x": 1, "y": 1e-9}, volume=10, max_epochs=2).usage()
+    assert dict(usage.select("source", "taken").collect()) == {"x": 6, "y": 2, "unweighted": 0}
+
+
+def test_the_schedule_is_that_of_dealing_word_by_word(mix):
+    draws = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), "item") for epoch in (0, 1)))
+    items = mix.items.withColumn("draws", draws).collect()
+    queues = []
+    for source in mix.targets.orderBy("source_no").collect():
+        own = [row for row in items if row.origin == source.origin]
+        words = [
+            (row.item, epoch, word)
+            for epoch in (0, 1)
+            for row in sorted(own, key=lambda row: row.draws[epoch])
+            for word in range(row.words)
+        ][: source.quota]
+        queues.append([words[start : start + 16] for start in range(0, len(words), 16)])
+
+    n_blocks = sum(map(len, queues))
+    bits, expected = n_blocks.bit_length(), []
+    bounds = [(so_far << bits) // n_blocks for so_far in accumulate(map(len, queues))]
+    for slot in range(1 << bits):
+        queue = queues[bisect_right(bounds, int(f"{slot:0{bits}b}"[::-1], 2))]
+        block = queue.pop(0) if queue else []
+        for (item, epoch), run in groupby(enumerate(block), key=lambda placed: placed[1][:2]):
+            (position, (*_, first_word)), *rest = run
+            expected.append((slot, position, item, epoch, first_word, 1 + len(rest)))
+    assert not any(queues)
+    assert mix.pieces.orderBy("slot", "position").collect() == expected
 
 
 def test_blocks_are_equal_and_every_prefix_keeps_the_proportions(mix):

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import join_lookup, salted_join
+from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _TEXTS_PER_SALT = 20_000
 _WORDS_PER_PARTITION = 50_000_000
+_SOURCES_PER_STRETCH = 16_384
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -133,7 +135,7 @@ def _origin() -> Column:
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
-    """Add ``source_no`` and ``weight``. The windows over sources see one row for each."""
+    """Add ``source_no``, counted from 0, and ``weight``. No task sorts all the sources."""
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
         values = list(weights.values())
@@ -144,34 +146,40 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         weight = F.lit(values)[F.col("source_no") % len(values)]
     if not values or min(values) < 0:
         raise ValueError("Give at least one weight, and no negative one")
-    number = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return sources.withColumn("source_no", number).withColumn("weight", weight)
+    numbered = number_rows(sources, [source.asc_nulls_last()], "source_no")
+    return numbered.withColumn("source_no", F.col("source_no") - 1).withColumn("weight", weight)
 
 
 def _targets(sources: DataFrame, volume: float, max_epochs: float, block_words: int) -> DataFrame:
-    """Fill all sources to one level of words per weight, except those that are full before.
-
-    Sources fill up in the order of their limit per weight. Supposing that just those before a
-    given one are full yields a level, and the highest of these levels is the true one.
-    """
-    size, weight = F.col("source_size"), F.col("weight")
-    limit = size * float(max_epochs)
-    room = F.try_divide(limit, weight)
-    filling = Window.orderBy(room.asc_nulls_last(), "source_no")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A running sum from the far end; Spark would add up a frame of following rows anew for each.
-    from_here = Window.orderBy(room.desc_nulls_first(), F.desc("source_no"))
-    left_over = volume * F.sum(size).over(everything) - (F.sum(limit).over(filling) - limit)
-    level = F.zeroifnull(F.max("level").over(everything))
+    """Fill all sources to one level of words per weight, except those that are full before."""
+    limit = F.col("source_size") * float(max_epochs)
+    share = F.col("weight") * _fill_level(sources, volume, max_epochs)
     return (
-        sources.withColumn("level", F.try_divide(left_over, F.sum(weight).over(from_here)))
-        .withColumn("target", F.least(limit, weight * level))
+        sources.withColumn("target", F.least(limit, share))
         .withColumn("quota", F.least(F.round("target"), F.floor(limit)).cast("long"))
         .withColumn("n_blocks", F.ceil(F.col("quota") / block_words))
-        .drop("level")
     )
 
 
+def _fill_level(sources: DataFrame, volume: float, max_epochs: float) -> float:
+    """Share what the full sources leave among the others, until no further one fills up.
+
+    This is Newton's method on a concave function, so it rises to the exact level in a few passes.
+    A pass returns two rows of integer sums per distinct weight, the same under any partitioning.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("source_size") * float(max_epochs) <= F.col("weight") * level
+        groups = sources.groupBy("weight", is_full.alias("is_full"))
+        groups = groups.agg(F.count("*").alias("n"), F.sum("source_size").alias("words")).collect()
+        open_weight = math.fsum(group.weight * group.n for group in groups if not group.is_full)
+        wanted = volume * sum(group.words for group in groups)
+        left_over = wanted - max_epochs * sum(group.words for group in groups if group.is_full)
+        if not open_weight or left_over / open_weight <= level:
+            return level
+        level = left_over / open_weight
+
+
 def _blocks(
     items: DataFrame, targets: DataFrame, epochs: int, block_words: int, seed: int
 ) -> DataFrame:
@@ -214,11 +222,14 @@ def _slots(targets: DataFrame) -> DataFrame:
     point = sum(F.shiftleft(F.shiftright(slot, i).bitwiseAND(1), bits - 1 - i) for i in range(bits))
     points = targets.sparkSession.range(1 << bits).toDF("slot").withColumn("point", point)
 
-    so_far = F.sum("n_blocks").over(Window.orderBy("source_no")).cast("decimal(19)")
-    shares = targets.where("n_blocks > 0").withColumn("so_far", so_far).selectExpr(
-        "source_no",
-        f"(so_far - n_blocks) * {1 << bits} div {n_blocks} AS low",
-        f"so_far * {1 << bits} div {n_blocks} - 1 AS high",
+    stretch = F.expr(f"source_no div {_SOURCES_PER_STRETCH}")
+    takers = targets.where("n_blocks > 0").select("source_no", "n_blocks")
+    shares = materialize(
+        _with_sum_before(takers, [], stretch, ["source_no"], F.col("n_blocks")).selectExpr(
+            "source_no",
+            f"CAST(before AS DECIMAL(19)) * {1 << bits} div {n_blocks} AS low",
+            f"CAST(before + n_blocks AS DECIMAL(19)) * {1 << bits} div {n_blocks} - 1 AS high",
+        )
     )
     # Coarse cells turn the look-up of a point among the ranges into an equi-join.
     cells = F.explode(F.sequence(F.shiftright("low", coarse), F.shiftright("high", coarse)))
