@@ -2,13 +2,23 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, with_clashes
 from zoneflow.llm.plans import URL_RULES
-from zoneflow.llm.urls import UrlFilter, UrlRule, character_entropy, label_by_host_words
+from zoneflow.llm.urls import (
+    SPAM_WORDS,
+    UrlFilter,
+    UrlRule,
+    character_entropy,
+    label_by_host_words,
+    lexical_features,
+    split_by_host,
+)
 
 LABELLED = "url string, blocked boolean"
 
@@ -82,3 +92,83 @@ def test_entropy_and_word_list_labels(session):
     assert entropies == pytest.approx([0, 0, math.log2(2), 1.5])
     labelled = label_by_host_words(pages(session, ["http://top-CASINO7.example", "http://roads.example/ads"]))
     assert [row.blocked for row in labelled.orderBy(F.desc("url")).collect()] == [True, False]
+
+
+def random_urls(n: int) -> list[str | None]:
+    chance = random.Random(2)
+    hosts = ["example.net", "a.Example.com", "badexample.com", "net", "b.org", "x-ads7.é.org", ""]
+    parts = ["/", "/en/", "/de/", "/fr/", "Poker", "?", "a=1", "&", ";", "#", "%20", "@", "://", "é"]
+    tails = ("".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(n))
+    urls = [chance.choice(["http://", "://", ""]) + chance.choice(hosts) + tail for tail in tails]
+    return urls + [case[0] for case in CASES]
+
+
+def host_and_path(url: str | None) -> tuple[str, str]:
+    rest = (url or "").partition("://")[2].partition("#")[0].partition("?")[0]
+    host, slash, path = rest.partition("/")
+    return host.encode().lower().decode(), slash + path
+
+
+def plain_features(url: str) -> list[float]:
+    def listed(text: str) -> int:
+        return len(set(re.findall("[a-z]+", text.encode().lower().decode())) & set(SPAM_WORDS))
+
+    def filled(text: str, separator: str) -> int:
+        return sum(map(bool, text.split(separator)))
+
+    def entropy(text: str) -> float:
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    (host, path), query = host_and_path(url), url.partition("#")[0].partition("?")[2]
+    return [
+        *map(listed, (host, path)),
+        *map(len, (url, host, path, query, host.rpartition(".")[2])),
+        *(filled(host, "."), filled(path, "/"), filled(query.replace(";", "&"), "&")),
+        *(host.count("-"), url.count("%") + url.count("@")),
+        *(sum(map(text.count, "0123456789")) / max(len(text), 1) for text in (url, host)),
+        *map(entropy, (url, host)),
+    ]
+
+
+def test_all_features_equal_plain_python(session):
+    features = F.array([feature.cast("double") for feature in lexical_features().values()])
+    for url, found in pages(session, random_urls(400)).select("url", features).collect():
+        assert found == pytest.approx(plain_features(url or ""), abs=1e-9), url
+
+
+def test_rules_equal_trying_each_one(session, untrained):
+    def fits(rule: UrlRule, host: str, path: str) -> bool:
+        return (host == rule.host or host.endswith("." + rule.host)) and path.startswith(rule.path)
+
+    rows = untrained.judge(pages(session, random_urls(2000)), URL_RULES).collect()
+    for row in rows:
+        host, path = host_and_path(row.url)
+        fitting = [(str(rule), rule.verdict) for rule in URL_RULES if fits(rule, host, path)]
+        decision = max(fitting, key=lambda fit: len(fit[0]), default=(None, "allow"))
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, *decision)
+    assert {row.rule for row in rows} == {None, *map(str, URL_RULES)}
+
+
+def test_held_out_hosts_are_judged_rightly_beside_one_huge_host(session, untrained):
+    crowd = [(f"https://portal.example/item?a={number}&b=2", False) for number in range(600)]
+    labelled = frame(session, labelled_urls(0, 600), LABELLED)
+    training, held_out = split_by_host(labelled)
+    hosts = [{host_and_path(row.url)[0] for row in part.collect()} for part in (training, held_out)]
+    assert hosts[0].isdisjoint(hosts[1]) and training.count() + held_out.count() == 600
+
+    fitted = UrlFilter.fit(training.union(frame(session, crowd, LABELLED)), n_trees=4, watch_words=[])
+    report = fitted.evaluate(held_out).first()
+    assert sum(report[:4]) == held_out.distinct().count()
+    assert report.caught > 20 and report.precision > 0.95 and report.recall > 0.95
+    assert fitted.importances()["host_watch_words"] == 0
+    assert sum(fitted.importances().values()) == pytest.approx(1)
+    assert untrained.evaluate(labelled.limit(0)).first() == (0, 0, 0, 0, None, None)
+    assert untrained.importances() == {}
+
+
+def test_a_hyphen_is_no_sign_of_spam_although_only_spam_hosts_had_one(session, data_root):
+    crawled = session.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
+    fitted = UrlFilter.fit(label_by_host_words(crawled))
+    expected = {"free-news": "allow", "www.cheap-books": "allow", "casino": "block", "viagra": "block"}
+    judged = fitted.judge(pages(session, [f"https://{name}.example.com/en/1" for name in expected]))
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == list(expected.values())

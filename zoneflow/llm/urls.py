@@ -1,11 +1,12 @@
 """Allow or block URLs: by explicit rules first, and else by gradient-boosted trees.
 
-Parsing, features and the trees all run in the JVM, and no page content is read.
+Parsing, features and the trees all run in the JVM, and no page content is read. A host's URLs tend
+to share one label, so all hosts weigh about the same in training, and tests hold out whole hosts.
 """
 
 import string
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,6 +28,7 @@ SPAM_WORDS = (
 # A suffix's block rate is drawn to the overall rate as if by this many more URLs.
 _SUFFIX_PRIOR = 20
 _TRAINING_ROWS_PER_TASK = 20_000
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,48 @@ class UrlRule:
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """``(url, blocked)``, to learn from where no one has labelled URLs: is a host word listed?"""
-    host_words = F.split("host", "[^a-z]+")
-    blocked = F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked")
+    blocked = (_count_listed(F.col("host"), words) > 0).alias("blocked")
     return _parsed(pages.select("url")).select("url", blocked)
 
 
+def split_by_host(labelled: DataFrame, fold: int = 0, of: int = 4) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn from and those to test on, such that no host of a ``url`` is in both."""
+    is_held_out = F.crc32(_host().cast("binary")) % of == fold
+    return labelled.where(~is_held_out), labelled.where(is_held_out)
+
+
+def lexical_features(watch_words: Sequence[str] = SPAM_WORDS) -> dict[str, Column]:
+    """What the trees see of the column ``url`` besides the statistics of its suffix, by name."""
+
+    def count(text: Column, pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
+    def digit_ratio(text: Column) -> Column:
+        return count(text, "[0-9]") / F.greatest(F.length(text), F.lit(1))
+
+    url, host, path = _url(), _host(), _path()
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    # Of equally good splits a tree takes the first, so the most telling features lead.
+    return {
+        "host_watch_words": _count_listed(host, watch_words),
+        "path_watch_words": _count_listed(_lowered(path), watch_words),
+        "url_length": F.length(url),
+        "host_length": F.length(host),
+        "path_length": F.length(path),
+        "query_length": F.length(query),
+        "suffix_length": F.length(_suffix(host)),
+        "host_depth": count(host, r"[^.]+"),
+        "path_depth": count(path, r"[^/]+"),
+        "parameters": count(query, r"[^&;]+"),
+        "host_hyphens": count(host, "-"),
+        "escapes": count(url, "[%@]"),
+        "url_digit_ratio": digit_ratio(url),
+        "host_digit_ratio": digit_ratio(host),
+        "url_entropy": character_entropy(url),
+        "host_entropy": character_entropy(host),
+    }
+
+
 @dataclass(frozen=True)
 class UrlFilter:
     """Trees over lexical features, and the statistics of each host suffix that they use."""
@@ -59,15 +98,22 @@ class UrlFilter:
     trees: GBTClassificationModel | None
     suffixes: DataFrame
     block_rate: float
+    watch_words: Sequence[str]
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_examples: int = 100_000, n_trees: int = 15, depth: int = 4
+        cls,
+        labelled: DataFrame,
+        max_examples: int = 100_000,
+        n_trees: int = 15,
+        depth: int = 4,
+        watch_words: Sequence[str] = SPAM_WORDS,
     ) -> "UrlFilter":
         """Learn from ``url`` and ``blocked``; rows with a null are ignored and repeats count once.
 
         The suffix statistics cover all rows, and the trees see at most ``max_examples``. Without
         examples of both kinds there are no trees, and every URL scores the share of blocked ones.
+        The lower-case ``watch_words`` are only counted; the labels decide whether they matter.
         """
         examples = labelled.select("url", F.col("blocked").cast("double").alias("label"))
         examples = materialize(_parsed(examples.dropna().distinct()))
@@ -79,14 +125,20 @@ class UrlFilter:
                 smoothed.alias("suffix_block_rate"),
             )
         )
+        untrained = cls(None, suffixes, block_rate, tuple(watch_words))
         sample = materialize(sample_rows(examples, F.struct("url", "label"), max_examples))
         if sample.select("label").distinct().count() < 2:
-            return cls(None, suffixes, block_rate)
+            return untrained
         n_tasks = 1 + min(n_examples, max_examples) // _TRAINING_ROWS_PER_TASK
-        featured = _with_features(sample.repartition(n_tasks), suffixes, block_rate)
-        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-        with cached(featured.select("label", "features")) as training:
-            return cls(learner.fit(training), suffixes, block_rate)
+        # Powers of two add up without rounding, in whatever order.
+        weights = sample.groupBy("host").agg(F.expr("pow(0.5, round(log2(count(*)))) AS weight"))
+        weighted = join_lookup(sample, weights, ["host"]).repartition(n_tasks, "url")
+        learner = GBTClassifier(
+            maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0, weightCol="weight"
+        )
+        featured = untrained._with_features(weighted).select("label", "weight", "features")
+        with cached(featured) as training:
+            return replace(untrained, trees=learner.fit(training))
 
     def judge(
         self, pages: DataFrame, rules: Iterable[UrlRule] = (), threshold: float = 0.5
@@ -96,13 +148,9 @@ class UrlFilter:
         The longest fitting rule decides, and of two equally long ones the block. Without one,
         ``rule`` is null and the URL is blocked if the trees' ``score`` is above ``threshold``.
         A URL that is null or has no ``://`` has an empty host and path, and is scored like any.
+        A very long URL is read whole, other columns are not read, and no pages give no rows.
         """
-        parsed = _parsed(pages.select("page_id", "url"))
-        if self.trees is None:
-            scored = parsed.withColumn("score", F.lit(self.block_rate))
-        else:
-            scored = self.trees.transform(_with_features(parsed, self.suffixes, self.block_rate))
-            scored = scored.withColumn("score", vector_to_array("probability")[1])
+        scored = self._scored(pages.select("page_id", "url"))
         learnt = F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW)
         return scored.withColumn("fit", _best_rule(rules)).select(
             "page_id",
@@ -114,6 +162,48 @@ class UrlFilter:
             "score",
         )
 
+    def evaluate(self, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """One row on how the trees alone do on the distinct, filled ``(url, blocked)`` given.
+
+        It has the counts ``caught``, ``missed``, ``wrongly_blocked`` and ``left_alone``, and
+        ``precision`` and ``recall``, which are null if there is nothing to divide by.
+        """
+        scored = self._scored(labelled.selectExpr("url", "boolean(blocked)").dropna().distinct())
+        counts = scored.withColumn("flagged", F.col("score") > threshold).selectExpr(
+            "count_if(blocked AND flagged) AS caught",
+            "count_if(blocked AND NOT flagged) AS missed",
+            "count_if(NOT blocked AND flagged) AS wrongly_blocked",
+            "count_if(NOT blocked AND NOT flagged) AS left_alone",
+        )
+        return counts.selectExpr(
+            "*",
+            "try_divide(caught, caught + wrongly_blocked) AS precision",
+            "try_divide(caught, caught + missed) AS recall",
+        )
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of what the trees gained, to show what they rely on."""
+        if self.trees is None:
+            return {}
+        return dict(zip(self._features(), self.trees.featureImportances.toArray().tolist()))
+
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        if self.trees is None:
+            return _parsed(rows).withColumn("score", F.lit(self.block_rate))
+        scored = self.trees.transform(self._with_features(_parsed(rows)))
+        return scored.withColumn("score", vector_to_array("probability")[1])
+
+    def _features(self) -> dict[str, Column]:
+        return lexical_features(self.watch_words) | {
+            "suffix_share": F.zeroifnull("suffix_share"),
+            "suffix_block_rate": F.coalesce("suffix_block_rate", F.lit(self.block_rate)),
+        }
+
+    def _with_features(self, parsed: DataFrame) -> DataFrame:
+        values = F.array([feature.cast("double") for feature in self._features().values()])
+        known = join_lookup(parsed, self.suffixes, ["suffix"], "left")
+        return known.withColumn("features", array_to_vector(values))
+
 
 def character_entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters in bits, from the runs of their sorted list."""
@@ -131,16 +221,36 @@ def character_entropy(text: Column) -> Column:
 
 
 def _parsed(rows: DataFrame) -> DataFrame:
-    host, path = (F.regexp_extract(_url(), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    parsed = rows.withColumns({"host": host, "path": path})
-    return parsed.withColumn("suffix", F.substring_index("host", ".", -1))
+    parsed = rows.withColumns({"host": _host(), "path": _path()})
+    return parsed.withColumn("suffix", _suffix(F.col("host")))
 
 
 def _url() -> Column:
     return F.coalesce(F.col("url").cast("string"), F.lit(""))
 
 
+def _host() -> Column:
+    return _lowered(F.regexp_extract(_url(), _HOST_AND_PATH, 1))
+
+
+def _path() -> Column:
+    return F.regexp_extract(_url(), _HOST_AND_PATH, 2)
+
+
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _count_listed(text: Column, words: Sequence[str]) -> Column:
+    """How many of the words stand in a lower-case text as whole runs of letters."""
+    listed = F.lit(list(words)).cast("array<string>")
+    return F.size(F.array_intersect(F.split(text, "[^a-z]+"), listed))
+
+
 def _best_rule(rules: Iterable[UrlRule]) -> Column:
     dotted = F.concat(F.lit("."), "host")
     fits = [
@@ -151,25 +261,3 @@ def _best_rule(rules: Iterable[UrlRule]) -> Column:
         for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
     ]
     return F.coalesce(*fits, F.lit(None).cast("struct<rule string, verdict string>"))
-
-
-def _with_features(parsed: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
-    def count(text: Column, pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    url, host, path = _url(), F.col("host"), F.col("path")
-    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-    features = [
-        *(F.length(part) for part in (url, host, path, query, F.col("suffix"))),
-        count(host, r"[^.]+"),
-        count(path, r"[^/]+"),
-        count(query, r"[^&;]+"),
-        count(host, "-"),
-        count(url, "[%@]"),
-        *(count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1)) for part in (url, host)),
-        *(character_entropy(part) for part in (url, host)),
-        F.zeroifnull("suffix_share"),
-        F.coalesce("suffix_block_rate", F.lit(block_rate)),
-    ]
-    vector = array_to_vector(F.array([feature.cast("double") for feature in features]))
-    return join_lookup(parsed, suffixes, ["suffix"], "left").withColumn("features", vector)
