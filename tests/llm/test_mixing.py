@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, with_clashes, words_of
 from zoneflow.llm.mixing import Mix
+from zoneflow.operators.joins import BROADCAST_LIMIT_SETTING
+from zoneflow.workspace import materialize, session_settings
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -127,6 +129,15 @@ def test_documents_are_repeated_or_left_out_and_interleaved(session):
     assert [row.source for row in mixed] == ["x", "y"] * 20
 
 
+def test_texts_are_shuffled_once_if_their_places_fit_and_come_out_the_same(session, rows, mix):
+    docs = materialize(frame(session, rows[:-2], SOURCED))
+    once = mix.documents(docs)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == plan.count("- BroadcastExchange ") == 1
+    with session_settings(session, {BROADCAST_LIMIT_SETTING: "-1"}):
+        assert mix.documents(docs).collect() == once.collect() != []
+
+
 def test_texts_without_ids_are_taken_one_by_one(session):
     docs = frame(session, [(None, f"text number {n}", "x") for n in range(40)], SOURCED)
     mixed = Mix.plan(docs, {"x": 1}, volume=0.25, block_words=3).documents(docs).collect()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.operators.joins import join_lookup, salted_join
+from zoneflow.operators.joins import broadcast_limit, join_lookup, measure_bytes, salted_join
 from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize
 
@@ -86,6 +86,7 @@ class Mix:
         Texts stay whole: the one in which a source's target ends counts if half of it is taken.
         A crowd of repeats of one row is dealt over the run of slots that it fills. As slots are
         equally full, equal runs of them make even partitions, and no text is read to sample bounds.
+        Texts are shuffled once if the measured size of their places allows a broadcast, else twice.
         """
         totals = self.targets.selectExpr("nvl(sum(n_blocks), 0)", "nvl(sum(quota), 0)")
         n_slots, n_words = totals.first()
@@ -95,17 +96,20 @@ class Mix:
 
         key = F.struct("doc_id", "source", _digest()).alias("key")
         rows = docs.select(key, F.struct("*").alias("row"), F.spark_partition_id().alias("split"))
+        places = self._places()
+        if measure_bytes(places.select("key.*", "*").drop("key")) <= broadcast_limit(docs):
+            placed = rows.join(F.broadcast(places), "key")
+        else:
+            placed = salted_join(rows, places, ["key"], rows_per_salt=_TEXTS_PER_SALT)
         return (
-            salted_join(rows, self._places(), ["key"], rows_per_salt=_TEXTS_PER_SALT)
-            .select("row", "split", F.inline("places"))
-            .withColumn("slot", F.expr("slot + pmod(xxhash64(split), n_slots)"))
+            placed.withColumn("slot", F.expr("slot + pmod(xxhash64(split), n_slots)"))
             .repartitionById(n_parts, part)
             .sortWithinPartitions("slot", "position")
             .select("row.*")
         )
 
     def _places(self) -> DataFrame:
-        """For each item's ``key``: where its epochs start, and how many slots its repeats span."""
+        """For each epoch of an item's ``key``: where it starts, and the slots its repeats span."""
         takes = self.pieces.groupBy("item", "epoch").agg(
             F.min("slot").alias("slot"),
             F.min_by("position", "slot").alias("position"),
@@ -114,9 +118,8 @@ class Mix:
         )
         takes = takes.join(self.items, "item").where("2 * taken >= words")
         n_slots = F.expr("IF(copies > 1, last_slot - slot + 1, 1)").alias("n_slots")
-        places = F.collect_list(F.struct("slot", "position", n_slots)).alias("places")
         key = F.col("item").dropFields("size").alias("key")
-        return materialize(takes.groupBy("item").agg(places).select(key, "places"))
+        return materialize(takes.select(key, "slot", "position", n_slots))
 
 
 def _item() -> Column:
