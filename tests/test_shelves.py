@@ -1,7 +1,11 @@
 """Cases that several writers save at once, and that are read and replaced one at a time."""
 
+import os
+import subprocess
+import sys
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +14,12 @@ from tests.build import T0, area_table, at, frame, ping_frame, rows_of
 from zoneflow import (
     Case,
     CaseBook,
+    CatalogStore,
     ParquetStore,
     ShelvedCaseBook,
+    Site,
     TimeRange,
+    area_transitions,
     asked_about,
     files,
     save_cases_at_once,
@@ -60,8 +67,15 @@ def test_of_many_who_create_one_file_exactly_one_succeeds(spark, tmp_path, schem
     assert [sum(won[n : n + 8]) for n in range(0, 40, 8)] == [1] * 5
 
 
-@pytest.mark.parametrize("book_type", [CaseBook, ShelvedCaseBook])
-def test_writers_who_see_the_same_next_id_lose_no_row_or_column(spark, tmp_path, book_type):
+def in_catalog(session, folder):
+    return CatalogStore(session, "racing_writers", folder)
+
+
+@pytest.mark.parametrize(
+    ("book_type", "store"),
+    [(CaseBook, ParquetStore), (ShelvedCaseBook, ParquetStore), (CaseBook, in_catalog)],
+)
+def test_writers_who_see_the_same_next_id_lose_no_row_or_column(spark, tmp_path, book_type, store):
     together = threading.Barrier(3, timeout=120)
 
     class RacingBook(book_type):
@@ -72,7 +86,7 @@ def test_writers_who_see_the_same_next_id_lose_no_row_or_column(spark, tmp_path,
 
     def save(n_slots):
         session = spark.newSession()
-        own = RacingBook(ParquetStore(session, tmp_path))
+        own = RacingBook(store(session, tmp_path))
         case_id = own.register(Case(str(n_slots), [10] * n_slots, TimeRange()))
         totals = [f"{n_slots}L AS area{slot + 1}_total" for slot in range(n_slots)]
         together.wait()
@@ -82,12 +96,46 @@ def test_writers_who_see_the_same_next_id_lose_no_row_or_column(spark, tmp_path,
     with ThreadPoolExecutor(3) as pool:
         case_ids = list(pool.map(save, (1, 2, 3)))
     assert sorted(case_ids) == [1, 2, 3]
-    saved = book_type(ParquetStore(spark, tmp_path)).rows_with_records(case_ids)
+    saved = book_type(store(spark, tmp_path)).rows_with_records(case_ids)
     assert rows_of(saved, "case_describe", "area1_total", "area2_total", "area3_total") == sorted(
         [("1", 1, None, None), ("2", 2, 2, None), ("3", 3, 3, 3)] * 2
     )
 
 
+def test_writers_who_start_one_catalog_database_together_copy_the_history_once(spark, tmp_path):
+    def start(session):
+        own = CaseBook(CatalogStore(session, "started_together", tmp_path))
+        own.start_from(session.range(3), session.range(5).toDF("case_id"))
+        return own.registry().count(), own.results().count()
+
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(start, [spark.newSession() for _ in range(3)])) == [(3, 5)] * 3
+
+
+def test_separate_applications_save_to_one_new_folder_at_once(spark, data_root, tmp_path):
+    site, routes = Site(spark, data_root / "sf0.001"), [[102, 103], [102, 103, 105]]
+    options = "--master local[2] -c spark.ui.enabled=false -c spark.sql.shuffle.partitions=2"
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell"}
+
+    def save(route):
+        arguments = ["transitions", "--input", site.folder, "--output", tmp_path, "--areas", *route]
+        command = [sys.executable, "-m", "zoneflow", *map(str, arguments)]
+        subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, check=True, timeout=600)
+
+    with ThreadPoolExecutor(len(routes)) as pool:
+        list(pool.map(save, routes))
+    shared = ShelvedCaseBook(ParquetStore(spark, tmp_path))
+    first_id = CaseBook(ParquetStore(spark, site.folder)).next_id()
+    # Both applications start from the site's earlier cases, which must be copied only once.
+    assert rows_of(shared.registry().where(F.col("id") < first_id)) == rows_of(site.table(REGISTRY))
+    case_ids = dict(rows_of(shared.registry().where(F.col("id") >= first_id), "destination_id", "id"))
+    assert sorted(case_ids.values()) == [first_id, first_id + 1]
+    for route in routes:
+        followers = area_transitions(site.points(), site.route(route))
+        saved = shared.rows_of([case_ids[str(route[1:])]])
+        assert rows_of(saved, *followers.columns) == rows_of(followers) != []
+
+
 def test_a_failed_write_fails_its_run_while_the_others_finish(spark, book):
     class FailingBook(ShelvedCaseBook):
         def append_rows(self, case_id, rows):

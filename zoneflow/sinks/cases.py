@@ -63,9 +63,9 @@ def attach_case_id(rows: DataFrame, case_id: int) -> DataFrame:
 class CaseBook:
     """The registry and results tables in a store.
 
-    Ids continue from the greatest in use. In a folder, each is claimed by creating a file that
-    only one writer can create, so several applications may save at once. The catalog takes one
-    writer at a time, and a :class:`~zoneflow.sinks.database.DatabaseCaseBook` asks the database.
+    Ids continue from the greatest in use. In a folder or the catalog, each is claimed by creating
+    a file that only one writer can create, so several applications may save at once. A
+    :class:`~zoneflow.sinks.database.DatabaseCaseBook` asks the database.
     """
 
     def __init__(self, store: TableStore):
@@ -74,8 +74,7 @@ class CaseBook:
     def start_from(self, registry: DataFrame, results: DataFrame) -> "CaseBook":
         """Copy earlier cases into the store, unless it has those tables already."""
         for name, rows in ((REGISTRY, registry), (RESULTS, results)):
-            if not self.store.exists(name):
-                self.store.append(name, rows)
+            self.store.save_if_absent(name, rows)
         return self
 
     def registry(self) -> DataFrame:

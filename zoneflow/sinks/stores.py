@@ -3,7 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from contextlib import suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,15 +83,20 @@ class TableStore(ABC):
     def _insert(self, name: str, rows: DataFrame) -> None:
         """Append rows that have exactly the table's columns."""
 
+    def _changing(self, name: str) -> AbstractContextManager:
+        """Held while a table is changed, by stores whose writers must take turns."""
+        return nullcontext()
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows, first creating or widening the table. Columns they lack are left null.
 
         If a stored type cannot hold a value exactly, this raises ValueError and changes nothing.
         """
-        if self.exists(name):
-            self._insert(name, self.conform(name, rows))
-        else:
-            self._create(name, lowercase_columns(rows))
+        with self._changing(name):
+            if self.exists(name):
+                self._insert(name, self.conform(name, rows))
+            else:
+                self._create(name, lowercase_columns(rows))
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows with exactly the columns of the table, which is widened if it lacks some."""
@@ -120,16 +125,24 @@ class TableStore(ABC):
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that must not exist yet, and return it as stored."""
-        if self.exists(name):
+        if not self.save_if_absent(name, rows):
             raise ValueError(f"The table {name} exists already")
-        self._create(name, lowercase_columns(rows))
         return self.read(name)
 
+    def save_if_absent(self, name: str, rows: DataFrame) -> bool:
+        """Write a table unless it exists, and tell whether it was written."""
+        with self._changing(name):
+            if self.exists(name):
+                return False
+            self._create(name, lowercase_columns(rows))
+        return True
+
     def widen(self, name: str, columns: Iterable[str]) -> StructType:
         """Add the columns that the table lacks, rewriting no rows, and return its schema."""
-        schema = self.read(name).schema
-        if added := _missing_fields(schema, columns):
-            self._add_columns(name, schema, added)
+        with self._changing(name):
+            schema = self.read(name).schema
+            if added := _missing_fields(schema, columns):
+                self._add_columns(name, schema, added)
         return StructType([*schema, *added])
 
     def widen_to_slots(self, name: str, n_slots: int) -> None:
@@ -159,6 +172,12 @@ class _Section(TableStore):
     def _insert(self, name: str, rows: DataFrame) -> None:
         self._store._insert(self._prefix + name, rows)
 
+    def _changing(self, name: str) -> AbstractContextManager:
+        return self._store._changing(self._prefix + name)
+
+    def claim(self, name: str, number: int) -> bool:
+        return self._store.claim(self._prefix + name, number)
+
 
 class ParquetStore(TableStore):
     """Tables as Parquet folders, ``<folder>/<name>.parquet``, on any Hadoop file system.
@@ -244,7 +263,11 @@ class ParquetStore(TableStore):
 
 
 class CatalogStore(TableStore):
-    """Tables in a database of the Spark catalog, which is created if it does not exist."""
+    """Tables in a database of the Spark catalog, which is created if it does not exist.
+
+    Several writers may share it. They claim numbers by files in the database's folder, and take
+    turns at changing a table, as Spark's appends to one table would share a work folder.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         super().__init__(spark)
@@ -254,6 +277,7 @@ class CatalogStore(TableStore):
             spark.sql(create)
         else:
             spark.sql(f"{create} LOCATION :location", {"location": str(location)})
+        self._folder = spark.catalog.getDatabase(f"`{self.database}`").locationUri.rstrip("/")
 
     def qualified(self, name: str) -> str:
         """How SQL names a table or function of the database."""
@@ -263,8 +287,16 @@ class CatalogStore(TableStore):
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
+        # The session remembers columns and files, to which another writer may have added since.
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def claim(self, name: str, number: int) -> bool:
+        return files.create_new(self.spark, f"{self._folder}/_claims/{name}/{number}")
+
+    def _changing(self, name: str) -> AbstractContextManager:
+        return files.locked(self.spark, f"{self._folder}/_locks/{checked_table_name(name)}")
+
     def _create(self, name: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.qualified(name))
 
