@@ -10,6 +10,8 @@ from zoneflow.jobs.runs import (
     save_presence,
     save_transition_case,
 )
+from zoneflow.jobs.tallies import DailyTallies
+from zoneflow.jobs.workers import SharedRequests
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.presence import area_presence
 from zoneflow.operators.profiles import hourly_arrivals
@@ -27,12 +29,14 @@ __all__ = [
     "Case",
     "CaseBook",
     "CatalogStore",
+    "DailyTallies",
     "DatabaseCaseBook",
     "DatabaseStore",
     "ParquetStore",
     "PingArchive",
     "PresenceReport",
     "Route",
+    "SharedRequests",
     "ShelvedCaseBook",
     "Site",
     "SqlTables",

@@ -85,6 +85,12 @@ def create_new(spark: SparkSession, path: str, content: bytes = b"") -> bool:
     return True
 
 
+def claim(spark: SparkSession, path: str, owner: str = "") -> bool:
+    """Whether a file is the caller's: made by this call, or earlier under the same ``owner``."""
+    name = owner.encode()
+    return create_new(spark, path, name) or (bool(name) and read_file(spark, path) == name)
+
+
 @contextmanager
 def locked(spark: SparkSession, path: str, patience: float = 3600) -> Iterator[None]:
     """Hold a lock file, after waiting up to ``patience`` seconds for another holder to let go."""

@@ -112,11 +112,15 @@ class TableStore(ABC):
         rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
         return rows.select(*schema.names, *added.names)
 
-    def claim(self, name: str, number: int) -> bool:
+    def claim(self, name: str, number: int, owner: str = "") -> bool:
         """Take a number of a table for this writer alone; false if another writer has it.
 
-        A store that cannot tell grants every claim, and so takes one writer at a time.
+        A writer that gives its name as ``owner`` is granted its own claims again after a restart.
+        A store that cannot tell writers apart takes one at a time: it grants every nameless claim,
+        and raises ValueError for the others.
         """
+        if owner:
+            raise ValueError("Only a folder or a catalog database can be shared by named workers")
         return True
 
     def section(self, name: str) -> "TableStore":
@@ -175,8 +179,8 @@ class _Section(TableStore):
     def _changing(self, name: str) -> AbstractContextManager:
         return self._store._changing(self._prefix + name)
 
-    def claim(self, name: str, number: int) -> bool:
-        return self._store.claim(self._prefix + name, number)
+    def claim(self, name: str, number: int, owner: str = "") -> bool:
+        return self._store.claim(self._prefix + name, number, owner)
 
 
 class ParquetStore(TableStore):
@@ -208,8 +212,8 @@ class ParquetStore(TableStore):
         """Whether a table's files lie in partition folders."""
         return "=" in (files.first_visible(self.spark, self.path(name)) or "")
 
-    def claim(self, name: str, number: int) -> bool:
-        return files.create_new(self.spark, f"{self.folder}/_claims/{name}/{number}")
+    def claim(self, name: str, number: int, owner: str = "") -> bool:
+        return files.claim(self.spark, f"{self.folder}/_claims/{name}/{number}", owner)
 
     def read(self, name: str) -> DataFrame:
         if noted := self._noted_schema(name):
@@ -291,8 +295,8 @@ class CatalogStore(TableStore):
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def claim(self, name: str, number: int) -> bool:
-        return files.create_new(self.spark, f"{self._folder}/_claims/{name}/{number}")
+    def claim(self, name: str, number: int, owner: str = "") -> bool:
+        return files.claim(self.spark, f"{self._folder}/_claims/{name}/{number}", owner)
 
     def _changing(self, name: str) -> AbstractContextManager:
         return files.locked(self.spark, f"{self._folder}/_locks/{checked_table_name(name)}")
