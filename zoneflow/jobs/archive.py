@@ -1,6 +1,9 @@
 """An archive of pings that is laid out by place and time, so that a search reads little of it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.curves import Axis, with_z_order
@@ -8,8 +11,10 @@ from zoneflow.functions.geometry import Ring
 from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import DAY, to_day, to_timestamp
 from zoneflow.jobs.feed import newest_pings
+from zoneflow.operators.joins import broadcast_if_small
 from zoneflow.operators.routes import Route, select_areas
 from zoneflow.parameters import ALL_TIME, TimeRange
+from zoneflow.sinks.partitions import empty_partition
 from zoneflow.sinks.stores import ParquetStore
 from zoneflow.sources.areas import outline_text, polygons
 from zoneflow.sources.pings import usable_points
@@ -23,6 +28,16 @@ _ARCHIVED = (
 _TIME_BITS, _SPACE_BITS = 5, 12
 # This share of the points at either end of a side counts as stray, and does not widen the grid.
 _STRAY_SHARE = 0.02
+_ROWS_PER_GROUP = 250_000
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """The versions that a merge wrote, the older ones that it dropped, and the days they lay in."""
+
+    n_written: int
+    n_dropped: int
+    rewritten_days: list[date]
 
 
 class PingArchive:
@@ -38,33 +53,47 @@ class PingArchive:
         self._path = self._store.path("pings_by_day")
 
     def write(
-        self, stored: DataFrame, feed: DataFrame | None = None, rows_per_group: int = 250_000
+        self,
+        stored: DataFrame,
+        feed: DataFrame | None = None,
+        rows_per_group: int = _ROWS_PER_GROUP,
     ) -> "PingArchive":
         """Create the archive from each document's newest usable message, else its stored ping."""
-        points = usable_points(stored)
+        points = usable_points(stored).withColumn("message_id", F.lit(None).cast("long"))
+        points = _as_versions(points)
         if feed is not None:
-            newest = materialize(with_point(newest_pings(feed, self._store)))
-            kept = points.join(newest, "ping_id", "anti")
-            points = kept.unionByName(newest, allowMissingColumns=True)
-        # Stored, as the grid, the bounds of the tasks and the write each take a pass.
-        points = materialize(points.selectExpr("ping_id", "climac", "double(time) time", "x", "y"))
-
-        sides = points.approxQuantile(["x", "y"], [_STRAY_SHARE, 1 - _STRAY_SHARE], 0.005)
-        floor = [Axis(name, *(ends or (0.0, 1.0)), _SPACE_BITS) for name, ends in zip("xy", sides)]
-        # The id comes last so that even a crowd at one spot and second is split over tasks.
-        order = ("day", "curve", "time", "ping_id")
-        (
-            with_z_order(points, "curve", [Axis(f"time % {DAY}", 0.0, DAY, _TIME_BITS), *floor])
-            .withColumn("day", to_day(F.col("time")))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .select("ping_id", "climac", "time", F.struct("x", "y").alias("position"), "day")
-            .write.partitionBy("day")
-            .option("parquet.block.row.count.limit", rows_per_group)
-            .parquet(self._path)
-        )
+            newest = self._newest_in(feed)
+            points = points.join(newest, "ping_id", "anti").unionByName(newest)
+        _along_curve(materialize(points), rows_per_group).parquet(self._path)
         return self
 
+    def merge(self, feed: DataFrame, rows_per_group: int = _ROWS_PER_GROUP) -> MergeReport:
+        """Bring the archive up to date with more of the feed, which may come in any order.
+
+        New documents, however late, are added as new files. Only the days that hold an outdated
+        version are rewritten; of the others no more than the ids is read. There is one writer at a
+        time. If it stops, a document may show twice or not at all until the feed is merged again.
+        """
+        sent = self._newest_in(feed)
+        held = self._held_versions(sent)
+        new = materialize(sent.join(held.where("NOT is_outdated"), "ping_id", "anti"))
+        outdated = held.where("is_outdated").select("ping_id", "day")
+        n_new, n_outdated = _rows_per_day(new), _rows_per_day(outdated)
+        is_rewritten = F.col("day").isin(list(n_outdated))
+
+        if n_new.keys() - n_outdated.keys():
+            writer = _along_curve(new.where(~is_rewritten), rows_per_group)
+            writer.mode("append").parquet(self._path)
+        if n_outdated:
+            before = self._versions().where(is_rewritten)
+            kept = before.join(broadcast_if_small(outdated), ["ping_id", "day"], "anti")
+            after = materialize(new.where(is_rewritten).unionByName(kept))
+            writer = _along_curve(after, rows_per_group).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self._path)
+            for day in n_outdated.keys() - _rows_per_day(after).keys():
+                empty_partition(_as_archived(after), self._path, "day", day)
+        return MergeReport(sum(n_new.values()), sum(n_outdated.values()), sorted(n_outdated))
+
     def pings(self) -> DataFrame:
         """The archive as a ping frame. A job's range reads only its own days and hours."""
         return self._spark.read.schema(_ARCHIVED).parquet(self._path)
@@ -86,6 +115,48 @@ class PingArchive:
         drawn = self._spark.range(0, 1, 1, 1).withColumn("cordinate", F.lit(outline_text(ring)))
         return self.search_area(drawn, 0, time_range)
 
+    def _newest_in(self, feed: DataFrame) -> DataFrame:
+        return materialize(_as_versions(with_point(newest_pings(feed, self._store))))
+
+    def _versions(self) -> DataFrame:
+        rows = self._spark.read.schema(f"message_id BIGINT, {_ARCHIVED}").parquet(self._path)
+        return rows.select("*", "position.*").drop("position")
+
+    def _held_versions(self, sent: DataFrame) -> DataFrame:
+        """``(ping_id, day, is_outdated)`` for what the archive has of some documents."""
+        # Ids rise, so the statistics of Parquet let this skip the older part of the archive.
+        lowest_id = sent.agg(F.min("ping_id")).first()[0]
+        offered = broadcast_if_small(sent.selectExpr("ping_id", "message_id AS offered"))
+        held = self._versions().where(F.col("ping_id") >= lowest_id).join(offered, "ping_id")
+        is_outdated = F.expr("message_id IS NULL OR message_id < offered AS is_outdated")
+        return materialize(held.select("ping_id", "day", is_outdated))
+
+
+def _as_versions(points: DataFrame) -> DataFrame:
+    """``message_id`` tells versions of a document apart. It is null for a stored ping."""
+    time, day = F.col("time").cast("double"), to_day(F.col("time")).alias("day")
+    return points.select("ping_id", "message_id", "climac", time.alias("time"), "x", "y", day)
+
+
+def _as_archived(versions: DataFrame) -> DataFrame:
+    position = F.struct("x", "y").alias("position")
+    return versions.select("ping_id", "message_id", "climac", "time", position, "day")
+
+
+def _rows_per_day(rows: DataFrame) -> dict[date, int]:
+    return dict(rows.groupBy("day").count().collect())
+
+
+def _along_curve(versions: DataFrame, rows_per_group: int) -> DataFrameWriter:
+    """Give it stored rows, as the grid, the bounds of the tasks and the write each take a pass."""
+    sides = versions.approxQuantile(["x", "y"], [_STRAY_SHARE, 1 - _STRAY_SHARE], 0.005)
+    floor = [Axis(name, *(ends or (0.0, 1.0)), _SPACE_BITS) for name, ends in zip("xy", sides)]
+    placed = with_z_order(versions, "curve", [Axis(f"time % {DAY}", 0.0, DAY, _TIME_BITS), *floor])
+    # The id comes last so that even a crowd at one spot and second is split over tasks.
+    order = ("day", "curve", "time", "ping_id")
+    in_order = _as_archived(placed.repartitionByRange(*order).sortWithinPartitions(*order))
+    return in_order.write.partitionBy("day").option("parquet.block.row.count.limit", rows_per_group)
+
 
 def _in_bounding_box(area: DataFrame) -> Column:
     """A test on stored positions that every point inside the one area of a table passes."""
