@@ -13,7 +13,7 @@ from zoneflow.jobs.erasure import TABLES_WITH_DEVICES, erase_devices
 from zoneflow.jobs.feed import DocumentArchive, PingTable
 from zoneflow.jobs.incremental import DailyPresence, PresenceByLoad
 from zoneflow.jobs.publish import SqlTables
-from zoneflow.parameters import TimeRange
+from zoneflow.parameters import ALL_TIME, TimeRange
 from zoneflow.plans import settings
 from zoneflow.plans.outputs import new_catalog_store, new_store
 from zoneflow.site import Site
@@ -94,6 +94,14 @@ def search_ping_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, numbered)
 
 
+def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the archive current: add the feed's new pings, and rewrite the days that it corrects."""
+    site = Site(spark, data_dir)
+    archive = PingArchive(spark, new_folder(spark, "archive")).write(site.pings())
+    archive.merge(site.table("ping_feed"))
+    return archive.search(ALL_TIME)
+
+
 def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish pings, polygons and tallies for SQL, and report where devices appear and vanish."""
     site, tables = Site(spark, data_dir), SqlTables(new_catalog_store(spark, "published"))

@@ -1,5 +1,7 @@
 """Presence and transition runs, from stored pings to saved tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.jobs.archive import PingArchive
@@ -12,6 +14,8 @@ from zoneflow.jobs.runs import (
     save_presence,
     save_transition_case,
 )
+from zoneflow.jobs.tallies import DailyTallies
+from zoneflow.jobs.workers import SharedRequests
 from zoneflow.operators import profiles
 from zoneflow.operators.transitions import area_transitions
 from zoneflow.parameters import TRANSITION_MODE, TimeRange
@@ -157,6 +161,40 @@ def resume_transition_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_cases(book)
 
 
+def share_requests_among_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two workers save the requested cases side by side, each case exactly once.
+
+    The case ids depend on who comes first, and are left out.
+    """
+    site = Site(spark, data_dir)
+    book = copy_of_cases(site)
+    shared = SharedRequests(site.table("job_requests"), site.pings(), site.areas, book)
+    shared.work_together(["north", "south"])
+    return requested_cases(book).drop("case_id")
+
+
+def transitions_from_daily_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tally the pings by day once, then find each terminal's followers from the tallies.
+
+    Only the first and last day, which the range cuts, are read from the pings again.
+    """
+    site = Site(spark, data_dir)
+    tallies = DailyTallies(new_catalog_store(spark, "tallies"), site.pings())
+    tallies.start_from(site.areas).update(settings.FORTNIGHT)
+
+    def followers(route: tuple[int, ...]) -> DataFrame:
+        found = tallies.transitions(route, settings.REPORTING_RANGE)
+        return found.selectExpr(f"{route[0] // 100} AS terminal", "*")
+
+    # An unknown area shortens its route, while the report always has three slots.
+    widened = reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        map(followers, settings.DEPARTURE_ROUTES),
+        no_rows(spark, f"terminal INT, {TABLES[RESULTS]}"),
+    )
+    return widened.drop("case_id")
+
+
 def run_case_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a weekend's case from separate stores, reading only its days of a ping archive."""
     site, area_store = Site(spark, data_dir), new_store(spark, "areas")
