@@ -13,6 +13,7 @@ from zoneflow.llm.language import LanguageIdentifier
 from zoneflow.llm.mixing import Mix
 from zoneflow.llm.pii import PiiDetector
 from zoneflow.llm.simhash import drop_near_duplicates
+from zoneflow.llm.texts import limit_batches
 from zoneflow.workspace import materialize
 
 
@@ -21,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row with a null ``lang`` is judged by its text like any other, and repeats fare alike.
     """
+    limit_batches(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
@@ -29,11 +31,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and empty texts are duplicates of each other.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, plans.SHINGLE_WORDS, plans.MAX_DIFFERING_BITS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and measure ``n_chars`` anew. Null texts stay null."""
+    limit_batches(spark)
     return PiiDetector.fit(docs).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -50,6 +54,7 @@ def tokenize_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text has no tokens.
     """
+    limit_batches(spark)
     encoded = plans.load_codec().encode_checked(docs)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trip")
