@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zoneflow.llm.texts import END, limit_batches, tokenize, with_computed
+from zoneflow.llm.texts import END, in_slices, tokenize, with_computed
 from zoneflow.operators.joins import broadcast_limit
 from zoneflow.operators.ordering import number_rows
 from zoneflow.workspace import materialize, stored_for_now
@@ -54,7 +54,6 @@ class CodedCorpus:
 
     def __init__(self, texts: DataFrame, tokens_per_run: int = _TOKENS_PER_RUN):
         self._spark = texts.sparkSession
-        limit_batches(self._spark)
         fields = "run long, slot long, word string, count long, tokens binary"
         coded = texts.mapInArrow(lambda batches: _code_runs(batches, tokens_per_run), fields)
         with stored_for_now(coded) as parts:
@@ -204,7 +203,7 @@ class CodedCorpus:
 
 def _code_runs(batches: Iterable[pa.RecordBatch], tokens_per_run: int) -> Iterator[pa.RecordBatch]:
     """For each run, a row for each of its words, and one with its tokens as their ``slot``s."""
-    for number, encoded in enumerate(_token_runs(batches, tokens_per_run)):
+    for number, encoded in enumerate(_token_runs(in_slices(batches), tokens_per_run)):
         run, slots = TaskContext.get().partitionId() << 32 | number, encoded.indices.to_numpy()
         size = len(encoded.dictionary)
         words = pa.table(

@@ -18,7 +18,7 @@ from zoneflow.llm.neighbours import PartitionIndex
 from zoneflow.llm.pii import PiiDetector
 from zoneflow.llm.pii_candidates import BASE_KINDS
 from zoneflow.llm.simhash import near_duplicate_groups
-from zoneflow.llm.texts import with_computed
+from zoneflow.llm.texts import limit_batches, with_computed
 from zoneflow.llm.top_k import top_k_inner_products
 from zoneflow.llm.toxicity import ToxicityModel
 from zoneflow.llm.urls import ALLOW, BLOCK, UrlFilter, UrlRule, label_by_host_words
@@ -42,7 +42,8 @@ ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<name>.parquet`` of a folder."""
+    """Start a run on the table ``<name>.parquet`` of a folder, with small Arrow batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -1,6 +1,7 @@
 """Run array code over whole texts, in Arrow batches of a few megabytes.
 
-A text is never cut, so a task's memory follows the batch size or its longest text.
+A text is never cut, so a task's memory follows the batch size or its longest text. Larger batches
+are worked through in slices, so the operators need no setting of the session, and change none.
 """
 
 import uuid
@@ -42,15 +43,18 @@ def with_computed(
     ``fields`` declares the arrays that it returns. Columns of those names are replaced. Only
     ``argument`` is sent to Python, and it is sent once however the results are used.
     """
-    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
-    @F.arrow_udf(schema)
-    def compute(values: pa.Array) -> pa.Array:
+    def results_of(values: pa.Array) -> pa.StructArray:
         arrays = [_typed(array, field.type) for array, field in zip(kernel(values), arrow_fields)]
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
+    @F.arrow_udf(schema)
+    def compute(values: pa.Array) -> pa.Array:
+        results = [results_of(part) for part in in_slices([values])]
+        return results[0] if len(results) == 1 else pa.concat_arrays(results)
+
     names = {unused_name(): name for name in schema.names}
     computed = rows.select("*", F.inline(F.array(compute(argument))).alias(*names))
     return computed.drop(*schema.names).withColumnsRenamed(names)
@@ -71,7 +75,6 @@ def partial_counts(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Sequence], fields: str
 ) -> DataFrame:
     """As :func:`count_keys`, but before the shuffle: a key's count may be spread over rows."""
-    limit_batches(rows.sparkSession)
     schema = pa.schema(list(to_arrow_type(StructType.fromDDL(fields))))
 
     def combined(tables: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -81,7 +84,7 @@ def partial_counts(
 
     def count_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for batch in batches:
+        for batch in in_slices(batches):
             arrays = [_typed(array, kind) for array, kind in zip(keys_of(batch), schema.types)]
             groups = pa.table(arrays, schema=schema).group_by(schema.names, use_threads=False)
             pending.append(groups.aggregate([([], "count_all")]))
@@ -94,6 +97,19 @@ def partial_counts(
     return rows.mapInArrow(count_task, f"{fields}, count long")
 
 
+def in_slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The same rows in order, in parts of one row or at most twice :data:`BATCH_BYTES`.
+
+    Kernels need some tens of bytes per byte of text. A part has buffers of its own, which they
+    may read from the start.
+    """
+    for batch in batches:
+        if len(batch) <= 1 or batch.nbytes <= 2 * BATCH_BYTES:
+            yield batch
+        else:
+            yield from in_slices(map(batch.take, np.array_split(np.arange(len(batch)), 2)))
+
+
 def tokenize(texts: pa.Array) -> pa.ListArray:
     """Each text's words, split at ASCII white space and with A-Z lowered, and then :data:`END`."""
     nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
@@ -124,6 +140,9 @@ def _typed(values: pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Kernels need some tens of bytes per byte of text. A limit set by the caller is left alone."""
+    """For an application's entry points: have the JVM send small batches in the first place.
+
+    That saves the memory of the large ones. A limit that is set already is left alone.
+    """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
