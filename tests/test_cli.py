@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.build import WALKS, area_table, at, document, frame, ping_rows, rows_of
+from tests.build import WALKS, B, area_table, at, document, frame, ping_rows, rows_of
 from zoneflow import ParquetStore, Site, hourly_arrivals
 from zoneflow.cli import main
 from zoneflow.sinks.database import embedded_database
@@ -124,3 +124,25 @@ def test_archives_cases_documents_and_erasure_of_a_small_site(spark, tmp_path):
     receipts = ParquetStore(spark, tmp_path).read("erasure_receipts")
     erased = rows_of(receipts.where("rows_before > rows_after"))
     assert erased == [("ping_feed", "z", 1, 0), ("pings", "a", 6, 0)]
+
+
+def test_a_merged_archive_serves_tallies_and_workers(spark, tmp_path, capsys):
+    site, out = ParquetStore(spark, tmp_path / "site"), ParquetStore(spark, tmp_path / "out")
+    site.save("area", area_table(spark).coalesce(1))
+    requests = [(7, 2, None, None, [10, 20], None, "", "N")]
+    for name, rows in {"pings": ping_rows(WALKS), "ping_feed": [], "job_requests": requests}.items():
+        site.save(name, frame(spark, rows, TABLES[name]).coalesce(1))
+    main(["archive", "--input", site.folder, "--output", out.folder])
+    site.append("ping_feed", frame(spark, [(1, 90, at(0), document("c", 30, B))], TABLES["ping_feed"]))
+    main(["merge", "--input", site.folder, "--archive", out.folder])
+    assert json.loads(capsys.readouterr().out)["n_written"] == 1
+
+    source = ["--input", site.folder, "--pings", f"archive:{out.folder}"]
+    main(["work", *source, "--output", out.folder, "--name", "night"])
+    assert json.loads(capsys.readouterr().out) == {"finished": [7], "open": []}
+
+    main(["tally", *source, "--database", "tallied_by_command"])
+    asked = ["--areas", "10", "20", "--followers", "--output", out.folder, "--into", "followers"]
+    main(["answer", *source, "--database", "tallied_by_command", *asked])
+    for table in ("wifi_main", "followers"):
+        assert rows_of(out.read(table), "climac") == [("a",), ("c",), ("g",)]

@@ -19,6 +19,8 @@ from zoneflow.jobs.feed import DocumentArchive, exported_pings, newest_versions
 from zoneflow.jobs.publish import SqlTables
 from zoneflow.jobs.requests import RequestRun
 from zoneflow.jobs.runs import run_transitions, save_presence
+from zoneflow.jobs.tallies import DailyTallies
+from zoneflow.jobs.workers import SharedRequests
 from zoneflow.operators.profiles import chart_data, hourly_arrivals
 from zoneflow.operators.routes import Route
 from zoneflow.operators.transitions import area_transitions, preview
@@ -127,11 +129,38 @@ def _requests(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(store.read("request_outcomes").orderBy("request_id"))
 
 
+def _work(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = _store(spark, options)
+    requests = _site(spark, options, "requests").table("job_requests")
+    shared = SharedRequests(requests, *_inputs(store, options), _book(store, options))
+    finished = shared.work(options.name, options.batch_size)
+    print(json.dumps({"finished": finished, "open": shared.open_ids()}))
+
+
+def _tally(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = CatalogStore(spark, options.database)
+    pings, areas = _inputs(store, options)
+    DailyTallies(store, pings).start_from(areas).update(_time_range(options), options.buckets)
+
+
+def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = CatalogStore(spark, options.database)
+    tallies = DailyTallies(store, _pings(store, options))
+    question = tallies.transitions if options.followers else tallies.presence
+    rows = question(options.areas, _time_range(options))
+    _show(_store(spark, options).save(unreserved_table_name(options.into), rows))
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     site = _site(spark, options, "pings")
     PingArchive(spark, options.output).write(site.pings(), site.table("ping_feed"))
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed = _site(spark, options, "feed").table("ping_feed")
+    print(json.dumps(asdict(PingArchive(spark, options.archive).merge(feed)), default=str))
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     archive, time_range = PingArchive(spark, options.archive), _time_range(options)
     if options.area is not None:
@@ -323,6 +352,20 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("archive", _archive, "lay out pings and feed by place and time", site)
     archive.add_argument("--output", required=True, help="new folder for the archive")
 
+    merge = command("merge", _merge, "bring an archive up to date with the feed", site)
+    merge.add_argument("--archive", required=True, help="folder of the archive")
+
+    tally = command("tally", _tally, "tally the days of a range anew", site, pings, period)
+    tally.add_argument("--database", required=True, help="catalog database of the daily tallies")
+    tally.add_argument("--buckets", type=int, help="of a new table; by default, by its size")
+
+    asked = (site, pings, output, period)
+    answer = command("answer", _answer, "presence along a route, from daily tallies", *asked)
+    answer.add_argument("--database", required=True, help="catalog database of the daily tallies")
+    answer.add_argument("--areas", type=int, nargs="*", required=True, help="area ids in order")
+    answer.add_argument("--followers", action="store_true", help="only those who follow the route")
+    answer.add_argument("--into", required=True, help="new table for the rows")
+
     search = command("search", _search, "look up pings in an archive", site, output, period)
     search.add_argument("--archive", required=True, help="folder of the archive")
     place = search.add_mutually_exclusive_group()
@@ -348,6 +391,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("requests", _requests, "run every request of the input", site, pings, output)
 
+    work = command("work", _work, "save requested cases beside other workers", site, pings, output)
+    work.add_argument("--name", required=True, help="this worker's own, and the same on a restart")
+    work.add_argument("--batch-size", type=int, default=16, help="requests per pass over the pings")
+
     stream = command("stream", _stream, "follow a folder of new Parquet files", site)
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--inbox", required=True, help="folder where new pings or messages land")
