@@ -66,6 +66,22 @@ def test_links_and_components_equal_those_of_all_pairs(session, crowds, block_si
     assert rows == all_pairs(*crowds)
 
 
+def test_passes_share_out_the_buckets_and_lose_no_link(session, crowds, monkeypatch):
+    in_tiles, shares = embedding_dedup._in_tiles, []
+
+    def noted(entries, block_size):
+        shares.append(set(entries.select("label", "bucket").collect()))
+        return in_tiles(entries, block_size)
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", noted)
+    monkeypatch.setattr(embedding_dedup, "_COMPONENTS_PER_CALL", 1)
+    monkeypatch.setattr(embedding_dedup, "_COPIES_PER_PASS", 7)
+    assert found(session, as_rows(*crowds), recall=0.99999, block_size=16) == all_pairs(*crowds)
+    n_buckets = len(set.union(*shares))
+    assert sum(map(len, shares)) == n_buckets > 2 * max(map(len, shares))
+    assert [session.conf.get(name, None) for name in embedding_dedup._RELEASE_SHUFFLES] == [None]
+
+
 def test_lookups_too_large_to_broadcast_change_nothing(spark, crowds, no_broadcast):
     vectors, kinds = (part[:200] for part in crowds)
     rows = found(spark, as_rows(vectors, kinds), recall=0.99999, block_size=16)
@@ -92,7 +108,7 @@ def test_a_tight_crowd_is_not_compared_pair_by_pair(session, monkeypatch):
     vectors = around(chance, chance.standard_normal((1, 64)).repeat(3000, axis=0), 0.999)
     rows = found(session, as_rows(vectors, np.zeros(3000)), block_size=50)
     assert rows == [(n, 2999, 0, n == 0) for n in range(3000)]
-    assert n_compared == [0]
+    assert set(n_compared) == {0}
 
 
 def test_odd_rows(session):

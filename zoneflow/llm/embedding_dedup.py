@@ -6,10 +6,14 @@ edge of a forest that spans them. A pair that meets in several buckets counts on
 Crowds cost little. Equal vectors are hashed once. Vectors within half the threshold's angle of one
 pivot form a *clique*: all its pairs are linked by the triangle inequality, so they are counted and
 never compared. What remains of a crowded bucket is cut into blocks that meet two at a time.
+
+A vector enters more buckets as the table grows. So the buckets are verified in several passes, each
+of which gives its shuffle files back, and the disk in use stays a fixed multiple of the table.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from zoneflow.llm.texts import with_computed
 from zoneflow.llm.vectors import as_matrix
 from zoneflow.operators.graphs import connected_components
 from zoneflow.operators.joins import broadcast_if_small, join_lookup
-from zoneflow.workspace import materialize
+from zoneflow.workspace import materialize, session_settings, stored_for_now
 
 _BUCKET = ["label", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
@@ -31,6 +35,11 @@ _LINKED = "node long, n_links long, root long"
 # Small buckets go to Python together, about so many components at a time.
 _COMPONENTS_PER_CALL = 500_000
 _ROWS_PER_PRODUCT = 64
+# A pass shuffles about so many copies of the vectors.
+_COPIES_PER_PASS = 2
+
+# Each step is stored, so its shuffle files need not wait for the garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def near_duplicate_vectors(
@@ -54,24 +63,49 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError(f"Threshold and recall lie between 0 and 1, got {threshold}, {recall}")
-    vectors = materialize(_one_per_id(embeddings, F.col(label) if label else F.lit(0)))
-    usable = vectors.where("digest IS NOT NULL")
-    sizes = usable.groupBy("label").agg(F.expr("count(*) n"), F.expr("max(size(vector)) width"))
+    with session_settings(embeddings.sparkSession, _RELEASE_SHUFFLES):
+        labels = F.col(label) if label else F.lit(0)
+        with stored_for_now(_one_per_id(embeddings, labels)) as vectors:
+            usable = vectors.where("digest IS NOT NULL")
+            hashing = _hashing_for(usable, threshold, recall)
+            nodes = materialize(_with_buckets(_distinct(usable), hashing))
+            digests = materialize(vectors.select("vec_id", "digest"))
+        cliques = materialize(_cliques(nodes, threshold, block_size))
+        verified = _verified_in_passes(nodes, cliques, hashing, threshold, block_size)
+        links = reduce(DataFrame.unionByName, verified, _clique_links(cliques))
+    return _per_vector(digests, nodes, links)
+
+
+def _hashing_for(vectors: DataFrame, threshold: float, recall: float) -> CrossPolytopeHash:
+    """Buckets that are fine enough for the most frequent label."""
+    sizes = vectors.groupBy("label").agg(F.expr("count(*) n"), F.expr("max(size(vector)) width"))
     n_vectors, width = sizes.selectExpr("nvl(max(n), 1)", "nvl(max(width), 1)").first()
-    hashing = CrossPolytopeHash.fitting(n_vectors, width, threshold, recall)
+    return CrossPolytopeHash.fitting(n_vectors, width, threshold, recall)
+
 
-    nodes = materialize(_with_buckets(_distinct(usable), hashing))
-    cliques = materialize(_cliques(nodes, threshold, block_size))
+def _verified_in_passes(
+    nodes: DataFrame,
+    cliques: DataFrame,
+    hashing: CrossPolytopeHash,
+    threshold: float,
+    block_size: int,
+) -> Iterator[DataFrame]:
+    """The stored links of one share of the buckets after another.
+
+    There are fewer passes if they would leave cores idle. The links do not depend on their number.
+    """
     entries = _entries(nodes.join(broadcast_if_small(cliques.drop("copies")), "node", "left"))
-    n_components = nodes.count() * hashing.n_tables * hashing.n_probes * hashing.width
-    call = F.pmod(F.xxhash64(*_TILE), F.lit(1 + n_components // _COMPONENTS_PER_CALL))
-    verified = materialize(
-        _in_tiles(entries, block_size)
-        .withColumn("call", F.when(F.col("is_cut"), F.xxhash64(*_TILE)).otherwise(call))
-        .groupBy("call")
-        .applyInArrow(lambda tiles: _verify(tiles, hashing, threshold), _LINKED)
-    )
-    return _per_vector(vectors, nodes, verified.unionByName(_clique_links(cliques)))
+    n_copies = hashing.n_tables * hashing.n_probes
+    n_calls = 1 + nodes.count() * n_copies * hashing.width // _COMPONENTS_PER_CALL
+    n_cores = nodes.sparkSession.sparkContext.defaultParallelism
+    n_passes = math.ceil(min(n_copies / _COPIES_PER_PASS, n_calls / n_cores))
+    tile = F.xxhash64(*_TILE)
+    call = F.when(F.col("is_cut"), tile).otherwise(F.pmod(tile, math.ceil(n_calls / n_passes)))
+    for share in range(n_passes):
+        due = entries.where(F.pmod(F.xxhash64(*_BUCKET), n_passes) == share)
+        calls = _in_tiles(due, block_size).withColumn("call", call).groupBy("call")
+        linked = calls.applyInArrow(lambda tiles: _verify(tiles, hashing, threshold), _LINKED)
+        yield materialize(linked)
 
 
 def _one_per_id(embeddings: DataFrame, label: Column) -> DataFrame:
@@ -238,7 +272,7 @@ def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndar
     return roots
 
 
-def _per_vector(vectors: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _per_vector(digests: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where("node != root").selectExpr("node AS a", "root AS b").distinct()
     found = materialize(
         nodes.select("digest", "node", "copies")
@@ -249,7 +283,7 @@ def _per_vector(vectors: DataFrame, nodes: DataFrame, links: DataFrame) -> DataF
             "digest", "copies - 1 + nvl(n_links, 0) AS n_links", "nvl(component, node) AS lowest"
         )
     )
-    return join_lookup(vectors.select("vec_id", "digest"), found, ["digest"], "left").selectExpr(
+    return join_lookup(digests, found, ["digest"], "left").selectExpr(
         "vec_id",
         "nvl(n_links, 0) AS n_links",
         "nvl(lowest, vec_id) AS component_id",
