@@ -8,6 +8,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, words_of
 from zoneflow.llm.class_lm import ClassLanguageModel
@@ -172,3 +173,18 @@ def test_empty_tables(session):
     assert model.score(documents(session, [])).collect() == []
     (row,) = model.score(documents(session, ["two words"])).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and math.isfinite(row.score)
+
+
+def test_the_labels_of_all_words_are_never_broadcast_for_a_join(session):
+    corpus = CodedCorpus(documents(session, sentences(4, 5)).select(whole_text()))
+    labels = corpus.label_words(lambda words: np.ones(len(words), np.int32))
+    joined = corpus.words.join(corpus.per_word(labels), "word_id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_fit_keeps_only_its_last_labels_in_memory(session, monkeypatch):
+    broadcast, destroy, held = SparkContext.broadcast, Broadcast.destroy, []
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: held.append(broadcast(*given)) or held[-1])
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: held.remove(sent) or destroy(sent))
+    ClassLanguageModel.fit(documents(session, sentences(3, 20)), 3, 2, 2, search=Search(max_passes=1))
+    assert len(held) == 1

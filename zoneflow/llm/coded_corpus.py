@@ -32,6 +32,7 @@ _PAGES, _MAX_WORDS_PER_PAGE = 128, 500_000
 _CELL_BITS = 40
 
 _LABELS = "page long, labels array<int>, moved long"
+_PACKED_LABELS = "page long, labels binary, highest long, moved long"
 _SUMS = "page long, steps binary, counts binary"
 _HEADER = "<BQ"
 
@@ -44,6 +45,10 @@ class Labels:
     head: Broadcast
     n_moved: int
 
+    def release(self) -> None:
+        """Give back the memory of the broadcast. Nothing can be counted by these labels after."""
+        self.head.destroy()
+
 
 class CodedCorpus:
     """``words`` has ``(word, count, word_id)``. The end of a text is 0, then ids rise with rarity.
@@ -91,9 +96,14 @@ class CodedCorpus:
         return self._stored(labels.pages.withColumn("labels", entries))
 
     def per_word(self, labels: Labels) -> DataFrame:
-        """``(word_id, label)``."""
+        """``(word_id, label)``, marked to be joined by a shuffle.
+
+        A stored label takes under a byte, so by its files Spark would take a vocabulary of many
+        millions of words for a small table, and collect it to broadcast it.
+        """
         listed = labels.pages.selectExpr("page", "posexplode(labels) AS (slot, label)")
-        return listed.selectExpr(f"bigint(slot) * {self._n_pages} + page AS word_id", "label")
+        word_id = f"bigint(slot) * {self._n_pages} + page AS word_id"
+        return listed.selectExpr(word_id, "label").hint("merge")
 
     def label_bigrams(self, labels: Labels, size: int, below: int) -> np.ndarray:
         """How often each of ``size`` labels follows each other, where one is under ``below``."""
@@ -153,12 +163,14 @@ class CodedCorpus:
 
     def _stored(self, pages: DataFrame) -> Labels:
         pages = materialize(pages)
-        starts = pages.withColumn("labels", F.slice("labels", 1, self._head_slots)).toArrow()
-        head = np.zeros((self._head_slots, self._n_pages), np.int32)
-        for page, labels in zip(starts["page"].to_pylist(), starts["labels"]):
-            head[: len(labels), page] = labels.values.to_numpy()
-        head = head.ravel().astype(np.min_scalar_type(head.max()))
-        n_moved = sum(starts["moved"].to_pylist())
+        starts = pages.withColumn("labels", F.slice("labels", 1, self._head_slots))
+        starts = starts.mapInArrow(_packed_pages, _PACKED_LABELS).collect()
+        label_type = np.min_scalar_type(max((start.highest for start in starts), default=0))
+        head = np.zeros(self._head_slots * self._n_pages, label_type)
+        for start in starts:
+            labels = _unpacked(start.labels)
+            head[start.page :: self._n_pages][: len(labels)] = labels
+        n_moved = sum(start.moved for start in starts)
         return Labels(pages, self._spark.sparkContext.broadcast(head), n_moved)
 
     def _partial_sums(self, labels: Labels, cells_of: Callable) -> DataFrame:
@@ -241,6 +253,14 @@ def _with_word_ids(run: pa.Table, places: pa.Table) -> pa.Table:
     return pa.table({"run": run["own_run"], "tokens": [_packed(tokens)]})
 
 
+def _packed_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for page, labels, moved in zip(batch["page"], batch["labels"], batch["moved"]):
+            values = labels.values.to_numpy()
+            row = {"page": page.as_py(), "labels": _packed(values), "highest": int(values.max())}
+            yield pa.RecordBatch.from_pylist([{**row, "moved": moved.as_py()}])
+
+
 def _cell(lines: np.ndarray, width: int, n_pages: int) -> np.ndarray:
     """The first of the ``width`` cells of each line, when lines are dealt over the pages."""
     slots, pages = np.divmod(lines, n_pages)

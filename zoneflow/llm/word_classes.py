@@ -102,8 +102,8 @@ def exchange_words(
     if the recounted likelihood rises. Otherwise its halves are tried one after the other, and later
     passes start from batches of that size.
     """
-    labels = corpus.label_words(units.of)
-    bigrams = corpus.label_bigrams(labels, len(units), len(units))
+    by_unit = corpus.label_words(units.of)
+    bigrams = corpus.label_bigrams(by_unit, len(units), len(units))
     start = exchange_clustering(bigrams, n_classes)
 
     # A word's label is its class, but each of those that take turns has a higher one to itself.
@@ -117,7 +117,8 @@ def exchange_words(
         counted[size:, size:] = bigrams[size:, size:]
         return counted
 
-    labels = corpus.translated(labels, label_of_unit)
+    labels = corpus.translated(by_unit, label_of_unit)
+    by_unit.release()
     bigrams = _class_bigrams(bigrams, label_of_unit, len(classes) - 1)
     moves = _class_bigrams(bigrams, classes, n_classes)
     done = [(0.0, 1.0)]
@@ -131,10 +132,13 @@ def exchange_words(
             recounted = recount(proposal) if proposal.n_moved else bigrams
             proposed = _class_bigrams(recounted, classes, n_classes)
             if _likelihood(proposed) > _likelihood(moves) + 1e-6:
+                labels.release()
                 labels, bigrams, moves = proposal, recounted, proposed
-            elif proposal.n_moved > 1:
-                batches += [(low, (low + high) / 2), ((low + high) / 2, high)]
-                continue
+            else:
+                proposal.release()
+                if proposal.n_moved > 1:
+                    batches += [(low, (low + high) / 2), ((low + high) / 2, high)]
+                    continue
             done.append((low, high))
         classes = _exchange_in_turn(bigrams, classes, label_of_unit[in_turn], n_classes, 1)
         moves = _class_bigrams(bigrams, classes, n_classes)
