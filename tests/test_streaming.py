@@ -18,6 +18,7 @@ from tests.build import (
 from zoneflow import AreaIndex, Route
 from zoneflow.sources.pings import as_pings
 from zoneflow.sources.schemas import TABLES
+from zoneflow.streaming.bucketed import STATE_BUCKETS
 from zoneflow.streaming.events import LiveCrossings, LiveDwellAlerts, LiveTransits
 from zoneflow.streaming.running import LiveArrivals, LivePings, LiveTransitions
 from zoneflow.streaming.windows import LiveOccupancy, LiveVisits
@@ -209,3 +210,21 @@ def test_the_state_of_a_shared_address_stays_small_and_expires(session, inbox, i
     inbox.deliver(job, clock=[(B, 30 * HOUR)])
     assert remembered() == [("clock", 1)]
     assert rows_of(job.read(), "climac", "first_seen", "alert_at") == [("shared", at(0), at(49))]
+
+
+def crowd(*walk):
+    """The same walk for three times as many devices as there are buckets."""
+    return {f"d{n}": walk for n in range(3 * STATE_BUCKETS)}
+
+
+def n_state_rows(job):
+    return job.spark.read.format("statestore").load(job.checkpoint).count()
+
+
+def test_crossings_of_many_devices_share_their_rows_of_state(inbox, index, tmp_path):
+    job, walks = LiveCrossings(inbox.pings, index, tmp_path), crowd((A, 0), (B, 2 * HOUR))
+    inbox.deliver(job, **walks)
+    assert n_state_rows(job) <= STATE_BUCKETS
+    job.close()
+    events = [(10, at(0), "enter"), (10, at(2 * HOUR), "leave"), (20, at(2 * HOUR), "enter")]
+    assert rows_of(job.read()) == [(name, *event) for name in sorted(walks) for event in events]

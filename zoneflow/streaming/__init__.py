@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from zoneflow.streaming import states
+from zoneflow.streaming import rules, states
 
 # The state functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(rules)
 cloudpickle.register_pickle_by_value(states)

@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 from zoneflow.analytics.transit import AreaPair, sightings_by_pair
 from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
+from zoneflow.streaming import rules
+from zoneflow.streaming.bucketed import BucketedJob, merged_sightings
 from zoneflow.streaming.states import (
     LONG_DWELL_PINGS,
     DailyDwell,
     Memory,
-    Whereabouts,
     advance,
     earliest_rows,
     flush,
@@ -66,20 +67,22 @@ class _KeyedJob(TimelyJob):
         return StructType([*keys, *StructType.fromDDL(self._memory.EVENT)]).toNullable()
 
 
-class LiveCrossings(_KeyedJob):
+class LiveCrossings(BucketedJob):
     """An event whenever the set of areas that a device is in differs from that at its last time.
 
-    Equal sightings are dropped first, in a step that is spread by time as well. So a device's own
-    task gets at most one row per area and moment.
+    A point that is in no area still tells where the device is not.
     """
 
-    _memory, _keys = Whereabouts, ("climac",)
+    _event = "climac {device}, area_id BIGINT, time DOUBLE, direction STRING"
 
     def _reduced(self) -> DataFrame:
         located = self._index.join(self._timely_points().where("x IS NOT NULL"), "left")
-        # A null would turn the ids into floats on their way to Python.
+        # A null would turn the ids into floats on their way to pandas.
         area = ("nvl(area_id, 0) AS area_id", "area_id IS NOT NULL AS is_inside")
-        return with_watermark(located.selectExpr("climac", "double(time)", *area)).dropDuplicates()
+        return merged_sightings(located).selectExpr("climac", "time", *area)
+
+    def _rule(self) -> rules.Rule:
+        return rules.crossings
 
     def _results(self, rows: DataFrame) -> DataFrame:
         crossed_at = to_timestamp("time").alias("crossed_at")

@@ -14,41 +14,6 @@ from pyspark.sql.streaming.state import GroupState
 LONG_DWELL_PINGS = 99
 
 
-class Whereabouts:
-    """A device's areas at its last final time, and its sightings that are not final yet."""
-
-    STATE = "inside ARRAY<BIGINT>, times ARRAY<DOUBLE>, area_ids ARRAY<BIGINT>"
-    EVENT = "area_id BIGINT, time DOUBLE, direction STRING"
-
-    def __init__(self, key: tuple, inside=(), times=(), area_ids=()):
-        self._inside, self._waiting = set(inside), list(zip(times, area_ids))
-
-    def add(self, rows: pd.DataFrame) -> None:
-        """Take sightings. A point that is in no area still tells where the device is not."""
-        columns = (rows[name].tolist() for name in ("time", "area_id", "is_inside"))
-        self._waiting += [(time, area if inside else None) for time, area, inside in zip(*columns)]
-
-    def settle(self, horizon: float) -> Iterator[tuple]:
-        """The crossings up to the horizon, in time order."""
-        areas_at = defaultdict(set)
-        for time, area_id in self._waiting:
-            if time <= horizon:
-                areas_at[time].add(area_id)
-        self._waiting = [sighting for sighting in self._waiting if sighting[0] > horizon]
-        for time in sorted(areas_at):
-            before, self._inside = self._inside, areas_at[time] - {None}
-            yield from ((area_id, time, "enter") for area_id in self._inside - before)
-            yield from ((area_id, time, "leave") for area_id in before - self._inside)
-
-    def due(self) -> float | None:
-        """The next time at which there is something to settle."""
-        return min((time for time, _ in self._waiting), default=None)
-
-    def state(self) -> tuple:
-        """What must be remembered. Silence is no leaving, so the last areas never expire."""
-        return sorted(self._inside), *_unzipped(self._waiting)
-
-
 class DailyDwell:
     """A device's earliest pings in each area on one day, and the areas that have had an alert."""
 
@@ -92,7 +57,7 @@ class DailyDwell:
             earliest[:] = sorted(earliest)[:LONG_DWELL_PINGS]
 
 
-Memory = type[Whereabouts] | type[DailyDwell]
+Memory = type[DailyDwell]
 
 
 def advance(

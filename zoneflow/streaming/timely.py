@@ -24,6 +24,7 @@ from zoneflow.streaming.job import StreamJob
 log = logging.getLogger(__name__)
 
 MAX_DELAY = HOUR
+WATERMARK_LAG = MAX_DELAY + 1
 
 _CLOSING_BATCH = 999_999_999
 
@@ -101,7 +102,7 @@ class TimelyJob(StreamJob):
 def with_watermark(rows: DataFrame) -> DataFrame:
     """Add ``event_time``. Spark drops rows right at the watermark, so it lags one more second."""
     timed = rows.withColumn("event_time", F.timestamp_seconds("time"))
-    return timed.withWatermark("event_time", f"{MAX_DELAY + 1} seconds")
+    return timed.withWatermark("event_time", f"{WATERMARK_LAG} seconds")
 
 
 def _untimely_counts() -> list[Column]:
