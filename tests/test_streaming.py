@@ -228,3 +228,13 @@ def test_crossings_of_many_devices_share_their_rows_of_state(inbox, index, tmp_p
     job.close()
     events = [(10, at(0), "enter"), (10, at(2 * HOUR), "leave"), (20, at(2 * HOUR), "enter")]
     assert rows_of(job.read()) == [(name, *event) for name in sorted(walks) for event in events]
+
+
+def test_alerts_of_many_devices_share_their_rows_of_state(inbox, index, tmp_path):
+    job = LiveDwellAlerts(inbox.pings, index, tmp_path, n_buckets=2)
+    inbox.deliver(job, **{f"d{n}": [(A, n)] * (90 + n) + [(B, n)] * 50 for n in range(10)})
+    assert n_state_rows(job) <= 2
+    inbox.deliver(job, d7=[(A, 60)], d8=[(A, 2 * HOUR)], d9=[(A, 2 * HOUR)])
+    job.close()
+    alerts = [("d8", 10, at(8), at(2 * HOUR)), ("d9", 10, at(9), at(9))]
+    assert rows_of(job.read(), "climac", "area_id", "first_seen", "alert_at") == alerts

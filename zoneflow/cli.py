@@ -33,6 +33,7 @@ from zoneflow.sinks.stores import CatalogStore, ParquetStore, TableStore
 from zoneflow.site import COLLECTIONS, Site
 from zoneflow.sources.pings import as_pings, read_collection, usable_points
 from zoneflow.sources.schemas import TABLES
+from zoneflow.streaming.bucketed import STATE_BUCKETS
 from zoneflow.streaming.events import LiveCrossings, LiveDwellAlerts, LiveTransits
 from zoneflow.streaming.job import StreamJob
 from zoneflow.streaming.running import LiveArrivals, LivePings, LivePresence, LiveTransitions
@@ -221,6 +222,8 @@ def _stream_job(site: Site, options: argparse.Namespace) -> StreamJob:
     if job_type is LiveTransits:
         pairs = list(pairwise(options.areas))
         return LiveTransits(pings, site.index_along(pairs), options.output, pairs)
+    if job_type is LiveDwellAlerts:
+        return LiveDwellAlerts(pings, site.index, options.output, STATE_BUCKETS)
     return job_type(pings, site.index, options.output)
 
 

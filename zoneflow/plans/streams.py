@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow.plans import settings
 from zoneflow.site import COLLECTIONS, Site
 from zoneflow.sources.pings import as_pings
+from zoneflow.streaming.bucketed import STATE_BUCKETS
 from zoneflow.streaming.events import LiveCrossings, LiveDwellAlerts, LiveTransits
 from zoneflow.streaming.job import StreamJob
 from zoneflow.streaming.replay import Replay
@@ -75,7 +76,7 @@ def stream_area_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_long_dwell_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a device's dwell in an area reaches the top category within a day."""
     site = Site(spark, data_dir)
-    return _backfill(site, LiveDwellAlerts, index=site.index)
+    return _backfill(site, LiveDwellAlerts, index=site.index, n_buckets=STATE_BUCKETS)
 
 
 def stream_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:

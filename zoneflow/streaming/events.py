@@ -4,69 +4,21 @@ Pings wait in Spark's state store until the watermark has passed them. Rows are
 reach the state of a device, so an address that many phones share is no burden to its task.
 """
 
-from abc import abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from zoneflow.analytics.transit import AreaPair, sightings_by_pair
 from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.streaming import rules
 from zoneflow.streaming.bucketed import BucketedJob, merged_sightings
-from zoneflow.streaming.states import (
-    LONG_DWELL_PINGS,
-    DailyDwell,
-    Memory,
-    advance,
-    earliest_rows,
-    flush,
-)
+from zoneflow.streaming.states import earliest_rows
 from zoneflow.streaming.timely import TimelyJob, with_watermark
 
 
-class _KeyedJob(TimelyJob):
-    """Keeps a ``_memory`` for each value of ``_keys``, which timers wake when events are due."""
-
-    _memory: Memory
-    _keys: tuple[str, ...]
-
-    @abstractmethod
-    def _reduced(self) -> DataFrame:
-        """The watermarked rows that the memories take."""
-
-    def _plan(self) -> DataFrame:
-        memory, rows = self._memory, self._reduced()
-        schema = self._event_schema(rows.select(*self._keys).schema)
-        return rows.groupBy(*self._keys).applyInPandasWithState(
-            lambda key, batches, state: advance(memory, schema.names, key, batches, state),
-            schema,
-            memory.STATE,
-            self.output_mode,
-            GroupStateTimeout.EventTimeTimeout,
-        )
-
-    def _open_rows(self, state: DataFrame) -> DataFrame:
-        memory, schema = self._memory, self._event_schema(state.schema["key"].dataType)
-        event_type = pa.struct(to_arrow_schema(schema))
-
-        def events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = pa.array(flush(memory, batch.to_pylist()), event_type)
-                yield pa.RecordBatch.from_struct_array(rows)
-
-        return state.select("key", "value.groupState").mapInArrow(events, schema)
-
-    def _event_schema(self, keys: StructType) -> StructType:
-        return StructType([*keys, *StructType.fromDDL(self._memory.EVENT)]).toNullable()
-
-
 class LiveCrossings(BucketedJob):
     """An event whenever the set of areas that a device is in differs from that at its last time.
 
@@ -89,21 +41,31 @@ class LiveCrossings(BucketedJob):
         return rows.select("climac", "area_id", crossed_at, "direction")
 
 
-class LiveDwellAlerts(_KeyedJob):
+class LiveDwellAlerts(BucketedJob):
     """One alert at the ping that takes a device's daily dwell in an area to the top category.
 
     Only that many earliest pings can matter, so no task sends on more, and no state holds more.
+    By default each device has its own row of state, where its dwell so far can be looked up. Give
+    ``n_buckets`` for a backfill or a busy site.
     """
 
-    _memory, _keys = DailyDwell, ("climac", "day_end")
+    _event = "climac {device}, area_id BIGINT, first DOUBLE, time DOUBLE"
+
+    def __init__(
+        self, pings: DataFrame, index: AreaIndex, folder: str, n_buckets: int | None = None
+    ):
+        super().__init__(pings, index, folder, n_buckets)
 
     def _reduced(self) -> DataFrame:
         time = F.col("time").cast("double")
         sightings = self._index.join(self._timely_points()).select(
             "climac", (floor_to(time, DAY) + DAY).alias("day_end"), "area_id", time
         )
-        earliest = sightings.mapInPandas(partial(earliest_rows, LONG_DWELL_PINGS), sightings.schema)
-        return with_watermark(earliest)
+        earliest = partial(earliest_rows, rules.LONG_DWELL_PINGS)
+        return sightings.mapInPandas(earliest, sightings.schema)
+
+    def _rule(self) -> rules.Rule:
+        return rules.dwell_alerts
 
     def _results(self, rows: DataFrame) -> DataFrame:
         return rows.select(

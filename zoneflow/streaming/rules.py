@@ -15,6 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.streaming.state import GroupState
 
+# 99 pings are 49.5 minutes, the shortest dwell that is counted as 50.
+LONG_DWELL_PINGS = 99
+
 _ROWS_AT_ONCE = 1_000_000
 
 Outcome = tuple[pd.DataFrame, pd.DataFrame]
@@ -40,6 +43,17 @@ def crossings(rows: pd.DataFrame) -> Outcome:
     return pd.concat([entries, exits]), rows.assign(expires=np.where(inside, next_time, time))
 
 
+def dwell_alerts(rows: pd.DataFrame) -> Outcome:
+    """The ping that makes a day's dwell long. Later ones are dropped, and all at ``day_end``."""
+    rows, opens = _in_order(rows, rows["day_end"], rows["area_id"])
+    firsts = np.flatnonzero(opens)[opens.cumsum() - 1]
+    rank = 1 + np.arange(len(rows)) - firsts
+    at = np.flatnonzero(rank == LONG_DWELL_PINGS)
+    alerts = rows.take(at).assign(first=rows["time"].to_numpy()[firsts[at]])
+    earliest = rows[rank <= LONG_DWELL_PINGS]
+    return alerts, earliest.assign(expires=earliest["day_end"])
+
+
 def advance(
     rule: Rule, names: list[str], lag: float, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

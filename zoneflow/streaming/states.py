@@ -3,91 +3,11 @@
 This module imports nothing of the package, so that it can travel to the executors by value.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-# 99 pings are 49.5 minutes, the shortest dwell that is counted as 50.
-LONG_DWELL_PINGS = 99
-
-
-class DailyDwell:
-    """A device's earliest pings in each area on one day, and the areas that have had an alert."""
-
-    STATE = "alerted ARRAY<BIGINT>, times ARRAY<DOUBLE>, area_ids ARRAY<BIGINT>"
-    EVENT = "area_id BIGINT, first DOUBLE, time DOUBLE"
-
-    def __init__(self, key: tuple, alerted=(), times=(), area_ids=()):
-        self._day_end, self._alerted, self._earliest = key[1], set(alerted), defaultdict(list)
-        self._count(times, area_ids)
-
-    def add(self, rows: pd.DataFrame) -> None:
-        """Take sightings, in any order."""
-        self._count(rows["time"].tolist(), rows["area_id"].tolist())
-
-    def settle(self, horizon: float) -> Iterator[tuple]:
-        """The alerts whose ping no later arrival can displace any more."""
-        for area_id, times in list(self._earliest.items()):
-            if len(times) == LONG_DWELL_PINGS and times[-1] <= horizon:
-                self._alerted.add(area_id)
-                del self._earliest[area_id]
-                yield area_id, times[0], times[-1]
-        if self._day_end <= horizon:
-            self._alerted.clear()
-            self._earliest.clear()
-
-    def due(self) -> float:
-        """The next alert, or else the end of the day, when everything is forgotten."""
-        full = (times for times in self._earliest.values() if len(times) == LONG_DWELL_PINGS)
-        return min((times[-1] for times in full), default=self._day_end)
-
-    def state(self) -> tuple:
-        """What must be remembered."""
-        pings = [(time, area_id) for area_id, times in self._earliest.items() for time in times]
-        return sorted(self._alerted), *_unzipped(pings)
-
-    def _count(self, times: Iterable[float], area_ids: Iterable[int]) -> None:
-        for time, area_id in zip(times, area_ids):
-            if area_id not in self._alerted:
-                self._earliest[area_id].append(time)
-        for earliest in self._earliest.values():
-            earliest[:] = sorted(earliest)[:LONG_DWELL_PINGS]
-
-
-Memory = type[DailyDwell]
-
-
-def advance(
-    memory: Memory, names: list[str], key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take a key's new rows, emit the events that the watermark has passed, and set a timer."""
-    held = memory(key, *(state.getOption or ()))
-    if not state.hasTimedOut:
-        for rows in batches:
-            held.add(rows)
-    events = [(*key, *event) for event in held.settle(state.getCurrentWatermarkMs() / 1000)]
-    if any(remembered := held.state()):
-        state.update(remembered)
-        if (due := held.due()) is not None:
-            # A timer fires once the watermark is beyond it.
-            state.setTimeoutTimestamp(math.ceil(1000 * due) - 1)
-    else:
-        state.remove()
-    if events:
-        yield pd.DataFrame(events, columns=names)
-
-
-def flush(memory: Memory, states: Iterable[dict]) -> list[tuple]:
-    """The events that rows of the state store would give if no further ping came."""
-    events = []
-    for row in states:
-        key = tuple(row["key"].values())
-        events += [(*key, *event) for event in memory(key, **row["groupState"]).settle(math.inf)]
-    return events
-
 
 def move_arrivals(
     key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
