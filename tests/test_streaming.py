@@ -238,3 +238,11 @@ def test_alerts_of_many_devices_share_their_rows_of_state(inbox, index, tmp_path
     job.close()
     alerts = [("d8", 10, at(8), at(2 * HOUR)), ("d9", 10, at(9), at(9))]
     assert rows_of(job.read(), "climac", "area_id", "first_seen", "alert_at") == alerts
+
+
+def test_arrivals_of_many_devices_share_their_rows_of_state(inbox, index, tmp_path):
+    job, walks = LiveArrivals(inbox.pings, index, tmp_path), crowd((A, HOUR))
+    inbox.deliver(job, **walks)
+    assert n_state_rows(job) <= STATE_BUCKETS
+    inbox.deliver(job, d1=[(A, 0)], d2=[(A, HOUR)], d3=[(A, 2 * HOUR), (B, 0)])
+    assert rows_of(job.read()) == [(10, at(0), 1), (10, at(HOUR), len(walks) - 1), (20, at(0), 1)]

@@ -15,7 +15,6 @@ from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_tim
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.streaming import rules
 from zoneflow.streaming.bucketed import BucketedJob, merged_sightings
-from zoneflow.streaming.states import earliest_rows
 from zoneflow.streaming.timely import TimelyJob, with_watermark
 
 
@@ -61,7 +60,7 @@ class LiveDwellAlerts(BucketedJob):
         sightings = self._index.join(self._timely_points()).select(
             "climac", (floor_to(time, DAY) + DAY).alias("day_end"), "area_id", time
         )
-        earliest = partial(earliest_rows, rules.LONG_DWELL_PINGS)
+        earliest = partial(rules.earliest_rows, rules.LONG_DWELL_PINGS)
         return sightings.mapInPandas(earliest, sightings.schema)
 
     def _rule(self) -> rules.Rule:

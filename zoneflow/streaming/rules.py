@@ -93,6 +93,41 @@ def flush(rule: Rule, names: list[str], states: Iterable[pd.DataFrame]) -> Itera
                 yield events.loc[is_open, names]
 
 
+def move_arrivals(
+    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep each device's earliest hour in each area, and emit ``(area_id, hour, difference)``."""
+    new = pd.concat(batches)[["climac", "area_id", "time"]]
+    held = _unpacked(*state.get) if state.exists else new.iloc[:0]
+    both = pd.concat([held, new], ignore_index=True)
+    rows, is_earliest = _in_order(both, both["area_id"])
+    if (has_changed := is_earliest != (rows.index < len(held))).any():
+        state.update((_packed(rows[is_earliest]),))
+        differences = rows.assign(n=np.where(is_earliest, 1, -1))[has_changed]
+        yield differences.groupby(["area_id", "time"], as_index=False)["n"].sum()
+
+
+def earliest_rows(n_rows: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of a task's rows that agree in all but ``time``, the earliest few.
+
+    This does for a stateful function what partial aggregation does for a sum: however many pings
+    an address has, each task sends only a few rows of it into the shuffle.
+    """
+
+    def reduced(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(frames, ignore_index=True).sort_values("time")
+        return rows.groupby(list(rows.columns.drop("time")), sort=False).head(n_rows)
+
+    pending = []
+    for rows in batches:
+        pending.append(rows)
+        if sum(map(len, pending)) >= _ROWS_AT_ONCE:
+            yield reduced(pending)
+            pending = []
+    if pending:
+        yield reduced(pending)
+
+
 def merged_sightings(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The latest ``time`` and the ``count`` of a task's sightings by device, area and period.
 

@@ -19,8 +19,9 @@ from zoneflow.operators.transitions import follows, route_tallies, transit_secon
 from zoneflow.sinks.batches import DEVICE_BUCKETS, BatchTable, MergedTable, by_hash, by_id_range
 from zoneflow.sources.documents import decode_documents
 from zoneflow.sources.pings import usable_points
+from zoneflow.streaming.bucketed import STATE_BUCKETS
 from zoneflow.streaming.job import StreamJob
-from zoneflow.streaming.states import earliest_rows, move_arrivals
+from zoneflow.streaming.rules import earliest_rows, move_arrivals
 
 
 class _MergingJob(StreamJob):
@@ -115,7 +116,8 @@ class LiveArrivals(_MergingJob):
     """First arrivals per area and hour. A late, earlier ping moves its device to the earlier hour.
 
     State is each device's earliest hour in each area. That tells its old hour as well as its new
-    one, and the months of the profile that they lie in change by the differences.
+    one, and the months of the profile that they lie in change by the differences. Devices share
+    their rows of state in buckets, so Python is called once for many.
     """
 
     def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
@@ -127,10 +129,11 @@ class LiveArrivals(_MergingJob):
             "climac", "area_id", floor_to(F.col("time"), HOUR).alias("time")
         )
         earliest = hours.mapInPandas(partial(earliest_rows, 1), hours.schema)
-        return earliest.groupBy("climac").applyInPandasWithState(
+        dealt = earliest.withColumn("bucket", F.expr(by_hash("climac", STATE_BUCKETS)))
+        return dealt.groupBy("bucket").applyInPandasWithState(
             move_arrivals,
             "area_id BIGINT, time BIGINT, n BIGINT",
-            "area_ids ARRAY<BIGINT>, hours ARRAY<BIGINT>",
+            "arrivals BINARY",
             self.output_mode,
             GroupStateTimeout.NoTimeout,
         )
