@@ -246,3 +246,13 @@ def test_arrivals_of_many_devices_share_their_rows_of_state(inbox, index, tmp_pa
     assert n_state_rows(job) <= STATE_BUCKETS
     inbox.deliver(job, d1=[(A, 0)], d2=[(A, HOUR)], d3=[(A, 2 * HOUR), (B, 0)])
     assert rows_of(job.read()) == [(10, at(0), 1), (10, at(HOUR), len(walks) - 1), (20, at(0), 1)]
+
+
+def test_transits_of_many_devices_share_their_rows_of_state(inbox, index, tmp_path):
+    job = LiveTransits(inbox.pings, index, tmp_path, [(10, 20), (20, 10)])
+    walks = crowd((A, 0), (A, 30), (B, 90), (B, 90), (B, 120))
+    inbox.deliver(job, **walks, tied=[(A, 60), (B, 60)], back=[(B, 0), (A, 1)])
+    assert n_state_rows(job) <= STATE_BUCKETS
+    job.close()
+    forth = [(name, 10, 20, at(0), at(90), 90) for name in sorted(walks)]
+    assert rows_of(job.read()) == [("back", 20, 10, at(0), at(1), 1), *forth]

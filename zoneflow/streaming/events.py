@@ -6,16 +6,16 @@ reach the state of a device, so an address that many phones share is no burden t
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.analytics.transit import AreaPair, sightings_by_pair
+from zoneflow.analytics.transit import AreaPair
 from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.streaming import rules
 from zoneflow.streaming.bucketed import BucketedJob, merged_sightings
-from zoneflow.streaming.timely import TimelyJob, with_watermark
 
 
 class LiveCrossings(BucketedJob):
@@ -76,15 +76,15 @@ class LiveDwellAlerts(BucketedJob):
         )
 
 
-class LiveTransits(TimelyJob):
+class LiveTransits(BucketedJob):
     """Each arrival in a pair's second area, timed from the earliest recent sighting in its first.
 
     An arrival is a sighting that no other in the same area precedes within ``lookback`` seconds.
-    A sliding window gathers each ``step`` seconds together with the time before them, and reports
-    their arrivals when it closes. Unlike a join of the stream with itself, this pairs up no
-    sightings, and its state is spread by time as well as by device.
+    State holds each sighting once, and only for as long as an arrival can look back to it.
     """
 
+    _event = "climac {device}, from_area BIGINT, to_area BIGINT, started DOUBLE, time DOUBLE"
+
     def __init__(
         self,
         pings: DataFrame,
@@ -92,36 +92,25 @@ class LiveTransits(TimelyJob):
         folder: str,
         pairs: Sequence[AreaPair],
         lookback: int = HOUR,
-        step: int = 20 * MINUTE,
     ):
+        if not pairs:
+            raise ValueError("At least one pair of areas is needed")
         super().__init__(pings, index, folder)
-        self._pairs, self._lookback, self._step = pairs, lookback, step
+        self._pairs, self._lookback = [tuple(pair) for pair in pairs], lookback
 
-    def _plan(self) -> DataFrame:
-        length, slide = f"{self._lookback + self._step} seconds", f"{self._step} seconds"
-        stretches = F.window("event_time", length, slide)
-        return self._sightings().groupBy(stretches, "climac", "area_id", "time").count()
+    def _reduced(self) -> DataFrame:
+        index = self._index.only(*chain.from_iterable(self._pairs))
+        return merged_sightings(index.join(self._timely_points()))
 
-    def _open_rows(self, state: DataFrame) -> DataFrame:
-        return state.select("key.*")
+    def _rule(self) -> rules.Rule:
+        return partial(rules.transits, self._pairs, self._lookback)
 
     def _results(self, rows: DataFrame) -> DataFrame:
-        keys = ["climac", "from_area", "to_area"]
-        before = Window.partitionBy("window", *keys).orderBy("time")
-        before = before.rangeBetween(-self._lookback, -1)
-        history = {
-            "started": F.min(F.when(F.col("in_from"), F.col("time"))).over(before),
-            "was_there": F.max("in_to").over(before),
-        }
-        return (
-            sightings_by_pair(rows, self._pairs, "window")
-            .withColumns(history)
-            .where(F.col("time") >= F.unix_seconds("window.start") + self._lookback)
-            .where("in_to AND started IS NOT NULL AND NOT was_there")
-            .select(
-                *keys,
-                to_timestamp("started").alias("started_at"),
-                to_timestamp("time").alias("arrived_at"),
-                F.expr("time - started AS seconds"),
-            )
+        return rows.select(
+            "climac",
+            "from_area",
+            "to_area",
+            to_timestamp("started").alias("started_at"),
+            to_timestamp("time").alias("arrived_at"),
+            F.expr("time - started").cast(self.source.schema["time"].dataType).alias("seconds"),
         )

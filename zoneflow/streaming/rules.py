@@ -54,6 +54,28 @@ def dwell_alerts(rows: pd.DataFrame) -> Outcome:
     return alerts, earliest.assign(expires=earliest["day_end"])
 
 
+def transits(pairs: list[tuple[int, int]], lookback: int, rows: pd.DataFrame) -> Outcome:
+    """Arrivals in each pair's second area, and when they ``started`` in its first."""
+    rows, opens = _in_order(rows)
+    # Complex numbers sort by their real part first, so one search finds a device and a time.
+    moments, area = opens.cumsum() + 1j * rows["time"].to_numpy(), rows["area_id"].to_numpy()
+
+    def earliest_recent(known: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        found = np.append(known, 0)[known.searchsorted(ends - 1j * lookback)]
+        is_recent = (found.real == ends.real) & (found.imag <= ends.imag - 1)
+        return np.where(is_recent, found.imag, math.nan)
+
+    events = []
+    for from_area, to_area in pairs:
+        at = np.flatnonzero(area == to_area)
+        at = at[_changes(moments[at])]
+        started = earliest_recent(moments[area == from_area], moments[at])
+        arrives = np.isnan(earliest_recent(moments[at], moments[at])) & ~np.isnan(started)
+        arrivals = rows.take(at[arrives]).assign(started=started[arrives])
+        events.append(arrivals.assign(from_area=from_area, to_area=to_area))
+    return pd.concat(events), rows.assign(expires=rows["time"] + lookback)
+
+
 def advance(
     rule: Rule, names: list[str], lag: float, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
