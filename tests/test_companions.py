@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 
 from tests.build import at, ping_frame, rows_of
-from zoneflow.analytics.companions import companion_pairs
+from tests.usage import measured
+from zoneflow.analytics.companions import companion_pairs, travel_groups
 from zoneflow.sources.pings import usable_points
 
 
@@ -36,3 +37,18 @@ def test_holding_back_crowded_fixes_loses_no_pair_and_no_meeting(spark, crowd_si
     }
     assert 20 < len(expected) < 400
     assert rows_of(companion_pairs(usable_points(ping_frame(spark, walks)), crowd_size)) == expected
+
+
+def test_a_fix_is_not_shuffled_once_for_every_tile_around_it(spark):
+    # 100 devices walk in twos, one metre apart, for 200 steps.
+    points = spark.range(20_000).selectExpr(
+        "id AS ping_id",
+        "format_string('d%02d', id % 100) AS climac",
+        "30 * (id DIV 100) AS time",
+        "double(5 * (id DIV 100)) AS x",
+        "double(10 * (id % 100 DIV 2) + id % 2) AS y",
+    )
+    with measured(spark) as usage:
+        groups = rows_of(travel_groups(points))
+    assert groups == [(f"d{n:02d}", f"d{n - n % 2:02d}", 2) for n in range(100)]
+    assert usage.shuffled_rows < 4 * 20_000

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.analytics import meetings
 from zoneflow.analytics.floor import CELL, cell_columns
 from zoneflow.analytics.tracks import fixes
 from zoneflow.functions.geometry import cells_between, squared_length
@@ -15,6 +17,9 @@ from zoneflow.operators.graphs import chain_heads, connected_components
 from zoneflow.operators.joins import join_lookup, salted_join
 from zoneflow.workspace import materialize
 
+# Send the search along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(meetings)
+
 # Two devices meet within this distance. They are companions after this many meetings in this many
 # cells of this size, so merely sitting next to each other does not count.
 MEETING_METRES = 2
@@ -33,6 +38,8 @@ _GAP_LIMITS = (0, 30, 90, HANDOVER_SECONDS)
 # The number of fixes at one time and tile above which they are treated as a crowd.
 CROWD_SIZE = 64
 
+_BLOCK_SECONDS, _BLOCK_METRES = 1800, 400
+
 _SPOT = ["time", "tile_x", "tile_y"]
 _COUPLE = ["climac", "other"]
 
@@ -56,23 +63,48 @@ def travel_groups(points: DataFrame) -> DataFrame:
 
 
 def _companions(track: DataFrame, crowd_size: int) -> DataFrame:
-    """Find meetings by a join on time and tile, so that only neighbours are ever compared."""
-    own = _in_own_tile(_of_walkers(track), MEETING_METRES).select("*", *cell_columns(CELL_METRES))
-    others = _as_other(own, _SPOT)
-    crowds = materialize(own.groupBy(*_SPOT).count().where(F.col("count") > crowd_size))
-    if crowds.isEmpty():
-        meetings = _in_reach(own, MEETING_METRES).join(others, _SPOT).where(_meets())
+    """Only neighbours are ever compared. Crowds are set apart if they would outweigh the rest."""
+    if _is_crowded(track, crowd_size):
+        own = _in_own_tile(_of_walkers(track), MEETING_METRES)
+        own = own.select("*", *cell_columns(CELL_METRES))
+        crowds = materialize(own.groupBy(*_SPOT).count().where(F.col("count") > crowd_size))
+        met = _meetings_despite_crowds(own, _as_other(own, _SPOT), crowds, crowd_size)
+        tallies = met.selectExpr("*", "1L AS time_count", "time AS time_min", "time AS time_max")
     else:
-        meetings = _meetings_despite_crowds(own, others, crowds, crowd_size)
+        # Most pairs meet just once, so adding up before this shuffle would only take a second one.
+        tallies = _meetings_by_block(track).repartition(*_COUPLE)
     return (
-        meetings.groupBy(F.col("climac").alias("climac_a"), F.col("other").alias("climac_b"))
+        tallies.groupBy(*_COUPLE)
         .agg(
-            F.count("*").alias("n_meetings"),
+            F.sum("time_count").alias("n_meetings"),
             F.count_distinct(*CELL).alias("n_cells"),
-            to_timestamp("min(time)").alias("first_met"),
-            to_timestamp("max(time)").alias("last_met"),
+            to_timestamp("min(time_min)").alias("first_met"),
+            to_timestamp("max(time_max)").alias("last_met"),
         )
         .where((F.col("n_meetings") >= MIN_MEETINGS) & (F.col("n_cells") >= MIN_CELLS))
+        .withColumnsRenamed({"climac": "climac_a", "other": "climac_b"})
+    )
+
+
+def _is_crowded(track: DataFrame, crowd_size: int) -> bool:
+    """Whether one crowd is too large to pair up, or all together hold many pairs for each fix."""
+    sizes, n = _in_own_tile(track, MEETING_METRES).groupBy(*_SPOT).count(), F.col("count")
+    in_crowds = F.sum(F.when(n > crowd_size, n * n))
+    is_crowded = (F.max(n) > 16 * crowd_size) | (in_crowds > F.sum(n) * crowd_size / 8)
+    return bool(sizes.agg(is_crowded).first()[0])
+
+
+def _meetings_by_block(track: DataFrame) -> DataFrame:
+    """Tally the meetings in blocks of time and floor. Only fixes at a block's rim are copied."""
+    is_own = " AND ".join(f"tile_{a} = floor({a} / {_BLOCK_METRES})" for a in "xy")
+    blocks = _in_reach(track, MEETING_METRES, _BLOCK_METRES).selectExpr(
+        "*", f"floor(time / {_BLOCK_SECONDS}) AS period", f"{is_own} AS is_own"
+    )
+    device, time = (track.schema[name].dataType.simpleString() for name in ("climac", "time"))
+    return blocks.groupBy("period", "tile_x", "tile_y").applyInArrow(
+        lambda block: meetings.tally_meetings(block, MEETING_METRES, CELL_METRES),
+        f"climac {device}, other {device}, cell_x BIGINT, cell_y BIGINT,"
+        f" time_count BIGINT, time_min {time}, time_max {time}",
     )
 
 
