@@ -52,3 +52,18 @@ def test_a_fix_is_not_shuffled_once_for_every_tile_around_it(spark):
         groups = rows_of(travel_groups(points))
     assert groups == [(f"d{n:02d}", f"d{n - n % 2:02d}", 2) for n in range(100)]
     assert usage.shuffled_rows < 4 * 20_000
+
+
+def test_meetings_across_the_rims_of_blocks_count_once(spark):
+    # Two devices pass the same corners of the floor on either side, exactly two metres apart.
+    points = spark.range(4000).selectExpr(
+        "id AS ping_id",
+        "id % 2 AS climac",
+        "0.5D + 7 * (id DIV 2) AS time",
+        "double(10 * (id DIV 2 % 100) - 401 + 2 * (id % 2)) AS x",
+        "double(50 * (id DIV 200) - 400) AS y",
+    )
+    with measured(spark) as usage:
+        pairs = rows_of(companion_pairs(points), "climac_a", "climac_b", "n_meetings", "n_cells")
+    assert pairs == [(0, 1, 2000, 21 * 20)]
+    assert usage.shuffled_rows < 4 * 4000
