@@ -155,27 +155,39 @@ def _moves(probed: DataFrame) -> DataFrame:
     return steps.withColumn("chance", F.greatest(F.round(chance, 9), F.lit(_UNSEEN_MOVE)))
 
 
-def _in_bundles(probed: DataFrame) -> DataFrame:
+def _in_bundles(probed: DataFrame, bundle_size: int = _FIXES_PER_BUNDLE) -> DataFrame:
     """Deal the tracks into bundles that suit one call of numpy, cutting them only at silences.
 
     The model links no fixes across a silence, so the most likely path is the same as without the
     cuts. A device has at most one fix per second, which bounds even a track that is never silent.
+    Only tracks that are longer than a bundle are cut, so the others need no shuffle here.
     """
     n_tasks = probed.sparkSession.sparkContext.defaultParallelism
-    n_bundles = n_tasks + probed.count() // _FIXES_PER_BUNDLE
-    dated = probed.withColumn("period", F.floor(F.col("time") / MAX_LEG_SECONDS))
+    n_bundles = F.lit(n_tasks + probed.count() // bundle_size)
+    lengths = probed.groupBy("climac").count()
+    long = materialize(lengths.where(F.col("count") > bundle_size).select("climac"))
+    whole = probed.withColumn("bundle", F.pmod(F.xxhash64("climac"), n_bundles))
+    if long.isEmpty():
+        return whole
+    dated = join_lookup(probed, long, ["climac"], "semi")
+    dated = dated.withColumn("period", F.floor(F.col("time") / MAX_LEG_SECONDS))
     periods = dated.groupBy("climac", "period").agg(*overall_tallies())
-    bundle = F.pmod(F.xxhash64("climac", "session_no"), F.lit(n_bundles)).alias("bundle")
+    bundle = F.pmod(F.xxhash64("climac", "session_no"), n_bundles).alias("bundle")
     dealt = with_session_no(periods, ["climac"], MAX_LEG_SECONDS).select("climac", "period", bundle)
-    return dated.join(dealt, ["climac", "period"]).drop("period")
+    cut = materialize(dated.join(dealt, ["climac", "period"]).drop("period"))
+    return join_lookup(whole, long, ["climac"], "anti").unionByName(cut)
 
 
 def _decode(probed: DataFrame, moves: DataFrame, noise: Noise) -> DataFrame:
     """Decode each bundle of tracks with all learnt moves out of the places that it touches."""
-    bundles = materialize(_in_bundles(probed).withColumn("time", F.col("time").cast("double")))
+    bundles = _in_bundles(probed).withColumn("time", F.col("time").cast("double"))
     places = F.explode(F.array(*[f"place_{n}" for n in range(len(_PROBES))]))
     touched = bundles.select(F.col("bundle").alias("for_bundle"), places.alias("from_place"))
-    needed = join_lookup(touched.distinct(), moves, ["from_place"])
+    # A place's moves travel as one row, as a bundle may need nearly as many moves as it has fixes.
+    ways = F.collect_list(F.struct("to_place", "chance")).alias("ways")
+    exits = moves.groupBy("from_place").agg(ways)
+    exits = materialize(exits.select("from_place", "ways.to_place", "ways.chance"))
+    needed = join_lookup(materialize(touched.distinct()), exits, ["from_place"])
     probe_weights = np.array([weight for _, _, weight in _PROBES])
     decoder = viterbi.TrackDecoder(probe_weights, noise.stray_share, MAX_LEG_SECONDS, _UNSEEN_MOVE)
     stays = (
@@ -183,8 +195,9 @@ def _decode(probed: DataFrame, moves: DataFrame, noise: Noise) -> DataFrame:
         " last DOUBLE, n_fixes BIGINT, n_corrected BIGINT"
     )
 
-    def decode(bundle: pd.DataFrame, known_moves: pd.DataFrame) -> pd.DataFrame:
-        return decoder.decode(bundle, known_moves)
+    def decode(bundle: pd.DataFrame, known_exits: pd.DataFrame) -> pd.DataFrame:
+        listed = known_exits.explode(["to_place", "chance"])
+        return decoder.decode(bundle, listed.astype({"to_place": "int64", "chance": "float64"}))
 
     with_moves = bundles.groupBy("bundle").cogroup(needed.groupBy("for_bundle"))
     return with_moves.applyInPandas(decode, stays)

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+# Up to this many places in a bundle, the chances of all moves between them are tabulated.
+_MAX_TABULATED_PLACES = 1024
+
 
 @dataclass(frozen=True)
 class TrackDecoder:
@@ -18,10 +21,12 @@ class TrackDecoder:
 
     def decode(self, bundle: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
         """The stays on the most likely paths, given ``(from_place, to_place, chance)``."""
-        rows = bundle.sort_values(["climac", "time"], ignore_index=True)
-        opens = ~(rows.groupby("climac")["time"].diff() <= self.max_gap).to_numpy()
+        device, names = pd.factorize(bundle["climac"], sort=True)
+        order = np.lexsort([bundle["time"].to_numpy(), device])
+        device, time = device[order], bundle["time"].to_numpy()[order]
+        opens = (np.diff(device, prepend=-1) != 0) | (np.diff(time, prepend=0) > self.max_gap)
 
-        probes = rows.filter(like="place_").to_numpy(np.int64)
+        probes = bundle.filter(like="place_").to_numpy(np.int64)[order]
         seen = probes[:, 0]
         # A stray says nothing of the true place, so its neighbours' places are candidates too.
         seen_before = np.where(opens, seen, np.roll(seen, 1))
@@ -29,17 +34,19 @@ class TrackDecoder:
         states = np.column_stack([probes, seen_before, seen_next])
         nearby = (states[:, :, None] == probes[:, None, :]) @ self.probe_weights
         fit = np.log((1 - self.stray_share) * nearby + self.stray_share)
-        place = most_likely_states(states, fit, opens, self._log_chances(moves))
-
-        run = np.cumsum(opens | (place != np.roll(place, 1)))
-        runs = rows.assign(place=place, wrong=place != seen).groupby(run)
-        return runs.agg(
-            climac=("climac", "first"),
-            place=("place", "first"),
-            first=("time", "min"),
-            last=("time", "max"),
-            n_fixes=("time", "size"),
-            n_corrected=("wrong", "sum"),
+        place = _most_likely_places(states, fit, opens, self._log_chances(moves))
+
+        begins = opens | (place != np.roll(place, 1))
+        firsts, lasts = np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
+        return pd.DataFrame(
+            {
+                "climac": names[device[firsts]],
+                "place": place[firsts],
+                "first": time[firsts],
+                "last": time[lasts],
+                "n_fixes": lasts - firsts + 1,
+                "n_corrected": np.add.reduceat(place != seen, firsts, dtype=np.int64),
+            }
         )
 
     def _log_chances(self, moves: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -56,6 +63,21 @@ class TrackDecoder:
         return log_chance
 
 
+def _most_likely_places(
+    states: np.ndarray, fit: np.ndarray, opens: np.ndarray, move: Callable
+) -> np.ndarray:
+    """As :func:`most_likely_states`, but asks for each move once rather than at every step."""
+    codes, places = pd.factorize(states.ravel())
+    if len(places) > _MAX_TABULATED_PLACES:
+        return most_likely_states(states, fit, opens, move)
+    table = move(places[:, None], places[None, :]).ravel()
+
+    def tabulated(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return table.take(before * len(places) + after)
+
+    return places[most_likely_states(codes.reshape(states.shape), fit, opens, tabulated)]
+
+
 def most_likely_states(
     states: np.ndarray,
     fit: np.ndarray,
@@ -74,9 +96,10 @@ def most_likely_states(
 
     best, came_from = fit.copy(), np.zeros(fit.shape, dtype=np.intp)
     for rows in later_steps:
-        ways = best[rows - 1, :, None] + move(states[rows - 1, :, None], states[rows, None, :])
-        came_from[rows] = ways.argmax(axis=1)
-        best[rows] += ways.max(axis=1)
+        ways = best[rows - 1, None, :] + move(states[rows - 1, None, :], states[rows, :, None])
+        came_from[rows] = origins = ways.argmax(axis=2)
+        firsts = np.arange(0, ways.size, ways.shape[2]).reshape(origins.shape)
+        best[rows] += ways.take(firsts + origins)
 
     chosen = best.argmax(axis=1)
     for rows in reversed(later_steps):
