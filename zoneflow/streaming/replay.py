@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from zoneflow import files
 from zoneflow.functions.times import to_epoch
 from zoneflow.streaming.job import StreamJob
-from zoneflow.workspace import new_scratch_folder
+from zoneflow.workspace import new_scratch_folder, session_settings
 
 MIN_DELIVERIES = 3
-ROWS_PER_DELIVERY = 200_000_000
+ROWS_PER_DELIVERY = 50_000_000
+ROWS_PER_TASK = 500_000
 
 _MIN_ROWS_PER_FILE = 50_000
 
@@ -21,11 +22,13 @@ class Replay:
 
     ``stream`` reads the inbox. Each delivery becomes one micro-batch, so the batches are in time
     order whatever the order of the table's files. A larger table takes more deliveries, but is
-    still copied only once.
+    still copied only once. A task reads about ``rows_per_task`` rows at most, which bounds what it
+    sorts or aggregates however well the files are compressed.
     """
 
-    def __init__(self, table: DataFrame, time_column: str):
+    def __init__(self, table: DataFrame, time_column: str, rows_per_task: int = ROWS_PER_TASK):
         self._spark, self._table, self._time = table.sparkSession, table, F.col(time_column)
+        self._rows_per_task = rows_per_task
         folder = new_scratch_folder(self._spark)
         self._staged, self._inbox = f"{folder}/staged", f"{folder}/inbox"
         self.stream = self._spark.readStream.schema(table.schema).parquet(f"{self._inbox}/*")
@@ -39,10 +42,17 @@ class Replay:
         observed = Counter()
         for name in files.list_names(self._spark, self._staged):
             if number := name.partition("delivery=")[2]:
-                files.move(self._spark, f"{self._staged}/{name}", f"{self._inbox}/{number}")
-                observed += job.catch_up()
+                delivery = f"{self._inbox}/{number}"
+                files.move(self._spark, f"{self._staged}/{name}", delivery)
+                with session_settings(self._spark, self._one_task_per_file(delivery)):
+                    observed += job.catch_up()
         return observed
 
+    def _one_task_per_file(self, folder: str) -> dict[str, str]:
+        n_files = sum(name.endswith(".parquet") for name in files.list_names(self._spark, folder))
+        n_tasks = max(n_files, self._spark.sparkContext.defaultParallelism)
+        return {"spark.sql.files.minPartitionNum": str(n_tasks)}
+
     def _stage(self) -> None:
         extremes = [to_epoch(extreme(self._time)) for extreme in (F.min, F.max)]
         n_rows, start, end = (n or 0 for n in self._table.agg(F.count("*"), *extremes).first())
@@ -51,9 +61,10 @@ class Replay:
         delivery = F.lpad(F.coalesce(stretch, F.lit(0)).cast("string"), 9, "0")
         # Enough files for every core to have a share of each micro-batch.
         per_file = n_rows // (n_deliveries * self._spark.sparkContext.defaultParallelism)
+        per_file = min(max(per_file, _MIN_ROWS_PER_FILE), self._rows_per_task)
         (
             self._table.withColumn("delivery", delivery)
             .write.partitionBy("delivery")
-            .option("maxRecordsPerFile", max(per_file, _MIN_ROWS_PER_FILE))
+            .option("maxRecordsPerFile", per_file)
             .parquet(self._staged)
         )
