@@ -256,3 +256,14 @@ def test_transits_of_many_devices_share_their_rows_of_state(inbox, index, tmp_pa
     job.close()
     forth = [(name, 10, 20, at(0), at(90), 90) for name in sorted(walks)]
     assert rows_of(job.read()) == [("back", 20, 10, at(0), at(1), 1), *forth]
+
+
+def test_occupancy_by_many_devices_shares_its_rows_of_state(inbox, index, tmp_path):
+    job, walks = LiveOccupancy(inbox.pings, index, tmp_path), crowd((A, 0), (A, 1), (A, 600))
+    inbox.deliver(job, **walks, clock=[(B, HOUR + 601)])
+    assert n_state_rows(job) <= STATE_BUCKETS
+    n_pings = {-600: 2, -300: 2, 0: 3, 300: 1, 600: 1}
+    periods = [(10, at(start), len(walks), n * len(walks)) for start, n in n_pings.items()]
+    assert rows_of(job.read()) == periods[:2]
+    job.close()
+    assert rows_of(job.read().where("area_id = 10")) == periods

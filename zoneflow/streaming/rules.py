@@ -76,6 +76,21 @@ def transits(pairs: list[tuple[int, int]], lookback: int, rows: pd.DataFrame) ->
     return pd.concat(events), rows.assign(expires=rows["time"] + lookback)
 
 
+def occupancy(step: int, n_steps: int, rows: pd.DataFrame) -> Outcome:
+    """Devices and pings per area in the periods of ``n_steps`` steps, timed by their ends."""
+    rows, opens = _in_order(rows, rows["area_id"])
+    start = rows["time"].to_numpy() // step * step
+    silence = np.where(opens, math.inf, np.diff(start, prepend=0))
+    sightings = pd.DataFrame({"area_id": rows["area_id"], "n_pings": rows["count"]})
+    # A sighting counts its device in those periods that begin after the device's previous one.
+    shares = [
+        sightings.assign(time=start + (n_steps - back) * step, n_devices=silence > back * step)
+        for back in range(n_steps)
+    ]
+    periods = pd.concat(shares).groupby(["area_id", "time"], as_index=False, sort=False).sum()
+    return periods, rows.assign(expires=start + n_steps * step)
+
+
 def advance(
     rule: Rule, names: list[str], lag: float, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -4,35 +4,52 @@ Aggregates are named as the state store names them (``min``, ``max``, ``count``)
 open windows become result rows in the same way.
 """
 
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dwell import stay_columns
-from zoneflow.functions.times import to_timestamp
+from zoneflow.functions.times import MINUTE, to_timestamp
+from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.sessions import VISIT_GAP
+from zoneflow.sinks.batches import by_hash
+from zoneflow.streaming import rules
+from zoneflow.streaming.bucketed import STATE_BUCKETS, BucketedJob, merged_sightings
 from zoneflow.streaming.timely import TimelyJob
 
+_STEP, _STEPS_PER_PERIOD = 5 * MINUTE, 3
+_BUCKETS_PER_AREA = 16
+
 
-class LiveOccupancy(TimelyJob):
+class LiveOccupancy(BucketedJob):
     """Exact distinct devices and pings per area over fifteen minutes, every five minutes.
 
-    State is one counter per area, open period and device, so a crowded area is spread over all
-    tasks rather than held as one set.
+    State is one counter per area, device and five minutes. An area's devices are dealt over several
+    buckets, whose counts add up, so a crowded area is not held as one set.
     """
 
-    def _open_rows(self, state: DataFrame) -> DataFrame:
-        return state.select("key.*", "value.count")
+    _event = "area_id BIGINT, time DOUBLE, n_devices BIGINT, n_pings BIGINT"
+    # All buckets must report a period in the same micro-batch, so only the watermark closes it.
+    _lag = math.inf
 
-    def _plan(self) -> DataFrame:
-        periods = F.window("event_time", "15 minutes", "5 minutes")
-        return self._sightings().groupBy(periods, "area_id", "climac").count()
+    def __init__(self, pings: DataFrame, index: AreaIndex, folder: str):
+        super().__init__(pings, index, folder, STATE_BUCKETS)
 
-    def _results(self, windows: DataFrame) -> DataFrame:
-        return (
-            windows.groupBy("area_id", F.unix_seconds("window.start").alias("period_start"))
-            .agg(F.count("*").alias("n_devices"), F.sum("count").alias("n_pings"))
-            .withColumn("period_start", to_timestamp("period_start"))
-        )
+    def _reduced(self) -> DataFrame:
+        return merged_sightings(self._index.join(self._timely_points()), _STEP)
+
+    def _rule(self) -> rules.Rule:
+        return partial(rules.occupancy, _STEP, _STEPS_PER_PERIOD)
+
+    def _key(self) -> Column:
+        return F.expr(by_hash(f"area_id, {by_hash('climac', _BUCKETS_PER_AREA)}", STATE_BUCKETS))
+
+    def _results(self, shares: DataFrame) -> DataFrame:
+        start = to_timestamp(f"(time - {_STEP * _STEPS_PER_PERIOD})").alias("period_start")
+        sums = [F.sum(name).alias(name) for name in ("n_devices", "n_pings")]
+        return shares.groupBy("area_id", start).agg(*sums)
 
 
 class LiveVisits(TimelyJob):
