@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tests.usage import measured
 from zoneflow.streaming.job import StreamJob
 from zoneflow.streaming.replay import Replay
 
@@ -29,3 +30,9 @@ def test_a_larger_table_takes_more_tasks_and_not_larger_ones(spark, tmp_path):
     job = TaskSizes(replay.stream, tmp_path)
     replay.through(job)
     assert job.read().agg(F.max("count"), F.sum("count")).first() == (100, 6000)
+
+
+def test_a_table_is_dealt_into_deliveries_without_being_held_in_memory(spark):
+    with measured(spark) as usage:
+        Replay(ticks(spark, 300_000), "stored_at")._stage()
+    assert usage.peak_bytes < 8 * 300_000

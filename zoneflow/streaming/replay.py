@@ -16,6 +16,9 @@ ROWS_PER_TASK = 500_000
 
 _MIN_ROWS_PER_FILE = 50_000
 
+# With a file open for each delivery, a task need not sort all its rows by delivery first.
+_STAGING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class Replay:
     """Delivers a table to an inbox folder in equally long stretches of one timestamp column.
@@ -62,9 +65,6 @@ class Replay:
         # Enough files for every core to have a share of each micro-batch.
         per_file = n_rows // (n_deliveries * self._spark.sparkContext.defaultParallelism)
         per_file = min(max(per_file, _MIN_ROWS_PER_FILE), self._rows_per_task)
-        (
-            self._table.withColumn("delivery", delivery)
-            .write.partitionBy("delivery")
-            .option("maxRecordsPerFile", per_file)
-            .parquet(self._staged)
-        )
+        writer = self._table.withColumn("delivery", delivery).write.partitionBy("delivery")
+        with session_settings(self._spark, _STAGING_SETTINGS):
+            writer.option("maxRecordsPerFile", per_file).parquet(self._staged)
