@@ -11,7 +11,7 @@ from zoneflow.functions.geometry import Ring
 from zoneflow.functions.positions import with_point
 from zoneflow.functions.times import DAY, to_day, to_timestamp
 from zoneflow.jobs.feed import newest_pings
-from zoneflow.operators.joins import broadcast_if_small
+from zoneflow.operators.joins import broadcast_if_small, without_keys
 from zoneflow.operators.routes import Route, select_areas
 from zoneflow.parameters import ALL_TIME, TimeRange
 from zoneflow.sinks.partitions import empty_partition
@@ -59,11 +59,13 @@ class PingArchive:
         rows_per_group: int = _ROWS_PER_GROUP,
     ) -> "PingArchive":
         """Create the archive from each document's newest usable message, else its stored ping."""
+        newest = None if feed is None else self._newest_in(feed)
+        if newest is not None:
+            stored = without_keys(stored, newest, "ping_id")
         points = usable_points(stored).withColumn("message_id", F.lit(None).cast("long"))
         points = _as_versions(points)
-        if feed is not None:
-            newest = self._newest_in(feed)
-            points = points.join(newest, "ping_id", "anti").unionByName(newest)
+        if newest is not None:
+            points = points.unionByName(newest)
         _along_curve(materialize(points), rows_per_group).parquet(self._path)
         return self
 

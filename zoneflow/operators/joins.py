@@ -65,6 +65,26 @@ def join_lookup(
     return salted_join(facts, lookup, keys, how, condition=condition)
 
 
+def without_keys(facts: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join for stored facts of which few are unwanted. Of the rest, only keys are shuffled.
+
+    If the keys that match are too many to broadcast, a bitmap of their hashes is broadcast instead,
+    and only the facts that it cannot rule out go through the exact join.
+    """
+    matched = materialize(facts.select(key).join(unwanted.select(key), key, "semi"))
+    if measure_bytes(matched) <= broadcast_limit(facts):
+        return facts.join(F.broadcast(matched), key, "anti")
+    hashed, n_words = f"xxhash64({key})", max(broadcast_limit(facts) // 64, 1)
+    word, bit = f"pmod({hashed} >> 6, {n_words}) AS _word", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = matched.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = facts.selectExpr("*", word).join(F.broadcast(materialize(bitmap)), "_word", "left")
+    may_match = F.expr(f"(nvl(_bits, 0) & {bit}) != 0")
+    # Stored, or Spark would move the exact join ahead of the bitmap.
+    doubtful = materialize(marked.where(may_match).select(facts.columns))
+    checked = doubtful.join(matched.hint("merge"), key, "anti")
+    return checked.unionByName(marked.where(~may_match).select(facts.columns))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
