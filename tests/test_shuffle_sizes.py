@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.build import rows_of
+from tests.build import T0, area_table, rows_of
 from tests.usage import measured
+from zoneflow import AreaIndex
+from zoneflow.analytics.quality import ping_quality_report
 from zoneflow.operators.joins import BROADCAST_LIMIT_SETTING, without_keys
 
 
@@ -19,3 +21,18 @@ def test_dropping_a_few_keys_does_not_shuffle_the_other_rows(spark, broadcast_li
         kept = rows_of(without_keys(facts, unwanted, "key"))
     assert kept == rows_of(facts.join(unwanted, "key", "anti"))
     assert usage.shuffled_bytes < 32 * 20_000
+
+
+def test_repeats_are_sought_after_the_shuffle_in_tasks_of_bounded_size(spark):
+    pings = spark.range(3000).selectExpr(
+        "id AS ping_id",
+        "'a' AS climac",
+        f"{T0} + id % 2900 AS time",
+        "string(id % 2900) AS position",
+        "TIMESTAMP_NTZ '2024-03-04 01:00:00' AS stored_at",
+    )
+    report = ping_quality_report(pings, AreaIndex.build(area_table(spark)), pings_per_task=100)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shuffle = f", {spark.sparkContext.defaultParallelism + 30}), REPARTITION_BY_NUM"
+    assert plan.index("partial_min_by") < plan.index(shuffle)
+    assert rows_of(report, "n_pings", "n_repeats") == [(3000, 100)]

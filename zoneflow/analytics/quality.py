@@ -8,11 +8,17 @@ from zoneflow.functions.times import HOUR, to_epoch
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.sources.pings import has_sound_time, is_usable
 
+PINGS_PER_TASK = 400_000
 
-def ping_quality_report(pings: DataFrame, index: AreaIndex, max_delay: int = HOUR) -> DataFrame:
+
+def ping_quality_report(
+    pings: DataFrame, index: AreaIndex, max_delay: int = HOUR, pings_per_task: int = PINGS_PER_TASK
+) -> DataFrame:
     """Per day of storing, how many pings have each kind of fault. A ping may have several.
 
     A repeat has the device, time and position of a ping with a lower id, stored on any day.
+    Nearly all pings differ, so they are compared only after the shuffle, in tasks of about
+    ``pings_per_task``. That bounds a task's memory, and changes no result.
     """
     day = F.col("stored_at").cast("date")
     checks = {
@@ -35,8 +41,11 @@ def ping_quality_report(pings: DataFrame, index: AreaIndex, max_delay: int = HOU
             F.count("climac").alias("n_devices"),
         )
     )
+    content = ["climac", "time", "position"]
+    n_tasks = pings.sparkSession.sparkContext.defaultParallelism + pings.count() // pings_per_task
     originals = (
-        pings.groupBy("climac", "time", "position")
+        pings.repartition(n_tasks, *content)
+        .groupBy(*content)
         .agg(F.min_by(day, "ping_id").alias("day"))
         .groupBy("day")
         .agg(F.count("*").alias("n_originals"))
