@@ -5,7 +5,9 @@ import pytest
 from tests.build import T0, area_table, rows_of
 from tests.usage import measured
 from zoneflow import AreaIndex
+from zoneflow.analytics.devices import shared_addresses
 from zoneflow.analytics.quality import ping_quality_report
+from zoneflow.analytics.tracks import fixes
 from zoneflow.operators.joins import BROADCAST_LIMIT_SETTING, without_keys
 
 
@@ -36,3 +38,16 @@ def test_repeats_are_sought_after_the_shuffle_in_tasks_of_bounded_size(spark):
     shuffle = f", {spark.sparkContext.defaultParallelism + 30}), REPARTITION_BY_NUM"
     assert plan.index("partial_min_by") < plan.index(shuffle)
     assert rows_of(report, "n_pings", "n_repeats") == [(3000, 100)]
+
+
+def test_sums_per_device_shuffle_its_moments_only_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    points = session.range(10_000).selectExpr(
+        "id AS ping_id", "id DIV 20 AS climac", f"{T0} + id % 20 AS time", "1D AS x", "2D AS y"
+    )
+    with measured(session) as usage:
+        assert rows_of(shared_addresses(points)) == []
+        assert rows_of(fixes(points).groupBy("climac").count()) == [(n, 20) for n in range(500)]
+    assert usage.shuffled_rows < 2 * 12_000

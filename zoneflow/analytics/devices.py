@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.analytics.tracks import per_moment
 from zoneflow.functions.times import to_day
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.quantiles import lower_medians
@@ -87,8 +88,7 @@ def shared_addresses(points: DataFrame) -> DataFrame:
 def _habits(located: DataFrame) -> DataFrame:
     spread = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
     return (
-        located.groupBy("climac", "time")
-        .agg(F.count("*").alias("n"), (spread > SPLIT_METRES).alias("split"))
+        per_moment(located, F.count("*").alias("n"), (spread > SPLIT_METRES).alias("split"))
         .groupBy("climac")
         .agg(
             F.sum("n").alias("n_pings"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.dwell import PING_SECONDS, stay_columns
 from zoneflow.functions.geometry import squared_length
+from zoneflow.functions.times import HOUR
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.operators.ordering import nearby_in_time, with_nearby, with_recent_previous
 from zoneflow.operators.presence import overall_tallies
@@ -13,13 +14,26 @@ from zoneflow.operators.presence import overall_tallies
 MAX_LEG_SECONDS = 300
 
 
+def per_moment(points: DataFrame, *aggregates: Column) -> DataFrame:
+    """``climac``, ``time`` and the aggregates of the pings that share them.
+
+    Each hour of a device stays in one task, so a sum per device that follows shuffles one row for
+    it and not all its moments again. A shared address is still spread over the tasks.
+    """
+    # With their number given, the tasks are not coalesced into few with large hash tables.
+    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dated = points.withColumn("_hour", F.floor(F.col("time") / HOUR))
+    dealt = dated.repartition(n_tasks, "climac", "_hour")
+    return dealt.groupBy("climac", "_hour", "time").agg(*aggregates).drop("_hour")
+
+
 def fixes(points: DataFrame) -> DataFrame:
     """``(climac, time, x, y)``: one point per device and time, that of the greatest ``ping_id``.
 
     However many pings an address sends, it has at most one fix per second.
     """
     newest = [F.max_by(axis, "ping_id").alias(axis) for axis in "xy"]
-    return points.where("x IS NOT NULL").groupBy("climac", "time").agg(*newest)
+    return per_moment(points.where("x IS NOT NULL"), *newest)
 
 
 def legs(points: DataFrame, max_seconds: int = MAX_LEG_SECONDS) -> DataFrame:
