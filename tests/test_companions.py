@@ -1,5 +1,6 @@
 """Companions in crowds, against comparing every two devices."""
 
+import math
 import random
 from itertools import combinations
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.build import at, ping_frame, rows_of
 from tests.usage import measured
+from zoneflow.analytics import companions
 from zoneflow.analytics.companions import companion_pairs, travel_groups
 from zoneflow.sources.pings import usable_points
 
@@ -67,3 +69,55 @@ def test_meetings_across_the_rims_of_blocks_count_once(spark):
         pairs = rows_of(companion_pairs(points), "climac_a", "climac_b", "n_meetings", "n_cells")
     assert pairs == [(0, 1, 2000, 21 * 20)]
     assert usage.shuffled_rows < 4 * 4000
+
+
+def test_chance_meetings_are_not_shuffled(spark):
+    # Each hour, 60 strangers queue on one spot. Only the first two of them walk on together.
+    n_queues = 25 * spark.sparkContext.defaultParallelism
+    steps = spark.range(60 * n_queues).selectExpr(
+        "id AS climac", "explode(sequence(0, IF(id % 60 < 2, 4, 1))) AS step"
+    )
+    points = steps.selectExpr(
+        "5 * climac + step AS ping_id",
+        "climac",
+        "3600 * (climac DIV 60) + 30 * step AS time",
+        "50D * (step DIV 2) AS x",
+        "0D AS y",
+    )
+    with measured(spark) as usage:
+        pairs = rows_of(companion_pairs(points), "climac_a", "climac_b", "n_meetings", "n_cells")
+    assert set(pairs) == {(60 * n, 60 * n + 1, 5, 3) for n in range(n_queues)}
+    assert len(pairs) == n_queues
+    assert usage.shuffled_rows < n_queues * (60 * 59 // 2) / 2
+
+
+@pytest.mark.parametrize("max_held", [10, 1_000_000])
+def test_meetings_add_up_over_visits_that_are_days_apart(spark, monkeypatch, max_held):
+    monkeypatch.setattr(companions, "MAX_HELD_TALLIES", max_held)
+    chance = random.Random(5)
+    tracks = {
+        f"d{n:03d}": {
+            86_400 * day + step: (48 * (step // 2) + chance.randint(0, 3), chance.randint(-1, 1))
+            for day in chance.sample(range(n % 20, 60, 20), chance.randint(1, 3))
+            for step in chance.sample(range(10), chance.randint(2, 10))
+        }
+        for n in range(300)
+    }
+    # A stray address, far off at every moment, must not blur the distances between the others.
+    times = {time for track in tracks.values() for time in track}
+    tracks["stray"] = {time: (-999_999_999, -999_999_999) for time in times}
+    expected = []
+    for a, b in combinations(tracks, 2):
+        met = {
+            time: (x // 50, y // 50)
+            for time, (x, y) in tracks[a].items()
+            if time in tracks[b] and math.dist((x, y), tracks[b][time]) <= 2
+        }
+        if len(met) >= 5 and len(set(met.values())) >= 3:
+            expected.append((a, b, len(met), len(set(met.values())), at(min(met)), at(max(met))))
+
+    walks = {
+        name: [(point, time) for time, point in track.items()] for name, track in tracks.items()
+    }
+    assert {(last - first).days > 0 for *_, first, last in expected} == {False, True}
+    assert rows_of(companion_pairs(usable_points(ping_frame(spark, walks)))) == expected

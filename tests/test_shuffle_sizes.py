@@ -51,3 +51,13 @@ def test_sums_per_device_shuffle_its_moments_only_once(spark):
         assert rows_of(shared_addresses(points)) == []
         assert rows_of(fixes(points).groupBy("climac").count()) == [(n, 20) for n in range(500)]
     assert usage.shuffled_rows < 2 * 12_000
+
+
+def test_fixes_of_large_files_are_grouped_in_more_tasks(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "100% of pings")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    points = session.range(1_000_000).selectExpr(
+        "id AS ping_id", "id AS climac", f"{T0} + id AS time", "rand(1) AS x", "rand(2) AS y"
+    )
+    points.write.parquet(folder, compression="none")
+    assert fixes(session.read.parquet(folder)).rdd.getNumPartitions() >= 3

@@ -1,10 +1,13 @@
 """Addresses that belong together: companions, travel parties and rotated addresses."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
+import numpy as np
 from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +41,17 @@ _GAP_LIMITS = (0, 30, 90, HANDOVER_SECONDS)
 # The number of fixes at one time and tile above which they are treated as a crowd.
 CROWD_SIZE = 64
 
-_BLOCK_SECONDS, _BLOCK_METRES = 1800, 400
+# About as many fixes as a task can group without spilling them.
+FIXES_PER_TASK = 2_000_000
+
+# A task walks through one stretch of time. It holds one slice of its fixes and a bounded number of
+# tallies at once. These sizes change no result.
+FIXES_PER_STRETCH = 10_000_000
+SLICES_PER_STRETCH = 32
+MAX_HELD_TALLIES = 8_000_000
+
+# When a device is present is recorded in this many words of 64 bits.
+_PRESENCE_WORDS = 8
 
 _SPOT = ["time", "tile_x", "tile_y"]
 _COUPLE = ["climac", "other"]
@@ -64,15 +77,17 @@ def travel_groups(points: DataFrame) -> DataFrame:
 
 def _companions(track: DataFrame, crowd_size: int) -> DataFrame:
     """Only neighbours are ever compared. Crowds are set apart if they would outweigh the rest."""
-    if _is_crowded(track, crowd_size):
+    n_fixes = track.count()
+    n_tasks = track.sparkSession.sparkContext.defaultParallelism + n_fixes // FIXES_PER_TASK
+    if _is_crowded(track, crowd_size, n_tasks):
         own = _in_own_tile(_of_walkers(track), MEETING_METRES)
         own = own.select("*", *cell_columns(CELL_METRES))
         crowds = materialize(own.groupBy(*_SPOT).count().where(F.col("count") > crowd_size))
         met = _meetings_despite_crowds(own, _as_other(own, _SPOT), crowds, crowd_size)
         tallies = met.selectExpr("*", "1L AS time_count", "time AS time_min", "time AS time_max")
     else:
-        # Most pairs meet just once, so adding up before this shuffle would only take a second one.
-        tallies = _meetings_by_block(track).repartition(*_COUPLE)
+        # The tasks have added up what they can, so doing it again would only take a second shuffle.
+        tallies = _meetings_by_stretch(track, n_fixes).repartition(n_tasks, *_COUPLE)
     return (
         tallies.groupBy(*_COUPLE)
         .agg(
@@ -86,28 +101,87 @@ def _companions(track: DataFrame, crowd_size: int) -> DataFrame:
     )
 
 
-def _is_crowded(track: DataFrame, crowd_size: int) -> bool:
+def _is_crowded(track: DataFrame, crowd_size: int, n_tasks: int) -> bool:
     """Whether one crowd is too large to pair up, or all together hold many pairs for each fix."""
-    sizes, n = _in_own_tile(track, MEETING_METRES).groupBy(*_SPOT).count(), F.col("count")
+    spots = _in_own_tile(track, MEETING_METRES).select(_SPOT).repartition(n_tasks, "time")
+    sizes, n = spots.groupBy(*_SPOT).count(), F.col("count")
     in_crowds = F.sum(F.when(n > crowd_size, n * n))
     is_crowded = (F.max(n) > 16 * crowd_size) | (in_crowds > F.sum(n) * crowd_size / 8)
     return bool(sizes.agg(is_crowded).first()[0])
 
 
-def _meetings_by_block(track: DataFrame) -> DataFrame:
-    """Tally the meetings in blocks of time and floor. Only fixes at a block's rim are copied."""
-    is_own = " AND ".join(f"tile_{a} = floor({a} / {_BLOCK_METRES})" for a in "xy")
-    blocks = _in_reach(track, MEETING_METRES, _BLOCK_METRES).selectExpr(
-        "*", f"floor(time / {_BLOCK_SECONDS}) AS period", f"{is_own} AS is_own"
-    )
+def _meetings_by_stretch(track: DataFrame, n_fixes: int) -> DataFrame:
+    """Tally all meetings of the pairs that can be companions. No fix is copied.
+
+    Chance meetings grow with the square of the density, so they must not be shuffled. Most pairs
+    are present together in just one stretch of time, whose task can therefore rule them out.
+    """
+    n_cores = track.sparkSession.sparkContext.defaultParallelism
+    n_stretches = max(2 * n_cores, math.ceil(n_fixes / FIXES_PER_STRETCH))
+    cuts, stretches = _cut_time(track, n_stretches)
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="time", outputCol="slice")
+    sliced = slicer.transform(track).withColumn("slice", F.col("slice").cast("int"))
+    stretch = F.expr(f"array({', '.join(map(str, stretches))})[slice]")
+
+    rosters = _rosters(sliced.withColumn("stretch", stretch), len(stretches))
+    rosters = _bundled(rosters, "stretch").withColumn("slice", F.lit(-1))
+    bundles = _bundled(sliced, "slice").withColumn("stretch", stretch).unionByName(rosters)
+    in_order = bundles.repartitionById(stretches[-1] + 1, "stretch").sortWithinPartitions("slice")
+    rule = (MEETING_METRES, CELL_METRES, MIN_MEETINGS, MIN_CELLS, MAX_HELD_TALLIES)
     device, time = (track.schema[name].dataType.simpleString() for name in ("climac", "time"))
-    return blocks.groupBy("period", "tile_x", "tile_y").applyInArrow(
-        lambda block: meetings.tally_meetings(block, MEETING_METRES, CELL_METRES),
+    return in_order.mapInArrow(
+        lambda batches: meetings.tally_meetings(meetings.unpack(batches), *rule),
         f"climac {device}, other {device}, cell_x BIGINT, cell_y BIGINT,"
         f" time_count BIGINT, time_min {time}, time_max {time}",
     )
 
 
+def _cut_time(track: DataFrame, n_stretches: int) -> tuple[list[float], list[int]]:
+    """The times that cut the fixes into slices of about equal size, and each slice's stretch.
+
+    Among each so many cuts, a stretch ends at the quietest, where it parts the fewest pairs.
+    """
+    n_slices = n_stretches * SLICES_PER_STRETCH
+    shares = [n / n_slices for n in range(1, n_slices)]
+    cuts = np.unique(track.approxQuantile("time", shares, 0.25 / n_slices) or [0.0])
+    gaps = np.diff(cuts, prepend=cuts[0], append=cuts[-1])
+    quietness = gaps[:-1] + gaps[1:]
+    firsts = range(0, len(cuts), SLICES_PER_STRETCH)
+    ends = [first + quietness[first : first + SLICES_PER_STRETCH].argmax() for first in firsts]
+    return cuts.tolist(), np.searchsorted(ends, range(len(cuts) + 1)).tolist()
+
+
+def _rosters(sliced: DataFrame, n_slices: int) -> DataFrame:
+    """Per stretch and device, its ``last_slice`` there and when it is present ``elsewhere``.
+
+    Each bit of ``elsewhere`` stands for a part of all time, and is set if the device has a fix
+    there that belongs to another stretch.
+    """
+    bit = f"bigint(slice) * {64 * _PRESENCE_WORDS} DIV {n_slices}"
+    words = {
+        f"word_{n}": F.expr(f"bit_or(IF({bit} DIV 64 = {n}, shiftleft(1L, int({bit} % 64)), 0))")
+        for n in range(_PRESENCE_WORDS)
+    }
+    present = sliced.groupBy("climac", "stretch").agg(
+        F.max("slice").alias("last_slice"), *[bits.alias(name) for name, bits in words.items()]
+    )
+    # Spark keeps a running value only for frames that begin at the first row.
+    before, after = (
+        Window.partitionBy("climac").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("stretch"), F.desc("stretch"))
+    )
+    earlier, later = (
+        [F.zeroifnull(F.bit_or(name).over(side)) for name in words] for side in (before, after)
+    )
+    elsewhere = F.array([a.bitwiseOR(b) for a, b in zip(earlier, later)])
+    return present.select("stretch", "climac", "last_slice", elsewhere.alias("elsewhere"))
+
+
+def _bundled(rows: DataFrame, key: str) -> DataFrame:
+    """Bundles are far smaller than rows, so that a task can sort its stretch in memory."""
+    return rows.mapInArrow(lambda batches: meetings.pack(batches, key), f"{key} INT, bundle BINARY")
+
+
 def _of_walkers(track: DataFrame) -> DataFrame:
     """The fixes of the devices that have enough of them, within reach of enough cells."""
     reached = _in_reach(track, MEETING_METRES, CELL_METRES).select("*", *cell_columns(CELL_METRES))

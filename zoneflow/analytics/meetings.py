@@ -1,57 +1,168 @@
-"""The meetings within one block of time and floor, for use inside tasks."""
+"""The meetings within one stretch of time, for use inside tasks.
 
-from collections.abc import Iterator
-from itertools import pairwise
+A stretch arrives as the roster of its devices, followed by its fixes in slices of time.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _PAIRS_AT_ONCE = 1_000_000
+_ROWS_PACKED_AT_ONCE = 1_000_000
+_STEPS_PER_MARGIN = 16
+
+_KEYS = ["climac", "other", "cell_x", "cell_y"]
+_SUMS = {"time_count": "sum", "time_min": "min", "time_max": "max"}
+
+
+def pack(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """``(key, bundle)``: the rows that share a key, in compressed bundles of bounded size."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for table in _gathered(batches):
+        for value, rows in _split(table.drop_columns(key), table[key].to_numpy()):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write_table(rows)
+            bundle = sink.getvalue().to_pybytes()
+            yield pa.record_batch({key: pa.array([value], pa.int32()), "bundle": [bundle]})
+
 
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each slice with its rows, from ``(slice, bundle)`` in the order of the slices."""
+    bundles = (row for batch in batches for row in zip(batch["slice"], batch["bundle"]))
+    for number, rows in groupby(bundles, lambda row: row[0].as_py()):
+        parts = [pa.ipc.open_stream(bundle.as_buffer()).read_all() for _, bundle in rows]
+        yield number, pa.concat_tables(parts).combine_chunks()
 
-def tally_meetings(block: pa.Table, reach: float, cell_size: float) -> pa.Table:
-    """How often, from when and until when each two devices meet in each cell.
 
-    ``block`` has fixes ``(climac, time, x, y, is_own)``. A meeting belongs to the cell of the lower
-    device's fix, and is counted here only if that fix is the block's own.
+def tally_meetings(
+    slices: Iterator[tuple[int, pa.Table]],
+    reach: float,
+    cell_size: float,
+    min_meetings: int,
+    min_cells: int,
+    max_held: int,
+) -> Iterator[pa.RecordBatch]:
+    """How often, from when and until when two devices meet in each cell of the lower one's fix.
+
+    A pair's tallies are held until one of the two has had its ``last_slice``. They are dropped
+    if they fall short and the two have no bit of ``elsewhere`` in common, since the pair can then
+    meet in no other stretch. Above ``max_held`` tallies, all are passed on unjudged.
     """
-    devices = block["climac"].combine_chunks().dictionary_encode()
-    rank = pc.rank(devices.dictionary).to_numpy().astype(np.int64)[devices.indices.to_numpy()] - 1
-    time, x, y, is_own = (block[name].to_numpy() for name in ("time", "x", "y", "is_own"))
-    tallies = []
+    _, roster = next(slices, (None, None))
+    if roster is None:
+        return
+    roster = roster.sort_by("climac")
+    names, last_slice = roster["climac"].combine_chunks(), roster["last_slice"].to_numpy()
+    elsewhere = pc.list_flatten(roster["elsewhere"]).to_numpy().reshape(len(names), -1).T.copy()
+
+    def named(tallies: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in tallies.to_batches(_PAIRS_AT_ONCE):
+            couple = [names.take(side) for side in batch.columns[:2]]
+            yield pa.record_batch([*couple, *batch.columns[2:]], names=batch.column_names)
+
+    held, n_held = defaultdict(list), 0
+    for number, fixes in slices:
+        for tallies in _tallies(fixes, names, reach, cell_size):
+            for due, part in _split(tallies, last_slice[_couples(tallies)].min(axis=0)):
+                held[due].append(part)
+            n_held += len(tallies)
+            if n_held > max_held:
+                for part in (part for parts in held.values() for part in parts):
+                    # The later meetings of these pairs must follow them.
+                    elsewhere[:, _couples(part)] = -1
+                    yield from named(part)
+                held, n_held = defaultdict(list), 0
+        if number in held:
+            tallies = pa.concat_tables(held.pop(number))
+            n_held -= len(tallies)
+            yield from named(_promising(_added_up(tallies), elsewhere, min_meetings, min_cells))
+
+
+def _tallies(
+    fixes: pa.Table, names: pa.Array, reach: float, cell_size: float
+) -> Iterator[pa.Table]:
+    """The meetings of one slice. Devices are given by their places in the sorted ``names``."""
+    rank = pc.index_in(fixes["climac"], names).to_numpy()
+    time, x, y = (fixes[name].to_numpy() for name in ("time", "x", "y"))
     for a, b in _neighbours(time, x, y, reach * 1.001):
         dx, dy = x[a] - x[b], y[a] - y[b]
         meets = dx * dx + dy * dy <= reach**2
         a, b = a[meets], b[meets]
         a, b = np.where(rank[a] < rank[b], [a, b], [b, a])
-        a, b = a[is_own[a]], b[is_own[a]]
         cells = np.floor(np.array([x[a], y[a]]) / cell_size).astype(np.int64)
-        keys = {"climac": rank[a], "other": rank[b], "cell_x": cells[0], "cell_y": cells[1]}
-        groups = pa.table({**keys, "time": time[a]}).group_by(list(keys), use_threads=False)
-        tallies.append(groups.aggregate([("time", "count"), ("time", "min"), ("time", "max")]))
-    found, names = pa.concat_tables(tallies), devices.dictionary.sort()
-    couple = {side: names.take(found[side].to_numpy()) for side in ("climac", "other")}
-    rest = ("cell_x", "cell_y", "time_count", "time_min", "time_max")
-    return pa.table({**couple, **{name: found[name] for name in rest}})
+        columns = [rank[a], rank[b], *cells, np.ones(len(a), np.int64), time[a], time[a]]
+        yield _added_up(pa.table(columns, names=[*_KEYS, *_SUMS]))
+
+
+def _added_up(tallies: pa.Table) -> pa.Table:
+    sums = tallies.group_by(_KEYS, use_threads=False).aggregate(list(_SUMS.items()))
+    return sums.rename_columns({f"{name}_{how}": name for name, how in _SUMS.items()})
+
+
+def _promising(
+    tallies: pa.Table, elsewhere: np.ndarray, min_meetings: int, min_cells: int
+) -> pa.Table:
+    """Of one tally per pair and cell, those of the pairs that have enough or may meet elsewhere."""
+    a, b = _couples(tallies).astype(np.int64)
+    _, pair, n_cells = np.unique(a << 32 | b, return_inverse=True, return_counts=True)
+    n_meetings = np.bincount(pair, tallies["time_count"].to_numpy())
+    keep = ((n_meetings >= min_meetings) & (n_cells >= min_cells))[pair]
+    for word in elsewhere:
+        keep |= (word[a] & word[b]) != 0
+    # The tallies of a pair compress better side by side.
+    return tallies.filter(keep).take(np.argsort(pair[keep]))
+
+
+def _couples(tallies: pa.Table) -> np.ndarray:
+    return np.array([tallies[side].to_numpy() for side in ("climac", "other")])
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_PACKED_AT_ONCE:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _split(rows: pa.Table, keys: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
+    """Each key with a copy of its rows."""
+    rows, order = rows.combine_chunks(), np.argsort(keys, kind="stable")
+    values, starts = np.unique(keys[order], return_index=True)
+    for value, places in zip(values.tolist(), np.split(order, starts[1:])):
+        yield value, rows.take(places)
 
 
 def _neighbours(
     time: np.ndarray, x: np.ndarray, y: np.ndarray, margin: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows, each once, that include all at one time and within ``margin`` on both axes.
+    """Pairs of rows at one time, each once, that include all less than ``margin`` apart.
 
     The floor at each time is cut into strips, which are laid end to end on one line. A row's
-    neighbours then lie in two stretches: just after it, and around its place in the next strip.
+    neighbours then lie in two ranges: just after it, and around its place in the next strip.
+    Places are whole numbers and empty strips shrink to one, so far-off points cost no precision.
     """
     strips = ((y - y.min()) // margin).astype(np.int64)
     strips += np.unique(time, return_inverse=True)[1] * (strips.max() + 2)
-    length = np.ptp(x) + 3 * margin
-    line = strips * length + (x - x.min())
+    used, strips = np.unique(strips, return_inverse=True)
+    strips = np.diff(used, prepend=0).clip(max=2).cumsum()[strips]
+    steps = ((x - x.min()) // (margin / _STEPS_PER_MARGIN)).astype(np.int64)
+    length = steps.max() + 3 * _STEPS_PER_MARGIN
+    line = strips * length + steps
     order = np.argsort(line)
     line, own = line[order], np.arange(len(line))
-    for lows, shift in ((own + 1, 0), (line.searchsorted(line + length - margin), length)):
-        sizes = line.searchsorted(line + shift + margin, "right") - lows
+    in_next_strip = line.searchsorted(line + length - _STEPS_PER_MARGIN)
+    for lows, shift in ((own + 1, 0), (in_next_strip, length)):
+        sizes = line.searchsorted(line + shift + _STEPS_PER_MARGIN, "right") - lows
         before = sizes.cumsum() - sizes
         cuts = np.flatnonzero(np.diff(before // _PAIRS_AT_ONCE, prepend=-1, append=-1))
         for start, end in pairwise(cuts):

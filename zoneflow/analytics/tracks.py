@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.files import input_bytes
 from zoneflow.functions.dwell import PING_SECONDS, stay_columns
 from zoneflow.functions.geometry import squared_length
 from zoneflow.functions.times import HOUR
@@ -13,6 +14,9 @@ from zoneflow.operators.presence import overall_tallies
 # The longest gap, in seconds, over which two fixes are taken to be joined by a straight walk.
 MAX_LEG_SECONDS = 300
 
+# About a million stored pings, which a task can group without spilling them.
+INPUT_BYTES_PER_TASK = 12 * 1024 * 1024
+
 
 def per_moment(points: DataFrame, *aggregates: Column) -> DataFrame:
     """``climac``, ``time`` and the aggregates of the pings that share them.
@@ -21,7 +25,8 @@ def per_moment(points: DataFrame, *aggregates: Column) -> DataFrame:
     it and not all its moments again. A shared address is still spread over the tasks.
     """
     # With their number given, the tasks are not coalesced into few with large hash tables.
-    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual, input_bytes(points) // INPUT_BYTES_PER_TASK)
     dated = points.withColumn("_hour", F.floor(F.col("time") / HOUR))
     dealt = dated.repartition(n_tasks, "climac", "_hour")
     return dealt.groupBy("climac", "_hour", "time").agg(*aggregates).drop("_hour")

@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Asks an object store to refuse the write itself if the file exists. Other stores ignore it.
 _CONDITIONAL_WRITE = "fs.option.create.conditional.overwrite"
@@ -61,6 +62,12 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return first_visible(spark, folder) is not None
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are read from, without reading them."""
+    places = (_open(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in places)
+
+
 def create_new(spark: SparkSession, path: str, content: bytes = b"") -> bool:
     """Write a small file unless it exists. Of several writers that try at once, one succeeds."""
     file_system, hadoop_path = _open(spark, path)
