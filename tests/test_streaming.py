@@ -6,6 +6,7 @@ import pytest
 from tests.build import (
     NOWHERE,
     RINGS,
+    T0,
     A,
     B,
     area_table,
@@ -13,8 +14,10 @@ from tests.build import (
     at,
     document,
     ping_rows,
+    position,
     rows_of,
 )
+from tests.usage import measured
 from zoneflow import AreaIndex, Route
 from zoneflow.sources.pings import as_pings
 from zoneflow.sources.schemas import TABLES
@@ -25,6 +28,20 @@ from zoneflow.streaming.windows import LiveOccupancy, LiveVisits
 
 HOUR = 3600
 
+# Made-up faults. Each row comes twice, with the same id.
+ODD_PINGS = 2 * [
+    (1, "a", T0, position(A), at(0)),
+    (2, "a", T0 + 30, None, at(30)),
+    (3, "a", T0 + 60, "no position", at(60)),
+    (4, "a", T0 + 90, position(B), None),
+    (5, "a", None, position(B), at(90)),
+    (6, None, T0, position(B), at(2 * HOUR)),
+    (7, "a", T0 + 120, position(A), at(120 + HOUR)),
+    (8, "a", T0 + 150, position(B), at(150.5 + HOUR)),
+    (9, "a", T0 + 180, None, at(2 * HOUR)),
+    (10, "a", T0 + 99 * HOUR, position(NOWHERE), at(2 * HOUR)),
+]
+
 
 class Inbox:
     """A folder that a job reads as a stream, filled by one file per micro-batch."""
@@ -59,6 +76,19 @@ def catch_up_after_crash(job):
     return job.catch_up()
 
 
+def usage_of_first_batch(job):
+    process, usages = job._process, []
+
+    def process_and_measure(batch, number):
+        with measured(job.spark) as usage:
+            process(batch, number)
+        usages.append(usage)
+
+    job._process = process_and_measure
+    job.catch_up()
+    return usages[0]
+
+
 @pytest.fixture(scope="module")
 def session(spark):
     session = spark.newSession()
@@ -124,6 +154,26 @@ def test_a_ping_delayed_to_the_limit_joins_two_visits(inbox, index, tmp_path):
         job.catch_up()
 
 
+def test_visits_are_written_and_left_out_pings_counted_in_one_pass(inbox, index, tmp_path):
+    job = LiveVisits(inbox.pings, index, tmp_path)
+    inbox.put(ping_rows({"a": [(A, 0), (A, 30, HOUR + 1)]}))
+    # One stage on either side of the shuffle, and one that saves the counts.
+    assert usage_of_first_batch(job).n_stages == 3
+    assert rows_of(job.left_out()) == [(0, 0, 1), (1, 0, 0)]
+
+
+def test_visits_of_odd_pings_and_an_empty_delivery_outlast_a_crash(inbox, index, tmp_path):
+    job = LiveVisits(inbox.pings, index, tmp_path)
+    inbox.deliver(job)
+    inbox.put(ODD_PINGS)
+    assert catch_up_after_crash(job) == {"too_late": 4, "too_early": 2}
+    job.close()
+    visits = rows_of(job.read(), "climac", "area_id", "first_seen", "last_seen", "n_pings")
+    assert visits == [("a", 10, at(0), at(120), 4)]
+    assert rows_of(job.left_out()) == [(0, 0, 0), (0, 0, 2), (4, 2, 1)]
+    assert job.left_out().dtypes[:2] == [("too_late", "bigint"), ("too_early", "bigint")]
+
+
 def test_a_running_query_and_a_catch_up_share_their_state(inbox, index, tmp_path):
     job = LiveOccupancy(inbox.pings, index, tmp_path)
     inbox.put(ping_rows({"a": [(A, 0), (A, 299)]}))

@@ -7,7 +7,10 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark):
-    """Gives ``shuffled_rows``, ``shuffled_bytes`` and one task's ``peak_bytes`` after the block."""
+    """Gives ``shuffled_rows``, ``shuffled_bytes`` and one task's ``peak_bytes`` after the block.
+
+    ``n_stages`` counts the stages that ran, and ``rows_read`` what their scans gave.
+    """
     context, group, usage = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -19,6 +22,8 @@ def measured(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     stages = [stage for stage in map(records.lastStageAttempt, known) if stage.numCompleteTasks()]
+    usage.n_stages = len(stages)
+    usage.rows_read = sum(stage.inputRecords() for stage in stages)
     usage.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     usage.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     task_lists = [records.taskList(stage.stageId(), stage.attemptId(), 1000) for stage in stages]

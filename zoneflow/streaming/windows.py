@@ -7,7 +7,7 @@ open windows become result rows in the same way.
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dwell import stay_columns
@@ -17,7 +17,7 @@ from zoneflow.operators.sessions import VISIT_GAP
 from zoneflow.sinks.batches import by_hash
 from zoneflow.streaming import rules
 from zoneflow.streaming.bucketed import STATE_BUCKETS, BucketedJob, merged_sightings
-from zoneflow.streaming.timely import TimelyJob
+from zoneflow.streaming.timely import TimelyJob, untimely_counts
 
 _STEP, _STEPS_PER_PERIOD = 5 * MINUTE, 3
 _BUCKETS_PER_AREA = 16
@@ -71,3 +71,14 @@ class LiveVisits(TimelyJob):
     def _results(self, windows: DataFrame) -> DataFrame:
         stay = stay_columns("min", "max", "count")
         return windows.select("climac", "area_id", *stay, F.col("count").alias("n_pings"))
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        # The write always computes the whole batch, and only once, so it needs no cache.
+        self._write(batch, number)
+
+    def _write(self, batch: DataFrame, number: int) -> None:
+        # Counted in the tasks that write, which Spark adds up once however often they are run.
+        counted = Observation()
+        windows = batch.observe(counted, *untimely_counts()).where("delay IS NULL")
+        self._table.write(number, self._results(windows))
+        self._save_left_out(number, **counted.get)
