@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.build import RINGS, T0, A, B, area_table, at, document, frame, ping_frame, rows_of
+from tests.usage import measured
 from zoneflow import ParquetStore, Route, TimeRange, area_presence, save_presence
 from zoneflow.jobs.archive import PingArchive
 from zoneflow.jobs.feed import DocumentArchive
@@ -15,6 +16,7 @@ from zoneflow.sources.schemas import TABLES
 
 DAY = 86_400
 SECOND_DAY = TimeRange(T0 + DAY, T0 + 2 * DAY - 1)
+STORED = "ping_id BIGINT, climac STRING, time BIGINT, position STRING"
 
 
 @pytest.fixture
@@ -49,6 +51,37 @@ def test_a_range_reads_only_its_days_and_gives_the_same_rows(spark, feed, tmp_pa
     assert rows_of(presence(archive.pings())) == rows_of(store.read("presence")) == from_all_days
 
 
+def test_the_floor_is_measured_without_a_pass_of_its_own(spark, tmp_path):
+    n_pings, point = 4000, "struct(id % 70 AS x, id % 90 AS y) AS position"
+    pings = spark.range(n_pings).selectExpr("id ping_id", "'a' climac", f"{T0} + id AS time", point)
+    with measured(spark) as usage:
+        archive = PingArchive(spark, tmp_path).write(pings)
+    # The pings are decoded, sampled for the bounds of the tasks, and written.
+    assert usage.rows_read == 3 * n_pings
+    assert archive.pings().count() == n_pings
+
+
+def test_null_and_repeated_ids_are_archived_unless_the_feed_replaces_them(spark, feed, tmp_path):
+    # Made-up faults. Each row comes twice.
+    rows = [(None, "n", T0, None), (1, "old", T0, None), (2, "c", T0, "no position")]
+    rows += [(3, None, T0, None), (4, "d", None, None)]
+    archive = PingArchive(spark, tmp_path).write(frame(spark, 2 * rows, STORED), feed)
+    assert rows_of(archive.search(TimeRange()), "ping_id", "climac", "x") == [
+        *2 * [(None, "n", None)],
+        (1, "a", 5),
+        *2 * [(2, "c", None)],
+        (8, "b", 5),
+        (9, "b", 5),
+    ]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a", T0, None)]])
+def test_an_archive_needs_no_point_and_no_ping(spark, tmp_path, rows):
+    no_feed = frame(spark, [], TABLES["ping_feed"])
+    archive = PingArchive(spark, tmp_path).write(frame(spark, rows, STORED), no_feed)
+    assert rows_of(archive.pings(), "ping_id", "climac", "time", "position.x") == rows
+
+
 def test_jobs_see_only_the_newest_version_of_an_ingested_document(spark, feed, tmp_path):
     archive = DocumentArchive(spark, tmp_path)
     archive.load(feed)

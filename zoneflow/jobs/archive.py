@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.curves import Axis, with_z_order
@@ -28,6 +28,7 @@ _ARCHIVED = (
 _TIME_BITS, _SPACE_BITS = 5, 12
 # This share of the points at either end of a side counts as stray, and does not widen the grid.
 _STRAY_SHARE = 0.02
+_QUANTILE_ACCURACY = 200
 _ROWS_PER_GROUP = 250_000
 
 
@@ -66,7 +67,9 @@ class PingArchive:
         points = _as_versions(points)
         if newest is not None:
             points = points.unionByName(newest)
-        _along_curve(materialize(points), rows_per_group).parquet(self._path)
+        sides = Observation()
+        points = materialize(points.observe(sides, *_floor_sides()))
+        _along_curve(points, rows_per_group, sides.get).parquet(self._path)
         return self
 
     def merge(self, feed: DataFrame, rows_per_group: int = _ROWS_PER_GROUP) -> MergeReport:
@@ -149,10 +152,21 @@ def _rows_per_day(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy("day").count().collect())
 
 
-def _along_curve(versions: DataFrame, rows_per_group: int) -> DataFrameWriter:
-    """Give it stored rows, as the grid, the bounds of the tasks and the write each take a pass."""
-    sides = versions.approxQuantile(["x", "y"], [_STRAY_SHARE, 1 - _STRAY_SHARE], 0.005)
-    floor = [Axis(name, *(ends or (0.0, 1.0)), _SPACE_BITS) for name, ends in zip("xy", sides)]
+def _floor_sides() -> list[Column]:
+    """Aggregates ``x`` and ``y`` to their two ends without strays; null if there is no point."""
+    shares = [_STRAY_SHARE, 1 - _STRAY_SHARE]
+    return [F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in "xy"]
+
+
+def _along_curve(
+    versions: DataFrame, rows_per_group: int, sides: dict | None = None
+) -> DataFrameWriter:
+    """Give it stored rows, as the bounds of the tasks and the write each take a pass.
+
+    The grid takes one more, unless the caller has observed the rows' :func:`_floor_sides`.
+    """
+    sides = sides or versions.agg(*_floor_sides()).first().asDict()
+    floor = [Axis(name, *(sides[name] or (0.0, 1.0)), _SPACE_BITS) for name in "xy"]
     placed = with_z_order(versions, "curve", [Axis(f"time % {DAY}", 0.0, DAY, _TIME_BITS), *floor])
     # The id comes last so that even a crowd at one spot and second is split over tasks.
     order = ("day", "curve", "time", "ping_id")
