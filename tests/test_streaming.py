@@ -21,8 +21,9 @@ from tests.usage import measured
 from zoneflow import AreaIndex, Route
 from zoneflow.sources.pings import as_pings
 from zoneflow.sources.schemas import TABLES
-from zoneflow.streaming.bucketed import STATE_BUCKETS
+from zoneflow.streaming.bucketed import STATE_BUCKETS, merged_sightings
 from zoneflow.streaming.events import LiveCrossings, LiveDwellAlerts, LiveTransits
+from zoneflow.streaming.rules import ByPartition
 from zoneflow.streaming.running import LiveArrivals, LivePings, LiveTransitions
 from zoneflow.streaming.windows import LiveOccupancy, LiveVisits
 
@@ -207,6 +208,36 @@ def test_crossings_come_in_true_time_order_and_outlast_silence(inbox, index, tmp
     ]
 
 
+def test_crossings_read_the_pings_of_a_batch_once(inbox, index, tmp_path):
+    job, n_pings = LiveCrossings(inbox.pings, index, tmp_path), 1000
+    inbox.put(ping_rows({"a": [(A, 0), (A, 30, HOUR + 1)] * (n_pings // 2)}))
+    usage = usage_of_first_batch(job)
+    assert (usage.rows_read // n_pings, usage.n_stages) == (1, 3)
+    assert rows_of(job.left_out()) == [(0, 0, 1), (n_pings // 2, 0, 0)]
+
+
+def test_crossings_of_odd_pings_and_an_empty_delivery_outlast_a_crash(inbox, index, tmp_path):
+    job = LiveCrossings(inbox.pings, index, tmp_path)
+    inbox.deliver(job)
+    inbox.put(ODD_PINGS)
+    assert catch_up_after_crash(job) == {"too_late": 4, "too_early": 2}
+    # A ping that is left out does not move the watermark, so the entry is not final yet.
+    assert inbox.deliver(job, a=[(B, 99 * HOUR, -HOUR)]) == {"too_early": 1}
+    assert job.read().isEmpty()
+    job.close()
+    assert rows_of(job.read()) == [("a", 10, at(0), "enter")]
+    assert rows_of(job.left_out()) == [(0, 0, 0), (0, 0, 2), (0, 1, 3), (4, 2, 1)]
+
+
+def test_tasks_that_are_run_again_count_their_left_out_pings_once(spark):
+    counts = spark.sparkContext.accumulator({}, ByPartition())
+    delay = "CASE id % 4 WHEN 0 THEN -1D WHEN 1 THEN NULL ELSE 3601D END AS delay"
+    sightings = spark.range(0, 8, 1, 2).selectExpr("'a' climac", "10 area_id", "id AS time", delay)
+    merged = merged_sightings(sightings, left_out=counts)
+    assert rows_of(merged, "time") == rows_of(merged, "time") == [(1,), (5,)]
+    assert counts.value == {0: (2, 1), 1: (2, 1)}
+
+
 def test_an_alert_names_the_99th_ping_by_time_and_is_raised_once(inbox, index, tmp_path):
     job = LiveDwellAlerts(inbox.pings, index, tmp_path)
     inbox.deliver(job, a=[(A, 0)] * 98 + [(A, 2 * HOUR)])

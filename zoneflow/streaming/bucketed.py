stream_area_crossings: read each micro-batch's pings once

Symptom: Every micro-batch scanned its pings a second time to find those left out, and was then cached and read three times.
Evidence: On 6 million pings the run read 26,640,377 rows in 49 stages, with 21 exchanges and 18 scans of cached batches.
Fix: The tasks that merge sightings count the left-out pings, by partition so that a retried task counts once, and the batch is written without a cache. Spark refuses a LiveCrossings checkpoint made with two scans, so a running job must be replayed into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2740 -> 2386 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.10 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11416 -> 10324 s, shuffle 7.93 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 12.50 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2732 -> 2246 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.09 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,6 +3,7 @@
 from abc import abstractmethod
 from functools import partial
 
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -73,8 +74,17 @@ class BucketedJob(TimelyJob):
         return StructType.fromDDL(self._event.format(device=device))
 
 
-def merged_sightings(sightings: DataFrame, step: int = 0) -> DataFrame:
-    """Apply :func:`rules.merged_sightings` in each task."""
-    rows = sightings.selectExpr("climac", "area_id", "double(time) AS time")
+def merged_sightings(
+    sightings: DataFrame, step: int = 0, left_out: Accumulator | None = None
+) -> DataFrame:
+    """Apply :func:`rules.merged_sightings` in each task.
+
+    Given ``left_out``, the rows that have a ``delay`` are first counted there and dropped.
+    """
+    fields = ("climac", "area_id", "double(time) AS time")
+    rows, merge = sightings.selectExpr(*fields), partial(rules.merged_sightings, step)
     schema = StructType([*rows.schema]).add("count", "long").toNullable()
-    return rows.mapInArrow(partial(rules.merged_sightings, step), schema)
+    if left_out is None:
+        return rows.mapInArrow(merge, schema)
+    rows, timely = sightings.selectExpr(*fields, "delay"), partial(rules.without_left_out, left_out)
+    return rows.mapInArrow(lambda batches: merge(timely(batches)), schema)

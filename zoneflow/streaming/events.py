@@ -15,22 +15,31 @@ from zoneflow.analytics.transit import AreaPair
 from zoneflow.functions.times import DAY, HOUR, MINUTE, floor_to, to_day, to_timestamp
 from zoneflow.operators.area_index import AreaIndex
 from zoneflow.streaming import rules
-from zoneflow.streaming.bucketed import BucketedJob, merged_sightings
+from zoneflow.streaming.bucketed import STATE_BUCKETS, BucketedJob, merged_sightings
 
 
 class LiveCrossings(BucketedJob):
     """An event whenever the set of areas that a device is in differs from that at its last time.
 
-    A point that is in no area still tells where the device is not.
+    A point that is in no area still tells where the device is not. The pings left out are counted
+    by the tasks that merge the sightings, so each micro-batch reads its pings once.
     """
 
     _event = "climac {device}, area_id BIGINT, time DOUBLE, direction STRING"
 
+    def __init__(
+        self, pings: DataFrame, index: AreaIndex, folder: str, n_buckets: int | None = STATE_BUCKETS
+    ):
+        super().__init__(pings, index, folder, n_buckets)
+        self._n_left_out = self.spark.sparkContext.accumulator({}, rules.ByPartition())
+
     def _reduced(self) -> DataFrame:
-        located = self._index.join(self._timely_points().where("x IS NOT NULL"), "left")
+        points = self._timely_points(with_left_out=True)
+        located = self._index.join(points.where("x IS NOT NULL OR delay IS NOT NULL"), "left")
+        merged = merged_sightings(located, left_out=self._n_left_out)
         # A null would turn the ids into floats on their way to pandas.
         area = ("nvl(area_id, 0) AS area_id", "area_id IS NOT NULL AS is_inside")
-        return merged_sightings(located).selectExpr("climac", "time", *area)
+        return merged.selectExpr("climac", "time", *area)
 
     def _rule(self) -> rules.Rule:
         return rules.crossings
@@ -39,6 +48,20 @@ class LiveCrossings(BucketedJob):
         crossed_at = to_timestamp("time").alias("crossed_at")
         return rows.select("climac", "area_id", crossed_at, "direction")
 
+    def _stream(self) -> DataFrame:
+        return self._plan()
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        # The write always computes the whole batch, and only once, so it needs no cache.
+        self._write(batch, number)
+
+    def _write(self, batch: DataFrame, number: int) -> None:
+        self._n_left_out.value = {}
+        self._table.write(number, self._results(batch))
+        by_task = self._n_left_out.value.values()
+        too_late, too_early = sum(late for late, _ in by_task), sum(early for _, early in by_task)
+        self._save_left_out(number, too_late, too_early)
+
 
 class LiveDwellAlerts(BucketedJob):
     """One alert at the ping that takes a device's daily dwell in an area to the top category.

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator, AccumulatorParam, TaskContext
 from pyspark.sql.streaming.state import GroupState
 
 # 99 pings are 49.5 minutes, the shortest dwell that is counted as 50.
@@ -190,6 +191,30 @@ def merged_sightings(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield from merged(pending)
 
 
+class ByPartition(AccumulatorParam):
+    """Gathers ``{partition: value}``, so a task that is run again does not count twice."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, held: dict, new: dict) -> dict:
+        held.update(new)
+        return held
+
+
+def without_left_out(
+    counts: Accumulator, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Drop the rows that have a ``delay``, and note the task's ``(too_late, too_early)``."""
+    too_late = too_early = 0
+    for batch in batches:
+        delays = batch["delay"].drop_null().to_numpy()
+        too_late += int((delays > 0).sum())
+        too_early += int((delays < 0).sum())
+        yield batch.drop_columns("delay").filter(batch["delay"].is_null())
+    counts.add({TaskContext.get().partitionId(): (too_late, too_early)})
+
+
 def _in_order(rows: pd.DataFrame, *keys: pd.Series) -> tuple[pd.DataFrame, np.ndarray]:
     """The rows stably sorted by device, keys and time, and where the device or a key changes."""
     groups = [pd.factorize(rows["climac"])[0], *(key.to_numpy() for key in keys)]

@@ -95,10 +95,15 @@ class TimelyJob(StreamJob):
         delay = to_epoch(F.col("stored_at")) - F.col("time")
         return usable_pings(self.source).withColumn("delay", delay)
 
-    def _timely_points(self) -> DataFrame:
+    def _timely_points(self, *, with_left_out: bool = False) -> DataFrame:
+        """``with_left_out`` adds the untimely pings, without points. Only they have a ``delay``."""
         observed = self._delayed_pings().observe("left_out", *untimely_counts())
-        timely = observed.where(F.col("delay").between(0, MAX_DELAY))
-        return with_point(timely.select("climac", "time", "position"))
+        is_timely = F.col("delay").between(0, MAX_DELAY)
+        if not with_left_out:
+            return with_point(observed.where(is_timely).select("climac", "time", "position"))
+        position = F.when(is_timely, F.col("position")).alias("position")
+        delay = F.when(~is_timely, F.col("delay")).alias("delay")
+        return with_point(observed.select("climac", "time", position, delay))
 
     def _sightings(self) -> DataFrame:
         return with_watermark(self._index.join(self._timely_points()))
